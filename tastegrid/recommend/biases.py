@@ -1,0 +1,63 @@
+"""Best unseen movies under the bias baseline, and under the neighbourhood model built on it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.axes import MOVIES, PAIR, USERS
+from tastegrid.functions.scores import clip, rank_value
+from tastegrid.models.baseline import BaselineModel
+from tastegrid.models.neighbourhood import NeighbourhoodModel
+from tastegrid.operators.joins import spread_join
+from tastegrid.operators.matrix import restrict_to
+from tastegrid.operators.ordering import top_per_group
+from tastegrid.recommend.unseen import first_unseen
+from tastegrid.session import materialize
+
+
+def best_by_baseline(model: BaselineModel, users: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` best unseen movies of each of the distinct ``users``, known to the model or not.
+
+    A user's bias shifts all their estimates alike, so everyone shares one ranking of the movies.
+    """
+    lists = _by_bias(model.movies, users.select("user_id", F.lit(limit).alias("top_n")), seen, limit)
+    predicted = model.transform(lists.select("user_id", "rank", "movie_id"))
+    return predicted.select("user_id", "rank", "movie_id", F.col("prediction").alias("predicted_rating"))
+
+
+def best_by_neighbours(model: NeighbourhoodModel, users: DataFrame, catalog: DataFrame, longest: int) -> DataFrame:
+    """The ``top_n`` best unseen movies of ``catalog`` for each of ``users`` whom a movie-based model knows.
+
+    Only movies that resemble one the user rated are scored one by one. All others score their baseline,
+    so the best of those are simply the ones with the highest bias.
+    """
+    if model.settings.user_based:
+        raise ValueError("Recommending needs a movie-based neighbourhood model")
+    k, baseline = model.settings.k, model.baseline
+    users = materialize(users.join(baseline.users, "user_id").select("user_id", "top_n", (F.col("cell_count") > k).alias("prolific")))
+    rated = model.residuals.join(users.select("user_id", "prolific"), "user_id")
+    edges = materialize(restrict_to(model.positive_similarities(), catalog, MOVIES))
+
+    def votes(voters: DataFrame) -> DataFrame:
+        voters = voters.select("user_id", F.col("movie_id").alias("other_movie_id"), "residual")
+        return spread_join(voters, edges, "other_movie_id", ("user_id", "movie_id"), piece_rows=500)
+
+    nearest_first = [rank_value(F.col("similarity")).desc(), "other_movie_id"]
+    counted = top_per_group(votes(rated.where("prolific")), PAIR, nearest_first, k).drop("rank")
+    counted = counted.unionByName(votes(rated.where("NOT prolific")))
+    correction = F.sum(F.col("similarity") * F.col("residual")) / F.sum("similarity")
+    corrected = materialize(counted.groupBy(*PAIR).agg(correction.alias("correction")).join(rated, PAIR, "left_anti"))
+
+    passed_over = corrected.select(*PAIR).union(rated.select(*PAIR))
+    plain = _by_bias(restrict_to(baseline.movies, catalog, MOVIES), users.drop("prolific"), passed_over, longest)
+    scored = baseline.estimate(corrected.union(plain.select(*PAIR, F.lit(0.0))))
+    scored = scored.select(*PAIR, (F.col("baseline") + F.col("correction")).alias("score"))
+    lists = top_per_group(scored, [USERS.key], [rank_value(F.col("score")).desc(), "movie_id"], longest)
+    predicted = clip(F.col("score"), model.settings.prediction_range)
+    return lists.join(users, "user_id").where("rank <= top_n").select("user_id", "rank", "movie_id", predicted.alias("predicted_rating"))
+
+
+def _by_bias(movies: DataFrame, users: DataFrame, seen: DataFrame, longest: int) -> DataFrame:
+    order = [rank_value(F.col("bias")).desc(), "movie_id"]
+    return first_unseen(users, movies.select("movie_id", "bias"), order, seen, longest)

@@ -1,0 +1,113 @@
+"""Stored tables that take each numbered batch exactly once.
+
+A batch is written to a folder of its own, which counts only once it is complete. So a stop never
+leaves half a batch behind, a replayed batch is recognised, and a batch costs no rewrite of the history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastegrid.sources.workspace import Version, Workspace
+
+COMPACT_EVERY = 100
+
+
+class BatchLog:
+    """An append-only table of consecutively numbered batches."""
+
+    def __init__(self, workspace: Workspace, schema: StructType):
+        self._workspace, self._schema = workspace, schema
+        self._known: dict[int, Version] = {}
+
+    def append(self, batch_id: int, rows: DataFrame, **details) -> DataFrame:
+        """Store a batch unless it is there already, and return a scan of what is stored."""
+        stored = self.batch(batch_id)
+        return stored.read() if stored else self._workspace.store(_batch_name(batch_id), rows, **details)
+
+    def batch(self, batch_id: int) -> Version | None:
+        """A batch, if it is complete."""
+        if batch_id not in self._known and (stored := self._workspace.current(_batch_name(batch_id))):
+            self._known[batch_id] = stored
+        return self._known.get(batch_id)
+
+    def batches(self, first: int = 0) -> list[Version]:
+        """All complete batches from number ``first`` on."""
+        found = []
+        while stored := self.batch(first + len(found)):
+            found.append(stored)
+        return found
+
+    def read(self, batches: Sequence[Version] | None = None) -> DataFrame:
+        """One scan of all batches, or of the given ones."""
+        spark = self._workspace.spark
+        paths = [stored.location.path for stored in (self.batches() if batches is None else batches)]
+        return spark.read.schema(self._schema).parquet(*paths)
+
+
+class EventLedger:
+    """Every event received so far, once.
+
+    A copy may follow its event by any length of time, so no watermark could expire deduplication state.
+    The ledger keeps that memory in storage instead of on the executors, and a batch looks only into the
+    earlier batches whose range of event ids overlaps its own.
+    """
+
+    def __init__(self, workspace: Workspace, schema: StructType):
+        self._log = BatchLog(workspace, schema)
+
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record and return the events of a batch that no earlier batch held."""
+        low, high = batch.agg(F.zeroifnull(F.min("event_id")), F.zeroifnull(F.max("event_id"))).first()
+        earlier = [one for one in self._log.batches()[:batch_id] if one.details["low"] <= high and low <= one.details["high"]]
+        fresh = batch.dropDuplicates(["event_id"])
+        if earlier:
+            known = self._log.read(earlier).where(F.col("event_id").between(low, high))
+            fresh = fresh.join(known, "event_id", "left_anti")
+        return self._log.append(batch_id, fresh, low=low, high=high)
+
+
+class MergeTable:
+    """A keyed table kept as a snapshot and the batches of changes since.
+
+    ``merge`` reduces any mix of rows of the table and of changes to rows of the table. It must not
+    depend on their order or grouping; then neither does the table.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        merge: Callable[[DataFrame], DataFrame],
+        start: DataFrame,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        """Open the table. Only if it is new is ``start`` computed and stored as its content."""
+        self._workspace, self._merge, self._compact_every = workspace, merge, compact_every
+        if workspace.current("snapshot") is None:
+            workspace.store("snapshot", merge(start), next_batch=0)
+        self._changes = BatchLog(workspace / "changes", workspace.load("snapshot").schema)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the table, and now and then fold the batches into a new snapshot."""
+        self._changes.append(batch_id, self._merge(changes))
+        if batch_id + 1 - self._workspace.require("snapshot").details["next_batch"] >= self._compact_every:
+            content, next_batch = self._content()
+            self._workspace.store("snapshot", content, next_batch=next_batch)
+
+    def read(self) -> DataFrame:
+        """The table as of the last complete batch."""
+        return self._content()[0]
+
+    def _content(self) -> tuple[DataFrame, int]:
+        snapshot = self._workspace.require("snapshot")
+        pending = self._changes.batches(snapshot.details["next_batch"])
+        content = self._merge(snapshot.read().unionByName(self._changes.read(pending))) if pending else snapshot.read()
+        return content, snapshot.details["next_batch"] + len(pending)
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:08d}"
