@@ -40,8 +40,8 @@ class Block:
     """Cells whose ``user`` and ``movie`` point into the block's sorted ids."""
 
     user_ids: np.ndarray
-    #: Whether a user has further cells in other blocks.
-    user_is_split: np.ndarray
+    #: The share of each user's cells that this block holds: 1 unless the user is split.
+    user_share: np.ndarray
     movie_ids: np.ndarray
     user: np.ndarray
     movie: np.ndarray
@@ -50,12 +50,13 @@ class Block:
 
     @classmethod
     def from_cells(cls, cells: pa.Table) -> Block:
-        """Index the cells. Their order of arrival leaves no trace."""
+        """Index the cells, in whatever order they arrived. ``split_size`` is a split user's total of cells."""
         cells = cells.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
         user_ids, first, user = np.unique(numbers(cells["user_id"]), return_index=True, return_inverse=True)
         movie_ids, movie = np.unique(numbers(cells["movie_id"]), return_inverse=True)
-        split, rating, fold = (numbers(cells[name]) for name in ("is_split", "rating", "fold"))
-        return cls(user_ids, split[first], movie_ids, user.astype(np.int32), movie.astype(np.int32), rating, fold)
+        share = np.nan_to_num(np.bincount(user) / numbers(cells["split_size"])[first], nan=1.0)
+        rating, fold = numbers(cells["rating"]), numbers(cells["fold"])
+        return cls(user_ids, share, movie_ids, user.astype(np.int32), movie.astype(np.int32), rating, fold)
 
     def to_bytes(self) -> bytes:
         """The block as one binary value."""

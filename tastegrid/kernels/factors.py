@@ -64,7 +64,7 @@ class Parameters:
         shares += [curvature, curvature * self.movie_factors + train.per_movie(self.taste, error)]
         if fit.learning_rate is not None:
             # At a user's optimum the pull on the implicit factors equals the pull of the regulariser on their own.
-            gradient = train.per_movie(fit.regularisation * self.user_factors * self.history_scale)
+            gradient = train.per_movie(fit.regularisation * self.user_factors * (self.history_scale * self.share))
             evidence = np.bincount(train.user, _squared_lengths(self.movie_factors)[train.movie])
             curvature = total((fit.regularisation * evidence / (fit.regularisation + evidence))[train.user]) / _STEP_ALLOWANCE
             inertia = (count / np.maximum(self.movie_count, 1) / fit.learning_rate)[:, None].astype(PRECISION)
@@ -87,7 +87,9 @@ class Parameters:
 
     def _solve_users(self) -> None:
         fit, train = self.fit, self.train
-        self.history_scale = (1 / np.sqrt(np.maximum(train.per_user.counts, 1)))[:, None].astype(PRECISION)
+        # A piece of a split user stands in for the whole user, so its cells count that much more.
+        self.share = train.user_share[:, None].astype(PRECISION)
+        self.history_scale = 1 / np.sqrt(np.maximum(train.per_user.counts, 1)[:, None] * self.share, dtype=PRECISION)
         self.implicit_sum = np.zeros((len(train.user_ids), fit.n_factors), dtype=PRECISION)
         if fit.learning_rate is not None:
             self.implicit_sum = train.per_user(self.implicit_factors)
@@ -99,9 +101,10 @@ class Parameters:
         excess = (train.rating - fit.global_mean - self.movie_bias[train.movie]).astype(PRECISION)
         solution = np.zeros_like(prior)
         for users, cells, movies, real in train.per_user.groups:
-            design = inputs[movies]
-            design[~real] = 0
-            solution[users] = _ridge(design, excess[cells][..., None] - design @ prior[users][..., None])[..., 0]
+            weight = (real / np.sqrt(self.share[users]))[..., None]
+            design = inputs[movies] * weight
+            targets = excess[cells][..., None] * weight - design @ prior[users][..., None]
+            solution[users] = _ridge(design, targets)[..., 0]
         solution *= scale
         self.user_bias, self.user_factors = solution[:, 0], solution[:, 1:]
         self.taste = self.user_factors + self.implicit_sum * self.history_scale

@@ -39,24 +39,25 @@ class UserBlocks:
     packed: DataFrame
     count: int
     fits: int
+    user_count: int
     has_split_users: bool
 
     @classmethod
     def pack(cls, cells: DataFrame, fits: int = 1, block_cells: int = BLOCK_CELLS) -> UserBlocks:
         """Pack ``cells``, with their ``fold`` if they have one."""
         sizes = cells.groupBy("user_id").agg(F.count("*").alias("size"))
-        total, longest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+        users, total, longest = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
         count = block_count(total, block_cells, at_least=max(parallelism(cells.sparkSession) / fits, 2))
 
-        pieces = F.lit(1)
+        split_size = F.lit(None).cast("long")
         if longest > block_cells:
-            cells = cells.join(sizes.where(F.col("size") > block_cells), "user_id", "left")
-            pieces = F.coalesce(F.ceil(F.col("size") / block_cells), pieces)
+            cells, split_size = cells.join(sizes.where(F.col("size") > block_cells), "user_id", "left"), F.col("size")
+        pieces = F.coalesce(F.ceil(split_size / block_cells), F.lit(1))
         dealt = cells.select(
             *(F.col(name).cast("long") for name in ("user_id", "movie_id")),
             F.col("rating").cast("double"),
             (F.col("fold") if "fold" in cells.columns else F.lit(0)).cast("byte").alias("fold"),
-            (pieces > 1).alias("is_split"),
+            split_size.alias("split_size"),
             ((block_of(count, "user_id") + block_of(pieces, "movie_id")) % count).alias("block"),
         )
 
@@ -64,7 +65,7 @@ class UserBlocks:
             return pa.table({"block": rows["block"][:1], "cells": [Block.from_cells(rows).to_bytes()]})
 
         packed = one_task_each(dealt, F.col("block"), count).groupBy("task").applyInArrow(pack_block, "block int, cells binary")
-        return cls(materialize(packed), count, fits, longest > block_cells)
+        return cls(materialize(packed), count, fits, users, longest > block_cells)
 
     def apply(self, step: Step, replies: DataFrame | None, schema: str) -> DataFrame:
         """Run ``step`` on every slot. Its rows get the slot's number as ``sender``."""

@@ -1,8 +1,4 @@
-"""Exact splits into train and test rows.
-
-The ratings are not sorted for the chronological split. A count per day finds the day on which the boundary falls, the
-boundary row is looked up within that day, and the split becomes a filter that reaches the scan.
-"""
+"""Exact splits into train and test rows."""
 
 from __future__ import annotations
 
@@ -44,36 +40,46 @@ def only(frame: DataFrame, split: str) -> DataFrame:
     return frame.where(F.col("split") == split).drop("split")
 
 
-def split_by_time(ratings: DataFrame, train_share: float = TRAIN_SHARE, heap_rows: int = HEAP_ROWS) -> DataFrame:
-    """Label the usable ratings with their ``split``.
+class TimeSplit:
+    """The usable ratings, of which the first ``train_share`` by UTC date, user, movie, time and rating are train.
 
-    Ordered by UTC date, user, movie, time and rating, the first ``train_share`` of the rows are train.
+    The ratings are not sorted for this. A count per day finds the day on which the boundary falls, the
+    boundary row is looked up within that day, and each split becomes a filter that reaches the scan.
     """
-    rows = usable_ratings(ratings).select("user_id", "movie_id", "rating", "rated_at")
-    boundary = _first_test_row(rows, train_share, heap_rows)
-    if boundary is None:
-        return rows.withColumn("split", F.lit(TEST))
-    first_test, train_copies = boundary
-
-    key = F.struct(*_ORDER_WITHIN_DAY)
-    values = [F.lit(first_test[name]).cast(rows.schema[name].dataType).alias(name) for name in _ORDER_WITHIN_DAY]
-    day_start = max(first_test.day * SECONDS_PER_DAY, _LONG.min)
-    day_end = min((first_test.day + 1) * SECONDS_PER_DAY - 1, _LONG.max)
-    is_train = (F.col("rated_at") <= day_end) & ((F.col("rated_at") < day_start) | (key < F.struct(*values)))
-    labelled = rows.withColumn("split", split_label(is_train))
-    if train_copies == 0:
-        return labelled
-
-    # Copies of the boundary row fall on both sides, and no filter can tell them apart.
-    is_copy = key == F.struct(*values)
-    copies = ratings.sparkSession.range(rows.where(is_copy).count())
-    return labelled.where(~is_copy).unionByName(
-        copies.select(*values, split_label(F.col("id") < train_copies).alias("split"))
-    )
+
+    def __init__(self, ratings: DataFrame, train_share: float = TRAIN_SHARE, heap_rows: int = HEAP_ROWS):
+        self._rows = rows = usable_ratings(ratings).select("user_id", "movie_id", "rating", "rated_at")
+        self._is_train, self._straddling = F.lit(False), None
+        boundary = _first_test_row(rows, train_share, heap_rows)
+        if boundary is None:
+            return
+        first_test, train_copies = boundary
+
+        key, time = F.struct(*_ORDER_WITHIN_DAY), F.col("rated_at")
+        values = [F.lit(first_test[name]).cast(rows.schema[name].dataType).alias(name) for name in _ORDER_WITHIN_DAY]
+        day_start = max(first_test.day * SECONDS_PER_DAY, _LONG.min)
+        day_end = min((first_test.day + 1) * SECONDS_PER_DAY - 1, _LONG.max)
+        self._is_train = (time <= day_end) & ((time < day_start) | (key < F.struct(*values)))
+        if train_copies:
+            # Copies of the boundary row fall on both sides, and no filter can tell them apart.
+            is_copy = time.between(day_start, day_end) & (key == F.struct(*values))
+            copies = ratings.sparkSession.range(rows.where(is_copy).count())
+            self._rows = rows.where(~is_copy)
+            self._straddling = copies.select(*values, split_label(F.col("id") < train_copies).alias("split"))
+
+    def labelled(self) -> DataFrame:
+        """All rows with their ``split``."""
+        rows = self._rows.withColumn("split", split_label(self._is_train))
+        return rows if self._straddling is None else rows.unionByName(self._straddling)
+
+    def rows(self, split: str) -> DataFrame:
+        """The rows of one split."""
+        rows = self._rows.where({TRAIN: self._is_train, TEST: ~self._is_train}[split])
+        return rows if self._straddling is None else rows.unionByName(only(self._straddling, split))
 
 
 def number_and_split(ratings: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """The split of :func:`split_by_time` with each row's date and position, at the cost of a full sort."""
+    """The rows of :class:`TimeSplit` with their date and position, at the cost of a full sort."""
     rows = usable_ratings(ratings).withColumn("day", epoch_day(F.col("rated_at")))
     numbered = with_row_index(rows, ["day", *_ORDER_WITHIN_DAY], "row_index")
     return numbered.select(

@@ -4,3 +4,34 @@ Every job takes a session and the folder that holds the input tables, and return
 that store outputs also accept ``work_dir``. Where SQL can state a job's result, the module of the
 same name ending in ``_sql`` holds that statement in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_JOB_MODULES = (
+    "ingestion",
+    "preparation",
+    "exploration",
+    "similarity",
+    "features",
+    "training",
+    "tuning",
+    "evaluation",
+    "recommendation",
+    "streams",
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the job modules that take ``spark`` and ``data_dir``."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _JOB_MODULES]
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.models.factorization import FactorModel
 from tastegrid.operators.cleaning import usable_ratings
 from tastegrid.operators.matrix import to_cells
-from tastegrid.operators.split import TRAIN, only, split_by_time
+from tastegrid.operators.split import TRAIN, TimeSplit
 from tastegrid.session import materialize
 from tastegrid.sources.tables import MODEL_MOVIES, MODEL_USERS, RATINGS
 
@@ -20,7 +20,12 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable ratings with their chronological ``split``."""
-    return split_by_time(RATINGS.read(spark, data_dir))
+    return TimeSplit(RATINGS.read(spark, data_dir)).labelled()
+
+
+def train_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings of the train split."""
+    return TimeSplit(RATINGS.read(spark, data_dir)).rows(TRAIN)
 
 
 def split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the train split, computed once."""
-    return materialize(to_cells(only(split_ratings(spark, data_dir), TRAIN)))
+    return materialize(to_cells(train_ratings(spark, data_dir)))
 
 
 def history_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v\d{6}")
 
 # Headered RFC 4180 text that keeps spaces, backslashes and line breaks inside values.
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _WRITE_OPTIONS = {"csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"}}
 
