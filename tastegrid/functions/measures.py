@@ -2,7 +2,6 @@
 
 A measure names the terms to add up over the entries that two rows share, and turns those sums into
 one or more scores. Each formula is written once and accepts both Spark columns and NumPy arrays.
-Every term must be 0 when both of its arguments are.
 """
 
 from __future__ import annotations

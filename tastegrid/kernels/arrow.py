@@ -19,6 +19,17 @@ def flatten(column: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), numbers(lists.value_lengths().fill_null(0)).astype(np.int64)
 
 
+def struct_rows(column: ArrowColumn) -> pa.Table:
+    """The elements of a column of struct lists, as a table."""
+    return pa.Table.from_struct_array(flatten(column)[0])
+
+
+def lists_of_structs(lengths: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """Cut equally long arrays into consecutive lists of structs."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), structs)
+
+
 def to_matrix(column: ArrowColumn) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     values, lengths = flatten(column)

@@ -11,10 +11,14 @@ import numpy as np
 import pyarrow as pa
 
 from tastegrid.kernels.arrow import numbers, pack_rows, unpack_rows
-from tastegrid.kernels.segments import padded_groups
+from tastegrid.kernels.segments import alike_in_length, segment_starts
 
 _REPLY_ROWS = 50_000
 
+# The increment, and the shifts and multipliers, of the SplitMix64 generator.
+_MIX_INCREMENT = 0x9E3779B97F4A7C15
+_MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 class SparseSums:
     """Sums ``weight * vectors[source]`` per ``target``: a sparse matrix that multiplies dense ones."""
@@ -24,8 +28,16 @@ class SparseSums:
         self.counts = np.bincount(target, minlength=targets)
         # Narrow keys let NumPy use its radix sort.
         by_target = np.argsort(target.astype(np.min_scalar_type(targets)), kind="stable")
-        groups = ((rows, by_target[positions], real) for rows, positions, real in padded_groups(self.counts))
-        self.groups = [(rows, cells, source[cells], real) for rows, cells, real in groups]
+        starts = segment_starts(self.counts)
+
+        #: Rectangles of targets with similar counts: the targets, their cells, those cells' sources, and
+        #: a mask that is false where a row was padded.
+        self.groups = []
+        for rows in alike_in_length(self.counts):
+            steps = np.arange(self.counts[rows].max())
+            real = steps < self.counts[rows, None]
+            cells = by_target[starts[rows, None] + steps * real]
+            self.groups.append((rows, cells, source[cells], real))
 
     def __call__(self, vectors: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         sums = np.zeros((self.targets, vectors.shape[1]), dtype=vectors.dtype)
@@ -122,9 +134,8 @@ def sum_and_reply(messages: Iterator[pa.RecordBatch], dtype: type) -> Iterator[p
 
 def seeded_noise(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
     """Rows of unit-variance noise that depend only on the id, so all blocks start a movie alike."""
-    # The increment, multipliers and shifts of the SplitMix64 generator.
-    state = (ids.astype(np.uint64)[:, None] * np.uint64(width) + np.arange(width, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    state += np.uint64(seed)
-    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+    counter = ids.astype(np.uint64)[:, None] * width + np.arange(width, dtype=np.uint64)
+    state = counter * _MIX_INCREMENT + seed
+    for shift, multiplier in _MIX_STEPS:
+        state = (state ^ (state >> shift)) * multiplier
     return (state / 2.0**64 - 0.5) * np.sqrt(12)

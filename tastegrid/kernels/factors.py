@@ -66,7 +66,8 @@ class Parameters:
             # At a user's optimum the pull on the implicit factors equals the pull of the regulariser on their own.
             gradient = train.per_movie(fit.regularisation * self.user_factors * (self.history_scale * self.share))
             evidence = np.bincount(train.user, _squared_lengths(self.movie_factors)[train.movie])
-            curvature = total((fit.regularisation * evidence / (fit.regularisation + evidence))[train.user]) / _STEP_ALLOWANCE
+            stiffness = fit.regularisation * evidence / (fit.regularisation + evidence)
+            curvature = total(stiffness[train.user]) / _STEP_ALLOWANCE
             inertia = (count / np.maximum(self.movie_count, 1) / fit.learning_rate)[:, None].astype(PRECISION)
             shares += [curvature, (curvature + inertia) * self.implicit_factors + gradient]
         return np.concatenate(shares, axis=1, dtype=PRECISION)

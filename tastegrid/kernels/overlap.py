@@ -14,14 +14,12 @@ import pyarrow as pa
 
 from tastegrid.functions.measures import Measure
 from tastegrid.functions.scores import RANK_RESOLUTION
-from tastegrid.kernels.arrow import ArrowColumn, flatten, numbers
-from tastegrid.kernels.segments import expand_ranges, segment_starts, top_per_segment
+from tastegrid.kernels.arrow import ArrowColumn, flatten, lists_of_structs, numbers
+from tastegrid.kernels.segments import cheapest_per_segment, expand_ranges, ranking_costs, segment_starts
 
-_RUN_PRODUCTS = 150_000
+_RUN_MATCHES = 200_000
 _SCRATCH_SLOTS = 1 << 24
 
-Columns = dict[str, np.ndarray]
-
 
 class Entries:
     """One side of a tile. Rows are numbered in the order of their ids."""
@@ -29,9 +27,11 @@ class Entries:
     def __init__(self, lists: ArrowColumn):
         self._fields, self.per_column = flatten(lists)
         self.ids, self._first, self.row = np.unique(self.field("row"), return_index=True, return_inverse=True)
-        self.value, self.hub_value = self.field("value"), self.row_field("hub_value")
-        self.rated, self.rated_hub = ~np.isnan(self.value), ~np.isnan(self.hub_value)
+        self.value = self.field("value")
+        self.rated = ~np.isnan(self.value)
         self.weight = np.nan_to_num(self.value * self.field("scale"))
+        self.hub_value = self.row_field("hub_value")
+        self.rated_hub = ~np.isnan(self.hub_value)
         self.hub_weight = np.nan_to_num(self.hub_value * self.row_field("scale"))
 
     def field(self, name: str) -> np.ndarray:
@@ -50,134 +50,160 @@ class Tile:
         # A fixed column order makes every sum repeatable, and equal for both directions of a pair.
         table = table.sort_by("column")
         self.measure, self.hub = measure, hub
-        self.probes, self.candidates = Entries(table["probes"]), Entries(table["candidates"])
-        self.wanted, self.depth = self.probes.field("wanted"), self.probes.row_field("depth")
-        self.column = np.repeat(numbers(table["column"]), self.probes.per_column)
+        self.probes = probes = Entries(table["probes"])
+        self.candidates = candidates = Entries(table["candidates"])
+
+        # Per probe row: the length of its list, and its own number among the candidates.
+        self.depth = probes.row_field("depth")
+        self.itself = np.where(np.isin(probes.ids, candidates.ids), np.searchsorted(candidates.ids, probes.ids), -1)
+
+        # Per probe entry: its column, and where that column's candidate entries lie.
+        self.wanted = probes.field("wanted")
+        self.column = np.repeat(numbers(table["column"]), probes.per_column)
         self.on_hub = self.column == hub
-        self.match_start = np.repeat(segment_starts(self.candidates.per_column), self.probes.per_column)
-        self.match_count = np.repeat(self.candidates.per_column, self.probes.per_column)
+        self.match_start = np.repeat(segment_starts(candidates.per_column), probes.per_column)
+        self.match_count = np.repeat(candidates.per_column, probes.per_column)
 
     def runs(self) -> Iterator[Run]:
         """Compare all probe rows, a few at a time."""
         row, width = self.probes.row, len(self.candidates.ids)
         by_row = np.argsort(row, kind="stable")
         entries_before = np.concatenate([[0], np.cumsum(np.bincount(row))])
-        products_before = np.concatenate([[0], np.cumsum(np.bincount(row, self.match_count))])
+        matches_before = np.concatenate([[0], np.cumsum(np.bincount(row, self.match_count))])
         scratch = np.empty(max(_SCRATCH_SLOTS, width), dtype=np.int32)
         first = 0
         while first < len(self.probes.ids):
-            affordable = np.searchsorted(products_before, products_before[first] + _RUN_PRODUCTS, side="right") - 1
+            affordable = np.searchsorted(matches_before, matches_before[first] + _RUN_MATCHES, side="right") - 1
             end = max(min(affordable, first + len(scratch) // width), first + 1)
-            yield Run(self, by_row[entries_before[first] : entries_before[end]], scratch)
+            yield Run(self, slice(first, end), by_row[entries_before[first] : entries_before[end]], scratch)
             first = end
 
 
 class Run:
-    """The scores of a run of probe rows against every candidate that one of their entries meets.
+    """The scores of some consecutive probe rows against every candidate that one of their entries meets.
 
     A *match* is a probe entry with a candidate entry of the same column. ``probe``, ``other``,
     ``support`` and ``scores`` have one element per pair of rows, grouped by probe row.
     """
 
-    def __init__(self, tile: Tile, entries: np.ndarray, scratch: np.ndarray):
-        probes, candidates, measure = tile.probes, tile.candidates, tile.measure
-        self.tile, self.entries = tile, entries
-        self.match_count = counts = tile.match_count[entries]
-        self.matched = expand_ranges(tile.match_start[entries], counts)
+    def __init__(self, tile: Tile, rows: slice, entries: np.ndarray, scratch: np.ndarray):
+        self.tile, self.rows, self.entries = tile, rows, entries
+        self.match_count = tile.match_count[entries]
+        self.matched = expand_ranges(tile.match_start[entries], self.match_count)
+        self._number_pairs(scratch)
+        self.support, *sums = self._add_up()
+        self.scores = tile.measure.scores(self.support, sums)
+
+    def is_distinct(self) -> np.ndarray:
+        """Whether a pair is one of two different rows."""
+        return self.other != self._per_pair(self.tile.itself)
 
-        # Writing every match to its pair's slot leaves one survivor per pair, which numbers the pairs unsorted.
-        probe, other = np.repeat(probes.row[entries], counts), candidates.row[self.matched]
-        slot = (probe - probe[0]) * len(candidates.ids) + other
+    def best_pairs(self, score: np.ndarray, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The probe rows that have ``eligible`` pairs, the lengths of their lists, and the listed pairs."""
+        pairs = np.flatnonzero(eligible)
+        per_row = np.add.reduceat(eligible, segment_starts(self._pairs_per_row), dtype=np.intp)
+        costs = ranking_costs(score, self.other).take(pairs)
+        rows, lengths, picks = cheapest_per_segment(costs, per_row, self.tile.depth[self.rows])
+        return rows + self.rows.start, lengths, pairs[picks]
+
+    def lines(self, lengths: np.ndarray, pairs: np.ndarray, score: np.ndarray, **details: np.ndarray) -> pa.Array:
+        """Ranked lists of ``pairs``. Lines sort into their rank order by their leading fields."""
+        other, score = self.tile.candidates.ids[self.other[pairs]], score[pairs]
+        cost = np.rint(score * -RANK_RESOLUTION).astype(np.int64)
+        return lists_of_structs(lengths, cost=cost, other=other, score=score, **details)
+
+    def _number_pairs(self, scratch: np.ndarray) -> None:
+        """Writing every match to its pair's slot leaves one survivor per pair, which numbers them without a sort."""
+        candidates = self.tile.candidates
+        row = self.tile.probes.row[self.entries] - self.rows.start
+        other = candidates.row.take(self.matched)
+        slot = np.repeat(row * len(candidates.ids), self.match_count)
+        slot += other
         serial = np.arange(len(slot), dtype=np.int32)
         scratch[slot] = serial
-        survivors = np.flatnonzero(scratch[slot] == serial)
-        scratch[slot[survivors]] = serial[: len(survivors)]
-        self.pair_of_match = scratch[slot].astype(np.intp)
-        self.probe, self.other = probe[survivors], other[survivors]
-
-        shared = np.repeat(probes.rated[entries] & ~tile.on_hub[entries], counts)
-        first = np.repeat(probes.weight[entries] * ~tile.on_hub[entries], counts)
-        terms = [shared, *measure.terms(first, candidates.weight[self.matched] * shared)]
-        totals = [np.bincount(self.pair_of_match, term) for term in terms]
+        survivor = scratch.take(slot)
+        survivors = np.flatnonzero(survivor == serial)
+
+        slot[survivors] = serial[: len(survivors)]
+        self.pair_of_match = slot.take(survivor)
+        self.other = other.take(survivors)
+        row_ends = np.cumsum(np.bincount(row, self.match_count)).astype(np.intp)
+        self._pairs_per_row = np.diff(np.searchsorted(survivors, row_ends), prepend=0)
+        self.probe = np.repeat(np.arange(self.rows.start, self.rows.stop), self._pairs_per_row)
+
+    def _add_up(self) -> list[np.ndarray]:
+        """Each pair's support, followed by the measure's sums."""
+        tile, probes, candidates = self.tile, self.tile.probes, self.tile.candidates
+        # Unrated entries and the hub's only bring pairs together; their terms go to a spare bin.
+        idle = ~probes.rated[self.entries] | tile.on_hub[self.entries]
+        pair_count = len(self.other)
+        bins = np.where(np.repeat(idle, self.match_count), pair_count, self.pair_of_match)
+        own_weight = np.repeat(probes.weight[self.entries], self.match_count)
+        terms = tile.measure.terms(own_weight, candidates.weight.take(self.matched))
+        totals = [np.bincount(bins, term, pair_count)[:pair_count] for term in (None, *terms)]
         if tile.hub is not None:
-            shared = probes.rated_hub[self.probe] & candidates.rated_hub[self.other]
-            first, second = probes.hub_weight[self.probe] * shared, candidates.hub_weight[self.other] * shared
-            totals = [total + term for total, term in zip(totals, [shared, *measure.terms(first, second)])]
-        self.support = totals[0]
-        self.scores = measure.scores(self.support, totals[1:])
-        self.probe_id, self.other_id = probes.ids[self.probe], candidates.ids[self.other]
-
-    def ranking_keys(self, score: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Integers that order ``pairs`` by rounded score, then by lower candidate id."""
-        return (np.rint(score[pairs] * RANK_RESOLUTION).astype(np.int64) << 32) - self.other[pairs]
-
-    def best_pairs(self, score: np.ndarray, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``eligible`` pairs of each probe row, down to that row's depth, and their ranks."""
-        pairs = np.flatnonzero(eligible)
-        first_row = self.probe[0]
-        per_row = np.bincount(self.probe[pairs] - first_row)
-        depth = self.tile.depth[first_row : first_row + len(per_row)]
-        _, position, rank = top_per_segment(self.ranking_keys(score, pairs), per_row, depth)
-        return pairs[position], rank
-
-    def describe(self, pairs: np.ndarray) -> Columns:
-        """The ids, support and first score of ``pairs``."""
-        return {
-            "row": self.probe_id[pairs],
-            "other": self.other_id[pairs],
-            "support": self.support[pairs].astype(np.int64),
-            "score": self.scores[0][pairs],
-        }
+            shared = self._per_pair(probes.rated_hub) & candidates.rated_hub.take(self.other)
+            terms = tile.measure.terms(self._per_pair(probes.hub_weight), candidates.hub_weight.take(self.other))
+            totals[0] += shared
+            for total, term in zip(totals[1:], terms):
+                total += term * shared
+        return totals
 
+    def _per_pair(self, per_row: np.ndarray) -> np.ndarray:
+        return np.repeat(per_row[self.rows], self._pairs_per_row)
 
-def list_pairs(run: Run, ascending: bool, min_score: float) -> Iterator[Columns]:
+
+def list_pairs(run: Run, ascending: bool, min_score: float) -> Iterator[dict]:
     """Every pair with enough support and score; with ``ascending`` only from the lower id to the higher."""
-    keep = (run.support >= run.tile.measure.min_support) & (run.scores[0] >= min_score)
-    yield run.describe(np.flatnonzero(keep & (run.probe_id < run.other_id) if ascending else keep))
+    pairs = np.flatnonzero((run.support >= run.tile.measure.min_support) & (run.scores[0] >= min_score))
+    row, other = run.tile.probes.ids[run.probe[pairs]], run.tile.candidates.ids[run.other[pairs]]
+    columns = {"row": row, "other": other, "support": run.support[pairs], "score": run.scores[0][pairs]}
+    yield {name: values[row < other] for name, values in columns.items()} if ascending else columns
 
 
-def list_nearest(run: Run, include_self: bool) -> Iterator[Columns]:
+def list_nearest(run: Run, include_self: bool) -> Iterator[dict]:
     """Each probe row's best candidates among those with a positive score."""
     score = run.scores[0]
-    pairs, rank = run.best_pairs(score, (score > run.tile.measure.zero) & (include_self | (run.probe_id != run.other_id)))
-    yield {**run.describe(pairs), "rank": rank.astype(np.int32)}
+    rows, lengths, pairs = run.best_pairs(score, (score > run.tile.measure.zero) & (include_self or run.is_distinct()))
+    lines = run.lines(lengths, pairs, score, support=run.support[pairs])
+    yield {"row": run.tile.probes.ids[rows], "depth": run.tile.depth[rows], "lines": lines}
 
 
-def list_nearest_in_column(run: Run, limit: int, min_score: float) -> Iterator[Columns]:
+def list_nearest_in_column(run: Run, limit: int, min_score: float) -> Iterator[dict]:
     """For each wanted entry and score variant, the best other rows that have a value in its column."""
-    tile, candidates = run.tile, run.tile.candidates
-    entry_of_match = np.repeat(np.arange(len(run.entries)), run.match_count)
-    wanted_match = np.repeat(tile.wanted[run.entries] & ~tile.on_hub[run.entries], run.match_count)
-
+    tile, probes, candidates = run.tile, run.tile.probes, run.tile.candidates
+    wanted = np.repeat(tile.wanted[run.entries] & ~tile.on_hub[run.entries], run.match_count)
+    distinct = run.is_distinct()
     for variant, score in enumerate(run.scores):
-
-        def lines(pairs, rank, column, rated, value) -> Columns:
-            return {
-                "row": run.probe_id[pairs],
-                "column": column,
-                "variant": np.full(len(pairs), variant, dtype=np.int32),
-                "rated": rated,
-                "other": run.other_id[pairs],
-                "value": value,
-                "score": score[pairs],
-                "rank": rank.astype(np.int32),
-            }
-
-        eligible = (score > min_score) & (run.probe_id != run.other_id)
-        matches = np.flatnonzero(wanted_match & eligible[run.pair_of_match])
-        pairs = run.pair_of_match[matches]
-        entry, position, rank = top_per_segment(run.ranking_keys(score, pairs), np.bincount(entry_of_match[matches]), limit)
-        entry, matched = run.entries[entry], run.matched[matches[position]]
-        yield lines(pairs[position], rank, tile.column[entry], tile.probes.rated[entry], candidates.value[matched])
+        eligible = distinct & (score > min_score)
+        competing = wanted & eligible.take(run.pair_of_match)
+        per_entry = np.add.reduceat(competing, segment_starts(run.match_count), dtype=np.intp)
+        matches = np.flatnonzero(competing)
+        pairs = run.pair_of_match.take(matches)
+        costs = ranking_costs(score.take(pairs), run.other.take(pairs))
+        listed, lengths, picks = cheapest_per_segment(costs, per_entry, limit)
+        entries = run.entries[listed]
+        yield {
+            "row": probes.ids[probes.row[entries]],
+            "column": tile.column[entries],
+            "variant": np.full(len(entries), variant, dtype=np.int32),
+            "rated": probes.rated[entries],
+            "lines": run.lines(lengths, pairs[picks], score, value=candidates.value[run.matched[matches[picks]]]),
+        }
 
         if tile.hub is not None:
             # The hub's own list is trimmed, so its raters are sought among all of a row's pairs.
-            pairs, rank = run.best_pairs(score, eligible & candidates.rated_hub[run.other])
-            rated, value = tile.probes.rated_hub[run.probe[pairs]], candidates.hub_value[run.other[pairs]]
-            yield lines(pairs, rank, np.full(len(pairs), tile.hub, dtype=np.int64), rated, value)
+            rows, lengths, pairs = run.best_pairs(score, eligible & candidates.rated_hub.take(run.other))
+            yield {
+                "row": probes.ids[rows],
+                "column": np.full(len(rows), tile.hub, dtype=np.int64),
+                "variant": np.full(len(rows), variant, dtype=np.int32),
+                "rated": probes.rated_hub[rows],
+                "lines": run.lines(lengths, pairs, score, value=candidates.hub_value[run.other[pairs]]),
+            }
 
 
-def total_in_column(run: Run) -> Iterator[Columns]:
+def total_in_column(run: Run) -> Iterator[dict]:
     """For each wanted entry, the summed scores of the rows in its column that overlap with its own row."""
     starts = segment_starts(run.match_count)
     wanted = run.tile.wanted[run.entries]
@@ -185,6 +211,6 @@ def total_in_column(run: Run) -> Iterator[Columns]:
     yield {
         "row": run.tile.probes.ids[run.tile.probes.row[entries]],
         "column": run.tile.column[entries],
-        "score_sum": np.add.reduceat(run.scores[0][run.pair_of_match], starts)[wanted],
-        "score_count": np.add.reduceat((run.support > 0)[run.pair_of_match], starts, dtype=np.int64)[wanted],
+        "score_sum": np.add.reduceat(run.scores[0].take(run.pair_of_match), starts)[wanted],
+        "score_count": np.add.reduceat((run.support > 0).take(run.pair_of_match), starts, dtype=np.int64)[wanted],
     }

@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_LOWEST = np.iinfo(np.int64).min
+from tastegrid.functions.scores import RANK_RESOLUTION
+
+_WORST = np.iinfo(np.int64).max
 
 
 def segment_starts(lengths: np.ndarray) -> np.ndarray:
@@ -16,38 +18,48 @@ def segment_starts(lengths: np.ndarray) -> np.ndarray:
 
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length`` one after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - segment_starts(lengths), lengths)
-
+    positions = np.repeat(starts - segment_starts(lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions
 
-def padded_groups(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Stack non-empty segments of similar length into rectangles.
 
-    Yields the segments, the array positions of their elements (one row each) and a mask that is
-    false where a row was padded. Padding repeats the segment's first position.
-    """
-    starts = segment_starts(lengths)
+def alike_in_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The non-empty segments, in groups that can be stacked into a rectangle with little padding."""
     filled = np.flatnonzero(lengths)
     size_class = np.ceil(2 * np.log2(lengths[filled])).astype(np.int8)
     for label in np.flatnonzero(np.bincount(size_class)):
-        segments = filled[size_class == label]
-        steps = np.arange(lengths[segments].max())
-        real = steps < lengths[segments, None]
-        yield segments, starts[segments, None] + steps * real, real
+        yield filled[size_class == label]
+
 
+def ranking_costs(similarity: np.ndarray, tie_break: np.ndarray) -> np.ndarray:
+    """Integers that sort by falling rounded similarity, from 1 to -1, and then by a 32-bit ``tie_break``."""
+    costs = np.rint(similarity * -RANK_RESOLUTION).astype(np.int64)
+    costs <<= 32
+    costs += tie_break
+    return costs
 
-def top_per_segment(
-    keys: np.ndarray, lengths: np.ndarray, limits: int | np.ndarray
+
+def cheapest_per_segment(
+    costs: np.ndarray, lengths: np.ndarray, limits: int | np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The largest integer keys of each segment, as (segment, position in ``keys``, rank from 1)."""
-    limits = np.minimum(limits, lengths)
-    found = [np.empty((3, 0), dtype=np.int64)]
-    for segments, positions, real in padded_groups(lengths):
-        depth = limits[segments].max()
-        costs = ~np.where(real, keys[positions], _LOWEST)
-        if depth < costs.shape[1]:
-            shortlist = np.argpartition(costs, depth, axis=1)[:, :depth]
-            costs, positions = (np.take_along_axis(values, shortlist, axis=1) for values in (costs, positions))
-        positions = np.take_along_axis(positions, np.argsort(costs, axis=1), axis=1)
-        row, place = np.nonzero(np.arange(depth) < limits[segments, None])
-        found.append(np.stack([segments[row], positions[row, place], place + 1]))
-    return tuple(np.concatenate(found, axis=1))
+    """Pick each segment's ``limits`` lowest costs.
+
+    Returns the segments that have a pick, how many each has, and the picks' positions in ``costs``,
+    segment by segment and cheapest first.
+    """
+    counts, starts = np.minimum(limits, lengths), segment_starts(lengths)
+    padded = np.concatenate([costs, np.full(lengths.max(initial=0), _WORST)])
+    segments, positions = [np.empty(0, dtype=np.intp)], [np.empty(0, dtype=np.intp)]
+    for group in alike_in_length(lengths * (counts > 0)):
+        width, depth = lengths[group].max(), counts[group].max()
+        rectangle = np.lib.stride_tricks.sliding_window_view(padded, width)[starts[group]]
+        rectangle[np.arange(width) >= lengths[group, None]] = _WORST
+        if 2 * depth < width:
+            shortlist = np.argpartition(rectangle, depth)[:, :depth]
+            order = np.take_along_axis(shortlist, np.argsort(np.take_along_axis(rectangle, shortlist, 1)), 1)
+        else:
+            order = np.argsort(rectangle)[:, :depth]
+        segments.append(group)
+        positions.append((starts[group, None] + order)[np.arange(depth) < counts[group, None]])
+    segments = np.concatenate(segments)
+    return segments, counts[segments], np.concatenate(positions)

@@ -14,6 +14,11 @@ from tastegrid.session import run_together
 from tastegrid.sources.workspace import Workspace
 
 
+def settings_from_json(kind: type, values: dict):
+    """Rebuild a dataclass of settings, whose tuples JSON has turned into lists."""
+    return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
+
 class Estimator(Protocol):
     """The settings of a predictor."""
 
@@ -60,7 +65,7 @@ class Model(ABC):
             if part not in plain:
                 return folder.load(part) if kind is DataFrame else kind.load(folder, part)
             if dataclasses.is_dataclass(kind):
-                return kind(**{key: tuple(value) if isinstance(value, list) else value for key, value in plain[part].items()})
+                return settings_from_json(kind, plain[part])
             return plain[part]
 
         return cls(**{part: restore(part, kind) for part, kind in typing.get_type_hints(cls).items()})

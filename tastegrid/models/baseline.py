@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tastegrid.axes import MOVIES, USERS, Axis
 from tastegrid.functions.scores import PREDICTION_RANGE, clip
 from tastegrid.models.base import Model
-from tastegrid.operators.joins import union_all
-from tastegrid.session import broadcast_if_small, materialize
+from tastegrid.operators.joins import look_up, union_all
+from tastegrid.session import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class BiasBaseline:
             if other_side is None:
                 rows = centred.withColumn("bias", F.lit(0.0))
             else:
-                rows = centred.join(broadcast_if_small(other_side.select(axis.across, "bias"), other_count), axis.across)
+                rows = look_up(centred, other_side.select(axis.across, "bias"), axis.across, at_most=other_count)
             bias = F.sum(F.col("excess") - F.col("bias")) / (regularisation + F.count("*"))
             return rows.groupBy(axis.key).agg(F.count("*").alias("cell_count"), bias.alias("bias"))
 
@@ -70,7 +70,7 @@ class BaselineModel(Model):
 
     def residuals(self, cells: DataFrame) -> DataFrame:
         """Each cell's ``residual``: what the unclipped baseline leaves unexplained."""
-        return self.estimate(cells).select("user_id", "movie_id", (F.col("rating") - F.col("baseline")).alias("residual"))
+        return self.estimate(cells).selectExpr("user_id", "movie_id", "rating - baseline AS residual")
 
     def parameters(self) -> DataFrame:
         """All biases in one table, by ``axis`` and ``id``."""

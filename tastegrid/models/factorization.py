@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tastegrid.axes import PAIR
 from tastegrid.functions.hashing import DEFAULT_SEED
 from tastegrid.functions.scores import PREDICTION_RANGE, clip, dot
 from tastegrid.kernels import factors as kernel
+from tastegrid.kernels.blocks import Block
 from tastegrid.models.base import Model
 from tastegrid.operators.blocks import BLOCK_CELLS, UserBlocks
 from tastegrid.session import materialize
@@ -24,6 +26,8 @@ from tastegrid.session import materialize
 # After a lost executor, at most this many sweeps are repeated.
 _SWEEPS_PER_CHECKPOINT = 4
 
+_ERROR_COLUMNS = "squared_error double, absolute_error double"
+
 
 @dataclass(frozen=True)
 class Factorization:
@@ -48,12 +52,12 @@ class Factorization:
 
     def fit(self, cells: DataFrame, block_cells: int = BLOCK_CELLS) -> FactorModel:
         """Fit to ``cells``."""
-        mean = cells.agg(F.avg("rating")).first()[0]
-        blocks, fits = UserBlocks.pack(cells, block_cells=block_cells), [self._as_fit(mean)]
+        blocks = UserBlocks.pack(cells, block_cells=block_cells)
+        fit = self.as_fit(blocks.mean_rating)
         parameters = materialize(
             blocks.apply(
-                lambda _, block, replies: kernel.export(fits[0], block, replies),
-                _train(blocks, fits, self.sweeps),
+                lambda _, block, replies: kernel.export(fit, block, replies),
+                _train(blocks, [fit], self.sweeps),
                 "is_user boolean, id bigint, cells bigint, bias double, explicit array<double>, implicit array<double>",
             )
         )
@@ -61,14 +65,12 @@ class Factorization:
         if blocks.has_split_users:
             users = _merge_split_users(users, self.n_factors)
         own_factors = _add_scaled(F.col("explicit"), F.col("implicit"), -F.sqrt("cells"), self.n_factors)
-        return FactorModel(
-            self,
-            mean,
-            users.select(F.col("id").alias("user_id"), "bias", own_factors.alias("factors"), F.col("explicit").alias("taste")),
-            parameters.where("NOT is_user").selectExpr("id AS movie_id", "bias", "explicit AS factors", "implicit AS implicit_factors"),
-        )
+        users = users.select("id", "bias", own_factors, "explicit").toDF("user_id", "bias", "factors", "taste")
+        movies = parameters.where("NOT is_user").select("id", "bias", "explicit", "implicit")
+        return FactorModel(self, fit.global_mean, users, movies.toDF("movie_id", "bias", "factors", "implicit_factors"))
 
-    def _as_fit(self, global_mean: float, held_out_fold: int | None = None) -> kernel.Fit:
+    def as_fit(self, global_mean: float, held_out_fold: int | None = None) -> kernel.Fit:
+        """What a task has to know to take part in one fit."""
         settings = {name: value for name, value in asdict(self).items() if name != "sweeps"}
         return kernel.Fit(**settings, global_mean=global_mean, held_out_fold=held_out_fold)
 
@@ -79,7 +81,7 @@ SVDPP = Factorization(learning_rate=0.02)
 
 @dataclass(frozen=True)
 class FactorModel(Model):
-    """``users`` hold ``bias``, ``factors`` and ``taste``; ``movies`` hold ``bias``, ``factors`` and ``implicit_factors``."""
+    """Both tables hold ``bias`` and ``factors``; users also their ``taste``, and movies ``implicit_factors``."""
 
     settings: Factorization
     global_mean: float | None
@@ -136,12 +138,14 @@ def held_out_errors(
     """
     if len({settings.sweeps for settings in grid}) != 1:
         raise ValueError("Settings that are fitted together need the same number of sweeps")
-    fits = [settings._as_fit(mean, fold) for settings in grid for fold, mean in train_means.items()]
+    fits = [settings.as_fit(mean, fold) for settings in grid for fold, mean in train_means.items()]
+    if not fits:
+        return cells.sparkSession.createDataFrame([], f"setting int, fold int, {_ERROR_COLUMNS}")
     blocks = UserBlocks.pack(cells, len(fits), block_cells)
     errors = blocks.apply(
         lambda fit, block, replies: kernel.held_out_errors(fits[fit], block, replies),
         _train(blocks, fits, grid[0].sweeps),
-        "squared_error double, absolute_error double",
+        _ERROR_COLUMNS,
     )
     fit = (F.col("sender") / blocks.count).cast("int")
     setting, fold = (fit / len(train_means)).cast("int"), F.lit(list(train_means))[fit % len(train_means)]
@@ -150,11 +154,14 @@ def held_out_errors(
 
 
 def _train(blocks: UserBlocks, fits: Sequence[kernel.Fit], sweeps: int) -> DataFrame:
+    def improve(fit: int, block: Block, received: pa.Table | None) -> pa.Table:
+        return kernel.improve(fits[fit], block, received)
+
     replies = None
     for sweep in range(sweeps):
         if sweep and sweep % _SWEEPS_PER_CHECKPOINT == 0:
             replies = materialize(replies)
-        replies = blocks.exchange(lambda fit, block, received: kernel.improve(fits[fit], block, received), replies, kernel.PRECISION)
+        replies = blocks.exchange(improve, replies, kernel.PRECISION)
     return replies
 
 

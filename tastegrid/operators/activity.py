@@ -118,9 +118,21 @@ def weekday_counts(ratings: DataFrame, weekend: Sequence[str] = WEEKEND) -> Data
     return days.withColumn("group_count", F.sum("rating_count").over(Window.partitionBy("is_weekend")))
 
 
+def stars_by_day_group(ratings: DataFrame, weekend: Sequence[str] = WEEKEND) -> DataFrame:
+    """A histogram of the ratings whose subjects are each day of the week, 'weekday' and 'weekend'."""
+    days = with_calendar(ratings, weekend).groupBy("day_name", "is_weekend", "rating").count().dropna()
+    groups = F.array("day_name", F.when(F.col("is_weekend"), "weekend").otherwise("weekday"))
+    return (
+        days.withColumn("subject", F.explode(groups))
+        .groupBy("subject", F.col("rating").alias("value"))
+        .agg(F.sum("count").alias("frequency"))
+    )
+
+
 def cold_start_counts(split_ratings: DataFrame) -> DataFrame:
     """For users and for movies: how many are rated at all, and how many of those never in train."""
-    ids = on_both_axes(split_ratings, "split").groupBy("axis", "id").agg(F.bool_or(F.col("split") == TRAIN).alias("warm"))
+    is_warm = F.bool_or(F.col("split") == TRAIN)
+    ids = on_both_axes(split_ratings, "split").groupBy("axis", "id").agg(is_warm.alias("warm"))
     lines = [
         F.struct(
             F.lit(axis.name).alias("axis"),

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import block_of, every_block
 from tastegrid.kernels.blocks import Block, sum_and_reply
-from tastegrid.operators.joins import one_task_each
+from tastegrid.operators.joins import look_up, one_task_each
 from tastegrid.session import block_count, materialize, parallelism
 
 BLOCK_CELLS = 250_000
@@ -40,18 +40,22 @@ class UserBlocks:
     count: int
     fits: int
     user_count: int
+    mean_rating: float | None
     has_split_users: bool
 
     @classmethod
     def pack(cls, cells: DataFrame, fits: int = 1, block_cells: int = BLOCK_CELLS) -> UserBlocks:
         """Pack ``cells``, with their ``fold`` if they have one."""
-        sizes = cells.groupBy("user_id").agg(F.count("*").alias("size"))
-        users, total, longest = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+        sizes = cells.groupBy("user_id").agg(F.count("*").alias("size"), F.sum("rating").alias("stars"))
+        users, total, longest, mean = sizes.agg(
+            F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size")), F.sum("stars") / F.sum("size")
+        ).first()
         count = block_count(total, block_cells, at_least=max(parallelism(cells.sparkSession) / fits, 2))
 
         split_size = F.lit(None).cast("long")
         if longest > block_cells:
-            cells, split_size = cells.join(sizes.where(F.col("size") > block_cells), "user_id", "left"), F.col("size")
+            cells = look_up(cells, sizes.where(F.col("size") > block_cells), "user_id", at_most=count)
+            split_size = F.col("size")
         pieces = F.coalesce(F.ceil(split_size / block_cells), F.lit(1))
         dealt = cells.select(
             *(F.col(name).cast("long") for name in ("user_id", "movie_id")),
@@ -64,14 +68,15 @@ class UserBlocks:
         def pack_block(rows: pa.Table) -> pa.Table:
             return pa.table({"block": rows["block"][:1], "cells": [Block.from_cells(rows).to_bytes()]})
 
-        packed = one_task_each(dealt, F.col("block"), count).groupBy("task").applyInArrow(pack_block, "block int, cells binary")
-        return cls(materialize(packed), count, fits, users, longest > block_cells)
+        by_block = one_task_each(dealt, F.col("block"), count).groupBy("task")
+        packed = materialize(by_block.applyInArrow(pack_block, "block int, cells binary"))
+        return cls(packed, count, fits, users, mean, longest > block_cells)
 
     def apply(self, step: Step, replies: DataFrame | None, schema: str) -> DataFrame:
         """Run ``step`` on every slot. Its rows get the slot's number as ``sender``."""
         count, schema = self.count, f"{schema}, sender bigint"
         copies = self.packed.withColumn("fit", every_block(self.fits))
-        slots = self._by_slot(copies.select((F.col("fit") * count + F.col("block")).alias("slot"), "cells"))
+        slots = self._by_slot(copies.withColumn("slot", F.col("fit").cast("long") * count + F.col("block")))
 
         def with_replies(own: pa.Table, received: pa.Table | None) -> pa.Table:
             slot = own["slot"][0].as_py()
@@ -93,6 +98,6 @@ class UserBlocks:
 
         return self._by_slot(addressed).applyInArrow(reply, _REPLY_COLUMNS)
 
-    def _by_slot(self, frame: DataFrame):
+    def _by_slot(self, frame: DataFrame) -> GroupedData:
         tasks = min(self.count * self.fits, max(self.count, 2 * parallelism(frame.sparkSession)))
         return one_task_each(frame, F.col("slot"), tasks).groupBy("task")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.dates import epoch_day, utc_date
 from tastegrid.functions.scores import nan_to_null
+from tastegrid.operators.joins import look_up
 from tastegrid.operators.ordering import with_row_index
 
 
@@ -33,7 +34,7 @@ def with_movie_details(frame: DataFrame, catalog: DataFrame, key: str = "movie_i
 def with_id_records(catalog: DataFrame) -> DataFrame:
     """Add ``id_records``, the number of catalog rows that carry the row's movie id."""
     counts = catalog.groupBy("movie_id").agg(F.count("*").alias("id_records"))
-    return catalog.join(counts, "movie_id").select(*catalog.columns, "id_records")
+    return look_up(catalog, counts, "movie_id").select(*catalog.columns, "id_records")
 
 
 def renumber_movies(catalog: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Joins whose output is far larger than their input.
-
-Adaptive execution splits a join partition by the size of its input, so it cannot see that a few
-thousand rows on both sides of one key make millions. These helpers split such work beforehand.
-"""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -10,12 +6,15 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import block_of, every_block
 from tastegrid.session import parallelism
 
+# A table of an id and a few numbers is broadcast up to this many rows, some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
 # The most tasks that a stage is cut into; beyond it each task takes several blocks in turn.
 MAX_TASKS = 200_000
 
@@ -27,35 +26,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def one_task_each(frame: DataFrame, block: Column, blocks: int) -> DataFrame:
-    """Give each block, numbered from 0, a partition of its own; hashing would let some collide.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left", at_most: int | None = None
+) -> DataFrame:
+    """Join rows, of which a key may have any number, to a table in which it has one or a few.
 
-    The block number is added as ``task``, and a grouping that includes it needs no further shuffle.
+    A narrow table that is known to have ``at_most`` a broadcastable number of rows is broadcast.
+    Otherwise adaptive execution decides from measured sizes, and splits a hot key's partition. It does
+    that only if both sides come straight from a shuffle, which a table that was just aggregated on the
+    key does not; rebalancing the table makes sure of it.
     """
-    return frame.withColumn("task", (block % _INT_RANGE).cast("int")).repartitionById(min(blocks, MAX_TASKS), "task")
-
-
-def in_tiles(left: DataFrame, right: DataFrame, tiles: int, combine: Callable, schema: str) -> DataFrame:
-    """Call ``combine`` with the two sides' rows of each ``tile``, as Arrow tables. One-sided tiles are skipped."""
-    # Fresh aliases keep the sides apart when one of them is derived from the other.
-    left, right = (side.select(*[F.col(name).alias(name) for name in side.columns]) for side in (left, right))
-    if tiles <= MAX_TASKS:
-        left_groups, right_groups = (one_task_each(side, F.col("tile"), tiles).groupBy("task") for side in (left, right))
-    else:
-        left_groups, right_groups = (side.repartition(MAX_TASKS, "tile").groupBy("tile") for side in (left, right))
-
-    def combine_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return combine(left_rows, right_rows) if left_rows.num_rows and right_rows.num_rows else pa.table({})
-
-    return left_groups.cogroup(right_groups).applyInArrow(combine_tile, schema)
+    is_small = at_most is not None and at_most <= BROADCAST_ROWS
+    return rows.join(table.hint("broadcast" if is_small else "rebalance"), key, how)
 
 
 def spread_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], piece_rows: int = 2000) -> DataFrame:
     """A many-to-many inner join on ``key`` in which no task is stuck with a whole hot key.
 
-    Each side's rows for a key are dealt to pieces of about ``piece_rows`` by the column of ``ids``
-    that tells them apart, and every pair of pieces is joined on its own. Ordinary keys have one
-    piece a side and are not copied.
+    Adaptive execution goes by the size of a join's input, so it cannot see that a few thousand rows on
+    both sides make millions. Here each side's rows for a key are dealt to pieces of about ``piece_rows``
+    by the column of ``ids`` that tells them apart, and every pair of pieces is joined on its own.
+    Ordinary keys have one piece a side and are not copied.
     """
     spark = left.sparkSession
     pieces = F.ceil(F.count("*") / piece_rows)
@@ -64,10 +55,36 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str
     partitions = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        dealt = side.join(grid, key).select(
+        dealt = look_up(side, grid, key, "inner").select(
             *side.columns, block_of(F.col(f"{own}s"), row_id).alias(own), every_block(F.col(f"{other}s")).alias(other)
         )
         return dealt.repartition(partitions, *keys)
 
     joined = deal(left, ids[0], "_left", "_right").join(deal(right, ids[1], "_right", "_left").hint("merge"), keys)
     return joined.drop("_left", "_right")
+
+
+def one_task_each(frame: DataFrame, block: Column, blocks: int) -> DataFrame:
+    """Give each block, numbered from 0, a partition of its own; hashing would let some collide.
+
+    The block number is added as ``task``, and a grouping that includes it needs no further shuffle.
+    """
+    return frame.withColumn("task", (block % _INT_RANGE).cast("int")).repartitionById(min(blocks, MAX_TASKS), "task")
+
+
+def in_tiles(
+    left: DataFrame, right: DataFrame, tiles: int, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``combine`` with the two sides' rows of each ``tile``, numbered from 0. One-sided tiles are skipped."""
+
+    def by_tile(side: DataFrame) -> GroupedData:
+        # Fresh aliases keep the sides apart when one of them is derived from the other.
+        side = side.select(*[F.col(name).alias(name) for name in side.columns])
+        if tiles > _INT_RANGE:
+            return side.repartition(MAX_TASKS, "tile").groupBy("tile")
+        return one_task_each(side, F.col("tile"), tiles).groupBy("task")
+
+    def combine_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return combine(left_rows, right_rows) if left_rows.num_rows and right_rows.num_rows else pa.table({})
+
+    return by_tile(left).cogroup(by_tile(right)).applyInArrow(combine_tile, schema)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.axes import MOVIES, PAIR, USERS, Axis
 from tastegrid.functions.hashing import DEFAULT_SEED, lottery_ticket
+from tastegrid.operators.joins import look_up
 from tastegrid.operators.ordering import HEAP_ROWS, with_row_index
-from tastegrid.session import broadcast_if_small
 
 
 def resolve_repeats(rule: str) -> Column:
@@ -49,9 +49,9 @@ def sparsity(cells: DataFrame) -> DataFrame:
     return shape.withColumn("sparsity_percent", 100 * (1 - F.try_divide("cell_count", area)))
 
 
-def axis_means(cells: DataFrame, axis: Axis) -> DataFrame:
-    """Each user's or movie's ``cell_count`` and ``mean_rating``."""
-    return cells.groupBy(axis.key).agg(F.count("*").alias("cell_count"), F.avg("rating").alias("mean_rating"))
+def cell_means(cells: DataFrame, *keys: str) -> DataFrame:
+    """The ``cell_count`` and ``mean_rating`` per key. Unrated pairs do not count as zeros."""
+    return cells.groupBy(*keys).agg(F.count("*").alias("cell_count"), F.avg("rating").alias("mean_rating"))
 
 
 def global_average(cells: DataFrame) -> Column:
@@ -67,13 +67,12 @@ def on_both_axes(frame: DataFrame, *carried: str) -> DataFrame:
 
 def means_on_both_axes(cells: DataFrame) -> DataFrame:
     """Every user's and movie's cell count and mean, beside the rounded mean of all cells."""
-    means = on_both_axes(cells, "rating").groupBy("axis", "id").agg(F.count("*").alias("cell_count"), F.avg("rating").alias("mean_rating"))
-    return means.withColumn("global_average", cells.agg(F.bround(F.avg("rating"), 2)).scalar())
+    return cell_means(on_both_axes(cells, "rating"), "axis", "id").withColumn("global_average", global_average(cells))
 
 
-def restrict_to(frame: DataFrame, ids: DataFrame, axis: Axis) -> DataFrame:
-    """The rows whose user or movie is among ``ids``."""
-    return frame.join(ids, axis.key, "left_semi").select(*frame.columns)
+def restrict_to(frame: DataFrame, ids: DataFrame, axis: Axis, at_most: int | None = None) -> DataFrame:
+    """The rows whose user or movie is among ``ids``, of which there may be known to be ``at_most`` so many."""
+    return look_up(frame, ids.select(axis.key).distinct(), axis.key, "left_semi", at_most).select(*frame.columns)
 
 
 def draw_ids(cells: DataFrame, axis: Axis, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -90,7 +89,7 @@ def sample_cells(cells: DataFrame, users: int, movies: int, seed: int = DEFAULT_
     """The cells, or ratings, that lie in both a draw of users and a draw of movies."""
     sample = cells
     for axis, size in ((USERS, users), (MOVIES, movies)):
-        sample = restrict_to(sample, broadcast_if_small(draw_ids(cells, axis, size, seed), size), axis)
+        sample = restrict_to(sample, draw_ids(cells, axis, size, seed), axis, at_most=size)
     return sample
 
 

@@ -9,7 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tastegrid.session import materialize
+from tastegrid.functions.hashing import block_of
+from tastegrid.session import block_count, materialize
 
 # The most rows that one task is asked to keep in a sorted heap.
 HEAP_ROWS = 100_000
@@ -20,6 +21,8 @@ _GROUP_LIMIT = 1000
 # ``monotonically_increasing_id`` holds the partition above this many bits and the row below.
 _ROW_BITS = 33
 
+_PAGE_ROWS = 4096
+
 Order = Sequence[str | Column]
 
 
@@ -50,22 +53,49 @@ def row_at(frame: DataFrame, position: int, heap_rows: int = HEAP_ROWS) -> tuple
     return row, count - 1
 
 
-def top_per_group(frame: DataFrame, groups: Sequence[str], order: Order, limit: int | Column) -> DataFrame:
+def top_per_group(frame: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Keep each group's first ``limit`` rows by ``order`` and add their ``rank`` from 1.
 
     Every input partition is trimmed first, so a huge group reaches its final task already cut down.
-    ``limit`` may be a column that is constant within each group.
     """
 
     def trim(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
-    if isinstance(limit, Column) or limit > _GROUP_LIMIT:
+    if limit > _GROUP_LIMIT:
         frame = trim(frame.withColumn("_origin", F.spark_partition_id()), [*groups, "_origin"]).drop("_origin")
     return trim(frame, groups)
 
 
+def merge_ranked_lists(lists: DataFrame, parts: int, limit: int) -> DataFrame:
+    """Merge up to ``parts`` partial lists per key, and return each key's first ``limit`` lines with their ``rank``.
+
+    ``lines`` holds a sorted array of at most ``limit`` structs, and all other columns are the key. Whole
+    lists are shuffled, which is far cheaper than ranking single lines, and they are merged in as many
+    steps as it takes for none to gather more than a heap's worth. Very long lists are ranked line by line.
+    """
+    keys = [name for name in lists.columns if name != "lines"]
+    if parts > 1 and limit > _GROUP_LIMIT:
+        lines = lists.select(*keys, F.inline("lines"))
+        return top_per_group(lines, keys, lines.columns[len(keys) :], limit)
+    while parts > 1:
+        parts = block_count(parts, HEAP_ROWS // limit)
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("lines"))), 1, limit)
+        part = block_of(parts, F.col("lines")[0]).alias("_part")
+        lists = lists.groupBy(*keys, part).agg(merged.alias("lines"))
+    lines = lists.select(*keys, F.posexplode("lines").alias("_place", "_line"))
+    return lines.select(*keys, "_line.*", (F.col("_place") + 1).alias("rank"))
+
+
+def count_off(frame: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row ``count`` times, numbered from 1. It goes page by page, so no count makes a huge array."""
+    count = count.cast("long")
+    pages = frame.where(count > 0).withColumn("_page", F.explode(F.sequence(F.lit(1), count, F.lit(_PAGE_ROWS))))
+    numbers = F.sequence("_page", F.least(F.col("_page") + _PAGE_ROWS - 1, count))
+    return pages.select(*frame.columns, F.explode(numbers).alias(name))
+
+
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Sort into consecutive ranges and pin them, so that a lost executor cannot move a row afterwards.
 

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.axes import Axis
@@ -30,15 +30,17 @@ from tastegrid.functions.hashing import block_of
 from tastegrid.functions.measures import Cosine, Measure
 from tastegrid.functions.scores import RANK_RESOLUTION, rank_value
 from tastegrid.kernels import overlap as kernel
-from tastegrid.operators.joins import one_task_each, spread_join
-from tastegrid.operators.ordering import HEAP_ROWS, top_per_group
-from tastegrid.session import block_count, broadcast_if_small, materialize, parallelism
-
-_PAIR_COLUMNS = "row bigint, other bigint, support bigint, score double"
-_NEIGHBOUR_COLUMNS = (
-    "row bigint, column bigint, variant int, rated boolean, other bigint, value double, score double, rank int"
+from tastegrid.operators.joins import look_up, one_task_each, spread_join
+from tastegrid.operators.ordering import HEAP_ROWS, merge_ranked_lists, top_per_group
+from tastegrid.session import block_count, materialize, parallelism
+
+_PAIRS = "row bigint, other bigint, support bigint, score double"
+_ROW_LISTS = "row bigint, depth int, lines array<struct<cost bigint, other bigint, score double, support bigint>>"
+_COLUMN_LISTS = (
+    "row bigint, column bigint, variant int, rated boolean, "
+    "lines array<struct<cost bigint, other bigint, score double, value double>>"
 )
-_TOTAL_COLUMNS = "row bigint, column bigint, score_sum double, score_count bigint"
+_COLUMN_TOTALS = "row bigint, column bigint, score_sum double, score_count bigint"
 _ENTRY_FIELDS = ("row", "value", "scale", "hub_value")
 
 
@@ -54,7 +56,7 @@ class Tiling:
     hub_cells: int = 2_000
     #: Products per tile, on average.
     tile_products: int = 200_000_000
-    #: One join key may send a column to this many blocks squared before it is split.
+    #: With more candidate blocks than this, the join that copies a column to its tiles is itself split.
     fan_out: int = 8
 
 
@@ -64,43 +66,34 @@ class Overlap:
     ``cells`` needs one row per user and movie, with a finite ``value`` column, and is read several times.
     """
 
-    def __init__(self, cells: DataFrame, axis: Axis, measure: Measure, value: str = "rating", tiling: Tiling = Tiling()):
+    def __init__(
+        self, cells: DataFrame, axis: Axis, measure: Measure, value: str = "rating", tiling: Tiling = Tiling()
+    ):
         self._axis, self._measure, self._tiling = axis, measure, tiling
-        self._spark = cells.sparkSession
         self._cells = self._generic(cells, F.col(value).alias("value"))
-
-        columns = self._cells.groupBy("column").agg(F.count("*").alias("size"), F.min("value").alias("lowest"))
-        self._cell_count, self._products, fullest = columns.agg(
-            F.coalesce(F.sum("size"), F.lit(0)),
-            F.coalesce(F.sum(F.col("size") ** 2), F.lit(0.0)),
-            F.max(F.struct("size", "column", "lowest")),
-        ).first()
-        self._hub, self._hub_size = None, 0
-        if fullest and fullest.size >= tiling.hub_cells:
-            if measure.min_support > 1 or (isinstance(measure, Cosine) and fullest.lowest > 0):
-                self._hub, self._hub_size = fullest.column, fullest.size
-
-        scale = F.try_divide(F.lit(1.0), F.sqrt(F.sum(F.col("value") ** 2))) if measure.unit_length else F.lit(1.0)
-        self._rows = materialize(
-            self._cells.groupBy("row").agg(
-                (F.count("*") > tiling.heavy_row_cells).alias("heavy"),
-                scale.alias("scale"),
-                F.max(F.when(self._on_hub(), F.col("value"))).alias("hub_value"),
-            )
-        )
-        self._row_count, self._heavy_count = self._rows.agg(F.count("*"), F.count_if("heavy")).first()
-
-    def pairs(self, ascending: bool = False, min_score: float = -math.inf) -> DataFrame:
+        self._shape = _measure_shape(self._cells, tiling)
+        self._hub = self._choose_hub()
+        self._rows = self._describe_rows()
+        self._candidate_blocks = block_count(self._shape.cells, tiling.block_cells)
+        self._parts_per_list = self._candidate_blocks + self._shape.heavy_rows
+
+    def pairs(
+        self, ascending: bool = False, min_score: float = -math.inf, probes: DataFrame | None = None
+    ) -> DataFrame:
         """Every pair of rows with the measure's minimum support, with its ``support`` and ``score``.
 
         Both directions and self pairs are listed, or with ``ascending`` only lower id before higher.
+        ``probes``, a table of distinct ids, narrows the first row of a pair.
         """
-        hub_depth = 0 if self._hub is not None and self._measure.min_support > 1 else None
+        probe_rows = self._rows_in(probes)
+        hub_depth = self._hub_depth(0) if self._measure.min_support > 1 else None
         collect = partial(kernel.list_pairs, ascending=ascending, min_score=min_score)
-        found = self._compare(self._row_probes(self._rows, 0), self._rows, hub_depth, collect, _PAIR_COLUMNS)
-        if self._heavy_count:
-            heavy = self._scored(self._heavy_pairs(self._rows, self._rows)).where(F.col("score") >= min_score)
-            found = found.unionByName(heavy.where("row < other") if ascending else heavy)
+        entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": F.lit(0)})
+        found = self._compare(entries, self._rows, hub_depth, collect, _PAIRS)
+        if self._shape.heavy_rows:
+            heavy = self._heavy_pairs(probe_rows, self._rows).select(*found.columns)
+            heavy = heavy.where((F.col("support") >= self._measure.min_support) & (F.col("score") >= min_score))
+            found = found.union(heavy.where("row < other") if ascending else heavy)
         return self._named(found)
 
     def nearest(
@@ -112,19 +105,16 @@ class Overlap:
         be on them. A ``top_n`` column in ``probes`` shortens single lists.
         """
         probe_rows, candidate_rows = self._rows_in(probes), self._rows_in(among)
-        depth = F.least("top_n", F.lit(limit)) if "top_n" in probe_rows.columns else limit
+        depth = F.least("top_n", F.lit(limit)) if "top_n" in probe_rows.columns else F.lit(limit)
+        entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": depth})
         collect = partial(kernel.list_nearest, include_self=include_self)
-        found = self._compare(
-            self._row_probes(probe_rows, depth), candidate_rows, self._hub_depth(limit), collect, f"{_PAIR_COLUMNS}, rank int"
-        )
-        if self._heavy_count:
-            heavy = self._scored(self._heavy_pairs(probe_rows, candidate_rows)).where(F.col("score") > self._measure.zero)
-            found = found.drop("rank").unionByName(heavy if include_self else heavy.where("row != other"))
-        if self._lists_span_tiles():
-            found = top_per_group(found, ["row"], _best_first(), limit)
-            if "top_n" in probe_rows.columns:
-                found = found.join(probe_rows.select("row", "top_n"), "row").where("rank <= top_n").drop("top_n")
-        return self._named(found)
+        lists = self._compare(entries, candidate_rows, self._hub_depth(limit), collect, _ROW_LISTS)
+        if self._shape.heavy_rows:
+            heavy = self._heavy_pairs(probe_rows, candidate_rows).join(probe_rows.where("heavy"), "row")
+            heavy = heavy.where((F.col("score") > self._measure.zero) & (F.lit(include_self) | F.expr("row != other")))
+            lists = lists.union(heavy.select("row", depth, _single_line("support")))
+        lines = merge_ranked_lists(lists, self._parts_per_list, limit)
+        return self._named(lines.where("rank <= depth").drop("depth", "cost"))
 
     def nearest_in_column(self, targets: DataFrame, limit: int, positive_only: bool) -> DataFrame:
         """For each distinct user-movie pair, the ``limit`` best other rows that have a value in its column.
@@ -134,77 +124,92 @@ class Overlap:
         whether the pair itself is ``rated``. Unless ``positive_only``, rows without overlap qualify too.
         """
         min_score = self._measure.zero if positive_only else -math.inf
+        entries = self._target_entries(targets, limit)
         collect = partial(kernel.list_nearest_in_column, limit=limit, min_score=min_score)
-        probes = self._target_probes(targets, limit)
-        found = self._compare(probes, self._rows, self._hub_depth(limit), collect, _NEIGHBOUR_COLUMNS)
-        if self._heavy_count:
-            scores = F.coalesce("scores", F.lit([0.0] * self._measure.variants))
-            heavy = self._heavy_matches(probes).select(
-                "row", "column", "rated", "other", "value", F.posexplode(scores).alias("variant", "score")
-            )
-            found = found.drop("rank").unionByName(heavy.where((F.col("score") > min_score) & F.expr("row != other")))
-        if self._lists_span_tiles():
-            found = top_per_group(found, ["row", "column", "variant"], _best_first(), limit)
-        return self._named(found)
+        lists = self._compare(entries, self._rows, self._hub_depth(limit), collect, _COLUMN_LISTS)
+        if self._shape.heavy_rows:
+            scores = F.posexplode(F.coalesce("scores", F.lit([0.0] * self._measure.variants)))
+            heavy = self._heavy_matches(entries).drop("score").select("*", scores.alias("variant", "score"))
+            heavy = heavy.where((F.col("score") > min_score) & F.expr("row != other"))
+            lists = lists.union(heavy.select("row", "column", "variant", "rated", _single_line("value")))
+        return self._named(merge_ranked_lists(lists, self._parts_per_list, limit).drop("cost"))
 
     def totals_in_column(self, targets: DataFrame) -> DataFrame:
-        """For each distinct user-movie pair, ``score_sum`` and ``score_count`` over the rows in its column
-        that overlap with its own row. Pairs whose user or movie has no cell are left out.
+        """For each distinct user-movie pair, the ``score_sum`` and ``score_count`` of the rows in its column.
+
+        Only rows that overlap with the pair's own count. Pairs whose user or movie has no cell are left out.
         """
-        probes = self._target_probes(targets, 0)
-        found = self._compare(probes, self._rows, None, kernel.total_in_column, _TOTAL_COLUMNS)
-        if self._heavy_count:
-            heavy = self._heavy_matches(probes).where(F.col("scores").isNotNull())
-            found = found.union(heavy.select("row", "column", F.col("scores")[0], F.lit(1)))
-        if self._lists_span_tiles():
-            found = found.groupBy("row", "column").agg(*[F.sum(name).alias(name) for name in ("score_sum", "score_count")])
-        return self._named(found)
+        entries = self._target_entries(targets, 0)
+        totals = self._compare(entries, self._rows, None, kernel.total_in_column, _COLUMN_TOTALS)
+        if self._shape.heavy_rows:
+            heavy = self._heavy_matches(entries).where("support > 0")
+            totals = totals.union(heavy.select("row", "column", "score", F.lit(1)))
+        if self._parts_per_list > 1:
+            sums = [F.sum(name).alias(name) for name in ("score_sum", "score_count")]
+            totals = totals.groupBy("row", "column").agg(*sums)
+        return self._named(totals)
+
+    # Tiles
 
     def _compare(
         self,
         probes: DataFrame,
         candidate_rows: DataFrame,
         hub_depth: int | None,
-        collect: Callable[[kernel.Run], Iterator[kernel.Columns]],
+        collect: Callable[[kernel.Run], Iterator[dict]],
         schema: str,
     ) -> DataFrame:
-        """Route probe entries and candidates to their tiles and run ``collect`` there.
-
-        ``hub_depth`` is the length of the lists that the hub is trimmed for; None leaves it whole.
-        """
-        measure, tiling = self._measure, self._tiling
-        hub = None if hub_depth is None else self._hub
-        candidates, products = self._entries(candidate_rows), self._products
-        if hub is not None:
-            candidates, products = candidates.where(~self._on_hub()), products - self._hub_size**2
+        """Run ``collect`` on every tile. The hub is trimmed for lists of ``hub_depth``; None leaves it whole."""
+        measure, hub = self._measure, None
+        candidates, products = self._entries(candidate_rows), self._shape.products
+        if hub_depth is not None:
+            hub = self._hub
+            products -= self._shape.fullest.size**2
+            candidates = candidates.where(~self._on_hub())
             if measure.min_support == 1:
                 candidates = candidates.unionByName(self._hub_leaders(candidate_rows, hub_depth))
 
-        candidate_blocks = self._candidate_blocks()
-        wanted_tiles = block_count(products, tiling.tile_products, at_least=parallelism(self._spark))
-        probe_blocks = block_count(wanted_tiles, candidate_blocks, at_least=candidate_blocks)
+        def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in kernel.Tile(pa.Table.from_batches(batches), measure, hub).runs():
+                yield from map(pa.record_batch, collect(run))
+
+        tile = ["task", "probe_heavy", "probe_block", "candidate_heavy", "candidate_block"]
+        return self._route(probes, candidates, products).groupBy(*tile).applyInArrow(compare_tile, schema)
+
+    def _route(self, probes: DataFrame, candidates: DataFrame, products: float) -> DataFrame:
+        """One record per tile and shared column, in the partition of its tile."""
+        tiling, candidate_blocks = self._tiling, self._candidate_blocks
+        tiles = block_count(products, tiling.tile_products, at_least=parallelism(probes.sparkSession))
+        probe_blocks = block_count(tiles, candidate_blocks, at_least=candidate_blocks)
+
         left = _column_lists(probes, "probe", probe_blocks, *_ENTRY_FIELDS, "wanted", "depth")
         right = _column_lists(candidates, "candidate", candidate_blocks, *_ENTRY_FIELDS)
-        if candidate_blocks + self._heavy_count > tiling.fan_out:
+        if self._parts_per_list > tiling.fan_out:
             routed = spread_join(left, right, "column", ("probe_block", "candidate_block"), tiling.fan_out)
         else:
             routed = left.join(right.hint("merge"), "column")
-
-        tasks = probe_blocks * candidate_blocks
-        grid_position = F.pmod("probe_block", probe_blocks) * candidate_blocks + F.pmod("candidate_block", candidate_blocks)
-        tile = ["probe_heavy", "probe_block", "candidate_heavy", "candidate_block"]
         routed = routed.where("NOT (probe_heavy AND candidate_heavy)")
+        task = F.pmod("probe_block", probe_blocks) * candidate_blocks + F.pmod("candidate_block", candidate_blocks)
+        return one_task_each(routed, task, probe_blocks * candidate_blocks)
 
-        def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in kernel.Tile(pa.Table.from_batches(batches), measure, hub).runs():
-                yield from map(pa.record_batch, collect(run))
+    # The hub
+
+    def _choose_hub(self) -> int | None:
+        """The fullest column, if it is large and the measure lets us reason about pairs that share only it."""
+        fullest = self._shape.fullest
+        if fullest is None or fullest.size < self._tiling.hub_cells:
+            return None
+        has_leaders = isinstance(self._measure, Cosine) and fullest.lowest > 0
+        return fullest.id if has_leaders or self._measure.min_support > 1 else None
 
-        return one_task_each(routed, grid_position, tasks).groupBy("task", *tile).applyInArrow(compare_tile, schema)
+    def _on_hub(self) -> Column:
+        return F.col("column").eqNullSafe(self._hub)
 
     def _hub_depth(self, limit: int) -> int | None:
         """Trimming the hub pays only while the lists are much shorter than it."""
-        can_trim = self._measure.min_support > 1 or limit < min(self._hub_size / 2, HEAP_ROWS)
-        return limit if self._hub is not None and can_trim else None
+        if self._hub is None:
+            return None
+        return limit if self._measure.min_support > 1 or limit < min(self._shape.fullest.size / 2, HEAP_ROWS) else None
 
     def _hub_leaders(self, candidate_rows: DataFrame, limit: int) -> DataFrame:
         """The hub entries of all rows that could enter a list of ``limit`` without sharing another column.
@@ -221,32 +226,50 @@ class Overlap:
         leaders = heaviest.drop("rank").union(raters.orderBy("row").limit(limit + 1)).distinct().drop("weight")
         return leaders.withColumns({"column": F.lit(self._hub).cast("long"), "value": F.col("hub_value")})
 
+    # Heavy rows
+
     def _heavy_pairs(self, probe_rows: DataFrame, candidate_rows: DataFrame) -> DataFrame:
-        """``support`` and all ``scores`` of the overlapping pairs of heavy rows."""
-        weight = F.col("value") * F.col("scale")
-        left = self._entries(probe_rows.where("heavy")).select("row", "column", weight.alias("first"))
-        right = self._entries(candidate_rows.where("heavy")).select(F.col("row").alias("other"), "column", weight.alias("second"))
+        """The ``support``, all ``scores`` and the first ``score`` of the overlapping pairs of heavy rows."""
+        left = self._heavy_entries(probe_rows).selectExpr("row", "column", "value * scale AS first")
+        right = self._heavy_entries(candidate_rows).selectExpr("row AS other", "column", "value * scale AS second")
         sums = [F.sum(term) for term in self._measure.terms(F.col("first"), F.col("second"))]
-        scores = F.array(*self._measure.scores(F.count("*"), sums))
-        shared = spread_join(left, right, "column", ("row", "other"))
-        return shared.groupBy("row", "other").agg(F.count("*").alias("support"), scores.alias("scores"))
-
-    def _heavy_matches(self, probes: DataFrame) -> DataFrame:
-        """The wanted entries of heavy rows with each heavy row in their column; ``scores`` is null without overlap."""
-        left = probes.where("heavy AND wanted").select("row", "column", F.col("value").isNotNull().alias("rated"))
-        right = self._entries(self._rows.where("heavy")).select(F.col("row").alias("other"), "column", "value")
+        return (
+            spread_join(left, right, "column", ("row", "other"))
+            .groupBy("row", "other")
+            .agg(F.count("*").alias("support"), F.array(*self._measure.scores(F.count("*"), sums)).alias("scores"))
+            .withColumn("score", F.col("scores")[0])
+        )
+
+    def _heavy_matches(self, entries: DataFrame) -> DataFrame:
+        """The wanted entries of heavy rows with each heavy row in their column, and their overlap if they have one."""
+        left = entries.where("heavy AND wanted").selectExpr("row", "column", "value IS NOT NULL AS rated")
+        right = self._heavy_entries(self._rows).selectExpr("row AS other", "column", "value")
         matches = spread_join(left, right, "column", ("row", "other"))
-        return matches.join(self._heavy_pairs(self._rows, self._rows), ["row", "other"], "left")
+        overlaps = self._heavy_pairs(self._rows, self._rows)
+        return look_up(matches, overlaps, ["row", "other"], at_most=self._shape.heavy_rows**2)
+
+    def _heavy_entries(self, rows: DataFrame) -> DataFrame:
+        return look_up(self._cells, rows.where("heavy"), "row", "inner", at_most=self._shape.heavy_rows)
+
+    # Rows and their entries
 
-    def _scored(self, heavy_pairs: DataFrame) -> DataFrame:
-        supported = heavy_pairs.where(F.col("support") >= self._measure.min_support)
-        return supported.select("row", "other", "support", F.col("scores")[0].alias("score"))
+    def _describe_rows(self) -> DataFrame:
+        """What every entry has to know about its row."""
+        length = F.sqrt(F.sum(F.col("value") ** 2)) if self._measure.unit_length else F.lit(1.0)
+        rows = self._cells.groupBy("row").agg(
+            (F.count("*") > self._tiling.heavy_row_cells).alias("heavy"),
+            F.try_divide(F.lit(1.0), length).alias("scale"),
+            F.max(F.when(self._on_hub(), F.col("value"))).alias("hub_value"),
+        )
+        return materialize(rows) if self._hub is not None or self._shape.heavy_rows else rows
+
+    def _rows_in(self, ids: DataFrame | None) -> DataFrame:
+        return self._rows if ids is None else self._rows.join(ids.withColumnRenamed(self._axis.key, "row"), "row")
 
-    def _row_probes(self, rows: DataFrame, depth: int | Column) -> DataFrame:
-        """The entries of whole rows, each of which wants a list of ``depth``."""
-        return self._entries(rows).withColumns({"wanted": F.lit(False), "depth": F.lit(depth)})
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return look_up(self._cells, rows, "row", "inner", at_most=self._shape.rows)
 
-    def _target_probes(self, targets: DataFrame, limit: int) -> DataFrame:
+    def _target_entries(self, targets: DataFrame, limit: int) -> DataFrame:
         """The entries of the rows that have a target, and a valueless entry for each unrated target."""
         wanted = self._generic(targets, F.lit(True).alias("wanted"))
         depths = wanted.groupBy("row").agg(F.max(F.when(self._on_hub(), limit).otherwise(0)).alias("depth"))
@@ -255,22 +278,7 @@ class Overlap:
             .groupBy("row", "column")
             .agg(F.max("value").alias("value"), (F.count("wanted") > 0).alias("wanted"))
         )
-        return entries.join(broadcast_if_small(self._rows.join(depths, "row"), self._row_count), "row")
-
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        return self._cells.join(broadcast_if_small(rows, self._row_count), "row")
-
-    def _rows_in(self, ids: DataFrame | None) -> DataFrame:
-        return self._rows if ids is None else self._rows.join(ids.withColumnRenamed(self._axis.key, "row"), "row")
-
-    def _on_hub(self) -> Column:
-        return F.col("column").eqNullSafe(self._hub)
-
-    def _candidate_blocks(self) -> int:
-        return block_count(self._cell_count, self._tiling.block_cells)
-
-    def _lists_span_tiles(self) -> bool:
-        return self._candidate_blocks() > 1 or self._heavy_count > 0
+        return look_up(entries, self._rows.join(depths, "row"), "row", "inner", at_most=self._shape.rows)
 
     def _generic(self, frame: DataFrame, extra: Column) -> DataFrame:
         row, column = F.col(self._axis.key).cast("long"), F.col(self._axis.across).cast("long")
@@ -281,6 +289,23 @@ class Overlap:
         return frame.withColumnsRenamed({"row": axis.key, "column": axis.across, "other": axis.other_key})
 
 
+def _measure_shape(cells: DataFrame, tiling: Tiling) -> Row:
+    """The few numbers that decide how a matrix is cut up, from one pass over it."""
+    lines = cells.unpivot("value", ["row", "column"], "kind", "id").groupBy("kind", "id")
+    size, is_column = F.col("size"), F.col("kind") == "column"
+    return (
+        lines.agg(F.count("*").alias("size"), F.min("value").alias("lowest"))
+        .agg(
+            F.count_if(~is_column).alias("rows"),
+            F.count_if(~is_column & (size > tiling.heavy_row_cells)).alias("heavy_rows"),
+            F.zeroifnull(F.sum(F.when(is_column, size))).alias("cells"),
+            F.zeroifnull(F.sum(F.when(is_column, size**2))).alias("products"),
+            F.max(F.when(is_column, F.struct("size", "id", "lowest"))).alias("fullest"),
+        )
+        .first()
+    )
+
+
 def _column_lists(entries: DataFrame, side: str, blocks: int, *fields: str) -> DataFrame:
     """One record per block and column with that block's entries. A heavy row is a block of its own."""
     block = F.when(F.col("heavy"), F.col("row")).otherwise(block_of(blocks, "row"))
@@ -288,5 +313,6 @@ def _column_lists(entries: DataFrame, side: str, blocks: int, *fields: str) -> D
     return lists.agg(F.collect_list(F.struct(*fields)).alias(f"{side}s"))
 
 
-def _best_first() -> list[Column]:
-    return [rank_value(F.col("score")).desc(), F.col("other")]
+def _single_line(detail: str) -> Column:
+    """One scored pair as a list like those that tiles return."""
+    return F.array(F.struct(rank_value(-F.col("score")).cast("long").alias("cost"), "other", "score", detail))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.dates import date_of_day
 from tastegrid.functions.text import genre_list
-from tastegrid.operators.activity import counts_with_details, value_counts
+from tastegrid.operators.activity import COUNTED_COLUMNS, counts_with_details, value_counts
 from tastegrid.operators.distributions import histogram, percentiles
 from tastegrid.operators.joins import union_all
 from tastegrid.operators.split import TEST, TRAIN
@@ -47,7 +47,7 @@ def headline_metrics(split_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         lambda: _scoped_counts(split_ratings, scopes),
         lambda: materialize(histogram(_in_scopes(split_ratings, scopes), F.col("scope"), F.col("rating"))),
     )
-    per_user, per_movie, per_day = (_only_for(name, F.col("rating_count")) for name in ("user_id", "movie_id", "rated_on"))
+    per_user, per_movie, per_day = (_only_for(name, F.col("rating_count")) for name in COUNTED_COLUMNS)
     activity = counts.groupBy("scope").agg(
         F.sum(per_day).alias("ratings"),
         F.count(per_user).alias("users"),

@@ -9,6 +9,7 @@ from tastegrid.axes import USERS, Axis
 from tastegrid.functions.hashing import DEFAULT_SEED, unit_hash
 from tastegrid.functions.measures import Cosine, SampledCosine
 from tastegrid.functions.scores import rank_value
+from tastegrid.operators.joins import look_up
 from tastegrid.operators.matrix import draw_ids
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.overlap import Overlap
@@ -83,8 +84,8 @@ def row_norms(cells: DataFrame, axis: Axis) -> DataFrame:
 
 
 def _unit_rows(cells: DataFrame, axis: Axis) -> DataFrame:
-    weight = F.col("rating") / F.col("norm")
-    return cells.join(row_norms(cells, axis), axis.key).select(axis.key, axis.across, weight.alias("weight"))
+    with_norms = look_up(cells, row_norms(cells, axis), axis.key)
+    return with_norms.selectExpr(axis.key, axis.across, "rating / norm AS weight")
 
 
 def _as_similarity(pairs: DataFrame, axis: Axis) -> DataFrame:

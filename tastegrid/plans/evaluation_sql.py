@@ -1,6 +1,14 @@
 """What the evaluation jobs return, stated in SQL."""
 
-from tastegrid.plans.inputs_sql import EVENTS, FEED_PAIRS, SPLIT_CELLS, baseline, clipped, stored_model_scores, with_baseline
+from tastegrid.plans.inputs_sql import (
+    EVENTS,
+    FEED_PAIRS,
+    SPLIT_CELLS,
+    baseline,
+    clipped,
+    stored_model_scores,
+    with_baseline,
+)
 from tastegrid.plans.recommendation_sql import STORED_MODEL_RANKING
 
 ERRORS = "sqrt(avg((rating - prediction) ** 2)) AS rmse, 100 * avg(abs(rating - prediction) / rating) AS mape"
@@ -8,14 +16,16 @@ ERRORS = "sqrt(avg((rating - prediction) ** 2)) AS rmse, 100 * avg(abs(rating -
 SCORE_PAIRS = f"WITH {FEED_PAIRS}, {stored_model_scores('feed_pairs')} SELECT * FROM scored"
 
 EVALUATE_SAVED_MODEL = f"""WITH {EVENTS}, {stored_model_scores("valid_events")}
-SELECT 'svdpp' AS model_type, count(*) AS event_count, count(*) FILTER (NOT (user_known AND movie_known)) AS cold_count, {ERRORS}
+SELECT 'svdpp' AS model_type, count(*) AS event_count,
+    count(*) FILTER (NOT (user_known AND movie_known)) AS cold_count, {ERRORS}
 FROM scored HAVING count(*) > 0"""
 
 ERROR_METRICS = """
 SELECT model_name, split_name, count(error) AS scored_count, count(*) - count(error) AS skipped_count,
     count(error) FILTER (details.was_impossible) AS fallback_count,
     sqrt(avg(error ** 2)) AS rmse, avg(abs(error)) AS mae, 100 * avg(abs(error / nullif(rating, 0))) AS mape
-FROM (SELECT *, CASE WHEN isfinite(rating) AND isfinite(estimate) THEN rating - estimate END AS error FROM prediction_log)
+FROM (SELECT *, CASE WHEN isfinite(rating) AND isfinite(estimate) THEN rating - estimate END AS error
+    FROM prediction_log)
 GROUP BY model_name, split_name"""
 
 ATTACH_PREDICTIONS = """

@@ -76,13 +76,7 @@ def counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of the ratings for each day of the week, for weekdays and for weekends."""
-    days = activity.with_calendar(clean_ratings(spark, data_dir)).groupBy("day_name", "is_weekend", "rating").count().dropna()
-    groups = F.array("day_name", F.when(F.col("is_weekend"), "weekend").otherwise("weekday"))
-    counts = (
-        days.withColumn("subject", F.explode(groups))
-        .groupBy("subject", F.col("rating").alias("value"))
-        .agg(F.sum("count").alias("frequency"))
-    )
+    counts = activity.stars_by_day_group(clean_ratings(spark, data_dir))
     return distributions.box_figures(counts).withColumnsRenamed({"subject": "day_group", "value_count": "rating_count"})
 
 

@@ -50,7 +50,8 @@ FROM means LEFT JOIN nearest_{axis}s USING (user_id, movie_id)"""
 
 
 MEAN_FEATURES = f"""WITH {HISTORY}, {FEED_PAIRS}, {_means("feed_pairs", "history")}
-SELECT user_id, movie_id, {_AVERAGES}, user_mean IS NOT NULL AS user_known, movie_mean IS NOT NULL AS movie_known FROM means"""
+SELECT user_id, movie_id, {_AVERAGES}, user_mean IS NOT NULL AS user_known, movie_mean IS NOT NULL AS movie_known
+FROM means"""
 
 SIMILAR_USER_RATINGS = _feed_neighbours("user")
 SIMILAR_MOVIE_RATINGS = _feed_neighbours("movie")

@@ -44,4 +44,5 @@ def run_files_to_metrics(
 def export_interactions_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export all ratings with their titles and genres as CSV, and return what reading the files gives back."""
     ratings = RATINGS.read(spark, data_dir).withColumn("rating", nan_to_null(F.col("rating")))
-    return Workspace(spark, work_dir).store("interactions", with_movie_details(ratings, CATALOG.read(spark, data_dir)), "csv")
+    interactions = with_movie_details(ratings, CATALOG.read(spark, data_dir))
+    return Workspace(spark, work_dir).store("exported_interactions", interactions, "csv")

@@ -10,15 +10,18 @@ FEED_PAIRS = """feed_pairs AS (
     SELECT DISTINCT user_id, movie_id FROM rating_feed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)"""
 HISTORY = f"{CLEAN}, history AS (SELECT user_id, movie_id, sum(rating) AS rating FROM clean GROUP BY ALL)"
 GENRES = """movie_genres AS (
-    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre <> '')"""
+    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre
+    <> '')"""
 
 SPLIT_ROWS = f"""{CLEAN},
 numbered AS (
-    SELECT *, row_number() OVER (ORDER BY floor(rated_at / 86400), user_id, movie_id, rated_at, rating) - 1 AS row_index,
+    SELECT *, row_number() OVER (ORDER BY floor(rated_at / 86400), user_id, movie_id, rated_at,
+        rating) - 1 AS row_index,
         count(*) OVER () AS total
     FROM clean),
 split_rows AS MATERIALIZED (
-    SELECT * EXCLUDE (total), CASE WHEN row_index < total * 4 // 5 THEN 'train' ELSE 'test' END AS split FROM numbered)"""
+    SELECT * EXCLUDE (total), CASE WHEN row_index < total * 4 // 5 THEN 'train' ELSE 'test' END AS split
+    FROM numbered)"""
 
 SPLIT_CELLS = f"""{SPLIT_ROWS},
 cells AS MATERIALIZED (SELECT split, user_id, movie_id, sum(rating) AS rating FROM split_rows GROUP BY ALL),
@@ -70,9 +73,11 @@ def cosines(cells: str, axis: str) -> str:
     """``<axis>_cosines``: the cosine of every ``id`` and ``other_id`` that share an entry."""
     across = "movie_id" if axis == "user" else "user_id"
     return f"""{axis}_vectors AS (
-    SELECT {axis}_id AS id, {across}, rating, sqrt(sum(rating * rating) OVER (PARTITION BY {axis}_id)) AS norm FROM {cells}),
+    SELECT {axis}_id AS id, {across}, rating, sqrt(sum(rating * rating) OVER (PARTITION BY {axis}_id)) AS norm
+    FROM {cells}),
 {axis}_cosines AS (
-    SELECT a.id, b.id AS other_id, sum(a.rating * b.rating) / any_value(a.norm * b.norm) AS similarity, count(*) AS support
+    SELECT a.id, b.id AS other_id, sum(a.rating * b.rating) / any_value(a.norm * b.norm) AS similarity,
+        count(*) AS support
     FROM {axis}_vectors a JOIN {axis}_vectors b USING ({across}) GROUP BY a.id, b.id)"""
 
 

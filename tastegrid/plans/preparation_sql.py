@@ -3,11 +3,13 @@
 from tastegrid.plans.inputs_sql import RATED_ON, SAMPLE, SPLIT_CELLS, SPLIT_ROWS, cosines
 
 DENSE_MOVIE_IDS = """
-SELECT movie_id AS source_movie_id, row_number() OVER (ORDER BY movies.movie_id) AS movie_id, title, genres FROM movies"""
+SELECT movie_id AS source_movie_id, row_number() OVER (ORDER BY movies.movie_id) AS movie_id, title, genres
+FROM movies"""
 
 TRANSFORM_INTERACTIONS = f"""
 WITH dated AS (
-    SELECT user_id, movie_id AS source_movie_id, CASE WHEN NOT isnan(rating) THEN rating END AS rating, {RATED_ON} AS rated_on
+    SELECT user_id, movie_id AS source_movie_id, CASE WHEN NOT isnan(rating) THEN rating END AS rating,
+        {RATED_ON} AS rated_on
     FROM ratings)
 SELECT row_number() OVER (ORDER BY rated_on NULLS LAST, user_id, source_movie_id, rating NULLS LAST) - 1 AS row_index,
     user_id, movie_id, source_movie_id, rating, rated_on, title, genres

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import accumulate
+from itertools import accumulate, count, repeat
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,6 +59,11 @@ def slope_one_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict(spark, data_dir, SlopeOne())
 
 
+def slope_one_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List Slope One's parameters: by how much common raters put one movie above another, for serving elsewhere."""
+    return SlopeOne().fit(train_cells(spark, data_dir)).deviations()
+
+
 def biased_mf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every cell with a ten-factor biased matrix factorisation, and log both splits' errors."""
     predictions = materialize(_predict(spark, data_dir, BIASED_MF))
@@ -117,7 +122,9 @@ def model_leaderboard(
     return compare_models(split_cells(spark, data_dir), stacking.RATING_MODELS, trees, Workspace(spark, work_dir))
 
 
-def compare_models(cells: DataFrame, estimators: Mapping[str, Estimator], trees: BoostedTrees, workspace: Workspace) -> DataFrame:
+def compare_models(
+    cells: DataFrame, estimators: Mapping[str, Estimator], trees: BoostedTrees, workspace: Workspace
+) -> DataFrame:
     """Store the ``predictions`` and the ``leaderboard`` of the six rating models and the five tree models."""
     models = [*estimators, *stacking.TREE_MODELS]
     table = stacking.stack(cells, stacking.TREE_MODELS, estimators, trees)
@@ -130,9 +137,10 @@ def truncated_svd_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     train = only(_user_split_cells(spark, data_dir), TRAIN)
     values = TruncatedSVD().fit(train).singular_values
     energy = train.agg(F.sum(F.col("rating") ** 2)).first()[0]
-    captured = accumulate(value**2 for value in values)
-    lines = [(number, value, energy, held / energy) for number, (value, held) in enumerate(zip(values, captured), start=1)]
-    return spark.createDataFrame(lines, "component int, singular_value double, total_energy double, captured_share double")
+    shares = accumulate(value**2 / energy for value in values)
+    lines = zip(count(1), values, repeat(energy), shares)
+    schema = "component int, singular_value double, total_energy double, captured_share double"
+    return spark.createDataFrame(list(lines), schema)
 
 
 def truncated_svd_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:

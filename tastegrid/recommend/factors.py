@@ -8,22 +8,23 @@ goes on only to those later shelves that could still beat the last movie on thei
 from __future__ import annotations
 
 import math
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.axes import MOVIES, PAIR
 from tastegrid.functions.hashing import block_of
-from tastegrid.functions.scores import RANK_RESOLUTION, clip, dot, rank_value
-from tastegrid.kernels.shelves import best_on_shelf
+from tastegrid.functions.scores import RANK_RESOLUTION, clip, dot
+from tastegrid.kernels import shelves as kernel
 from tastegrid.models.factorization import FactorModel
-from tastegrid.operators.joins import in_tiles
+from tastegrid.operators.joins import in_tiles, look_up
 from tastegrid.operators.matrix import restrict_to
-from tastegrid.operators.ordering import top_per_group, with_row_index
+from tastegrid.operators.ordering import with_row_index
+from tastegrid.recommend.lists import best_of_shelves
 from tastegrid.session import block_count, materialize, parallelism
 
-SHELF_MOVIES = 2048
+SHELF_MOVIES = 8192
 BLOCK_USERS = 50_000
 
 
@@ -40,69 +41,92 @@ def best_unseen(
     Returns ``rank``, the unclipped ``score`` that decides it, and ``predicted_rating``. ``alignment`` is the
     largest cosine that a taste is assumed to reach with a movie on an unvisited shelf. At 1 the lists are
     exact; below it fewer shelves are visited, and a missed movie beats a listed one by at most
-    ``1 - alignment`` times the product of the lengths.
+    ``1 - alignment`` times the product of the lengths. A ``top_n`` column among the model's users
+    shortens single lists.
     """
     size = model.settings.n_factors
     base = F.lit(model.global_mean).cast("double") + F.col("bias")
-    users = materialize(model.users.select("user_id", base.alias("base"), "taste"))
     reach = alignment * _length("taste", size)
-    user_count, usual_reach = users.agg(F.count("*"), F.zeroifnull(F.avg(reach))).first()
-
-    movies = restrict_to(model.movies, catalog, MOVIES).select("movie_id", "bias", "factors", _length("factors", size).alias("length"))
-    movies = movies.withColumn("promise", F.col("bias") + usual_reach * F.col("length"))
-    movies = with_row_index(movies, [F.desc("promise"), "movie_id"], "place")
-    movies = movies.withColumn("shelf", F.floor(F.col("place") / shelf_movies))
-    # Each aisle holds about half as many shelves again as the one before, so there are at most about a hundred.
-    aisles = materialize(
-        movies.where("shelf > 0")
-        .groupBy(F.floor(2 * F.log2("shelf")))
-        .agg(
-            F.min("shelf").alias("first_shelf"),
-            F.max("shelf").alias("last_shelf"),
-            F.max("promise").alias("promise"),
-            F.min("length").alias("shortest"),
-            F.max("length").alias("longest"),
-        )
-    )
-    shelves = (aisles.agg(F.max("last_shelf")).first()[0] or 0) + 1
-    user_blocks = block_count(user_count, BLOCK_USERS, at_least=parallelism(seen.sparkSession))
-    visit = partial(_visit, seen=seen, user_blocks=user_blocks, limit=limit)
+    top_n = F.least("top_n", F.lit(limit)) if "top_n" in model.users.columns else F.lit(limit)
+    users = materialize(model.users.withColumns({"base": base, "reach": reach, "top_n": top_n}).drop("bias", "factors"))
+    user_count, usual_reach = users.agg(F.count("*"), F.zeroifnull(F.avg("reach"))).first()
+    blocks = block_count(user_count, BLOCK_USERS, at_least=parallelism(seen.sparkSession))
 
-    lists = visit(users.withColumn("shelf", F.lit(0).cast("long")), movies.where("shelf = 0"), 1)
-    if shelves > 1:
+    movies = restrict_to(model.movies, catalog, MOVIES).select("movie_id", "bias", "factors")
+    shelves = _Shelves.stock(movies.withColumn("length", _length("factors", size)), usual_reach, shelf_movies)
+    lists = shelves.visit(users.withColumn("shelf", F.lit(0).cast("long")), range(1), seen, blocks)
+    if shelves.aisles:
         lists = materialize(lists)
-        bars = lists.where(F.col("rank") == limit).select("user_id", (F.col("score") - 2 / RANK_RESOLUTION).alias("bar"))
-        extra = reach - usual_reach
-        ceiling = F.col("base") + F.col("promise") + F.greatest(extra * F.col("shortest"), extra * F.col("longest"))
-        visits = (
-            users.join(bars, "user_id", "left")
-            .select("*", F.inline(aisles.agg(F.collect_list(F.struct("*"))).scalar()))
-            .where(ceiling >= F.coalesce("bar", F.lit(-math.inf)))
-            .select(*users.columns, F.explode(F.sequence("first_shelf", "last_shelf")).alias("shelf"))
-        )
-        further = visit(materialize(visits), movies.where("shelf > 0"), shelves)
-        lists = top_per_group(lists.unionByName(further), ["user_id"], [rank_value(F.col("score")).desc(), "movie_id"], limit)
+        bar = F.col("score") - 2 / RANK_RESOLUTION
+        bars = lists.where("rank = top_n").select("user_id", bar.alias("bar"))
+        visits = materialize(shelves.worth_a_visit(users.join(bars, "user_id", "left")))
+        further = shelves.visit(visits, range(1, shelves.aisles[-1].last_shelf + 1), seen, blocks)
+        lists = best_of_shelves(lists.union(further), limit)
     predicted = clip(F.col("score"), model.settings.prediction_range)
     return lists.select("user_id", "rank", "movie_id", "score", predicted.alias("predicted_rating"))
 
 
-def _visit(visits: DataFrame, movies: DataFrame, shelves: int, seen: DataFrame, user_blocks: int, limit: int) -> DataFrame:
-    """The best movies of each visited shelf. A user's seen movies are gathered per shelf, never all at once."""
-    seen_on_shelf = (
-        seen.select(*PAIR)
-        .join(movies.select("movie_id", "shelf"), "movie_id")
-        .groupBy("user_id", "shelf")
-        .agg(F.collect_set("movie_id").alias("seen"))
-    )
-    visits = visits.withColumn("tile", F.col("shelf") * user_blocks + block_of(user_blocks, "user_id"))
-    stocked = movies.groupBy("shelf").agg(F.collect_list(F.struct("movie_id", "bias", "factors")).alias("movies"))
-    return in_tiles(
-        visits.join(seen_on_shelf, ["user_id", "shelf"], "left"),
-        visits.select("tile", "shelf").distinct().join(stocked, "shelf").select("tile", "movies"),
-        shelves * user_blocks,
-        partial(best_on_shelf, limit=limit),
-        "user_id bigint, movie_id bigint, score double, rank int",
-    )
+@dataclass(frozen=True)
+class _Shelves:
+    """Movies with their ``shelf``, by falling *promise*: the most they can add for a user of ``usual_reach``.
+
+    The shelves after the first are summarised in ``aisles``, each about 1.4 times as long as the one
+    before, so that there are fewer than a hundred of them for any catalog.
+    """
+
+    movies: DataFrame
+    shelf_movies: int
+    usual_reach: float
+    aisles: list[Row]
+
+    @classmethod
+    def stock(cls, movies: DataFrame, usual_reach: float, shelf_movies: int) -> _Shelves:
+        movies = movies.withColumn("promise", F.col("bias") + usual_reach * F.col("length"))
+        movies = with_row_index(movies, [F.desc("promise"), "movie_id"], "place")
+        movies = movies.withColumn("shelf", F.floor(F.col("place") / shelf_movies))
+        aisles = (
+            movies.where("shelf > 0")
+            .groupBy(F.floor(2 * F.log2("shelf")))
+            .agg(
+                F.min("shelf").alias("first_shelf"),
+                F.max("shelf").alias("last_shelf"),
+                F.max("promise").alias("promise"),
+                F.min("length").alias("shortest"),
+                F.max("length").alias("longest"),
+            )
+        )
+        return cls(movies, shelf_movies, usual_reach, sorted(aisles.collect()))
+
+    def worth_a_visit(self, users: DataFrame) -> DataFrame:
+        """Each user once per later ``shelf`` that could reach their ``bar``; without a bar, all of them could."""
+        extra_reach = F.col("reach") - self.usual_reach
+        needed = F.coalesce(F.col("bar") - F.col("base"), F.lit(-math.inf))
+
+        def shelves_of(aisle: Row) -> Column:
+            ceiling = aisle.promise + F.greatest(extra_reach * aisle.shortest, extra_reach * aisle.longest)
+            return F.when(ceiling >= needed, F.sequence(F.lit(aisle.first_shelf).cast("long"), F.lit(aisle.last_shelf)))
+
+        aisles = users.withColumn("aisle", F.explode(F.array(*map(shelves_of, self.aisles))))
+        return aisles.select("user_id", "base", "taste", "top_n", F.explode("aisle").alias("shelf"))
+
+    def visit(self, visits: DataFrame, shelves: range, seen: DataFrame, blocks: int) -> DataFrame:
+        """The best movies of each visit. A user's seen movies are gathered per shelf, never all at once."""
+        movies = self.movies.where(F.col("shelf").between(shelves[0], shelves[-1]))
+        locations = movies.select("movie_id", "shelf")
+        seen_on_shelf = (
+            look_up(seen.select(*PAIR), locations, "movie_id", "inner", at_most=len(shelves) * self.shelf_movies)
+            .groupBy("user_id", "shelf")
+            .agg(F.collect_set("movie_id").alias("seen"))
+        )
+        visits = visits.withColumn("tile", F.col("shelf") * blocks + block_of(blocks, "user_id"))
+        contents = movies.groupBy("shelf").agg(F.collect_list(F.struct("movie_id", "bias", "factors")).alias("movies"))
+        return in_tiles(
+            visits.join(seen_on_shelf, ["user_id", "shelf"], "left"),
+            visits.select("tile", "shelf").distinct().join(contents, "shelf"),
+            shelves.stop * blocks,
+            kernel.best_by_factors,
+            kernel.LIST_COLUMNS,
+        )
 
 
 def _length(vector: str, size: int) -> Column:

@@ -9,13 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A table of an id and a few numbers is broadcast up to this many rows, some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
-
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -68,11 +64,6 @@ def block_count(size: float, block_size: float, at_least: float = 1) -> int:
     return max(math.ceil(size / block_size), math.ceil(at_least), 1)
 
 
-def broadcast_if_small(frame: DataFrame, row_count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted size allows; otherwise leave it to a shuffle join."""
-    return F.broadcast(frame) if row_count <= limit else frame
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps' Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.text import field_count, is_soundly_quoted, percent_decode, record_pattern, unquote
-from tastegrid.session import broadcast_if_small, materialize
+from tastegrid.operators.joins import look_up
+from tastegrid.operators.ordering import count_off
+from tastegrid.session import materialize
 from tastegrid.sources.files import Location
 
 _ID = "[0-9]{1,18}"
@@ -22,8 +25,8 @@ _STARS = r"[0-9]++(?:\.[0-9]++)?"
 _EPOCH_SECONDS = "[0-9]{1,10}"
 _SCHEME_AND_HOST = "^[^/]*:(?://[^/]*)?"
 
-# The list of accepted files is broadcast up to this length.
-_BROADCAST_FILES = 100_000
+# A file's two paths take about as much room as this many rows of numbers.
+_ROWS_PER_PATH = 10
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,11 @@ RATINGS_FILES = FileKind(
 )
 MOVIES_FILES = FileKind(
     "movies",
-    (Field("movieId", "movie_id", "bigint", _ID), Field("title", "title", "string"), Field("genres", "genres", "string")),
+    (
+        Field("movieId", "movie_id", "bigint", _ID),
+        Field("title", "title", "string"),
+        Field("genres", "genres", "string"),
+    ),
 )
 
 # In order of precedence, for a name that mentions both.
@@ -101,42 +108,39 @@ class Delivery:
     def records(self, kind: FileKind) -> Records:
         """Read all files of a kind that start with the declared header. Raises an error if there is none."""
         any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind.name)
-        lines, is_header = self._lines(f"*{any_case}*.csv"), F.col("value") == kind.header
-        files = (
-            self._positioned(lines)
-            .groupBy("file")
-            .agg(F.min("position").alias("start"), F.min(F.when(is_header, F.col("position"))).alias("header"), F.count_if(is_header).alias("headers"))
-            .withColumn("file_path", self.file_path(F.col("file")))
-            .where((F.col("start") == F.col("header")) & (_kind_of(F.col("file")) == kind.name))
-        )
-        files = materialize(files.select("file", "file_path", "headers"))
+        lines = self._lines(f"*{any_case}*.csv")
+        line = F.col("line_text")
+        files = materialize(self._headed_files(lines, kind))
         file_count = files.count()
         if file_count == 0:
             raise FileNotFoundError(f"No {kind.name} file headed {kind.header!r} under {self.root}")
 
-        names = broadcast_if_small(files.drop("headers"), file_count, _BROADCAST_FILES)
-        body = lines.where(~is_header & (F.col("value") != "")).join(names, "file")
-        is_good = F.col("value").rlike(kind.pattern)
-        repeated_headers = files.select("file_path", F.explode(F.array_repeat(F.lit(kind.header), (F.col("headers") - 1).cast("int"))))
+        body = lines.where(~line.isin("", kind.header))
+        body = look_up(body, files, "file", "inner", at_most=file_count * _ROWS_PER_PATH)
+        repeated_headers = count_off(files, F.col("headers") - 1, "copy").select("file_path", F.lit(kind.header))
         return Records(
-            good=body.where(is_good).select("file_path", *kind.columns(F.col("value"))),
-            bad=body.where(~is_good).select("file_path", F.col("value").alias("line_text")).union(repeated_headers),
+            good=body.where(line.rlike(kind.pattern)).select("file_path", *kind.columns(line)),
+            bad=body.where(~line.rlike(kind.pattern)).select("file_path", line).union(repeated_headers),
         )
 
     def report(self) -> DataFrame:
         """One row per CSV file with its kind, shape and faults, from a single scan."""
-        line, kind = F.col("value"), _kind_of(F.col("file"))
-        fits = F.coalesce(*[F.when(F.col("kind") == one.name, line.rlike(one.pattern)) for one in FILE_KINDS], F.lit(True))
+        line = F.col("line_text")
+        shape = {
+            "fields": F.when(is_soundly_quoted(line), field_count(line)),
+            "fits": _under_own_schema(lambda kind: line.rlike(kind.pattern)),
+        }
         # Lines are counted by shape, because which shape is right is known only once the header is.
         shapes = (
-            self._positioned(self._lines("*.csv"))
-            .withColumn("kind", kind)
-            .groupBy("file", "kind", F.when(is_soundly_quoted(line), field_count(line)).alias("fields"), fits.alias("fits"))
-            .agg(F.count_if(line != "").alias("lines"), F.min(F.struct("position", "value")).alias("first"))
+            _with_position(self._lines("*.csv"))
+            .withColumn("kind", _kind_of(F.col("file")))
+            .withColumns(shape)
+            .groupBy("file", "kind", *shape)
+            .agg(F.count_if(line != "").alias("lines"), F.min(F.struct("position", line)).alias("first"))
             .withColumn("header", F.min("first").over(Window.partitionBy("file")))
         )
-        header = F.col("header.value")
-        header_ok = F.coalesce(*[F.when(F.col("kind") == one.name, header == one.header) for one in FILE_KINDS], F.lit(True))
+        header = F.col("header.line_text")
+        header_ok = _under_own_schema(lambda kind: header == kind.header)
         column_count = F.regexp_count(header, F.lit(",")) + 1
         records = F.col("lines") - ((F.col("first") == F.col("header")) & (header != "")).cast("long")
         well_formed = F.col("fields").eqNullSafe(column_count)
@@ -156,15 +160,34 @@ class Delivery:
 
     def _lines(self, name_pattern: str) -> DataFrame:
         text = self.spark.read.text(self.root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        return text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset"), "value")
+        return text.selectExpr(
+            "_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value AS line_text"
+        )
+
+    def _headed_files(self, lines: DataFrame, kind: FileKind) -> DataFrame:
+        """The files of a kind whose first line is its header, and how many such ``headers`` each holds."""
+        header_position = F.when(F.col("line_text") == kind.header, F.col("position"))
+        is_headed = F.min(header_position) == F.min("position")
+        return (
+            _with_position(lines)
+            .groupBy("file")
+            .agg(is_headed.alias("is_headed"), F.count(header_position).alias("headers"))
+            .where(F.col("is_headed") & (_kind_of(F.col("file")) == kind.name))
+            .select("file", self.file_path(F.col("file")).alias("file_path"), "headers")
+        )
 
-    @staticmethod
-    def _positioned(lines: DataFrame) -> DataFrame:
-        """Add a ``position`` that is lowest for the first line of each file, however the file was split."""
-        position = F.when(F.col("offset") == 0, F.monotonically_increasing_id()).otherwise(sys.maxsize)
-        return lines.withColumn("position", position)
+
+def _with_position(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` that is lowest for the first line of each file, however the file was split."""
+    position = F.when(F.col("split_start") == 0, F.monotonically_increasing_id()).otherwise(sys.maxsize)
+    return lines.withColumn("position", position)
 
 
 def _kind_of(uri: Column) -> Column:
     name = F.lower(F.substring_index(uri, "/", -1))
     return F.coalesce(*[F.when(name.contains(kind.name), kind.name) for kind in FILE_KINDS], F.lit(OTHER_KIND))
+
+
+def _under_own_schema(check: Callable[[FileKind], Column]) -> Column:
+    """Apply a check for the schema of the row's ``kind``. Other files have no schema and pass."""
+    return F.coalesce(*[F.when(F.col("kind") == kind.name, check(kind)) for kind in FILE_KINDS], F.lit(True))

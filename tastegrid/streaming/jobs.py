@@ -74,7 +74,8 @@ def count_genres_by_month(ratings: DataFrame, catalog: DataFrame, workspace: Wor
     """Keep the number and mean of the ratings per UTC month and genre."""
 
     def totals(batch: DataFrame) -> DataFrame:
-        return genre_totals(usable_ratings(batch).withColumn("month_end", utc_month_end(F.col("rated_at"))), catalog, "month_end")
+        dated = usable_ratings(batch).withColumn("month_end", utc_month_end(F.col("rated_at")))
+        return genre_totals(dated, catalog, "month_end")
 
     return _with_mean(_maintain(ratings, workspace, totals, partial(_add_up, keys=("month_end", "genre"))))
 
@@ -83,8 +84,8 @@ def update_means(feed: DataFrame, history: DataFrame, workspace: Workspace) -> D
     """Keep every user's and movie's number of ratings and mean. The history is read only to start the table."""
 
     def contributions(ratings: DataFrame, from_feed: bool) -> DataFrame:
-        counts = [F.lit(1).alias("rating_count"), F.lit(int(from_feed)).alias("feed_count")]
-        return on_both_axes(usable_ratings(ratings), "rating").select("axis", "id", *counts, F.col("rating").alias("rating_sum"))
+        stars = on_both_axes(usable_ratings(ratings), "rating").withColumnRenamed("rating", "rating_sum")
+        return stars.withColumns({"rating_count": F.lit(1), "feed_count": F.lit(int(from_feed))})
 
     changes, merge = partial(contributions, from_feed=True), partial(_add_up, keys=("axis", "id"))
     return _with_mean(_maintain(feed, workspace, changes, merge, contributions(history, False), once_per_event=True))

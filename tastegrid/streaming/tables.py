@@ -63,7 +63,11 @@ class EventLedger:
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the events of a batch that no earlier batch held."""
         low, high = batch.agg(F.zeroifnull(F.min("event_id")), F.zeroifnull(F.max("event_id"))).first()
-        earlier = [one for one in self._log.batches()[:batch_id] if one.details["low"] <= high and low <= one.details["high"]]
+        earlier = [
+            stored
+            for stored in self._log.batches()[:batch_id]
+            if stored.details["low"] <= high and low <= stored.details["high"]
+        ]
         fresh = batch.dropDuplicates(["event_id"])
         if earlier:
             known = self._log.read(earlier).where(F.col("event_id").between(low, high))

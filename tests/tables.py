@@ -78,7 +78,8 @@ def planted_cells(users: int = 300, movies: int = 120, density: float = 0.3) ->
     """Ratings made of biases, three tastes and a little noise, a fifth of them marked ``held_out``."""
     rng = np.random.default_rng(15)
     tastes = rng.normal(0, 0.6, (users, 3)) @ rng.normal(0, 0.6, (3, movies))
-    stars = 3.2 + rng.normal(0, 0.3, (users, 1)) + rng.normal(0, 0.3, movies) + tastes + rng.normal(0, 0.2, tastes.shape)
+    biases = rng.normal(0, 0.3, (users, 1)) + rng.normal(0, 0.3, movies)
+    stars = 3.2 + biases + tastes + rng.normal(0, 0.2, tastes.shape)
     user, movie = np.nonzero(rng.random(stars.shape) < density)
     rating = np.clip(np.round(stars[user, movie] * 2) / 2, 0.5, 5)
     return pd.DataFrame({"user_id": user, "movie_id": movie, "rating": rating, "held_out": rng.random(len(user)) < 0.2})
@@ -141,7 +142,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 def awkward_files() -> dict[str, list[str]]:
     """A delivery whose records and names are corrupted on purpose."""
-    broken_ratings = ['1,2,"3,5",4', '1,2,"3.5,4', "1,2,3.,4", "1,2,NaN,4", "1,2,3", "1,2,3,4,", " 1,2,3,4", "1,2,3,４"]
+    broken_ratings = ['1,2,"3,5",4', '1,2,"3.5,4', "1,2,3.,4", "1,2,NaN,4"]
+    broken_ratings += ["1,2,3", "1,2,3,4,", " 1,2,3,4", "1,2,3,４"]
     return {
         "a/ratings.csv": [RATINGS_HEADER, "1,2,3.5,4", "", '"1","2","9","4"', RATINGS_HEADER, *broken_ratings],
         "a/b c+d%20/Movies_RATINGS [1].csv": [RATINGS_HEADER, f"{'9' * 18},007,0,{'9' * 10}", f"{'9' * 19},1,1,1"],

@@ -74,8 +74,9 @@ def test_leaderboard_agrees_with_its_stored_predictions(spark, awkward_dir, tmp_
 
     keys = ["split", "user_id", "movie_id"]
     for model in ("baseline", "knn_user", "knn_movie", "slope_one"):
-        alone = run_sql(getattr(training_sql, f"{model.upper()}_PREDICTIONS"), awkward_dir).select([*keys, "prediction"])
-        assert_same_rows(predictions[[*keys, model]].rename(columns={model: "prediction"}), alone)
+        alone = run_sql(getattr(training_sql, f"{model.upper()}_PREDICTIONS"), awkward_dir)
+        together = predictions[[*keys, model]].rename(columns={model: "prediction"})
+        assert_same_rows(together, alone.select([*keys, "prediction"]))
 
 
 def test_model_study_refits_the_winners_of_its_searches(spark, small_dir, tmp_path):

@@ -46,7 +46,8 @@ def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path):
 
 
 def test_long_files_restored_in_volumes_read_the_same(spark, awkward_dir, tmp_path):
-    delivery = restore_delivery(CSV_LINES.read(spark, awkward_dir), Workspace(spark, str(tmp_path / "a b")), volume_lines=3)
+    workspace = Workspace(spark, str(tmp_path / "a b"))
+    delivery = restore_delivery(CSV_LINES.read(spark, awkward_dir), workspace, volume_lines=3)
     assert_same_rows(delivery.report(), run_sql(ingestion_sql.VALIDATE_DATASET, awkward_dir))
     assert_same_rows(delivery.records(RATINGS_FILES).good, run_sql(ingestion_sql.INGEST_RATINGS_FILES, awkward_dir))
 

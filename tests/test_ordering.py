@@ -7,8 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.operators.distributions import histogram, percentiles
-from tastegrid.operators.joins import spread_join
-from tastegrid.operators.ordering import row_at, top_per_group, with_preceding_total, with_row_index
+from tastegrid.operators.ordering import (
+    count_off,
+    merge_ranked_lists,
+    row_at,
+    top_per_group,
+    with_preceding_total,
+    with_row_index,
+)
 from tastegrid.operators.split import SPLITS, TRAIN, TimeSplit, number_and_split, only, train_size
 from tastegrid.sources.tables import RATINGS
 from tests.checks import assert_same_rows, physical_plan
@@ -25,7 +31,7 @@ def many_partitions(spark):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_row_index_is_dense_and_spreads_a_run_of_equal_rows(spark):
-    values = spark.range(9000, numPartitions=16).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("v"))
+    values = spark.range(9000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS v")
     numbered = with_row_index(values, ["v"], "index").withColumn("part", F.spark_partition_id()).toPandas()
     assert numbered["index"].tolist() == list(range(9000))
     assert numbered.v.is_monotonic_increasing
@@ -45,13 +51,13 @@ def test_row_at_counts_earlier_copies(spark, heap_rows):
     assert row_at(rows, 3, heap_rows) == ((2, 1), 1)
 
 
-@pytest.mark.parametrize("limit", [2, 5000, "column"])
+@pytest.mark.parametrize("limit", [2, 5000])
 def test_top_per_group(spark, limit):
     rows = spark.range(60, numPartitions=4).withColumn("group", F.col("id") % 3)
-    found = top_per_group(rows, ["group"], [F.desc("id")], F.col("group") + 1 if limit == "column" else limit)
+    found = top_per_group(rows, ["group"], [F.desc("id")], limit)
     lists = found.orderBy("rank").toPandas().groupby("group").id.agg(list)
     for group, ids in lists.items():
-        assert ids == list(range(57 + group, -1, -3))[: group + 1 if limit == "column" else limit]
+        assert ids == list(range(57 + group, -1, -3))[:limit]
 
 
 @pytest.mark.parametrize("heap_rows", [0, 1000])
@@ -92,16 +98,22 @@ def test_train_size_is_exact():
 @pytest.mark.parametrize("heap_rows", [0, 1000])
 def test_percentiles_match_numpy(spark, heap_rows):
     rng = random.Random(1)
-    samples = {"wide": [rng.random() for _ in range(257)], "tied": [rng.choice([1.0, 4.0]) for _ in range(90)], "one": [2.0]}
-    rows = spark.createDataFrame([(name, value) for name, values in samples.items() for value in values], "s string, v double")
+    samples = {"wide": [rng.random() for _ in range(257)], "tied": rng.choices([1.0, 4.0], k=90), "one": [2.0]}
+    rows = spark.createDataFrame([(name, v) for name, values in samples.items() for v in values], "s string, v double")
     found = percentiles(histogram(rows, F.col("s"), F.col("v")), range(101), heap_rows).orderBy("percent").toPandas()
     for name, values in samples.items():
         np.testing.assert_allclose(found[found.subject == name]["quantile"], np.percentile(values, range(101)))
 
 
-def test_spread_join_equals_a_plain_join_and_splits_the_hot_key(spark):
-    key = F.when(F.col("id") < 200, 0).otherwise(F.col("id") % 50).alias("key")
-    left, right = (spark.range(300).select(key, F.col("id").alias(name)) for name in ("a", "b"))
-    joined = spread_join(left, right, "key", ("a", "b"), piece_rows=20)
-    assert_same_rows(joined, left.join(right, "key"))
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200 * 200 / 3
+@pytest.mark.parametrize(("limit", "parts"), [(3, 40), (900, 50_000), (5000, 40)])
+def test_merged_lists_equal_one_ranking(spark, limit, parts):
+    lines = spark.range(3000).selectExpr("id % 2 AS key", "id % 40 AS part", "struct(id % 11 AS cost, id) AS line")
+    lists = lines.groupBy("key", "part").agg(F.slice(F.sort_array(F.collect_list("line")), 1, limit).alias("lines"))
+    expected = top_per_group(lines.select("key", "line.*"), ["key"], ["cost", "id"], limit)
+    assert_same_rows(merge_ranked_lists(lists.drop("part"), parts, limit), expected)
+
+
+def test_count_off(spark):
+    counted = count_off(spark.createDataFrame([(0,), (1,), (9000,)], "n int"), F.col("n"), "copy")
+    totals = counted.groupBy("n").agg(F.count_distinct("copy"), F.sum("copy"))
+    assert sorted(totals.collect()) == [(1, 1, 1), (9000, 9000, 9000 * 9001 // 2)]

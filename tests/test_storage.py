@@ -67,8 +67,9 @@ def test_a_missing_table_is_an_error(workspace):
 
 def test_csv_keeps_every_character(spark, workspace):
     # Made-up texts that tend to break CSV writers and readers.
-    texts = [*filter(None, TITLES), '"', '""', '\\"', "\r", "\n", "\t", " ", ",", "null", "\\N", "a\0\"b", "﻿x", "x\r"]
-    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate([*texts, None])], "a string, n int, b string")
+    marks = ['"', '""', '\\"', "\r", "\n", "\t", " ", ",", "null", "\\N", 'a\0"b', "\ufeffx", "x\r"]
+    texts = [*filter(None, TITLES), *marks, None]
+    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string")
     assert_same_rows(workspace.store("texts", rows, "csv"), rows)
 
 
@@ -85,7 +86,12 @@ def test_artifacts_are_rebuilt_when_input_or_settings_change(workspace, tmp_path
 
 @pytest.mark.parametrize(
     "job",
-    [preparation.chronological_split, preparation.rating_matrix, preparation.sample_submatrix, similarity.movie_similarity],
+    [
+        preparation.chronological_split,
+        preparation.rating_matrix,
+        preparation.sample_submatrix,
+        similarity.movie_similarity,
+    ],
 )
 def test_a_rerun_reloads_what_is_complete(spark, awkward_dir, tmp_path, job):
     first = job(spark, awkward_dir, str(tmp_path)).toArrow()

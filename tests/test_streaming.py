@@ -55,9 +55,9 @@ def test_files_that_arrive_later_are_picked_up_and_their_copies_dropped(spark, a
 
 def test_merge_table_ignores_replays_and_compacts(spark, tmp_path):
     def open_table() -> MergeTable:
-        return MergeTable(workspace, lambda rows: rows.agg(F.sum("id").alias("id")), spark.range(100, 101), compact_every=2)
+        return MergeTable(workspace, lambda rows: rows.agg(F.sum("id").alias("id")), start, compact_every=2)
 
-    workspace = Workspace(spark, str(tmp_path))
+    workspace, start = Workspace(spark, str(tmp_path)), spark.range(100, 101)
     for batch_id in (0, 0, 1, 1, 2):
         open_table().apply(spark.range(batch_id + 1, batch_id + 2), batch_id)
     assert open_table().read().first().id == 106
