@@ -46,6 +46,7 @@ def falls_on(date: Column, days: Sequence[str] = WEEKEND) -> Column:
     return F.weekday(date).isin([DAY_NAMES.index(day) for day in days])
 
 
-def epoch_micros(wall_clock: Column) -> Column:
-    """Microseconds since the epoch of a timestamp without zone, taken as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), wall_clock)
+def epoch_seconds(wall_clock: Column) -> Column:
+    """The exact decimal seconds since the epoch of a timestamp without zone, taken as UTC."""
+    minutes = (F.unix_date(wall_clock.cast("date")).cast("long") * 24 + F.hour(wall_clock)) * 60 + F.minute(wall_clock)
+    return minutes * 60 + F.extract(F.lit("SECOND"), wall_clock)

@@ -52,8 +52,8 @@ class Block:
     """Cells whose ``user`` and ``movie`` point into the block's sorted ids."""
 
     user_ids: np.ndarray
-    #: The share of each user's cells that this block holds: 1 unless the user is split.
-    user_share: np.ndarray
+    #: Whether a user has further cells in other blocks.
+    user_is_split: np.ndarray
     movie_ids: np.ndarray
     user: np.ndarray
     movie: np.ndarray
@@ -62,13 +62,12 @@ class Block:
 
     @classmethod
     def from_cells(cls, cells: pa.Table) -> Block:
-        """Index the cells, in whatever order they arrived. ``split_size`` is a split user's total of cells."""
+        """Index the cells. Their order of arrival leaves no trace."""
         cells = cells.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
         user_ids, first, user = np.unique(numbers(cells["user_id"]), return_index=True, return_inverse=True)
         movie_ids, movie = np.unique(numbers(cells["movie_id"]), return_inverse=True)
-        share = np.nan_to_num(np.bincount(user) / numbers(cells["split_size"])[first], nan=1.0)
-        rating, fold = numbers(cells["rating"]), numbers(cells["fold"])
-        return cls(user_ids, share, movie_ids, user.astype(np.int32), movie.astype(np.int32), rating, fold)
+        split, rating, fold = (numbers(cells[name]) for name in ("is_split", "rating", "fold"))
+        return cls(user_ids, split[first], movie_ids, user.astype(np.int32), movie.astype(np.int32), rating, fold)
 
     def to_bytes(self) -> bytes:
         """The block as one binary value."""
@@ -96,19 +95,34 @@ class Block:
         return SparseSums(self.movie, self.user, len(self.movie_ids))
 
 
+class Inbox:
+    """The totals that a block was sent, in the order of its own ids; None where nothing was sent.
+
+    Every user and movie is *owned* by exactly one of the blocks that hold it.
+    """
+
+    def __init__(self, block: Block, replies: pa.Table | None, dtype: type):
+        def open_replies(ids: np.ndarray, about_user: bool) -> tuple[np.ndarray | None, np.ndarray]:
+            owned = np.zeros(len(ids), dtype=bool)
+            own_kind = replies and replies.filter(numbers(replies["about_user"]) == about_user)
+            if not own_kind:
+                return None, owned
+            places, received = np.searchsorted(ids, numbers(own_kind["id"])), unpack_rows(own_kind["vector"], dtype)
+            totals = np.zeros((len(ids), received.shape[1]), dtype=dtype)
+            totals[places], owned[places] = received, numbers(own_kind["owner"])
+            return totals, owned
+
+        split = block.user_is_split
+        self.movie_totals, self.owns_movie = open_replies(block.movie_ids, about_user=False)
+        self.owns_user = ~split
+        self.split_user_totals, self.owns_user[split] = open_replies(block.user_ids[split], about_user=True)
+
+
 def message(ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
     """A block's share of one vector per id."""
     return pa.table({"id": ids, "vector": pack_rows(vectors)})
 
 
-def vectors_for(ids: np.ndarray, replies: pa.Table, dtype: type) -> np.ndarray:
-    """The replied vector of each of the sorted ``ids``; zeros for an id without a reply."""
-    received = unpack_rows(replies["vector"], dtype)
-    vectors = np.zeros((len(ids), received.shape[1]), dtype=dtype)
-    vectors[np.searchsorted(ids, numbers(replies["id"]))] = received
-    return vectors
-
-
 def sum_and_reply(messages: Iterator[pa.RecordBatch], dtype: type) -> Iterator[pa.RecordBatch]:
     """Add up the vectors per id as they stream in, and address each total to all of its senders.
 

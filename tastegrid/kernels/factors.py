@@ -3,7 +3,7 @@
 Given the movie parameters, a user's bias and factors have a closed form, so they are solved afresh in
 every pass and never stored. For each movie the block then reports its share of a numerator and a
 denominator. Their sums over all blocks give the next parameters: a gradient step whose length is
-limited by a bound on the curvature, so that it cannot diverge however popular the movie is.
+limited by a bound on the curvature, so that it stays stable however popular the movie is.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrow import from_matrix, numbers
-from tastegrid.kernels.blocks import Block, message, seeded_noise, vectors_for
+from tastegrid.kernels.arrow import from_matrix
+from tastegrid.kernels.blocks import Block, Inbox, message, seeded_noise
 
 PRECISION = np.float32
 
@@ -36,113 +36,147 @@ class Fit:
     global_mean: float
     held_out_fold: int | None = None
 
+    def train_cells(self, block: Block) -> Block:
+        """The cells of a block that this fit may learn from."""
+        return block if self.held_out_fold is None else block.where(block.fold != self.held_out_fold)
+
+
+class MovieSide:
+    """The parameters of a block's movies: from the summed shares of the last pass, or initial ones."""
+
+    def __init__(self, fit: Fit, ids: np.ndarray, totals: np.ndarray | None):
+        self.implicit_factors = np.zeros((len(ids), fit.n_factors), dtype=PRECISION)
+        if totals is None:
+            self.count = self.bias = np.zeros(len(ids), dtype=PRECISION)
+            self.factors = (fit.initial_spread * seeded_noise(ids, fit.n_factors, fit.seed)).astype(PRECISION)
+            return
+        bias, explicit, implicit = np.split(totals, [2, 3 + fit.n_factors], axis=1)
+        self.count = bias[:, 0]
+        self.bias = bias[:, 1] / (self.count + fit.bias_regularisation)
+        self.factors = explicit[:, 1:] / (explicit[:, :1] + fit.regularisation)
+        if fit.learning_rate is not None:
+            self.implicit_factors = implicit[:, 1:] / (implicit[:, :1] + fit.regularisation + 1 / fit.learning_rate)
+
+
+class UserProblems:
+    """Each user's ridge regression of their ratings on their movies' factors.
+
+    Every input is scaled by its penalty, which makes the penalty 1 for all unknowns.
+    """
+
+    def __init__(self, fit: Fit, train: Block, movies: MovieSide):
+        self._train = train
+        self._scale = (1 / np.sqrt([fit.bias_regularisation] + [fit.regularisation] * fit.n_factors)).astype(PRECISION)
+        self._inputs = np.insert(movies.factors, 0, 1, axis=1) * self._scale
+        self._excess = (train.rating - fit.global_mean - movies.bias[train.movie]).astype(PRECISION)
+
+        #: Per user: their number of movies, those movies' summed squared lengths, and their summed implicit factors.
+        self.history = np.zeros((len(train.user_ids), 2 + fit.n_factors), dtype=PRECISION)
+        self.history[:, 0] = train.per_user.counts
+        if fit.learning_rate is not None:
+            self.history[:, 1:] = train.per_user(np.c_[_squared_lengths(movies.factors), movies.implicit_factors])
+
+    def split_user_shares(self) -> np.ndarray:
+        """The block's share of each split user's history and normal equations."""
+        users, unknowns = np.flatnonzero(self._train.user_is_split), len(self._scale)
+        equations = np.zeros((len(users), unknowns * (unknowns + 1)), dtype=PRECISION)
+        for line, user in zip(equations, users):
+            own = self._train.user == user
+            design = self._inputs[self._train.movie[own]]
+            line[:] = (design.T @ np.c_[design, self._excess[own]]).ravel()
+        return np.c_[self.history[users], equations]
+
+    def solve(self, split_totals: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each user's bias, own factors and whole taste. Split users are solved from their summed shares."""
+        split = self._train.user_is_split
+        if split_totals is not None:
+            self.history[split], equations = np.split(split_totals, [self.history.shape[1]], axis=1)
+        from_history = self.history[:, 2:] / np.sqrt(np.maximum(self.history[:, :1], 1))
+        prior = (np.insert(from_history, 0, 0, axis=1) / self._scale)[..., None]
+
+        solution = np.zeros_like(prior)
+        for users, cells, movies, real in self._train.per_user.groups:
+            design = self._inputs[movies]
+            design[~real] = 0
+            solution[users] = _ridge(design, self._excess[cells][..., None] - design @ prior[users])
+        if split_totals is not None:
+            gram, moments = np.split(equations.reshape(len(equations), len(self._scale), -1), [-1], axis=2)
+            solution[split] = _solve_penalised(gram, moments - gram @ prior[split])
+        solution = solution[..., 0] * self._scale
+        return solution[:, 0], solution[:, 1:], solution[:, 1:] + from_history
+
 
 class Parameters:
-    """The parameters of a block's movies, read from the replies, and of its users, solved from those."""
+    """The current parameters of a block's movies, and the users' that follow from them."""
 
-    def __init__(self, fit: Fit, block: Block, replies: pa.Table | None):
-        self.fit = fit
-        self.train = block if fit.held_out_fold is None else block.where(block.fold != fit.held_out_fold)
-        self._read_movies(replies)
-        self._solve_users()
+    def __init__(self, fit: Fit, block: Block, inbox: Inbox):
+        self.fit, self.train = fit, fit.train_cells(block)
+        self.movies = MovieSide(fit, block.movie_ids, inbox.movie_totals)
+        problems = UserProblems(fit, self.train, self.movies)
+        self.user_bias, self.user_factors, self.taste = problems.solve(inbox.split_user_totals)
+        self._history = problems.history
 
     def estimate(self, cells: Block) -> np.ndarray:
         """The unclipped estimates of some of the block's cells."""
-        affinity = np.einsum("ij,ij->i", self.taste[cells.user], self.movie_factors[cells.movie])
-        return self.fit.global_mean + self.user_bias[cells.user] + self.movie_bias[cells.movie] + affinity
+        affinity = np.einsum("ij,ij->i", self.taste[cells.user], self.movies.factors[cells.movie])
+        return self.fit.global_mean + self.user_bias[cells.user] + self.movies.bias[cells.movie] + affinity
 
-    def shares(self) -> np.ndarray:
-        """The block's share of the sums that :meth:`_read_movies` turns into the next movie parameters."""
-        fit, train = self.fit, self.train
-        error, count = train.rating - self.estimate(train), train.per_movie.counts
+    def movie_shares(self) -> np.ndarray:
+        """The block's share of the sums that :class:`MovieSide` turns into the next parameters."""
+        fit, train, movies = self.fit, self.train, self.movies
+        error = train.rating - self.estimate(train)
+        count = train.per_movie.counts
 
         def total(per_cell: np.ndarray) -> np.ndarray:
             return np.bincount(train.movie, per_cell, len(count))[:, None].astype(PRECISION)
 
+        shares = [count[:, None], total(error + movies.bias[train.movie])]
         curvature = total(_squared_lengths(self.taste)[train.user]) / _STEP_ALLOWANCE
-        shares = [count[:, None], total(error + self.movie_bias[train.movie])]
-        shares += [curvature, curvature * self.movie_factors + train.per_movie(self.taste, error)]
+        shares += [curvature, curvature * movies.factors + train.per_movie(self.taste, error)]
         if fit.learning_rate is not None:
-            # At a user's optimum the pull on the implicit factors equals the pull of the regulariser on their own.
-            gradient = train.per_movie(fit.regularisation * self.user_factors * (self.history_scale * self.share))
-            evidence = np.bincount(train.user, _squared_lengths(self.movie_factors)[train.movie])
+            rated, evidence = self._history[:, :1], self._history[:, 1]
+            # At a user's optimum the pull on the implicit factors equals the pull of the penalty on their own.
+            gradient = train.per_movie(fit.regularisation * self.user_factors / np.sqrt(np.maximum(rated, 1)))
             stiffness = fit.regularisation * evidence / (fit.regularisation + evidence)
             curvature = total(stiffness[train.user]) / _STEP_ALLOWANCE
-            inertia = (count / np.maximum(self.movie_count, 1) / fit.learning_rate)[:, None].astype(PRECISION)
-            shares += [curvature, (curvature + inertia) * self.implicit_factors + gradient]
+            inertia = (count / np.maximum(movies.count, 1) / fit.learning_rate)[:, None].astype(PRECISION)
+            shares += [curvature, (curvature + inertia) * movies.implicit_factors + gradient]
         return np.concatenate(shares, axis=1, dtype=PRECISION)
 
-    def _read_movies(self, replies: pa.Table | None) -> None:
-        fit, ids = self.fit, self.train.movie_ids
-        self.implicit_factors = np.zeros((len(ids), fit.n_factors), dtype=PRECISION)
-        if replies is None:
-            self.movie_count = self.movie_bias = np.zeros(len(ids), dtype=PRECISION)
-            self.movie_factors = (fit.initial_spread * seeded_noise(ids, fit.n_factors, fit.seed)).astype(PRECISION)
-            return
-        bias, explicit, implicit = np.split(vectors_for(ids, replies, PRECISION), [2, 3 + fit.n_factors], axis=1)
-        self.movie_count = bias[:, 0]
-        self.movie_bias = bias[:, 1] / (self.movie_count + fit.bias_regularisation)
-        self.movie_factors = explicit[:, 1:] / (explicit[:, :1] + fit.regularisation)
-        if fit.learning_rate is not None:
-            self.implicit_factors = implicit[:, 1:] / (implicit[:, :1] + fit.regularisation + 1 / fit.learning_rate)
-
-    def _solve_users(self) -> None:
-        fit, train = self.fit, self.train
-        # A piece of a split user stands in for the whole user, so its cells count that much more.
-        self.share = train.user_share[:, None].astype(PRECISION)
-        self.history_scale = 1 / np.sqrt(np.maximum(train.per_user.counts, 1)[:, None] * self.share, dtype=PRECISION)
-        self.implicit_sum = np.zeros((len(train.user_ids), fit.n_factors), dtype=PRECISION)
-        if fit.learning_rate is not None:
-            self.implicit_sum = train.per_user(self.implicit_factors)
 
-        # Scaling each input by its penalty turns every user's problem into a ridge regression with penalty 1.
-        scale = (1 / np.sqrt([fit.bias_regularisation] + [fit.regularisation] * fit.n_factors)).astype(PRECISION)
-        inputs = np.insert(self.movie_factors, 0, 1, axis=1) * scale
-        prior = np.insert(self.implicit_sum * self.history_scale, 0, 0, axis=1) / scale
-        excess = (train.rating - fit.global_mean - self.movie_bias[train.movie]).astype(PRECISION)
-        solution = np.zeros_like(prior)
-        for users, cells, movies, real in train.per_user.groups:
-            weight = (real / np.sqrt(self.share[users]))[..., None]
-            design = inputs[movies] * weight
-            targets = excess[cells][..., None] * weight - design @ prior[users][..., None]
-            solution[users] = _ridge(design, targets)[..., 0]
-        solution *= scale
-        self.user_bias, self.user_factors = solution[:, 0], solution[:, 1:]
-        self.taste = self.user_factors + self.implicit_sum * self.history_scale
+def share_split_users(fit: Fit, block: Block, inbox: Inbox) -> pa.Table:
+    """The message from which the blocks of a split user solve that user alike."""
+    problems = UserProblems(fit, fit.train_cells(block), MovieSide(fit, block.movie_ids, inbox.movie_totals))
+    return message(block.user_ids[block.user_is_split], problems.split_user_shares())
 
 
-def improve(fit: Fit, block: Block, replies: pa.Table | None) -> pa.Table:
-    """One training pass."""
-    return message(block.movie_ids, Parameters(fit, block, replies).shares())
+def improve(fit: Fit, block: Block, inbox: Inbox) -> pa.Table:
+    """The message of one training pass."""
+    return message(block.movie_ids, Parameters(fit, block, inbox).movie_shares())
 
 
-def export(fit: Fit, block: Block, replies: pa.Table) -> pa.Table:
-    """The final parameters of the block's users and of the movies it owns.
+def export(fit: Fit, block: Block, inbox: Inbox) -> pa.Table:
+    """The parameters of the users and movies that the block owns. ``extra`` is a taste, or implicit factors."""
+    found = Parameters(fit, block, inbox)
 
-    ``explicit`` and ``implicit`` are a movie's two factor vectors, or a user's whole taste and the sum
-    of the implicit factors of their movies.
-    """
-    found = Parameters(fit, block, replies)
-    owned = np.searchsorted(block.movie_ids, numbers(replies.filter(replies["owner"])["id"]))
+    def owned(of_users: np.ndarray, of_movies: np.ndarray) -> np.ndarray:
+        return np.concatenate([of_users[inbox.owns_user], of_movies[inbox.owns_movie]])
 
-    def both(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
-        return np.concatenate([users, movies[owned]])
+    return pa.table(
+        {
+            "is_user": np.repeat([True, False], [inbox.owns_user.sum(), inbox.owns_movie.sum()]),
+            "id": owned(block.user_ids, block.movie_ids),
+            "bias": owned(found.user_bias, found.movies.bias).astype(np.float64),
+            "factors": from_matrix(owned(found.user_factors, found.movies.factors)),
+            "extra": from_matrix(owned(found.taste, found.movies.implicit_factors)),
+        }
+    )
 
-    columns = {
-        "is_user": np.arange(len(block.user_ids) + len(owned)) < len(block.user_ids),
-        "id": both(block.user_ids, block.movie_ids),
-        "cells": both(block.per_user.counts, found.movie_count).astype(np.int64),
-        "bias": both(found.user_bias, found.movie_bias).astype(np.float64),
-        "explicit": from_matrix(both(found.taste, found.movie_factors)),
-        "implicit": from_matrix(both(found.implicit_sum, found.implicit_factors)),
-    }
-    return pa.table(columns)
 
-
-def held_out_errors(fit: Fit, block: Block, replies: pa.Table) -> pa.Table:
+def held_out_errors(fit: Fit, block: Block, inbox: Inbox) -> pa.Table:
     """The summed errors of the block's cells in the held-out fold."""
     cells = block.where(block.fold == fit.held_out_fold)
-    error = cells.rating - np.clip(Parameters(fit, block, replies).estimate(cells), *fit.prediction_range)
+    error = cells.rating - np.clip(Parameters(fit, block, inbox).estimate(cells), *fit.prediction_range)
     return pa.table({"squared_error": [float(error @ error)], "absolute_error": [float(np.abs(error).sum())]})
 
 
@@ -150,8 +184,12 @@ def _ridge(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Solve a stack of ridge regressions through whichever of their two normal forms is smaller."""
     _, observations, unknowns = design.shape
     if observations < unknowns:
-        return design.mT @ np.linalg.solve(design @ design.mT + np.eye(observations, dtype=PRECISION), targets)
-    return np.linalg.solve(design.mT @ design + np.eye(unknowns, dtype=PRECISION), design.mT @ targets)
+        return design.mT @ _solve_penalised(design @ design.mT, targets)
+    return _solve_penalised(design.mT @ design, design.mT @ targets)
+
+
+def _solve_penalised(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(gram + np.eye(gram.shape[-1], dtype=PRECISION), targets)
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:

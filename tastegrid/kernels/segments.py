@@ -10,6 +10,9 @@ from tastegrid.functions.scores import RANK_RESOLUTION
 
 _WORST = np.iinfo(np.int64).max
 
+# Up to this depth, picking the minimum again and again is faster than partitioning.
+_SHALLOW = 12
+
 
 def segment_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each segment begins."""
@@ -54,12 +57,21 @@ def cheapest_per_segment(
         width, depth = lengths[group].max(), counts[group].max()
         rectangle = np.lib.stride_tricks.sliding_window_view(padded, width)[starts[group]]
         rectangle[np.arange(width) >= lengths[group, None]] = _WORST
-        if 2 * depth < width:
-            shortlist = np.argpartition(rectangle, depth)[:, :depth]
-            order = np.take_along_axis(shortlist, np.argsort(np.take_along_axis(rectangle, shortlist, 1)), 1)
-        else:
-            order = np.argsort(rectangle)[:, :depth]
+        order = _cheapest_per_row(rectangle, depth)
         segments.append(group)
         positions.append((starts[group, None] + order)[np.arange(depth) < counts[group, None]])
     segments = np.concatenate(segments)
     return segments, counts[segments], np.concatenate(positions)
+
+
+def _cheapest_per_row(costs: np.ndarray, depth: int) -> np.ndarray:
+    """The columns of each row's ``depth`` lowest costs, in order. The costs may be overwritten."""
+    if costs.shape[1] <= 2 * depth:
+        return np.argsort(costs)[:, :depth]
+    if depth > _SHALLOW:
+        shortlist = np.argpartition(costs, depth)[:, :depth]
+        return np.take_along_axis(shortlist, np.argsort(np.take_along_axis(costs, shortlist, 1)), 1)
+    order, rows = np.empty((depth, len(costs)), dtype=np.intp), np.arange(len(costs))
+    for columns in order:
+        costs[rows, np.argmin(costs, axis=1, out=columns)] = _WORST
+    return order.T

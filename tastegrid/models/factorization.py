@@ -10,17 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.axes import PAIR
 from tastegrid.functions.hashing import DEFAULT_SEED
 from tastegrid.functions.scores import PREDICTION_RANGE, clip, dot
 from tastegrid.kernels import factors as kernel
-from tastegrid.kernels.blocks import Block
 from tastegrid.models.base import Model
-from tastegrid.operators.blocks import BLOCK_CELLS, UserBlocks
+from tastegrid.operators.blocks import BLOCK_CELLS, BlockPasses, UserBlocks
 from tastegrid.session import materialize
 
 # After a lost executor, at most this many sweeps are repeated.
@@ -52,22 +50,13 @@ class Factorization:
 
     def fit(self, cells: DataFrame, block_cells: int = BLOCK_CELLS) -> FactorModel:
         """Fit to ``cells``."""
-        blocks = UserBlocks.pack(cells, block_cells=block_cells)
-        fit = self.as_fit(blocks.mean_rating)
-        parameters = materialize(
-            blocks.apply(
-                lambda _, block, replies: kernel.export(fit, block, replies),
-                _train(blocks, [fit], self.sweeps),
-                "is_user boolean, id bigint, cells bigint, bias double, explicit array<double>, implicit array<double>",
-            )
-        )
-        users = parameters.where("is_user")
-        if blocks.has_split_users:
-            users = _merge_split_users(users, self.n_factors)
-        own_factors = _add_scaled(F.col("explicit"), F.col("implicit"), -F.sqrt("cells"), self.n_factors)
-        users = users.select("id", "bias", own_factors, "explicit").toDF("user_id", "bias", "factors", "taste")
-        movies = parameters.where("NOT is_user").select("id", "bias", "explicit", "implicit")
-        return FactorModel(self, fit.global_mean, users, movies.toDF("movie_id", "bias", "factors", "implicit_factors"))
+        blocks = UserBlocks.pack(cells, block_cells)
+        passes = _passes(blocks, [self.as_fit(blocks.mean_rating)])
+        schema = "is_user boolean, id bigint, bias double, factors array<double>, extra array<double>"
+        fitted = materialize(passes.apply(kernel.export, _train(passes, self.sweeps), schema))
+        users = fitted.where("is_user").selectExpr("id AS user_id", "bias", "factors", "extra AS taste")
+        movies = fitted.where("!is_user").selectExpr("id AS movie_id", "bias", "factors", "extra AS implicit_factors")
+        return FactorModel(self, blocks.mean_rating, users, movies)
 
     def as_fit(self, global_mean: float, held_out_fold: int | None = None) -> kernel.Fit:
         """What a task has to know to take part in one fit."""
@@ -92,15 +81,10 @@ class FactorModel(Model):
     def from_tables(cls, users: DataFrame, movies: DataFrame, history: DataFrame, global_mean: float) -> FactorModel:
         """Adopt an SVD++ model fitted elsewhere. ``history`` says which movies each user has rated."""
         size = (movies.select(F.size("factors")).first() or users.select(F.size("factors")).first() or [1])[0]
-        implicit = (
-            history.select(*PAIR)
-            .distinct()
-            .join(movies, "movie_id")
-            .groupBy("user_id")
-            .agg(F.count("*").alias("rated"), _sum_vectors(F.col("implicit_factors"), size).alias("implicit"))
-        )
-        with_history = _add_scaled(F.col("factors"), F.col("implicit"), F.sqrt("rated"), size)
-        taste = F.when(F.col("rated") > 0, with_history).otherwise(F.col("factors"))
+        additions = [F.sum(F.col("implicit_factors")[index]) / F.sqrt(F.count("*")) for index in range(size)]
+        rated = history.select(*PAIR).distinct().join(movies, "movie_id")
+        implicit = rated.groupBy("user_id").agg(F.array(*additions).alias("implicit"))
+        taste = F.array(*[F.col("factors")[index] + F.zeroifnull(F.col("implicit")[index]) for index in range(size)])
         users = users.join(implicit, "user_id", "left").select("user_id", "bias", "factors", taste.alias("taste"))
         return cls(Factorization(n_factors=size), global_mean, users, movies)
 
@@ -141,44 +125,23 @@ def held_out_errors(
     fits = [settings.as_fit(mean, fold) for settings in grid for fold, mean in train_means.items()]
     if not fits:
         return cells.sparkSession.createDataFrame([], f"setting int, fold int, {_ERROR_COLUMNS}")
-    blocks = UserBlocks.pack(cells, len(fits), block_cells)
-    errors = blocks.apply(
-        lambda fit, block, replies: kernel.held_out_errors(fits[fit], block, replies),
-        _train(blocks, fits, grid[0].sweeps),
-        _ERROR_COLUMNS,
-    )
+    blocks = UserBlocks.pack(cells, block_cells, len(fits))
+    passes = _passes(blocks, fits)
+    errors = passes.apply(kernel.held_out_errors, _train(passes, grid[0].sweeps), _ERROR_COLUMNS)
     fit = (F.col("sender") / blocks.count).cast("int")
     setting, fold = (fit / len(train_means)).cast("int"), F.lit(list(train_means))[fit % len(train_means)]
     totals = [F.sum(name).alias(name) for name in ("squared_error", "absolute_error")]
     return errors.groupBy(setting.alias("setting"), fold.alias("fold")).agg(*totals)
 
 
-def _train(blocks: UserBlocks, fits: Sequence[kernel.Fit], sweeps: int) -> DataFrame:
-    def improve(fit: int, block: Block, received: pa.Table | None) -> pa.Table:
-        return kernel.improve(fits[fit], block, received)
+def _passes(blocks: UserBlocks, fits: Sequence[kernel.Fit]) -> BlockPasses:
+    return BlockPasses(blocks, fits, kernel.PRECISION, kernel.share_split_users)
+
 
+def _train(passes: BlockPasses, sweeps: int) -> DataFrame:
     replies = None
     for sweep in range(sweeps):
         if sweep and sweep % _SWEEPS_PER_CHECKPOINT == 0:
             replies = materialize(replies)
-        replies = blocks.exchange(improve, replies, kernel.PRECISION)
+        replies = passes.exchange(kernel.improve, replies)
     return replies
-
-
-def _merge_split_users(pieces: DataFrame, size: int) -> DataFrame:
-    """Average the solutions that several blocks found for one user, by their share of the user's cells."""
-    cells = F.col("cells")
-    return pieces.groupBy("id").agg(
-        F.sum(cells).alias("cells"),
-        (F.sum(cells * F.col("bias")) / F.sum(cells)).alias("bias"),
-        F.array(*[F.sum(cells * F.col("explicit")[index]) / F.sum(cells) for index in range(size)]).alias("explicit"),
-        _sum_vectors(F.col("implicit"), size).alias("implicit"),
-    )
-
-
-def _sum_vectors(vector: Column, size: int) -> Column:
-    return F.array(*[F.sum(vector[index]) for index in range(size)])
-
-
-def _add_scaled(vector: Column, addend: Column, divisor: Column, size: int) -> Column:
-    return F.array(*[vector[index] + addend[index] / divisor for index in range(size)])

@@ -3,13 +3,15 @@
 Cells are packed once into blocks of users. In each pass a block works out its users' side locally and
 sends one vector per movie; Spark shuffles those by movie, and the sums go back to the blocks that
 sent them. User parameters are never shuffled, and a movie that everyone rated costs one message per
-block. A user who would overflow a block is split over several.
+block. A user who would overflow a block is split over several, which first add up their shares of that
+user in the same way, so the result is the same for any block size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,51 +19,44 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import block_of, every_block
-from tastegrid.kernels.blocks import Block, sum_and_reply
+from tastegrid.kernels.blocks import Block, Inbox, sum_and_reply
 from tastegrid.operators.joins import look_up, one_task_each
 from tastegrid.session import block_count, materialize, parallelism
 
 BLOCK_CELLS = 250_000
 
-_REPLY_COLUMNS = "slot bigint, id bigint, vector binary, owner boolean"
-
-#: Gets the number of a fit, one block and the replies to it, if any.
-Step = Callable[[int, Block, pa.Table | None], pa.Table]
+#: Gets the settings of one computation, a block, and what the block was sent.
+Step = Callable[[Any, Block, Inbox], pa.Table]
 
 
 @dataclass(frozen=True)
 class UserBlocks:
-    """Packed blocks on which ``fits`` independent computations advance together.
-
-    A *slot* is one block in one fit, numbered ``fit * count + block``.
-    """
+    """One record per block, and what is known about the cells as a whole."""
 
     packed: DataFrame
     count: int
-    fits: int
     user_count: int
     mean_rating: float | None
     has_split_users: bool
 
     @classmethod
-    def pack(cls, cells: DataFrame, fits: int = 1, block_cells: int = BLOCK_CELLS) -> UserBlocks:
-        """Pack ``cells``, with their ``fold`` if they have one."""
+    def pack(cls, cells: DataFrame, block_cells: int = BLOCK_CELLS, computations: int = 1) -> UserBlocks:
+        """Pack ``cells``, with their ``fold`` if they have one, into enough blocks to keep the cluster busy."""
         sizes = cells.groupBy("user_id").agg(F.count("*").alias("size"), F.sum("rating").alias("stars"))
         users, total, longest, mean = sizes.agg(
             F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size")), F.sum("stars") / F.sum("size")
         ).first()
-        count = block_count(total, block_cells, at_least=max(parallelism(cells.sparkSession) / fits, 2))
+        count = block_count(total, block_cells, at_least=max(parallelism(cells.sparkSession) / computations, 2))
 
-        split_size = F.lit(None).cast("long")
+        pieces = F.lit(1)
         if longest > block_cells:
             cells = look_up(cells, sizes.where(F.col("size") > block_cells), "user_id", at_most=count)
-            split_size = F.col("size")
-        pieces = F.coalesce(F.ceil(split_size / block_cells), F.lit(1))
+            pieces = F.coalesce(F.ceil(F.col("size") / block_cells), pieces)
         dealt = cells.select(
             *(F.col(name).cast("long") for name in ("user_id", "movie_id")),
             F.col("rating").cast("double"),
             (F.col("fold") if "fold" in cells.columns else F.lit(0)).cast("byte").alias("fold"),
-            split_size.alias("split_size"),
+            (pieces > 1).alias("is_split"),
             ((block_of(count, "user_id") + block_of(pieces, "movie_id")) % count).alias("block"),
         )
 
@@ -70,34 +65,64 @@ class UserBlocks:
 
         by_block = one_task_each(dealt, F.col("block"), count).groupBy("task")
         packed = materialize(by_block.applyInArrow(pack_block, "block int, cells binary"))
-        return cls(packed, count, fits, users, mean, longest > block_cells)
+        return cls(packed, count, users, mean, longest > block_cells)
+
+
+@dataclass(frozen=True)
+class BlockPasses:
+    """Passes over the blocks in which one computation per element of ``settings`` advances in the same stages.
+
+    A *slot* is one block in one computation, numbered ``computation * blocks.count + block``.
+    """
+
+    blocks: UserBlocks
+    settings: Sequence
+    #: The number type of the vectors that are exchanged.
+    precision: type
+    #: The message that a block has to share about its split users before any other step.
+    share_split_users: Step | None = None
 
     def apply(self, step: Step, replies: DataFrame | None, schema: str) -> DataFrame:
-        """Run ``step`` on every slot. Its rows get the slot's number as ``sender``."""
-        count, schema = self.count, f"{schema}, sender bigint"
-        copies = self.packed.withColumn("fit", every_block(self.fits))
-        slots = self._by_slot(copies.withColumn("slot", F.col("fit").cast("long") * count + F.col("block")))
-
-        def with_replies(own: pa.Table, received: pa.Table | None) -> pa.Table:
-            slot = own["slot"][0].as_py()
-            result = step(slot // count, Block.from_bytes(own["cells"][0].as_py()), received)
+        """Run ``step`` on every slot, and add the slot's number to its rows as ``sender``."""
+        if self.share_split_users and self.blocks.has_split_users:
+            replies = None if replies is None else materialize(replies)
+            shares = self._run(self.share_split_users, replies, "id bigint, vector binary")
+            about_users = self._sum_and_reply(shares).withColumn("about_user", F.lit(True))
+            replies = about_users if replies is None else replies.unionByName(about_users)
+        return self._run(step, replies, schema)
+
+    def exchange(self, step: Step, replies: DataFrame | None) -> DataFrame:
+        """Run a ``step`` that returns a message about movies, and reply to every slot with its movies' totals."""
+        return self._sum_and_reply(self.apply(step, replies, "id bigint, vector binary"))
+
+    def _run(self, step: Step, replies: DataFrame | None, schema: str) -> DataFrame:
+        count, settings, precision = self.blocks.count, self.settings, self.precision
+        schema = f"{schema}, sender bigint"
+
+        def run_slot(own: pa.Table, received: pa.Table | None) -> pa.Table:
+            slot, block = own["slot"][0].as_py(), Block.from_bytes(own["cells"][0].as_py())
+            result = step(settings[slot // count], block, Inbox(block, received, precision))
             return result.append_column("sender", pa.array(np.full(result.num_rows, slot)))
 
+        copies = self.blocks.packed.withColumn("computation", every_block(len(settings)))
+        slots = self._by_slot(copies.withColumn("slot", F.col("computation").cast("long") * count + F.col("block")))
         if replies is None:
-            return slots.applyInArrow(lambda own: with_replies(own, None), schema)
-        return slots.cogroup(self._by_slot(replies)).applyInArrow(with_replies, schema)
+            return slots.applyInArrow(lambda own: run_slot(own, None), schema)
+        return slots.cogroup(self._by_slot(replies)).applyInArrow(run_slot, schema)
 
-    def exchange(self, step: Step, replies: DataFrame | None, dtype: type) -> DataFrame:
-        """Run a ``step`` that returns a message, and reply to every slot with the totals of its ids."""
-        messages = self.apply(step, replies, "id bigint, vector binary")
-        first_slot_of_fit = F.col("sender") - F.col("sender") % self.count
-        addressed = messages.withColumn("slot", first_slot_of_fit + block_of(self.count, "id"))
+    def _sum_and_reply(self, messages: DataFrame) -> DataFrame:
+        count, precision = self.blocks.count, self.precision
 
         def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return sum_and_reply(batches, dtype)
+            return sum_and_reply(batches, precision)
 
-        return self._by_slot(addressed).applyInArrow(reply, _REPLY_COLUMNS)
+        adder = F.col("sender") - F.col("sender") % count + block_of(count, "id")
+        replies = self._by_slot(messages.withColumn("slot", adder)).applyInArrow(
+            reply, "slot bigint, id bigint, vector binary, owner boolean"
+        )
+        return replies.withColumn("about_user", F.lit(False))
 
     def _by_slot(self, frame: DataFrame) -> GroupedData:
-        tasks = min(self.count * self.fits, max(self.count, 2 * parallelism(frame.sparkSession)))
+        count = self.blocks.count
+        tasks = min(count * len(self.settings), max(count, 2 * parallelism(frame.sparkSession)))
         return one_task_each(frame, F.col("slot"), tasks).groupBy("task")

@@ -119,10 +119,11 @@ class _Shelves:
             .agg(F.collect_set("movie_id").alias("seen"))
         )
         visits = visits.withColumn("tile", F.col("shelf") * blocks + block_of(blocks, "user_id"))
+        tiles = visits.select("tile").distinct().withColumn("shelf", F.floor(F.col("tile") / blocks))
         contents = movies.groupBy("shelf").agg(F.collect_list(F.struct("movie_id", "bias", "factors")).alias("movies"))
         return in_tiles(
             visits.join(seen_on_shelf, ["user_id", "shelf"], "left"),
-            visits.select("tile", "shelf").distinct().join(contents, "shelf"),
+            tiles.join(contents, "shelf"),
             shelves.stop * blocks,
             kernel.best_by_factors,
             kernel.LIST_COLUMNS,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.axes import PAIR
-from tastegrid.functions.dates import SECONDS_PER_DAY, epoch_micros, utc_date, utc_month_end
+from tastegrid.functions.dates import SECONDS_PER_DAY, epoch_seconds, utc_date, utc_month_end
 from tastegrid.models.base import Model
 from tastegrid.operators.activity import genre_totals
 from tastegrid.operators.catalog import with_movie_details
@@ -35,12 +35,11 @@ def ingest_events(feed: DataFrame, catalog: DataFrame, workspace: Workspace) ->
     """Append each valid event once to the interactions, with its date and movie; quarantine the invalid ones."""
 
     def enrich(events: DataFrame) -> DataFrame:
-        deadline = (F.col("rated_at").cast("decimal(20, 0)") + LATE_AFTER_SECONDS) * 1_000_000
         return with_movie_details(usable_ratings(events), catalog).select(
             *("event_id", "user_id", "movie_id", "rating"),
             utc_date(F.col("rated_at")).alias("rated_on"),
             *("title", "genres"),
-            (epoch_micros(F.col("received_at")) > deadline).alias("is_late"),
+            (epoch_seconds(F.col("received_at")) - LATE_AFTER_SECONDS > F.col("rated_at")).alias("is_late"),
         )
 
     ledger = EventLedger(workspace / "events", feed.schema)
