@@ -11,8 +11,12 @@ from tastegrid.axes import MOVIES, USERS, Axis
 from tastegrid.functions.scores import PREDICTION_RANGE, clip
 from tastegrid.models.base import Model
 from tastegrid.operators.joins import look_up, union_all
+from tastegrid.operators.matrix import on_both_axes
 from tastegrid.session import materialize
 
+# Sweeps in one plan share a single shuffle of the cells, should a side be too large to broadcast.
+_SWEEPS_PER_PLAN = 5
+
 
 @dataclass(frozen=True)
 class BiasBaseline:
@@ -25,9 +29,10 @@ class BiasBaseline:
 
     def fit(self, cells: DataFrame) -> BaselineModel:
         """Fit to ``cells``, which are read twice per sweep and should be stored."""
-        mean, user_count, movie_count = cells.agg(
-            F.avg("rating"), F.approx_count_distinct("user_id"), F.approx_count_distinct("movie_id")
-        ).first()
+        totals = [F.sum("rating").alias("stars"), F.count("*").alias("cells")]
+        ids = on_both_axes(cells, "rating").groupBy("axis", "id").agg(*totals)
+        sizes = [F.count_if(F.col("axis") == axis.name) for axis in (USERS, MOVIES)]
+        mean, user_count, movie_count = ids.agg(F.sum("stars") / F.sum("cells"), *sizes).first()
         centred = cells.select("user_id", "movie_id", (F.col("rating") - F.lit(mean).cast("double")).alias("excess"))
 
         def solve(axis: Axis, regularisation: float, other_side: DataFrame | None, other_count: int) -> DataFrame:
@@ -39,8 +44,10 @@ class BiasBaseline:
             return rows.groupBy(axis.key).agg(F.count("*").alias("cell_count"), bias.alias("bias"))
 
         users = movies = None
-        for _ in range(self.sweeps):
-            movies = materialize(solve(MOVIES, self.movie_regularisation, users, user_count))
+        for sweeps_left in reversed(range(self.sweeps)):
+            movies = solve(MOVIES, self.movie_regularisation, users, user_count)
+            if sweeps_left % _SWEEPS_PER_PLAN == 0:
+                movies = materialize(movies)
             users = solve(USERS, self.user_regularisation, movies, movie_count)
         return BaselineModel(self, mean, materialize(users), movies)
 

@@ -1,7 +1,7 @@
 """Counts of ratings by user, movie, genre and time.
 
-Ratings are always counted per movie before they meet the catalog, so titles and genres are joined to
-one row per movie and a popular movie costs no more than any other.
+Ratings are first reduced to *totals*, a ``rating_count`` and a ``rating_sum`` per key. Titles, genres and
+calendar fields are added only then, so a popular movie or a busy day costs no more than any other.
 """
 
 from __future__ import annotations
@@ -11,57 +11,132 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.axes import MOVIES, USERS, Axis
-from tastegrid.functions.dates import WEEKEND, date_of_day, day_name, epoch_day, falls_on, utc_date, utc_month_end
+from tastegrid.axes import MOVIES, USERS
+from tastegrid.functions.dates import WEEKEND, date_of_day, day_name, epoch_day, falls_on, utc_date
 from tastegrid.functions.text import genre_list
+from tastegrid.operators.distributions import histogram, percentiles
 from tastegrid.operators.matrix import on_both_axes
 from tastegrid.operators.ordering import top_per_group, with_row_index
 from tastegrid.operators.split import TRAIN
+from tastegrid.session import materialize
 
 COUNTED_COLUMNS = ("user_id", "movie_id", "rated_on")
 
 
-def count_and_mean(ratings: DataFrame, *keys: str) -> DataFrame:
-    """``rating_count`` and ``mean_rating`` per key."""
-    return ratings.groupBy(*keys).agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
+def rating_totals() -> list[Column]:
+    """The aggregates ``rating_count`` and ``rating_sum``."""
+    return [F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")]
+
+
+def totals(ratings: DataFrame, *keys: str | Column) -> DataFrame:
+    """The totals per key."""
+    return ratings.groupBy(*keys).agg(*rating_totals())
+
+
+def daily_totals(ratings: DataFrame, *keys: str) -> DataFrame:
+    """The totals per epoch ``day`` and further ``keys``."""
+    return totals(ratings, epoch_day(F.col("rated_at")).alias("day"), *keys)
+
+
+def axis_totals(ratings: DataFrame) -> DataFrame:
+    """The totals of all users and all movies, by ``axis`` and ``id``."""
+    return totals(on_both_axes(ratings, "rating"), "axis", "id")
+
+
+def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum all other columns per key."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
+def with_mean(some_totals: DataFrame) -> DataFrame:
+    """Replace ``rating_sum`` with ``mean_rating``."""
+    return some_totals.withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")).drop("rating_sum")
+
+
+def titled_means(movie_totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each movie's title, count and mean. An unlisted movie has no title."""
+    titled = with_mean(movie_totals).join(catalog, "movie_id", "left")
+    return titled.select("movie_id", "title", "rating_count", "mean_rating")
+
+
+def genre_totals(movie_totals: DataFrame, catalog: DataFrame, *keys: str) -> DataFrame:
+    """The totals per genre and further ``keys``. A rating counts once for each genre of its movie."""
+    genre = F.explode(genre_list(F.col("genres"))).alias("genre")
+    lines = movie_totals.join(catalog, "movie_id").select(*keys, genre, "rating_count", "rating_sum")
+    return add_up(lines, *keys, "genre")
+
+
+def rank_by_popularity(movie_totals: DataFrame) -> DataFrame:
+    """Every movie numbered from 1 by falling number of ratings."""
+    counts = movie_totals.select("movie_id", "rating_count")
+    ranked = with_row_index(counts, [F.desc("rating_count"), "movie_id"], "popularity_rank", start=1)
+    return ranked.select("popularity_rank", *counts.columns)
+
+
+def ratings_per_user(user_totals: DataFrame) -> DataFrame:
+    """The histogram of the users' rating counts."""
+    return histogram(user_totals, F.lit("ratings_per_user"), F.col("rating_count"))
+
+
+def user_percentiles(user_totals: DataFrame) -> DataFrame:
+    """The exact ``ratings_per_user`` at every ``percent`` from 0 to 100."""
+    found = percentiles(materialize(ratings_per_user(user_totals)), range(101))
+    return found.selectExpr("percent", "quantile AS ratings_per_user")
+
+
+def monthly_series(day_totals: DataFrame) -> DataFrame:
+    """Ratings per UTC month, with 0 for the empty months between the first and the last."""
+    days = day_totals.select(F.last_day(date_of_day(F.col("day"))).alias("month_end"), "rating_count").dropna()
+    # The calendar bounds this window: it sees one row per month.
+    following = F.lead("month_end").over(Window.orderBy("month_end"))
+    span = F.coalesce(F.months_between(following, "month_end").cast("int"), F.lit(1))
+    months = add_up(days, "month_end").withColumn("span", span)
+    return months.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
+        F.last_day(F.add_months("month_end", F.col("step"))).alias("month_end"),
+        F.when(F.col("step") == 0, F.col("rating_count")).otherwise(0).alias("rating_count"),
+    )
+
+
+def weekday_counts(day_totals: DataFrame, weekend: Sequence[str] = WEEKEND) -> DataFrame:
+    """Ratings per day of the week, beside the total of all weekdays or all weekend days."""
+    days = add_up(_by_weekday(day_totals, weekend, "rating_count"), "day_name", "is_weekend")
+    return days.withColumn("group_count", F.sum("rating_count").over(Window.partitionBy("is_weekend")))
+
+
+def stars_by_day_group(ratings: DataFrame, weekend: Sequence[str] = WEEKEND) -> DataFrame:
+    """A histogram of the ratings whose subjects are each day of the week, 'weekday' and 'weekend'."""
+    days = _by_weekday(daily_totals(ratings, "rating"), weekend, "rating", "rating_count")
+    groups = F.array("day_name", F.when(F.col("is_weekend"), "weekend").otherwise("weekday"))
+    lines = days.select(F.explode(groups), "rating", "rating_count").toDF("subject", "value", "frequency")
+    return add_up(lines, "subject", "value")
 
 
 def with_calendar(ratings: DataFrame, weekend: Sequence[str] = WEEKEND) -> DataFrame:
-    """Add the UTC date, its day name and the weekend and Sunday flags."""
+    """Add the UTC date, its day name and the weekend and Sunday flags to every rating."""
     date = F.col("rated_on")
     return ratings.withColumn("rated_on", utc_date(F.col("rated_at"))).withColumns(
         {"day_name": day_name(date), "is_weekend": falls_on(date, weekend), "is_sunday": falls_on(date, ["Sunday"])}
     )
 
 
-def counted_values(ratings: DataFrame, *carried: str) -> DataFrame:
+def counted_values(ratings: DataFrame) -> DataFrame:
     """Each rating's user, movie and epoch day, under the names of ``COUNTED_COLUMNS``."""
-    return ratings.select(*carried, "user_id", "movie_id", epoch_day(F.col("rated_at")).alias("rated_on"))
-
-
-def value_counts(ratings: DataFrame, *carried: str) -> DataFrame:
-    """Rows per user, per movie and per day in one shuffle, as ``column_name``, ``id`` and ``rating_count``."""
-    stacked = counted_values(ratings, *carried).unpivot(list(carried), list(COUNTED_COLUMNS), "column_name", "id")
-    return stacked.groupBy(*carried, "column_name", "id").agg(F.count("*").alias("rating_count"))
+    return ratings.select("user_id", "movie_id", epoch_day(F.col("rated_at")).alias("rated_on"))
 
 
 def value_text() -> Column:
-    """An ``id`` of :func:`value_counts` as text: decimal digits, or YYYY-MM-DD for a day."""
+    """An ``id`` from the counted column ``column_name`` as text: decimal digits, or YYYY-MM-DD for a day."""
     as_date = date_of_day(F.col("id")).cast("string")
     return F.when(F.col("column_name") == "rated_on", as_date).otherwise(F.col("id").cast("string"))
 
 
-def counts_with_details(counts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows of :func:`value_counts` that belong to a listed movie, with its title and genres."""
-    return counts.where("column_name = 'movie_id'").join(catalog.withColumnRenamed("movie_id", "id"), "id")
-
-
 def most_frequent_values(ratings: DataFrame, catalog: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` most frequent users, movies, dates and titles."""
-    counts = value_counts(ratings)
+    values = counted_values(ratings).unpivot([], list(COUNTED_COLUMNS), "column_name", "id")
+    counts = materialize(values.groupBy("column_name", "id").agg(F.count("*").alias("rating_count")))
     titles = (
-        counts_with_details(counts, catalog)
-        .where(F.col("title").isNotNull())
+        counts.where("column_name = 'movie_id'")
+        .join(catalog.where(F.col("title").isNotNull()).withColumnRenamed("movie_id", "id"), "id")
         .groupBy(F.lit("title").alias("column_name"), "title")
         .agg(F.sum("rating_count").alias("rating_count"))
     )
@@ -72,20 +147,12 @@ def most_frequent_values(ratings: DataFrame, catalog: DataFrame, limit: int) ->
 
 def most_active(ratings: DataFrame, catalog: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` users and movies with most ratings, with their means and the movies' titles."""
-    totals = count_and_mean(on_both_axes(ratings, "rating"), "axis", "id")
-    leaders = top_per_group(totals, ["axis"], [F.desc("rating_count"), "id"], limit)
+    leaders = top_per_group(with_mean(axis_totals(ratings)), ["axis"], [F.desc("rating_count"), "id"], limit)
     titles = catalog.select(F.lit(MOVIES.name).alias("axis"), F.col("movie_id").alias("id"), "title")
     titled = leaders.join(titles, ["axis", "id"], "left")
     return titled.select("axis", "rank", "id", "title", "rating_count", "mean_rating")
 
 
-def rank_by_popularity(ratings: DataFrame, axis: Axis = MOVIES) -> DataFrame:
-    """Every id numbered from 1 by falling number of ratings."""
-    counts = ratings.groupBy(axis.key).agg(F.count("*").alias("rating_count"))
-    ranked = with_row_index(counts, [F.desc("rating_count"), axis.key], "popularity_rank", start=1)
-    return ranked.select("popularity_rank", axis.key, "rating_count")
-
-
 def star_counts(split_ratings: DataFrame) -> DataFrame:
     """How often each rating value is given, overall and in the train split."""
     return split_ratings.groupBy("rating").agg(
@@ -93,42 +160,6 @@ def star_counts(split_ratings: DataFrame) -> DataFrame:
     )
 
 
-def genre_totals(ratings: DataFrame, catalog: DataFrame, *keys: str) -> DataFrame:
-    """``rating_count`` and ``rating_sum`` per genre and further ``keys``. A rating counts once per genre."""
-    per_movie = ratings.groupBy(*keys, "movie_id").agg(F.count("*").alias("count"), F.sum("rating").alias("sum"))
-    genres = per_movie.join(catalog, "movie_id").withColumn("genre", F.explode(genre_list(F.col("genres"))))
-    return genres.groupBy(*keys, "genre").agg(F.sum("count").alias("rating_count"), F.sum("sum").alias("rating_sum"))
-
-
-def monthly_series(ratings: DataFrame) -> DataFrame:
-    """Ratings per UTC month, with 0 for the empty months between the first and the last."""
-    counts = ratings.groupBy(utc_month_end(F.col("rated_at")).alias("month_end")).count().dropna()
-    # The calendar bounds this window: it sees one row per month.
-    following = F.lead("month_end").over(Window.orderBy("month_end"))
-    spans = counts.withColumn("span", F.coalesce(F.months_between(following, "month_end").cast("int"), F.lit(1)))
-    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
-        F.last_day(F.add_months("month_end", F.col("step"))).alias("month_end"),
-        F.when(F.col("step") == 0, F.col("count")).otherwise(0).alias("rating_count"),
-    )
-
-
-def weekday_counts(ratings: DataFrame, weekend: Sequence[str] = WEEKEND) -> DataFrame:
-    """Ratings per day of the week, beside the total of all weekdays or all weekend days."""
-    days = with_calendar(ratings, weekend).groupBy("day_name", "is_weekend").agg(F.count("*").alias("rating_count"))
-    return days.withColumn("group_count", F.sum("rating_count").over(Window.partitionBy("is_weekend")))
-
-
-def stars_by_day_group(ratings: DataFrame, weekend: Sequence[str] = WEEKEND) -> DataFrame:
-    """A histogram of the ratings whose subjects are each day of the week, 'weekday' and 'weekend'."""
-    days = with_calendar(ratings, weekend).groupBy("day_name", "is_weekend", "rating").count().dropna()
-    groups = F.array("day_name", F.when(F.col("is_weekend"), "weekend").otherwise("weekday"))
-    return (
-        days.withColumn("subject", F.explode(groups))
-        .groupBy("subject", F.col("rating").alias("value"))
-        .agg(F.sum("count").alias("frequency"))
-    )
-
-
 def cold_start_counts(split_ratings: DataFrame) -> DataFrame:
     """For users and for movies: how many are rated at all, and how many of those never in train."""
     is_warm = F.bool_or(F.col("split") == TRAIN)
@@ -141,6 +172,12 @@ def cold_start_counts(split_ratings: DataFrame) -> DataFrame:
         )
         for axis in (USERS, MOVIES)
     ]
-    totals = ids.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    counts = ids.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     cold = F.col("total_count") - F.col("train_count")
-    return totals.withColumns({"cold_count": cold, "cold_percent": F.try_divide(100.0 * cold, "total_count")})
+    return counts.withColumns({"cold_count": cold, "cold_percent": F.try_divide(100.0 * cold, "total_count")})
+
+
+def _by_weekday(day_totals: DataFrame, weekend: Sequence[str], *carried: str) -> DataFrame:
+    date = date_of_day(F.col("day"))
+    fields = [day_name(date).alias("day_name"), falls_on(date, weekend).alias("is_weekend")]
+    return day_totals.where(date.isNotNull()).select(*fields, *carried)

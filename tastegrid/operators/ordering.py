@@ -41,10 +41,10 @@ def with_preceding_total(frame: DataFrame, order: Order, count: str, name: str)
     return ranges.withColumn(name, total).drop("_range", "_serial")
 
 
-def row_at(frame: DataFrame, position: int, heap_rows: int = HEAP_ROWS) -> tuple[Row, int]:
+def row_at(frame: DataFrame, position: int, row_count: int, heap_rows: int = HEAP_ROWS) -> tuple[Row, int]:
     """The row at ``position`` (from 0) when sorted by all columns, and how many copies of it come earlier."""
     columns = frame.columns
-    if position < heap_rows:
+    if row_count <= heap_rows:
         leading = frame.orderBy(*columns).limit(position + 1)
     else:
         leading = with_row_index(frame, columns, "_position").where(F.col("_position") <= position)

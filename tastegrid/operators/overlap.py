@@ -49,9 +49,9 @@ class Tiling:
     """The limits on one task's share of a comparison."""
 
     #: Entries per block, on average. A task holds at most two blocks.
-    block_cells: int = 2_000_000
+    block_cells: int = 5_000_000
     #: A row with more entries than this is heavy.
-    heavy_row_cells: int = 500_000
+    heavy_row_cells: int = 1_000_000
     #: The fullest column is treated as a hub from this many entries on.
     hub_cells: int = 2_000
     #: Products per tile, on average.

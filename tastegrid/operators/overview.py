@@ -1,102 +1,114 @@
-"""Headline figures of the split ratings. One scan counts the rows; the rest works on those counts."""
+"""The exploratory study of the split ratings. One scan counts them, and every figure follows from the counts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.dates import date_of_day
+from tastegrid.functions.dates import date_of_day, epoch_day
 from tastegrid.functions.text import genre_list
-from tastegrid.operators.activity import COUNTED_COLUMNS, counts_with_details, value_counts
+from tastegrid.operators import activity
 from tastegrid.operators.distributions import histogram, percentiles
 from tastegrid.operators.joins import union_all
 from tastegrid.operators.split import TEST, TRAIN
-from tastegrid.session import materialize, run_together
+from tastegrid.session import materialize
 
 ALL = "all"
 
-
-def scope_sizes(split_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows, distinct users, movies, dates and titles, and the date range, overall and per split."""
-    scopes = (ALL, TRAIN, TEST)
-    counts = _scoped_counts(split_ratings, scopes)
-    day = _only_for("rated_on", F.col("id"))
-    sizes = counts.groupBy("scope").agg(
-        F.sum(_only_for("rated_on", F.col("rating_count"))).alias("rating_count"),
-        F.count(_only_for("user_id", F.col("id"))).alias("user_count"),
-        F.count(_only_for("movie_id", F.col("id"))).alias("movie_count"),
-        F.count(day).alias("date_count"),
-        F.min(date_of_day(day)).alias("first_date"),
-        F.max(date_of_day(day)).alias("last_date"),
-    )
-    titles = counts_with_details(counts, catalog).groupBy("scope").agg(F.count_distinct("title").alias("title_count"))
-    expected = split_ratings.sparkSession.range(1).select(F.explode(F.lit(list(scopes))).alias("scope"))
-    figures = expected.join(sizes, "scope", "left").join(titles, "scope", "left").fillna(0)
-    return figures.select(
-        "scope", "rating_count", "user_count", "movie_count", "date_count", "title_count", "first_date", "last_date"
-    )
-
-
-def headline_metrics(split_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The study's figures for all ratings and for the train split, as ``scope``, ``metric`` and ``value``."""
-    scopes = (ALL, TRAIN)
-    counts, stars = run_together(
-        split_ratings.sparkSession,
-        lambda: _scoped_counts(split_ratings, scopes),
-        lambda: materialize(histogram(_in_scopes(split_ratings, scopes), F.col("scope"), F.col("rating"))),
-    )
-    per_user, per_movie, per_day = (_only_for(name, F.col("rating_count")) for name in COUNTED_COLUMNS)
-    activity = counts.groupBy("scope").agg(
-        F.sum(per_day).alias("ratings"),
-        F.count(per_user).alias("users"),
-        F.count(per_movie).alias("movies"),
-        F.count(per_day).alias("dates"),
-        F.max(per_day).alias("busiest_day_ratings"),
-        F.avg(per_user).alias("mean_ratings_per_user"),
-        F.max(per_user).alias("max_ratings_per_user"),
-        F.max(per_movie).alias("max_ratings_per_movie"),
-    )
-    busiest_month = (
-        counts.where("column_name = 'rated_on'")
-        .groupBy("scope", F.last_day(date_of_day(F.col("id"))))
-        .agg(F.sum("rating_count").alias("rating_count"))
-        .groupBy("scope")
-        .agg(F.max("rating_count").alias("busiest_month_ratings"))
-    )
-    texts = (
-        counts.where("column_name = 'movie_id'")
-        .join(catalog.withColumnRenamed("movie_id", "id"), "id", "left")
-        .withColumn("genre", F.explode_outer(genre_list(F.col("genres"))))
-        .groupBy("scope")
-        .agg(F.count_distinct("title").alias("titles"), F.count_distinct("genre").alias("genres"))
-    )
-    mean_rating = stars.groupBy(F.col("subject").alias("scope")).agg(
-        (F.sum(F.col("value") * F.col("frequency")) / F.sum("frequency")).alias("mean_rating")
-    )
-    user_sizes = histogram(counts.where("column_name = 'user_id'"), F.col("scope"), F.col("rating_count"))
-    medians = [_median(stars, "median_rating"), _median(user_sizes, "median_ratings_per_user")]
-    return union_all(_as_metrics(figures) for figures in (activity, busiest_month, texts, mean_rating, *medians))
-
-
-def _in_scopes(frame: DataFrame, scopes: Sequence[str]) -> DataFrame:
-    """Each row once for every one of ``scopes`` that covers its split."""
-    scoped = frame.withColumn("scope", F.explode(F.array(F.lit(ALL), "split")))
-    return scoped.where(F.col("scope").isin(*scopes))
-
-
-def _scoped_counts(split_ratings: DataFrame, scopes: Sequence[str]) -> DataFrame:
-    scoped = _in_scopes(value_counts(split_ratings, "split"), scopes)
-    return materialize(scoped.groupBy("scope", "column_name", "id").agg(F.sum("rating_count").alias("rating_count")))
-
-
-def _only_for(column_name: str, value: Column) -> Column:
-    return F.when(F.col("column_name") == column_name, value)
-
-
-def _median(counts: DataFrame, name: str) -> DataFrame:
-    return percentiles(counts, [50]).select(F.col("subject").alias("scope"), F.col("quantile").alias(name))
+_KEYS = ("user_id", "movie_id", "day", "stars")
+
+
+class Study:
+    """Rating totals per user, movie, day and star value, in three scopes: 'all', 'train' and 'test'."""
+
+    def __init__(self, split_ratings: DataFrame, catalog: DataFrame):
+        rows = split_ratings.withColumns({"day": epoch_day(F.col("rated_at")), "stars": F.col("rating")})
+        per_split = rows.groupingSets([["split", key] for key in _KEYS], "split", *_KEYS).agg(*activity.rating_totals())
+        scoped = per_split.withColumn("scope", F.explode(F.array(F.lit(ALL), "split"))).drop("split")
+        self._totals = materialize(activity.add_up(scoped, "scope", *_KEYS))
+        self._catalog = catalog
+
+    def sizes(self) -> DataFrame:
+        """Per scope: rows, distinct users, movies, dates and titles, and the date range."""
+        counts = self._totals.groupBy("scope").agg(
+            F.sum(_count_per("day")).alias("rating_count"),
+            F.count("user_id").alias("user_count"),
+            F.count("movie_id").alias("movie_count"),
+            F.count("day").alias("date_count"),
+            F.min(date_of_day(F.col("day"))).alias("first_date"),
+            F.max(date_of_day(F.col("day"))).alias("last_date"),
+        )
+        titles = self._movies().groupBy("scope").agg(F.count_distinct("title").alias("title_count"))
+        scopes = counts.sparkSession.range(1).select(F.explode(F.lit([ALL, TRAIN, TEST])).alias("scope"))
+        sizes = scopes.join(counts, "scope", "left").join(titles, "scope", "left").fillna(0)
+        return sizes.select(
+            "scope", "rating_count", "user_count", "movie_count", "date_count", "title_count", "first_date", "last_date"
+        )
+
+    def headline_metrics(self) -> DataFrame:
+        """The main figures of all ratings and of the train split, as ``scope``, ``metric`` and ``value``."""
+        plain = self._totals.groupBy("scope").agg(
+            F.sum(_count_per("day")).alias("ratings"),
+            F.count("user_id").alias("users"),
+            F.count("movie_id").alias("movies"),
+            F.count("day").alias("dates"),
+            (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating"),
+            F.max(_count_per("day")).alias("busiest_day_ratings"),
+            F.avg(_count_per("user_id")).alias("mean_ratings_per_user"),
+            F.max(_count_per("user_id")).alias("max_ratings_per_user"),
+            F.max(_count_per("movie_id")).alias("max_ratings_per_movie"),
+        )
+        months = (
+            self._per("day")
+            .groupBy("scope", F.last_day(date_of_day(F.col("day"))))
+            .agg(F.sum("rating_count").alias("rating_count"))
+            .groupBy("scope")
+            .agg(F.max("rating_count").alias("busiest_month_ratings"))
+        )
+        texts = (
+            self._movies()
+            .withColumn("genre", F.explode_outer(genre_list(F.col("genres"))))
+            .groupBy("scope")
+            .agg(F.count_distinct("title").alias("titles"), F.count_distinct("genre").alias("genres"))
+        )
+        metrics = union_all([*map(_as_metrics, (plain, months, texts)), self._medians()])
+        return metrics.where(F.col("scope") != TEST)
+
+    def chart_tables(self) -> dict[str, DataFrame]:
+        """The tables behind the study's charts, by name."""
+
+        def per(key: str, scope: str) -> DataFrame:
+            return self._per(key).where(F.col("scope") == scope).drop("scope")
+
+        stars = self._per("stars").where(F.col("scope") != TEST)
+        return {
+            "rating_histogram": stars.selectExpr("scope", "stars AS rating", "rating_count"),
+            "genre_counts": activity.genre_totals(per("movie_id", ALL), self._catalog).drop("rating_sum"),
+            "train_monthly_counts": activity.monthly_series(per("day", TRAIN)),
+            "train_counts_by_day": activity.weekday_counts(per("day", TRAIN)),
+            "train_user_stats": activity.with_mean(per("user_id", TRAIN)),
+            "train_movie_stats": activity.titled_means(per("movie_id", TRAIN), self._catalog),
+            "train_activity_quantiles": activity.user_percentiles(per("user_id", TRAIN)),
+        }
+
+    def _per(self, key: str) -> DataFrame:
+        return self._totals.where(F.col(key).isNotNull()).select("scope", key, "rating_count", "rating_sum")
+
+    def _movies(self) -> DataFrame:
+        return self._per("movie_id").join(self._catalog, "movie_id", "left")
+
+    def _medians(self) -> DataFrame:
+        def subject(metric: str) -> Column:
+            return F.struct("scope", F.lit(metric).alias("metric"))
+
+        per_user = histogram(self._per("user_id"), subject("median_ratings_per_user"), F.col("rating_count"))
+        stars = self._per("stars").select(subject("median_rating"), "stars", "rating_count")
+        return percentiles(per_user.union(stars), [50]).selectExpr("subject.*", "quantile AS value")
+
+
+def _count_per(key: str) -> Column:
+    """The rating count on the rows that belong to ``key``, and null on the others."""
+    return F.when(F.col(key).isNotNull(), F.col("rating_count"))
 
 
 def _as_metrics(figures: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tastegrid.operators.matrix import draw_ids
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.overlap import Overlap
 from tastegrid.operators.requests import answer_requests
-from tastegrid.session import materialize
+from tastegrid.session import materialize, materialize_as_table
 
 # Entries kept per row, on average. A cosine's standard error is at most sqrt(2 / this).
 SAMPLE_SIZE = 2048
@@ -52,7 +52,7 @@ def estimate_strong_pairs(
     with popularity. Short rows stay whole and their cosines are exact.
     """
     is_drawn = unit_hash(seed, axis.across) < sample_size * F.col("weight") ** 2
-    sample = materialize(_unit_rows(cells, axis).where(is_drawn))
+    sample = materialize_as_table(_unit_rows(cells, axis).where(is_drawn))
     pairs = Overlap(sample, axis, SampledCosine(sample_size), "weight").pairs(ascending=True, min_score=threshold)
     return pairs.select(axis.key, axis.other_key, F.col("score").alias("similarity"))
 

@@ -50,7 +50,7 @@ def heavy_hitters(ratings: DataFrame, share: float) -> DataFrame:
     """The users, movies and dates that hold more than ``share`` of the ratings.
 
     A first scan keeps at most ``2 / share`` counters per column, which cannot miss such a value. A
-    second scan counts only those suspects, so the long tail of ids is never shuffled.
+    second scan counts those suspects and lumps the rest together, so the long tail is never shuffled.
     """
     columns = list(COUNTED_COLUMNS)
     values = counted_values(ratings)
@@ -60,16 +60,12 @@ def heavy_hitters(ratings: DataFrame, share: float) -> DataFrame:
         .unpivot([], columns, "column_name", "ids")
         .select("column_name", F.explode("ids").alias("id"))
     )
-    total = ratings.count()
     counts = (
         values.unpivot([], columns, "column_name", "id")
-        .join(F.broadcast(suspects), ["column_name", "id"])
-        .groupBy("column_name", "id")
-        .count()
-    )
-    return counts.where(F.col("count") > share * total).select(
-        "column_name",
-        value_text().alias("value"),
-        F.col("count").alias("estimated_count"),
-        F.lit(total).cast("long").alias("total_count"),
+        .join(F.broadcast(suspects.withColumn("suspect", F.col("id"))), ["column_name", "id"], "left")
+        .groupBy("column_name", F.col("suspect").alias("id"))
+        .agg(F.count("*").alias("estimated_count"))
+        .withColumn("total_count", F.sum("estimated_count").over(Window.partitionBy("column_name")))
     )
+    frequent = counts.where(F.col("id").isNotNull() & (F.col("estimated_count") > share * F.col("total_count")))
+    return frequent.select("column_name", value_text().alias("value"), "estimated_count", "total_count")

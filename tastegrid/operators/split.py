@@ -98,7 +98,7 @@ def split_by_user(frame: DataFrame, seed: int, train_share: float = TRAIN_SHARE)
     ticket = lottery_ticket(seed, "user_id")
     tickets = materialize(frame.select("user_id").distinct().select(ticket.alias("ticket")))
     users = tickets.count()
-    first_test = row_at(tickets, train_size(users, train_share))[0].ticket if users else ""
+    first_test = row_at(tickets, train_size(users, train_share), users)[0].ticket if users else ""
     return frame.withColumn("split", split_label(ticket < first_test))
 
 
@@ -119,4 +119,5 @@ def _first_test_row(rows: DataFrame, train_share: float, heap_rows: int) -> tupl
         rows = rows.where(F.col("rated_at") >= boundary_day * SECONDS_PER_DAY)
     if boundary_day < LAST_DAY:
         rows = rows.where(F.col("rated_at") < (boundary_day + 1) * SECONDS_PER_DAY)
-    return row_at(rows.select(day.alias("day"), *_ORDER_WITHIN_DAY), position - int(starts[index]), heap_rows)
+    keys = rows.select(day.alias("day"), *_ORDER_WITHIN_DAY)
+    return row_at(keys, position - int(starts[index]), per_day["count"][index].as_py(), heap_rows)

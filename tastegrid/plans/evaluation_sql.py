@@ -24,7 +24,8 @@ ERROR_METRICS = """
 SELECT model_name, split_name, count(error) AS scored_count, count(*) - count(error) AS skipped_count,
     count(error) FILTER (details.was_impossible) AS fallback_count,
     sqrt(avg(error ** 2)) AS rmse, avg(abs(error)) AS mae, 100 * avg(abs(error / nullif(rating, 0))) AS mape
-FROM (SELECT *, CASE WHEN isfinite(rating) AND isfinite(estimate) THEN rating - estimate END AS error
+FROM (
+    SELECT *, CASE WHEN isfinite(rating) AND isfinite(estimate) THEN rating - estimate END AS error
     FROM prediction_log)
 GROUP BY model_name, split_name"""
 

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.axes import PAIR
 from tastegrid.functions.dates import utc_date
-from tastegrid.operators import activity, distributions, overview, sketches
+from tastegrid.operators import activity, distributions, sketches
 from tastegrid.operators.catalog import with_movie_details
 from tastegrid.operators.distributions import histogram
 from tastegrid.operators.joins import union_all
-from tastegrid.operators.matrix import on_both_axes
+from tastegrid.operators.overview import Study
 from tastegrid.operators.profiling import count_duplicates, profile_columns
-from tastegrid.operators.split import TRAIN, only
 from tastegrid.plans.inputs import clean_ratings, split_ratings
-from tastegrid.session import materialize, run_together
 from tastegrid.sources.tables import CATALOG, RATING_FEED, RATINGS
 from tastegrid.sources.workspace import Workspace
 
@@ -39,7 +37,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ratings, users, movies, dates and titles, with the date range, overall and per split."""
-    return overview.scope_sizes(split_ratings(spark, data_dir), CATALOG.read(spark, data_dir))
+    return Study(split_ratings(spark, data_dir), CATALOG.read(spark, data_dir)).sizes()
 
 
 def frequent_values(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -54,24 +52,24 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ratings per genre, each rating once for every genre of its movie."""
-    return activity.genre_totals(clean_ratings(spark, data_dir), CATALOG.read(spark, data_dir)).drop("rating_sum")
+    return activity.genre_totals(_per_movie(spark, data_dir), CATALOG.read(spark, data_dir)).drop("rating_sum")
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the ratings, and the number of ratings per user, by count, mean, spread and exact quartiles."""
-    ratings = clean_ratings(spark, data_dir)
-    counts = histogram(ratings, F.lit("rating"), F.col("rating")).union(_ratings_per_user(ratings))
+    stars = histogram(clean_ratings(spark, data_dir), F.lit("rating"), F.col("rating"))
+    counts = stars.union(activity.ratings_per_user(_per_user(spark, data_dir)))
     return distributions.describe(counts, ["rating", "ratings_per_user"])
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ratings per calendar month, as a series without gaps."""
-    return activity.monthly_series(clean_ratings(spark, data_dir))
+    return activity.monthly_series(activity.daily_totals(clean_ratings(spark, data_dir)))
 
 
 def counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ratings per day of the week, and for weekdays against weekends."""
-    return activity.weekday_counts(clean_ratings(spark, data_dir))
+    return activity.weekday_counts(activity.daily_totals(clean_ratings(spark, data_dir)))
 
 
 def rating_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +80,12 @@ def rating_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user's number of ratings and mean rating."""
-    return activity.count_and_mean(clean_ratings(spark, data_dir), "user_id")
+    return activity.with_mean(_per_user(spark, data_dir))
 
 
 def movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every rated movie's title, number of ratings and mean rating."""
-    return _movie_stats(clean_ratings(spark, data_dir), CATALOG.read(spark, data_dir))
+    return activity.titled_means(_per_movie(spark, data_dir), CATALOG.read(spark, data_dir))
 
 
 def most_rated(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
@@ -97,17 +95,17 @@ def most_rated(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame
 
 def popularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all rated movies by their number of ratings, which shows the long tail."""
-    return activity.rank_by_popularity(clean_ratings(spark, data_dir))
+    return activity.rank_by_popularity(_per_movie(spark, data_dir))
 
 
 def activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every percentile of the number of ratings per user, exactly."""
-    return _activity_quantiles(clean_ratings(spark, data_dir))
+    return activity.user_percentiles(_per_user(spark, data_dir))
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth density and cumulative curves of ratings per user, user means and movie means."""
-    totals = activity.count_and_mean(on_both_axes(clean_ratings(spark, data_dir), "rating"), "axis", "id")
+    totals = activity.with_mean(activity.axis_totals(clean_ratings(spark, data_dir)))
     values = totals.unpivot("axis", ["rating_count", "mean_rating"], "figure", "value")
     subject = F.when(F.col("figure") == "mean_rating", F.concat("axis", F.lit("_mean"))).otherwise("ratings_per_user")
     wanted = values.where("figure = 'mean_rating' OR axis = 'user'")
@@ -121,23 +119,9 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the exploratory study: store the tables behind its charts and return its headline figures."""
-    ratings, catalog = split_ratings(spark, data_dir), CATALOG.read(spark, data_dir)
-    train = only(ratings, TRAIN)
-
-    def store_charts() -> None:
-        Workspace(spark, work_dir).store_all(
-            {
-                "rating_histogram": activity.star_counts(ratings),
-                "genre_counts": activity.genre_totals(ratings, catalog).drop("rating_sum"),
-                "train_monthly_counts": activity.monthly_series(train),
-                "train_counts_by_day": activity.weekday_counts(train),
-                "train_user_stats": activity.count_and_mean(train, "user_id"),
-                "train_movie_stats": _movie_stats(train, catalog),
-                "train_activity_quantiles": _activity_quantiles(train),
-            }
-        )
-
-    return run_together(spark, lambda: overview.headline_metrics(ratings, catalog), store_charts)[0]
+    study = Study(split_ratings(spark, data_dir), CATALOG.read(spark, data_dir))
+    Workspace(spark, work_dir).store_all(study.chart_tables())
+    return study.headline_metrics()
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,15 +139,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     return sketches.heavy_hitters(clean_ratings(spark, data_dir), share)
 
 
-def _ratings_per_user(ratings: DataFrame) -> DataFrame:
-    return histogram(ratings.groupBy("user_id").count(), F.lit("ratings_per_user"), F.col("count"))
-
-
-def _activity_quantiles(ratings: DataFrame) -> DataFrame:
-    found = distributions.percentiles(materialize(_ratings_per_user(ratings)), range(101))
-    return found.select("percent", F.col("quantile").alias("ratings_per_user"))
+def _per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.totals(clean_ratings(spark, data_dir), "user_id")
 
 
-def _movie_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    titled = with_movie_details(activity.count_and_mean(ratings, "movie_id"), catalog)
-    return titled.select("movie_id", "title", "rating_count", "mean_rating")
+def _per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.totals(clean_ratings(spark, data_dir), "movie_id")

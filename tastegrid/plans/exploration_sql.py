@@ -10,9 +10,9 @@ WITH totals AS (
     FROM ratings LEFT JOIN movies USING (movie_id))
 SELECT unnest(['user_id', 'movie_id', 'rating', 'rated_on', 'title', 'genres']) AS column_name,
     unnest([1, 2, 3, 4, 5, 6]) AS position,
-        unnest(['bigint', 'bigint', 'double', 'date', 'string', 'string']) AS data_type,
+    unnest(['bigint', 'bigint', 'double', 'date', 'string', 'string']) AS data_type,
     row_count, row_count - unnest(present) AS missing_count,
-        CAST(6 * row_count - list_sum(present) AS BIGINT) AS total_missing
+    CAST(6 * row_count - list_sum(present) AS BIGINT) AS total_missing
 FROM totals"""
 
 DUPLICATE_REPORT = " UNION ALL ".join(
@@ -28,8 +28,7 @@ SPLIT_OVERVIEW = " UNION ALL ".join(
     f"""(WITH {SPLIT_ROWS}
 SELECT '{scope}' AS scope, count(*) AS rating_count, count(DISTINCT user_id) AS user_count,
     count(DISTINCT movie_id) AS movie_count, count(DISTINCT rated_on) AS date_count,
-        count(DISTINCT title) AS title_count,
-    min(rated_on) AS first_date, max(rated_on) AS last_date
+    count(DISTINCT title) AS title_count, min(rated_on) AS first_date, max(rated_on) AS last_date
 FROM split_rows LEFT JOIN movies USING (movie_id) WHERE '{scope}' IN ('all', split))"""
     for scope in ("all", "train", "test")
 )
@@ -43,8 +42,8 @@ FROM clean LEFT JOIN movies USING (movie_id) WHERE {column} IS NOT NULL GROUP BY
 )
 
 RATING_HISTOGRAM = f"""WITH {SPLIT_ROWS}
-SELECT rating, count(*) AS rating_count, count(*) FILTER (split = 'train') AS train_count FROM split_rows
-GROUP BY rating"""
+SELECT rating, count(*) AS rating_count, count(*) FILTER (split = 'train') AS train_count
+FROM split_rows GROUP BY rating"""
 
 GENRE_COUNTS = f"""WITH {CLEAN}, {GENRES}
 SELECT genre, count(*) AS rating_count FROM clean JOIN movie_genres USING (movie_id) GROUP BY genre"""
@@ -52,8 +51,8 @@ SELECT genre, count(*) AS rating_count FROM clean JOIN movie_genres USING (movie
 SUMMARY_STATS = f"WITH {CLEAN} " + " UNION ALL ".join(
     f"""
 SELECT '{subject}' AS subject, count(*) AS value_count, avg(v) AS mean_value, stddev_samp(v) AS std_value,
-    min(v) AS min_value,
-    quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max_value
+    min(v) AS min_value, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+    quantile_cont(v, 0.75) AS q75, max(v) AS max_value
 FROM ({values})"""
     for subject, values in (
         ("rating", "SELECT rating AS v FROM clean"),
@@ -63,27 +62,29 @@ FROM ({values})"""
 
 MONTHLY_COUNTS = f"""WITH {CLEAN},
 months AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(rated_on)), max(rated_on),
-        INTERVAL 1 MONTH))) AS month_end
+    SELECT last_day(unnest(generate_series(date_trunc('month', min(rated_on)), max(rated_on), INTERVAL 1 MONTH)))
+        AS month_end
     FROM clean)
-SELECT month_end, count(rated_on) AS rating_count FROM months LEFT JOIN clean ON last_day(rated_on) = month_end
-GROUP BY month_end"""
+SELECT month_end, count(rated_on) AS rating_count
+FROM months LEFT JOIN clean ON last_day(rated_on) = month_end GROUP BY month_end"""
 
 COUNTS_BY_DAY = f"""WITH {CLEAN}
 SELECT *, CAST(sum(rating_count) OVER (PARTITION BY is_weekend) AS BIGINT) AS group_count
-FROM (SELECT dayname(rated_on) AS day_name, isodow(rated_on) >= 6 AS is_weekend, count(*) AS rating_count FROM clean
-    GROUP BY ALL)"""
+FROM (
+    SELECT dayname(rated_on) AS day_name, isodow(rated_on) >= 6 AS is_weekend, count(*) AS rating_count
+    FROM clean GROUP BY ALL)"""
 
 RATING_BOX_STATS = f"""WITH {CLEAN},
-grouped AS (SELECT unnest([dayname(rated_on), if(isodow(rated_on) >= 6, 'weekend', 'weekday')]) AS day_group, rating
+grouped AS (
+    SELECT unnest([dayname(rated_on), if(isodow(rated_on) >= 6, 'weekend', 'weekday')]) AS day_group, rating
     FROM clean),
 boxes AS (
     SELECT day_group, quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50,
         quantile_cont(rating, 0.75) AS q75
     FROM grouped GROUP BY day_group),
 fenced AS (
-    SELECT *, rating BETWEEN q25 - 1.5 * (q75 - q25) AND q75 + 1.5 * (q75 - q25) AS inside FROM grouped
-    JOIN boxes USING (day_group))
+    SELECT *, rating BETWEEN q25 - 1.5 * (q75 - q25) AND q75 + 1.5 * (q75 - q25) AS inside
+    FROM grouped JOIN boxes USING (day_group))
 SELECT day_group, count(*) AS rating_count, q25, q50, q75, min(rating) FILTER (inside) AS low_whisker,
     max(rating) FILTER (inside) AS high_whisker, count(*) FILTER (NOT inside) AS outlier_count
 FROM fenced GROUP BY day_group, q25, q50, q75"""

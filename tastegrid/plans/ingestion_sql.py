@@ -16,8 +16,8 @@ checked AS (
                         WHEN 'movies' THEN header = 'movieId,title,genres' ELSE true END AS header_ok
     FROM files),
 records AS (
-    SELECT checked.*, line_text FROM checked JOIN csv_lines USING (file_path) WHERE line_no > header_line AND line_text
-    <> '')"""
+    SELECT checked.*, line_text FROM checked JOIN csv_lines USING (file_path)
+    WHERE line_no > header_line AND line_text <> '')"""
 
 
 def _movie_text(group: int) -> str:
@@ -44,15 +44,14 @@ judged AS (
     SELECT file_path,
         NOT regexp_full_match(line_text, '{_TEXT}(,{_TEXT})*')
             OR len(string_split(regexp_replace(line_text, '"[^"]*"', '', 'g'), ','))
-            <> len(string_split(header, ',')) AS malformed,
+                <> len(string_split(header, ',')) AS malformed,
         header_ok AND CASE kind WHEN 'ratings' THEN NOT regexp_full_match(line_text, '{_RATING_RECORD}')
                                 WHEN 'movies' THEN NOT regexp_full_match(line_text, '{_MOVIE_RECORD}')
                                 ELSE false END AS unfit
     FROM records)
 SELECT file_path, kind, CAST(len(string_split(header, ',')) AS INTEGER) AS column_count,
-    count(malformed) AS record_count,
-    header_ok, count(*) FILTER (malformed) AS malformed_count,
-        count(*) FILTER (unfit AND NOT malformed) AS mistyped_count,
+    count(malformed) AS record_count, header_ok,
+    count(*) FILTER (malformed) AS malformed_count, count(*) FILTER (unfit AND NOT malformed) AS mistyped_count,
     header_ok AND malformed_count = 0 AND mistyped_count = 0 AS passed
 FROM checked LEFT JOIN judged USING (file_path) GROUP BY file_path, kind, header, header_ok"""
 

@@ -6,7 +6,7 @@ from tastegrid.models.factorization import FactorModel
 from tastegrid.operators.cleaning import usable_ratings
 from tastegrid.operators.matrix import to_cells
 from tastegrid.operators.split import TRAIN, TimeSplit
-from tastegrid.session import materialize
+from tastegrid.session import materialize_as_table
 from tastegrid.sources.tables import MODEL_MOVIES, MODEL_USERS, RATINGS
 
 # The global mean of the model in ``model_users`` and ``model_movies``, which those tables do not hold.
@@ -30,17 +30,17 @@ def train_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of both splits, computed once."""
-    return materialize(to_cells(split_ratings(spark, data_dir)))
+    return materialize_as_table(to_cells(split_ratings(spark, data_dir)))
 
 
 def train_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the train split, computed once."""
-    return materialize(to_cells(train_ratings(spark, data_dir)))
+    return materialize_as_table(to_cells(train_ratings(spark, data_dir)))
 
 
 def history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the whole unsplit history, computed once."""
-    return materialize(to_cells(clean_ratings(spark, data_dir)))
+    return materialize_as_table(to_cells(clean_ratings(spark, data_dir)))
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:

@@ -10,13 +10,13 @@ FEED_PAIRS = """feed_pairs AS (
     SELECT DISTINCT user_id, movie_id FROM rating_feed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)"""
 HISTORY = f"{CLEAN}, history AS (SELECT user_id, movie_id, sum(rating) AS rating FROM clean GROUP BY ALL)"
 GENRES = """movie_genres AS (
-    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre
-    <> '')"""
+    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+    WHERE genre <> '')"""
 
 SPLIT_ROWS = f"""{CLEAN},
 numbered AS (
-    SELECT *, row_number() OVER (ORDER BY floor(rated_at / 86400), user_id, movie_id, rated_at,
-        rating) - 1 AS row_index,
+    SELECT *,
+        row_number() OVER (ORDER BY floor(rated_at / 86400), user_id, movie_id, rated_at, rating) - 1 AS row_index,
         count(*) OVER () AS total
     FROM clean),
 split_rows AS MATERIALIZED (

@@ -47,16 +47,16 @@ candidates AS (
     FROM (SELECT DISTINCT user_id FROM cells)
     EXCEPT SELECT user_id, movie_id FROM train),
 ranked AS (
-    SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(m.bias, 9) DESC,
-        movie_id) AS INTEGER) AS rank,
+    SELECT user_id,
+        CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(m.bias, 9) DESC, movie_id) AS INTEGER) AS rank,
         movie_id, (FROM mean) + coalesce(u.bias, 0) + m.bias AS estimate
     FROM candidates JOIN movie_biases m USING (movie_id) LEFT JOIN user_biases u USING (user_id))
 SELECT user_id, rank, movie_id, {clipped("estimate")} AS predicted_rating FROM ranked WHERE rank <= 10"""
 
 RECOMMEND_FROM_KNN = f"""WITH {SPLIT_CELLS}, {baseline("train")}, {_UNRATED},
 ranked AS (
-    SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(estimate, 9) DESC,
-        movie_id) AS INTEGER) AS rank
+    SELECT *,
+        CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(estimate, 9) DESC, movie_id) AS INTEGER) AS rank
     FROM {neighbour_estimates("unrated", "movie")} JOIN movies USING (movie_id))
 SELECT request_id, rank, user_id, movie_id, title, {clipped("estimate")} AS predicted_rating
 FROM user_requests JOIN ranked USING (user_id) WHERE rank <= coalesce(top_n, 10)"""

@@ -32,7 +32,7 @@ refreshed AS (
     FROM (FROM history UNION ALL SELECT user_id, movie_id, rating FROM valid_events) GROUP BY ALL),
 {cosines("refreshed", "movie")},
 earlier AS (
-    SELECT a.movie_id AS id, b.movie_id AS other_id, count(*) AS old_support FROM history a
-    JOIN history b USING (user_id) GROUP BY ALL)
+    SELECT a.movie_id AS id, b.movie_id AS other_id, count(*) AS old_support
+    FROM history a JOIN history b USING (user_id) GROUP BY ALL)
 SELECT id AS movie_id, other_id AS other_movie_id, similarity, support, coalesce(old_support, 0) AS old_support
 FROM movie_cosines LEFT JOIN earlier USING (id, other_id) WHERE id < other_id"""

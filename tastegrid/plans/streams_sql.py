@@ -18,8 +18,8 @@ SELECT *, CASE WHEN event_id IS NULL THEN 'kept'
                WHEN bool_or(event_id IS NULL) OVER (PARTITION BY user_id, movie_id) THEN 'updated'
                ELSE 'inserted' END AS status
 FROM everything
-QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC NULLS LAST,
-    rating DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC NULLS LAST, rating DESC) = 1"""
 
 STREAM_GENRE_MONTH_COUNTS = f"""WITH {CLEAN}, {GENRES}
 SELECT last_day(rated_on) AS month_end, genre, count(*) AS rating_count, avg(rating) AS mean_rating

@@ -20,8 +20,8 @@ def _slope_one(pairs: str, cells: str) -> str:
         JOIN deviations d ON d.movie_id = p.movie_id AND other_id = c.movie_id GROUP BY ALL),
     estimates AS (
         SELECT p.*, coalesce(used, 0) AS movies_used,
-            CASE WHEN user_mean IS NOT NULL AND movie_id IN (SELECT movie_id
-                FROM {cells}) THEN user_mean + coalesce(lead, 0)
+            CASE WHEN user_mean IS NOT NULL AND movie_id IN (SELECT movie_id FROM {cells})
+                 THEN user_mean + coalesce(lead, 0)
                  ELSE (SELECT avg(rating) FROM {cells}) END AS estimate
         FROM {pairs} p LEFT JOIN leads USING (user_id, movie_id)
         LEFT JOIN (SELECT user_id, avg(rating) AS user_mean FROM {cells} GROUP BY ALL) USING (user_id))
@@ -53,8 +53,7 @@ folded AS MATERIALIZED (SELECT *, CASE WHEN split = 'train' THEN {FOLD} END AS f
 WITH held_out AS (FROM folded WHERE fold IS NOT DISTINCT FROM {fold}),
 fitted AS MATERIALIZED (FROM folded WHERE split = 'train' AND fold IS DISTINCT FROM {fold}), {baseline("fitted")}
 SELECT n.split, user_id, movie_id, fold, n.rating, {clipped("n.baseline")} AS baseline,
-    {clipped("estimate")} AS knn_movie,
-    prediction AS slope_one
+    {clipped("estimate")} AS knn_movie, prediction AS slope_one
 FROM {neighbour_estimates("held_out", "movie")} n JOIN {_slope_one("held_out", "fitted")} USING (user_id, movie_id))"""
     for fold in (0, 1, 2, "NULL")
 )

@@ -7,7 +7,8 @@ def _fold_errors(axis: str, fold: int) -> str:
     errors = " UNION ALL ".join(
         f"""
     SELECT {shrinkage} AS shrinkage, k, sqrt(avg(error ** 2)) AS rmse, avg(abs(error)) AS mae
-    FROM (SELECT k, rating - {clipped("estimate")} AS error
+    FROM (
+        SELECT k, rating - {clipped("estimate")} AS error
         FROM {neighbour_estimates("held_out", axis, shrinkage, (5, 20, 40, 80))})
     GROUP BY k"""
         for shrinkage in (60, 80, 140)

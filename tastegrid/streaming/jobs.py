@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tastegrid.axes import PAIR
 from tastegrid.functions.dates import SECONDS_PER_DAY, epoch_seconds, utc_date, utc_month_end
 from tastegrid.models.base import Model
-from tastegrid.operators.activity import genre_totals
+from tastegrid.operators import activity
 from tastegrid.operators.catalog import with_movie_details
 from tastegrid.operators.cleaning import is_usable_rating, usable_ratings
 from tastegrid.operators.matrix import on_both_axes
@@ -73,10 +73,12 @@ def count_genres_by_month(ratings: DataFrame, catalog: DataFrame, workspace: Wor
     """Keep the number and mean of the ratings per UTC month and genre."""
 
     def totals(batch: DataFrame) -> DataFrame:
-        dated = usable_ratings(batch).withColumn("month_end", utc_month_end(F.col("rated_at")))
-        return genre_totals(dated, catalog, "month_end")
+        month_end = utc_month_end(F.col("rated_at")).alias("month_end")
+        per_movie = activity.totals(usable_ratings(batch), month_end, "movie_id")
+        return activity.genre_totals(per_movie, catalog, "month_end")
 
-    return _with_mean(_maintain(ratings, workspace, totals, partial(_add_up, keys=("month_end", "genre"))))
+    months = _maintain(ratings, workspace, totals, lambda rows: activity.add_up(rows, "month_end", "genre"))
+    return activity.with_mean(months)
 
 
 def update_means(feed: DataFrame, history: DataFrame, workspace: Workspace) -> DataFrame:
@@ -86,8 +88,11 @@ def update_means(feed: DataFrame, history: DataFrame, workspace: Workspace) -> D
         stars = on_both_axes(usable_ratings(ratings), "rating").withColumnRenamed("rating", "rating_sum")
         return stars.withColumns({"rating_count": F.lit(1), "feed_count": F.lit(int(from_feed))})
 
-    changes, merge = partial(contributions, from_feed=True), partial(_add_up, keys=("axis", "id"))
-    return _with_mean(_maintain(feed, workspace, changes, merge, contributions(history, False), once_per_event=True))
+    def merge(rows: DataFrame) -> DataFrame:
+        return activity.add_up(rows, "axis", "id")
+
+    changes, start = partial(contributions, from_feed=True), contributions(history, from_feed=False)
+    return activity.with_mean(_maintain(feed, workspace, changes, merge, start, once_per_event=True))
 
 
 def monitor_errors(feed: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
@@ -127,11 +132,3 @@ def _maintain(
 
 def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
-
-
-def _add_up(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
-
-
-def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("mean_rating", F.col("rating_sum") / F.col("rating_count")).drop("rating_sum")

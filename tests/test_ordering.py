@@ -48,7 +48,7 @@ def test_preceding_total(spark):
 @pytest.mark.parametrize("heap_rows", [0, 1000])
 def test_row_at_counts_earlier_copies(spark, heap_rows):
     rows = spark.createDataFrame([(2, 1), (1, 9), (2, 1), (2, 0), (2, 1), (3, 0)], "a int, b int")
-    assert row_at(rows, 3, heap_rows) == ((2, 1), 1)
+    assert row_at(rows, 3, 6, heap_rows) == ((2, 1), 1)
 
 
 @pytest.mark.parametrize("limit", [2, 5000])
