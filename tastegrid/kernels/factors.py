@@ -21,6 +21,8 @@ PRECISION = np.float32
 # A gradient step is stable up to twice the inverse curvature.
 _STEP_ALLOWANCE = 2
 
+_LEAST_PENALTY_SHARE = 1e-6
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -189,7 +191,9 @@ def _ridge(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _solve_penalised(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(gram + np.eye(gram.shape[-1], dtype=PRECISION), targets)
+    """The penalty is 1, or more where an enormous cell would make 1 vanish in rounding and the system singular."""
+    penalty = np.maximum(_LEAST_PENALTY_SHARE * np.linalg.trace(gram), 1)
+    return np.linalg.solve(gram + penalty[:, None, None] * np.eye(gram.shape[-1], dtype=PRECISION), targets)
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -14,8 +13,6 @@ from tastegrid.functions.scores import is_finite
 
 _TOTALS = ("scored_count", "squared_error", "absolute_error", "relative_count", "relative_error")
 
-_log = logging.getLogger(__name__)
-
 
 def error_totals(prediction: str = "prediction") -> list[Column]:
     """Aggregates from which the metrics follow, and which can be added up across batches.
@@ -54,12 +51,6 @@ def errors_by_model(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     return measure_errors(stacked, "model", "split")
 
 
-def log_errors(predictions: DataFrame, models: Sequence[str] = ("prediction",)) -> None:
-    """Log the RMSE and MAPE of each prediction column on each split."""
-    for line in sorted(errors_by_model(predictions, models).collect()):
-        _log.info("%s on %s: RMSE %s, MAPE %s", line.model, line.split, line.rmse, line.mape)
-
-
 def is_scored(prediction: str) -> Column:
     """Whether a row has both a finite rating and a finite prediction."""
     return is_finite(F.col("rating")) & is_finite(F.col(prediction))

@@ -19,7 +19,7 @@ from tastegrid.models.slope_one import SlopeOne
 from tastegrid.models.truncated_svd import TruncatedSVD
 from tastegrid.operators.features import regression_table
 from tastegrid.operators.matrix import to_cells
-from tastegrid.operators.metrics import log_errors, measure_errors
+from tastegrid.operators.metrics import measure_errors
 from tastegrid.operators.split import TEST, TRAIN, only, split_by_user
 from tastegrid.plans import stages
 from tastegrid.plans.inputs import clean_ratings, split_cells, train_cells
@@ -64,11 +64,10 @@ def slope_one_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return SlopeOne().fit(train_cells(spark, data_dir)).deviations()
 
 
-def biased_mf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every cell with a ten-factor biased matrix factorisation, and log both splits' errors."""
+def biased_mf_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Predict every cell with a ten-factor biased matrix factorisation, and report both splits' errors."""
     predictions = materialize(_predict(spark, data_dir, BIASED_MF))
-    log_errors(predictions)
-    return predictions
+    return _reported(predictions, "biased_mf", Workspace(spark, work_dir))
 
 
 def train_production_model(
@@ -90,12 +89,13 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("split", *PAIR, "fold", "rating", *estimators)
 
 
-def boosted_trees_predictions(spark: SparkSession, data_dir: str, trees: BoostedTrees = BoostedTrees()) -> DataFrame:
-    """Learn ratings from the thirteen mean and neighbour features with boosted trees, and log the errors."""
+def boosted_trees_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
+) -> DataFrame:
+    """Learn ratings from the thirteen mean and neighbour features with boosted trees, and report the errors."""
     table = materialize(regression_table(split_cells(spark, data_dir)))
     predictions = materialize(trees.fit(only(table, TRAIN)).transform(table).select(*_CELL, "prediction"))
-    log_errors(predictions)
-    return predictions
+    return _reported(predictions, "boosted_trees", Workspace(spark, work_dir))
 
 
 def feature_importance(
@@ -107,11 +107,13 @@ def feature_importance(
     return importance.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("split_count"), "feature")))
 
 
-def stacked_ensembles(spark: SparkSession, data_dir: str, trees: BoostedTrees = BoostedTrees()) -> DataFrame:
-    """Stack boosted trees on the six rating models in four combinations of features, and log the errors."""
+def stacked_ensembles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
+) -> DataFrame:
+    """Stack boosted trees on the six rating models in four combinations of features, and report the errors."""
     table = stacking.stack(split_cells(spark, data_dir), stacking.STACKS, trees=trees)
     predictions = materialize(table.select(*_CELL, *stacking.STACKS))
-    log_errors(predictions, list(stacking.STACKS))
+    stages.report_errors(predictions, list(stacking.STACKS), Workspace(spark, work_dir))
     return predictions
 
 
@@ -154,6 +156,11 @@ def _predict(spark: SparkSession, data_dir: str, estimator: Estimator) -> DataFr
     return estimator.fit(only(cells, TRAIN)).transform(cells)
 
 
+def _reported(predictions: DataFrame, model: str, workspace: Workspace) -> DataFrame:
+    stages.report_errors(predictions.withColumnRenamed("prediction", model), [model], workspace)
+    return predictions
+
+
 def _user_split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(to_cells(clean_ratings(spark, data_dir), repeats="mean"))
     return split_by_user(cells, _USER_SPLIT_SEED).select(*PAIR, "split", "rating")

@@ -10,6 +10,7 @@ from tastegrid.models.boosting import BoostedTrees, BoostedTreesModel
 from tastegrid.models.stacking import RATING_MODELS, STACKS, TREE_MODELS
 from tastegrid.operators.features import FEATURES
 from tastegrid.plans import training, training_sql, tuning, tuning_sql
+from tastegrid.plans.stages import ERRORS_FILE
 from tastegrid.sources.workspace import Workspace
 from tests.checks import assert_same_rows, expected_cells, rmse, run_sql
 
@@ -54,11 +55,14 @@ def test_feature_importance(spark, small_dir):
     assert set(found.gain_share.nlargest(2).index) == {"user_average", "movie_average"}
 
 
-def test_stacks(spark, small_dir):
-    found = training.stacked_ensembles(spark, small_dir, FEW_TREES).toPandas()
+def test_stacks(spark, small_dir, tmp_path):
+    found = training.stacked_ensembles(spark, small_dir, str(tmp_path), FEW_TREES).toPandas()
     assert_same_rows(found.drop(columns=list(STACKS)), expected_cells(small_dir))
     for model in STACKS:
         assert_learned(found, model)
+    reported = pd.read_json(tmp_path / ERRORS_FILE).set_index(["model", "split"]).rmse
+    for split, cells in found.groupby("split"):
+        assert reported["stack_all", split] == pytest.approx(rmse(cells.rating, cells.stack_all))
 
 
 def test_leaderboard_agrees_with_its_stored_predictions(spark, awkward_dir, tmp_path):
