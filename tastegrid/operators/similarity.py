@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from tastegrid.axes import USERS, Axis
 from tastegrid.functions.hashing import DEFAULT_SEED, unit_hash
 from tastegrid.functions.measures import Cosine, SampledCosine
-from tastegrid.functions.scores import rank_value
 from tastegrid.operators.joins import look_up
 from tastegrid.operators.matrix import draw_ids
-from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.overlap import Overlap
 from tastegrid.operators.requests import answer_requests
-from tastegrid.session import materialize, materialize_as_table
+from tastegrid.session import materialize_as_table
 
 # Entries kept per row, on average. A cosine's standard error is at most sqrt(2 / this).
 SAMPLE_SIZE = 2048
 
-# How many rows get exact lists to calibrate the estimated ones, and how deep an index may go.
+# How many rows get exact lists to calibrate the estimated ones.
 PILOT_ROWS = 1000
-MAX_INDEX_DEPTH = 1000
 
 
 def cosine_matrix(cells: DataFrame, axis: Axis) -> DataFrame:
@@ -60,22 +57,16 @@ def estimate_strong_pairs(
 def estimate_neighbours(cells: DataFrame, axis: Axis, limit: int, recall: float, pilots: int = PILOT_ROWS) -> DataFrame:
     """Neighbour lists with true cosines that hold about the share ``recall`` of the exact lists.
 
-    Close neighbours tend to be rows for which some column weighs more than it does for most others.
-    So only each column's leading rows are offered as neighbours, and their number does not grow with
-    the column. Exact lists for a few pilot rows show how many leaders it takes to reach the recall;
-    if no index is deep enough, the search is exact.
+    A few long rows cause most of the work, yet they are rarely anyone's nearest neighbours, because most
+    rows are short. Exact lists for some pilot rows show the row length that covers the share ``recall``
+    of true neighbours, and only rows up to that length are offered. Every row is still searched for; the
+    lists of the long ones are the least accurate.
     """
     overlap = Overlap(cells, axis, Cosine())
-    by_weight = [rank_value(F.col("weight")).desc(), axis.key]
-    leaders = top_per_group(_unit_rows(cells, axis), [axis.across], by_weight, MAX_INDEX_DEPTH)
-    depths = materialize(leaders.groupBy(axis.key).agg(F.min("rank").alias("depth")))
-
+    lengths = cells.groupBy(axis.key).agg(F.count("*").alias("length"))
     exact = overlap.nearest(limit, draw_ids(cells, axis, pilots)).select(F.col(axis.other_key).alias(axis.key))
-    depth_needed = F.coalesce("depth", F.lit(MAX_INDEX_DEPTH + 1))
-    depth = exact.join(depths, axis.key, "left").agg(F.ceil(F.percentile(depth_needed, recall))).first()[0]
-    is_deep_enough = depth is not None and depth <= MAX_INDEX_DEPTH
-    among = depths.where(F.col("depth") <= depth).select(axis.key) if is_deep_enough else None
-    return _as_lists(overlap.nearest(limit, among=among), axis)
+    longest = exact.join(lengths, axis.key).agg(F.zeroifnull(F.ceil(F.percentile("length", recall)))).first()[0]
+    return _as_lists(overlap.nearest(limit, among=lengths.where(F.col("length") <= longest).drop("length")), axis)
 
 
 def row_norms(cells: DataFrame, axis: Axis) -> DataFrame:
