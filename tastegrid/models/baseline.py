@@ -15,7 +15,7 @@ from tastegrid.operators.matrix import on_both_axes
 from tastegrid.session import materialize
 
 # Sweeps in one plan share a single shuffle of the cells, should a side be too large to broadcast.
-_SWEEPS_PER_PLAN = 5
+_SWEEPS_PER_PLAN = 3
 
 
 @dataclass(frozen=True)
