@@ -16,13 +16,13 @@ from tastegrid.sources.workspace import Workspace
 
 def ingest_ratings_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read every ratings file of the archived delivery into a typed table, and quarantine its bad records."""
-    workspace = Workspace(spark, work_dir)
+    workspace = Workspace.for_reruns(spark, work_dir, "ingest_ratings_files", data_dir)
     return stages.ingest(restore_delivery(CSV_LINES.read(spark, data_dir), workspace), RATINGS_FILES, workspace)
 
 
 def ingest_movies_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read every movies file of the archived delivery into a typed table, and show which ids repeat."""
-    workspace = Workspace(spark, work_dir)
+    workspace = Workspace.for_reruns(spark, work_dir, "ingest_movies_files", data_dir)
     delivery = restore_delivery(CSV_LINES.read(spark, data_dir), workspace)
     return with_id_records(stages.ingest(delivery, MOVIES_FILES, workspace))
 
@@ -45,4 +45,5 @@ def export_interactions_csv(spark: SparkSession, data_dir: str, work_dir: str |
     """Export all ratings with their titles and genres as CSV, and return what reading the files gives back."""
     ratings = RATINGS.read(spark, data_dir).withColumn("rating", nan_to_null(F.col("rating")))
     interactions = with_movie_details(ratings, CATALOG.read(spark, data_dir))
-    return Workspace(spark, work_dir).store("exported_interactions", interactions, "csv")
+    workspace = Workspace.for_reruns(spark, work_dir, "export_interactions_csv", data_dir)
+    return workspace.store("exported_interactions", interactions, "csv")

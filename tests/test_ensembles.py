@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 
 from tastegrid.models.boosting import BoostedTrees, BoostedTreesModel
-from tastegrid.models.stacking import RATING_MODELS, STACKS, TREE_MODELS
+from tastegrid.models.stacking import RATING_MODELS, STACKS, TREE_MODELS, stack
 from tastegrid.operators.features import FEATURES
 from tastegrid.plans import training, training_sql, tuning, tuning_sql
+from tastegrid.plans.inputs import split_cells
 from tastegrid.plans.stages import ERRORS_FILE
 from tastegrid.sources.workspace import Workspace
 from tests.checks import assert_same_rows, expected_cells, rmse, run_sql
@@ -65,6 +66,14 @@ def test_stacks(spark, small_dir, tmp_path):
         assert reported["stack_all", split] == pytest.approx(rmse(cells.rating, cells.stack_all))
 
 
+def test_a_stack_on_out_of_fold_predictions(spark, awkward_dir):
+    estimators = {"slope_one": RATING_MODELS["slope_one"]}
+    table = stack(split_cells(spark, awkward_dir), {"stacked": ["slope_one"]}, estimators, FEW_TREES, out_of_fold=True)
+    columns = ["split", "user_id", "movie_id", "slope_one"]
+    assert_same_rows(table.select(columns), run_sql(training_sql.OUT_OF_FOLD_PREDICTIONS, awkward_dir).select(columns))
+    assert np.isfinite(table.toPandas().stacked).all()
+
+
 def test_leaderboard_agrees_with_its_stored_predictions(spark, awkward_dir, tmp_path):
     board = training.model_leaderboard(spark, awkward_dir, str(tmp_path), FEW_TREES).toPandas().set_index("model")
     predictions = Workspace(spark, str(tmp_path)).load("predictions").toPandas()
