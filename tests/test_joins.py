@@ -1,10 +1,14 @@
 """Hot keys are split over tasks, and splitting them changes no result."""
 
+import importlib
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.operators.joins import BROADCAST_ROWS, look_up, spread_join
-from tests.checks import assert_same_rows, physical_plan
+from tastegrid.plans import all_jobs
+from tests.checks import assert_same_rows, physical_plan, run_sql
 
 
 @pytest.fixture
@@ -33,6 +37,14 @@ def test_a_table_of_checked_size_is_broadcast(cramped):
     assert "BroadcastHashJoin" in physical_plan(look_up(rows, rows.groupBy("key").count(), "key", at_most=997))
 
 
+@pytest.mark.parametrize("name", ["knn_user_predictions", "build_regression_tables", "recommend_from_saved_model"])
+def test_jobs_give_the_same_results_when_nothing_may_be_broadcast(cramped, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("tastegrid.operators.joins.BROADCAST_ROWS", -1)
+    job, data_dir = all_jobs()[name], str(shutil.copytree(awkward_dir, tmp_path / "tables"))
+    statement = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper())
+    assert_same_rows(job(cramped, data_dir), run_sql(statement, data_dir))
+
+
 def test_spread_join_equals_a_plain_join_and_splits_the_hot_key(spark):
     key = F.when(F.col("id") < 200, 0).otherwise(F.col("id") % 50).alias("key")
     left, right = (spark.range(300).select(key, F.col("id").alias(name)) for name in ("a", "b"))
