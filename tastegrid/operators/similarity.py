@@ -12,7 +12,7 @@ from tastegrid.operators.joins import look_up
 from tastegrid.operators.matrix import draw_ids
 from tastegrid.operators.overlap import Overlap
 from tastegrid.operators.requests import answer_requests
-from tastegrid.session import materialize_as_table
+from tastegrid.session import materialize, materialize_as_table
 
 # Entries kept per row, on average. A cosine's standard error is at most sqrt(2 / this).
 SAMPLE_SIZE = 2048
@@ -59,14 +59,18 @@ def estimate_neighbours(cells: DataFrame, axis: Axis, limit: int, recall: float,
 
     A few long rows cause most of the work, yet they are rarely anyone's nearest neighbours, because most
     rows are short. Exact lists for some pilot rows show the row length that covers the share ``recall``
-    of true neighbours, and only rows up to that length are offered. Every row is still searched for; the
-    lists of the long ones are the least accurate.
+    of true neighbours, and only rows up to that length are offered. A row whose list they cannot fill is
+    searched exactly instead. The lists of the long rows are the least accurate.
     """
     overlap = Overlap(cells, axis, Cosine())
     lengths = cells.groupBy(axis.key).agg(F.count("*").alias("length"))
     exact = overlap.nearest(limit, draw_ids(cells, axis, pilots)).select(F.col(axis.other_key).alias(axis.key))
     longest = exact.join(lengths, axis.key).agg(F.zeroifnull(F.ceil(F.percentile("length", recall)))).first()[0]
-    return _as_lists(overlap.nearest(limit, among=lengths.where(F.col("length") <= longest).drop("length")), axis)
+
+    lists = materialize(overlap.nearest(limit, among=lengths.where(F.col("length") <= longest).drop("length")))
+    filled = lists.where(F.col("rank") == limit).select(axis.key)
+    redone = overlap.nearest(limit, lengths.select(axis.key).join(filled, axis.key, "left_anti"))
+    return _as_lists(lists.join(filled, axis.key, "left_semi").unionByName(redone), axis)
 
 
 def row_norms(cells: DataFrame, axis: Axis) -> DataFrame:

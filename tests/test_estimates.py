@@ -106,6 +106,7 @@ def neighbour_recall(found: pd.DataFrame, data_dir: str) -> float:
     np.testing.assert_allclose(found.similarity, look_up(cosines, found.user_id, found.other_user_id))
     assert (found.user_id != found.other_user_id).all() and not found.duplicated(["user_id", "other_user_id"]).any()
     best = -np.sort(-(cosines.to_numpy() - np.eye(len(cosines))).round(9))[:, :10]
+    assert len(found) == (best > 0).sum()
     lowest = pd.Series(np.where(best > 0, best, np.inf).min(axis=1), cosines.index)
     return (found.similarity.round(9) >= found.user_id.map(lowest)).sum() / (best > 0).sum()
 
