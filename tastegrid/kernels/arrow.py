@@ -15,7 +15,7 @@ def numbers(column: ArrowColumn) -> np.ndarray:
 
 def flatten(column: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     """The elements of a list column and the length of each list. A null list is empty."""
-    lists = _contiguous(column)
+    lists = contiguous(column)
     return lists.flatten(), numbers(lists.value_lengths().fill_null(0)).astype(np.int64)
 
 
@@ -51,10 +51,11 @@ def pack_rows(matrix: np.ndarray) -> pa.Array:
 
 def unpack_rows(column: ArrowColumn, dtype: type) -> np.ndarray:
     """The non-empty matrix that :func:`pack_rows` packed."""
-    rows = _contiguous(column).cast(pa.binary())
+    rows = contiguous(column).cast(pa.binary())
     offsets = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1]
     return np.frombuffer(rows.buffers()[2][offsets[0] : offsets[-1]], dtype).reshape(len(rows), -1)
 
 
-def _contiguous(column: ArrowColumn) -> pa.Array:
+def contiguous(column: ArrowColumn) -> pa.Array:
+    """A column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.sources.files import Location, TemporaryFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,14 +40,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Where that is unset, the application gets a folder of its own in the warehouse, which goes when it ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tastegrid-"))
+        context.setCheckpointDir(configured or _folder_in_warehouse(spark))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -56,12 +56,53 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as Parquet: slower to write, but smaller and much quicker to scan many times."""
-    spark = frame.sparkSession
-    shared_folder(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4()}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Like :func:`materialize`, as Parquet: slower to write, but smaller and much quicker to scan many times.
+
+    The table stays until the application ends. Use :class:`Scratch` for one that no result depends on.
+    """
+    return Scratch().store(frame)
+
+
+class Scratch:
+    """Intermediate Parquet tables in the shared folder, removed when the ``with`` block that made them ends."""
+
+    def __init__(self) -> None:
+        self._tables: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._tables)
+
+    def store(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Write ``frame`` and return a scan of it. Spark drops the shuffle files that led to it at once."""
+        spark = frame.sparkSession
+        shared_folder(spark)
+        folder = TemporaryFolder(Location(spark, spark.sparkContext.getCheckpointDir()), "table")
+        with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            frame.write.options(**options).parquet(folder.path, mode="append")
+        table = spark.read.schema(frame.schema).parquet(folder.path)
+        self._tables[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).remove()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block."""
+    replaced = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
+    for name in replaced:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, value in replaced.items():
+            spark.conf.set(name, value)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -79,3 +120,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _folder_in_warehouse(spark: SparkSession) -> str:
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.qualified().startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return TemporaryFolder(warehouse, "tastegrid").path
