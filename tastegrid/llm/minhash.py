@@ -92,9 +92,9 @@ class NearDuplicates:
     def _links(self, texts: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
         """Enough verified links to connect whatever the similar candidate pairs connect."""
         sketches = sketches.where(F.isnotnull("id") & (F.col("n_shingles") > 0))
-        copies = scratch.store(_followers(sketches.select(F.col("digest").alias("key"), "id"), "key"))
-        originals = sketches.join(copies.select("id", F.col("key").alias("digest")), ["id", "digest"], "left_anti")
-        circles = scratch.store(_followers(originals.select(F.explode("keys").alias("key"), "id")))
+        copies = _followers(sketches.select("digest", "id"), "digest", scratch, keep_key=True)
+        originals = look_up(sketches, copies.select("id", "digest"), ["id", "digest"], "left_anti", copies.count())
+        circles = _followers(originals.select(F.explode("keys").alias("key"), "id"), "key", scratch)
 
         candidates = scratch.store(circles.select(F.explode(F.array("id", "other_id")).alias("id")).distinct())
         texts = look_up(texts, candidates, "id", "left_semi", at_most=candidates.count())
@@ -103,7 +103,7 @@ class NearDuplicates:
 
         confirmed = scratch.store(self._verify_with_leaders(circles, sets))
         remaining = self._verify_among_members(circles, connected_components(confirmed), sets, scratch)
-        return union_all([copies.drop("key"), confirmed, remaining])
+        return union_all([copies.drop("digest"), confirmed, remaining])
 
     def _shingle(self, texts: Texts) -> dict:
         return {"shingles": ShingleSets.of(texts, self.shingle_words).to_arrow()}
@@ -140,9 +140,9 @@ class NearDuplicates:
         return pa.table({"id": names[roots != names], "other_id": roots[roots != names]})
 
 
-def _followers(keyed: DataFrame, *kept: str) -> DataFrame:
-    """Pair each ``id`` with the smallest ``other_id`` that has the same ``key``, once however many keys they share."""
-    buckets = keyed.groupBy("key").agg(F.min("id").alias("other_id"), F.max("id").alias("last"))
-    leaders = buckets.where(F.col("other_id") < F.col("last")).drop("last")
-    pairs = look_up(keyed, leaders, "key", "inner").where(F.col("id") != F.col("other_id"))
-    return pairs.select("id", "other_id", *kept).distinct()
+def _followers(keyed: DataFrame, key: str, scratch: Scratch, keep_key: bool = False) -> DataFrame:
+    """Pair each ``id`` with the smallest ``other_id`` that has the same ``key``. Repeated pairs are stored once."""
+    buckets = keyed.groupBy(key).agg(F.min("id").alias("other_id"), F.count("*").alias("size"))
+    leaders = scratch.store(buckets.where(F.col("size") > 1).drop("size"))
+    pairs = look_up(keyed, leaders, key, "inner", at_most=leaders.count()).where(F.col("id") != F.col("other_id"))
+    return scratch.store((pairs if keep_key else pairs.drop(key)).distinct())
