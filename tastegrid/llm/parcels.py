@@ -10,11 +10,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.arrow import numbers
+from tastegrid.kernels.arrow import ArrowColumn, numbers
 from tastegrid.llm.kernels.hashes import runs, stable_order
 from tastegrid.llm.kernels.records import Records
 from tastegrid.llm.kernels.texts import Texts, offsets_of
@@ -24,14 +23,19 @@ from tastegrid.session import block_count, parallelism
 # How many records a task holds at once.
 BUCKET_RECORDS = 1_000_000
 
+_WORTH_COMPRESSING_BYTES = 2048
+
 
 class Layout:
-    """The fields of one kind of record, and their NumPy types."""
+    """The fields of one kind of record, and their NumPy types.
+
+    With ``compress``, large parcels are entropy-coded, which Spark's own shuffle compression does not do.
+    """
 
-    def __init__(self, **types: type | str):
-        self.types = {name: np.dtype(kind) for name, kind in types.items()}
+    def __init__(self, *, compress: bool = False, **types: type | str):
+        self.types, self._compress = {name: np.dtype(kind) for name, kind in types.items()}, compress
         self.fields = ", ".join(f"{name} binary" for name in types)
-        self.schema = f"bucket bigint, {self.fields}"
+        self.schema = f"bucket bigint, count bigint, {self.fields}"
 
     def pack(self, records: Records, buckets: np.ndarray) -> pa.Table:
         """One parcel for each bucket that has records. Records keep their order."""
@@ -41,25 +45,28 @@ class Layout:
         return self.pack_sorted(Records(**fields)[order], buckets[order[starts]], counts)
 
     def pack_sorted(self, records: Records, buckets: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Parcels that give each of ``buckets`` in turn its count of the records. Empty ones are left out."""
-        parcels, offsets = {"bucket": buckets[counts > 0].astype(np.int64)}, offsets_of(counts[counts > 0])
+        """Parcels that give each of ``buckets`` in turn its ``count`` of the records. Empty ones are left out."""
+        parcels = {"bucket": buckets[counts > 0].astype(np.int64), "count": counts[counts > 0]}
         for name, kind in self.types.items():
-            values = getattr(records, name).astype(kind, copy=False)
-            parcels[name] = Texts(values.tobytes(), offsets * kind.itemsize).to_arrow()
+            data = getattr(records, name).astype(kind, copy=False).tobytes()
+            parcels[name] = Texts(data, offsets_of(parcels["count"]) * kind.itemsize).to_arrow()
+            if self._compress and len(data) > _WORTH_COMPRESSING_BYTES * len(parcels[name]):
+                parcels[name] = _compressed(parcels[name])
         return pa.table(parcels)
 
-    def pack_whole(self, arrays: Records) -> dict[str, list[bytes]]:
+    def unpack(self, parcels: pa.Table) -> Records:
+        """The records of all parcels, one after the other."""
+        counts = numbers(parcels["count"])
+        fields = {name: _joined(parcels[name], counts * kind.itemsize) for name, kind in self.types.items()}
+        return Records(**{name: np.frombuffer(data, self.types[name]) for name, data in fields.items()})
+
+    def to_row(self, arrays: Records) -> dict[str, list[bytes]]:
         """Arrays of any lengths as the columns of a single row."""
         return {name: [getattr(arrays, name).astype(kind).tobytes()] for name, kind in self.types.items()}
 
-    def unpack(self, parcels: pa.Table | pa.RecordBatch) -> Records:
-        """The records of all parcels, one after the other."""
-        return Records(**{name: np.frombuffer(Texts.of(parcels[name]).data, kind) for name, kind in self.types.items()})
-
-    def sizes(self, parcels: pa.Table) -> np.ndarray:
-        """How many records each parcel holds."""
-        name, kind = next(iter(self.types.items()))
-        return numbers(pc.binary_length(parcels[name])) // kind.itemsize
+    def from_row(self, row: pa.Table | pa.RecordBatch) -> Records:
+        """The arrays that :meth:`to_row` wrote."""
+        return Records(**{name: np.frombuffer(row[name][0].as_py(), kind) for name, kind in self.types.items()})
 
 
 def bucket_count(spark: SparkSession, records: float, bucket_records: int = BUCKET_RECORDS) -> int:
@@ -71,3 +78,18 @@ def exchange(parcels: DataFrame, buckets: int, receive: Callable[[pa.Table], pa.
     """Shuffle parcels and call ``receive`` with all those of each bucket."""
     by_bucket = one_task_each(parcels, F.col("bucket"), buckets).groupBy("task")
     return by_bucket.applyInArrow(lambda bucket: receive(bucket), schema)
+
+
+def _compressed(values: pa.Array) -> pa.Array:
+    """Each value compressed, unless that would not make it shorter."""
+    codec = pa.Codec("zstd", 1)
+    return pa.array([min(value, codec.compress(value, asbytes=True), key=len) for value in values.to_pylist()])
+
+
+def _joined(values: ArrowColumn, sizes: np.ndarray) -> bytes:
+    """All values end to end. One that is shorter than its size has been compressed."""
+    stored = Texts.of(values)
+    if len(stored.data) == sizes.sum():
+        return stored.data
+    codec, sized = pa.Codec("zstd"), zip(values.to_pylist(), sizes.tolist())
+    return b"".join(value if len(value) == size else codec.decompress(value, size) for value, size in sized)

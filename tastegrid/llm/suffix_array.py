@@ -46,9 +46,9 @@ _BLOCK = Layout(**_STRETCHES, **_PLACES, ranks=np.uint64, sample=PAIR)
 _ASKING = Layout(**_STRETCHES, ranks=np.uint64)
 _WAITING = Layout(**_STRETCHES, **_PLACES)
 
-_PREFIXES = Layout(pair=PAIR, shared=bool)
+_PREFIXES = Layout(pair=PAIR, shared=bool, compress=True)
 _RANKS = Layout(rank=np.int32)
-_WINDOWS = Layout(pair=PAIR, holder=np.int64)
+_WINDOWS = Layout(pair=PAIR, holder=np.int64, compress=True)
 _VERDICTS = Layout(beaten=bool)
 
 _BLOCK_SCHEMA = f"block bigint, {_BLOCK.fields}"
@@ -163,14 +163,14 @@ def _sort(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
-            asked = ask(_ASKING.unpack(row))
+            asked = ask(_ASKING.from_row(row))
             sizes = np.diff(np.searchsorted(asked.pair, shared_splitters.value[1:]), prepend=0, append=len(asked.pair))
             parcels = questions.pack_sorted(asked, np.arange(len(sizes)), sizes)
             yield from parcels.append_column("block", pa.repeat(row["block"][0], parcels.num_rows)).to_batches()
 
     def receive(parcels: pa.Table) -> pa.Table:
         answers = reply(questions.unpack(parcels))
-        answered = replies.pack_sorted(answers, numbers(parcels["block"]), questions.sizes(parcels))
+        answered = replies.pack_sorted(answers, numbers(parcels["block"]), numbers(parcels["count"]))
         return answered.append_column("range", parcels["bucket"])
 
     sent = blocks.select("block", *_ASKING.types).mapInArrow(send, f"{questions.schema}, block bigint")
@@ -183,7 +183,7 @@ def _answer(
     """Call ``apply`` with each block and its replies, which are in the order of the pairs it asked about."""
 
     def meet(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        return apply(block["block"][0].as_py(), _WAITING.unpack(block), parcels.sort_by("range"))
+        return apply(block["block"][0].as_py(), _WAITING.from_row(block), parcels.sort_by("range"))
 
     waiting = blocks.select("block", *_WAITING.types).repartition(tasks, "block").groupBy("block")
     return waiting.cogroup(replies.repartition(tasks, "bucket").groupBy("bucket")).applyInArrow(meet, schema)
@@ -208,7 +208,7 @@ def _block_row(number: int, block: Records, offset: int, stride: int) -> pa.Tabl
     """A block as a row, with every ``stride``-th of the pairs that it will have at ``offset``."""
     sampled = doubling.live_positions(block, offset)[::stride]
     block.sample = doubling.rank_pairs(block, block.slots[sampled], block.slots[sampled + offset])
-    return pa.table({"block": [number], **_BLOCK.pack_whole(block)})
+    return pa.table({"block": [number], **_BLOCK.to_row(block)})
 
 
 def _prefixes(block: Records, offset: int) -> Records:
@@ -229,7 +229,7 @@ def _rank_range(prefixes: Records) -> Records:
 
 def _rerank(number: int, block: Records, replies: pa.Table, offset: int, next_offset: int, stride: int) -> pa.Table:
     ranks = _RANKS.unpack(replies).rank
-    ranges = np.repeat(numbers(replies["range"]), _RANKS.sizes(replies))
+    ranges = np.repeat(numbers(replies["range"]), numbers(replies["count"]))
     block.slots = Pairing.of(block, offset).slots(len(block.slots), ranks >= 0)
     block.ranks = (ranges << 32 | ranks)[ranks >= 0]
     return _block_row(number, block, next_offset, stride)
