@@ -25,11 +25,6 @@ def error_totals(prediction: str = "prediction") -> list[Column]:
     return [total.alias(name) for name, total in zip(_TOTALS, totals)]
 
 
-def add_error_totals(totals: DataFrame, *keys: str) -> DataFrame:
-    """Merge rows of :func:`error_totals` per key."""
-    return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _TOTALS])
-
-
 def metrics_from_totals(totals: DataFrame) -> DataFrame:
     """Turn :func:`error_totals` into ``scored_count``, ``rmse``, ``mae`` and ``mape`` (in percent)."""
     metrics = {
@@ -45,6 +40,12 @@ def measure_errors(predictions: DataFrame, *keys: str) -> DataFrame:
     return metrics_from_totals(predictions.groupBy(*keys).agg(*error_totals()))
 
 
+def with_split_errors(predictions: DataFrame) -> DataFrame:
+    """Add the ``split_rmse`` and ``split_mape`` of each row's whole split. There are two splits to broadcast."""
+    per_split = measure_errors(predictions, "split").selectExpr("split", "rmse AS split_rmse", "mape AS split_mape")
+    return predictions.join(F.broadcast(per_split), "split")
+
+
 def errors_by_model(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     """The metrics per ``model`` and ``split`` of a table with one prediction column per model."""
     stacked = predictions.unpivot(["split", "rating"], list(models), "model", "prediction")

@@ -24,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Event ids are remembered for good, so streaming state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Iterative jobs repeat their stages, whose generated code is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -49,6 +53,12 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def temporary_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
+    """A new folder within the shared one, which goes when the application ends."""
+    shared_folder(spark)
+    return TemporaryFolder(Location(spark, spark.sparkContext.getCheckpointDir()), prefix)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -78,8 +88,7 @@ class Scratch:
     def store(self, frame: DataFrame, **options: str) -> DataFrame:
         """Write ``frame`` and return a scan of it. Spark drops the shuffle files that led to it at once."""
         spark = frame.sparkSession
-        shared_folder(spark)
-        folder = TemporaryFolder(Location(spark, spark.sparkContext.getCheckpointDir()), "table")
+        folder = temporary_folder(spark, "table")
         with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
             frame.write.options(**options).parquet(folder.path, mode="append")
         table = spark.read.schema(frame.schema).parquet(folder.path)

@@ -2,12 +2,12 @@
 
 Each takes a streaming DataFrame and a workspace, works off whatever has arrived, and returns its stored
 table. Calling it again with the same workspace resumes where it stopped. No row is dropped for being
-late, and no result depends on batch boundaries or on the order of arrival.
+late, and no result depends on batch boundaries or on the order of arrival. A copy may follow its event
+by any length of time, so where copies would count, Spark's state keeps the event ids without a watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,117 +18,80 @@ from tastegrid.functions.dates import SECONDS_PER_DAY, epoch_seconds, utc_date,
 from tastegrid.models.base import Model
 from tastegrid.operators import activity
 from tastegrid.operators.catalog import with_movie_details
-from tastegrid.operators.cleaning import is_usable_rating, usable_ratings
+from tastegrid.operators.cleaning import is_usable_rating, usable_events, usable_ratings
 from tastegrid.operators.matrix import on_both_axes
-from tastegrid.operators.metrics import add_error_totals, error_totals, metrics_from_totals
+from tastegrid.operators.metrics import measure_errors
 from tastegrid.recommend.lists import best_across_models
+from tastegrid.session import run_together
 from tastegrid.sources.workspace import Workspace
-from tastegrid.streaming.source import drain
-from tastegrid.streaming.tables import BatchLog, EventLedger, MergeTable
+from tastegrid.streaming.sinks import append_rows, merge_by_key, no_rows, replace_with_totals
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def ingest_events(feed: DataFrame, catalog: DataFrame, workspace: Workspace) -> DataFrame:
     """Append each valid event once to the interactions, with its date and movie; quarantine the invalid ones."""
-
-    def enrich(events: DataFrame) -> DataFrame:
-        return with_movie_details(usable_ratings(events), catalog).select(
-            *("event_id", "user_id", "movie_id", "rating"),
-            utc_date(F.col("rated_at")).alias("rated_on"),
-            *("title", "genres"),
-            (epoch_seconds(F.col("received_at")) - LATE_AFTER_SECONDS > F.col("rated_at")).alias("is_late"),
-        )
-
-    ledger = EventLedger(workspace / "events", feed.schema)
-    quarantine = BatchLog(workspace / "quarantine", feed.schema)
-    interactions = BatchLog(workspace / "interactions", enrich(_no_rows(feed)).schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = ledger.first_deliveries(batch, batch_id)
-        quarantine.append(batch_id, events.where(~is_usable_rating()))
-        interactions.append(batch_id, enrich(events))
-
-    drain(feed, workspace, handle)
-    return interactions.read()
-
-
-def upsert_ratings(feed: DataFrame, history: DataFrame, workspace: Workspace) -> DataFrame:
+    interactions = with_movie_details(usable_events(feed), catalog).select(
+        *("event_id", "user_id", "movie_id", "rating"),
+        utc_date(F.col("rated_at")).alias("rated_on"),
+        *("title", "genres"),
+        (epoch_seconds(F.col("received_at")) - LATE_AFTER_SECONDS > F.col("rated_at")).alias("is_late"),
+    )
+    invalid = feed.where(~is_usable_rating()).dropDuplicates(["event_id"])
+    return run_together(
+        workspace.spark,
+        partial(append_rows, interactions, workspace / "interactions"),
+        partial(append_rows, invalid, workspace / "quarantine"),
+    )[0]
+
+
+def upsert_ratings(feed: DataFrame, history: DataFrame, workspace: Workspace, buckets: int = 1) -> DataFrame:
     """Keep each pair's newest rating. On equal times an event beats the history, and a later event an earlier one."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("rated_at", "event_id", "rating")).alias("winner")
-        pairs = usable_ratings(rows).groupBy(*PAIR).agg(winner, F.bool_or("in_history").alias("in_history"))
-        return pairs.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id", "in_history")
+        winner = F.max(F.struct("rated_at", "event_id", "rating"))
+        status = F.when(winner["event_id"].isNull(), "kept").when(F.bool_or(F.col("status") != "inserted"), "updated")
+        pairs = rows.groupBy(*PAIR).agg(winner.alias("winner"), status.otherwise("inserted").alias("status"))
+        return pairs.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id", "status")
 
-    start = history.withColumns({"event_id": F.lit(None).cast("long"), "in_history": F.lit(True)})
-    ratings = _maintain(feed, workspace, lambda batch: batch.withColumn("in_history", F.lit(False)), newest, start)
-    status = F.when(F.col("event_id").isNull(), "kept").when(F.col("in_history"), "updated").otherwise("inserted")
-    return ratings.withColumn("status", status).drop("in_history")
+    def candidates(ratings: DataFrame, status: str) -> DataFrame:
+        return usable_ratings(ratings).select(*PAIR, "rating", "rated_at", "event_id", F.lit(status).alias("status"))
+
+    start = candidates(history.withColumn("event_id", F.lit(None).cast("long")), "kept")
+    return merge_by_key(candidates(feed, "inserted"), workspace, start, newest, "user_id", buckets)
 
 
 def count_genres_by_month(ratings: DataFrame, catalog: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep the number and mean of the ratings per UTC month and genre."""
+    counted = {"month_end": utc_month_end(F.col("rated_at")), "rating_count": F.lit(1), "rating_sum": F.col("rating")}
+    totals = activity.genre_totals(usable_ratings(ratings).withColumns(counted), catalog, "month_end")
+    return replace_with_totals(activity.with_mean(totals), workspace)
 
-    def totals(batch: DataFrame) -> DataFrame:
-        month_end = utc_month_end(F.col("rated_at")).alias("month_end")
-        per_movie = activity.totals(usable_ratings(batch), month_end, "movie_id")
-        return activity.genre_totals(per_movie, catalog, "month_end")
-
-    months = _maintain(ratings, workspace, totals, lambda rows: activity.add_up(rows, "month_end", "genre"))
-    return activity.with_mean(months)
 
-
-def update_means(feed: DataFrame, history: DataFrame, workspace: Workspace) -> DataFrame:
+def update_means(feed: DataFrame, history: DataFrame, workspace: Workspace, buckets: int = 1) -> DataFrame:
     """Keep every user's and movie's number of ratings and mean. The history is read only to start the table."""
 
     def contributions(ratings: DataFrame, from_feed: bool) -> DataFrame:
-        stars = on_both_axes(usable_ratings(ratings), "rating").withColumnRenamed("rating", "rating_sum")
-        return stars.withColumns({"rating_count": F.lit(1), "feed_count": F.lit(int(from_feed))})
+        stars = on_both_axes(ratings, "rating").withColumnRenamed("rating", "mean_rating")
+        return stars.withColumns({"rating_count": F.lit(1).cast("long"), "feed_count": F.lit(from_feed).cast("long")})
 
     def merge(rows: DataFrame) -> DataFrame:
-        return activity.add_up(rows, "axis", "id")
+        counts = [F.sum(name).alias(name) for name in ("rating_count", "feed_count")]
+        mean = F.sum(F.col("mean_rating") * F.col("rating_count")) / F.sum("rating_count")
+        return rows.groupBy("axis", "id").agg(*counts, mean.alias("mean_rating"))
 
-    changes, start = partial(contributions, from_feed=True), contributions(history, from_feed=False)
-    return activity.with_mean(_maintain(feed, workspace, changes, merge, start, once_per_event=True))
+    changes, start = contributions(usable_events(feed), True), contributions(usable_ratings(history), False)
+    return merge_by_key(changes, workspace, start, merge, "id", buckets)
 
 
 def monitor_errors(feed: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
     """Score arriving ratings with a fixed model and keep its RMSE and MAPE per UTC day of rating."""
-
-    def totals(events: DataFrame) -> DataFrame:
-        scored = model.transform(usable_ratings(events))
-        return scored.groupBy(utc_date(F.col("rated_at")).alias("rated_on")).agg(*error_totals())
-
-    days = _maintain(feed, workspace, totals, lambda rows: add_error_totals(rows, "rated_on"), once_per_event=True)
-    return metrics_from_totals(days).select("rated_on", F.col("scored_count").alias("event_count"), "rmse", "mape")
+    scored = model.transform(usable_events(feed)).withColumn("rated_on", utc_date(F.col("rated_at")))
+    days = measure_errors(scored, "rated_on").selectExpr("rated_on", "scored_count AS event_count", "rmse", "mape")
+    return replace_with_totals(days, workspace)
 
 
-def keep_best_movies(predictions: DataFrame, workspace: Workspace, limit: int) -> DataFrame:
+def keep_best_movies(predictions: DataFrame, workspace: Workspace, limit: int, buckets: int = 1) -> DataFrame:
     """Keep each user's ``limit`` highest-scored movies under any model."""
-    return _maintain(predictions, workspace, lambda batch: batch, partial(best_across_models, limit=limit))
-
-
-def _maintain(
-    stream: DataFrame,
-    workspace: Workspace,
-    to_changes: Transform,
-    merge: Transform,
-    start: DataFrame | None = None,
-    once_per_event: bool = False,
-) -> DataFrame:
-    """Merge every batch into the workspace's table. Repeated events are removed only where they would count."""
-    table = MergeTable(workspace / "table", merge, to_changes(_no_rows(stream)) if start is None else start)
-    ledger = EventLedger(workspace / "events", stream.schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(to_changes(ledger.first_deliveries(batch, batch_id) if once_per_event else batch), batch_id)
-
-    drain(stream, workspace, handle)
-    return table.read()
-
-
-def _no_rows(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+    changes, merge = predictions.select(*PAIR, "estimate", "model_name"), partial(best_across_models, limit=limit)
+    return merge_by_key(changes, workspace, no_rows(changes), merge, "user_id", buckets)

@@ -1,47 +1,37 @@
-"""File streams: a landing folder read in batches, and the replay of a stored table through one."""
+"""File streams: a folder read in batches of bounded size, and the replay of a stored table."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.sources.files import Location
 from tastegrid.sources.tables import InputTable
 from tastegrid.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 8 << 30
 
-# A replayed batch is cut into files of at most this many rows, so that many tasks can read it.
-_FILE_ROWS = 250_000
 
-
-def landing_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def landing_stream(spark: SparkSession, folder: str, schema: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream. A batch has one file, or more up to ``batch_bytes``."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay(table: InputTable, data_dir: str, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+    """A stored table as a stream of ``batches`` batches, or as many more as it takes to bound their size.
 
-    Its rows are landed in the workspace once, so a restarted job finds the same files again.
+    It is read in place, unless it has too few files. Then it is cut up once into the workspace, where a
+    restarted job finds the same files again.
     """
-    spark = workspace.spark
-
-    def land(folder: str) -> None:
-        rows = table.read(spark, data_dir)
-        file_rows = min(math.ceil(rows.count() / batches), _FILE_ROWS)
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
-
-    landed = (workspace.current("landing") or workspace.commit("landing", land)).location.path
-    files = len(spark.read.schema(table.schema).parquet(landed).inputFiles())
-    return landing_stream(spark, landed, table.schema, max(math.ceil(files / batches), 1))
+    spark, folder = workspace.spark, table.path(data_dir)
+    rows = table.read(spark, data_dir)
 
+    def land(target: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(target)
 
-def drain(stream: DataFrame, workspace: Workspace, handle: Callable[[DataFrame, int], None]) -> None:
-    """Pass every batch that has not been handled yet to ``handle``, then stop.
-
-    After a failure Spark presents the unfinished batch again, with the same rows and the same number.
-    """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", (workspace.root / "progress").path)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    if workspace.current("landing") or len(rows.inputFiles()) < batches:
+        folder = (workspace.current("landing") or workspace.commit("landing", land)).location.path
+    batch_bytes = min(Location(spark, folder).size() // batches + 1, MAX_BATCH_BYTES)
+    return landing_stream(spark, folder, table.schema, batch_bytes)

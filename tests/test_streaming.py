@@ -1,35 +1,35 @@
-"""Streams end with the same tables whatever their batches, and wherever they were stopped."""
+"""Streams end with the same stored tables whatever their batches, and wherever they were stopped."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tastegrid.plans import streams, streams_sql
-from tastegrid.sources.tables import CATALOG, RATING_FEED
+from tastegrid.sources.tables import CATALOG, RATING_FEED, RATINGS
 from tastegrid.sources.workspace import Workspace
 from tastegrid.streaming import jobs
+from tastegrid.streaming.sinks import TABLE
 from tastegrid.streaming.source import landing_stream
-from tastegrid.streaming.tables import BatchLog, MergeTable
 from tests.checks import assert_same_rows, run_sql
 
-STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
+MAINTAINED = [name for name in vars(streams) if name.startswith("stream_") and name != "stream_ingest_feed"]
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", MAINTAINED)
 def test_a_stream_survives_stops_during_and_after_a_write(spark, awkward_dir, tmp_path, monkeypatch, name):
-    commit, stops = Workspace.commit, ["during", "after"]
+    commit, fates = Workspace.commit, ["start", "first batch", "during", "after"]
 
     def unreliable_commit(workspace, output, write, **details):
-        is_result = Path(workspace.root.path).name in ("changes", "interactions")
-        if not (stops and is_result and output.endswith("1")):
-            return commit(workspace, output, write, **details)
-        if stops.pop(0) == "during":
-            write((workspace.root / output / "v000001").path)
-        else:
+        fate = fates.pop(0) if fates and output == TABLE else None
+        if fate == "during":
+            write((workspace.root / output / "v000003").path)
+        elif fate == "after":
             commit(workspace, output, write, **details)
+        else:
+            return commit(workspace, output, write, **details)
         raise InterruptedError("stopped on purpose")
 
     monkeypatch.setattr(Workspace, "commit", unreliable_commit)
@@ -37,7 +37,9 @@ def test_a_stream_survives_stops_during_and_after_a_write(spark, awkward_dir, tm
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             getattr(streams, name)(spark, awkward_dir, str(tmp_path))
     found = getattr(streams, name)(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(found, run_sql(getattr(streams_sql, name.upper()), awkward_dir))
+    expected = run_sql(getattr(streams_sql, name.upper()), awkward_dir)
+    assert_same_rows(found, expected)
+    assert_same_rows(pq.read_table(max(tmp_path.glob(f"*/{TABLE}/v*")), partitioning=None), expected)
 
 
 def test_files_that_arrive_later_are_picked_up_and_their_copies_dropped(spark, awkward_dir, tmp_path):
@@ -46,19 +48,35 @@ def test_files_that_arrive_later_are_picked_up_and_their_copies_dropped(spark, a
     landing.mkdir()
     for number, part in enumerate([events[60:], events[:90]]):
         pq.write_table(part, landing / f"{number}.parquet")
-        feed = landing_stream(spark, str(landing), RATING_FEED.schema, files_per_batch=1)
-        found = jobs.ingest_events(feed, catalog, workspace)
+        found = jobs.ingest_events(landing_stream(spark, str(landing), RATING_FEED.schema), catalog, workspace)
+        # Without its commit mark, the batch is presented again as it would be after a stop.
+        for mark in (tmp_path / "work").glob(f"*/progress/commits/*{number}*"):
+            mark.unlink()
     assert_same_rows(found, run_sql(streams_sql.STREAM_INGEST_FEED, awkward_dir))
-    quarantined = BatchLog(workspace / "quarantine", feed.schema).read()
-    assert quarantined.count() == len(events["event_id"].unique()) - found.count() > 0
+    quarantined = pq.read_table(tmp_path / "work" / "quarantine" / TABLE)
+    assert len(quarantined) == len(events["event_id"].unique()) - found.count() > 0
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, small_dir, tmp_path):
+    events = run_sql("FROM rating_feed WHERE rating = 3 AND user_id + movie_id + rated_at > 0", small_dir)
+    landing = tmp_path / "landing"
+    workspace, history = Workspace(spark, str(tmp_path / "work")), RATINGS.read(spark, small_dir)
+    landing.mkdir()
+
+    def upsert():
+        return jobs.upsert_ratings(landing_stream(spark, str(landing), RATING_FEED.schema), history, workspace, 8)
 
+    pq.write_table(events[:1], landing / "one.parquet")
+    upsert()
+    versions = sorted(Path(folder).parent.name for folder in workspace.require(TABLE).folders().values())
+    assert versions == ["v000001"] * 7 + ["v000002"]
+    shutil.copyfile(RATING_FEED.path(small_dir), landing / "all.parquet")
+    assert_same_rows(upsert(), run_sql(streams_sql.STREAM_UPSERT_RATINGS, small_dir))
 
-def test_merge_table_ignores_replays_and_compacts(spark, tmp_path):
-    def open_table() -> MergeTable:
-        return MergeTable(workspace, lambda rows: rows.agg(F.sum("id").alias("id")), start, compact_every=2)
 
-    workspace, start = Workspace(spark, str(tmp_path)), spark.range(100, 101)
-    for batch_id in (0, 0, 1, 1, 2):
-        open_table().apply(spark.range(batch_id + 1, batch_id + 2), batch_id)
-    assert open_table().read().first().id == 106
-    assert workspace.load("snapshot").first().id == 103
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
+    RATINGS.read(spark, awkward_dir).repartition(6).write.parquet(RATINGS.path(tmp_path))
+    shutil.copyfile(CATALOG.path(awkward_dir), CATALOG.path(tmp_path))
+    found = streams.stream_genre_month_counts(spark, str(tmp_path), str(tmp_path / "work"))
+    assert_same_rows(found, run_sql(streams_sql.STREAM_GENRE_MONTH_COUNTS, awkward_dir))
+    assert not list(tmp_path.glob("work/*/landing")) and len(list(tmp_path.glob("work/*/progress/commits/[0-9]"))) >= 3
