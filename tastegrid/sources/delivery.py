@@ -9,15 +9,19 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
+from posixpath import basename
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.text import field_count, is_soundly_quoted, percent_decode, record_pattern, unquote
 from tastegrid.operators.joins import look_up
 from tastegrid.operators.ordering import count_off
-from tastegrid.session import materialize
+from tastegrid.session import block_count, materialize_as_table, temporary_folder
 from tastegrid.sources.files import Location
 
 _ID = "[0-9]{1,18}"
@@ -28,6 +32,8 @@ _SCHEME_AND_HOST = "^[^/]*:(?://[^/]*)?"
 # A file's two paths take about as much room as this many rows of numbers.
 _ROWS_PER_PATH = 10
 
+_FILES_SCHEMA = pa.schema({"location": "string", "file_path": "string", "kind": "string", "header_ok": "bool"})
+
 
 @dataclass(frozen=True)
 class Field:
@@ -98,29 +104,66 @@ class Records:
     bad: DataFrame
 
 
+@dataclass(frozen=True)
+class DeliveredFile:
+    """A non-empty CSV file: where Spark can read it, what it is reported as, and whether its header is right."""
+
+    location: str
+    file_path: str
+    kind: str
+    header_ok: bool
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """A folder tree with CSV files at any depth."""
+    """A folder tree with CSV files at any depth, under any names.
+
+    Spark reads no file whose name starts with ``_`` or ``.``, so those are read from copies. If they hold more
+    than ``max_copied_bytes``, that is an error; no file is ever passed over.
+    """
 
     spark: SparkSession
     root: str
+    max_copied_bytes: int = 1 << 30
+
+    @cached_property
+    def files(self) -> list[DeliveredFile]:
+        """Every CSV file, listed through the file system. Headers are judged by their raw bytes."""
+        root = Location(self.spark, Location(self.spark, self.root).qualified())
+        sizes = {path: size for path, size in sorted(root.files(".csv").items()) if size}
+        hidden = [path for path in sizes if basename(path).startswith(("_", "."))]
+        if sum(map(sizes.get, hidden)) > self.max_copied_bytes:
+            raise ValueError(f"Rename these files in {self.root}, which Spark takes for hidden: {hidden[:20]}")
+        folder = temporary_folder(self.spark, "delivery") if hidden else None
+        copies = {path: folder / f"{number}.csv" for number, path in enumerate(hidden)}
+
+        def inspect(path: str) -> DeliveredFile:
+            source, reported = root / path, self.reported_path(path)
+            kind = next((kind for kind in FILE_KINDS if kind.name in basename(reported).lower()), None)
+            header_ok = not kind or source.head(len(kind.header) + 1).splitlines()[0] == kind.header.encode()
+            if path in copies:
+                source.copy_to(copies[path])
+            return DeliveredFile(copies.get(path, source).path, reported, kind.name if kind else OTHER_KIND, header_ok)
+
+        with ThreadPoolExecutor(block_count(min(len(sizes), 1024), 16)) as pool:
+            return list(pool.map(inspect, sizes))
 
     def records(self, kind: FileKind) -> Records:
-        """Read all files of a kind that start with the declared header. Raises an error if there is none."""
-        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind.name)
-        lines = self._lines(f"*{any_case}*.csv")
-        line = F.col("line_text")
-        files = materialize(self._headed_files(lines, kind))
-        file_count = files.count()
-        if file_count == 0:
+        """Read, in one scan, all files of a kind that have the declared header. Raises an error if there is none."""
+        files = [file for file in self.files if file.kind == kind.name and file.header_ok]
+        if not files:
             raise FileNotFoundError(f"No {kind.name} file headed {kind.header!r} under {self.root}")
-
-        body = lines.where(~line.isin("", kind.header))
-        body = look_up(body, files, "file", "inner", at_most=file_count * _ROWS_PER_PATH)
-        repeated_headers = count_off(files, F.col("headers") - 1, "copy").select("file_path", F.lit(kind.header))
+        line, fits = F.col("line_text"), F.col("fits")
+        lines = self._lines(files).where(line != "").withColumn("fits", line.rlike(kind.pattern))
+        record, fault = F.when(fits, F.struct(*kind.columns(line))), F.when(~fits, F.struct("file", line))
+        parsed = materialize_as_table(lines.select("file_path", record.alias("record"), fault.alias("fault")))
+
+        faults = parsed.where(F.isnotnull("fault")).select("file_path", "fault.*")
+        headers = faults.where(line == kind.header).groupBy("file", "file_path", line).count()
+        repeated_headers = count_off(headers, F.col("count") - 1, "copy").select("file_path", line)
         return Records(
-            good=body.where(line.rlike(kind.pattern)).select("file_path", *kind.columns(line)),
-            bad=body.where(~line.rlike(kind.pattern)).select("file_path", line).union(repeated_headers),
+            good=parsed.where(F.isnotnull("record")).select("file_path", "record.*"),
+            bad=faults.where(line != kind.header).select("file_path", line).union(repeated_headers),
         )
 
     def report(self) -> DataFrame:
@@ -132,19 +175,18 @@ class Delivery:
         }
         # Lines are counted by shape, because which shape is right is known only once the header is.
         shapes = (
-            _with_position(self._lines("*.csv"))
-            .withColumn("kind", _kind_of(F.col("file")))
+            self._lines(self.files)
             .withColumns(shape)
-            .groupBy("file", "kind", *shape)
+            .groupBy("file", "file_path", "kind", "header_ok", *shape)
             .agg(F.count_if(line != "").alias("lines"), F.min(F.struct("position", line)).alias("first"))
             .withColumn("header", F.min("first").over(Window.partitionBy("file")))
         )
         header = F.col("header.line_text")
-        header_ok = _under_own_schema(lambda kind: header == kind.header)
+        header_ok = F.col("header_ok")
         column_count = F.regexp_count(header, F.lit(",")) + 1
         records = F.col("lines") - ((F.col("first") == F.col("header")) & (header != "")).cast("long")
         well_formed = F.col("fields").eqNullSafe(column_count)
-        files = shapes.groupBy(self.file_path(F.col("file")).alias("file_path"), "kind").agg(
+        files = shapes.groupBy("file_path", "kind").agg(
             F.max(column_count).alias("column_count"),
             F.sum(records).alias("record_count"),
             F.bool_and(header_ok).alias("header_ok"),
@@ -153,28 +195,25 @@ class Delivery:
         )
         return files.withColumn("passed", F.expr("header_ok AND malformed_count = 0 AND mistyped_count = 0"))
 
-    def file_path(self, uri: Column) -> Column:
-        """A file's path below the root."""
-        root = re.sub(_SCHEME_AND_HOST, "", Location(self.spark, self.root).qualified()).rstrip("/")
-        return F.substr(percent_decode(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), F.lit(len(root) + 2))
+    def reported_path(self, path: str) -> str:
+        """What the file at ``path`` below the root is called in results."""
+        return path
 
-    def _lines(self, name_pattern: str) -> DataFrame:
-        text = self.spark.read.text(self.root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        return text.selectExpr(
+    def _lines(self, files: list[DeliveredFile]) -> DataFrame:
+        """The lines of some files, with their ``position`` and what is known about their file."""
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.location) for file in files]
+        text = self.spark.read.text(literal_paths).selectExpr(
             "_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value AS line_text"
         )
-
-    def _headed_files(self, lines: DataFrame, kind: FileKind) -> DataFrame:
-        """The files of a kind whose first line is its header, and how many such ``headers`` each holds."""
-        header_position = F.when(F.col("line_text") == kind.header, F.col("position"))
-        is_headed = F.min(header_position) == F.min("position")
-        return (
-            _with_position(lines)
-            .groupBy("file")
-            .agg(is_headed.alias("is_headed"), F.count(header_position).alias("headers"))
-            .where(F.col("is_headed") & (_kind_of(F.col("file")) == kind.name))
-            .select("file", self.file_path(F.col("file")).alias("file_path"), "headers")
-        )
+        # One row per file tells how Spark spells its address.
+        addresses = self.spark.read.format("binaryFile").load(literal_paths).select("_metadata.file_path").toDF("file")
+        addresses = addresses.withColumn("location", percent_decode(F.regexp_replace("file", _SCHEME_AND_HOST, "")))
+        known = self.spark.createDataFrame(pa.Table.from_pylist(list(map(vars, files)), _FILES_SCHEMA))
+        known = known.withColumn("location", F.regexp_replace("location", _SCHEME_AND_HOST, ""))
+        known = addresses.join(known, "location").drop("location")
+        lines = look_up(_with_position(text), known, "file", at_most=len(files) * _ROWS_PER_PATH)
+        unknown = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "file"))
+        return lines.withColumn("file_path", F.coalesce("file_path", unknown))
 
 
 def _with_position(lines: DataFrame) -> DataFrame:
@@ -183,11 +222,6 @@ def _with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", position)
 
 
-def _kind_of(uri: Column) -> Column:
-    name = F.lower(F.substring_index(uri, "/", -1))
-    return F.coalesce(*[F.when(name.contains(kind.name), kind.name) for kind in FILE_KINDS], F.lit(OTHER_KIND))
-
-
 def _under_own_schema(check: Callable[[FileKind], Column]) -> Column:
     """Apply a check for the schema of the row's ``kind``. Other files have no schema and pass."""
     return F.coalesce(*[F.when(F.col("kind") == kind.name, check(kind)) for kind in FILE_KINDS], F.lit(True))

@@ -5,14 +5,13 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.text import percent_decode
 from tastegrid.sources.delivery import Delivery
 from tastegrid.sources.files import Location
 from tastegrid.sources.workspace import Workspace
@@ -21,14 +20,18 @@ VOLUME_LINES = 1_000_000
 
 _EMPTY_NAME = "%00"
 
+# An escaped name that grows longer than this goes on one folder down, after a mark that escaping never leaves.
+_MAX_NAME = 200
+_CONTINUED = "/+"
+
 
 @dataclass(frozen=True)
 class RestoredDelivery(Delivery):
     """A delivery under ``volume-<n>/<escaped path>``, which reports its files by their archived paths."""
 
-    def file_path(self, uri: Column) -> Column:
+    def reported_path(self, path: str) -> str:
         """The path under which a file was archived."""
-        return percent_decode(F.regexp_replace(super().file_path(uri), f"^[^/]*/|{_EMPTY_NAME}", ""))
+        return unquote(re.sub(f"^[^/]*/|{_EMPTY_NAME}|{re.escape(_CONTINUED)}", "", path))
 
 
 def restore_delivery(lines: DataFrame, workspace: Workspace, volume_lines: int = VOLUME_LINES) -> Delivery:
@@ -55,7 +58,7 @@ def restore_delivery(lines: DataFrame, workspace: Workspace, volume_lines: int =
 def _write_part(root: str, part: pa.Table) -> pa.Table:
     """Write one volume of one file. It gets its name only when whole, so a retried task does no harm."""
     file_system, base = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe="/:@"))
-    *folders, name = map(_escape, part["file_path"][0].as_py().split("/"))
+    *folders, name = "/".join(map(_escape, part["file_path"][0].as_py().split("/"))).split("/")
     folder = "/".join([base, f"volume-{part['volume'][0].as_py()}", *folders])
     draft = f"{folder}/_{uuid.uuid4()}"
     file_system.create_dir(folder)
@@ -68,4 +71,6 @@ def _write_part(root: str, part: pa.Table) -> pa.Table:
 def _escape(name: str) -> str:
     """A name that stays inside its folder, suits every file system and is not taken for a hidden file."""
     escaped = quote(name, safe="") or _EMPTY_NAME
-    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
+    escaped = f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
+    ends = range(len(escaped), 0, -_MAX_NAME)
+    return _CONTINUED.join(escaped[max(end - _MAX_NAME, 0) : end] for end in reversed(ends))

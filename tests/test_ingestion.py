@@ -32,6 +32,24 @@ def test_a_real_folder_tree_with_windows_line_ends(spark, tmp_path):
     assert records.bad.isEmpty()
 
 
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
+    paths = ["a/ratings.csv", "a/_ratings.csv", "_late/ratings.csv", ".x/.ratings.csv", "day=1/[1] {ratings}*%20.csv"]
+    delivery = deliver(spark, tmp_path, dict.fromkeys(paths, [RATINGS_HEADER, "1,2,3,4"]))
+    assert sorted(line.file_path for line in delivery.records(RATINGS_FILES).good.collect()) == sorted(paths)
+    assert sorted(line.file_path for line in delivery.report().where("passed").collect()) == sorted(paths)
+    with pytest.raises(ValueError, match="a/_ratings.csv"):
+        Delivery(spark, str(tmp_path), max_copied_bytes=10).report()
+
+
+def test_a_byte_order_mark_spoils_a_header_and_a_long_name_does_not(spark, tmp_path):
+    long_name = "評" * 80 + "ratings.csv"
+    files = {long_name: [RATINGS_HEADER, "1,2,3,4"], "marked_ratings.csv": ["\ufeff" + RATINGS_HEADER, "5,6,3,4"]}
+    data_dir = write_tables(tmp_path, csv_lines=as_lines(files))
+    assert ingestion.ingest_ratings_files(spark, data_dir).collect() == [(long_name, 1, 2, 3.0, 4)]
+    report = ingestion.validate_dataset(spark, data_dir).select("file_path", "header_ok", "passed")
+    assert sorted(report.collect()) == [("marked_ratings.csv", False, False), (long_name, True, True)]
+
+
 def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path):
     lines = [RATINGS_HEADER if n % 3 == 0 else f"{n},1,1,1" for n in range(300)]
     delivery = deliver(spark, tmp_path, {"ratings.csv": lines, "headless_ratings.csv": lines[1:]})
