@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -56,6 +59,17 @@ def unpack_rows(column: ArrowColumn, dtype: type) -> np.ndarray:
     return np.frombuffer(rows.buffers()[2][offsets[0] : offsets[-1]], dtype).reshape(len(rows), -1)
 
 
+def consecutive_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with the same whole number ``key``, as that number and its batches."""
+
+    def uniform_parts() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cuts = [0, *(np.flatnonzero(np.diff(numbers(batch[key]))) + 1), len(batch)]
+            yield from (batch[start:end] for start, end in pairwise(cuts))
+
+    return groupby(uniform_parts(), lambda part: part[key][0].as_py())
+
+
 def contiguous(column: ArrowColumn) -> pa.Array:
     """A column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

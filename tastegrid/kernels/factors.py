@@ -2,8 +2,9 @@
 
 Given the movie parameters, a user's bias and factors have a closed form, so they are solved afresh in
 every pass and never stored. For each movie the block then reports its share of a numerator and a
-denominator. Their sums over all blocks give the next parameters: a gradient step whose length is
-limited by a bound on the curvature, so that it stays stable however popular the movie is.
+denominator. Their sums over all blocks give the next parameters: the exact bias, and for the explicit
+and implicit factors a gradient step of length ``1 / (1 / step + curvature)``. That is the chosen step
+for a movie with few ratings, and stays stable however popular a movie is.
 """
 
 from __future__ import annotations
@@ -16,20 +17,19 @@ import pyarrow as pa
 from tastegrid.kernels.arrow import from_matrix
 from tastegrid.kernels.blocks import Block, Inbox, message, seeded_noise
 
-PRECISION = np.float32
+PRECISION = np.float64
 
 # A gradient step is stable up to twice the inverse curvature.
 _STEP_ALLOWANCE = 2
 
-_LEAST_PENALTY_SHARE = 1e-6
-
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit. ``learning_rate`` is that of the implicit factors, and None leaves them out."""
+    """One model to fit. Without a ``learning_rate`` it has no implicit factors, and only curvature limits a step."""
 
     n_factors: int
     learning_rate: float | None
+    epochs_per_sweep: float
     regularisation: float
     bias_regularisation: float
     initial_spread: float
@@ -38,6 +38,11 @@ class Fit:
     global_mean: float
     held_out_fold: int | None = None
 
+    @property
+    def inertia(self) -> float:
+        """The inverse of the step that a sweep takes."""
+        return 0.0 if self.learning_rate is None else 1 / (self.learning_rate * self.epochs_per_sweep)
+
     def train_cells(self, block: Block) -> Block:
         """The cells of a block that this fit may learn from."""
         return block if self.held_out_fold is None else block.where(block.fold != self.held_out_fold)
@@ -47,17 +52,19 @@ class MovieSide:
     """The parameters of a block's movies: from the summed shares of the last pass, or initial ones."""
 
     def __init__(self, fit: Fit, ids: np.ndarray, totals: np.ndarray | None):
-        self.implicit_factors = np.zeros((len(ids), fit.n_factors), dtype=PRECISION)
+        self.factors = fit.initial_spread * seeded_noise(ids, fit.n_factors, fit.seed)
+        self.implicit_factors = np.zeros_like(self.factors)
+        self.count = self.bias = np.zeros(len(ids))
         if totals is None:
-            self.count = self.bias = np.zeros(len(ids), dtype=PRECISION)
-            self.factors = (fit.initial_spread * seeded_noise(ids, fit.n_factors, fit.seed)).astype(PRECISION)
             return
-        bias, explicit, implicit = np.split(totals, [2, 3 + fit.n_factors], axis=1)
+        bias, carried, explicit, implicit = np.split(totals, [2, 3, 4 + fit.n_factors], axis=1)
         self.count = bias[:, 0]
         self.bias = bias[:, 1] / (self.count + fit.bias_regularisation)
-        self.factors = explicit[:, 1:] / (explicit[:, :1] + fit.regularisation)
+        # In the first pass no block knew its part of a movie, so none carried the initial factors along.
+        start, resistance = (1 - carried) * fit.inertia * self.factors, fit.regularisation + fit.inertia
+        self.factors = (explicit[:, 1:] + start) / (explicit[:, :1] + resistance)
         if fit.learning_rate is not None:
-            self.implicit_factors = implicit[:, 1:] / (implicit[:, :1] + fit.regularisation + 1 / fit.learning_rate)
+            self.implicit_factors = implicit[:, 1:] / (implicit[:, :1] + resistance)
 
 
 class UserProblems:
@@ -68,12 +75,12 @@ class UserProblems:
 
     def __init__(self, fit: Fit, train: Block, movies: MovieSide):
         self._train = train
-        self._scale = (1 / np.sqrt([fit.bias_regularisation] + [fit.regularisation] * fit.n_factors)).astype(PRECISION)
+        self._scale = 1 / np.sqrt([fit.bias_regularisation] + [fit.regularisation] * fit.n_factors)
         self._inputs = np.insert(movies.factors, 0, 1, axis=1) * self._scale
-        self._excess = (train.rating - fit.global_mean - movies.bias[train.movie]).astype(PRECISION)
+        self._excess = train.rating - fit.global_mean - movies.bias[train.movie]
 
         #: Per user: their number of movies, those movies' summed squared lengths, and their summed implicit factors.
-        self.history = np.zeros((len(train.user_ids), 2 + fit.n_factors), dtype=PRECISION)
+        self.history = np.zeros((len(train.user_ids), 2 + fit.n_factors))
         self.history[:, 0] = train.per_user.counts
         if fit.learning_rate is not None:
             self.history[:, 1:] = train.per_user(np.c_[_squared_lengths(movies.factors), movies.implicit_factors])
@@ -81,7 +88,7 @@ class UserProblems:
     def split_user_shares(self) -> np.ndarray:
         """The block's share of each split user's history and normal equations."""
         users, unknowns = np.flatnonzero(self._train.user_is_split), len(self._scale)
-        equations = np.zeros((len(users), unknowns * (unknowns + 1)), dtype=PRECISION)
+        equations = np.zeros((len(users), unknowns * (unknowns + 1)))
         for line, user in zip(equations, users):
             own = self._train.user == user
             design = self._inputs[self._train.movie[own]]
@@ -130,20 +137,21 @@ class Parameters:
         count = train.per_movie.counts
 
         def total(per_cell: np.ndarray) -> np.ndarray:
-            return np.bincount(train.movie, per_cell, len(count))[:, None].astype(PRECISION)
+            return np.bincount(train.movie, per_cell, len(count))[:, None]
 
-        shares = [count[:, None], total(error + movies.bias[train.movie])]
+        part = np.divide(count, movies.count, out=np.zeros(len(count)), where=movies.count > 0)[:, None]
+        inertia = part * fit.inertia
+        shares = [count[:, None], total(error + movies.bias[train.movie]), part]
         curvature = total(_squared_lengths(self.taste)[train.user]) / _STEP_ALLOWANCE
-        shares += [curvature, curvature * movies.factors + train.per_movie(self.taste, error)]
+        shares += [curvature, (curvature + inertia) * movies.factors + train.per_movie(self.taste, error)]
         if fit.learning_rate is not None:
             rated, evidence = self._history[:, :1], self._history[:, 1]
             # At a user's optimum the pull on the implicit factors equals the pull of the penalty on their own.
             gradient = train.per_movie(fit.regularisation * self.user_factors / np.sqrt(np.maximum(rated, 1)))
             stiffness = fit.regularisation * evidence / (fit.regularisation + evidence)
             curvature = total(stiffness[train.user]) / _STEP_ALLOWANCE
-            inertia = (count / np.maximum(movies.count, 1) / fit.learning_rate)[:, None].astype(PRECISION)
             shares += [curvature, (curvature + inertia) * movies.implicit_factors + gradient]
-        return np.concatenate(shares, axis=1, dtype=PRECISION)
+        return np.concatenate(shares, axis=1)
 
 
 def share_split_users(fit: Fit, block: Block, inbox: Inbox) -> pa.Table:
@@ -191,9 +199,7 @@ def _ridge(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _solve_penalised(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The penalty is 1, or more where an enormous cell would make 1 vanish in rounding and the system singular."""
-    penalty = np.maximum(_LEAST_PENALTY_SHARE * np.linalg.trace(gram), 1)
-    return np.linalg.solve(gram + penalty[:, None, None] * np.eye(gram.shape[-1], dtype=PRECISION), targets)
+    return np.linalg.solve(gram + np.eye(gram.shape[-1]), targets)
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:

@@ -33,6 +33,11 @@ class Model(ABC):
     def transform(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to every row of ``pairs``."""
 
+    @property
+    def tag(self) -> str:
+        """The name of the model's kind."""
+        return type(self).__name__
+
     def save(self, workspace: Workspace, name: str = "model") -> None:
         """Store the tables as Parquet and the rest as JSON. Readers see either the whole model or the last one."""
         parts = {field.name: getattr(self, field.name) for field in dataclasses.fields(self)}
@@ -51,7 +56,7 @@ class Model(ABC):
             ]
             run_together(workspace.spark, *writes)
 
-        workspace.commit(name, write, model=type(self).__name__, values=plain)
+        workspace.commit(name, write, model=type(self).__name__, tag=self.tag, values=plain)
 
     @classmethod
     def load(cls, workspace: Workspace, name: str = "model") -> Self:

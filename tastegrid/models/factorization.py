@@ -8,7 +8,7 @@ factors and, under SVD++, the implicit factors of the ``k`` movies they rated, s
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,20 +31,23 @@ _ERROR_COLUMNS = "squared_error double, absolute_error double"
 class Factorization:
     """Alternates exact user solutions with movie steps.
 
-    With a ``learning_rate`` the model is SVD++, and that is the rate of its implicit factors' gradient steps.
+    With a ``learning_rate`` the model is SVD++, and the movies' factors and implicit factors follow their
+    gradient at that rate, for ``epochs_per_sweep`` epochs between two user solutions. The default penalties
+    come from cross-validation on train cells; ``tune_factor_penalties`` repeats that for other data.
     """
 
     n_factors: int = 10
     learning_rate: float | None = None
     sweeps: int = 8
+    epochs_per_sweep: float = 5.0
     regularisation: float = 6.0
-    bias_regularisation: float = 4.0
+    bias_regularisation: float = 2.0
     initial_spread: float = 0.1
     seed: int = DEFAULT_SEED
     prediction_range: tuple[float, float] = PREDICTION_RANGE
 
     def __post_init__(self):
-        rates = [] if self.learning_rate is None else [self.learning_rate]
+        rates = [] if self.learning_rate is None else [self.learning_rate, self.epochs_per_sweep]
         if min(self.n_factors, self.sweeps, self.regularisation, self.bias_regularisation, *rates) <= 0:
             raise ValueError(f"Factor count, sweeps, penalties and learning rate must be positive: {self}")
 
@@ -86,7 +89,12 @@ class FactorModel(Model):
         implicit = rated.groupBy("user_id").agg(F.array(*additions).alias("implicit"))
         taste = F.array(*[F.col("factors")[index] + F.zeroifnull(F.col("implicit")[index]) for index in range(size)])
         users = users.join(implicit, "user_id", "left").select("user_id", "bias", "factors", taste.alias("taste"))
-        return cls(Factorization(n_factors=size), global_mean, users, movies)
+        return cls(replace(SVDPP, n_factors=size), global_mean, users, movies)
+
+    @property
+    def tag(self) -> str:
+        """The name of the model's kind."""
+        return "biased_mf" if self.settings.learning_rate is None else "svdpp"
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``score``, ``prediction``, ``user_known`` and ``movie_known``.

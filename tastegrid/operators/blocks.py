@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastegrid.functions.hashing import block_of, every_block
+from tastegrid.kernels.arrow import consecutive_groups
 from tastegrid.kernels.blocks import Block, Inbox, sum_and_reply
 from tastegrid.operators.joins import look_up, one_task_each
 from tastegrid.session import block_count, materialize, parallelism
@@ -96,19 +98,36 @@ class BlockPasses:
         return self._sum_and_reply(self.apply(step, replies, "id bigint, vector binary"))
 
     def _run(self, step: Step, replies: DataFrame | None, schema: str) -> DataFrame:
+        """A task gets a block's cells once and works through its computations one after the other.
+
+        Only when there are too few blocks to keep the cluster busy are those shared among several *lanes*.
+        """
         count, settings, precision = self.blocks.count, self.settings, self.precision
-        schema = f"{schema}, sender bigint"
-
-        def run_slot(own: pa.Table, received: pa.Table | None) -> pa.Table:
-            slot, block = own["slot"][0].as_py(), Block.from_bytes(own["cells"][0].as_py())
-            result = step(settings[slot // count], block, Inbox(block, received, precision))
-            return result.append_column("sender", pa.array(np.full(result.num_rows, slot)))
-
-        copies = self.blocks.packed.withColumn("computation", every_block(len(settings)))
-        slots = self._by_slot(copies.withColumn("slot", F.col("computation").cast("long") * count + F.col("block")))
-        if replies is None:
-            return slots.applyInArrow(lambda own: run_slot(own, None), schema)
-        return slots.cogroup(self._by_slot(replies)).applyInArrow(run_slot, schema)
+        lanes = min(len(settings), block_count(parallelism(self.blocks.packed.sparkSession), count))
+        result_type = StructType.fromDDL(f"{schema}, sender bigint")
+        names = result_type.names
+
+        def run_lane(task: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mail = ((slot, pa.Table.from_batches(parts)) for slot, parts in consecutive_groups(rows, "slot"))
+            block = Block.from_bytes(next(mail)[1]["cells"][0].as_py())
+            addressee, received = next(mail, (None, None))
+            for slot in range(task, count * len(settings), count * lanes):
+                inbox = Inbox(block, received if slot == addressee else None, precision)
+                result = step(settings[slot // count], block, inbox)
+                yield from result.append_column("sender", [np.full(result.num_rows, slot)]).select(names).to_batches()
+                if slot == addressee:
+                    addressee, received = next(mail, (None, None))
+
+        def run_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for task, rows in consecutive_groups(batches, "task"):
+                yield from run_lane(task, rows)
+
+        # The cells get a negative slot of their task, so that they sort ahead of its replies.
+        rows = self.blocks.packed.withColumn("lane", every_block(lanes))
+        rows = rows.select(((F.col("lane") - lanes).cast("long") * count + F.col("block")).alias("slot"), "cells")
+        rows = rows if replies is None else rows.unionByName(replies, allowMissingColumns=True)
+        rows = one_task_each(rows, F.pmod("slot", count * lanes), count * lanes)
+        return rows.sortWithinPartitions("task", "slot").mapInArrow(run_lanes, result_type)
 
     def _sum_and_reply(self, messages: DataFrame) -> DataFrame:
         count, precision = self.blocks.count, self.precision
