@@ -29,6 +29,8 @@ class Measure(ABC):
     zero = 0.0
     #: How many scores a pair gets.
     variants = 1
+    #: What a score is multiplied by when the two rows change places.
+    mirror_sign = 1
 
     @abstractmethod
     def terms(self, first: Values, second: Values) -> list[Values]:
@@ -57,24 +59,6 @@ class Cosine(DotProduct):
         return [_smaller(sums[0], 1.0)]
 
 
-@dataclass(frozen=True)
-class SampledCosine(Measure):
-    """The unbiased cosine of unit rows whose entries ``w`` were kept with chance ``sample_size * w**2``.
-
-    All rows must have used the same random number for an entry, so that the smaller of two chances
-    is the chance that both were kept (Daliri et al., "Sampling Methods for Inner Product Sketching").
-    """
-
-    sample_size: int
-
-    def terms(self, first: Values, second: Values) -> list[Values]:
-        chance = _smaller(self.sample_size * _smaller(first * first, second * second), 1.0)
-        return [_ratio(first * second, chance)]
-
-    def scores(self, support: Values, sums: list[Values]) -> list[Values]:
-        return [_smaller(sums[0], 1.0)]
-
-
 @dataclass(frozen=True)
 class ShrunkCorrelation(Measure):
     """The correlation of residuals over the shared entries, pulled towards 0 when there are few.
@@ -104,6 +88,8 @@ class ShrunkCorrelation(Measure):
 class MeanDifference(Measure):
     """By how much the first row exceeds the second on their shared entries, on average."""
 
+    mirror_sign = -1
+
     def terms(self, first: Values, second: Values) -> list[Values]:
         return [first - second]
 

@@ -8,6 +8,7 @@ probe rows small enough to stay in cache.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,22 @@ _RUN_MATCHES = 200_000
 _SCRATCH_SLOTS = 1 << 24
 
 
+def hub_field(place: int) -> str:
+    """The field of an entry that holds its row's value in one of the hubs."""
+    return f"hub_value_{place}"
+
+
 class Entries:
     """One side of a tile. Rows are numbered in the order of their ids."""
 
-    def __init__(self, lists: ArrowColumn):
+    def __init__(self, lists: ArrowColumn, hub_count: int):
         self._fields, self.per_column = flatten(lists)
         self.ids, self._first, self.row = np.unique(self.field("row"), return_index=True, return_inverse=True)
         self.value = self.field("value")
         self.rated = ~np.isnan(self.value)
         self.weight = np.nan_to_num(self.value * self.field("scale"))
-        self.hub_value = self.row_field("hub_value")
+        hub_values = [self.row_field(hub_field(place)) for place in range(hub_count)]
+        self.hub_value = np.reshape(hub_values, (hub_count, len(self.ids)))
         self.rated_hub = ~np.isnan(self.hub_value)
         self.hub_weight = np.nan_to_num(self.hub_value * self.row_field("scale"))
 
@@ -38,32 +45,38 @@ class Entries:
         """A value per entry; null becomes NaN."""
         return numbers(self._fields.field(name))
 
-    def row_field(self, name: str) -> np.ndarray:
+    def row_field(self, name: str, rows: slice = slice(None)) -> np.ndarray:
         """A value per row, from a field that all of a row's entries repeat."""
-        return self.field(name)[self._first]
+        return self.field(name)[self._first[rows]]
 
 
 class Tile:
     """Both sides of a tile, indexed for the comparison."""
 
-    def __init__(self, table: pa.Table, measure: Measure, hub: int | None):
+    def __init__(self, table: pa.Table, measure: Measure, hubs: list[int]):
         # A fixed column order makes every sum repeatable, and equal for both directions of a pair.
         table = table.sort_by("column")
-        self.measure, self.hub = measure, hub
-        self.probes = probes = Entries(table["probes"])
-        self.candidates = candidates = Entries(table["candidates"])
+        self.measure, self.hubs = measure, hubs
+        sides = {(table[f"{side}_heavy"][0], table[f"{side}_block"][0]) for side in ("probe", "candidate")}
+        self.is_off_diagonal = len(sides) > 1
+        self.probes = probes = Entries(table["probes"], len(hubs))
+        self.candidates = candidates = Entries(table["candidates"], len(hubs))
 
-        # Per probe row: the length of its list, and its own number among the candidates.
-        self.depth = probes.row_field("depth")
+        # Per probe row: its own number among the candidates.
         self.itself = np.where(np.isin(probes.ids, candidates.ids), np.searchsorted(candidates.ids, probes.ids), -1)
 
         # Per probe entry: its column, and where that column's candidate entries lie.
         self.wanted = probes.field("wanted")
         self.column = np.repeat(numbers(table["column"]), probes.per_column)
-        self.on_hub = self.column == hub
+        self.on_hub = np.isin(self.column, hubs)
         self.match_start = np.repeat(segment_starts(candidates.per_column), probes.per_column)
         self.match_count = np.repeat(candidates.per_column, probes.per_column)
 
+    @cached_property
+    def depth(self) -> np.ndarray:
+        """The length of each probe row's list."""
+        return self.probes.row_field("depth")
+
     def runs(self) -> Iterator[Run]:
         """Compare all probe rows, a few at a time."""
         row, width = self.probes.row, len(self.candidates.ids)
@@ -98,12 +111,12 @@ class Run:
         """Whether a pair is one of two different rows."""
         return self.other != self._per_pair(self.tile.itself)
 
-    def best_pairs(self, score: np.ndarray, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def best_pairs(self, score: np.ndarray, eligible: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, ...]:
         """The probe rows that have ``eligible`` pairs, the lengths of their lists, and the listed pairs."""
         pairs = np.flatnonzero(eligible)
         per_row = np.add.reduceat(eligible, segment_starts(self._pairs_per_row), dtype=np.intp)
         costs = ranking_costs(score, self.other).take(pairs)
-        rows, lengths, picks = cheapest_per_segment(costs, per_row, self.tile.depth[self.rows])
+        rows, lengths, picks = cheapest_per_segment(costs, per_row, depth)
         return rows + self.rows.start, lengths, pairs[picks]
 
     def lines(self, lengths: np.ndarray, pairs: np.ndarray, score: np.ndarray, **details: np.ndarray) -> pa.Array:
@@ -141,9 +154,10 @@ class Run:
         own_weight = np.repeat(probes.weight[self.entries], self.match_count)
         terms = tile.measure.terms(own_weight, candidates.weight.take(self.matched))
         totals = [np.bincount(bins, term, pair_count)[:pair_count] for term in (None, *terms)]
-        if tile.hub is not None:
-            shared = self._per_pair(probes.rated_hub) & candidates.rated_hub.take(self.other)
-            terms = tile.measure.terms(self._per_pair(probes.hub_weight), candidates.hub_weight.take(self.other))
+        for hub in range(len(tile.hubs)):
+            shared = self._per_pair(probes.rated_hub[hub]) & candidates.rated_hub[hub].take(self.other)
+            other_weight = candidates.hub_weight[hub].take(self.other)
+            terms = tile.measure.terms(self._per_pair(probes.hub_weight[hub]), other_weight)
             totals[0] += shared
             for total, term in zip(totals[1:], terms):
                 total += term * shared
@@ -153,18 +167,25 @@ class Run:
         return np.repeat(per_row[self.rows], self._pairs_per_row)
 
 
-def list_pairs(run: Run, ascending: bool, min_score: float) -> Iterator[dict]:
-    """Every pair with enough support and score; with ``ascending`` only from the lower id to the higher."""
-    pairs = np.flatnonzero((run.support >= run.tile.measure.min_support) & (run.scores[0] >= min_score))
-    row, other = run.tile.probes.ids[run.probe[pairs]], run.tile.candidates.ids[run.other[pairs]]
-    columns = {"row": row, "other": other, "support": run.support[pairs], "score": run.scores[0][pairs]}
-    yield {name: values[row < other] for name, values in columns.items()} if ascending else columns
+def list_pairs(run: Run, ascending: bool, min_score: float, one_triangle: bool) -> Iterator[dict]:
+    """Every pair with enough support and score; with ``ascending`` only from the lower id to the higher.
+
+    With ``one_triangle``, a tile of two different blocks stands for its mirror image too and turns its pairs round.
+    """
+    tile, score = run.tile, run.scores[0]
+    row, other = tile.probes.ids[run.probe], tile.candidates.ids[run.other]
+    if one_triangle and tile.is_off_diagonal:
+        score = np.where(row < other, score, tile.measure.mirror_sign * score)
+        row, other = np.minimum(row, other), np.maximum(row, other)
+    kept = (run.support >= tile.measure.min_support) & (score >= min_score) & (row < other if ascending else True)
+    yield {"row": row[kept], "other": other[kept], "support": run.support[kept], "score": score[kept]}
 
 
 def list_nearest(run: Run, include_self: bool) -> Iterator[dict]:
     """Each probe row's best candidates among those with a positive score."""
     score = run.scores[0]
-    rows, lengths, pairs = run.best_pairs(score, (score > run.tile.measure.zero) & (include_self or run.is_distinct()))
+    eligible = (score > run.tile.measure.zero) & (include_self or run.is_distinct())
+    rows, lengths, pairs = run.best_pairs(score, eligible, run.tile.depth[run.rows])
     lines = run.lines(lengths, pairs, score, support=run.support[pairs])
     yield {"row": run.tile.probes.ids[rows], "depth": run.tile.depth[rows], "lines": lines}
 
@@ -191,15 +212,16 @@ def list_nearest_in_column(run: Run, limit: int, min_score: float) -> Iterator[d
             "lines": run.lines(lengths, pairs[picks], score, value=candidates.value[run.matched[matches[picks]]]),
         }
 
-        if tile.hub is not None:
-            # The hub's own list is trimmed, so its raters are sought among all of a row's pairs.
-            rows, lengths, pairs = run.best_pairs(score, eligible & candidates.rated_hub.take(run.other))
+        for hub, column in enumerate(tile.hubs):
+            # A hub's own list is trimmed, so its raters are sought among all of a row's pairs.
+            depth = limit * (probes.row_field("hubs_wanted", run.rows) >> hub & 1)
+            rows, lengths, pairs = run.best_pairs(score, eligible & candidates.rated_hub[hub].take(run.other), depth)
             yield {
                 "row": probes.ids[rows],
-                "column": np.full(len(rows), tile.hub, dtype=np.int64),
+                "column": np.full(len(rows), column, dtype=np.int64),
                 "variant": np.full(len(rows), variant, dtype=np.int32),
-                "rated": probes.rated_hub[rows],
-                "lines": run.lines(lengths, pairs, score, value=candidates.hub_value[run.other[pairs]]),
+                "rated": probes.rated_hub[hub, rows],
+                "lines": run.lines(lengths, pairs, score, value=candidates.hub_value[hub, run.other[pairs]]),
             }
 
 

@@ -79,13 +79,19 @@ def merge_ranked_lists(lists: DataFrame, parts: int, limit: int) -> DataFrame:
     if parts > 1 and limit > _GROUP_LIMIT:
         lines = lists.select(*keys, F.inline("lines"))
         return top_per_group(lines, keys, lines.columns[len(keys) :], limit)
+    lines = merge_lists(lists, parts, limit).select(*keys, F.posexplode("lines").alias("_place", "_line"))
+    return lines.select(*keys, "_line.*", (F.col("_place") + 1).alias("rank"))
+
+
+def merge_lists(lists: DataFrame, parts: int, limit: int) -> DataFrame:
+    """Like :func:`merge_ranked_lists`, but each key keeps its ``lines`` as one array."""
+    keys = [name for name in lists.columns if name != "lines"]
     while parts > 1:
-        parts = block_count(parts, HEAP_ROWS // limit)
+        parts = block_count(parts, max(HEAP_ROWS // limit, 2))
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("lines"))), 1, limit)
-        part = block_of(parts, F.col("lines")[0]).alias("_part")
-        lists = lists.groupBy(*keys, part).agg(merged.alias("lines"))
-    lines = lists.select(*keys, F.posexplode("lines").alias("_place", "_line"))
-    return lines.select(*keys, "_line.*", (F.col("_place") + 1).alias("rank"))
+        part = [block_of(parts, F.col("lines")[0])] if parts > 1 else []
+        lists = lists.groupBy(*keys, *part).agg(merged.alias("lines")).select(*keys, "lines")
+    return lists
 
 
 def count_off(frame: DataFrame, count: Column, name: str) -> DataFrame:

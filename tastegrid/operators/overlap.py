@@ -7,9 +7,9 @@ both use. A task then adds up its tile's products and hands on only what was ask
 
 Two kinds of hot key get their own treatment, and neither changes the result:
 
-* The *hub* is a column so popular that it links almost every pair of rows. Its value travels with each
-  row instead, and is added to the pairs that other columns bring together. Of the pairs that share
-  nothing else, only those with one of the hub's few leading rows can reach a list of nearest rows.
+* A *hub* is a column so popular that it links a large share of all pairs of rows. The hubs' values travel
+  with each row instead, and are added to the pairs that other columns bring together. Of the pairs that
+  share nothing else, only those with one of a few leading rows can reach a list of nearest rows.
 * A *heavy* row is too long to share a block. It forms its own, and a tile receives only the part that
   the other block needs. Two heavy rows are compared by a split join with partial aggregation.
 """
@@ -31,7 +31,7 @@ from tastegrid.functions.measures import Cosine, Measure
 from tastegrid.functions.scores import RANK_RESOLUTION, rank_value
 from tastegrid.kernels import overlap as kernel
 from tastegrid.operators.joins import look_up, one_task_each, spread_join
-from tastegrid.operators.ordering import HEAP_ROWS, merge_ranked_lists, top_per_group
+from tastegrid.operators.ordering import HEAP_ROWS, merge_lists, merge_ranked_lists, top_per_group
 from tastegrid.session import block_count, materialize, parallelism
 
 _PAIRS = "row bigint, other bigint, support bigint, score double"
@@ -41,7 +41,6 @@ _COLUMN_LISTS = (
     "lines array<struct<cost bigint, other bigint, score double, value double>>"
 )
 _COLUMN_TOTALS = "row bigint, column bigint, score_sum double, score_count bigint"
-_ENTRY_FIELDS = ("row", "value", "scale", "hub_value")
 
 
 @dataclass(frozen=True)
@@ -54,6 +53,10 @@ class Tiling:
     heavy_row_cells: int = 1_000_000
     #: The fullest column is treated as a hub from this many entries on.
     hub_cells: int = 2_000
+    #: Each further hub multiplies the leading rows by about this much, so it has to be that much fuller.
+    hub_growth: int = 10
+    #: The most columns that are treated as hubs.
+    max_hubs: int = 5
     #: Products per tile, on average.
     tile_products: int = 200_000_000
     #: With more candidate blocks than this, the join that copies a column to its tiles is itself split.
@@ -72,7 +75,8 @@ class Overlap:
         self._axis, self._measure, self._tiling = axis, measure, tiling
         self._cells = self._generic(cells, F.col(value).alias("value"))
         self._shape = _measure_shape(self._cells, tiling)
-        self._hub = self._choose_hub()
+        self._hubs = self._choose_hubs()
+        self._hub_values = [kernel.hub_field(place) for place in range(len(self._hubs))]
         self._rows = self._describe_rows()
         self._candidate_blocks = block_count(self._shape.cells, tiling.block_cells)
         self._parts_per_list = self._candidate_blocks + self._shape.heavy_rows
@@ -87,9 +91,11 @@ class Overlap:
         """
         probe_rows = self._rows_in(probes)
         hub_depth = self._hub_depth(0) if self._measure.min_support > 1 else None
-        collect = partial(kernel.list_pairs, ascending=ascending, min_score=min_score)
+        # Among all rows, a tile has the same pairs as its mirror image, so only one of the two is computed.
+        one_triangle = ascending and probes is None
+        collect = partial(kernel.list_pairs, ascending=ascending, min_score=min_score, one_triangle=one_triangle)
         entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": F.lit(0)})
-        found = self._compare(entries, self._rows, hub_depth, collect, _PAIRS)
+        found = self._compare(entries, self._rows, hub_depth, collect, _PAIRS, probes is not None, one_triangle)
         if self._shape.heavy_rows:
             heavy = self._heavy_pairs(probe_rows, self._rows).select(*found.columns)
             heavy = heavy.where((F.col("support") >= self._measure.min_support) & (F.col("score") >= min_score))
@@ -108,7 +114,7 @@ class Overlap:
         depth = F.least("top_n", F.lit(limit)) if "top_n" in probe_rows.columns else F.lit(limit)
         entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": depth})
         collect = partial(kernel.list_nearest, include_self=include_self)
-        lists = self._compare(entries, candidate_rows, self._hub_depth(limit), collect, _ROW_LISTS)
+        lists = self._compare(entries, candidate_rows, self._hub_depth(limit), collect, _ROW_LISTS, probes is not None)
         if self._shape.heavy_rows:
             heavy = self._heavy_pairs(probe_rows, candidate_rows).join(probe_rows.where("heavy"), "row")
             heavy = heavy.where((F.col("score") > self._measure.zero) & (F.lit(include_self) | F.expr("row != other")))
@@ -123,8 +129,14 @@ class Overlap:
         neighbour's ``value``, ``score`` and ``rank`` under one ``variant`` of the measure, and says
         whether the pair itself is ``rated``. Unless ``positive_only``, rows without overlap qualify too.
         """
+        lists = self.lists_in_column(targets, limit, positive_only)
+        lines = lists.select(*lists.drop("lines").columns, F.posexplode("lines"))
+        return self._named(lines.select("*", "col.*", (F.col("pos") + 1).alias("rank")).drop("pos", "col", "cost"))
+
+    def lists_in_column(self, targets: DataFrame, limit: int, positive_only: bool) -> DataFrame:
+        """The same as :meth:`nearest_in_column`, with each pair's ``lines`` in one array, best first."""
         min_score = self._measure.zero if positive_only else -math.inf
-        entries = self._target_entries(targets, limit)
+        entries = self._target_entries(targets)
         collect = partial(kernel.list_nearest_in_column, limit=limit, min_score=min_score)
         lists = self._compare(entries, self._rows, self._hub_depth(limit), collect, _COLUMN_LISTS)
         if self._shape.heavy_rows:
@@ -132,14 +144,14 @@ class Overlap:
             heavy = self._heavy_matches(entries).drop("score").select("*", scores.alias("variant", "score"))
             heavy = heavy.where((F.col("score") > min_score) & F.expr("row != other"))
             lists = lists.union(heavy.select("row", "column", "variant", "rated", _single_line("value")))
-        return self._named(merge_ranked_lists(lists, self._parts_per_list, limit).drop("cost"))
+        return self._named(merge_lists(lists, self._parts_per_list, limit))
 
     def totals_in_column(self, targets: DataFrame) -> DataFrame:
         """For each distinct user-movie pair, the ``score_sum`` and ``score_count`` of the rows in its column.
 
         Only rows that overlap with the pair's own count. Pairs whose user or movie has no cell are left out.
         """
-        entries = self._target_entries(targets, 0)
+        entries = self._target_entries(targets)
         totals = self._compare(entries, self._rows, None, kernel.total_in_column, _COLUMN_TOTALS)
         if self._shape.heavy_rows:
             heavy = self._heavy_matches(entries).where("support > 0")
@@ -158,73 +170,106 @@ class Overlap:
         hub_depth: int | None,
         collect: Callable[[kernel.Run], Iterator[dict]],
         schema: str,
+        few_probes: bool = False,
+        one_triangle: bool = False,
     ) -> DataFrame:
-        """Run ``collect`` on every tile. The hub is trimmed for lists of ``hub_depth``; None leaves it whole."""
-        measure, hub = self._measure, None
-        candidates, products = self._entries(candidate_rows), self._shape.products
-        if hub_depth is not None:
-            hub = self._hub
-            products -= self._shape.fullest.size**2
-            candidates = candidates.where(~self._on_hub())
-            if measure.min_support == 1:
-                candidates = candidates.unionByName(self._hub_leaders(candidate_rows, hub_depth))
+        """Run ``collect`` on every tile. The hubs are trimmed for lists of ``hub_depth``; None leaves them whole."""
+        measure, hubs = self._measure, [] if hub_depth is None else [hub.id for hub in self._hubs]
+        candidates = self._entries(candidate_rows).where(~F.col("column").isin(hubs))
+        if hubs and measure.min_support == 1:
+            candidates = candidates.unionByName(self._hub_leaders(candidate_rows, hub_depth))
 
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in kernel.Tile(pa.Table.from_batches(batches), measure, hub).runs():
+            for run in kernel.Tile(pa.Table.from_batches(batches), measure, hubs).runs():
                 yield from map(pa.record_batch, collect(run))
 
+        blocks = self._block_counts(probes if few_probes else None, hubs, one_triangle)
         tile = ["task", "probe_heavy", "probe_block", "candidate_heavy", "candidate_block"]
-        return self._route(probes, candidates, products).groupBy(*tile).applyInArrow(compare_tile, schema)
-
-    def _route(self, probes: DataFrame, candidates: DataFrame, products: float) -> DataFrame:
+        return self._route(probes, candidates, *blocks, one_triangle).groupBy(*tile).applyInArrow(compare_tile, schema)
+
+    def _block_counts(self, probes: DataFrame | None, hubs: list[int], one_triangle: bool) -> tuple[int, int]:
+        """How many blocks of probes and of candidates it takes. Given ``probes``, only their columns count."""
+        tiling, shape = self._tiling, self._shape
+        probe_cells = candidate_cells = shape.cells
+        products = shape.products - sum(hub.size**2 for hub in self._hubs[: len(hubs)])
+        cores = parallelism(self._cells.sparkSession)
+        if probes is not None and (self._candidate_blocks > 1 or products > cores * tiling.tile_products):
+            sizes = self._cells.where(~F.col("column").isin(hubs)).groupBy("column").agg(F.count("*").alias("size"))
+            touched = probes.groupBy("column").count().join(sizes, "column", "left")
+            loads = F.col("count"), F.col("size"), F.col("count").cast("double") * F.col("size")
+            probe_cells, candidate_cells, products = touched.agg(*[F.zeroifnull(F.sum(load)) for load in loads]).first()
+
+        tiles = block_count(products, tiling.tile_products, at_least=cores * (1 + one_triangle))
+        if one_triangle:
+            side = block_count(shape.cells, tiling.block_cells, at_least=math.sqrt(tiles))
+            return side, side
+        candidate_blocks = block_count(candidate_cells, tiling.block_cells)
+        return block_count(probe_cells, tiling.block_cells, at_least=tiles / candidate_blocks), candidate_blocks
+
+    def _route(
+        self, probes: DataFrame, candidates: DataFrame, probe_blocks: int, candidate_blocks: int, one_triangle: bool
+    ) -> DataFrame:
         """One record per tile and shared column, in the partition of its tile."""
-        tiling, candidate_blocks = self._tiling, self._candidate_blocks
-        tiles = block_count(products, tiling.tile_products, at_least=parallelism(probes.sparkSession))
-        probe_blocks = block_count(tiles, candidate_blocks, at_least=candidate_blocks)
-
-        left = _column_lists(probes, "probe", probe_blocks, *_ENTRY_FIELDS, "wanted", "depth")
-        right = _column_lists(candidates, "candidate", candidate_blocks, *_ENTRY_FIELDS)
-        if self._parts_per_list > tiling.fan_out:
-            routed = spread_join(left, right, "column", ("probe_block", "candidate_block"), tiling.fan_out)
+        fields, fan_out = ("row", "value", "scale", *self._hub_values), self._tiling.fan_out
+        requests = [name for name in ("wanted", "depth", "hubs_wanted") if name in probes.columns]
+        left = _column_lists(probes, "probe", probe_blocks, *fields, *requests)
+        right = _column_lists(candidates, "candidate", candidate_blocks, *fields)
+        if candidate_blocks + self._shape.heavy_rows > fan_out:
+            routed = spread_join(left, right, "column", ("probe_block", "candidate_block"), fan_out)
         else:
             routed = left.join(right.hint("merge"), "column")
         routed = routed.where("NOT (probe_heavy AND candidate_heavy)")
+        if one_triangle:
+            routed = routed.where("NOT probe_heavy AND (candidate_heavy OR probe_block <= candidate_block)")
         task = F.pmod("probe_block", probe_blocks) * candidate_blocks + F.pmod("candidate_block", candidate_blocks)
         return one_task_each(routed, task, probe_blocks * candidate_blocks)
 
-    # The hub
+    # The hubs
 
-    def _choose_hub(self) -> int | None:
-        """The fullest column, if it is large and the measure lets us reason about pairs that share only it."""
-        fullest = self._shape.fullest
-        if fullest is None or fullest.size < self._tiling.hub_cells:
-            return None
-        has_leaders = isinstance(self._measure, Cosine) and fullest.lowest > 0
-        return fullest.id if has_leaders or self._measure.min_support > 1 else None
+    def _choose_hubs(self) -> list[Row]:
+        """The fullest columns, as far as they are large and the measure can reason about pairs that share only them.
 
-    def _on_hub(self) -> Column:
-        return F.col("column").eqNullSafe(self._hub)
+        A cosine of positive values has leading rows for any set of hubs. A measure that needs two shared
+        entries can ignore the pairs of one hub, but not those of two.
+        """
+        tiling, hubs = self._tiling, []
+        for column in self._shape.fullest:
+            has_leaders = isinstance(self._measure, Cosine) and column.lowest > 0
+            is_large = column.size >= tiling.hub_cells * tiling.hub_growth ** len(hubs)
+            if not (is_large and (has_leaders or len(hubs) + 1 < self._measure.min_support)):
+                break
+            hubs.append(column)
+        return hubs
 
     def _hub_depth(self, limit: int) -> int | None:
-        """Trimming the hub pays only while the lists are much shorter than it."""
-        if self._hub is None:
+        """Trimming the hubs pays only while the lists are much shorter than they are."""
+        if not self._hubs:
             return None
-        return limit if self._measure.min_support > 1 or limit < min(self._shape.fullest.size / 2, HEAP_ROWS) else None
+        return limit if self._measure.min_support > 1 or limit < min(self._hubs[0].size / 2, HEAP_ROWS) else None
 
     def _hub_leaders(self, candidate_rows: DataFrame, limit: int) -> DataFrame:
         """The hub entries of all rows that could enter a list of ``limit`` without sharing another column.
 
-        Such a pair's cosine is the product of its two hub weights, so the heaviest weights win, and the
-        lowest ids among those that may round to the same score. A row that did not rate the hub scores 0
-        with all of them, and then the lowest ids win outright. One spare covers the row itself.
+        Among rows whose hub values have the same proportions, such a pair's cosine rises with the row's hub
+        weight. So the heaviest win, and the lowest ids among those that may round to the same score. A row
+        that rated none of their hubs scores 0 with all of them, and then the lowest ids win outright. One
+        spare covers the row itself. Stars come in few proportions, so the leaders do not grow with the rows.
         """
-        weight = F.col("hub_value") * F.col("scale")
-        raters = candidate_rows.where(F.col("hub_value").isNotNull()).withColumn("weight", weight)
-        bar = raters.orderBy(F.desc("weight")).limit(limit + 1).agg(F.min("weight")).scalar()
-        rounding = self._rows.agg(2 / RANK_RESOLUTION / F.min(weight)).scalar()
-        heaviest = top_per_group(raters.where(F.col("weight") >= bar - rounding), ["weight"], ["row"], limit + 1)
-        leaders = heaviest.drop("rank").union(raters.orderBy("row").limit(limit + 1)).distinct().drop("weight")
-        return leaders.withColumns({"column": F.lit(self._hub).cast("long"), "value": F.col("hub_value")})
+        values = F.array(*self._hub_values)
+        largest, smallest = F.array_max(values), F.array_min(values)
+        proportions = F.array(*[F.col(name) / largest for name in self._hub_values])
+        raters = candidate_rows.where(largest.isNotNull())
+        raters = raters.withColumns({"proportions": proportions, "weight": largest * F.col("scale")})
+
+        def first(rows: DataFrame, order: str | Column, *groups: str) -> DataFrame:
+            return top_per_group(rows, ["proportions", *groups], [order], limit + 1).select(*raters.columns)
+
+        bars = first(raters, F.desc("weight")).groupBy("proportions").agg(F.min("weight").alias("bar"))
+        rounding = self._rows.agg(2 / RANK_RESOLUTION / F.min(smallest * F.col("scale")) / F.min(smallest / largest))
+        close = look_up(raters, bars, "proportions", "inner").where(F.col("weight") >= F.col("bar") - rounding.scalar())
+        leaders = first(close, "row", "weight").union(first(raters, "row")).select(*candidate_rows.columns).distinct()
+        entries = F.explode(F.map_from_arrays(F.lit([hub.id for hub in self._hubs]).cast("array<bigint>"), values))
+        return leaders.select("*", entries.alias("column", "value")).where(F.isnotnull("value"))
 
     # Heavy rows
 
@@ -259,9 +304,12 @@ class Overlap:
         rows = self._cells.groupBy("row").agg(
             (F.count("*") > self._tiling.heavy_row_cells).alias("heavy"),
             F.try_divide(F.lit(1.0), length).alias("scale"),
-            F.max(F.when(self._on_hub(), F.col("value"))).alias("hub_value"),
+            *[
+                F.max(F.when(F.col("column") == hub.id, F.col("value"))).alias(name)
+                for hub, name in zip(self._hubs, self._hub_values)
+            ],
         )
-        return materialize(rows) if self._hub is not None or self._shape.heavy_rows else rows
+        return materialize(rows) if self._hubs or self._shape.heavy_rows else rows
 
     def _rows_in(self, ids: DataFrame | None) -> DataFrame:
         return self._rows if ids is None else self._rows.join(ids.withColumnRenamed(self._axis.key, "row"), "row")
@@ -269,16 +317,17 @@ class Overlap:
     def _entries(self, rows: DataFrame) -> DataFrame:
         return look_up(self._cells, rows, "row", "inner", at_most=self._shape.rows)
 
-    def _target_entries(self, targets: DataFrame, limit: int) -> DataFrame:
+    def _target_entries(self, targets: DataFrame) -> DataFrame:
         """The entries of the rows that have a target, and a valueless entry for each unrated target."""
         wanted = self._generic(targets, F.lit(True).alias("wanted"))
-        depths = wanted.groupBy("row").agg(F.max(F.when(self._on_hub(), limit).otherwise(0)).alias("depth"))
+        bits = [F.when(F.col("column") == hub.id, 1 << place) for place, hub in enumerate(self._hubs)]
+        asking = wanted.groupBy("row").agg(F.bit_or(F.coalesce(*bits, F.lit(0))).alias("hubs_wanted"))
         entries = (
             self._cells.unionByName(wanted, allowMissingColumns=True)
             .groupBy("row", "column")
             .agg(F.max("value").alias("value"), (F.count("wanted") > 0).alias("wanted"))
         )
-        return look_up(entries, self._rows.join(depths, "row"), "row", "inner", at_most=self._shape.rows)
+        return look_up(entries, self._rows.join(asking, "row"), "row", "inner", at_most=self._shape.rows)
 
     def _generic(self, frame: DataFrame, extra: Column) -> DataFrame:
         row, column = F.col(self._axis.key).cast("long"), F.col(self._axis.across).cast("long")
@@ -293,15 +342,22 @@ def _measure_shape(cells: DataFrame, tiling: Tiling) -> Row:
     """The few numbers that decide how a matrix is cut up, from one pass over it."""
     lines = cells.unpivot("value", ["row", "column"], "kind", "id").groupBy("kind", "id")
     size, is_column = F.col("size"), F.col("kind") == "column"
+    totals = {
+        "rows": F.count_if(~is_column),
+        "heavy_rows": F.count_if(~is_column & (size > tiling.heavy_row_cells)),
+        "cells": F.sum(F.when(is_column, size)),
+        "products": F.sum(F.when(is_column, size**2)),
+    }
+
+    def fullest(columns: Column) -> Column:
+        return F.slice(F.sort_array(columns, asc=False), 1, tiling.max_hubs).alias("fullest")
+
+    large = F.when(is_column & (size >= tiling.hub_cells), F.struct("size", "id", "lowest"))
     return (
         lines.agg(F.count("*").alias("size"), F.min("value").alias("lowest"))
-        .agg(
-            F.count_if(~is_column).alias("rows"),
-            F.count_if(~is_column & (size > tiling.heavy_row_cells)).alias("heavy_rows"),
-            F.zeroifnull(F.sum(F.when(is_column, size))).alias("cells"),
-            F.zeroifnull(F.sum(F.when(is_column, size**2))).alias("products"),
-            F.max(F.when(is_column, F.struct("size", "id", "lowest"))).alias("fullest"),
-        )
+        .groupBy(F.spark_partition_id())
+        .agg(*[total.alias(name) for name, total in totals.items()], fullest(F.collect_list(large)))
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in totals], fullest(F.flatten(F.collect_list("fullest"))))
         .first()
     )
 

@@ -1,4 +1,4 @@
-"""Cosine similarity between users or between movies: whole matrices, neighbour lists and estimates."""
+"""Cosine similarity between users or between movies: whole matrices, strong pairs and neighbour lists."""
 
 from __future__ import annotations
 
@@ -6,19 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.axes import USERS, Axis
-from tastegrid.functions.hashing import DEFAULT_SEED, unit_hash
-from tastegrid.functions.measures import Cosine, SampledCosine
-from tastegrid.operators.joins import look_up
-from tastegrid.operators.matrix import draw_ids
+from tastegrid.functions.measures import Cosine
 from tastegrid.operators.overlap import Overlap
 from tastegrid.operators.requests import answer_requests
-from tastegrid.session import materialize, materialize_as_table
-
-# Entries kept per row, on average. A cosine's standard error is at most sqrt(2 / this).
-SAMPLE_SIZE = 2048
-
-# How many rows get exact lists to calibrate the estimated ones.
-PILOT_ROWS = 1000
 
 
 def cosine_matrix(cells: DataFrame, axis: Axis) -> DataFrame:
@@ -40,49 +30,17 @@ def requested_neighbours(requests: DataFrame, cells: DataFrame) -> DataFrame:
     return answers.select("request_id", "rank", "user_id", "other_user_id", "similarity")
 
 
-def estimate_strong_pairs(
-    cells: DataFrame, axis: Axis, threshold: float, sample_size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The pairs, lower id first, whose estimated cosine reaches ``threshold``.
-
-    Each row is cut to a weighted sample of about ``sample_size`` entries, so the cost stops growing
-    with popularity. Short rows stay whole and their cosines are exact.
-    """
-    is_drawn = unit_hash(seed, axis.across) < sample_size * F.col("weight") ** 2
-    sample = materialize_as_table(_unit_rows(cells, axis).where(is_drawn))
-    pairs = Overlap(sample, axis, SampledCosine(sample_size), "weight").pairs(ascending=True, min_score=threshold)
+def strong_pairs(cells: DataFrame, axis: Axis, threshold: float) -> DataFrame:
+    """The pairs, lower id first, whose cosine reaches ``threshold``. Weaker ones never leave their task."""
+    pairs = Overlap(cells, axis, Cosine()).pairs(ascending=True, min_score=threshold)
     return pairs.select(axis.key, axis.other_key, F.col("score").alias("similarity"))
 
 
-def estimate_neighbours(cells: DataFrame, axis: Axis, limit: int, recall: float, pilots: int = PILOT_ROWS) -> DataFrame:
-    """Neighbour lists with true cosines that hold about the share ``recall`` of the exact lists.
-
-    A few long rows cause most of the work, yet they are rarely anyone's nearest neighbours, because most
-    rows are short. Exact lists for some pilot rows show the row length that covers the share ``recall``
-    of true neighbours, and only rows up to that length are offered. A row whose list they cannot fill is
-    searched exactly instead. The lists of the long rows are the least accurate.
-    """
-    overlap = Overlap(cells, axis, Cosine())
-    lengths = cells.groupBy(axis.key).agg(F.count("*").alias("length"))
-    exact = overlap.nearest(limit, draw_ids(cells, axis, pilots)).select(F.col(axis.other_key).alias(axis.key))
-    longest = exact.join(lengths, axis.key).agg(F.zeroifnull(F.ceil(F.percentile("length", recall)))).first()[0]
-
-    lists = materialize(overlap.nearest(limit, among=lengths.where(F.col("length") <= longest).drop("length")))
-    filled = lists.where(F.col("rank") == limit).select(axis.key)
-    redone = overlap.nearest(limit, lengths.select(axis.key).join(filled, axis.key, "left_anti"))
-    return _as_lists(lists.join(filled, axis.key, "left_semi").unionByName(redone), axis)
-
-
 def row_norms(cells: DataFrame, axis: Axis) -> DataFrame:
     """The Euclidean ``norm`` of each user's or movie's cells."""
     return cells.groupBy(axis.key).agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"))
 
 
-def _unit_rows(cells: DataFrame, axis: Axis) -> DataFrame:
-    with_norms = look_up(cells, row_norms(cells, axis), axis.key)
-    return with_norms.selectExpr(axis.key, axis.across, "rating / norm AS weight")
-
-
 def _as_similarity(pairs: DataFrame, axis: Axis) -> DataFrame:
     is_self = F.col(axis.key) == F.col(axis.other_key)
     return pairs.withColumn("similarity", F.when(is_self, 1.0).otherwise(F.col("score")))

@@ -8,6 +8,7 @@ from tastegrid.operators.matrix import to_cells
 from tastegrid.operators.split import TRAIN, TimeSplit
 from tastegrid.session import materialize_as_table
 from tastegrid.sources.tables import MODEL_MOVIES, MODEL_USERS, RATINGS
+from tastegrid.sources.workspace import Workspace
 
 # The global mean of the model in ``model_users`` and ``model_movies``, which those tables do not hold.
 STORED_MODEL_MEAN = 3.5
@@ -43,7 +44,9 @@ def history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_as_table(to_cells(clean_ratings(spark, data_dir)))
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """The factor model that lies among the input tables."""
+def stored_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FactorModel:
+    """The factor model that a training job saved in ``model_dir``, or else the one among the input tables."""
+    if model_dir:
+        return FactorModel.load(Workspace(spark, model_dir))
     users, movies, ratings = (table.read(spark, data_dir) for table in (MODEL_USERS, MODEL_MOVIES, RATINGS))
     return FactorModel.from_tables(users, movies, ratings, STORED_MODEL_MEAN)

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.axes import MOVIES, PAIR
-from tastegrid.functions.hashing import block_of
+from tastegrid.functions.hashing import block_of, every_block
 from tastegrid.functions.scores import RANK_RESOLUTION, clip, dot
 from tastegrid.kernels import shelves as kernel
 from tastegrid.models.factorization import FactorModel
-from tastegrid.operators.joins import in_tiles, look_up
+from tastegrid.operators.joins import MAX_TASKS, in_tiles, look_up
 from tastegrid.operators.matrix import restrict_to
 from tastegrid.operators.ordering import with_row_index
 from tastegrid.recommend.lists import best_of_shelves
@@ -27,26 +27,20 @@ from tastegrid.session import block_count, materialize, parallelism
 SHELF_MOVIES = 8192
 BLOCK_USERS = 50_000
 
+_TILES_PER_LANE = 128
+
 
 def best_unseen(
-    model: FactorModel,
-    seen: DataFrame,
-    catalog: DataFrame,
-    limit: int,
-    alignment: float = 1.0,
-    shelf_movies: int = SHELF_MOVIES,
+    model: FactorModel, seen: DataFrame, catalog: DataFrame, limit: int, shelf_movies: int = SHELF_MOVIES
 ) -> DataFrame:
     """For each user of the model, the ``limit`` best movies of ``catalog`` that are not among their ``seen`` pairs.
 
-    Returns ``rank``, the unclipped ``score`` that decides it, and ``predicted_rating``. ``alignment`` is the
-    largest cosine that a taste is assumed to reach with a movie on an unvisited shelf. At 1 the lists are
-    exact; below it fewer shelves are visited, and a missed movie beats a listed one by at most
-    ``1 - alignment`` times the product of the lengths. A ``top_n`` column among the model's users
-    shortens single lists.
+    Returns ``rank``, the unclipped ``score`` that decides it, and ``predicted_rating``. The lists are exact
+    for any size of shelf. A ``top_n`` column among the model's users shortens single lists.
     """
     size = model.settings.n_factors
     base = F.lit(model.global_mean).cast("double") + F.col("bias")
-    reach = alignment * _length("taste", size)
+    reach = _length("taste", size)
     top_n = F.least("top_n", F.lit(limit)) if "top_n" in model.users.columns else F.lit(limit)
     users = materialize(model.users.withColumns({"base": base, "reach": reach, "top_n": top_n}).drop("bias", "factors"))
     user_count, usual_reach = users.agg(F.count("*"), F.zeroifnull(F.avg("reach"))).first()
@@ -121,9 +115,14 @@ class _Shelves:
         visits = visits.withColumn("tile", F.col("shelf") * blocks + block_of(blocks, "user_id"))
         tiles = visits.select("tile").distinct().withColumn("shelf", F.floor(F.col("tile") / blocks))
         contents = movies.groupBy("shelf").agg(F.collect_list(F.struct("movie_id", "bias", "factors")).alias("movies"))
+        # Both sides are tiny and the join is not, so its tasks are laid out by hand: a shelf goes to every lane.
+        lanes = block_count(blocks, _TILES_PER_LANE)
+        partitions = min(len(shelves) * lanes, MAX_TASKS)
+        tiles = tiles.withColumn("lane", (F.col("tile") % lanes).cast("int")).repartition(partitions, "shelf", "lane")
+        contents = contents.withColumn("lane", every_block(lanes)).repartition(partitions, "shelf", "lane")
         return in_tiles(
             visits.join(seen_on_shelf, ["user_id", "shelf"], "left"),
-            tiles.join(contents, "shelf"),
+            tiles.join(contents.hint("merge"), ["shelf", "lane"]),
             shelves.stop * blocks,
             kernel.best_by_factors,
             kernel.LIST_COLUMNS,

@@ -6,10 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastegrid.axes import MOVIES, USERS
-from tastegrid.operators.similarity import estimate_neighbours, estimate_strong_pairs
+from tastegrid.axes import MOVIES
+from tastegrid.operators.similarity import strong_pairs
 from tastegrid.plans import exploration, recommendation, similarity
-from tastegrid.plans.inputs import train_cells
 from tastegrid.plans.inputs_sql import CLEAN
 from tastegrid.plans.recommendation_sql import STORED_MODEL_RANKING
 from tests.checks import expected_cells, run_sql
@@ -85,8 +84,8 @@ def assert_close_to_strong_pairs(found: pd.DataFrame, cells: pd.DataFrame) -> No
     cosines = exact_cosines(cells, "movie_id", "user_id")
     exact = look_up(cosines, found.movie_id, found.other_movie_id)
     assert (found.movie_id < found.other_movie_id).all() and found.similarity.between(0.15, 1).all()
-    assert (exact >= 0.2).sum() >= 0.9 * (np.triu(cosines, 1) >= 0.2).sum() > 0
-    assert (abs(found.similarity - exact) <= 0.05).mean() >= 0.9
+    assert (exact >= 0.2).sum() == (np.triu(cosines, 1) >= 0.2).sum() > 0
+    np.testing.assert_allclose(found.similarity, exact)
 
 
 def test_strong_movie_pairs(spark, data_dir):
@@ -94,11 +93,11 @@ def test_strong_movie_pairs(spark, data_dir):
     assert_close_to_strong_pairs(found, expected_cells(data_dir).query("split == 'train'"))
 
 
-def test_strong_pairs_of_movies_far_larger_than_their_samples(spark):
+def test_strong_pairs_of_very_popular_movies(spark):
     rng = np.random.default_rng(2)
     user, movie = np.nonzero(rng.random((30_000, 12)) < np.linspace(0.05, 0.8, 12))
     cells = pd.DataFrame({"user_id": user, "movie_id": movie, "rating": rng.integers(1, 11, len(user)) / 2})
-    assert_close_to_strong_pairs(estimate_strong_pairs(spark.createDataFrame(cells), MOVIES, 0.15).toPandas(), cells)
+    assert_close_to_strong_pairs(strong_pairs(spark.createDataFrame(cells), MOVIES, 0.15).toPandas(), cells)
 
 
 def neighbour_recall(found: pd.DataFrame, data_dir: str) -> float:
@@ -111,13 +110,8 @@ def neighbour_recall(found: pd.DataFrame, data_dir: str) -> float:
     return (found.similarity.round(9) >= found.user_id.map(lowest)).sum() / (best > 0).sum()
 
 
-def test_user_neighbours(spark, data_dir):
-    assert neighbour_recall(similarity.approx_user_neighbours(spark, data_dir).toPandas(), data_dir) >= 0.8
-
-
-def test_user_neighbours_follow_the_requested_recall(spark, medium_dir):
-    found = estimate_neighbours(train_cells(spark, medium_dir), USERS, 10, recall=0.5).toPandas()
-    assert 0.45 <= neighbour_recall(found, medium_dir) < 0.8
+def test_no_user_loses_a_neighbour_however_many_ratings_they_have(spark, data_dir):
+    assert neighbour_recall(similarity.approx_user_neighbours(spark, data_dir).toPandas(), data_dir) == 1
 
 
 def test_recommendations(spark, data_dir):
@@ -126,4 +120,4 @@ def test_recommendations(spark, data_dir):
     found = recommendation.approx_recommendations(spark, data_dir, shelf_movies=32).toPandas()
     assert found.groupby("user_id").size().equals(exact.size())
     np.testing.assert_allclose(found.score, found[["user_id", "movie_id"]].merge(ranking, how="left").score)
-    assert (found.score >= found.user_id.map(exact.min()) - 1e-9).mean() >= 0.9
+    assert (found.score >= found.user_id.map(exact.min()) - 1e-9).all()

@@ -18,7 +18,7 @@ HUB = 100
 TILINGS = {
     "plain": Tiling(),
     "hub": Tiling(hub_cells=10),
-    "blocks_and_hub": Tiling(block_cells=70, hub_cells=10),
+    "blocks_and_three_hubs": Tiling(block_cells=90, hub_cells=10, hub_growth=1, max_hubs=3),
     "heavy_rows": Tiling(block_cells=70, heavy_row_cells=6, hub_cells=10, fan_out=2),
 }
 
@@ -32,6 +32,7 @@ def _ratings() -> dict[int, dict[int, float]]:
         rows[user] = {movie: rng.choice([1.0, 3.0, 4.5]) for movie in rng.sample(range(14), size)}
         if size == 0 or rng.random() < 0.8:
             rows[user][HUB] = rng.choice([0.5, 3.0, 3.5, 5.0])
+        rows[user] |= {movie: rng.choice([3.0, 5.0]) for movie in (HUB + 1, HUB + 2) if rng.random() < 0.5}
     rows[60] = {movie: 2.0 for movie in range(7)}
     rows[61] = {movie: 4.0 for movie in range(7, 14)}
     return rows
@@ -39,7 +40,7 @@ def _ratings() -> dict[int, dict[int, float]]:
 
 RATINGS = _ratings()
 RESIDUALS = {user: {movie: value - 3 for movie, value in row.items()} for user, row in RATINGS.items()}
-TARGETS = list(itertools.product([*RATINGS, 999], [HUB, 0, 5, 13, 888]))
+TARGETS = list(itertools.product([*RATINGS, 999], [HUB, HUB + 2, 0, 5, 13, 888]))
 
 
 def cosine(a: dict, b: dict) -> float:
@@ -137,10 +138,27 @@ def test_totals_of_each_target(spark, targets, tiling):
             expected.append((user, movie, sum(leads), len(leads)))
     found = _overlap(spark, RATINGS, MeanDifference(), TILINGS[tiling]).totals_in_column(targets).toPandas()
     assert_same_rows(found[found.score_count > 0], pd.DataFrame(expected, columns=found.columns))
-    assert len(found) == len(RATINGS) * 4
+    assert len(found) == len(RATINGS) * 5
 
 
 def test_hub_weights_that_round_alike_go_to_the_lower_ids(spark):
     rows = {user: {HUB: 5.0, user + 1000: 1e-5 * (40 - user) / 40} for user in range(40)}
     found = _overlap(spark, rows, Cosine(), TILINGS["hub"]).nearest(3).where("user_id = 20").orderBy("rank")
     assert [line.other_user_id for line in found.collect()] == [0, 1, 2]
+
+
+@pytest.mark.parametrize("tiling", ["blocks_and_three_hubs", "heavy_rows"])
+def test_one_triangle_of_tiles_gives_every_ascending_pair_with_its_sign(spark, tiling):
+    overlap = _overlap(spark, RATINGS, MeanDifference(), TILINGS[tiling])
+    assert_same_rows(overlap.pairs(ascending=True), overlap.pairs().where("user_id < other_user_id"))
+
+
+def test_three_hot_movies_cost_few_leaders_and_lose_no_neighbour(spark):
+    rng = random.Random(5)
+    rows = {user: {HUB + hot: rng.choice([2.0, 4.0]) for hot in range(3) if rng.random() < 0.7} for user in range(700)}
+    rows = {user: row | {1000 + rng.randrange(300): rng.uniform(0.5, 5)} for user, row in rows.items()}
+    overlap = _overlap(spark, rows, Cosine(), Tiling(hub_cells=100, hub_growth=1))
+    assert overlap._hub_leaders(overlap._rows, 3).select("row").distinct().count() <= 19 * 8
+    columns = ["user_id", "other_user_id", "score", "rank"]
+    expected = [(user, *line) for user in rows for line in ranked(rows, user, rows.keys() - {user}, cosine, 3)]
+    assert_same_rows(overlap.nearest(3).select(columns), pd.DataFrame(expected, columns=columns))
