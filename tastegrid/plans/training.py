@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from itertools import accumulate, count, repeat
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,16 +15,19 @@ from tastegrid.models.base import Estimator
 from tastegrid.models.baseline import BaselineModel, BiasBaseline
 from tastegrid.models.boosting import BoostedTrees
 from tastegrid.models.factorization import BIASED_MF, SVDPP, Factorization
+from tastegrid.models.fold_in import fold_in
 from tastegrid.models.neighbourhood import NearestNeighbours
 from tastegrid.models.slope_one import SlopeOne
 from tastegrid.models.truncated_svd import TruncatedSVD
 from tastegrid.operators.features import regression_table
+from tastegrid.operators.joins import union_all
 from tastegrid.operators.matrix import to_cells
-from tastegrid.operators.metrics import measure_errors
+from tastegrid.operators.metrics import errors_by_model, with_split_errors
 from tastegrid.operators.split import TEST, TRAIN, only, split_by_user
 from tastegrid.plans import stages
-from tastegrid.plans.inputs import clean_ratings, split_cells, train_cells
+from tastegrid.plans.inputs import clean_ratings, split_cells, stored_model, train_cells
 from tastegrid.session import materialize
+from tastegrid.sources.tables import RATINGS
 from tastegrid.sources.workspace import Workspace
 
 _CELL = ("split", *PAIR, "rating")
@@ -39,19 +43,17 @@ def bias_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every cell with the bias baseline, beside the errors of the cell's whole split."""
-    predictions = materialize(_predict(spark, data_dir, BiasBaseline()).select(*_CELL, "prediction"))
-    per_split = measure_errors(predictions, "split").selectExpr("split", "rmse AS split_rmse", "mape AS split_mape")
-    return predictions.join(F.broadcast(per_split), "split")
+    return with_split_errors(materialize(_predict(spark, data_dir, BiasBaseline()).select(*_CELL, "prediction")))
 
 
-def knn_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_user_predictions(spark: SparkSession, data_dir: str, k: int = 40, shrinkage: float = 80) -> DataFrame:
     """Predict every cell from the baseline and the residuals of the movie's forty most similar raters."""
-    return _predict(spark, data_dir, NearestNeighbours(user_based=True))
+    return _predict(spark, data_dir, NearestNeighbours(True, k, shrinkage))
 
 
-def knn_movie_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_movie_predictions(spark: SparkSession, data_dir: str, k: int = 40, shrinkage: float = 80) -> DataFrame:
     """Predict every cell from the baseline and the user's residuals on their forty most similar movies."""
-    return _predict(spark, data_dir, NearestNeighbours(user_based=False))
+    return _predict(spark, data_dir, NearestNeighbours(False, k, shrinkage))
 
 
 def slope_one_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +66,11 @@ def slope_one_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return SlopeOne().fit(train_cells(spark, data_dir)).deviations()
 
 
-def biased_mf_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def biased_mf_predictions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, n_factors: int = BIASED_MF.n_factors
+) -> DataFrame:
     """Predict every cell with a ten-factor biased matrix factorisation, and report both splits' errors."""
-    predictions = materialize(_predict(spark, data_dir, BIASED_MF))
+    predictions = materialize(_predict(spark, data_dir, Factorization(n_factors)))
     return _reported(predictions, "biased_mf", Workspace(spark, work_dir))
 
 
@@ -82,6 +86,15 @@ def train_production_model(
     return stages.train(only(cells, TRAIN), only(cells, TEST), estimator, Workspace(spark, work_dir)).transform(cells)
 
 
+def fold_in_new_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Solve the bias and factors of users whom the stored factor model lacks, and save the model extended by them."""
+    model = stored_model(spark, data_dir)
+    newcomers = materialize(fold_in(model, RATINGS.read(spark, data_dir)))
+    users = model.users.unionByName(newcomers.select(*model.users.columns))
+    replace(model, users=users).save(Workspace(spark, work_dir))
+    return newcomers.drop("taste")
+
+
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make stacking features that cannot leak the label: each train cell is predicted without its own fold."""
     estimators = {name: stacking.RATING_MODELS[name] for name in ("baseline", "knn_movie", "slope_one")}
@@ -117,6 +130,33 @@ def stacked_ensembles(
     return predictions
 
 
+def out_of_fold_stack(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
+) -> DataFrame:
+    """Stack boosted trees on six models' predictions that never saw their own label, and compare with SVD++."""
+    features = tuple(stacking.RATING_MODELS)
+    table = materialize(stacking.predict_out_of_fold(split_cells(spark, data_dir), stacking.RATING_MODELS))
+    # A fold that holds all train cells has no predictions, and so no features.
+    table = table.dropna(subset=list(features))
+    stacked = replace(trees, features=features).fit(only(table, TRAIN)).transform(table)
+    stacked = materialize(stacked.select("split", *PAIR, "fold", "rating", *features, "prediction"))
+    named = stacked.withColumnRenamed("prediction", "stack")
+    stages.report_errors(named, ["stack", "svdpp"], Workspace(spark, work_dir))
+    errors = errors_by_model(named, ["stack", "svdpp"]).groupBy("split").pivot("model", ["stack", "svdpp"]).max("rmse")
+    return stacked.join(F.broadcast(errors.toDF("split", "stack_rmse", "svdpp_rmse")), "split")
+
+
+def stack_feature_importance(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
+) -> DataFrame:
+    """Show how often each of the four stacks splits on each of its features, and how much that gained."""
+    workspace, cells = Workspace(spark, work_dir), train_cells(spark, data_dir).withColumn("split", F.lit(TRAIN))
+    _, models = stacking.fit_stacks(cells, stacking.STACKS, trees=trees)
+    lines = (fit.importance(workspace, name).select(F.lit(name).alias("model"), "*") for name, fit in models.items())
+    by_use = Window.partitionBy("model").orderBy(F.desc("split_count"), "feature")
+    return union_all(lines).withColumn("rank", F.row_number().over(by_use))
+
+
 def model_leaderboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Boosted trees, stacks and the leaderboard. Fewer trees than in production are enough to show they learn."""
+"""Boosted trees, stacks and the leaderboard."""
 
 import json
 
@@ -57,7 +57,7 @@ def test_feature_importance(spark, small_dir):
 
 
 def test_stacks(spark, small_dir, tmp_path):
-    found = training.stacked_ensembles(spark, small_dir, str(tmp_path), FEW_TREES).toPandas()
+    found = training.stacked_ensembles(spark, small_dir, str(tmp_path)).toPandas()
     assert_same_rows(found.drop(columns=list(STACKS)), expected_cells(small_dir))
     for model in STACKS:
         assert_learned(found, model)
@@ -66,6 +66,26 @@ def test_stacks(spark, small_dir, tmp_path):
         assert reported["stack_all", split] == pytest.approx(rmse(cells.rating, cells.stack_all))
 
 
+def test_out_of_fold_stack_keeps_up_with_svdpp(spark, medium_dir):
+    found = training.out_of_fold_stack(spark, medium_dir).toPandas()
+    assert_same_rows(found[["split", "user_id", "movie_id", "rating"]], expected_cells(medium_dir))
+    constant = found[found.split == "train"].rating.mean()
+    for _, cells in found.groupby("split"):
+        own, rival = rmse(cells.rating, cells.prediction), rmse(cells.rating, cells.svdpp)
+        np.testing.assert_allclose(cells[["stack_rmse", "svdpp_rmse"]], [[own, rival]] * len(cells))
+        assert own < rmse(cells.rating, constant) and own <= 1.1 * rival
+
+
+def test_importance_of_the_stacks_features(spark, small_dir):
+    found = training.stack_feature_importance(spark, small_dir).toPandas()
+    assert found.groupby("model").feature.agg(set).to_dict() == {name: set(taken) for name, taken in STACKS.items()}
+    gains = found.set_index(["model", "feature"]).gain_share
+    np.testing.assert_allclose(gains.groupby("model").sum(), 1)
+    assert gains["stack_baseline"].idxmax() == "baseline"
+    assert gains["stack_knn"][["knn_user", "knn_movie"]].sum() > 0.5
+    assert gains["stack_all"][list(RATING_MODELS)].sum() > 0.5
+
+
 def test_a_stack_on_out_of_fold_predictions(spark, awkward_dir):
     estimators = {"slope_one": RATING_MODELS["slope_one"]}
     table = stack(split_cells(spark, awkward_dir), {"stacked": ["slope_one"]}, estimators, FEW_TREES, out_of_fold=True)
