@@ -67,7 +67,7 @@ class NearDuplicates:
             components = connected_components(self._links(texts, sketches, scratch))
             sizes = materialize_as_table(sketches.select("id", "n_shingles"))
         component = F.coalesce("component_id", "id")
-        return look_up(sizes, components, "id", at_most=components.count()).select(
+        return look_up(sizes, components, "id").select(
             F.col("id").alias("doc_id"),
             "n_shingles",
             component.alias("component_id"),
@@ -93,11 +93,11 @@ class NearDuplicates:
         """Enough verified links to connect whatever the similar candidate pairs connect."""
         sketches = sketches.where(F.isnotnull("id") & (F.col("n_shingles") > 0))
         copies = _followers(sketches.select("digest", "id"), "digest", scratch, keep_key=True)
-        originals = look_up(sketches, copies.select("id", "digest"), ["id", "digest"], "left_anti", copies.count())
+        originals = sketches.join(copies.hint("shuffle_hash"), ["id", "digest"], "left_anti")
         circles = _followers(originals.select(F.explode("keys").alias("key"), "id"), "key", scratch)
 
-        candidates = scratch.store(circles.select(F.explode(F.array("id", "other_id")).alias("id")).distinct())
-        texts = look_up(texts, candidates, "id", "left_semi", at_most=candidates.count())
+        candidates = circles.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+        texts = texts.join(candidates.hint("shuffle_hash"), "id", "left_semi")
         shingles = per_text(self._shingle, "shingles array<bigint>", "text")["shingles"]
         sets = scratch.store(texts.select("id", shingles.alias("shingles")), **{"parquet.enable.dictionary": "false"})
 
@@ -121,7 +121,7 @@ class NearDuplicates:
         self, circles: DataFrame, components: DataFrame, sets: DataFrame, scratch: Scratch
     ) -> DataFrame:
         """Links between the components of each circle. Members of its largest need not meet each other."""
-        members = look_up(circles.withColumnRenamed("other_id", "group"), components, "id", at_most=components.count())
+        members = look_up(circles.withColumnRenamed("other_id", "group"), components, "id")
         members = members.withColumn("component_id", F.coalesce("component_id", "id"))
         shares = members.groupBy("group", "component_id").count().groupBy("group")
         largest = F.max(F.struct("count", "component_id"))["component_id"]
@@ -144,5 +144,5 @@ def _followers(keyed: DataFrame, key: str, scratch: Scratch, keep_key: bool = Fa
     """Pair each ``id`` with the smallest ``other_id`` that has the same ``key``. Repeated pairs are stored once."""
     buckets = keyed.groupBy(key).agg(F.min("id").alias("other_id"), F.count("*").alias("size"))
     leaders = scratch.store(buckets.where(F.col("size") > 1).drop("size"))
-    pairs = look_up(keyed, leaders, key, "inner", at_most=leaders.count()).where(F.col("id") != F.col("other_id"))
+    pairs = look_up(keyed, leaders, key, "inner").where(F.col("id") != F.col("other_id"))
     return scratch.store((pairs if keep_key else pairs.drop(key)).distinct())
