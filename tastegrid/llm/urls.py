@@ -78,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, min_p
         addresses = scratch.store(pages.select(address.alias("address"), rule["verdict"].alias("verdict")).distinct())
         scored = UrlModel.fit(addresses, order).score(addresses)
         decisions = materialize_as_table(scored.select("key", F.col("allow_probability").alias("decision")))
-    pages, probability = attach(pages, _key(address), decisions, at_most=decisions.count())
+    pages, probability = attach(pages, _key(address), decisions)
     modelled = F.when(F.col(probability) >= min_probability, ALLOW).otherwise(BLOCK)
     verdict = F.coalesce(rule["verdict"], modelled)
     outputs = {"rule": rule["name"], "allow_probability": F.col(probability), "verdict": verdict}
