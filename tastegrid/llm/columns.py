@@ -81,19 +81,16 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, key: Column, decisions: DataFrame, at_most: int | None = None) -> tuple[DataFrame, str]:
-    """Add the ``decision`` that ``decisions`` holds for each row's ``key``, or null, and name the new column.
-
-    ``at_most`` is the number of decisions, if they are narrow enough to be broadcast when they are few.
-    """
+def attach(rows: DataFrame, key: Column, decisions: DataFrame) -> tuple[DataFrame, str]:
+    """Add the ``decision`` that ``decisions`` holds for each row's ``key``, or null, and name the new column."""
     key_name, name = unused_name(rows, "key"), unused_name(rows, "decision")
     decisions = decisions.select(F.col("key").alias(key_name), F.col("decision").alias(name))
-    return look_up(rows.withColumn(key_name, key), decisions, key_name, at_most=at_most).drop(key_name), name
+    return look_up(rows.withColumn(key_name, key), decisions, key_name).drop(key_name), name
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in the stored table ``ids``, with their columns in the same order."""
-    others = look_up(docs, ids, "doc_id", "left_anti", at_most=ids.count())
+    """The documents whose ``doc_id`` is not among ``ids``, with their columns in the same order."""
+    others = docs.join(ids, "doc_id", "left_anti")
     return others.select(*[f"`{name.replace('`', '``')}`" for name in docs.columns])
 
 

@@ -53,7 +53,7 @@ class Mix:
         """The mixed corpus: each row, with all its columns, once per copy. ``copy_number`` is set to 1, 2, ..."""
         taken = self._draws(docs).where(F.col("copies") > 0)
         decisions = taken.select(_draw_key(F.col("size")).alias("key"), F.col("copies").alias("decision"))
-        rows, copies = attach(docs, _draw_key(word_count("text")), decisions, at_most=taken.count())
+        rows, copies = attach(docs, _draw_key(word_count("text")), decisions)
         numbers = F.when(F.col(copies) > 0, F.sequence(F.lit(1), F.col(copies).cast("int")))
         return rows.withColumn("copy_number", F.explode(numbers)).drop(copies)
 
