@@ -97,6 +97,8 @@ def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
 def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session. Read that way, it takes filters only with ``push_filters``."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the calling thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 

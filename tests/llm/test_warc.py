@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -109,3 +110,8 @@ def test_job_on_the_sample_tables(spark, small_dir):
         for page_id, payload in sorted(payloads.items())
     ]
     assert sorted(map(tuple, archive_round_trip(spark, small_dir).collect())) == expected
+
+
+def test_archives_can_be_written_and_read_from_another_thread(spark, small_dir):
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(lambda: archive_round_trip(spark, small_dir).count()).result() == 50
