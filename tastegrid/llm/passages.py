@@ -75,6 +75,7 @@ class PassageSearch:
         """A row for each passage: words ``start`` to ``end`` of ``doc_id``, counted from 0, and where they come from.
 
         That is words ``source_start`` to ``source_end`` of ``source_doc_id``, with so many ``edits`` and ``identity``.
+        A passage that was traced to several sources names the earliest of them.
         """
         longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
         return self._passages(docs).drop("text_hash").withColumn("identity", (longer - F.col("edits")) / longer)
@@ -90,7 +91,9 @@ class PassageSearch:
         with Scratch() as scratch:
             chains = scratch.store(self._chains(texts))
             aligned = self._with_words(chains, texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
-            return materialize_as_table(aligned.distinct())
+            origin = F.min(F.struct("source_doc_id", "edits", "source_start", "source_end")).alias("origin")
+            passages = aligned.groupBy("doc_id", "text_hash", "start", "end").agg(origin).select("*", "origin.*")
+            return materialize_as_table(passages.select(*_PASSAGE_NUMBERS))
 
     def _chains(self, texts: DataFrame) -> DataFrame:
         """Join the seeds in steps that no common seed can overload, and chain each document's matches.
