@@ -47,7 +47,7 @@ class PivotIndex:
     """Links the rows of a table of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
     A description has ``depth`` pivots, of which the first ``posted`` are indexed, and candidates share
-    ``min_shared``. The defaults find over 99% of the pairs at a cosine of 0.95; post more for a lower
+    ``min_shared``. The defaults find at least 98% of the pairs at a cosine of 0.95; post more for a lower
     threshold. Lists are sized to about ``list_rows``, and half a tile holds ``piece_rows``.
     """
 
