@@ -65,7 +65,9 @@ class TimeSplit:
             is_copy = time.between(day_start, day_end) & (key == F.struct(*values))
             copies = ratings.sparkSession.range(rows.where(is_copy).count())
             self._rows = rows.where(~is_copy)
-            self._straddling = copies.select(*values, split_label(F.col("id") < train_copies).alias("split"))
+            # As constants their ids would turn later joins into nested loops, so the copies are stored.
+            label = split_label(F.col("id") < train_copies).alias("split")
+            self._straddling = materialize(copies.select(*values, label))
 
     def labelled(self) -> DataFrame:
         """All rows with their ``split``."""

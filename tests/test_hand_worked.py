@@ -9,7 +9,8 @@ from tastegrid.functions.dates import epoch_seconds
 from tastegrid.operators.activity import with_calendar
 from tastegrid.operators.features import FEATURES
 from tastegrid.operators.matrix import to_cells
-from tastegrid.plans import features, similarity, training
+from tastegrid.plans import evaluation, exploration, features, recommendation, similarity, streams, training
+from tastegrid.recommend.lists import hit_rates
 from tastegrid.sources.tables import RATINGS
 from tests.tables import DAY, write_tables
 
@@ -51,6 +52,39 @@ def test_predictions_of_the_test_cells(spark, data_dir, job, expected):
     assert [line.prediction for line in lines] == pytest.approx(expected, abs=1e-6)
 
 
+def test_cold_start_segments(spark, data_dir):
+    found = {line.segment: line.rmse for line in evaluation.cold_start_errors(spark, data_dir).collect()}
+    assert found == pytest.approx({"warm": 4 - 3.024426, "cold_user": 3 - 2.731182, "cold_movie": 5 - 3.087271}, 1e-5)
+
+
+def test_box_figures_with_an_outlier(spark, tmp_path):
+    ratings = [(1, movie, stars, SATURDAY) for movie, stars in enumerate([0.5, 3.0, 3.5, 4.0, 4.0, 5.0])]
+    found = exploration.rating_box_stats(spark, write_tables(tmp_path, ratings=ratings)).collect()
+    assert sorted(found) == [(group, 6, 3.125, 3.75, 4.0, 3.0, 5.0, 1) for group in ("Saturday", "weekend")]
+
+
+def test_hit_rates_by_cutoff(spark):
+    lists = spark.createDataFrame([(1, 1, 10), (1, 2, 20), (2, 1, 10), (2, 2, 30)], ["user_id", "rank", "movie_id"])
+    targets = spark.createDataFrame([(1, 10), (1, 20), (2, 30), (2, 40)], ["user_id", "movie_id"])
+    assert hit_rates(lists, targets, 2).collect() == [(1, 2, 4, 1, 0.5, 1), (2, 2, 4, 3, 1.0, 3)]
+
+
+def test_upsert_ties(spark, tmp_path):
+    ratings = [(1, 1, 2.0, 50), (1, 1, 4.0, 50), (1, 2, 5.0, 50)]
+    events = [(7, 1, 1, 1.0, 49), (9, 1, 2, 1.5, 50), (8, 1, 2, 4.5, 50), (6, 1, 3, 3.0, 1)]
+    feed = [(*event, datetime.datetime(2024, 1, 1)) for event in events]
+    found = streams.stream_upsert_ratings(spark, write_tables(tmp_path, ratings=ratings, rating_feed=feed)).collect()
+    expected = [(1, 1, 4.0, 50, None, "kept"), (1, 2, 1.5, 50, 9, "updated"), (1, 3, 3.0, 1, 6, "inserted")]
+    assert sorted(found) == expected
+
+
+def test_request_ranks_keep_the_gap_of_an_unlisted_movie(spark, tmp_path):
+    log = [(1, movie, "model_c", "test", None, stars, None) for movie, stars in [(30, 4.0), (20, 4.0), (10, 5.0)]]
+    tables = {"movies": [(10, "A", None), (30, "C", None)], "user_requests": [(1, 1, None), (2, 1, 2), (3, 1, 0)]}
+    found = recommendation.recommend_from_predictions(spark, write_tables(tmp_path, prediction_log=log, **tables))
+    assert sorted(found.select("request_id", "rank", "movie_id").collect()) == [(1, 1, 10), (1, 3, 30), (2, 1, 10)]
+
+
 def test_calendar_around_midnight_and_beyond_its_years(spark):
     times = spark.createDataFrame([(SATURDAY - 1,), (SATURDAY,), (SATURDAY + DAY,), (-1,), (2**62,)], "rated_at bigint")
     days = with_calendar(times, weekend=["Sunday"]).select("day_name", "is_weekend").collect()
