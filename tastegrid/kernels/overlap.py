@@ -226,13 +226,28 @@ def list_nearest_in_column(run: Run, limit: int, min_score: float) -> Iterator[d
 
 
 def total_in_column(run: Run) -> Iterator[dict]:
-    """For each wanted entry, the summed scores of the rows in its column that overlap with its own row."""
+    """For each wanted entry, the summed scores of the rows in its column that overlap with its own row.
+
+    A hub's entries get only what the other columns change about the mean differences over the hubs alone.
+    """
+    probes, candidates = run.tile.probes, run.tile.candidates
     starts = segment_starts(run.match_count)
     wanted = run.tile.wanted[run.entries]
     entries = run.entries[wanted]
     yield {
-        "row": run.tile.probes.ids[run.tile.probes.row[entries]],
+        "row": probes.ids[probes.row[entries]],
         "column": run.tile.column[entries],
         "score_sum": np.add.reduceat(run.scores[0].take(run.pair_of_match), starts)[wanted],
         "score_count": np.add.reduceat((run.support > 0).take(run.pair_of_match), starts, dtype=np.int64)[wanted],
     }
+    if not run.tile.hubs:
+        return
+    leads = probes.hub_value[:, run.probe] - candidates.hub_value[:, run.other]
+    shared = np.isfinite(leads).sum(axis=0)
+    changes = run.scores[0] - np.nansum(leads, axis=0) / np.maximum(shared, 1), (run.support > 0) & (shared == 0)
+    for hub, column in enumerate(run.tile.hubs):
+        rows = np.flatnonzero(probes.row_field("hubs_wanted", run.rows) >> hub & 1)
+        in_column = candidates.rated_hub[hub].take(run.other)
+        total, count = (np.bincount(run.probe - run.rows.start, change * in_column)[rows] for change in changes)
+        ids = probes.ids[run.rows][rows]
+        yield {"row": ids, "column": np.full_like(ids, column), "score_sum": total, "score_count": count.astype(int)}

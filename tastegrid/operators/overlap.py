@@ -9,7 +9,8 @@ Two kinds of hot key get their own treatment, and neither changes the result:
 
 * A *hub* is a column so popular that it links a large share of all pairs of rows. The hubs' values travel
   with each row instead, and are added to the pairs that other columns bring together. Of the pairs that
-  share nothing else, only those with one of a few leading rows can reach a list of nearest rows.
+  share nothing else, only those with one of a few leading rows can reach a list of nearest rows, and
+  their mean differences add up without being listed.
 * A *heavy* row is too long to share a block. It forms its own, and a tile receives only the part that
   the other block needs. Two heavy rows are compared by a split join with partial aggregation.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.axes import Axis
 from tastegrid.functions.hashing import block_of
-from tastegrid.functions.measures import Cosine, Measure
+from tastegrid.functions.measures import Cosine, MeanDifference, Measure
 from tastegrid.functions.scores import RANK_RESOLUTION, rank_value
 from tastegrid.kernels import overlap as kernel
 from tastegrid.operators.joins import look_up, one_task_each, spread_join
@@ -152,11 +153,14 @@ class Overlap:
         Only rows that overlap with the pair's own count. Pairs whose user or movie has no cell are left out.
         """
         entries = self._target_entries(targets)
-        totals = self._compare(entries, self._rows, None, kernel.total_in_column, _COLUMN_TOTALS)
+        trims_hubs = bool(self._hubs) and isinstance(self._measure, MeanDifference)
+        totals = self._compare(entries, self._rows, 0 if trims_hubs else None, kernel.total_in_column, _COLUMN_TOTALS)
+        if trims_hubs:
+            totals = totals.union(self._totals_over_hubs(entries))
         if self._shape.heavy_rows:
             heavy = self._heavy_matches(entries).where("support > 0")
             totals = totals.union(heavy.select("row", "column", "score", F.lit(1)))
-        if self._parts_per_list > 1:
+        if trims_hubs or self._parts_per_list > 1:
             sums = [F.sum(name).alias(name) for name in ("score_sum", "score_count")]
             totals = totals.groupBy("row", "column").agg(*sums)
         return self._named(totals)
@@ -176,7 +180,7 @@ class Overlap:
         """Run ``collect`` on every tile. The hubs are trimmed for lists of ``hub_depth``; None leaves them whole."""
         measure, hubs = self._measure, [] if hub_depth is None else [hub.id for hub in self._hubs]
         candidates = self._entries(candidate_rows).where(~F.col("column").isin(hubs))
-        if hubs and measure.min_support == 1:
+        if hubs and isinstance(measure, Cosine):
             candidates = candidates.unionByName(self._hub_leaders(candidate_rows, hub_depth))
 
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,21 +233,21 @@ class Overlap:
     def _choose_hubs(self) -> list[Row]:
         """The fullest columns, as far as they are large and the measure can reason about pairs that share only them.
 
-        A cosine of positive values has leading rows for any set of hubs. A measure that needs two shared
-        entries can ignore the pairs of one hub, but not those of two.
+        For any set of hubs, a cosine of positive values has leading rows and mean differences have a closed
+        form. A measure that needs two shared entries can ignore the pairs of one hub, but not those of two.
         """
-        tiling, hubs = self._tiling, []
+        tiling, hubs, has_closed_form = self._tiling, [], isinstance(self._measure, MeanDifference)
         for column in self._shape.fullest:
             has_leaders = isinstance(self._measure, Cosine) and column.lowest > 0
             is_large = column.size >= tiling.hub_cells * tiling.hub_growth ** len(hubs)
-            if not (is_large and (has_leaders or len(hubs) + 1 < self._measure.min_support)):
+            if not (is_large and (has_leaders or has_closed_form or len(hubs) + 1 < self._measure.min_support)):
                 break
             hubs.append(column)
         return hubs
 
     def _hub_depth(self, limit: int) -> int | None:
         """Trimming the hubs pays only while the lists are much shorter than they are."""
-        if not self._hubs:
+        if not self._hubs or isinstance(self._measure, MeanDifference):
             return None
         return limit if self._measure.min_support > 1 or limit < min(self._hubs[0].size / 2, HEAP_ROWS) else None
 
@@ -271,6 +275,26 @@ class Overlap:
         entries = F.explode(F.map_from_arrays(F.lit([hub.id for hub in self._hubs]).cast("array<bigint>"), values))
         return leaders.select("*", entries.alias("column", "value")).where(F.isnotnull("value"))
 
+    def _totals_over_hubs(self, entries: DataFrame) -> DataFrame:
+        """What the wanted hub entries would total if rows shared nothing but hubs, less the pairs of heavy rows.
+
+        The rows that have values in the same hubs form one of a few groups. A row's differences to all
+        members add up to the group's size times the difference to its means.
+        """
+        means = [F.avg(name).alias(name) for name in self._hub_values]
+        groups = self._rows.groupBy("heavy", *map(F.isnotnull, self._hub_values))
+        groups = groups.agg(F.struct("heavy", F.count("*").alias("size"), *means).alias("group"))
+        asked = entries.where(F.col("wanted") & F.col("column").isin([hub.id for hub in self._hubs]))
+        asked = asked.withColumn("groups", groups.agg(F.sort_array(F.collect_list("group"))).scalar())
+
+        group, column = F.col("group"), F.col("column")
+        leads = F.array_compact(F.array(*[F.col(name) - group[name] for name in self._hub_values]))
+        lead = F.try_divide(F.aggregate(leads, F.lit(0.0), lambda total, one: total + one), F.size(leads))
+        in_column = [F.when(column == hub.id, group[name]) for hub, name in zip(self._hubs, self._hub_values)]
+        counts = F.isnotnull(F.coalesce(*in_column)) & F.isnotnull(lead) & ~(F.col("heavy") & group["heavy"])
+        size = F.when(counts, group["size"]).otherwise(0)
+        return asked.withColumn("group", F.explode("groups")).select("row", "column", F.zeroifnull(lead) * size, size)
+
     # Heavy rows
 
     def _heavy_pairs(self, probe_rows: DataFrame, candidate_rows: DataFrame) -> DataFrame:

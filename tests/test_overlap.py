@@ -162,3 +162,13 @@ def test_three_hot_movies_cost_few_leaders_and_lose_no_neighbour(spark):
     columns = ["user_id", "other_user_id", "score", "rank"]
     expected = [(user, *line) for user in rows for line in ranked(rows, user, rows.keys() - {user}, cosine, 3)]
     assert_same_rows(overlap.nearest(3).select(columns), pd.DataFrame(expected, columns=columns))
+
+
+def test_totals_in_hubs_take_no_pairs(spark):
+    # Two columns of 200,000 entries would make 80 billion products.
+    size = 200_000
+    cells = spark.range(size).selectExpr("id AS user_id", "explode(array(-1L, -2L, id)) AS movie_id")
+    cells = materialize(cells.selectExpr("*", "CAST(1 + user_id % 5 AS double) AS rating"))
+    totals = Overlap(cells, USERS, MeanDifference()).totals_in_column(cells).where("movie_id < 0")
+    found = totals.selectExpr("user_id % 5", "round(score_sum)", "score_count").distinct().collect()
+    assert sorted(map(tuple, found)) == [(rest, (rest - 2.0) * size, size) for rest in range(5)]
