@@ -15,6 +15,10 @@ from typing import BinaryIO
 
 _END_OF_RECORD = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_BITS = zlib.MAX_WBITS | 16
+
+# Deflate copies at most this many bytes unchanged before it inserts a header of its own.
+_STORED_BLOCK_BYTES = 65_535
 
 # A gzip header whose extra field "sl" gives the member's stored and plain lengths, so readers can jump over it.
 _SIZED_MEMBER = "<4s6x6sII"
@@ -65,6 +69,16 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             raise DamagedArchive("The last record is cut short")
 
 
+def section(file: BinaryIO, low: int, high: int, size: int) -> io.RawIOBase:
+    """The records whose gzip members start from byte ``low`` up to ``high`` of ``size``, as a file of their own.
+
+    Neighbouring sections find the same boundary, so each byte is in exactly one. Should a boundary ever be
+    false, the section before it ends within a record and is reported as damaged.
+    """
+    start = low and _next_boundary(file, low, high)
+    return _Section(file, start, _next_boundary(file, high, size) if start < high else start)
+
+
 def encode_record(headers: Mapping[str, str | None], block: bytes, compress: bool) -> bytes:
     """A record as stored. Null headers are left out, and line breaks and outer blanks in values are percent-encoded."""
     fields = {name: value for name, value in headers.items() if value is not None} | {"Content-Length": str(len(block))}
@@ -92,7 +106,7 @@ class _Member(io.RawIOBase):
     """One gzip member, inflated only as far as it is read."""
 
     def __init__(self, file: BinaryIO, stored: int):
-        self._file, self._left, self._inflater = file, stored, zlib.decompressobj(zlib.MAX_WBITS | 16)
+        self._file, self._left, self._inflater = file, stored, zlib.decompressobj(_GZIP_BITS)
 
     def readable(self) -> bool:
         return True
@@ -106,6 +120,64 @@ class _Member(io.RawIOBase):
         return len(plain)
 
 
+class _Section(io.RawIOBase):
+    """A range of a file's bytes."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int):
+        self._file, self._start, self._end, self._position = file, start, end, start
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = (self._start, self._position, self._end)[whence] + offset
+        return self._position - self._start
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._end:
+            return 0
+        self._file.seek(self._position)
+        content = self._file.read(min(len(buffer), self._end - self._position))
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+
+def _next_boundary(file: BinaryIO, low: int, high: int) -> int:
+    """The first offset from ``low`` at which a record's gzip member starts, or ``high`` if none does before it."""
+    for start in range(low, high, _STORED_BLOCK_BYTES):
+        file.seek(start)
+        window = file.read(min(_STORED_BLOCK_BYTES, high - start) + len(_GZIP_MAGIC) - 1)
+        for magic in re.finditer(_GZIP_MAGIC, window):
+            if _is_boundary(file, start + magic.start()):
+                return start + magic.start()
+    return high
+
+
+def _is_boundary(file: BinaryIO, start: int) -> bool:
+    """Whether intact members of records run from ``start`` to the end of the file, or further than a stored block.
+
+    An archived archive can show through its record's compression, but never for that long.
+    """
+    file.seek(start)
+    while file.tell() - start <= _STORED_BLOCK_BYTES and (stored := file.read(_READ_BYTES)):
+        inflater = zlib.decompressobj(_GZIP_BITS)
+        try:
+            if not inflater.decompress(stored).startswith(b"WARC/"):
+                return False
+            while not inflater.eof and (stored := file.read(_READ_BYTES)):
+                inflater.decompress(stored)
+        except zlib.error:
+            return False
+        if not inflater.eof:
+            return False
+        file.seek(file.tell() - len(inflater.unused_data))
+    return True
+
+
 def _parse(stream: BinaryIO) -> Iterator[Record]:
     while line := stream.readline(_MAX_HEADER_BYTES):
         if line.isspace():

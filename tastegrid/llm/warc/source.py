@@ -3,10 +3,11 @@
     read_warc(spark, folder, where="record_type = 'response' AND target_uri LIKE 'https://%'")
     write_warc(records, folder)
 
-Reading finds ``*.warc`` and ``*.warc.gz`` at any depth and packs whole files into partitions. Filters on
-header columns are pushed down: a record's headers are parsed first, and its block is read and inflated
-only if it passes and the schema has ``payload`` or ``http_status``. Options: ``partition_bytes``, and
-``on_damage``, which is ``fail`` or ``stop`` (keep a file's records up to the damage).
+Reading finds ``*.warc`` and ``*.warc.gz`` at any depth, cuts large compressed files into sections and packs
+small ones together. Filters on header columns are pushed down: a record's headers are parsed first, and its
+block is read and inflated only if it passes and the schema has ``payload`` or ``http_status``. Options:
+``partition_bytes``, ``section_bytes``, and ``on_damage``, which is ``fail`` or ``stop`` (read files whole and
+keep their records up to the damage).
 
 Writing takes the columns of ``SCHEMA``, of which only ``record_type`` and ``record_id`` are needed. A null
 payload is empty, and that of a ``revisit`` is digested but not stored. Tasks write hidden files that
@@ -29,7 +30,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from gzip import BadGzipFile
 from http.client import responses
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -39,7 +40,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.llm.warc.records import DamagedArchive, Record, encode_record, payload_digest, read_records, split_http
+from tastegrid.llm.warc.records import (
+    DamagedArchive,
+    Record,
+    encode_record,
+    payload_digest,
+    read_records,
+    section,
+    split_http,
+)
 from tastegrid.sources.files import Location
 
 # The columns that are a record's headers, with the headers' names.
@@ -116,7 +125,9 @@ class WarcDataSource(datasource.DataSource):
         partition_bytes = int(self.options.get("partition_bytes", _DEFAULT_BYTES))
         on_damage = self._choice("on_damage", "fail", "stop")
         takes_filters = self._choice("push_filters", "false", "true") == "true"
-        return WarcReader(self.options["path"], to_arrow_schema(schema), partition_bytes, on_damage, takes_filters)
+        section_bytes = int(self.options.get("section_bytes", _DEFAULT_BYTES))
+        columns = to_arrow_schema(schema)
+        return WarcReader(self.options["path"], columns, partition_bytes, on_damage, takes_filters, section_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -130,6 +141,16 @@ class WarcDataSource(datasource.DataSource):
         return choice
 
 
+@dataclass(frozen=True)
+class FileRange:
+    """The bytes from ``low`` up to ``high`` of a file that has ``size``."""
+
+    path: str
+    low: int
+    high: int
+    size: int
+
+
 @dataclass
 class WarcReader(datasource.DataSourceReader):
     """Scans the archives below ``path``."""
@@ -139,6 +160,7 @@ class WarcReader(datasource.DataSourceReader):
     partition_bytes: int = _DEFAULT_BYTES
     on_damage: str = "fail"
     takes_filters: bool = True
+    section_bytes: int = _DEFAULT_BYTES
     filters: list[datasource.Filter] = field(default_factory=list)
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
@@ -147,13 +169,15 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Files from the largest down, packed up to the partition size. A record boundary cannot be told mid-file."""
+        """The files' ranges from the largest file down, packed up to the partition size."""
+        files = sorted(_archives(self.path), key=lambda file: (-file.size, file.path))
         groups, room = [[]], self.partition_bytes
-        for file in sorted(_archives(self.path), key=lambda file: (-file.size, file.path)):
-            if groups[-1] and file.size > room:
-                groups, room = [*groups, []], self.partition_bytes
-            groups[-1].append(file.path)
-            room -= file.size
+        for part in chain.from_iterable(map(self._ranges, files)):
+            if groups[-1] and part.high - part.low > room:
+                groups.append([])
+                room = self.partition_bytes
+            groups[-1].append(part)
+            room -= part.high - part.low
         return [datasource.InputPartition(group) for group in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -168,17 +192,25 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _ranges(self, file: fs.FileInfo) -> list[FileRange]:
+        """A plain file stays whole, since nothing in it tells a record from one that a payload quotes."""
+        is_divisible = file.path.endswith(".gz") and self.on_damage == "fail"
+        count = max(round(file.size / self.section_bytes), 1) if is_divisible else 1
+        cuts = (file.size * place // count for place in range(count + 1))
+        return [FileRange(file.path, low, high, file.size) for low, high in pairwise(cuts)]
+
+    def _rows(self, part: FileRange) -> Iterator[dict]:
         needs_block = not {"payload", "http_status"}.isdisjoint(self.schema.names)
-        with io.BufferedReader(_open_storage(self.path)[0].open_input_file(path), _BUFFER_BYTES) as file:
+        with _open_storage(self.path)[0].open_input_file(part.path) as file:
+            content = io.BufferedReader(section(file, part.low, part.high, part.size), _BUFFER_BYTES)
             try:
-                for record in read_records(file):
-                    row = _header_row(record, path)
+                for record in read_records(content):
+                    row = _header_row(record, part.path)
                     if all(_holds(condition, row) for condition in self.filters):
                         yield row | _block_row(record) if needs_block else row
             except (DamagedArchive, BadGzipFile, EOFError, zlib.error) as damage:
                 if self.on_damage == "fail":
-                    raise DamagedArchive(f"{path}: {damage}") from damage
+                    raise DamagedArchive(f"{part.path}: {damage}") from damage
 
 
 @dataclass

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -98,6 +99,58 @@ def test_only_committed_attempts_count_and_files_are_packed(tmp_path):
     assert [len(part.value) for part in WarcReader(str(tmp_path), COLUMNS, 2500).partitions()] == [2, 2, 2]
 
 
+def crawl_with_archived_archives(compress):
+    """A made-up archive and its payloads. Some are compressed archives, whose bytes deflate leaves as they are."""
+    rng = random.Random(4)
+
+    def archive(payloads):
+        return b"".join(compress({"WARC-Type": "resource"}, payload) for payload in payloads)
+
+    payloads = [rng.randbytes(rng.choice([0, 30, 4000])) for _ in range(150)]
+    payloads[20], payloads[70], payloads[-1] = archive(payloads[:9]), archive(payloads), archive(payloads[:30])
+    return archive(payloads), payloads
+
+
+COMPRESSIONS = {
+    "sized members": lambda headers, block: encode_record(headers, block, compress=True),
+    "bare members": lambda headers, block: gzip.compress(encode_record(headers, block, compress=False)),
+    "stored members": lambda headers, block: gzip.compress(encode_record(headers, block, compress=False), 0),
+}
+
+
+@pytest.mark.parametrize("section_bytes", [997, 30_000, 200_000])
+@pytest.mark.parametrize("compression", COMPRESSIONS)
+def test_sections_hold_every_record_once(tmp_path, compression, section_bytes):
+    content, payloads = crawl_with_archived_archives(COMPRESSIONS[compression])
+    (tmp_path / "crawl.warc.gz").write_bytes(content)
+    assert [payload for *_, payload in scan(tmp_path, section_bytes=section_bytes)] == payloads
+
+
+def test_a_file_that_is_one_member_is_read_by_its_first_section(tmp_path):
+    content, payloads = crawl_with_archived_archives(COMPRESSIONS["bare members"])
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(gzip.decompress(content)))
+    assert [payload for *_, payload in scan(tmp_path, section_bytes=20_000)] == payloads
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_sections_do_not_hide_damage(tmp_path, share):
+    content, _ = crawl_with_archived_archives(COMPRESSIONS["bare members"])
+    # Some bytes are cut out on purpose.
+    gap = int(len(content) * share)
+    (tmp_path / "crawl.warc.gz").write_bytes(content[:gap] + content[gap + 50 :])
+    with pytest.raises(DamagedArchive):
+        scan(tmp_path, section_bytes=len(content) // 10)
+
+
+def test_several_tasks_share_a_large_file(spark, tmp_path):
+    content, payloads = crawl_with_archived_archives(COMPRESSIONS["sized members"])
+    (tmp_path / "crawl.warc.gz").write_bytes(content)
+    records = read_warc(spark, str(tmp_path), section_bytes=60_000, partition_bytes=60_000)
+    found = records.selectExpr("payload", "spark_partition_id() AS task").collect()
+    assert [bytes(row.payload) for row in found] == payloads
+    assert max(Counter(row.task for row in found).values()) < len(payloads) / 2
+
+
 def test_empty_table(spark, tmp_path):
     write_pages(spark.createDataFrame([], PAGES), str(tmp_path / "none"))
     assert read_pages(spark, str(tmp_path / "none")).collect() == []
