@@ -1,0 +1,87 @@
+"""A trigram index that finds every title which can reach a search's bar.
+
+When a text of ``m`` characters is matched with a piece of a longer one, each unmatched character spoils at
+most three of its trigrams and costs at least ``50 / m`` points. Take a text's distinct trigrams from the
+rarest on. The *reach* of one is the highest score that is left if the longer text lacks all before it. Two
+texts can then score a bar only if the longer has a trigram of the shorter that reaches this bar.
+
+Every text also has the empty gram. It comes last, and leads to all titles once a bar is too low to tell.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tastegrid.operators.joins import look_up, spread_join
+from tastegrid.operators.ordering import top_per_group
+from tastegrid.session import Scratch
+
+GRAM = 3
+
+# The most trigrams by which a search looks for promising titles.
+_PROMISING_GRAMS = 6
+
+
+class TitleIndex:
+    """Pairs the ``text`` of searches with the ``title_text`` of titles. Its results last as long as ``scratch``.
+
+    No search follows more than ``max_postings`` entries of the index; beyond that, comparing it with all
+    titles is cheaper.
+    """
+
+    def __init__(self, searches: DataFrame, titles: DataFrame, max_postings: float, scratch: Scratch):
+        self._searches, self._titles = (scratch.store(_keyed(side)) for side in (searches, titles))
+        sizes = scratch.store(_grams(self._titles).groupBy("gram").agg(F.count("*").alias("size")))
+        postings = _ranked_grams(self._titles, sizes).select("gram", "key", "length", "reach")
+        self._postings = scratch.store(postings.toDF("gram", "title_key", "title_length", "title_reach"))
+        self._asked = scratch.store(_ranked_grams(self._searches, sizes).where("size > 0"))
+        self._max_postings, self._scratch = max_postings, scratch
+
+    def promising(self, count: int) -> DataFrame:
+        """For each search, up to ``count`` titles that have most of its rare trigrams."""
+        so_far = Window.partitionBy("key").orderBy("rank")
+        is_rare = (F.count("*").over(so_far) <= _PROMISING_GRAMS) & (F.sum("size").over(so_far) <= self._max_postings)
+        rare = self._asked.select("key", "gram", is_rare.alias("is_rare")).where("is_rare")
+        shared = spread_join(rare, self._postings, "gram", ("key", "title_key")).groupBy("key", "title_key").count()
+        return self._with_texts(top_per_group(shared, ["key"], [F.desc("count"), "title_key"], count))
+
+    def contenders(self, bars: DataFrame) -> DataFrame:
+        """For each search of ``bars``, all titles that may score its ``bar``, or none if they are too many."""
+        postings = self._postings.withColumn("list", F.struct("gram", "title_reach"))
+        lists = postings.groupBy("gram", "list").agg(F.count("*").alias("postings"))
+        asked = self._asked.join(bars.select(_key().alias("key"), "bar"), "key")
+        routes = look_up(asked, lists, "gram", "inner").where("greatest(reach, list.title_reach) >= bar")
+        routes = routes.withColumn("load", F.sum("postings").over(Window.partitionBy("key")))
+        routes = routes.where(F.col("load") <= self._max_postings).select("key", "list", "length", "reach", "bar")
+        routes = self._scratch.store(routes)
+
+        met = spread_join(routes, postings, "list", ("key", "title_key"))
+        met = met.where("length <= title_length AND reach >= bar OR title_length <= length AND title_reach >= bar")
+        return self._with_texts(met.select("key", "title_key").distinct())
+
+    def _with_texts(self, pairs: DataFrame) -> DataFrame:
+        pairs = look_up(pairs, self._titles.toDF("title_key", "title_text"), "title_key", "inner")
+        return look_up(pairs, self._searches, "key", "inner").select("text", "title_text")
+
+
+def _key() -> Column:
+    return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+
+
+def _keyed(texts: DataFrame) -> DataFrame:
+    return texts.select("text").distinct().select(_key().alias("key"), "text")
+
+
+def _grams(texts: DataFrame) -> DataFrame:
+    grams = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{GRAM}}}))."), 1))
+    return texts.select("key", F.length("text").alias("length"), F.explode(F.array_append(grams, "")).alias("gram"))
+
+
+def _ranked_grams(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each text's grams with the ``size`` of their lists, their ``rank`` by it from 0, and their ``reach``."""
+    grams = look_up(_grams(texts), sizes, "gram")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.zeroifnull("size"), F.desc("gram"))) - 1
+    # Scores are rounded in single precision, so a loss just over a half may still be rounded away.
+    lost = F.floor(50 * F.ceil(F.col("rank") / GRAM) / F.greatest("length", F.lit(1)) + 0.499)
+    return grams.withColumn("rank", rank).withColumn("reach", (100 - lost).cast("int"))
