@@ -5,9 +5,9 @@
 3. The matches of a document with each earlier source are chained in order, with a cost on gaps.
 4. The words around each chain are fetched and aligned, which gives the passage's ends and its edits.
 
-There are short seeds, which survive edits, and seeds as long as a passage. The long ones make sure that a
-verbatim repeat of ``min_words + seed_window - 1`` words is found even if each of its phrases first
-occurred somewhere else. Words lie between ASCII white space, with A-Z in lower case.
+There are short seeds, which survive edits, and seeds nearly as long as a passage. Every verbatim repeat of
+``min_words`` shares a long one, which leads to its source even if each of its phrases first occurred
+somewhere else. Words lie between ASCII white space, with A-Z in lower case.
 
 Odd rows: null text has no words, and a row without ``doc_id`` takes no part. Of rows that share an id only
 the least text is searched. Repeats within one document stay.
@@ -65,17 +65,17 @@ class PassageSearch:
     seed_words: int = 5
     seed_window: int = 6
     gap_cost: float = 0.1
-    min_chain_words: int = 20
+    min_chain_words: int = 10
 
     def __post_init__(self) -> None:
-        if not (0 < self.seed_words <= self.min_chain_words <= self.min_words and self.seed_window > 0):
-            raise ValueError("Needs 0 < seed_words <= min_chain_words <= min_words and a positive seed_window")
+        if not (0 < self.seed_words <= self.min_chain_words <= self._long_words and self.seed_window > 0):
+            raise ValueError("Needs a window and 0 < seed_words <= min_chain_words <= min_words - seed_window + 1")
 
     def find(self, docs: DataFrame) -> DataFrame:
         """A row for each passage: words ``start`` to ``end`` of ``doc_id``, counted from 0, and where they come from.
 
         That is words ``source_start`` to ``source_end`` of ``source_doc_id``, with so many ``edits`` and ``identity``.
-        A passage that was traced to several sources names the earliest of them.
+        Of passages that end at the same word only the longest is listed, with the earliest source it was traced to.
         """
         longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
         return self._passages(docs).drop("text_hash").withColumn("identity", (longer - F.col("edits")) / longer)
@@ -91,8 +91,8 @@ class PassageSearch:
         with Scratch() as scratch:
             chains = scratch.store(self._chains(texts))
             aligned = self._with_words(chains, texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
-            origin = F.min(F.struct("source_doc_id", "edits", "source_start", "source_end")).alias("origin")
-            passages = aligned.groupBy("doc_id", "text_hash", "start", "end").agg(origin).select("*", "origin.*")
+            origin = F.min(F.struct("start", "source_doc_id", "edits", "source_start", "source_end")).alias("origin")
+            passages = aligned.groupBy("doc_id", "text_hash", "end").agg(origin).select("*", "origin.*")
             return materialize_as_table(passages.select(*_PASSAGE_NUMBERS))
 
     def _chains(self, texts: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ class PassageSearch:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _COMBINED_BYTES, len(batch))):
             words = Words.of(Texts.of(part["text"]), NON_SPACE)
             hashes, remaining = words.hashes(), words.remaining()
-            short, long = (self._minimizers(hashes, remaining, size) for size in (self.seed_words, self.min_words))
+            short, long = (self._minimizers(hashes, remaining, size) for size in (self.seed_words, self._long_words))
             short.seed, long.seed = short.seed >> 1 << 1, long.seed | 1
             seeds = Records.concatenate([short, long])
             rows = words.rows()[seeds.x]
@@ -146,10 +146,10 @@ class PassageSearch:
 
     def _chain_documents(self, parcels: pa.Table) -> pa.Table:
         seeds = _SEEDS.unpack(parcels)
-        x, length = seeds.x.astype(np.int64), np.where(seeds.seed & 1, self.min_words, self.seed_words)
+        x, length = seeds.x.astype(np.int64), np.where(seeds.seed & 1, self._long_words, self.seed_words)
         sources = seeds.doc_id - seeds.age
         matches = Records(doc_id=seeds.doc_id, source_id=sources, x=x, y=x - seeds.shift, length=length)
-        anchors = without_redundant(merge_on_diagonals(matches), self.min_words)
+        anchors = without_redundant(merge_on_diagonals(matches), self._long_words)
         overlap, bounds, packed = self.seed_words - 1, [], []
         for doc_id, source_id, group in anchor_groups(anchors, self.min_chain_words, overlap):
             for links in chain(group, self.gap_cost, max_gap=self.min_words):
@@ -159,6 +159,11 @@ class PassageSearch:
                     packed.append(np.array(links, dtype=np.int32).tobytes())
         return pa.table({**_columns(bounds, _CHAIN_NUMBERS), "anchors": pa.array(packed, pa.binary())})
 
+    @property
+    def _long_words(self) -> int:
+        """The longest seeds of which a whole window fits into the shortest passage."""
+        return self.min_words - self.seed_window + 1
+
     @property
     def _reach(self) -> int:
         return 2 * self.min_words

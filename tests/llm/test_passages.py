@@ -96,6 +96,25 @@ def test_planted_passages_whatever_the_partitioning(spark, texts):
     assert sorted(PassageSearch().find(docs.repartition(7)).collect()) == rows
 
 
+def test_shortest_passages_are_found_though_their_phrases_occur_earlier(spark):
+    rng = random.Random(11)
+    passages = [words(rng, 50) for _ in range(30)]
+    phrases = [" ".join(passage[start : start + 8]) for passage in passages for start in range(0, 50, 3)]
+    holders = [" ".join([*words(rng, 9, lang), *passage, lang]) for lang in ("de", "fr") for passage in passages]
+    rows = PassageSearch().find(documents(spark, phrases + holders)).collect()
+    expected = [(source + 30, source, 9, 59) for source in range(len(phrases), len(phrases) + 30)]
+    assert sorted((row.doc_id, row.source_doc_id, row.start, row.end) for row in rows) == expected
+
+
+def test_one_intact_sentence_leads_to_a_passage_that_is_edited_all_around(spark):
+    rng = random.Random(12)
+    source = words(rng, 100)
+    edits = {*range(5, 41, 5), *range(60, 91, 5)}
+    copy = [f"{word}x" if place in edits else word for place, word in enumerate(source)]
+    (row,) = PassageSearch().find(documents(spark, [" ".join(source), " ".join(copy)])).collect()
+    assert (row.start, row.end, row.edits) == (0, 100, 15)
+
+
 def test_removal_keeps_the_first_occurrence_and_other_columns(spark):
     passage = prose(random.Random(10), 70, "de")
     texts = [passage, f"Start {passage} end", passage, None]
