@@ -5,6 +5,9 @@ rows of the matrix are dealt to blocks of bounded size and each block's entries
 column. Joining those lists on the column sends each pair of blocks, a *tile*, only the columns that
 both use. A task then adds up its tile's products and hands on only what was asked for.
 
+That pays while a list bundles several entries. Once a matrix has so many blocks that its columns are
+short beside them, no tile is made: the entries are joined and summed in the JVM (see ``overlap_join``).
+
 Two kinds of hot key get their own treatment, and neither changes the result:
 
 * A *hub* is a column so popular that it links a large share of all pairs of rows. The hubs' values travel
@@ -12,7 +15,7 @@ Two kinds of hot key get their own treatment, and neither changes the result:
   share nothing else, only those with one of a few leading rows can reach a list of nearest rows, and
   their mean differences add up without being listed.
 * A *heavy* row is too long to share a block. It forms its own, and a tile receives only the part that
-  the other block needs. Two heavy rows are compared by a split join with partial aggregation.
+  the other block needs. Two heavy rows are compared by the join.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ from pyspark.sql import functions as F
 from tastegrid.axes import Axis
 from tastegrid.functions.hashing import block_of
 from tastegrid.functions.measures import Cosine, MeanDifference, Measure
-from tastegrid.functions.scores import RANK_RESOLUTION, rank_value
+from tastegrid.functions.scores import RANK_RESOLUTION
 from tastegrid.kernels import overlap as kernel
 from tastegrid.operators.joins import look_up, one_task_each, spread_join
 from tastegrid.operators.ordering import HEAP_ROWS, merge_lists, merge_ranked_lists, top_per_group
+from tastegrid.operators.overlap_join import OverlapJoin
 from tastegrid.session import block_count, materialize, parallelism
 
 _PAIRS = "row bigint, other bigint, support bigint, score double"
@@ -62,6 +66,17 @@ class Tiling:
     tile_products: int = 200_000_000
     #: With more candidate blocks than this, the join that copies a column to its tiles is itself split.
     fan_out: int = 8
+    #: Tiles are made only if a record sent to one stands for at least this many products, on average.
+    record_products: float = 4
+
+
+@dataclass(frozen=True)
+class _Output:
+    """What a comparison hands on: its ``schema``, and how a tile and the join each arrive at it."""
+
+    schema: str
+    of_tile: Callable[[kernel.Run], Iterator[dict]]
+    of_join: Callable[[OverlapJoin], DataFrame]
 
 
 class Overlap:
@@ -94,14 +109,13 @@ class Overlap:
         hub_depth = self._hub_depth(0) if self._measure.min_support > 1 else None
         # Among all rows, a tile has the same pairs as its mirror image, so only one of the two is computed.
         one_triangle = ascending and probes is None
-        collect = partial(kernel.list_pairs, ascending=ascending, min_score=min_score, one_triangle=one_triangle)
+        output = _Output(
+            _PAIRS,
+            partial(kernel.list_pairs, ascending=ascending, min_score=min_score, one_triangle=one_triangle),
+            partial(OverlapJoin.list_pairs, ascending=ascending, min_score=min_score),
+        )
         entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": F.lit(0)})
-        found = self._compare(entries, self._rows, hub_depth, collect, _PAIRS, probes is not None, one_triangle)
-        if self._shape.heavy_rows:
-            heavy = self._heavy_pairs(probe_rows, self._rows).select(*found.columns)
-            heavy = heavy.where((F.col("support") >= self._measure.min_support) & (F.col("score") >= min_score))
-            found = found.union(heavy.where("row < other") if ascending else heavy)
-        return self._named(found)
+        return self._named(self._compare(entries, self._rows, hub_depth, output, probes is not None, one_triangle))
 
     def nearest(
         self, limit: int, probes: DataFrame | None = None, among: DataFrame | None = None, include_self: bool = False
@@ -114,12 +128,12 @@ class Overlap:
         probe_rows, candidate_rows = self._rows_in(probes), self._rows_in(among)
         depth = F.least("top_n", F.lit(limit)) if "top_n" in probe_rows.columns else F.lit(limit)
         entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": depth})
-        collect = partial(kernel.list_nearest, include_self=include_self)
-        lists = self._compare(entries, candidate_rows, self._hub_depth(limit), collect, _ROW_LISTS, probes is not None)
-        if self._shape.heavy_rows:
-            heavy = self._heavy_pairs(probe_rows, candidate_rows).join(probe_rows.where("heavy"), "row")
-            heavy = heavy.where((F.col("score") > self._measure.zero) & (F.lit(include_self) | F.expr("row != other")))
-            lists = lists.union(heavy.select("row", depth, _single_line("support")))
+        output = _Output(
+            _ROW_LISTS,
+            partial(kernel.list_nearest, include_self=include_self),
+            partial(OverlapJoin.list_nearest, limit=limit, include_self=include_self),
+        )
+        lists = self._compare(entries, candidate_rows, self._hub_depth(limit), output, probes is not None)
         lines = merge_ranked_lists(lists, self._parts_per_list, limit)
         return self._named(lines.where("rank <= depth").drop("depth", "cost"))
 
@@ -137,14 +151,12 @@ class Overlap:
     def lists_in_column(self, targets: DataFrame, limit: int, positive_only: bool) -> DataFrame:
         """The same as :meth:`nearest_in_column`, with each pair's ``lines`` in one array, best first."""
         min_score = self._measure.zero if positive_only else -math.inf
-        entries = self._target_entries(targets)
-        collect = partial(kernel.list_nearest_in_column, limit=limit, min_score=min_score)
-        lists = self._compare(entries, self._rows, self._hub_depth(limit), collect, _COLUMN_LISTS)
-        if self._shape.heavy_rows:
-            scores = F.posexplode(F.coalesce("scores", F.lit([0.0] * self._measure.variants)))
-            heavy = self._heavy_matches(entries).drop("score").select("*", scores.alias("variant", "score"))
-            heavy = heavy.where((F.col("score") > min_score) & F.expr("row != other"))
-            lists = lists.union(heavy.select("row", "column", "variant", "rated", _single_line("value")))
+        output = _Output(
+            _COLUMN_LISTS,
+            partial(kernel.list_nearest_in_column, limit=limit, min_score=min_score),
+            partial(OverlapJoin.list_nearest_in_column, limit=limit, min_score=min_score),
+        )
+        lists = self._compare(self._target_entries(targets), self._rows, self._hub_depth(limit), output)
         return self._named(merge_lists(lists, self._parts_per_list, limit))
 
     def totals_in_column(self, targets: DataFrame) -> DataFrame:
@@ -154,12 +166,10 @@ class Overlap:
         """
         entries = self._target_entries(targets)
         trims_hubs = bool(self._hubs) and isinstance(self._measure, MeanDifference)
-        totals = self._compare(entries, self._rows, 0 if trims_hubs else None, kernel.total_in_column, _COLUMN_TOTALS)
+        output = _Output(_COLUMN_TOTALS, kernel.total_in_column, OverlapJoin.total_in_column)
+        totals = self._compare(entries, self._rows, 0 if trims_hubs else None, output)
         if trims_hubs:
             totals = totals.union(self._totals_over_hubs(entries))
-        if self._shape.heavy_rows:
-            heavy = self._heavy_matches(entries).where("support > 0")
-            totals = totals.union(heavy.select("row", "column", "score", F.lit(1)))
         if trims_hubs or self._parts_per_list > 1:
             sums = [F.sum(name).alias(name) for name in ("score_sum", "score_count")]
             totals = totals.groupBy("row", "column").agg(*sums)
@@ -172,12 +182,11 @@ class Overlap:
         probes: DataFrame,
         candidate_rows: DataFrame,
         hub_depth: int | None,
-        collect: Callable[[kernel.Run], Iterator[dict]],
-        schema: str,
+        output: _Output,
         few_probes: bool = False,
         one_triangle: bool = False,
     ) -> DataFrame:
-        """Run ``collect`` on every tile. The hubs are trimmed for lists of ``hub_depth``; None leaves them whole."""
+        """Compare in tiles or by the join. The hubs are trimmed for lists of ``hub_depth``; None leaves them whole."""
         measure, hubs = self._measure, [] if hub_depth is None else [hub.id for hub in self._hubs]
         candidates = self._entries(candidate_rows).where(~F.col("column").isin(hubs))
         if hubs and isinstance(measure, Cosine):
@@ -185,11 +194,18 @@ class Overlap:
 
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in kernel.Tile(pa.Table.from_batches(batches), measure, hubs).runs():
-                yield from map(pa.record_batch, collect(run))
+                yield from map(pa.record_batch, output.of_tile(run))
 
         blocks = self._block_counts(probes if few_probes else None, hubs, one_triangle)
+        if not self._tiles_pay(probes if few_probes else None, hubs, *blocks):
+            return output.of_join(OverlapJoin(probes, candidates, measure, hubs))
         tile = ["task", "probe_heavy", "probe_block", "candidate_heavy", "candidate_block"]
-        return self._route(probes, candidates, *blocks, one_triangle).groupBy(*tile).applyInArrow(compare_tile, schema)
+        tiles = self._route(probes, candidates, *blocks, one_triangle).groupBy(*tile)
+        found = tiles.applyInArrow(compare_tile, output.schema)
+        if not self._shape.heavy_rows:
+            return found
+        heavy = OverlapJoin(probes.where("heavy"), candidates.where("heavy"), measure, hubs, self._shape.heavy_rows**2)
+        return found.unionByName(output.of_join(heavy))
 
     def _block_counts(self, probes: DataFrame | None, hubs: list[int], one_triangle: bool) -> tuple[int, int]:
         """How many blocks of probes and of candidates it takes. Given ``probes``, only their columns count."""
@@ -198,10 +214,7 @@ class Overlap:
         products = shape.products - sum(hub.size**2 for hub in self._hubs[: len(hubs)])
         cores = parallelism(self._cells.sparkSession)
         if probes is not None and (self._candidate_blocks > 1 or products > cores * tiling.tile_products):
-            sizes = self._cells.where(~F.col("column").isin(hubs)).groupBy("column").agg(F.count("*").alias("size"))
-            touched = probes.groupBy("column").count().join(sizes, "column", "left")
-            loads = F.col("count"), F.col("size"), F.col("count").cast("double") * F.col("size")
-            probe_cells, candidate_cells, products = touched.agg(*[F.zeroifnull(F.sum(load)) for load in loads]).first()
+            probe_cells, candidate_cells, products = self._column_totals(probes, hubs, "probes", "size", "products")
 
         tiles = block_count(products, tiling.tile_products, at_least=cores * (1 + one_triangle))
         if one_triangle:
@@ -210,6 +223,25 @@ class Overlap:
         candidate_blocks = block_count(candidate_cells, tiling.block_cells)
         return block_count(probe_cells, tiling.block_cells, at_least=tiles / candidate_blocks), candidate_blocks
 
+    def _tiles_pay(self, probes: DataFrame | None, hubs: list[int], probe_blocks: int, candidate_blocks: int) -> bool:
+        """Whether the records that tiles would take are much fewer than the products of a join."""
+        if self._candidate_blocks == 1:
+            return True
+        probe_lists = F.least("probes", F.lit(probe_blocks + self._shape.heavy_rows)).cast("double")
+        candidate_lists = F.least("size", F.lit(candidate_blocks + self._shape.heavy_rows))
+        products, records = self._column_totals(probes, hubs, "products", probe_lists * candidate_lists)
+        return products >= self._tiling.record_products * records
+
+    def _column_totals(self, probes: DataFrame | None, hubs: list[int], *loads: str | Column) -> Row:
+        """Sum ``loads`` over the probes' columns, which have so many ``probes``, a ``size`` and ``products``."""
+        columns = self._cells.where(~F.col("column").isin(hubs)).groupBy("column").agg(F.count("*").alias("size"))
+        if probes is None:
+            columns = columns.withColumn("probes", F.col("size"))
+        else:
+            columns = probes.groupBy("column").agg(F.count("*").alias("probes")).join(columns, "column", "left")
+        columns = columns.withColumn("products", F.col("probes").cast("double") * F.col("size"))
+        return columns.agg(*[F.zeroifnull(F.sum(load)) for load in loads]).first()
+
     def _route(
         self, probes: DataFrame, candidates: DataFrame, probe_blocks: int, candidate_blocks: int, one_triangle: bool
     ) -> DataFrame:
@@ -276,14 +308,14 @@ class Overlap:
         return leaders.select("*", entries.alias("column", "value")).where(F.isnotnull("value"))
 
     def _totals_over_hubs(self, entries: DataFrame) -> DataFrame:
-        """What the wanted hub entries would total if rows shared nothing but hubs, less the pairs of heavy rows.
+        """What the wanted hub entries would total if rows shared nothing but hubs.
 
         The rows that have values in the same hubs form one of a few groups. A row's differences to all
         members add up to the group's size times the difference to its means.
         """
         means = [F.avg(name).alias(name) for name in self._hub_values]
-        groups = self._rows.groupBy("heavy", *map(F.isnotnull, self._hub_values))
-        groups = groups.agg(F.struct("heavy", F.count("*").alias("size"), *means).alias("group"))
+        groups = self._rows.groupBy(*map(F.isnotnull, self._hub_values))
+        groups = groups.agg(F.struct(F.count("*").alias("size"), *means).alias("group"))
         asked = entries.where(F.col("wanted") & F.col("column").isin([hub.id for hub in self._hubs]))
         asked = asked.withColumn("groups", groups.agg(F.sort_array(F.collect_list("group"))).scalar())
 
@@ -291,35 +323,10 @@ class Overlap:
         leads = F.array_compact(F.array(*[F.col(name) - group[name] for name in self._hub_values]))
         lead = F.try_divide(F.aggregate(leads, F.lit(0.0), lambda total, one: total + one), F.size(leads))
         in_column = [F.when(column == hub.id, group[name]) for hub, name in zip(self._hubs, self._hub_values)]
-        counts = F.isnotnull(F.coalesce(*in_column)) & F.isnotnull(lead) & ~(F.col("heavy") & group["heavy"])
+        counts = F.isnotnull(F.coalesce(*in_column)) & F.isnotnull(lead)
         size = F.when(counts, group["size"]).otherwise(0)
         return asked.withColumn("group", F.explode("groups")).select("row", "column", F.zeroifnull(lead) * size, size)
 
-    # Heavy rows
-
-    def _heavy_pairs(self, probe_rows: DataFrame, candidate_rows: DataFrame) -> DataFrame:
-        """The ``support``, all ``scores`` and the first ``score`` of the overlapping pairs of heavy rows."""
-        left = self._heavy_entries(probe_rows).selectExpr("row", "column", "value * scale AS first")
-        right = self._heavy_entries(candidate_rows).selectExpr("row AS other", "column", "value * scale AS second")
-        sums = [F.sum(term) for term in self._measure.terms(F.col("first"), F.col("second"))]
-        return (
-            spread_join(left, right, "column", ("row", "other"))
-            .groupBy("row", "other")
-            .agg(F.count("*").alias("support"), F.array(*self._measure.scores(F.count("*"), sums)).alias("scores"))
-            .withColumn("score", F.col("scores")[0])
-        )
-
-    def _heavy_matches(self, entries: DataFrame) -> DataFrame:
-        """The wanted entries of heavy rows with each heavy row in their column, and their overlap if they have one."""
-        left = entries.where("heavy AND wanted").selectExpr("row", "column", "value IS NOT NULL AS rated")
-        right = self._heavy_entries(self._rows).selectExpr("row AS other", "column", "value")
-        matches = spread_join(left, right, "column", ("row", "other"))
-        overlaps = self._heavy_pairs(self._rows, self._rows)
-        return look_up(matches, overlaps, ["row", "other"], at_most=self._shape.heavy_rows**2)
-
-    def _heavy_entries(self, rows: DataFrame) -> DataFrame:
-        return look_up(self._cells, rows.where("heavy"), "row", "inner", at_most=self._shape.heavy_rows)
-
     # Rows and their entries
 
     def _describe_rows(self) -> DataFrame:
@@ -391,8 +398,3 @@ def _column_lists(entries: DataFrame, side: str, blocks: int, *fields: str) -> D
     block = F.when(F.col("heavy"), F.col("row")).otherwise(block_of(blocks, "row"))
     lists = entries.groupBy("column", F.col("heavy").alias(f"{side}_heavy"), block.alias(f"{side}_block"))
     return lists.agg(F.collect_list(F.struct(*fields)).alias(f"{side}s"))
-
-
-def _single_line(detail: str) -> Column:
-    """One scored pair as a list like those that tiles return."""
-    return F.array(F.struct(rank_value(-F.col("score")).cast("long").alias("cost"), "other", "score", detail))

@@ -18,8 +18,10 @@ HUB = 100
 TILINGS = {
     "plain": Tiling(),
     "hub": Tiling(hub_cells=10),
-    "blocks_and_three_hubs": Tiling(block_cells=90, hub_cells=10, hub_growth=1, max_hubs=3),
-    "heavy_rows": Tiling(block_cells=70, heavy_row_cells=6, hub_cells=10, fan_out=2),
+    "blocks_and_three_hubs": Tiling(block_cells=90, hub_cells=10, hub_growth=1, max_hubs=3, record_products=0),
+    "heavy_rows": Tiling(block_cells=70, heavy_row_cells=6, hub_cells=10, fan_out=2, record_products=0),
+    "short_columns": Tiling(block_cells=4),
+    "short_columns_and_three_hubs": Tiling(block_cells=4, hub_cells=10, hub_growth=1, max_hubs=3),
 }
 
 
@@ -147,12 +149,21 @@ def test_hub_weights_that_round_alike_go_to_the_lower_ids(spark):
     assert [line.other_user_id for line in found.collect()] == [0, 1, 2]
 
 
-@pytest.mark.parametrize("tiling", ["blocks_and_three_hubs", "heavy_rows"])
+@pytest.mark.parametrize("tiling", ["blocks_and_three_hubs", "heavy_rows", "short_columns"])
 def test_one_triangle_of_tiles_gives_every_ascending_pair_with_its_sign(spark, tiling):
     overlap = _overlap(spark, RATINGS, MeanDifference(), TILINGS[tiling])
     assert_same_rows(overlap.pairs(ascending=True), overlap.pairs().where("user_id < other_user_id"))
 
 
+@pytest.mark.parametrize(("column_cells", "is_tiled"), [(4, False), (100, True)])
+def test_only_columns_that_fill_their_blocks_go_to_tiles(spark, capsys, column_cells, is_tiled):
+    cells = spark.range(2000).selectExpr("id AS user_id", f"id DIV {column_cells} AS movie_id", "3D AS rating")
+    Overlap(cells, USERS, Cosine(), tiling=Tiling(block_cells=100)).nearest(3).explain()
+    plan = capsys.readouterr().out
+    assert ("InArrow" in plan) == is_tiled
+    assert ("WindowGroupLimit" in plan) != is_tiled
+
+
 def test_three_hot_movies_cost_few_leaders_and_lose_no_neighbour(spark):
     rng = random.Random(5)
     rows = {user: {HUB + hot: rng.choice([2.0, 4.0]) for hot in range(3) if rng.random() < 0.7} for user in range(700)}
