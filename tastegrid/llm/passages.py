@@ -5,9 +5,12 @@
 3. The matches of a document with each earlier source are chained in order, with a cost on gaps.
 4. The words around each chain are fetched and aligned, which gives the passage's ends and its edits.
 
-There are short seeds, which survive edits, and seeds nearly as long as a passage. Every verbatim repeat of
-``min_words`` shares a long one, which leads to its source even if each of its phrases first occurred
-somewhere else. Words lie between ASCII white space, with A-Z in lower case.
+Seeds come in three lengths. Short ones survive edits. Every verbatim repeat of ``min_words`` shares one that
+is nearly as long, which leads to its source even if each of its phrases first occurred somewhere else. But
+that seed too may first occur in a mere piece of the repeat. So the long seeds are joined first, and every run
+of ``min_words`` that overhangs an end of a match, in either of its documents, becomes a seed as a whole.
+
+Words lie between ASCII white space, with A-Z in lower case.
 
 Odd rows: null text has no words, and a row without ``doc_id`` takes no part. Of rows that share an id only
 the least text is searched. Repeats within one document stay.
@@ -15,7 +18,7 @@ the least text is searched. Repeats within one document stay.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.arrow import numbers
+from tastegrid.kernels.arrow import flatten, numbers
 from tastegrid.kernels.segments import expand_ranges
 from tastegrid.llm.columns import attach, cut_spans, identified_texts, one_row_per_id, text_key, total_bytes
 from tastegrid.llm.kernels.alignment import Alignment, align
@@ -37,8 +40,10 @@ from tastegrid.operators.joins import look_up
 from tastegrid.session import Scratch, materialize_as_table
 
 # A seed at word ``x`` of a document, and the earliest occurrence known so far: ``age`` ids and ``shift``
-# words before. The lowest bit of ``seed`` is set for the long kind.
+# words before. The lowest bit of ``seed`` says which of two lengths it has.
 _SEEDS = Layout(seed=np.uint64, doc_id=np.int64, x=np.int32, age=np.int64, shift=np.int32)
+_MATCHES = Layout(doc_id=np.int64, source_id=np.int64, x=np.int32, y=np.int32, length=np.int32)
+_ANCHORS_SCHEMA = ", ".join(f"{name} bigint" for name in _MATCHES.types)
 
 _CHAIN_KEY = ("doc_id", "source_doc_id", "x", "y")
 _CHAIN_NUMBERS = (*_CHAIN_KEY, "x_end", "y_end")
@@ -51,6 +56,9 @@ _PAGE_WORDS = 256
 _BYTES_PER_WORD = 6
 _COMBINED_BYTES = 2 << 20
 
+# From the words and the rows of a slice of texts to the ``seed`` and place ``x`` of each kind of seed.
+_SeedChoice = Callable[[Words, pa.RecordBatch], list[Records]]
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -89,52 +97,46 @@ class PassageSearch:
     def _passages(self, docs: DataFrame) -> DataFrame:
         texts = identified_texts(one_row_per_id(docs.select("doc_id", "text")))
         with Scratch() as scratch:
-            chains = scratch.store(self._chains(texts))
+            chains = scratch.store(self._chains(texts, scratch))
             aligned = self._with_words(chains, texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
             origin = F.min(F.struct("start", "source_doc_id", "edits", "source_start", "source_end")).alias("origin")
             passages = aligned.groupBy("doc_id", "text_hash", "end").agg(origin).select("*", "origin.*")
             return materialize_as_table(passages.select(*_PASSAGE_NUMBERS))
 
-    def _chains(self, texts: DataFrame) -> DataFrame:
-        """Join the seeds in steps that no common seed can overload, and chain each document's matches.
-
-        Within a slice of text, the first occurrence of a seed leads the others. The leaders of all slices
-        meet and learn the very first occurrence; then each passes it on to its own followers.
-        """
+    def _chains(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Match the long seeds, then the short ones and the overhanging runs, and chain each document's matches."""
         expected_seeds = total_bytes(texts) / _BYTES_PER_WORD * 4 / (self.seed_window + 1)
         buckets = bucket_count(texts.sparkSession, expected_seeds)
-
-        def meet_leaders(parcels: pa.Table) -> pa.Table:
-            seeds = _SEEDS.unpack(parcels)
-            home, seeds = _with_leader(seeds), _adopt_earliest(seeds)
-            follows = (seeds.age != 0) | (seeds.shift != 0)
-            return _SEEDS.pack(seeds[follows], below(home[follows], buckets))
-
-        def tell_followers(parcels: pa.Table) -> pa.Table:
-            seeds = _adopt_earliest(_SEEDS.unpack(parcels))
-            seeds = seeds[seeds.age != 0]
-            return _SEEDS.pack(seeds, below(mix(seeds.doc_id), buckets))
-
-        # The sort makes a retried task choose the same leaders as the lost one did.
-        ordered = texts.sortWithinPartitions("doc_id")
-        seeds = ordered.mapInArrow(partial(self._send_seeds, buckets=buckets), _SEEDS.schema)
-        for step in (meet_leaders, tell_followers):
-            seeds = exchange(seeds, buckets, step, _SEEDS.schema)
-        return exchange(seeds, buckets, self._chain_documents, _CHAINS_SCHEMA)
-
-    def _send_seeds(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _COMBINED_BYTES, len(batch))):
-            words = Words.of(Texts.of(part["text"]), NON_SPACE)
-            hashes, remaining = words.hashes(), words.remaining()
-            short, long = (self._minimizers(hashes, remaining, size) for size in (self.seed_words, self._long_words))
-            short.seed, long.seed = short.seed >> 1 << 1, long.seed | 1
-            seeds = Records.concatenate([short, long])
-            rows = words.rows()[seeds.x]
-            seeds.doc_id, seeds.x = numbers(part["doc_id"])[rows], seeds.x - words.offsets[rows]
-            seeds.age = seeds.shift = np.zeros_like(rows)
-            seeds = _adopt_earliest(seeds)
-            leads = (seeds.age == 0) & (seeds.shift == 0)
-            yield from _SEEDS.pack(seeds, below(np.where(leads, seeds.seed, _with_leader(seeds)), buckets)).to_batches()
+        long = _matches(texts, self._long_seeds, (self._long_words,), buckets)
+        anchors = scratch.store(exchange(long, buckets, _anchor_rows, _ANCHORS_SCHEMA))
+
+        marked = texts.join(self._overhangs(anchors).hint("shuffle_hash"), "doc_id", "left")
+        others = _matches(marked, self._other_seeds, (self.seed_words, self.min_words), buckets)
+        known = anchors.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
+        return exchange(others.union(known), buckets, self._chain_documents, _CHAINS_SCHEMA)
+
+    def _overhangs(self, anchors: DataFrame) -> DataFrame:
+        """Per document, where the runs of ``min_words`` begin that hold the first or last seed of an anchor."""
+        offsets = 1 - self.seed_window, F.col("length") - self.min_words + 1
+        places = [
+            F.struct(F.col(holder).alias("doc_id"), (F.col(start) + offset).alias("first"))
+            for holder, start in (("doc_id", "x"), ("source_id", "y"))
+            for offset in offsets
+        ]
+        distinct = anchors.select(F.inline(F.array(*places))).distinct()
+        return distinct.groupBy("doc_id").agg(F.collect_list("first").alias("overhangs"))
+
+    def _long_seeds(self, words: Words, _: pa.RecordBatch) -> list[Records]:
+        return [self._minimizers(words.hashes(), words.remaining(), self._long_words)]
+
+    def _other_seeds(self, words: Words, part: pa.RecordBatch) -> list[Records]:
+        """The short seeds, and the runs of ``min_words`` at each of the ``overhangs`` that fit into their text."""
+        hashes, remaining, (firsts, counts) = words.hashes(), words.remaining(), flatten(part["overhangs"])
+        starts = numbers(firsts)[:, None] + np.arange(self.seed_window - 1)
+        starts = np.unique((starts + np.repeat(words.offsets[:-1], counts)[:, None])[starts >= 0])
+        starts = starts[remaining[starts] >= self.min_words]
+        overhanging = Records(seed=mix(run_hashes(hashes, self.min_words)[starts]), x=starts)
+        return [self._minimizers(hashes, remaining, self.seed_words), overhanging]
 
     def _minimizers(self, word_hashes: np.ndarray, remaining: np.ndarray, size: int) -> Records:
         """The runs of ``size`` words whose hash is the lowest of some window that lies within their text."""
@@ -145,11 +147,8 @@ class PassageSearch:
         return Records(seed=mix(hashes[chosen]), x=chosen)
 
     def _chain_documents(self, parcels: pa.Table) -> pa.Table:
-        seeds = _SEEDS.unpack(parcels)
-        x, length = seeds.x.astype(np.int64), np.where(seeds.seed & 1, self._long_words, self.seed_words)
-        sources = seeds.doc_id - seeds.age
-        matches = Records(doc_id=seeds.doc_id, source_id=sources, x=x, y=x - seeds.shift, length=length)
-        anchors = without_redundant(merge_on_diagonals(matches), self._long_words)
+        matches = _unpack_matches(parcels)
+        anchors = without_redundant(merge_on_diagonals(matches[matches.doc_id != matches.source_id]), self.min_words)
         overlap, bounds, packed = self.seed_words - 1, [], []
         for doc_id, source_id, group in anchor_groups(anchors, self.min_chain_words, overlap):
             for links in chain(group, self.gap_cost, max_gap=self.min_words):
@@ -200,6 +199,65 @@ class PassageSearch:
             yield doc_id, own[0]["text_hash"], source_doc_id, *place, found.edits
 
 
+def _matches(texts: DataFrame, choose: _SeedChoice, lengths: tuple[int, ...], buckets: int) -> DataFrame:
+    """Join seeds of one or two ``lengths`` to their first occurrence, in steps that no common seed can overload.
+
+    Within a slice of text, the first occurrence of a seed leads the others. The leaders of all slices
+    meet and learn the very first occurrence; then each passes it on to its own followers.
+    """
+
+    def meet_leaders(parcels: pa.Table) -> pa.Table:
+        seeds = _SEEDS.unpack(parcels)
+        home, seeds = _with_leader(seeds), _adopt_earliest(seeds)
+        follows = (seeds.age != 0) | (seeds.shift != 0)
+        return _SEEDS.pack(seeds[follows], below(home[follows], buckets))
+
+    def tell_followers(parcels: pa.Table) -> pa.Table:
+        seeds = _adopt_earliest(_SEEDS.unpack(parcels))
+        seeds = seeds[(seeds.age != 0) | (seeds.shift != 0)]
+        matches = Records(doc_id=seeds.doc_id, source_id=seeds.doc_id - seeds.age, x=seeds.x)
+        matches.y, matches.length = seeds.x - seeds.shift, np.array(lengths)[seeds.seed & 1]
+        return _to_documents(matches, buckets)
+
+    # The sort makes a retried task choose the same leaders as the lost one did.
+    ordered = texts.sortWithinPartitions("doc_id")
+    seeds = ordered.mapInArrow(partial(_send_seeds, choose=choose, buckets=buckets), _SEEDS.schema)
+    return exchange(exchange(seeds, buckets, meet_leaders, _SEEDS.schema), buckets, tell_followers, _MATCHES.schema)
+
+
+def _send_seeds(batches: Iterator[pa.RecordBatch], choose: _SeedChoice, buckets: int) -> Iterator[pa.RecordBatch]:
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _COMBINED_BYTES, len(batch))):
+        words = Words.of(Texts.of(part["text"]), NON_SPACE)
+        kinds = choose(words, part)
+        for kind, seeds in enumerate(kinds):
+            seeds.seed = seeds.seed >> 1 << 1 | kind
+        seeds = Records.concatenate(kinds)
+        rows = words.rows()[seeds.x]
+        seeds.doc_id, seeds.x = numbers(part["doc_id"])[rows], seeds.x - words.offsets[rows]
+        seeds.age = seeds.shift = np.zeros_like(rows)
+        seeds = _adopt_earliest(seeds)
+        leads = (seeds.age == 0) & (seeds.shift == 0)
+        yield from _SEEDS.pack(seeds, below(np.where(leads, seeds.seed, _with_leader(seeds)), buckets)).to_batches()
+
+
+def _send_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        anchors = Records(**{name: numbers(batch[name]) for name in _MATCHES.types})
+        yield from _to_documents(anchors, buckets).to_batches()
+
+
+def _to_documents(matches: Records, buckets: int) -> pa.Table:
+    return _MATCHES.pack(matches, below(mix(matches.doc_id), buckets))
+
+
+def _unpack_matches(parcels: pa.Table) -> Records:
+    return Records(**{name: values.astype(np.int64) for name, values in vars(_MATCHES.unpack(parcels)).items()})
+
+
+def _anchor_rows(parcels: pa.Table) -> pa.Table:
+    return pa.table(vars(merge_on_diagonals(_unpack_matches(parcels))))
+
+
 def _adopt_earliest(seeds: Records) -> Records:
     """Tell all records of a seed the earliest occurrence that any of them knows."""
     order = stable_order(seeds.seed.astype(np.uint32))

@@ -26,10 +26,10 @@ def assert_covers_verbatim_repeats(texts, rows, size):
     first = {}
     for doc_id, text in sorted(texts.items()):
         tokens = (text or "").encode().lower().split()
-        spans = [(row.start, row.end) for row in rows if row.doc_id == doc_id]
+        covered = {place for row in rows if row.doc_id == doc_id for place in range(row.start, row.end)}
         for start in range(len(tokens) - size + 1):
             if first.setdefault(hash(tuple(tokens[start : start + size])), doc_id) < doc_id:
-                assert any(low <= start + size // 2 < high for low, high in spans), (doc_id, start)
+                assert covered.issuperset(range(start, start + size)), (doc_id, start)
 
 
 @settings(deadline=None, database=None)
@@ -78,7 +78,7 @@ def texts():
         **{20 + start: within(*pieced[start : start + 12]) for start in range(0, 80, 4)},
         200: within(*pieced),
         201: within(*pieced),
-        **{doc_id: within(common) for doc_id in range(300, 400)},
+        **{doc_id: within(f"before{doc_id}", common, f"after{doc_id}") for doc_id in range(300, 400)},
     }
 
 
@@ -89,6 +89,7 @@ def test_planted_passages_whatever_the_partitioning(spark, texts):
     assert places[:4] == [(2, 1, 40, 100, 160), (3, 1, 40, 300, 500), (4, 1, 40, 900, 1000), (4, 1, 210, 600, 700)]
     expected_links = {(10, 9), (201, 200), *((doc_id, 300) for doc_id in range(301, 400))}
     assert {place[:2] for place in places[4:]} == expected_links
+    assert_covers_verbatim_repeats(texts, rows, 50)
     assert sum(row.doc_id == 10 for row in rows) <= 900 / 50
     for row in rows[:4]:
         own, source = (texts[doc_id].lower().split() for doc_id in (row.doc_id, row.source_doc_id))
@@ -106,6 +107,31 @@ def test_shortest_passages_are_found_though_their_phrases_occur_earlier(spark):
     assert sorted((row.doc_id, row.source_doc_id, row.start, row.end) for row in rows) == expected
 
 
+@pytest.mark.parametrize("in_the_source", [False, True])
+def test_shortest_passages_are_found_though_all_but_one_word_occur_earlier(spark, in_the_source):
+    rng, texts = random.Random(13), []
+    for _ in range(20):
+        passage = words(rng, 50)
+        pieces = [*passage[:-1], *words(rng, 120, "fr"), *passage[1:], *words(rng, 120, "fr")]
+        first, second = ([], pieces + passage) if in_the_source else (pieces, passage)
+        texts += map(" ".join, [first, second, [*words(rng, 9, "de"), *passage, *words(rng, 9, "de")]])
+    rows = PassageSearch().find(documents(spark, texts)).collect()
+    expected = [(source + 1, source, 9, 59, 0) for source in range(1, len(texts), 3)]
+    assert sorted((row.doc_id, row.source_doc_id, row.start, row.end, row.edits) for row in rows) == expected
+
+
+def test_every_verbatim_repeat_among_copies_of_edited_copies(spark):
+    rng = random.Random(14)
+    versions = [words(rng, 130)]
+    for _ in range(400):
+        version = list(rng.choice(versions))
+        version[rng.randrange(len(version))] = words(rng, 1, "fr")[0]
+        versions.append(version)
+    starts = [rng.randrange(80) for _ in versions]
+    texts = {doc_id: " ".join(versions[doc_id][start : start + 51]) for doc_id, start in enumerate(starts)}
+    assert_covers_verbatim_repeats(texts, PassageSearch().find(documents(spark, list(texts.items()))).collect(), 50)
+
+
 def test_one_intact_sentence_leads_to_a_passage_that_is_edited_all_around(spark):
     rng = random.Random(12)
     source = words(rng, 100)
