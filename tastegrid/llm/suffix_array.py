@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from tastegrid.llm.kernels.spans import SPANS_TYPE, Spans
 from tastegrid.llm.kernels.texts import Texts, slices
 from tastegrid.llm.parcels import Layout, bucket_count, exchange
 from tastegrid.llm.stretches import WINDOW_RANGE, shared_stretches
-from tastegrid.operators.joins import MAX_TASKS
+from tastegrid.operators.joins import MAX_TASKS, one_task_each
 from tastegrid.session import Scratch, materialize_as_table
 
 MIN_BYTES = 50
@@ -185,15 +186,16 @@ def _answer(
     def meet(block: pa.Table, parcels: pa.Table) -> pa.Table:
         return apply(block["block"][0].as_py(), _WAITING.from_row(block), parcels.sort_by("range"))
 
-    waiting = blocks.select("block", *_WAITING.types).repartition(tasks, "block").groupBy("block")
-    return waiting.cogroup(replies.repartition(tasks, "bucket").groupBy("bucket")).applyInArrow(meet, schema)
+    waiting = one_task_each(blocks.select("block", *_WAITING.types), F.col("block"), tasks).groupBy("task")
+    return waiting.cogroup(one_task_each(replies, F.col("bucket"), tasks).groupBy("task")).applyInArrow(meet, schema)
 
 
 def _first_blocks(
     batches: Iterator[pa.RecordBatch], block_bytes: int, offset: int, stride: int
 ) -> Iterator[pa.RecordBatch]:
     parts = (batch[rows] for batch in batches for rows in slices(batch["bytes"], block_bytes, batch.num_rows))
-    for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+    # The partitions' n-th blocks get consecutive numbers, so dealing blocks by number loads all tasks alike.
+    for number, part in zip(count(TaskContext.get().partitionId(), MAX_TASKS), parts):
         encoded = part["bytes"].dictionary_encode()
         distinct = Texts.of(encoded.dictionary)
         block = Records(stretch=numbers(encoded.indices), lengths=distinct.lengths)
