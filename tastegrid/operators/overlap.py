@@ -67,7 +67,7 @@ class Tiling:
     #: With more candidate blocks than this, the join that copies a column to its tiles is itself split.
     fan_out: int = 8
     #: Tiles are made only if a record sent to one stands for at least this many products, on average.
-    record_products: float = 4
+    record_products: float = 8
 
 
 @dataclass(frozen=True)
