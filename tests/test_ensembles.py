@@ -48,7 +48,7 @@ def test_hundred_boosted_trees(spark, small_dir):
 
 
 def test_feature_importance(spark, small_dir):
-    found = training.feature_importance(spark, small_dir, trees=FEW_TREES).toPandas().set_index("feature")
+    found = training.feature_importance(spark, small_dir).toPandas().set_index("feature")
     assert sorted(found.index) == sorted(FEATURES)
     assert found.sort_values(["split_count", "feature"], ascending=[False, True])["rank"].tolist() == list(range(1, 14))
     assert found.gain_share.sum() == pytest.approx(1)
