@@ -10,6 +10,9 @@ is nearly as long, which leads to its source even if each of its phrases first o
 that seed too may first occur in a mere piece of the repeat. So the long seeds are joined first, and every run
 of ``min_words`` that overhangs an end of a match, in either of its documents, becomes a seed as a whole.
 
+That settles verbatim repeats and most edited ones. For the words that it leaves uncovered, every run of a few
+words is compared with all its earlier occurrences (see ``holders``), and those matches are chained in turn.
+
 Words lie between ASCII white space, with A-Z in lower case.
 
 Odd rows: null text has no words, and a row without ``doc_id`` takes no part. Of rows that share an id only
@@ -27,16 +30,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.hashing import block_of
 from tastegrid.kernels.arrow import flatten, numbers
 from tastegrid.kernels.segments import expand_ranges
 from tastegrid.llm.columns import attach, cut_spans, identified_texts, one_row_per_id, text_key, total_bytes
+from tastegrid.llm.holders import PIECE_SEEDS, search_all_holders
 from tastegrid.llm.kernels.alignment import Alignment, align
 from tastegrid.llm.kernels.chains import Anchor, anchor_groups, chain, merge_on_diagonals, without_redundant
 from tastegrid.llm.kernels.hashes import below, mix, run_hashes, runs, sliding, stable_order
 from tastegrid.llm.kernels.records import Records
+from tastegrid.llm.kernels.surroundings import Surroundings
 from tastegrid.llm.kernels.texts import NON_SPACE, Texts, Words, slices
 from tastegrid.llm.parcels import Layout, bucket_count, exchange
-from tastegrid.operators.joins import look_up
+from tastegrid.operators.joins import look_up, union_all
 from tastegrid.session import Scratch, materialize_as_table
 
 # A seed at word ``x`` of a document, and the earliest occurrence known so far: ``age`` ids and ``shift``
@@ -65,7 +71,8 @@ class PassageSearch:
     """Finds passages of ``min_words`` that a document with a smaller ``doc_id`` has with ``min_identity`` of the words.
 
     One of every ``seed_window`` consecutive runs of ``seed_words`` is a seed. Skipping a word costs a chain
-    ``gap_cost``, and a chain is aligned if it spans ``min_chain_words``.
+    ``gap_cost``, and a chain is aligned if it spans ``min_chain_words``. Those limits hold for the search by first
+    occurrences. The search among all occurrences compares a common seed in pieces of ``piece_seeds``.
     """
 
     min_words: int = 50
@@ -74,6 +81,7 @@ class PassageSearch:
     seed_window: int = 6
     gap_cost: float = 0.1
     min_chain_words: int = 10
+    piece_seeds: int = PIECE_SEEDS
 
     def __post_init__(self) -> None:
         if not (0 < self.seed_words <= self.min_chain_words <= self._long_words and self.seed_window > 0):
@@ -96,16 +104,34 @@ class PassageSearch:
 
     def _passages(self, docs: DataFrame) -> DataFrame:
         texts = identified_texts(one_row_per_id(docs.select("doc_id", "text")))
+        size = total_bytes(texts)
         with Scratch() as scratch:
-            chains = scratch.store(self._chains(texts, scratch))
-            aligned = self._with_words(chains, texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
-            origin = F.min(F.struct("start", "source_doc_id", "edits", "source_start", "source_end")).alias("origin")
-            passages = aligned.groupBy("doc_id", "text_hash", "end").agg(origin).select("*", "origin.*")
-            return materialize_as_table(passages.select(*_PASSAGE_NUMBERS))
-
-    def _chains(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+            known = scratch.store(_longest_per_end(self._aligned(self._chains(texts, size, scratch), texts, scratch)))
+            return materialize_as_table(_longest_per_end(self._completed(known, texts, size, scratch)))
+
+    def _aligned(self, chains: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        return self._with_words(scratch.store(chains), texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
+
+    def _completed(self, known: DataFrame, texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+        """The ``known`` passages, and those that a search among all occurrences adds to them."""
+        around = Surroundings(self.min_words, self.min_identity, self.seed_words, self._reach)
+        covered = known.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+        marked = texts.join(covered.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+        found = search_all_holders(marked, size, size / _BYTES_PER_WORD, around, self.piece_seeds, scratch)
+        found = scratch.store(found)
+
+        buckets = bucket_count(texts.sparkSession, found.count() + known.count())
+        anchors = found.withColumnRenamed("source_doc_id", "source_id").select(*_MATCHES.types)
+        parcels = anchors.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
+        link = partial(self._chain_documents, seed_words=around.seed_words, min_span=around.seed_words)
+        chained = self._aligned(exchange(parcels, buckets, link, _CHAINS_SCHEMA), texts, scratch)
+        ranked = enumerate([known, chained, found.select(*_PASSAGE_NUMBERS)])
+        offers = union_all(passages.withColumn("rank", F.lit(rank)) for rank, passages in ranked)
+        return exchange(offers.withColumn("bucket", block_of(buckets, "doc_id")), buckets, _additions, _PASSAGES_SCHEMA)
+
+    def _chains(self, texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
         """Match the long seeds, then the short ones and the overhanging runs, and chain each document's matches."""
-        expected_seeds = total_bytes(texts) / _BYTES_PER_WORD * 4 / (self.seed_window + 1)
+        expected_seeds = size / _BYTES_PER_WORD * 4 / (self.seed_window + 1)
         buckets = bucket_count(texts.sparkSession, expected_seeds)
         long = _matches(texts, self._long_seeds, (self._long_words,), buckets)
         anchors = scratch.store(exchange(long, buckets, _anchor_rows, _ANCHORS_SCHEMA))
@@ -113,7 +139,8 @@ class PassageSearch:
         marked = texts.join(self._overhangs(anchors).hint("shuffle_hash"), "doc_id", "left")
         others = _matches(marked, self._other_seeds, (self.seed_words, self.min_words), buckets)
         known = anchors.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
-        return exchange(others.union(known), buckets, self._chain_documents, _CHAINS_SCHEMA)
+        link = partial(self._chain_documents, seed_words=self.seed_words, min_span=self.min_chain_words)
+        return exchange(others.union(known), buckets, link, _CHAINS_SCHEMA)
 
     def _overhangs(self, anchors: DataFrame) -> DataFrame:
         """Per document, where the runs of ``min_words`` begin that hold the first or last seed of an anchor."""
@@ -146,14 +173,14 @@ class PassageSearch:
         chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([margin, lowest]), self.seed_window) == hashes)
         return Records(seed=mix(hashes[chosen]), x=chosen)
 
-    def _chain_documents(self, parcels: pa.Table) -> pa.Table:
+    def _chain_documents(self, parcels: pa.Table, seed_words: int, min_span: int) -> pa.Table:
         matches = _unpack_matches(parcels)
         anchors = without_redundant(merge_on_diagonals(matches[matches.doc_id != matches.source_id]), self.min_words)
-        overlap, bounds, packed = self.seed_words - 1, [], []
-        for doc_id, source_id, group in anchor_groups(anchors, self.min_chain_words, overlap):
+        overlap, bounds, packed = seed_words - 1, [], []
+        for doc_id, source_id, group in anchor_groups(anchors, min_span, overlap):
             for links in chain(group, self.gap_cost, max_gap=self.min_words):
                 first, last = links[0], links[-1]
-                if last.x + last.length + overlap - first.x >= self.min_chain_words:
+                if last.x + last.length + overlap - first.x >= min_span:
                     bounds.append((doc_id, source_id, first.x, first.y, last.x + last.length, last.y + last.length))
                     packed.append(np.array(links, dtype=np.int32).tobytes())
         return pa.table({**_columns(bounds, _CHAIN_NUMBERS), "anchors": pa.array(packed, pa.binary())})
@@ -199,6 +226,27 @@ class PassageSearch:
             yield doc_id, own[0]["text_hash"], source_doc_id, *place, found.edits
 
 
+def _longest_per_end(passages: DataFrame) -> DataFrame:
+    origin = F.min(F.struct("start", "source_doc_id", "edits", "source_start", "source_end")).alias("origin")
+    longest = passages.groupBy("doc_id", "text_hash", "end").agg(origin).select("*", "origin.*")
+    return longest.select(*_PASSAGE_NUMBERS)
+
+
+def _additions(offers: pa.Table) -> pa.Table:
+    """All passages of ``rank`` 0, and then by rank and length each one that covers a word more of its text."""
+    rows = Records(**{name: numbers(offers[name]) for name in (*_PASSAGE_NUMBERS, "rank")})
+    ties = rows.source_end, rows.source_start, rows.edits, rows.source_doc_id, rows.start
+    order = np.lexsort((*ties, rows.start - rows.end, rows.rank, rows.text_hash, rows.doc_id))
+    rows, kept = rows[order], np.zeros(len(order), dtype=bool)
+    for first, count in zip(*runs(rows.doc_id, rows.text_hash)):
+        covered = np.zeros(rows.end[first : first + count].max(), dtype=bool)
+        for row in range(first, first + count):
+            words = covered[rows.start[row] : rows.end[row]]
+            kept[row] = rows.rank[row] == 0 or not words.all()
+            words[:] = True
+    return offers.select(_PASSAGE_NUMBERS).take(order[kept])
+
+
 def _matches(texts: DataFrame, choose: _SeedChoice, lengths: tuple[int, ...], buckets: int) -> DataFrame:
     """Join seeds of one or two ``lengths`` to their first occurrence, in steps that no common seed can overload.
 

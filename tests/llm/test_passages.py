@@ -141,6 +141,18 @@ def test_one_intact_sentence_leads_to_a_passage_that_is_edited_all_around(spark)
     assert (row.start, row.end, row.edits) == (0, 100, 15)
 
 
+def test_edited_passages_are_found_though_all_their_seeds_occur_earlier(spark):
+    rng = random.Random(15)
+    passages = [words(rng, 60) for _ in range(10)]
+    phrases = [" ".join(passage[start : start + 5]) for passage in passages for start in range(56)]
+    copies = [[f"{word}x" if place % 10 == 5 else word for place, word in enumerate(passage)] for passage in passages]
+    docs = documents(spark, phrases + [" ".join(text) for text in passages + copies])
+    expected = [(source + 10, source, 0, 60, 6) for source in range(len(phrases), len(phrases) + 10)]
+    for search in (PassageSearch(), PassageSearch(piece_seeds=2)):
+        rows = search.find(docs).collect()
+        assert sorted((row.doc_id, row.source_doc_id, row.start, row.end, row.edits) for row in rows) == expected
+
+
 def test_removal_keeps_the_first_occurrence_and_other_columns(spark):
     passage = prose(random.Random(10), 70, "de")
     texts = [passage, f"Start {passage} end", passage, None]
