@@ -29,7 +29,7 @@ from tastegrid.operators.joins import look_up, union_all
 from tastegrid.session import Scratch, block_count
 
 # The occurrences of a common seed are dealt to pieces of this size, and a tile is two pieces.
-PIECE_SEEDS = 1 << 15
+PIECE_SEEDS = 1 << 13
 
 _SEEDS = Layout(seed=np.uint32, before=np.uint32, doc_id=np.int64, x=np.int32, probe=bool, common=bool)
 _PLACES_SCHEMA = "doc_id bigint, places array<int>"
@@ -37,6 +37,7 @@ _AROUND_SCHEMA = "seed bigint, doc_id bigint, text_hash bigint, x bigint, before
 _FOUND = ("doc_id", "text_hash", "source_doc_id", *Alignment._fields, "x", "y", "length")
 _FOUND_SCHEMA = ", ".join(f"{name} bigint" for name in _FOUND)
 
+_BUCKET_SEEDS = 1 << 15
 _COMMON_IN_SLICE = 256
 _LEAST_WAVE_BYTES = 1 << 28
 
@@ -71,7 +72,7 @@ def _compare_in_tiles(seeds: DataFrame, around: Surroundings, piece_seeds: int,
     sizes = seeds.groupBy("seed").count().where(F.col("count") > piece_seeds)
     sizes = scratch.store(sizes.withColumn("pieces", F.ceil(F.col("count") / piece_seeds)))
     n_common, copies = sizes.agg(F.count("*"), F.sum(F.col("count") * (F.col("pieces") - 1))).first()
-    buckets = bucket_count(seeds.sparkSession, seeds.count() + (copies or 0), PIECE_SEEDS)
+    buckets = bucket_count(seeds.sparkSession, seeds.count() + (copies or 0), _BUCKET_SEEDS)
     pieces = F.coalesce("pieces", F.lit(1))
     dealt = look_up(seeds, sizes, "seed", at_most=n_common).select(
         *seeds.columns, block_of(pieces, "doc_id", "x").alias("piece"), every_block(pieces).alias("partner")

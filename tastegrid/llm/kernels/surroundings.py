@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,7 +20,8 @@ LEAST_WORD = 2
 _SMALL_GROUP = 16
 _PROBES_AT_ONCE = 256
 _HOLDERS_AT_ONCE = 1024
-_PAIRS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 1000
+_ROUNDING = 1e-4
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
 
@@ -31,21 +34,29 @@ class Surroundings:
 
     min_words: int
     min_identity: float
-    seed_words: int
     reach: int
 
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of words that stays intact in every passage: four for 50 words at an identity of 0.8."""
+        return min(max(length // (edits + 1), 1) for length, edits in self._worst_cases)
+
     @property
     def width(self) -> int:
         """The words of a seed and of both its sides."""
         return 2 * self.reach + self.seed_words
 
+    @property
+    def _worst_cases(self) -> list[tuple[int, int]]:
+        return [(length, _allowed_edits(length, self.min_identity)) for length in range(self.min_words, self.reach + 1)]
+
     def sources(self, seeds: Records) -> Iterator[Records]:
         """Passages through the seeds that are a ``probe``, from an earlier ``holder`` in the same ``group``.
 
         ``seeds`` are ordered by group, ``doc_id`` and place, and have their ``words`` and the one ``before``.
         Among a probe's passages is the one whose ``run`` of equal words from the seed on is longest, earliest first.
         """
-        for own, theirs in _gathered(self._candidates(seeds)):
+        for own, theirs in _gathered(self._promising(seeds)):
             run = np.concatenate([self._run(seeds.words, own[part], theirs[part]) for part in _parts(len(own))])
             pairs, tries = Records(own=own, theirs=theirs, run=run)[np.lexsort((theirs, -run, own))], 1
             while len(pairs.own):
@@ -56,10 +67,24 @@ class Surroundings:
                 yield found[changes(found.own)]
                 pairs, tries = pairs[~due & ~np.isin(pairs.own, found.own)], 4 * tries
 
+    def _promising(self, seeds: Records) -> Iterator[np.ndarray]:
+        """The candidates that would lie in a passage if every word that the source has nearby were unedited."""
+        hashes, band = seeds.words.astype(np.uint16), _allowed_edits(self.reach, self.min_identity)
+        earned = np.arange(self.reach + 1, dtype=np.float32)[:, None] * (1 - self.min_identity)
+        for batch in _gathered(self._candidates(seeds)):
+            for pairs in (batch[:, part] for part in _parts(batch.shape[1])):
+                own, theirs = (np.ascontiguousarray(hashes[side].T) for side in pairs)
+                theirs, absent = np.pad(theirs, ((band, band), (0, 0))), np.ones(own.shape, dtype=bool)
+                for shift in range(2 * band + 1):
+                    absent &= own != theirs[shift : shift + self.width]
+                edits = np.zeros((self.reach + 1, 2, pairs.shape[1]), dtype=np.min_scalar_type(self.reach))
+                edits[1:, 0], edits[1:, 1] = absent[self.reach - 1 :: -1], absent[self.reach + self.seed_words :]
+                spare = earned[:, None] - _running(np.add, edits)
+                yield pairs[:, self._totals(spare[:, 0], spare[:, 1]).max(axis=0) > -_ROUNDING]
+
     def _candidates(self, seeds: Records) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs that begin a match and share as many word pairs as the edits of a passage must leave."""
-        lengths = range(self.min_words, 2 * self.min_words + 1)
-        needed = min(length - 1 - 2 * allowed_edits(length, self.min_identity) for length in lengths)
+        needed = min(length - 1 - 2 * edits for length, edits in self._worst_cases)
         grams = np.concatenate([_word_pairs(seeds.words[part]) for part in _parts(len(seeds.words))])
         table = np.zeros((1 << 16, _PROBES_AT_ONCE), dtype=np.min_scalar_type(self.width))
 
@@ -111,7 +136,7 @@ class Surroundings:
 
     def _verify(self, words: np.ndarray, pairs: Records) -> Records:
         """The pairs that lie in a passage, with the ends of one, counted from the seed, and its ``edits``."""
-        rate, band = 1 - self.min_identity, allowed_edits(self.reach, self.min_identity)
+        rate, band = 1 - self.min_identity, _allowed_edits(self.reach, self.min_identity)
         own, theirs = words[pairs.own].T, np.maximum(words[pairs.theirs], LEAST_WORD - 1).T
         outwards = slice(self.reach - 1, None, -1), slice(self.reach + self.seed_words, None)
         sides = [_edits_to_equal_words(own[side], theirs[side], band) for side in outwards]
@@ -122,7 +147,7 @@ class Surroundings:
 
         # A source is longer than its passage by no more than the edits.
         fewest = [side.min(axis=1, keepdims=True) for side in sides]
-        possible = self._best_ends(*(spare(edits, edits)[:, 0] for edits in fewest))[0]
+        possible = self._totals(*(spare(edits, edits)[:, 0] for edits in fewest)).max(axis=0) > -_ROUNDING
         pairs, sides = pairs[possible], [side[:, :, possible] for side in sides]
         each, found = np.arange(possible.sum()), np.full((5, possible.sum()), -1)
         # Identity goes by the longer side, so the source's length is tried as well as the passage's.
@@ -137,16 +162,27 @@ class Surroundings:
         return pairs[(pairs.edits >= 0) & (pairs.run >= self.seed_words)]
 
     def _best_ends(self, back: np.ndarray, on: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """From the edits to spare at each length of either side: whether there is a passage, and the best lengths."""
+        """From the edits to spare at each length of either side: whether there is a passage, and the best lengths.
+
+        The best passage has the most equal words less edits, so it takes in edited ends but no unrelated text.
+        """
+        holds, rate = self._totals(back, on).max(axis=0) > -_ROUNDING, 1 - self.min_identity
+        lengths = np.add.outer(np.arange(len(back)), np.arange(len(on))) + self.seed_words
+        credit = np.where(lengths >= self.min_words, lengths * (0.5 - rate + _ROUNDING), -np.inf)
+        best = np.zeros(len(holds), dtype=np.int64)
+        for pair in np.flatnonzero(holds):
+            totals = np.add.outer(back[:, pair], on[:, pair]) + rate * self.seed_words
+            best[pair] = np.where(totals > -_ROUNDING, totals + credit, -np.inf).argmax()
+        return holds, *np.divmod(best, len(on))
+
+    def _totals(self, back: np.ndarray, on: np.ndarray) -> np.ndarray:
+        """For each number of words before the seed, the most edits that a stretch of ``min_words`` has to spare."""
         shortest = np.clip(self.min_words - self.seed_words - np.arange(len(back)), 0, len(on))
-        on = np.pad(on, ((0, 1), (0, 0)), constant_values=-np.inf)
-        totals = back + np.maximum.accumulate(on[::-1])[::-1][shortest] + (1 - self.min_identity) * self.seed_words
-        before = totals.argmax(axis=0)
-        after = np.where(np.arange(len(on))[:, None] >= shortest[before], on, -np.inf).argmax(axis=0)
-        return totals.max(axis=0) > -1e-4, before, after
+        best_on = _running(np.maximum, np.pad(on, ((0, 1), (0, 0)), constant_values=-np.inf)[::-1])[::-1]
+        return back + best_on[shortest] + (1 - self.min_identity) * self.seed_words
 
 
-def allowed_edits(words: int, min_identity: float) -> int:
+def _allowed_edits(words: int, min_identity: float) -> int:
     """The most edits in a passage whose longer side has so many words."""
     return math.floor(round(words * (1 - min_identity), 9))
 
@@ -174,6 +210,13 @@ def _edits_to_equal_words(own: np.ndarray, theirs: np.ndarray, band: int) -> np.
     return ends
 
 
+def _running(combine: np.ufunc, rows: np.ndarray) -> np.ndarray:
+    """Accumulate wide rows in place; several times faster than ``accumulate`` along the first axis."""
+    for before, row in pairwise(rows):
+        combine(before, row, out=row)
+    return rows
+
+
 def _word_pairs(words: np.ndarray) -> np.ndarray:
     """A 16-bit hash of each two neighbouring words, and 0 outside the text."""
     hashes = np.maximum((words[:, :-1] * _GOLDEN_32 + words[:, 1:]) >> 16, 1).astype(np.uint16)

@@ -12,6 +12,7 @@ of ``min_words`` that overhangs an end of a match, in either of its documents, b
 
 That settles verbatim repeats and most edited ones. For the words that it leaves uncovered, every run of a few
 words is compared with all its earlier occurrences (see ``holders``), and those matches are chained in turn.
+The runs are so short that ``min_identity`` leaves one intact in any passage, and a single match is enough.
 
 Words lie between ASCII white space, with A-Z in lower case.
 
@@ -114,7 +115,7 @@ class PassageSearch:
 
     def _completed(self, known: DataFrame, texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
         """The ``known`` passages, and those that a search among all occurrences adds to them."""
-        around = Surroundings(self.min_words, self.min_identity, self.seed_words, self._reach)
+        around = Surroundings(self.min_words, self.min_identity, self._reach)
         covered = known.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
         marked = texts.join(covered.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
         found = search_all_holders(marked, size, size / _BYTES_PER_WORD, around, self.piece_seeds, scratch)
@@ -125,7 +126,7 @@ class PassageSearch:
         parcels = anchors.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
         link = partial(self._chain_documents, seed_words=around.seed_words, min_span=around.seed_words)
         chained = self._aligned(exchange(parcels, buckets, link, _CHAINS_SCHEMA), texts, scratch)
-        ranked = enumerate([known, chained, found.select(*_PASSAGE_NUMBERS)])
+        ranked = enumerate([known, chained.union(found.select(*_PASSAGE_NUMBERS))])
         offers = union_all(passages.withColumn("rank", F.lit(rank)) for rank, passages in ranked)
         return exchange(offers.withColumn("bucket", block_of(buckets, "doc_id")), buckets, _additions, _PASSAGES_SCHEMA)
 
@@ -233,7 +234,7 @@ def _longest_per_end(passages: DataFrame) -> DataFrame:
 
 
 def _additions(offers: pa.Table) -> pa.Table:
-    """All passages of ``rank`` 0, and then by rank and length each one that covers a word more of its text."""
+    """All passages of ``rank`` 0, and then, longest first, each other one that covers a word more of its text."""
     rows = Records(**{name: numbers(offers[name]) for name in (*_PASSAGE_NUMBERS, "rank")})
     ties = rows.source_end, rows.source_start, rows.edits, rows.source_doc_id, rows.start
     order = np.lexsort((*ties, rows.start - rows.end, rows.rank, rows.text_hash, rows.doc_id))

@@ -153,6 +153,30 @@ def test_edited_passages_are_found_though_all_their_seeds_occur_earlier(spark):
         assert sorted((row.doc_id, row.source_doc_id, row.start, row.end, row.edits) for row in rows) == expected
 
 
+def test_passages_are_found_however_a_fifth_of_their_words_is_edited(spark):
+    rng, texts, expected = random.Random(16), [], {}
+    cases = [(size, range(step - 2, size - 1, step)) for size in (50, 60, 400) for step in (5, 6, 7)] * 3
+    cases += [(size, rng.sample(range(1, size - 1), size // 5)) for size in (50, 60) for _ in range(60)]
+    for number, (size, places) in enumerate(cases):
+        # Made-up edits: words of the source are replaced, missing, or either of those or added.
+        copy = words(rng, size)
+        source = list(copy)
+        for place in sorted(places, reverse=True):
+            kinds = [[f"{copy[place]}x"], [], [copy[place], "extra"]]
+            source[place : place + 1] = [*kinds[:2], rng.choice(kinds)][(number + number // 9) % 3]
+        texts += [" ".join(source), " ".join([*words(rng, 9, "de"), *copy, *words(rng, 9, "de")])]
+        expected[len(texts) - 1] = size
+    rows = PassageSearch().find(documents(spark, texts)).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in rows} == {(doc_id, doc_id - 1) for doc_id in expected}
+    for row in rows:
+        own, source = (texts[doc_id].split() for doc_id in (row.doc_id, row.source_doc_id))
+        assert row.end - row.start >= 50 and row.identity >= 0.8
+        assert row.edits >= plain_distance(own[row.start : row.end], source[row.source_start : row.source_end])
+    for doc_id, size in expected.items():
+        covered = {place for row in rows if row.doc_id == doc_id for place in range(row.start, row.end)}
+        assert covered <= set(range(9, 9 + size)) and len(covered) >= max(size - 10, 50)
+
+
 def test_removal_keeps_the_first_occurrence_and_other_columns(spark):
     passage = prose(random.Random(10), 70, "de")
     texts = [passage, f"Start {passage} end", passage, None]
