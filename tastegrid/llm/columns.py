@@ -94,15 +94,16 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return others.select(*[f"`{name.replace('`', '``')}`" for name in docs.columns])
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, keep one with the least ``text``. No other row is shuffled."""
+def split_by_shared_id(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that share their ``doc_id`` with no other, and one row for each id and text of the rest, if any."""
     counts = docs.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
     repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"))
     if not (n_repeated := repeated.count()):
-        return docs
-    rows = look_up(docs.select("doc_id", F.struct("*").alias("row")), repeated, "doc_id", "left_semi", n_repeated)
-    least = rows.groupBy("doc_id").agg(F.min_by("row", F.array("row.text")).alias("row"))
-    return without_ids(docs, repeated).union(least.select("row.*"))
+        return docs, None
+    rows = docs.select("doc_id", text_key().alias("key"), F.struct("*").alias("row"))
+    rows = look_up(rows, repeated, "doc_id", "left_semi", n_repeated)
+    distinct = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return without_ids(docs, repeated), distinct.select("row.*")
 
 
 def text_key() -> Column:

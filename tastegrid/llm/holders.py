@@ -33,7 +33,9 @@ PIECE_SEEDS = 1 << 13
 
 _SEEDS = Layout(seed=np.uint32, before=np.uint32, doc_id=np.int64, x=np.int32, probe=bool, common=bool)
 _PLACES_SCHEMA = "doc_id bigint, places array<int>"
-_AROUND_SCHEMA = "seed bigint, doc_id bigint, text_hash bigint, x bigint, before bigint, probe boolean, words binary"
+_AROUND_SCHEMA = (
+    "seed bigint, doc_id bigint, text_hash bigint, offset bigint, x bigint, before bigint, probe boolean, words binary"
+)
 _FOUND = ("doc_id", "text_hash", "source_doc_id", *Alignment._fields, "x", "y", "length")
 _FOUND_SCHEMA = ", ".join(f"{name} bigint" for name in _FOUND)
 
@@ -100,6 +102,7 @@ def _send_seeds(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> I
         words = Words.of(Texts.of(part["text"]), NON_SPACE)
         seeds, rows = _all_seeds(words, part["covered"], size), words.rows()
         seeds.doc_id, seeds.x = numbers(part["doc_id"])[rows], np.arange(len(rows)) - words.offsets[rows]
+        seeds.x += numbers(part["offset"])[rows]
         seeds = seeds[words.remaining() >= size]
         order = stable_order(seeds.seed.astype(np.uint32))
         starts, counts = runs(seeds.seed[order])
@@ -144,14 +147,15 @@ def _surround(
         spaced[np.arange(len(seeds.word)) + around.reach * (words.rows() + 1)] = seeds.word
         windows = np.lib.stride_tricks.sliding_window_view(spaced, around.width)
         chosen = Records(row=rows, x=numbers(places).astype(np.int64))
-        chosen.word = words.offsets[chosen.row] + chosen.x
+        chosen.word = words.offsets[rows] + chosen.x - numbers(part["offset"])[rows]
+        chosen = chosen[(chosen.word >= words.offsets[rows]) & (chosen.word < words.offsets[rows + 1])]
         chosen = chosen[below(seeds.seed[chosen.word], waves) == wave]
         for some in (chosen[low : low + 4096] for low in range(0, len(chosen.x), 4096)):
             data = windows[some.word + around.reach * some.row].tobytes()
             yield pa.record_batch(
                 {
                     "seed": seeds.seed[some.word].view(np.int64),
-                    **{name: part[name].take(some.row) for name in ("doc_id", "text_hash")},
+                    **{name: part[name].take(some.row) for name in ("doc_id", "text_hash", "offset")},
                     "x": some.x,
                     "before": seeds.before[some.word].astype(np.int64),
                     "probe": seeds.probe[some.word],
@@ -176,6 +180,7 @@ def _compare(tiles: pa.Table, around: Surroundings) -> pa.Table:
     for found in around.sources(seeds):
         x, y = seeds.x[found.own], seeds.x[found.theirs]
         holders = seeds.doc_id[found.own], seeds.text_hash[found.own], seeds.doc_id[found.theirs]
-        place = x + found.start, x + found.end, y + found.source_start, y + found.source_end
+        dx, dy = x - seeds.offset[found.own], y - seeds.offset[found.theirs]
+        place = dx + found.start, dx + found.end, dy + found.source_start, dy + found.source_end
         results.append(np.array([*holders, *place, found.edits, x, y, found.run]))
     return pa.table(dict(zip(_FOUND, np.concatenate(results, axis=1))))

@@ -10,7 +10,8 @@
 Words lie between ASCII white space, with A-Z in lower case. Sets hold 64-bit hashes of whole shingles.
 
 Odd rows: a text that is null or has no words links with nothing, and so does a row without ``doc_id``,
-whose component is null. Rows that share an id are one document, linked through any of its texts.
+whose component is null. ``group`` names components by id, so rows that share one are linked through any of its
+texts. ``deduplicate`` judges each of those texts on its own.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import DEFAULT_SEED
 from tastegrid.kernels.arrow import numbers
-from tastegrid.llm.columns import one_row_per_id, per_text, without_ids
+from tastegrid.llm.columns import attach, per_text, split_by_shared_id, text_key, without_ids
 from tastegrid.llm.components import connected_components
 from tastegrid.llm.kernels.forest import union_find
 from tastegrid.llm.kernels.shingles import MAX_SIGNATURE, ShingleSets, band_keys, reaches
 from tastegrid.llm.kernels.texts import Texts
 from tastegrid.llm.tiles import compare_in_tiles
 from tastegrid.operators.joins import look_up, union_all
+from tastegrid.operators.ordering import with_row_index
 from tastegrid.session import Scratch, materialize_as_table
 
 # What a set adds to the load of a tile besides its shingles; it keeps a tile of tiny sets to few rows.
@@ -75,9 +77,19 @@ class NearDuplicates:
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The first document of each group, with all its columns; of rows with its id, one with the least text."""
-        later = self.group(docs).where(~F.col("kept")).select("doc_id")
-        return without_ids(one_row_per_id(docs), materialize_as_table(later))
+        """The first row of each group by ``doc_id`` and then by the hash of its text, with all its columns."""
+        single, shared = split_by_shared_id(docs)
+        if shared is None:
+            return without_ids(docs, self._later(docs))
+        docs = single.union(shared)
+        keys = docs.where(F.isnotnull("doc_id")).select(text_key().alias("key"))
+        ranks = materialize_as_table(with_row_index(keys, [F.col("key")[0], F.col("key")[1]], "decision"))
+        numbered, number = attach(docs, text_key(), ranks)
+        later = self._later(numbered.select(F.col(number).alias("doc_id"), "text"))
+        return numbered.join(later.toDF(number), number, "left_anti").drop(number)
+
+    def _later(self, docs: DataFrame) -> DataFrame:
+        return materialize_as_table(self.group(docs).where(~F.col("kept")).select("doc_id"))
 
     @property
     def _exact_threshold(self) -> Fraction:

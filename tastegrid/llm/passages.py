@@ -16,8 +16,8 @@ The runs are so short that ``min_identity`` leaves one intact in any passage, an
 
 Words lie between ASCII white space, with A-Z in lower case.
 
-Odd rows: null text has no words, and a row without ``doc_id`` takes no part. Of rows that share an id only
-the least text is searched. Repeats within one document stay.
+Odd rows: null text has no words, and a row without ``doc_id`` takes no part. Of rows that share an id each
+distinct text is searched, and places count within that text. Repeats within one id stay.
 """
 
 from __future__ import annotations
@@ -28,13 +28,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import block_of
 from tastegrid.kernels.arrow import flatten, numbers
 from tastegrid.kernels.segments import expand_ranges
-from tastegrid.llm.columns import attach, cut_spans, identified_texts, one_row_per_id, text_key, total_bytes
+from tastegrid.llm.columns import (
+    attach,
+    cut_spans,
+    identified_texts,
+    split_by_shared_id,
+    text_key,
+    total_bytes,
+    word_count,
+)
 from tastegrid.llm.holders import PIECE_SEEDS, search_all_holders
 from tastegrid.llm.kernels.alignment import Alignment, align
 from tastegrid.llm.kernels.chains import Anchor, anchor_groups, chain, merge_on_diagonals, without_redundant
@@ -55,12 +63,13 @@ _ANCHORS_SCHEMA = ", ".join(f"{name} bigint" for name in _MATCHES.types)
 _CHAIN_KEY = ("doc_id", "source_doc_id", "x", "y")
 _CHAIN_NUMBERS = (*_CHAIN_KEY, "x_end", "y_end")
 _CHAINS_SCHEMA = ", ".join([*(f"{name} bigint" for name in _CHAIN_NUMBERS), "anchors binary"])
-_PAGES_SCHEMA = "holder bigint, page bigint, text_hash bigint, words binary"
+_PAGES_SCHEMA = "holder bigint, page bigint, text_hash bigint, offset bigint, words binary"
 _PASSAGE_NUMBERS = ("doc_id", "text_hash", "source_doc_id", *Alignment._fields)
 _PASSAGES_SCHEMA = ", ".join(f"{name} bigint" for name in _PASSAGE_NUMBERS)
 
 _PAGE_WORDS = 256
 _BYTES_PER_WORD = 6
+_MAX_PLACE = (1 << 31) - 1
 _COMBINED_BYTES = 2 << 20
 
 # From the words and the rows of a slice of texts to the ``seed`` and place ``x`` of each kind of seed.
@@ -104,12 +113,29 @@ class PassageSearch:
         return cut_spans(*attach(docs, text_key(), decisions), alphabet=NON_SPACE)
 
     def _passages(self, docs: DataFrame) -> DataFrame:
-        texts = identified_texts(one_row_per_id(docs.select("doc_id", "text")))
+        texts = self._texts(docs)
         size = total_bytes(texts)
         with Scratch() as scratch:
             known = scratch.store(_longest_per_end(self._aligned(self._chains(texts, size, scratch), texts, scratch)))
             return materialize_as_table(_longest_per_end(self._completed(known, texts, size, scratch)))
 
+    def _texts(self, docs: DataFrame) -> DataFrame:
+        """Each distinct text of an id, and the ``offset`` from which its words are numbered in seeds and pages.
+
+        The texts of one id lie so far apart that neither a chain nor the pages around it reach into the next.
+        """
+        single, shared = split_by_shared_id(docs.select("doc_id", "text"))
+        texts = identified_texts(single).withColumn("offset", F.lit(0).cast("long"))
+        if shared is None:
+            return texts
+        shared = materialize_as_table(identified_texts(shared))
+        room = (F.ceil(word_count("text") / _PAGE_WORDS) + self._reach // _PAGE_WORDS + 1) * _PAGE_WORDS
+        end = F.sum("room").over(Window.partitionBy("doc_id").orderBy("text_hash"))
+        too_many = F.raise_error(F.lit("The texts of one doc_id have too many words to number"))
+        offset = F.when(end <= _MAX_PLACE, end - F.col("room")).otherwise(too_many).alias("offset")
+        offsets = shared.select("doc_id", "text_hash", room.alias("room")).select("doc_id", "text_hash", offset)
+        return texts.unionByName(materialize_as_table(shared.join(offsets, ["doc_id", "text_hash"])))
+
     def _aligned(self, chains: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
         return self._with_words(scratch.store(chains), texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
 
@@ -160,8 +186,9 @@ class PassageSearch:
     def _other_seeds(self, words: Words, part: pa.RecordBatch) -> list[Records]:
         """The short seeds, and the runs of ``min_words`` at each of the ``overhangs`` that fit into their text."""
         hashes, remaining, (firsts, counts) = words.hashes(), words.remaining(), flatten(part["overhangs"])
-        starts = numbers(firsts)[:, None] + np.arange(self.seed_window - 1)
-        starts = np.unique((starts + np.repeat(words.offsets[:-1], counts)[:, None])[starts >= 0])
+        rows = np.repeat(np.arange(len(part)), counts)[:, None]
+        starts = numbers(firsts)[:, None] - numbers(part["offset"])[rows] + np.arange(self.seed_window - 1)
+        starts = np.unique((starts + words.offsets[rows])[(starts >= 0) & (starts < words.counts[rows])])
         starts = starts[remaining[starts] >= self.min_words]
         overhanging = Records(seed=mix(run_hashes(hashes, self.min_words)[starts]), x=starts)
         return [self._minimizers(hashes, remaining, self.seed_words), overhanging]
@@ -204,10 +231,11 @@ class PassageSearch:
             return F.transform(numbered, lambda page: F.struct(F.col(holder).alias("holder"), page.alias("page")))
 
         wanted = F.concat(pages_around("doc_id", "x", "x_end"), pages_around("source_doc_id", "y", "y_end"))
-        requests = chains.select(*_CHAIN_KEY, "anchors", F.posexplode(wanted))
-        requests = requests.select(*_CHAIN_KEY, "col.*", F.when(F.col("pos") == 0, F.col("anchors")).alias("anchors"))
+        requests = chains.select(*_CHAIN_KEY, "anchors", F.inline(wanted))
+        begins = (F.col("holder") == F.col("doc_id")) & (F.col("page") == F.floor(F.col("x") / _PAGE_WORDS))
+        requests = requests.withColumn("anchors", F.when(begins, F.col("anchors")))
         served = look_up(requests, texts.mapInArrow(_pages, _PAGES_SCHEMA), ["holder", "page"], "inner")
-        pages = F.sort_array(F.collect_list(F.struct("holder", "page", "text_hash", "words")))
+        pages = F.sort_array(F.collect_list(F.struct("holder", "page", "text_hash", "offset", "words")))
         return served.groupBy(*_CHAIN_KEY).agg(F.collect_list("anchors")[0].alias("anchors"), pages.alias("pages"))
 
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +250,7 @@ class PassageSearch:
         words, source = (memoryview(b"".join(page["words"] for page in side)).cast("I") for side in (own, theirs))
         dx, dy = own[0]["page"] * _PAGE_WORDS, theirs[0]["page"] * _PAGE_WORDS
         links = [Anchor(*row) for row in (np.frombuffer(anchors, np.int32).reshape(-1, 3) - (dx, dy, 0)).tolist()]
+        dx, dy = dx - own[0]["offset"], dy - theirs[0]["offset"]
         for found in align(links, words, source, self.min_words, self.min_identity, self._reach):
             place = found.start + dx, found.end + dx, found.source_start + dy, found.source_end + dy
             yield doc_id, own[0]["text_hash"], source_doc_id, *place, found.edits
@@ -283,6 +312,7 @@ def _send_seeds(batches: Iterator[pa.RecordBatch], choose: _SeedChoice, buckets:
         seeds = Records.concatenate(kinds)
         rows = words.rows()[seeds.x]
         seeds.doc_id, seeds.x = numbers(part["doc_id"])[rows], seeds.x - words.offsets[rows]
+        seeds.x += numbers(part["offset"])[rows]
         seeds.age = seeds.shift = np.zeros_like(rows)
         seeds = _adopt_earliest(seeds)
         leads = (seeds.age == 0) & (seeds.shift == 0)
@@ -335,8 +365,10 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, pages = np.repeat(np.arange(len(counts)), counts), expand_ranges(np.zeros_like(counts), counts)
         hashes = words.hashes().astype(np.uint32)
         offsets = np.append(words.offsets[rows] + pages * _PAGE_WORDS, len(hashes)) * hashes.itemsize
+        pages = pages + numbers(part["offset"])[rows] // _PAGE_WORDS
         holders = {"holder": part["doc_id"].take(rows), "page": pages, "text_hash": part["text_hash"].take(rows)}
-        yield pa.record_batch({**holders, "words": Texts(hashes.tobytes(), offsets).to_arrow()})
+        packed = Texts(hashes.tobytes(), offsets).to_arrow()
+        yield pa.record_batch({**holders, "offset": part["offset"].take(rows), "words": packed})
 
 
 def _columns(rows: list[tuple], names: tuple[str, ...]) -> dict[str, np.ndarray]:

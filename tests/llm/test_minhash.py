@@ -70,6 +70,14 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept, rows)
 
 
+def test_only_copies_are_dropped_among_rows_that_share_an_id(spark):
+    rng = random.Random(16)
+    first, second, third = (prose(rng, 200) for _ in range(3))
+    distinct = [(1, first), (1, second), (2, third)]
+    docs = documents(spark, [*distinct, (1, first), (2, edited(rng, first, 1)), (3, second)])
+    assert sorted((row.doc_id, row.text) for row in NearDuplicates().deduplicate(docs).collect()) == sorted(distinct)
+
+
 def test_components_of_a_graph_larger_than_a_block(spark):
     rng = random.Random(15)
     links = [(node, node + 1) for node in range(150)] + [(5000, node) for node in range(1000, 1200)]

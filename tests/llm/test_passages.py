@@ -186,6 +186,16 @@ def test_removal_keeps_the_first_occurrence_and_other_columns(spark):
     assert_clashing_columns_kept(cut, rows)
 
 
+def test_every_text_of_a_shared_id_is_searched(spark):
+    rng = random.Random(17)
+    first, second = words(rng, 60), words(rng, 60)
+    edited = " ".join(f"{word}x" if place % 5 == 3 else word for place, word in enumerate(second))
+    first, second = " ".join(first), " ".join(second)
+    docs = documents(spark, [(1, first), (1, second), (2, f"One {first} end"), (2, f"And two {edited} end"), (2, "A")])
+    rows = sorted((row.doc_id, row.text) for row in PassageSearch().remove(docs).collect())
+    assert rows == sorted([(1, first), (1, second), (2, "One  end"), (2, "And two  end"), (2, "A")])
+
+
 def test_tables_without_passages(spark):
     assert PassageSearch().find(documents(spark, [])).collect() == []
     assert PassageSearch().find(documents(spark, ["", "one", "one"])).collect() == []
