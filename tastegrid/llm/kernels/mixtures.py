@@ -63,7 +63,7 @@ class Grams:
 
 
 def infer_mixtures(
-    log_likelihoods: np.ndarray, segments: np.ndarray, max_languages: int, penalty: float, iterations: int
+    log_likelihoods: np.ndarray, segments: np.ndarray, penalty: float, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language proportions, a row per language, and how sure its main language is.
 
@@ -79,10 +79,12 @@ def infer_mixtures(
 
     proportions, best, growing = np.zeros_like(alone), alone[ranking[0], texts], texts
     proportions[ranking[0], texts] = 1
-    for size in range(2, min(max_languages, len(alone)) + 1):
+    for size in range(2, len(alone) + 1):
         # No mixture explains a segment better than its best language does, whose log-ratio is 0.
         needed = best[growing] + penalty + np.log(segments[growing]) / 2
         growing, needed = growing[needed < 0], needed[needed < 0]
+        if not len(growing):
+            break
         allowed = np.zeros((len(alone), len(growing)))
         np.put_along_axis(allowed, ranking[:size, growing], 1, axis=0)
         columns = expand_ranges(segment_starts(segments)[growing], segments[growing])

@@ -40,11 +40,10 @@ _RESULT_TYPE = "struct<lang: string, score: double, languages: array<struct<lang
 class LanguageIdentifier:
     """Settings of the identifier.
 
-    A document is given up to ``max_mixed`` languages, and each after the first must gain ``penalty`` in
+    A document may have any number of languages, but each after the first must gain ``penalty`` in
     log-likelihood. A language's n-gram distribution is blended with ``smoothing`` parts of the average one.
     """
 
-    max_mixed: int = 4
     penalty: float = 6.0
     iterations: int = 10
     smoothing: float = 0.01
@@ -93,8 +92,8 @@ class LanguageModel:
 
         def infer(texts: Texts) -> dict:
             grams = Grams(texts)
-            limits = settings.max_mixed, settings.penalty, settings.iterations
-            shares, certainty = infer_mixtures(grams.log_likelihoods(table.value), grams.segments, *limits)
+            likelihoods = grams.log_likelihoods(table.value)
+            shares, certainty = infer_mixtures(likelihoods, grams.segments, settings.penalty, settings.iterations)
             languages, rows = np.nonzero(shares)
             order = np.lexsort((-shares[languages, rows], rows))
             mixture = {"lang": names.take(languages[order]), "share": np.round(shares[languages, rows][order], 4)}

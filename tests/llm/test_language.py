@@ -34,6 +34,20 @@ def test_proportions_and_the_number_of_languages(spark, model):
         assert (result.lang, result.score) == tuple(result.languages[0])
 
 
+def test_a_document_has_as_many_languages_as_its_text_supports(spark):
+    rng = random.Random(19)
+    # Made-up languages, each named after its letters.
+    names = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu"]
+
+    def sample(letters):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(200))
+
+    model = LanguageIdentifier().fit(spark.createDataFrame([(sample(name), name) for name in names], SCHEMA))
+    mixes = [names[:count] for count in (1, 5, 7)]
+    for result, mix in zip(identify(spark, model, [" ".join(map(sample, mix)) for mix in mixes]), mixes):
+        assert dict(result.languages) == pytest.approx(dict.fromkeys(mix, 1 / len(mix)), abs=0.02)
+
+
 def test_odd_texts(spark, model):
     long = prose(random.Random(18), 200_000, "de")
     texts = [None, "", "12 + 3", "— 😀", "漢字", "THE!! THING!!", long]
