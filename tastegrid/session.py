@@ -124,6 +124,15 @@ def block_count(size: float, block_size: float, at_least: float = 1) -> int:
     return max(math.ceil(size / block_size), math.ceil(at_least), 1)
 
 
+def waves(blocks: int, widest: int | None = None, growth: int = 4) -> Iterator[range]:
+    """Block numbers in consecutive runs that grow, so that what the first runs find can spare the later ones work."""
+    start = 0
+    while start < blocks:
+        stop = min(max(start * growth, 1), start + (widest or blocks), blocks)
+        yield range(start, stop)
+        start = stop
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps' Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
