@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.decontamination import mark_contamination
 from tastegrid.llm.language import LanguageIdentifier
+from tastegrid.llm.manifest import MerkleManifest
 from tastegrid.llm.minhash import NearDuplicates
 from tastegrid.llm.mixing import Mix
+from tastegrid.llm.neighbours import NeighbourSearch
 from tastegrid.llm.passages import PassageSearch
 from tastegrid.llm.pivot_index import PivotIndex
 from tastegrid.llm.quality import ACCEPTED_SCORE, QualityClassifier, QualityModel
 from tastegrid.llm.suffix_array import mark_repeats
 from tastegrid.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from tastegrid.llm.warc.pages import read_pages, write_pages
+from tastegrid.llm.whitening import Whitening
 from tastegrid.sources.workspace import Workspace
 
 SOURCE_MIX = Mix(weights=(5, 2, 1), share=1.0, max_repeats=3)
@@ -120,6 +123,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_manifest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store a Merkle proof for every document, so that any later copy of it can be checked against one root."""
+    proofs = MerkleManifest().build(read_table(spark, data_dir, "documents"))
+    return Workspace(spark, work_dir).store("manifest", proofs)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings along their eight leading components, with one row for each vector and component."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = Whitening(components=8, scale=1024, zero_point=100_000).fit(embeddings)
+    values = model.transform(embeddings).select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return values.where(F.isnotnull("pos")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(embeddings)).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:
+    """For each embedding whose id is divisible by ``every``, find the 20 others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return NeighbourSearch(neighbours=20).index(embeddings).search(embeddings.where(F.col("vec_id") % every == 0))
+
+
 def _held_out_for_quality() -> Column:
     return _in_fold(1, of=3)
 
