@@ -1,12 +1,14 @@
-"""Comparing one block of probe rows with one block of candidate rows.
+"""Adding up the shared entries of all pairs of rows in a tile.
 
-A tile holds one record per column that both blocks use, with the two blocks' entries in that column.
-The work is proportional to the number of entry pairs that share a column, and is done in runs of
-probe rows small enough to stay in cache.
+The work is proportional to the number of entry pairs that share a column. If a measure needs two shared
+entries, the rarer of the two is enough to bring a pair together. So with the columns in the order of their
+popularity, each row's last entry is *held back*: it makes no pairs, and is only looked up for those that
+other columns have made. A row with one popular column thus costs nothing in it, whichever column that is.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -14,63 +16,40 @@ import numpy as np
 import pyarrow as pa
 
 from tastegrid.functions.measures import Measure
-from tastegrid.functions.scores import RANK_RESOLUTION
-from tastegrid.kernels.arrow import ArrowColumn, flatten, lists_of_structs, numbers
-from tastegrid.kernels.segments import cheapest_per_segment, expand_ranges, ranking_costs, segment_starts
-
-_RUN_MATCHES = 200_000
-_SCRATCH_SLOTS = 1 << 24
-
-
-def hub_field(place: int) -> str:
-    """The field of an entry that holds its row's value in one of the hubs."""
-    return f"hub_value_{place}"
-
-
-class Entries:
-    """One side of a tile. Rows are numbered in the order of their ids."""
-
-    def __init__(self, lists: ArrowColumn, hub_count: int):
-        self._fields, self.per_column = flatten(lists)
-        self.ids, self._first, self.row = np.unique(self.field("row"), return_index=True, return_inverse=True)
-        self.value = self.field("value")
-        self.rated = ~np.isnan(self.value)
-        self.weight = np.nan_to_num(self.value * self.field("scale"))
-        hub_values = [self.row_field(hub_field(place)) for place in range(hub_count)]
-        self.hub_value = np.reshape(hub_values, (hub_count, len(self.ids)))
-        self.rated_hub = ~np.isnan(self.hub_value)
-        self.hub_weight = np.nan_to_num(self.hub_value * self.row_field("scale"))
-
-    def field(self, name: str) -> np.ndarray:
-        """A value per entry; null becomes NaN."""
-        return numbers(self._fields.field(name))
-
-    def row_field(self, name: str, rows: slice = slice(None)) -> np.ndarray:
-        """A value per row, from a field that all of a row's entries repeat."""
-        return self.field(name)[self._first[rows]]
+from tastegrid.kernels.arrow import numbers
+from tastegrid.kernels.entries import Entries, by_rarity, number_slots, ranked_lines, row_runs, scratch_slots
+from tastegrid.kernels.segments import (
+    cheapest_per_segment,
+    expand_ranges,
+    grouping_order,
+    ranking_costs,
+    segment_starts,
+)
 
 
 class Tile:
     """Both sides of a tile, indexed for the comparison."""
 
-    def __init__(self, table: pa.Table, measure: Measure, hubs: list[int]):
-        # A fixed column order makes every sum repeatable, and equal for both directions of a pair.
-        table = table.sort_by("column")
-        self.measure, self.hubs = measure, hubs
+    def __init__(self, table: pa.Table, measure: Measure, hubs: list[int], effort: Counter):
+        self.measure, self.hubs, self.effort, self.holds_back = measure, hubs, effort, measure.min_support > 1
+        # A fixed column order makes every sum repeatable, and that by id makes it equal in both directions too.
+        table = by_rarity(table) if self.holds_back else table.sort_by("column")
         sides = {(table[f"{side}_heavy"][0], table[f"{side}_block"][0]) for side in ("probe", "candidate")}
         self.is_off_diagonal = len(sides) > 1
         self.probes = probes = Entries(table["probes"], len(hubs))
         self.candidates = candidates = Entries(table["candidates"], len(hubs))
+        self.itself = candidates.rows_of(probes.ids)
 
-        # Per probe row: its own number among the candidates.
-        self.itself = np.where(np.isin(probes.ids, candidates.ids), np.searchsorted(candidates.ids, probes.ids), -1)
-
-        # Per probe entry: its column, and where that column's candidate entries lie.
+        # Per probe entry: its column, and where the candidate entries that it meets lie among the postings.
         self.wanted = probes.field("wanted")
-        self.column = np.repeat(numbers(table["column"]), probes.per_column)
+        self.column = numbers(table["column"])[probes.column]
         self.on_hub = np.isin(self.column, hubs)
-        self.match_start = np.repeat(segment_starts(candidates.per_column), probes.per_column)
-        self.match_count = np.repeat(candidates.per_column, probes.per_column)
+        self.match_start = segment_starts(candidates.per_column)[probes.column]
+        self.match_count = candidates.per_column[probes.column]
+        #: Unrated entries whose column is not read, because it is cheaper to look it up for all of their row's pairs.
+        self.looked_up = np.zeros_like(self.wanted)
+        if self.holds_back:
+            self._hold_back()
 
     @cached_property
     def depth(self) -> np.ndarray:
@@ -79,17 +58,21 @@ class Tile:
 
     def runs(self) -> Iterator[Run]:
         """Compare all probe rows, a few at a time."""
-        row, width = self.probes.row, len(self.candidates.ids)
-        by_row = np.argsort(row, kind="stable")
-        entries_before = np.concatenate([[0], np.cumsum(np.bincount(row))])
-        matches_before = np.concatenate([[0], np.cumsum(np.bincount(row, self.match_count))])
-        scratch = np.empty(max(_SCRATCH_SLOTS, width), dtype=np.int32)
-        first = 0
-        while first < len(self.probes.ids):
-            affordable = np.searchsorted(matches_before, matches_before[first] + _RUN_MATCHES, side="right") - 1
-            end = max(min(affordable, first + len(scratch) // width), first + 1)
-            yield Run(self, slice(first, end), by_row[entries_before[first] : entries_before[end]], scratch)
-            first = end
+        scratch = scratch_slots(len(self.candidates.ids))
+        for rows, entries in row_runs(self.probes, self.match_count, len(scratch) // len(self.candidates.ids)):
+            yield Run(self, rows, entries, scratch)
+
+    def _hold_back(self) -> None:
+        probes, candidates = self.probes, self.candidates
+        self.own_last, self.their_last = _last_rated(probes), _last_rated(candidates)
+        is_last = np.zeros(len(candidates.row), dtype=bool)
+        is_last[self.their_last] = True
+        self.postings = np.argsort(2 * candidates.column + is_last, kind="stable")
+
+        active = np.bincount(candidates.column[~is_last], minlength=len(candidates.per_column))[probes.column]
+        active *= probes.rated & (np.arange(len(active)) != self.own_last[probes.row])
+        self.looked_up = ~probes.rated & (self.match_count > np.bincount(probes.row, active)[probes.row])
+        self.match_count = np.where(probes.rated | self.looked_up, active, self.match_count)
 
 
 class Run:
@@ -103,9 +86,14 @@ class Run:
         self.tile, self.rows, self.entries = tile, rows, entries
         self.match_count = tile.match_count[entries]
         self.matched = expand_ranges(tile.match_start[entries], self.match_count)
+        if tile.holds_back:
+            self.matched = tile.postings.take(self.matched)
         self._number_pairs(scratch)
+        self.held_back = self._held_back_matches() if tile.holds_back else (self.other[:0],) * 3
         self.support, *sums = self._add_up()
         self.scores = tile.measure.scores(self.support, sums)
+        visits = len(self.matched)
+        tile.effort.update(visits=visits, products=visits + len(self.held_back[0]), pairs=len(self.other))
 
     def is_distinct(self) -> np.ndarray:
         """Whether a pair is one of two different rows."""
@@ -114,46 +102,77 @@ class Run:
     def best_pairs(self, score: np.ndarray, eligible: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, ...]:
         """The probe rows that have ``eligible`` pairs, the lengths of their lists, and the listed pairs."""
         pairs = np.flatnonzero(eligible)
-        per_row = np.add.reduceat(eligible, segment_starts(self._pairs_per_row), dtype=np.intp)
-        costs = ranking_costs(score, self.other).take(pairs)
-        rows, lengths, picks = cheapest_per_segment(costs, per_row, depth)
+        costs = ranking_costs(score.take(pairs), self.other.take(pairs))
+        rows, lengths, picks = cheapest_per_segment(costs, self._count_per_row(pairs), depth)
         return rows + self.rows.start, lengths, pairs[picks]
 
+    def contenders(self, eligible: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ``eligible`` pairs whose candidate has a value in the column of a wanted entry.
+
+        Returns how many each of the run's entries has, and then entry by entry the pairs and those values.
+        """
+        tile, probes, places = self.tile, self.tile.probes, np.arange(len(self.entries))
+        wanted = tile.wanted[self.entries]
+        met = np.flatnonzero(np.repeat(wanted, self.match_count) & eligible.take(self.pair_of_match))
+        found = [(np.repeat(places, self.match_count).take(met), self.pair_of_match.take(met), self.matched.take(met))]
+
+        pair, own, theirs = self.held_back
+        good, by_entry = tile.wanted.take(own) & eligible.take(pair), np.argsort(self.entries)
+        found.append((by_entry.take(np.searchsorted(self.entries[by_entry], own[good])), pair[good], theirs[good]))
+
+        asking, pairs = places[tile.looked_up[self.entries]], np.flatnonzero(eligible)
+        per_row, row = self._count_per_row(pairs), probes.row[self.entries[asking]] - self.rows.start
+        place, pair = np.repeat(asking, per_row[row]), pairs[expand_ranges(segment_starts(per_row)[row], per_row[row])]
+        theirs = tile.candidates.find(self.other.take(pair), probes.column[self.entries].take(place))
+        found.append((place[theirs >= 0], pair[theirs >= 0], theirs[theirs >= 0]))
+
+        place, pair, theirs = map(np.concatenate, zip(*found))
+        order = grouping_order(place, len(places))
+        return np.bincount(place, minlength=len(places)), pair[order], tile.candidates.value.take(theirs[order])
+
     def lines(self, lengths: np.ndarray, pairs: np.ndarray, score: np.ndarray, **details: np.ndarray) -> pa.Array:
-        """Ranked lists of ``pairs``. Lines sort into their rank order by their leading fields."""
-        other, score = self.tile.candidates.ids[self.other[pairs]], score[pairs]
-        cost = np.rint(score * -RANK_RESOLUTION).astype(np.int64)
-        return lists_of_structs(lengths, cost=cost, other=other, score=score, **details)
+        """Ranked lists of ``pairs``."""
+        return ranked_lines(lengths, self.tile.candidates.ids[self.other[pairs]], score[pairs], **details)
 
     def _number_pairs(self, scratch: np.ndarray) -> None:
-        """Writing every match to its pair's slot leaves one survivor per pair, which numbers them without a sort."""
         candidates = self.tile.candidates
         row = self.tile.probes.row[self.entries] - self.rows.start
         other = candidates.row.take(self.matched)
-        slot = np.repeat(row * len(candidates.ids), self.match_count)
-        slot += other
-        serial = np.arange(len(slot), dtype=np.int32)
-        scratch[slot] = serial
-        survivor = scratch.take(slot)
-        survivors = np.flatnonzero(survivor == serial)
-
-        slot[survivors] = serial[: len(survivors)]
-        self.pair_of_match = slot.take(survivor)
-        self.other = other.take(survivors)
+        slots = np.repeat(row * len(candidates.ids), self.match_count)
+        slots += other
+        first, self.pair_of_match = number_slots(slots, scratch)
+        self.other = other.take(first)
         row_ends = np.cumsum(np.bincount(row, self.match_count)).astype(np.intp)
-        self._pairs_per_row = np.diff(np.searchsorted(survivors, row_ends), prepend=0)
+        self._pairs_per_row = np.diff(np.searchsorted(first, row_ends), prepend=0)
         self.probe = np.repeat(np.arange(self.rows.start, self.rows.stop), self._pairs_per_row)
 
+    def _held_back_matches(self) -> tuple[np.ndarray, ...]:
+        """The pairs that share a held-back column, which must be the rarer of their last ones, and its entries."""
+        probes, candidates = self.tile.probes, self.tile.candidates
+        own, theirs = self._per_pair(self.tile.own_last), self.tile.their_last.take(self.other)
+        own_column, their_column = probes.column.take(own), candidates.column.take(theirs)
+        sooner, later = np.flatnonzero(own_column < their_column), np.flatnonzero(own_column > their_column)
+        theirs[sooner] = candidates.find(self.other.take(sooner), own_column.take(sooner))
+        own[later] = probes.find(self.probe.take(later), their_column.take(later))
+        pairs = np.flatnonzero((own >= 0) & (theirs >= 0) & probes.rated.take(own))
+        return pairs, own.take(pairs), theirs.take(pairs)
+
     def _add_up(self) -> list[np.ndarray]:
         """Each pair's support, followed by the measure's sums."""
         tile, probes, candidates = self.tile, self.tile.probes, self.tile.candidates
         # Unrated entries and the hub's only bring pairs together; their terms go to a spare bin.
         idle = ~probes.rated[self.entries] | tile.on_hub[self.entries]
         pair_count = len(self.other)
+
+        def sums(bins: np.ndarray, own_weight: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
+            terms = tile.measure.terms(own_weight, candidates.weight.take(theirs))
+            return [np.bincount(bins, term, pair_count)[:pair_count] for term in (None, *terms)]
+
         bins = np.where(np.repeat(idle, self.match_count), pair_count, self.pair_of_match)
-        own_weight = np.repeat(probes.weight[self.entries], self.match_count)
-        terms = tile.measure.terms(own_weight, candidates.weight.take(self.matched))
-        totals = [np.bincount(bins, term, pair_count)[:pair_count] for term in (None, *terms)]
+        totals = sums(bins, np.repeat(probes.weight[self.entries], self.match_count), self.matched)
+        if tile.holds_back:
+            pairs, own, theirs = self.held_back
+            totals = list(map(np.add, totals, sums(pairs, probes.weight.take(own), theirs)))
         for hub in range(len(tile.hubs)):
             shared = self._per_pair(probes.rated_hub[hub]) & candidates.rated_hub[hub].take(self.other)
             other_weight = candidates.hub_weight[hub].take(self.other)
@@ -163,10 +182,20 @@ class Run:
                 total += term * shared
         return totals
 
+    def _count_per_row(self, pairs: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(pairs, np.cumsum(self._pairs_per_row)), prepend=0)
+
     def _per_pair(self, per_row: np.ndarray) -> np.ndarray:
         return np.repeat(per_row[self.rows], self._pairs_per_row)
 
 
+def _last_rated(side: Entries) -> np.ndarray:
+    """Each row's rated entry in the latest column, or its first entry if none is rated."""
+    last = side.first_entry.copy()
+    np.maximum.at(last, side.row[side.rated], np.flatnonzero(side.rated))
+    return last
+
+
 def list_pairs(run: Run, ascending: bool, min_score: float, one_triangle: bool) -> Iterator[dict]:
     """Every pair with enough support and score; with ``ascending`` only from the lower id to the higher.
 
@@ -192,38 +221,20 @@ def list_nearest(run: Run, include_self: bool) -> Iterator[dict]:
 
 def list_nearest_in_column(run: Run, limit: int, min_score: float) -> Iterator[dict]:
     """For each wanted entry and score variant, the best other rows that have a value in its column."""
-    tile, probes, candidates = run.tile, run.tile.probes, run.tile.candidates
-    wanted = np.repeat(tile.wanted[run.entries] & ~tile.on_hub[run.entries], run.match_count)
-    distinct = run.is_distinct()
+    probes, distinct = run.tile.probes, run.is_distinct()
     for variant, score in enumerate(run.scores):
-        eligible = distinct & (score > min_score)
-        competing = wanted & eligible.take(run.pair_of_match)
-        per_entry = np.add.reduceat(competing, segment_starts(run.match_count), dtype=np.intp)
-        matches = np.flatnonzero(competing)
-        pairs = run.pair_of_match.take(matches)
+        per_entry, pairs, values = run.contenders(distinct & (score > min_score))
         costs = ranking_costs(score.take(pairs), run.other.take(pairs))
         listed, lengths, picks = cheapest_per_segment(costs, per_entry, limit)
         entries = run.entries[listed]
         yield {
             "row": probes.ids[probes.row[entries]],
-            "column": tile.column[entries],
+            "column": run.tile.column[entries],
             "variant": np.full(len(entries), variant, dtype=np.int32),
             "rated": probes.rated[entries],
-            "lines": run.lines(lengths, pairs[picks], score, value=candidates.value[run.matched[matches[picks]]]),
+            "lines": run.lines(lengths, pairs[picks], score, value=values[picks]),
         }
 
-        for hub, column in enumerate(tile.hubs):
-            # A hub's own list is trimmed, so its raters are sought among all of a row's pairs.
-            depth = limit * (probes.row_field("hubs_wanted", run.rows) >> hub & 1)
-            rows, lengths, pairs = run.best_pairs(score, eligible & candidates.rated_hub[hub].take(run.other), depth)
-            yield {
-                "row": probes.ids[rows],
-                "column": np.full(len(rows), column, dtype=np.int64),
-                "variant": np.full(len(rows), variant, dtype=np.int32),
-                "rated": probes.rated_hub[hub, rows],
-                "lines": run.lines(lengths, pairs, score, value=candidates.hub_value[hub, run.other[pairs]]),
-            }
-
 
 def total_in_column(run: Run) -> Iterator[dict]:
     """For each wanted entry, the summed scores of the rows in its column that overlap with its own row.

@@ -26,6 +26,21 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def grouping_order(numbers: np.ndarray, count: int) -> np.ndarray:
+    """The stable order of numbers below ``count``. Narrow keys let NumPy use its radix sort."""
+    return np.argsort(numbers.astype(np.min_scalar_type(count)), kind="stable")
+
+
+def slices_of_weight(weights: np.ndarray, limit: float, longest: int | None = None) -> Iterator[slice]:
+    """Consecutive slices that hold one element, or up to ``longest`` that together weigh no more than ``limit``."""
+    before, start = np.cumulative_sum(weights, include_initial=True), 0
+    while start < len(weights):
+        affordable = np.searchsorted(before, before[start] + limit, side="right") - 1
+        stop = max(affordable if longest is None else min(affordable, start + longest), start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def alike_in_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
     """The non-empty segments, in groups that can be stacked into a rectangle with little padding."""
     filled = np.flatnonzero(lengths)

@@ -8,12 +8,16 @@ both use. A task then adds up its tile's products and hands on only what was ask
 That pays while a list bundles several entries. Once a matrix has so many blocks that its columns are
 short beside them, no tile is made: the entries are joined and summed in the JVM (see ``overlap_join``).
 
-Two kinds of hot key get their own treatment, and neither changes the result:
-
-* A *hub* is a column so popular that it links a large share of all pairs of rows. The hubs' values travel
-  with each row instead, and are added to the pairs that other columns bring together. Of the pairs that
-  share nothing else, only those with one of a few leading rows can reach a list of nearest rows, and
-  their mean differences add up without being listed.
+Hot keys get their own treatment, which never changes the result:
+
+* A *popular* column would cost the square of its entries. For lists of the highest cosines, a tile reads it
+  only as far as its rows can still beat the end of a list (see ``kernels.thresholds``). The candidate blocks
+  are then searched in growing waves, and each wave starts from the ends of the lists so far. For a measure that
+  needs two shared entries, each row's most popular column makes no pairs (see ``kernels.overlap``).
+* A *hub* is one of the few columns that link a large share of all pairs of rows. For the join and for mean
+  differences, the hubs' values travel with each row instead, and are added to the pairs that other columns
+  bring together. Of the pairs that share nothing else, only those with one of a few leading rows can reach a
+  list of nearest rows, and their mean differences add up without being listed.
 * A *heavy* row is too long to share a block. It forms its own, and a tile receives only the part that
   the other block needs. Two heavy rows are compared by the join.
 """
@@ -21,11 +25,13 @@ Two kinds of hot key get their own treatment, and neither changes the result:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -34,10 +40,12 @@ from tastegrid.functions.hashing import block_of
 from tastegrid.functions.measures import Cosine, MeanDifference, Measure
 from tastegrid.functions.scores import RANK_RESOLUTION
 from tastegrid.kernels import overlap as kernel
+from tastegrid.kernels import thresholds
+from tastegrid.kernels.entries import hub_field
 from tastegrid.operators.joins import look_up, one_task_each, spread_join
 from tastegrid.operators.ordering import HEAP_ROWS, merge_lists, merge_ranked_lists, top_per_group
 from tastegrid.operators.overlap_join import OverlapJoin
-from tastegrid.session import block_count, materialize, parallelism
+from tastegrid.session import block_count, materialize, parallelism, waves
 
 _PAIRS = "row bigint, other bigint, support bigint, score double"
 _ROW_LISTS = "row bigint, depth int, lines array<struct<cost bigint, other bigint, score double, support bigint>>"
@@ -47,6 +55,9 @@ _COLUMN_LISTS = (
 )
 _COLUMN_TOTALS = "row bigint, column bigint, score_sum double, score_count bigint"
 
+# What a probe entry may ask of a tile.
+_REQUESTS = {"wanted", "depth", "hubs_wanted", "bar_cost", "bar_other"}
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -56,6 +67,8 @@ class Tiling:
     block_cells: int = 5_000_000
     #: A row with more entries than this is heavy.
     heavy_row_cells: int = 1_000_000
+    #: A column with this many candidates in one tile is popular there.
+    popular_cells: int = 400
     #: The fullest column is treated as a hub from this many entries on.
     hub_cells: int = 2_000
     #: Each further hub multiplies the leading rows by about this much, so it has to be that much fuller.
@@ -72,11 +85,16 @@ class Tiling:
 
 @dataclass(frozen=True)
 class _Output:
-    """What a comparison hands on: its ``schema``, and how a tile and the join each arrive at it."""
+    """What a comparison hands on: its ``schema``, and how a tile and the join each arrive at it.
+
+    Lists of up to ``limit`` lines can also come from a threshold ``search``, if they rank cosines.
+    """
 
     schema: str
     of_tile: Callable[[kernel.Run], Iterator[dict]]
     of_join: Callable[[OverlapJoin], DataFrame]
+    search: Callable[[thresholds.Tile], Iterator[dict]] | None = None
+    limit: int = 0
 
 
 class Overlap:
@@ -92,11 +110,16 @@ class Overlap:
         self._cells = self._generic(cells, F.col(value).alias("value"))
         self._shape = _measure_shape(self._cells, tiling)
         self._hubs = self._choose_hubs()
-        self._hub_values = [kernel.hub_field(place) for place in range(len(self._hubs))]
-        self._rows = self._describe_rows()
+        self._hub_values = [hub_field(place) for place in range(len(self._hubs))]
+        self._effort = cells.sparkSession.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
         self._candidate_blocks = block_count(self._shape.cells, tiling.block_cells)
         self._parts_per_list = self._candidate_blocks + self._shape.heavy_rows
 
+    @property
+    def effort(self) -> Counter:
+        """What the tiles have done so far: their ``visits`` to entries, ``products`` and scored ``pairs``."""
+        return self._effort.value.copy()
+
     def pairs(
         self, ascending: bool = False, min_score: float = -math.inf, probes: DataFrame | None = None
     ) -> DataFrame:
@@ -132,6 +155,8 @@ class Overlap:
             _ROW_LISTS,
             partial(kernel.list_nearest, include_self=include_self),
             partial(OverlapJoin.list_nearest, limit=limit, include_self=include_self),
+            partial(thresholds.list_nearest, include_self=include_self),
+            limit,
         )
         lists = self._compare(entries, candidate_rows, self._hub_depth(limit), output, probes is not None)
         lines = merge_ranked_lists(lists, self._parts_per_list, limit)
@@ -155,6 +180,8 @@ class Overlap:
             _COLUMN_LISTS,
             partial(kernel.list_nearest_in_column, limit=limit, min_score=min_score),
             partial(OverlapJoin.list_nearest_in_column, limit=limit, min_score=min_score),
+            None if positive_only else partial(thresholds.list_nearest_in_column, limit=limit),
+            limit,
         )
         lists = self._compare(self._target_entries(targets), self._rows, self._hub_depth(limit), output)
         return self._named(merge_lists(lists, self._parts_per_list, limit))
@@ -188,26 +215,61 @@ class Overlap:
     ) -> DataFrame:
         """Compare in tiles or by the join. The hubs are trimmed for lists of ``hub_depth``; None leaves them whole."""
         measure, hubs = self._measure, [] if hub_depth is None else [hub.id for hub in self._hubs]
-        candidates = self._entries(candidate_rows).where(~F.col("column").isin(hubs))
-        if hubs and isinstance(measure, Cosine):
-            candidates = candidates.unionByName(self._hub_leaders(candidate_rows, hub_depth))
+        searches = output.search is not None and isinstance(measure, Cosine)
+        blocks = self._block_counts(probes if few_probes else None, hubs, one_triangle, searches)
+        if not self._tiles_pay(probes if few_probes else None, hubs, *blocks):
+            return output.of_join(OverlapJoin(probes, self._trimmed(candidate_rows, hubs, hub_depth), measure, hubs))
 
-        def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in kernel.Tile(pa.Table.from_batches(batches), measure, hubs).runs():
-                yield from map(pa.record_batch, output.of_tile(run))
+        hubs = hubs if isinstance(measure, MeanDifference) else []
+        candidates = self._trimmed(candidate_rows, hubs, hub_depth)
 
-        blocks = self._block_counts(probes if few_probes else None, hubs, one_triangle)
-        if not self._tiles_pay(probes if few_probes else None, hubs, *blocks):
-            return output.of_join(OverlapJoin(probes, candidates, measure, hubs))
-        tile = ["task", "probe_heavy", "probe_block", "candidate_heavy", "candidate_block"]
-        tiles = self._route(probes, candidates, *blocks, one_triangle).groupBy(*tile)
-        found = tiles.applyInArrow(compare_tile, output.schema)
+        def add_up(table: pa.Table, effort: Counter) -> Iterator[dict]:
+            for run in kernel.Tile(table, measure, hubs, effort).runs():
+                yield from output.of_tile(run)
+
+        if searches:
+            found = self._search_in_waves(probes, candidates, *blocks, output)
+        else:
+            routed = self._route(probes, candidates, *blocks, hubs=hubs, one_triangle=one_triangle)
+            found = self._in_tiles(routed, add_up, output.schema)
         if not self._shape.heavy_rows:
             return found
         heavy = OverlapJoin(probes.where("heavy"), candidates.where("heavy"), measure, hubs, self._shape.heavy_rows**2)
         return found.unionByName(output.of_join(heavy))
 
-    def _block_counts(self, probes: DataFrame | None, hubs: list[int], one_triangle: bool) -> tuple[int, int]:
+    def _search_in_waves(
+        self, probes: DataFrame, candidates: DataFrame, probe_blocks: int, candidate_blocks: int, output: _Output
+    ) -> DataFrame:
+        """Partial lists, in which a wave's tiles have only the lines that beat those of all earlier waves."""
+        popular_cells, found = self._tiling.popular_cells, None
+
+        def search(table: pa.Table, effort: Counter) -> Iterator[dict]:
+            return output.search(thresholds.Tile(table, popular_cells, effort))
+
+        for wave in waves(candidate_blocks):
+            if found is not None:
+                found = materialize(merge_lists(found, wave.start + self._shape.heavy_rows, output.limit))
+            barred = _with_bars(probes, found, output.limit)
+            routed = self._route(barred, candidates, probe_blocks, candidate_blocks, wave)
+            lists = self._in_tiles(routed, search, output.schema)
+            found = lists if found is None else found.unionByName(lists)
+        return found
+
+    def _in_tiles(
+        self, routed: DataFrame, compare: Callable[[pa.Table, Counter], Iterator[dict]], schema: str
+    ) -> DataFrame:
+        total_effort = self._effort
+
+        def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from map(pa.record_batch, compare(pa.Table.from_batches(batches), effort := Counter()))
+            total_effort.add(effort)
+
+        tile = ["task", "probe_heavy", "probe_block", "candidate_heavy", "candidate_block"]
+        return routed.groupBy(*tile).applyInArrow(compare_tile, schema)
+
+    def _block_counts(
+        self, probes: DataFrame | None, hubs: list[int], one_triangle: bool, searches: bool
+    ) -> tuple[int, int]:
         """How many blocks of probes and of candidates it takes. Given ``probes``, only their columns count."""
         tiling, shape = self._tiling, self._shape
         probe_cells = candidate_cells = shape.cells
@@ -215,12 +277,14 @@ class Overlap:
         cores = parallelism(self._cells.sparkSession)
         if probes is not None and (self._candidate_blocks > 1 or products > cores * tiling.tile_products):
             probe_cells, candidate_cells, products = self._column_totals(probes, hubs, "probes", "size", "products")
+        candidate_blocks = block_count(candidate_cells, tiling.block_cells)
+        if searches:
+            products = min(products, probe_cells * candidate_blocks * tiling.popular_cells)
 
         tiles = block_count(products, tiling.tile_products, at_least=cores * (1 + one_triangle))
         if one_triangle:
             side = block_count(shape.cells, tiling.block_cells, at_least=math.sqrt(tiles))
             return side, side
-        candidate_blocks = block_count(candidate_cells, tiling.block_cells)
         return block_count(probe_cells, tiling.block_cells, at_least=tiles / candidate_blocks), candidate_blocks
 
     def _tiles_pay(self, probes: DataFrame | None, hubs: list[int], probe_blocks: int, candidate_blocks: int) -> bool:
@@ -243,22 +307,30 @@ class Overlap:
         return columns.agg(*[F.zeroifnull(F.sum(load)) for load in loads]).first()
 
     def _route(
-        self, probes: DataFrame, candidates: DataFrame, probe_blocks: int, candidate_blocks: int, one_triangle: bool
+        self,
+        probes: DataFrame,
+        candidates: DataFrame,
+        probe_blocks: int,
+        candidate_blocks: int,
+        wave: range | None = None,
+        hubs: Sequence[int] = (),
+        one_triangle: bool = False,
     ) -> DataFrame:
-        """One record per tile and shared column, in the partition of its tile."""
-        fields, fan_out = ("row", "value", "scale", *self._hub_values), self._tiling.fan_out
-        requests = [name for name in ("wanted", "depth", "hubs_wanted") if name in probes.columns]
-        left = _column_lists(probes, "probe", probe_blocks, *fields, *requests)
+        """One record per tile and shared column, in the partition of its tile; with a ``wave``, only for its blocks."""
+        fields, fan_out = ("row", "value", "scale", *self._hub_values[: len(hubs)]), self._tiling.fan_out
+        wave, block = wave or range(candidate_blocks), F.pmod("candidate_block", candidate_blocks)
+        left = _column_lists(probes, "probe", probe_blocks, *fields, *sorted(_REQUESTS.intersection(probes.columns)))
         right = _column_lists(candidates, "candidate", candidate_blocks, *fields)
-        if candidate_blocks + self._shape.heavy_rows > fan_out:
+        right = right.where(block.between(wave[0], wave[-1])) if len(wave) < candidate_blocks else right
+        if len(wave) + self._shape.heavy_rows > fan_out:
             routed = spread_join(left, right, "column", ("probe_block", "candidate_block"), fan_out)
         else:
             routed = left.join(right.hint("merge"), "column")
         routed = routed.where("NOT (probe_heavy AND candidate_heavy)")
         if one_triangle:
             routed = routed.where("NOT probe_heavy AND (candidate_heavy OR probe_block <= candidate_block)")
-        task = F.pmod("probe_block", probe_blocks) * candidate_blocks + F.pmod("candidate_block", candidate_blocks)
-        return one_task_each(routed, task, probe_blocks * candidate_blocks)
+        task = F.pmod("probe_block", probe_blocks) * len(wave) + block - wave.start
+        return one_task_each(routed, task, probe_blocks * len(wave))
 
     # The hubs
 
@@ -283,6 +355,13 @@ class Overlap:
             return None
         return limit if self._measure.min_support > 1 or limit < min(self._hubs[0].size / 2, HEAP_ROWS) else None
 
+    def _trimmed(self, candidate_rows: DataFrame, hubs: list[int], depth: int | None) -> DataFrame:
+        """The candidates' entries, but for those in the hubs that cannot bring anyone onto a list of that depth."""
+        entries = self._entries(candidate_rows).where(~F.col("column").isin(hubs))
+        if hubs and isinstance(self._measure, Cosine):
+            return entries.unionByName(self._hub_leaders(candidate_rows, depth))
+        return entries
+
     def _hub_leaders(self, candidate_rows: DataFrame, limit: int) -> DataFrame:
         """The hub entries of all rows that could enter a list of ``limit`` without sharing another column.
 
@@ -329,7 +408,8 @@ class Overlap:
 
     # Rows and their entries
 
-    def _describe_rows(self) -> DataFrame:
+    @cached_property
+    def _rows(self) -> DataFrame:
         """What every entry has to know about its row."""
         length = F.sqrt(F.sum(F.col("value") ** 2)) if self._measure.unit_length else F.lit(1.0)
         rows = self._cells.groupBy("row").agg(
@@ -393,6 +473,18 @@ def _measure_shape(cells: DataFrame, tiling: Tiling) -> Row:
     )
 
 
+def _with_bars(probes: DataFrame, lists: DataFrame | None, limit: int) -> DataFrame:
+    """Give each probe entry the cost and the id of the last line on its list, if that is full."""
+    if lists is None:
+        probes = probes.withColumn("bar", F.lit(None).cast("struct<cost bigint, other bigint>"))
+    else:
+        keys = [name for name in ("row", "column") if name in lists.columns]
+        last = F.get("lines", (F.col("depth") if "depth" in lists.columns else F.lit(limit)) - 1)
+        probes = look_up(probes, lists.select(*keys, last.alias("bar")), keys)
+    cost = F.coalesce("bar.cost", F.lit(thresholds.NO_BAR))
+    return probes.withColumns({"bar_cost": cost, "bar_other": F.zeroifnull("bar.other")}).drop("bar")
+
+
 def _column_lists(entries: DataFrame, side: str, blocks: int, *fields: str) -> DataFrame:
     """One record per block and column with that block's entries. A heavy row is a block of its own."""
     block = F.when(F.col("heavy"), F.col("row")).otherwise(block_of(blocks, "row"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.measures import Measure
 from tastegrid.functions.scores import rank_value
-from tastegrid.kernels.overlap import hub_field
+from tastegrid.kernels.entries import hub_field
 from tastegrid.operators.joins import look_up, spread_join
 from tastegrid.operators.ordering import HEAP_ROWS, top_per_group
 

@@ -17,9 +17,9 @@ from tests.tables import CELL_COLUMNS
 HUB = 100
 TILINGS = {
     "plain": Tiling(),
-    "hub": Tiling(hub_cells=10),
+    "hub": Tiling(hub_cells=10, popular_cells=10),
     "blocks_and_three_hubs": Tiling(block_cells=90, hub_cells=10, hub_growth=1, max_hubs=3, record_products=0),
-    "heavy_rows": Tiling(block_cells=70, heavy_row_cells=6, hub_cells=10, fan_out=2, record_products=0),
+    "heavy_rows": Tiling(70, heavy_row_cells=6, popular_cells=3, hub_cells=10, fan_out=2, record_products=0),
     "short_columns": Tiling(block_cells=4),
     "short_columns_and_three_hubs": Tiling(block_cells=4, hub_cells=10, hub_growth=1, max_hubs=3),
 }
