@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from tastegrid.functions.scores import nan_to_null
 from tastegrid.operators.catalog import with_id_records, with_movie_details
 from tastegrid.plans import stages
+from tastegrid.session import intermediates
 from tastegrid.sources.delivery import MOVIES_FILES, RATINGS_FILES
 from tastegrid.sources.line_archive import restore_delivery
 from tastegrid.sources.tables import CATALOG, CSV_LINES, RATINGS
 from tastegrid.sources.workspace import Workspace
 
 
+@intermediates()
 def ingest_ratings_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read every ratings file of the archived delivery into a typed table, and quarantine its bad records."""
     workspace = Workspace.for_reruns(spark, work_dir, "ingest_ratings_files", data_dir)
     return stages.ingest(restore_delivery(CSV_LINES.read(spark, data_dir), workspace), RATINGS_FILES, workspace)
 
 
+@intermediates()
 def ingest_movies_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read every movies file of the archived delivery into a typed table, and show which ids repeat."""
     workspace = Workspace.for_reruns(spark, work_dir, "ingest_movies_files", data_dir)
@@ -27,12 +30,14 @@ def ingest_movies_files(spark: SparkSession, data_dir: str, work_dir: str | None
     return with_id_records(stages.ingest(delivery, MOVIES_FILES, workspace))
 
 
+@intermediates()
 def validate_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report the shape and faults of every CSV file of the archived delivery, and record an overall status."""
     workspace = Workspace(spark, work_dir)
     return stages.validate(restore_delivery(CSV_LINES.read(spark, data_dir), workspace), workspace)
 
 
+@intermediates()
 def run_files_to_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: stages.RunSettings = stages.RunSettings()
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    _SHUFFLE_CLEANUP_SETTING: "true",
     # Event ids are remembered for good, so streaming state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,6 +36,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_folders_of_step: ContextVar[list[TemporaryFolder]] = ContextVar("folders_of_step")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -54,9 +58,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def temporary_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
-    """A new folder within the shared one, which goes when the application ends."""
+    """A new folder within the shared one. It goes with the enclosing :func:`intermediates`, or with the application."""
     shared_folder(spark)
-    return TemporaryFolder(Location(spark, spark.sparkContext.getCheckpointDir()), prefix)
+    folder = TemporaryFolder(Location(spark, spark.sparkContext.getCheckpointDir()), prefix)
+    _folders_of_step.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """Remove the temporary tables that a ``with`` block or a decorated function makes, as soon as it ends or fails.
+
+    That includes those of its :func:`run_together` steps. Whatever it hands on has to be stored or materialized.
+    """
+    token = _folders_of_step.set(folders := [])
+    try:
+        yield
+    finally:
+        _folders_of_step.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -68,7 +89,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as Parquet: slower to write, but smaller and much quicker to scan many times.
 
-    The table stays until the application ends. Use :class:`Scratch` for one that no result depends on.
+    It lasts as long as its :func:`temporary_folder`. Use :class:`Scratch` for one that no result depends on.
     """
     return Scratch().store(frame)
 
@@ -86,11 +107,15 @@ class Scratch:
         self.release(*self._tables)
 
     def store(self, frame: DataFrame, **options: str) -> DataFrame:
-        """Write ``frame`` and return a scan of it. Spark drops the shuffle files that led to it at once."""
+        """Write ``frame`` and return a scan of it.
+
+        Unless the session says otherwise, Spark from now on drops a query's shuffle files when the query ends.
+        """
         spark = frame.sparkSession
         folder = temporary_folder(spark, "table")
-        with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
-            frame.write.options(**options).parquet(folder.path, mode="append")
+        if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        frame.write.options(**options).parquet(folder.path, mode="append")
         table = spark.read.schema(frame.schema).parquet(folder.path)
         self._tables[table] = folder
         return table
@@ -101,19 +126,6 @@ class Scratch:
             self._tables.pop(table).remove()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block."""
-    replaced = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
-    for name in replaced:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name, value in replaced.items():
-            spark.conf.set(name, value)
-
-
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -136,7 +148,7 @@ def waves(blocks: int, widest: int | None = None, growth: int = 4) -> Iterator[r
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps' Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
