@@ -1,10 +1,11 @@
 """The layout on which factor models and singular vectors are computed.
 
-Cells are packed once into blocks of users. In each pass a block works out its users' side locally and
-sends one vector per movie; Spark shuffles those by movie, and the sums go back to the blocks that
-sent them. User parameters are never shuffled, and a movie that everyone rated costs one message per
-block. A user who would overflow a block is split over several, which first add up their shares of that
-user in the same way, so the result is the same for any block size.
+Cells are packed once into blocks of users and stored in the buckets of a table, where they stay. In each
+pass a block works out its users' side locally and sends one vector per movie; Spark shuffles those by
+movie, and the sums go back to the buckets of the blocks that sent them. Neither cells nor user parameters
+are shuffled again, and a movie that everyone rated costs one message per block. A user who would overflow
+a block is split over several, which first add up their shares of that user in the same way, so the result
+is the same for any block size.
 """
 
 from __future__ import annotations
@@ -23,20 +24,29 @@ from tastegrid.functions.hashing import block_of, every_block
 from tastegrid.kernels.arrow import consecutive_groups
 from tastegrid.kernels.blocks import Block, Inbox, sum_and_reply
 from tastegrid.operators.joins import look_up, one_task_each
-from tastegrid.session import block_count, materialize, parallelism
+from tastegrid.session import block_count, materialize, parallelism, temporary_folder
+from tastegrid.sources.buckets import Buckets
 
 BLOCK_CELLS = 250_000
 
+# What a task reads: a block's cells or a reply. Stored blocks lack the columns of a reply, which are read as null.
+_MAIL = "slot bigint, cells binary, id bigint, vector binary, owner boolean, about_user boolean, bucket bigint"
+
 #: Gets the settings of one computation, a block, and what the block was sent.
 Step = Callable[[Any, Block, Inbox], pa.Table]
 
 
 @dataclass(frozen=True)
 class UserBlocks:
-    """One record per block, and what is known about the cells as a whole."""
+    """One record per block, and what is known about the cells as a whole.
+
+    If there are too few blocks to keep the cluster busy, each is stored in several ``lanes`` that share its work.
+    """
 
     packed: DataFrame
+    buckets: Buckets
     count: int
+    lanes: int
     user_count: int
     mean_rating: float | None
     has_split_users: bool
@@ -48,7 +58,9 @@ class UserBlocks:
         users, total, longest, mean = sizes.agg(
             F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size")), F.sum("stars") / F.sum("size")
         ).first()
-        count = block_count(total, block_cells, at_least=max(parallelism(cells.sparkSession) / computations, 2))
+        spark = cells.sparkSession
+        count = block_count(total, block_cells, at_least=max(parallelism(spark) / computations, 2))
+        lanes = min(computations, block_count(parallelism(spark), count))
 
         pieces = F.lit(1)
         if longest > block_cells:
@@ -66,8 +78,13 @@ class UserBlocks:
             return pa.table({"block": rows["block"][:1], "cells": [Block.from_cells(rows).to_bytes()]})
 
         by_block = one_task_each(dealt, F.col("block"), count).groupBy("task")
-        packed = materialize(by_block.applyInArrow(pack_block, "block int, cells binary"))
-        return cls(packed, count, users, mean, longest > block_cells)
+        packed = by_block.applyInArrow(pack_block, "block int, cells binary").withColumn("lane", every_block(lanes))
+        # The cells get a negative slot of their task, so that they sort ahead of its replies.
+        slot = (F.col("lane") - lanes).cast("long") * count + F.col("block")
+        buckets, folder = Buckets.for_blocks(spark, count * lanes), temporary_folder(spark, "blocks").qualified()
+        packed = packed.select(slot.alias("slot"), "cells", buckets.label(F.pmod(slot, count * lanes)).alias("bucket"))
+        buckets.write(packed.write, folder)
+        return cls(buckets.read(folder, _MAIL), buckets, count, lanes, users, mean, longest > block_cells)
 
 
 @dataclass(frozen=True)
@@ -98,12 +115,8 @@ class BlockPasses:
         return self._sum_and_reply(self.apply(step, replies, "id bigint, vector binary"))
 
     def _run(self, step: Step, replies: DataFrame | None, schema: str) -> DataFrame:
-        """A task gets a block's cells once and works through its computations one after the other.
-
-        Only when there are too few blocks to keep the cluster busy are those shared among several *lanes*.
-        """
-        count, settings, precision = self.blocks.count, self.settings, self.precision
-        lanes = min(len(settings), block_count(parallelism(self.blocks.packed.sparkSession), count))
+        """A task reads a block's cells once and works through its lane's computations one after the other."""
+        count, lanes, settings, precision = self.blocks.count, self.blocks.lanes, self.settings, self.precision
         result_type = StructType.fromDDL(f"{schema}, sender bigint")
         names = result_type.names
 
@@ -122,12 +135,14 @@ class BlockPasses:
             for task, rows in consecutive_groups(batches, "task"):
                 yield from run_lane(task, rows)
 
-        # The cells get a negative slot of their task, so that they sort ahead of its replies.
-        rows = self.blocks.packed.withColumn("lane", every_block(lanes))
-        rows = rows.select(((F.col("lane") - lanes).cast("long") * count + F.col("block")).alias("slot"), "cells")
-        rows = rows if replies is None else rows.unionByName(replies, allowMissingColumns=True)
-        rows = one_task_each(rows, F.pmod("slot", count * lanes), count * lanes)
-        return rows.sortWithinPartitions("task", "slot").mapInArrow(run_lanes, result_type)
+        rows, buckets, task = self.blocks.packed, self.blocks.buckets, F.pmod("slot", count * lanes)
+        if replies is not None:
+            replies = replies.withColumn("cells", F.lit(None).cast("binary")).select(*rows.drop("bucket").columns)
+            rows = rows.union(buckets.deal(replies, task))
+        # Both sides of the union are partitioned like this already, so Spark plans no shuffle for it.
+        rows = rows.repartition(buckets.count, "bucket").withColumn("task", task)
+        rows = rows.sortWithinPartitions("bucket", "task", "slot")
+        return rows.groupBy("bucket").applyInArrow(run_lanes, result_type)
 
     def _sum_and_reply(self, messages: DataFrame) -> DataFrame:
         count, precision = self.blocks.count, self.precision

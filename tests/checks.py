@@ -1,5 +1,7 @@
 """Independent ways to get an expected result, and the comparison of tables."""
 
+import re
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -38,6 +40,17 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def operators_above(frame: DataFrame, mark: str) -> list[list[str]]:
+    """For each line of the physical plan that has a mark, the operators that its rows pass, the nearest first."""
+    path, found = [], []
+    for line in physical_plan(frame).splitlines():
+        if operator := re.search("[A-Z][A-Za-z]+", line):
+            depth = len(line) - len(line.lstrip(" :+-"))
+            path = [*(step for step in path if step[0] < depth), (depth, operator[0])]
+            found += [[name for _, name in path[-2::-1]]] if mark in line else []
+    return found
+
+
 def _sorted(table) -> pd.DataFrame:
     if isinstance(table, DataFrame):
         table = table.toArrow()
