@@ -7,22 +7,25 @@ and holds every record to RFC 4180, where a forgiving CSV parser would guess at
 from __future__ import annotations
 
 import re
+import shutil
 import sys
+import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from fnmatch import fnmatchcase
+from functools import cached_property, partial
 from posixpath import basename
 
-import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.text import field_count, is_soundly_quoted, percent_decode, record_pattern, unquote
 from tastegrid.operators.joins import look_up
 from tastegrid.operators.ordering import count_off
-from tastegrid.session import block_count, materialize_as_table, temporary_folder
+from tastegrid.session import materialize_as_table, temporary_folder
 from tastegrid.sources.files import Location
+from tastegrid.sources.tree import TASK_VISITS, inspect_files, new_file, open_in_task
 
 _ID = "[0-9]{1,18}"
 _STARS = r"[0-9]++(?:\.[0-9]++)?"
@@ -32,7 +35,10 @@ _SCHEME_AND_HOST = "^[^/]*:(?://[^/]*)?"
 # A file's two paths take about as much room as this many rows of numbers.
 _ROWS_PER_PATH = 10
 
-_FILES_SCHEMA = pa.schema({"location": "string", "file_path": "string", "kind": "string", "header_ok": "bool"})
+_FILES_SCHEMA = "location string, file_path string, kind string, header_ok boolean"
+
+# The names of files and folders that Spark's own listing leaves out.
+_HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_/")
 
 
 @dataclass(frozen=True)
@@ -104,57 +110,32 @@ class Records:
     bad: DataFrame
 
 
-@dataclass(frozen=True)
-class DeliveredFile:
-    """A non-empty CSV file: where Spark can read it, what it is reported as, and whether its header is right."""
-
-    location: str
-    file_path: str
-    kind: str
-    header_ok: bool
-
-
 @dataclass(frozen=True)
 class Delivery:
     """A folder tree with CSV files at any depth, under any names.
 
-    Spark reads no file whose name starts with ``_`` or ``.``, so those are read from copies. If they hold more
-    than ``max_copied_bytes``, that is an error; no file is ever passed over.
+    Tasks walk the tree and judge each header by its raw bytes, ``task_visits`` at a time, so the driver opens
+    no delivered file. Spark's reader skips names that start with ``_`` or ``.``; the task that finds such a file
+    copies it to the shared folder, whatever its size, and no file is ever passed over.
     """
 
     spark: SparkSession
     root: str
-    max_copied_bytes: int = 1 << 30
+    task_visits: int = TASK_VISITS
 
     @cached_property
-    def files(self) -> list[DeliveredFile]:
-        """Every CSV file, listed through the file system. Headers are judged by their raw bytes."""
-        root = Location(self.spark, Location(self.spark, self.root).qualified())
-        sizes = {path: size for path, size in sorted(root.files(".csv").items()) if size}
-        hidden = [path for path in sizes if basename(path).startswith(("_", "."))]
-        if sum(map(sizes.get, hidden)) > self.max_copied_bytes:
-            raise ValueError(f"Rename these files in {self.root}, which Spark takes for hidden: {hidden[:20]}")
-        folder = temporary_folder(self.spark, "delivery") if hidden else None
-        copies = {path: folder / f"{number}.csv" for number, path in enumerate(hidden)}
-
-        def inspect(path: str) -> DeliveredFile:
-            source, reported = root / path, self.reported_path(path)
-            kind = next((kind for kind in FILE_KINDS if kind.name in basename(reported).lower()), None)
-            header_ok = not kind or source.head(len(kind.header) + 1).splitlines()[0] == kind.header.encode()
-            if path in copies:
-                source.copy_to(copies[path])
-            return DeliveredFile(copies.get(path, source).path, reported, kind.name if kind else OTHER_KIND, header_ok)
-
-        with ThreadPoolExecutor(block_count(min(len(sizes), 1024), 16)) as pool:
-            return list(pool.map(inspect, sizes))
+    def files(self) -> DataFrame:
+        """Each non-empty CSV file's ``file_path`` and ``kind``, if its ``header_ok``, and the ``location`` to read."""
+        inspect = partial(_inspect, reported_path=self.reported_path, root=self._folders[0], copies=self._folders[1])
+        return inspect_files(Location(self.spark, self.root), ".csv", inspect, _FILES_SCHEMA, self.task_visits)
 
     def records(self, kind: FileKind) -> Records:
         """Read, in one scan, all files of a kind that have the declared header. Raises an error if there is none."""
-        files = [file for file in self.files if file.kind == kind.name and file.header_ok]
-        if not files:
+        files = self.files.where((F.col("kind") == kind.name) & F.col("header_ok"))
+        if not (count := files.count()):
             raise FileNotFoundError(f"No {kind.name} file headed {kind.header!r} under {self.root}")
         line, fits = F.col("line_text"), F.col("fits")
-        lines = self._lines(files).where(line != "").withColumn("fits", line.rlike(kind.pattern))
+        lines = self._lines(files, count, kind.name).where(line != "").withColumn("fits", line.rlike(kind.pattern))
         record, fault = F.when(fits, F.struct(*kind.columns(line))), F.when(~fits, F.struct("file", line))
         parsed = materialize_as_table(lines.select("file_path", record.alias("record"), fault.alias("fault")))
 
@@ -175,7 +156,7 @@ class Delivery:
         }
         # Lines are counted by shape, because which shape is right is known only once the header is.
         shapes = (
-            self._lines(self.files)
+            self._lines(self.files, self.files.count())
             .withColumns(shape)
             .groupBy("file", "file_path", "kind", "header_ok", *shape)
             .agg(F.count_if(line != "").alias("lines"), F.min(F.struct("position", line)).alias("first"))
@@ -195,25 +176,51 @@ class Delivery:
         )
         return files.withColumn("passed", F.expr("header_ok AND malformed_count = 0 AND mistyped_count = 0"))
 
-    def reported_path(self, path: str) -> str:
+    @staticmethod
+    def reported_path(path: str) -> str:
         """What the file at ``path`` below the root is called in results."""
         return path
 
-    def _lines(self, files: list[DeliveredFile]) -> DataFrame:
-        """The lines of some files, with their ``position`` and what is known about their file."""
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.location) for file in files]
-        text = self.spark.read.text(literal_paths).selectExpr(
+    @cached_property
+    def _folders(self) -> tuple[str, str]:
+        """The root, and the folder for copies."""
+        return Location(self.spark, self.root).qualified(), temporary_folder(self.spark, "delivery").qualified()
+
+    def _lines(self, files: DataFrame, count: int, word: str = "") -> DataFrame:
+        """The lines of so many files with a ``word`` in their name, with their ``position`` and their file's row."""
+        folders = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in self._folders]
+        read = partial(self.spark.read.load, folders, recursiveFileLookup=True, pathGlobFilter=_name_pattern(word))
+        text = read("text").selectExpr(
             "_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value AS line_text"
         )
         # One row per file tells how Spark spells its address.
-        addresses = self.spark.read.format("binaryFile").load(literal_paths).select("_metadata.file_path").toDF("file")
+        addresses = read("binaryFile").select("_metadata.file_path").toDF("file")
         addresses = addresses.withColumn("location", percent_decode(F.regexp_replace("file", _SCHEME_AND_HOST, "")))
-        known = self.spark.createDataFrame(pa.Table.from_pylist(list(map(vars, files)), _FILES_SCHEMA))
-        known = known.withColumn("location", F.regexp_replace("location", _SCHEME_AND_HOST, ""))
-        known = addresses.join(known, "location").drop("location")
-        lines = look_up(_with_position(text), known, "file", at_most=len(files) * _ROWS_PER_PATH)
-        unknown = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "file"))
-        return lines.withColumn("file_path", F.coalesce("file_path", unknown))
+        known = files.withColumn("location", F.regexp_replace("location", _SCHEME_AND_HOST, ""))
+        address = F.coalesce("file", F.raise_error(F.concat(F.lit("Spark's reader does not see "), "location")))
+        known = known.join(addresses, "location", "left").withColumn("file", address).drop("location")
+        return look_up(_with_position(text), known, "file", "inner", at_most=count * _ROWS_PER_PATH)
+
+
+def _inspect(
+    file_system: fs.FileSystem, base: str, path: str, reported_path: Callable[[str], str], root: str, copies: str
+) -> dict:
+    reported, location = reported_path(path), f"{root}/{path}"
+    kind = next((kind for kind in FILE_KINDS if kind.name in basename(reported).lower()), None)
+    name = kind.name if kind else OTHER_KIND
+    with file_system.open_input_file(f"{base}/{path}") as source:
+        header_ok = not kind or source.read(len(kind.header) + 1).splitlines()[0] == kind.header.encode()
+        if _HIDDEN.search(path) or kind and not fnmatchcase(basename(path), _name_pattern(name)):
+            location = f"{copies}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, path)}.csv"
+            source.seek(0)
+            with new_file(*open_in_task(location)) as copy:
+                shutil.copyfileobj(source, copy)
+    return {"location": location, "file_path": reported, "kind": name, "header_ok": header_ok}
+
+
+def _name_pattern(word: str) -> str:
+    """The glob for the names of CSV files that have a word in any case."""
+    return "*" + "".join(f"[{letter}{letter.upper()}]" for letter in word) + "*.csv"
 
 
 def _with_position(lines: DataFrame) -> DataFrame:

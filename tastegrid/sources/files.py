@@ -39,35 +39,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def files(self, suffix: str) -> dict[str, int]:
-        """The size of every file at any depth whose name has this suffix, hidden or not, by relative path."""
-        file_system, root = self._resolve()
-        found, pending = {}, [("", root)]
-        while pending:
-            prefix, folder = pending.pop()
-            for status in file_system.listStatus(folder):
-                name = prefix + (path := status.getPath()).getName()
-                if status.isDirectory():
-                    pending.append((f"{name}/", path))
-                elif name.endswith(suffix):
-                    found[name] = status.getLen()
-        return found
-
-    def head(self, count: int) -> bytes:
-        """The first bytes of a file."""
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
-            return bytes(stream.readNBytes(count))
-        finally:
-            stream.close()
-
-    def copy_to(self, target: Location) -> None:
-        """Copy a file."""
-        context = self.spark.sparkContext
-        copy = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(*self._resolve(), *target._resolve(), False, context._jsc.hadoopConfiguration())
-
     def size(self) -> int:
         """The bytes in a file, or in all files below a folder."""
         file_system, path = self._resolve()

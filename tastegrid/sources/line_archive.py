@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import re
-import uuid
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.sources.delivery import Delivery
 from tastegrid.sources.files import Location
+from tastegrid.sources.tree import new_file, open_in_task
 from tastegrid.sources.workspace import Workspace
 
 VOLUME_LINES = 1_000_000
@@ -29,7 +28,8 @@ _CONTINUED = "/+"
 class RestoredDelivery(Delivery):
     """A delivery under ``volume-<n>/<escaped path>``, which reports its files by their archived paths."""
 
-    def reported_path(self, path: str) -> str:
+    @staticmethod
+    def reported_path(path: str) -> str:
         """The path under which a file was archived."""
         return unquote(re.sub(f"^[^/]*/|{_EMPTY_NAME}|{re.escape(_CONTINUED)}", "", path))
 
@@ -56,15 +56,10 @@ def restore_delivery(lines: DataFrame, workspace: Workspace, volume_lines: int =
 
 
 def _write_part(root: str, part: pa.Table) -> pa.Table:
-    """Write one volume of one file. It gets its name only when whole, so a retried task does no harm."""
-    file_system, base = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe="/:@"))
-    *folders, name = "/".join(map(_escape, part["file_path"][0].as_py().split("/"))).split("/")
-    folder = "/".join([base, f"volume-{part['volume'][0].as_py()}", *folders])
-    draft = f"{folder}/_{uuid.uuid4()}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
+    """Write one volume of one file."""
+    (file_system, base), path = open_in_task(root), "/".join(map(_escape, part["file_path"][0].as_py().split("/")))
+    with new_file(file_system, f"{base}/volume-{part['volume'][0].as_py()}/{path}") as stream:
         stream.write("\n".join([*part.sort_by("line_no")["line_text"].to_pylist(), ""]).encode())
-    file_system.move(draft, f"{folder}/{name}")
     return pa.table({"lines": [part.num_rows]})
 
 

@@ -5,13 +5,16 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from tastegrid.models.factorization import FactorModel
 from tastegrid.operators.features import require_complete
 from tastegrid.plans import evaluation, ingestion, ingestion_sql, preparation, stages
 from tastegrid.sources.delivery import MOVIES_FILES, RATINGS_FILES, Delivery
+from tastegrid.sources.files import Location
 from tastegrid.sources.line_archive import restore_delivery
 from tastegrid.sources.tables import CSV_LINES
+from tastegrid.sources.tree import inspect_files
 from tastegrid.sources.workspace import Workspace
 from tests.checks import assert_same_rows, rmse, run_sql
 from tests.tables import DAY, MOVIES_HEADER, RATINGS_HEADER, as_lines, awkward_files, write_tables
@@ -34,11 +37,21 @@ def test_a_real_folder_tree_with_windows_line_ends(spark, tmp_path):
 
 def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
     paths = ["a/ratings.csv", "a/_ratings.csv", "_late/ratings.csv", ".x/.ratings.csv", "day=1/[1] {ratings}*%20.csv"]
+    paths += ["_day=2/ratings.csv", "up._COPYING_/ratings.csv"]
     delivery = deliver(spark, tmp_path, dict.fromkeys(paths, [RATINGS_HEADER, "1,2,3,4"]))
     assert sorted(line.file_path for line in delivery.records(RATINGS_FILES).good.collect()) == sorted(paths)
     assert sorted(line.file_path for line in delivery.report().where("passed").collect()) == sorted(paths)
-    with pytest.raises(ValueError, match="a/_ratings.csv"):
-        Delivery(spark, str(tmp_path), max_copied_bytes=10).report()
+
+
+def test_a_large_tree_is_walked_by_many_tasks_and_never_by_the_driver(spark, tmp_path):
+    paths = [f"{top}/{'deep/' * depth}{name}.csv" for top in "a_" for depth in range(3) for name in ("x", ".y")]
+    deliver(spark, tmp_path, {**dict.fromkeys([*paths, "notes.txt"], ["line"]), "empty.csv": []})
+
+    def note_task(_file_system, _base: str, path: str) -> dict:
+        return {"path": path, "task": TaskContext.get().taskAttemptId()}
+
+    found = inspect_files(Location(spark, tmp_path), ".csv", note_task, "path string, task bigint", 4).collect()
+    assert sorted(file.path for file in found) == sorted(paths) and len({file.task for file in found}) > 2
 
 
 def test_a_byte_order_mark_spoils_a_header_and_a_long_name_does_not(spark, tmp_path):
