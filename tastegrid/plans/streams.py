@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.requests import DEFAULT_LIST_LENGTH
 from tastegrid.plans.inputs import stored_model
-from tastegrid.session import block_count, materialize
-from tastegrid.sources.files import Location
-from tastegrid.sources.tables import CATALOG, PREDICTION_LOG, RATING_FEED, RATINGS, InputTable
+from tastegrid.session import materialize
+from tastegrid.sources.tables import CATALOG, PREDICTION_LOG, RATING_FEED, RATINGS
 from tastegrid.sources.workspace import Workspace
 from tastegrid.streaming import jobs
 from tastegrid.streaming.source import replay
 
-_BUCKET_BYTES = 256 << 20
-
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validate, deduplicate and enrich arriving rating events into an interactions table."""
@@ -27,8 +24,7 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_upsert_ratings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each user's current rating per movie by merging arriving events into the stored history."""
     workspace = Workspace(spark, work_dir) / "current_ratings"
-    feed, buckets = replay(RATING_FEED, data_dir, workspace), _buckets_for(RATINGS, spark, data_dir)
-    return jobs.upsert_ratings(feed, RATINGS.read(spark, data_dir), workspace, buckets)
+    return jobs.upsert_ratings(replay(RATING_FEED, data_dir, workspace), RATINGS.read(spark, data_dir), workspace)
 
 
 def stream_genre_month_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -40,8 +36,7 @@ def stream_genre_month_counts(spark: SparkSession, data_dir: str, work_dir: str
 def stream_running_means(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep every user's and movie's mean rating current as events arrive."""
     workspace = Workspace(spark, work_dir) / "running_means"
-    feed, buckets = replay(RATING_FEED, data_dir, workspace), _buckets_for(RATINGS, spark, data_dir)
-    return jobs.update_means(feed, RATINGS.read(spark, data_dir), workspace, buckets)
+    return jobs.update_means(replay(RATING_FEED, data_dir, workspace), RATINGS.read(spark, data_dir), workspace)
 
 
 def stream_model_errors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,9 +51,14 @@ def stream_top_n_per_user(
 ) -> DataFrame:
     """Keep every user's ten best-scored movies current while several models' predictions arrive."""
     workspace = Workspace(spark, work_dir) / "best_movies"
-    log, buckets = replay(PREDICTION_LOG, data_dir, workspace), _buckets_for(PREDICTION_LOG, spark, data_dir)
-    return jobs.keep_best_movies(log, workspace, limit, buckets)
+    return jobs.keep_best_movies(replay(PREDICTION_LOG, data_dir, workspace), workspace, limit)
 
 
-def _buckets_for(table: InputTable, spark: SparkSession, data_dir: str) -> int:
-    return block_count(Location(spark, table.path(data_dir)).size(), _BUCKET_BYTES)
+def stream_recommendations(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = DEFAULT_LIST_LENGTH
+) -> DataFrame:
+    """Keep every user's ten best unseen movies under the stored factor model current as their ratings arrive."""
+    workspace, model = Workspace(spark, work_dir) / "current_recommendations", stored_model(spark, data_dir)
+    history, catalog = RATINGS.read(spark, data_dir), CATALOG.read(spark, data_dir)
+    feed = replay(RATING_FEED, data_dir, workspace)
+    return jobs.keep_recommendations(feed, history, model, catalog, workspace, limit)

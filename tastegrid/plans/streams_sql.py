@@ -2,6 +2,7 @@
 
 from tastegrid.plans.evaluation_sql import ERRORS
 from tastegrid.plans.inputs_sql import CLEAN, EVENTS, GENRES, stored_model_scores
+from tastegrid.plans.recommendation_sql import RECOMMEND_FROM_SAVED_MODEL
 
 _ALL_RATINGS = f"""{CLEAN}, {EVENTS},
 everything AS (
@@ -40,3 +41,9 @@ FROM (
     FROM prediction_log WHERE isfinite(estimate)
     QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY estimate DESC, model_name) = 1)
 QUALIFY rank <= 10"""
+
+STREAM_RECOMMENDATIONS = f"""WITH {EVENTS},
+all_pairs AS (SELECT user_id, movie_id FROM ratings UNION SELECT user_id, movie_id FROM valid_events),
+first_lists AS (SELECT user_id, movie_id, rank AS starting_rank FROM ({RECOMMEND_FROM_SAVED_MODEL})),
+last_lists AS (WITH ratings AS (FROM all_pairs) FROM ({RECOMMEND_FROM_SAVED_MODEL}))
+SELECT * FROM last_lists LEFT JOIN first_lists USING (user_id, movie_id)"""

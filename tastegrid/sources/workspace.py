@@ -14,12 +14,11 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastegrid.session import run_together, shared_folder
+from tastegrid.session import intermediates, run_together, shared_folder
 from tastegrid.sources.files import Location
 
 MANIFEST = "_manifest.json"
@@ -42,13 +41,7 @@ class Version:
         """Scan a version that was written as a table."""
         file_format = self.details["format"]
         reader = self.location.spark.read.schema(StructType.fromJson(self.details["schema"]))
-        return reader.load(list(self.folders().values()), file_format, **_READ_OPTIONS.get(file_format, {}))
-
-    def folders(self) -> dict[str, str]:
-        """Where the rows lie, by bucket. A table in buckets shares its unchanged ones with earlier versions."""
-        if "buckets" not in self.details:
-            return {"all": self.location.path}
-        return {bucket: f"{dirname(self.location.path)}/{part}" for bucket, part in self.details["buckets"].items()}
+        return reader.load(self.location.path, file_format, **_READ_OPTIONS.get(file_format, {}))
 
 
 class Workspace:
@@ -103,18 +96,6 @@ class Workspace:
 
         return self.commit(name, write, format=file_format, schema=frame.schema.jsonValue(), **details).read()
 
-    def store_buckets(self, name: str, frame: DataFrame, kept: Mapping[str, str], **details) -> None:
-        """Replace a table with the rows of ``frame``, a folder per ``bucket``, and the ``kept`` earlier buckets."""
-        buckets = dict(kept)
-
-        def write(path: str) -> None:
-            frame.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-            written = [child for child in Location(self.spark, path).children() if child.startswith("bucket=")]
-            buckets.update({child.removeprefix("bucket="): f"{basename(path)}/{child}" for child in written})
-
-        schema = frame.drop("bucket").schema.jsonValue()
-        self.commit(name, write, format="parquet", schema=schema, buckets=buckets, **details)
-
     def store_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """Store several tables at the same time."""
         writes = [partial(self.store, name, frame, file_format) for name, frame in tables.items()]
@@ -128,7 +109,8 @@ class Workspace:
         version = self.current(name)
         if version and version.details.get("recipe") == recipe:
             return version.read()
-        return self.store(name, build(), recipe=recipe)
+        with intermediates():
+            return self.store(name, build(), recipe=recipe)
 
     def _version_names(self, name: str) -> list[str]:
         return [child for child in (self.root / name).children() if _VERSION_NAME.fullmatch(child)]

@@ -13,21 +13,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.axes import PAIR
+from tastegrid.axes import PAIR, USERS
 from tastegrid.functions.dates import SECONDS_PER_DAY, epoch_seconds, utc_date, utc_month_end
 from tastegrid.models.base import Model
+from tastegrid.models.factorization import FactorModel
 from tastegrid.operators import activity
 from tastegrid.operators.catalog import with_movie_details
 from tastegrid.operators.cleaning import is_usable_rating, usable_events, usable_ratings
-from tastegrid.operators.matrix import on_both_axes
+from tastegrid.operators.matrix import on_both_axes, restrict_to
 from tastegrid.operators.metrics import measure_errors
+from tastegrid.recommend.factors import best_unseen
 from tastegrid.recommend.lists import best_across_models
-from tastegrid.session import run_together
+from tastegrid.session import materialize, run_together
 from tastegrid.sources.workspace import Workspace
-from tastegrid.streaming.sinks import append_rows, merge_by_key, no_rows, replace_with_totals
+from tastegrid.streaming.sinks import append_rows, no_rows, replace_with_totals, revise_by_key
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 
+#: What a job has worked out from the history before its first batch.
+START = "start"
+
 
 def ingest_events(feed: DataFrame, catalog: DataFrame, workspace: Workspace) -> DataFrame:
     """Append each valid event once to the interactions, with its date and movie; quarantine the invalid ones."""
@@ -45,7 +50,7 @@ def ingest_events(feed: DataFrame, catalog: DataFrame, workspace: Workspace) ->
     )[0]
 
 
-def upsert_ratings(feed: DataFrame, history: DataFrame, workspace: Workspace, buckets: int = 1) -> DataFrame:
+def upsert_ratings(feed: DataFrame, history: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep each pair's newest rating. On equal times an event beats the history, and a later event an earlier one."""
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -58,7 +63,8 @@ def upsert_ratings(feed: DataFrame, history: DataFrame, workspace: Workspace, bu
         return usable_ratings(ratings).select(*PAIR, "rating", "rated_at", "event_id", F.lit(status).alias("status"))
 
     start = candidates(history.withColumn("event_id", F.lit(None).cast("long")), "kept")
-    return merge_by_key(candidates(feed, "inserted"), workspace, start, newest, "user_id", buckets)
+    changes = candidates(feed, "inserted")
+    return revise_by_key(changes, workspace, newest(start), PAIR, lambda new, old: newest(new.unionByName(old)))
 
 
 def count_genres_by_month(ratings: DataFrame, catalog: DataFrame, workspace: Workspace) -> DataFrame:
@@ -68,20 +74,27 @@ def count_genres_by_month(ratings: DataFrame, catalog: DataFrame, workspace: Wor
     return replace_with_totals(activity.with_mean(totals), workspace)
 
 
-def update_means(feed: DataFrame, history: DataFrame, workspace: Workspace, buckets: int = 1) -> DataFrame:
-    """Keep every user's and movie's number of ratings and mean. The history is read only to start the table."""
+def update_means(feed: DataFrame, history: DataFrame, workspace: Workspace) -> DataFrame:
+    """Keep every user's and movie's number of ratings and mean.
+
+    The history is read once, for its totals. Those of the feed are Spark's state, and the table has both added up.
+    """
+    key = ["axis", "id"]
 
-    def contributions(ratings: DataFrame, from_feed: bool) -> DataFrame:
-        stars = on_both_axes(ratings, "rating").withColumnRenamed("rating", "mean_rating")
-        return stars.withColumns({"rating_count": F.lit(1).cast("long"), "feed_count": F.lit(from_feed).cast("long")})
+    def totals(ratings: DataFrame, from_feed: bool) -> DataFrame:
+        ids = on_both_axes(ratings, "rating").groupBy(*key)
+        ids = ids.agg(F.count("*").alias("rating_count"), F.sum("rating").alias("stars"))
+        return ids.withColumn("feed_count", F.col("rating_count") * int(from_feed))
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def means(rows: DataFrame) -> DataFrame:
         counts = [F.sum(name).alias(name) for name in ("rating_count", "feed_count")]
-        mean = F.sum(F.col("mean_rating") * F.col("rating_count")) / F.sum("rating_count")
-        return rows.groupBy("axis", "id").agg(*counts, mean.alias("mean_rating"))
+        return rows.groupBy(*key).agg(*counts, (F.sum("stars") / F.sum("rating_count")).alias("mean_rating"))
+
+    def revise(changed: DataFrame, _: DataFrame) -> DataFrame:
+        return means(changed.unionByName(start.join(changed, key, "left_semi")))
 
-    changes, start = contributions(usable_events(feed), True), contributions(usable_ratings(history), False)
-    return merge_by_key(changes, workspace, start, merge, "id", buckets)
+    start = workspace.reuse_or_store(START, START, lambda: totals(usable_ratings(history), from_feed=False))
+    return revise_by_key(totals(usable_events(feed), from_feed=True), workspace, means(start), key, revise)
 
 
 def monitor_errors(feed: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
@@ -91,7 +104,38 @@ def monitor_errors(feed: DataFrame, model: Model, workspace: Workspace) -> DataF
     return replace_with_totals(days, workspace)
 
 
-def keep_best_movies(predictions: DataFrame, workspace: Workspace, limit: int, buckets: int = 1) -> DataFrame:
+def keep_best_movies(predictions: DataFrame, workspace: Workspace, limit: int) -> DataFrame:
     """Keep each user's ``limit`` highest-scored movies under any model."""
-    changes, merge = predictions.select(*PAIR, "estimate", "model_name"), partial(best_across_models, limit=limit)
-    return merge_by_key(changes, workspace, no_rows(changes), merge, "user_id", buckets)
+
+    def revise(new: DataFrame, lists: DataFrame) -> DataFrame:
+        return best_across_models(new.unionByName(lists.drop("rank")), limit)
+
+    changes = predictions.select(*PAIR, "estimate", "model_name")
+    return revise_by_key(changes, workspace, best_across_models(no_rows(changes), limit), ["user_id"], revise)
+
+
+def keep_recommendations(
+    feed: DataFrame, history: DataFrame, model: FactorModel, catalog: DataFrame, workspace: Workspace, limit: int
+) -> DataFrame:
+    """Keep each user's ``limit`` best unseen movies under an SVD++ model of the ``history``, without refitting it.
+
+    A newly rated movie leaves its user's list and shifts their taste by its implicit factors. That concerns no
+    one else, so only the users of a batch are ranked again. ``starting_rank`` is a movie's place before any event.
+    """
+    arrived = (workspace.root / "rated_pairs").path
+
+    def ranked(ranker: FactorModel, seen: DataFrame) -> DataFrame:
+        lists = with_movie_details(best_unseen(ranker, seen, catalog, limit), catalog)
+        return lists.select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
+
+    def revise(pairs: DataFrame, _: DataFrame) -> DataFrame:
+        # The pairs are used as a set, so a batch that is appended twice counts once.
+        pairs.write.parquet(arrived, mode="append")
+        own = partial(restrict_to, ids=pairs, axis=USERS, at_most=pairs.count())
+        seen = materialize(own(history.select(*PAIR).union(workspace.spark.read.schema(pairs.schema).parquet(arrived))))
+        lists = ranked(FactorModel.from_tables(own(model.users), model.movies, seen, model.global_mean), seen)
+        return lists.join(own(start).select(*PAIR, "starting_rank"), PAIR, "left")
+
+    start = workspace.reuse_or_store(START, START, partial(ranked, model, history))
+    start = start.withColumn("starting_rank", F.col("rank"))
+    return revise_by_key(usable_ratings(feed).select(*PAIR), workspace, start, ["user_id"], revise)

@@ -1,7 +1,7 @@
 """Three ways to keep a stored table current. Each works off what has arrived and returns a scan of the table.
 
-After every batch the table's Parquet files hold its finished rows. After a failure Spark presents the
-unfinished batch again under the same number, and each sink takes it only once.
+After every batch one folder of ordinary Parquet files holds all of the table's rows. After a failure Spark
+presents the unfinished batch again, and each sink ends up as if it had come only once.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastegrid.functions.hashing import block_of
-from tastegrid.session import materialize
+from tastegrid.operators.joins import look_up
+from tastegrid.session import intermediates, materialize
 from tastegrid.sources.workspace import Workspace
 
 TABLE = "table"
@@ -37,37 +37,32 @@ def replace_with_totals(aggregate: DataFrame, workspace: Workspace) -> DataFrame
     return workspace.load(TABLE)
 
 
-def merge_by_key(
+def revise_by_key(
     changes: DataFrame,
     workspace: Workspace,
     start: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    key: str,
-    buckets: int,
+    key: list[str],
+    revise: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge each batch into a table that is kept in buckets of ``key``, rewriting only the buckets it touches.
+    """Replace the rows of the keys that a batch mentions. Only if the table is new is ``start`` read.
 
-    ``merge`` reduces any mix of changes and of the table's rows, which have at least the changes' columns,
-    to rows of the table. Only if the table is new is ``start`` read and the number of ``buckets`` fixed.
+    ``revise`` gets the batch and those keys' stored rows, and must return the same when they include the batch
+    already. A streaming aggregate's batch has the whole state of each key that changed. The other rows are
+    copied to the table's next version, without a shuffle while the batch's keys can be broadcast.
     """
     if workspace.current(TABLE) is None:
-        rows = merge(start).withColumn("bucket", block_of(buckets, key))
-        workspace.store_buckets(TABLE, rows, {}, bucket_count=buckets, batch_id=-1)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch is computed, because that is what commits the state of the operators before it.
-        batch, version = materialize(batch), workspace.require(TABLE)
-        if batch_id <= version.details["batch_id"]:
-            return
-        count = version.details["bucket_count"]
-        bucket = block_of(count, key)
-        touched = {str(number) for (number,) in batch.select(bucket).distinct().collect()}
-        folders = [folder for number, folder in version.folders().items() if number in touched]
-        rows = merge(batch.unionByName(batch.sparkSession.read.schema(batch.schema).parquet(*folders)))
-        kept = {number: part for number, part in version.details["buckets"].items() if number not in touched}
-        workspace.store_buckets(TABLE, rows.withColumn("bucket", bucket), kept, bucket_count=count, batch_id=batch_id)
-
-    _drain(changes.writeStream.foreachBatch(merge_batch), workspace)
+        workspace.store(TABLE, start)
+
+    @intermediates()
+    def store(batch: DataFrame, _: int) -> None:
+        # The union moves the batch from the stream's own session, which plans nothing adaptively, to the caller's.
+        batch, table = no_rows(changes).union(materialize(batch)), workspace.load(TABLE)
+        if size := batch.count():
+            kept, stale = (look_up(table, batch.select(*key), key, how, size) for how in ("left_anti", "left_semi"))
+            rows = kept.unionByName(revise(batch, stale)).select(*table.columns)
+            workspace.store(TABLE, rows)
+
+    _drain(changes.writeStream.outputMode("update").foreachBatch(store), workspace)
     return workspace.load(TABLE)
 
 

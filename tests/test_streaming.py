@@ -1,7 +1,6 @@
 """Streams end with the same stored tables whatever their batches, and wherever they were stopped."""
 
 import shutil
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +13,7 @@ from tastegrid.streaming import jobs
 from tastegrid.streaming.sinks import TABLE
 from tastegrid.streaming.source import landing_stream
 from tests.checks import assert_same_rows, run_sql
+from tests.tables import write_tables
 
 MAINTAINED = [name for name in vars(streams) if name.startswith("stream_") and name != "stream_ingest_feed"]
 
@@ -39,7 +39,7 @@ def test_a_stream_survives_stops_during_and_after_a_write(spark, awkward_dir, tm
     found = getattr(streams, name)(spark, awkward_dir, str(tmp_path))
     expected = run_sql(getattr(streams_sql, name.upper()), awkward_dir)
     assert_same_rows(found, expected)
-    assert_same_rows(pq.read_table(max(tmp_path.glob(f"*/{TABLE}/v*")), partitioning=None), expected)
+    assert_same_rows(pq.read_table(max(tmp_path.glob(f"*/{TABLE}/v*"))), expected)
 
 
 def test_files_that_arrive_later_are_picked_up_and_their_copies_dropped(spark, awkward_dir, tmp_path):
@@ -57,21 +57,18 @@ def test_files_that_arrive_later_are_picked_up_and_their_copies_dropped(spark, a
     assert len(quarantined) == len(events["event_id"].unique()) - found.count() > 0
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, small_dir, tmp_path):
-    events = run_sql("FROM rating_feed WHERE rating = 3 AND user_id + movie_id + rated_at > 0", small_dir)
-    landing = tmp_path / "landing"
+def test_after_each_stop_a_plain_read_of_one_folder_has_all_rows(spark, small_dir, tmp_path):
+    events, landing = pq.read_table(RATING_FEED.path(small_dir)), tmp_path / "landing"
     workspace, history = Workspace(spark, str(tmp_path / "work")), RATINGS.read(spark, small_dir)
     landing.mkdir()
-
-    def upsert():
-        return jobs.upsert_ratings(landing_stream(spark, str(landing), RATING_FEED.schema), history, workspace, 8)
-
-    pq.write_table(events[:1], landing / "one.parquet")
-    upsert()
-    versions = sorted(Path(folder).parent.name for folder in workspace.require(TABLE).folders().values())
-    assert versions == ["v000001"] * 7 + ["v000002"]
-    shutil.copyfile(RATING_FEED.path(small_dir), landing / "all.parquet")
-    assert_same_rows(upsert(), run_sql(streams_sql.STREAM_UPSERT_RATINGS, small_dir))
+    so_far = write_tables(tmp_path / "so_far")
+    shutil.copyfile(RATINGS.path(small_dir), RATINGS.path(so_far))
+    for arrived in (3, len(events)):
+        pq.write_table(events[:arrived], landing / f"{arrived}.parquet")
+        pq.write_table(events[:arrived], RATING_FEED.path(so_far))
+        jobs.upsert_ratings(landing_stream(spark, str(landing), RATING_FEED.schema), history, workspace)
+        newest = max((tmp_path / "work" / TABLE).iterdir())
+        assert_same_rows(pq.read_table(newest), run_sql(streams_sql.STREAM_UPSERT_RATINGS, so_far))
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
