@@ -61,7 +61,7 @@ def prepare_tables(ratings: DataFrame, catalog: DataFrame) -> PreparedTables:
     interactions = with_row_index(joined, order, "row_index").select(
         "row_index", "user_id", "movie_id", "source_movie_id", "rating", "rated_on", "title", "genres"
     )
-    return PreparedTables(interactions, movies, joined.select("user_id", "movie_id", "rating", "rated_on"))
+    return PreparedTables(interactions, movies, interactions.select("user_id", "movie_id", "rating", "rated_on"))
 
 
 def first_rated_titles(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
