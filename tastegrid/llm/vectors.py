@@ -16,7 +16,7 @@ def lies_within(vector: str, bound: float = math.inf) -> Column:
 
 
 def directed_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows with a finite, non-zero vector, and an ``id`` that equal vectors share."""
+    """``vec_id`` and ``embedding`` of the finite, non-zero vectors, with an ``id`` that equal ones share."""
     is_zero = (F.array_min("embedding") == 0) & (F.array_max("embedding") == 0)
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     rows = rows.where(F.isnotnull("vec_id") & lies_within("embedding") & ~is_zero)

@@ -170,7 +170,7 @@ def _characteristic_polynomial(spark: SparkSession, scatter: Broadcast) -> list[
 def _eigenpairs(
     spark: SparkSession, scatter: Broadcast, polynomial: list[int], limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``limit`` of the largest positive roots and their eigenvectors. The first of equal roots serves them all."""
+    """The largest positive roots, up to ``limit``, and their eigenvectors. The first of equal roots serves all."""
     count = min(limit, spectrum.roots_above(polynomial, Fraction(0)))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
