@@ -14,11 +14,13 @@ from tastegrid.models import stacking
 from tastegrid.models.base import Estimator
 from tastegrid.models.baseline import BaselineModel, BiasBaseline
 from tastegrid.models.boosting import BoostedTrees
+from tastegrid.models.ensemble import Ensemble, EnsembleModel
 from tastegrid.models.factorization import BIASED_MF, SVDPP, Factorization
 from tastegrid.models.fold_in import fold_in
 from tastegrid.models.neighbourhood import NearestNeighbours
 from tastegrid.models.slope_one import SlopeOne
 from tastegrid.models.truncated_svd import TruncatedSVD
+from tastegrid.operators.cleaning import event_pairs
 from tastegrid.operators.features import regression_table
 from tastegrid.operators.joins import union_all
 from tastegrid.operators.matrix import to_cells
@@ -26,14 +28,15 @@ from tastegrid.operators.metrics import errors_by_model, with_split_errors
 from tastegrid.operators.split import TEST, TRAIN, only, split_by_user
 from tastegrid.plans import stages
 from tastegrid.plans.inputs import clean_ratings, split_cells, stored_model, train_cells
-from tastegrid.session import materialize
-from tastegrid.sources.tables import RATINGS
+from tastegrid.session import intermediates, materialize
+from tastegrid.sources.tables import RATING_FEED, RATINGS
 from tastegrid.sources.workspace import Workspace
 
 _CELL = ("split", *PAIR, "rating")
 _USER_SPLIT_SEED = 42
 
 
+@intermediates()
 def bias_baseline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save the baseline, and list every user's and movie's regularised bias."""
     workspace = Workspace(spark, work_dir)
@@ -66,6 +69,7 @@ def slope_one_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return SlopeOne().fit(train_cells(spark, data_dir)).deviations()
 
 
+@intermediates()
 def biased_mf_predictions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, n_factors: int = BIASED_MF.n_factors
 ) -> DataFrame:
@@ -74,6 +78,7 @@ def biased_mf_predictions(
     return _reported(predictions, "biased_mf", Workspace(spark, work_dir))
 
 
+@intermediates()
 def train_production_model(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +88,8 @@ def train_production_model(
 ) -> DataFrame:
     """Fit SVD++, save it with its held-out cells, and predict every cell with the reloaded model."""
     cells, estimator = split_cells(spark, data_dir), Factorization(n_factors, learning_rate)
-    return stages.train(only(cells, TRAIN), only(cells, TEST), estimator, Workspace(spark, work_dir)).transform(cells)
+    saved = stages.train(only(cells, TRAIN), only(cells, TEST), estimator, Workspace(spark, work_dir))
+    return materialize(saved.transform(cells))
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -102,6 +108,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("split", *PAIR, "fold", "rating", *estimators)
 
 
+@intermediates()
 def boosted_trees_predictions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
@@ -111,6 +118,7 @@ def boosted_trees_predictions(
     return _reported(predictions, "boosted_trees", Workspace(spark, work_dir))
 
 
+@intermediates()
 def feature_importance(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
@@ -120,6 +128,7 @@ def feature_importance(
     return importance.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("split_count"), "feature")))
 
 
+@intermediates()
 def stacked_ensembles(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
@@ -130,6 +139,7 @@ def stacked_ensembles(
     return predictions
 
 
+@intermediates()
 def out_of_fold_stack(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
@@ -146,6 +156,28 @@ def out_of_fold_stack(
     return stacked.join(F.broadcast(errors.toDF("split", "stack_rmse", "svdpp_rmse")), "split")
 
 
+@intermediates()
+def serve_saved_stack(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    train: bool = True,
+    trees: BoostedTrees = BoostedTrees(),
+) -> DataFrame:
+    """Fit and save the trees on six rating models as a whole, then predict every pair in the feed from that store.
+
+    Without ``train`` it only predicts, from the stack that an earlier run left in ``work_dir``, and reads no ratings.
+    """
+    workspace, pairs = Workspace(spark, work_dir), event_pairs(RATING_FEED.read(spark, data_dir))
+    if train:
+        fitted = Ensemble(trees=trees).fit(train_cells(spark, data_dir))
+        if fitted.trees.ensemble is None:
+            return workspace.store("stack_predictions", fitted.transform(pairs.limit(0)))
+        fitted.save(workspace, "stack")
+    return workspace.store("stack_predictions", EnsembleModel.load(workspace, "stack").transform(pairs))
+
+
+@intermediates()
 def stack_feature_importance(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
@@ -157,6 +189,7 @@ def stack_feature_importance(
     return union_all(lines).withColumn("rank", F.row_number().over(by_use))
 
 
+@intermediates()
 def model_leaderboard(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trees: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
