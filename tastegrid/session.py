@@ -36,7 +36,18 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_folders_of_step: ContextVar[list[TemporaryFolder]] = ContextVar("folders_of_step")
+
+class _RunningStep:
+    """The temporary ``folders`` of the step that a thread works for. Code that travels to a task leaves them behind."""
+
+    def __init__(self) -> None:
+        self.folders: ContextVar[list[TemporaryFolder]] = ContextVar("folders")
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_step = _RunningStep()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,7 +72,7 @@ def temporary_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
     """A new folder within the shared one. It goes with the enclosing :func:`intermediates`, or with the application."""
     shared_folder(spark)
     folder = TemporaryFolder(Location(spark, spark.sparkContext.getCheckpointDir()), prefix)
-    _folders_of_step.get([]).append(folder)
+    _step.folders.get([]).append(folder)
     return folder
 
 
@@ -71,11 +82,11 @@ def intermediates() -> Iterator[None]:
 
     That includes those of its :func:`run_together` steps. Whatever it hands on has to be stored or materialized.
     """
-    token = _folders_of_step.set(folders := [])
+    token = _step.folders.set(folders := [])
     try:
         yield
     finally:
-        _folders_of_step.reset(token)
+        _step.folders.reset(token)
         for folder in folders:
             folder.remove()
 

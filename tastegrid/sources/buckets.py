@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class Buckets:
 
     def label(self, block: Column) -> Column:
         """The value of ``bucket`` for a block."""
-        labels = F.from_json(F.lit(_labels(self.spark, self.count)), "array<bigint>")
+        labels = F.from_json(F.lit(self._labels), "array<bigint>")
         return labels[F.pmod(block, self.count).cast("int")]
 
     def deal(self, rows: DataFrame, block: Column) -> DataFrame:
@@ -60,12 +60,11 @@ class Buckets:
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
-
-@lru_cache
-def _labels(spark: SparkSession, count: int) -> str:
-    numbers = spark.range(_TRIES_PER_BUCKET * count, numPartitions=1)
-    labels = dict(numbers.groupBy(F.pmod(F.hash("id"), count)).min("id").collect())
-    return json.dumps([labels[bucket] for bucket in range(count)])
+    @cached_property
+    def _labels(self) -> str:
+        numbers = self.spark.range(_TRIES_PER_BUCKET * self.count, numPartitions=1)
+        labels = dict(numbers.groupBy(F.pmod(F.hash("id"), self.count)).min("id").collect())
+        return json.dumps([labels[bucket] for bucket in range(self.count)])
 
 
 def _table_name() -> str:
