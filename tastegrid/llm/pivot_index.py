@@ -4,22 +4,27 @@ A vector is described by its nearest pivots, in order, and posted in the inverte
 few. Two vectors are candidates if they meet in at least two lists and their whole descriptions share
 enough pivots. Candidates are verified by their cosine in double precision.
 
-Pivots are Gaussian points, and nearness is the inner product. The chance that a pair is found then
-depends on its angle alone, however dense its cluster and whatever the dimension; pivots drawn from the
-data would crowd into a large group of copies and split it. Tasks derive the pivots from the seed.
+Pivots are Gaussian points around the mean direction of a bounded sample, and nearness is the inner product
+from there. Pivots drawn from the data would crowd into a large group of copies and split it, and pivots
+around the origin would put vectors that share a direction into the same few lists. Tasks derive the pivots
+from the seed. How many of them a vector needs is measured: each sampled vector gets the hardest partner
+that the threshold allows, and descriptions grow until enough of those pairs are candidates. If that takes too
+many, or the search is ``exact``, all vectors share one list and no link can be missed.
 
 Lists are searched in tiles that return link counts and a spanning forest, never the pairs. A pair is
 counted only in the list of its lowest shared pivot. When lists grow long, each is split by the second one.
 
 Odd rows: a vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
 and so does a row without ``vec_id``. Vectors of different lengths never link. A repeated row counts once,
-and different vectors under one id are one item with the links of them all.
+and different vectors under one id are one item with the links of them all. A cosine equal to the threshold
+links. An empty table gives no rows, and other columns are never read, so their names cannot clash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -32,11 +37,15 @@ from tastegrid.functions.hashing import DEFAULT_SEED, block_of, every_block
 from tastegrid.kernels.arrow import numbers, to_matrix
 from tastegrid.llm.components import connected_components
 from tastegrid.llm.kernels.forest import union_find
+from tastegrid.llm.kernels.hamming import unit_rows
 from tastegrid.llm.tiles import compare_in_tiles
+from tastegrid.llm.vectors import directed_vectors
 from tastegrid.operators.joins import in_tiles, look_up
 from tastegrid.session import Scratch, block_count, materialize, materialize_as_table, parallelism
 
 _MIN_PIVOTS = 256
+_TINY = 1e-150
+_GROWTH = (1, 1.5, 2, 3)
 _BLOCK_PRODUCTS = 1 << 20
 _DESCRIBED_SCHEMA = "id binary, dimension int, pivots array<int>"
 _FOUND_SCHEMA = "id binary, first_id bigint, other_id bigint, n_links bigint"
@@ -46,9 +55,9 @@ _FOUND_SCHEMA = "id binary, first_id bigint, other_id bigint, n_links bigint"
 class PivotIndex:
     """Links the rows of a table of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
-    A description has ``depth`` pivots, of which the first ``posted`` are indexed, and candidates share
-    ``min_shared``. The defaults find at least 98% of the pairs at a cosine of 0.95; post more for a lower
-    threshold. Lists are sized to about ``list_rows``, and half a tile holds ``piece_rows``.
+    A description has at least ``depth`` pivots, of which the first ``posted`` are indexed, and candidates share
+    ``min_shared``. On a sample of at most ``sample_rows``, they must include the share ``min_recall`` of the pairs
+    at the threshold. Lists are sized to about ``list_rows``, and half a tile holds ``piece_rows``.
     """
 
     threshold: float = 0.95
@@ -59,6 +68,9 @@ class PivotIndex:
     list_rows: int = 256
     piece_rows: int = 1024
     seed: int = DEFAULT_SEED
+    sample_rows: int = 1024
+    min_recall: float = 0.99
+    exact: bool = False
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 2 <= self.posted <= self.depth <= min(_MIN_PIVOTS, self.max_pivots)):
@@ -66,7 +78,7 @@ class PivotIndex:
 
     def group(self, embeddings: DataFrame) -> DataFrame:
         """For each row: ``vec_id``, ``n_links``, the smallest reachable ``component_id`` and if it is ``kept``."""
-        rows = _usable(embeddings)
+        rows = directed_vectors(embeddings)
         with Scratch() as scratch:
             members = scratch.store(rows.select("vec_id", "id").distinct())
             copies = members.groupBy("id").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
@@ -91,7 +103,7 @@ class PivotIndex:
 
     def recall(self, embeddings: DataFrame, every: int = 20) -> float:
         """The share of true links that the index finds, for the ids divisible by ``every`` against all rows."""
-        rows = _usable(embeddings).dropDuplicates(["vec_id", "id"]).drop("id")
+        rows = directed_vectors(embeddings).dropDuplicates(["vec_id", "id"]).drop("id")
         is_query = F.col("vec_id") % every == 0
         across, down = (block_count(side.count(), 2 * self.piece_rows) for side in (rows.where(is_query), rows))
         queries = rows.where(is_query).withColumns({"row": every_block(down), "column": block_of(across, "vec_id")})
@@ -103,35 +115,66 @@ class PivotIndex:
         return found / true if true else 1.0
 
     def _search(self, vectors: DataFrame) -> DataFrame:
-        count = vectors.count()
-        lists = block_count(count * self.posted, self.list_rows, _MIN_PIVOTS)
-        n_pivots = min(lists, self.max_pivots)
-        splits = 1 if lists == n_pivots else min(block_count(lists * self.posted / 2, n_pivots), n_pivots)
-        tasks = block_count(count, 100 * self.piece_rows, parallelism(vectors.sparkSession))
-        describe = partial(self._describe, n_pivots=n_pivots)
-        described = vectors.select("id", "embedding").repartition(tasks, "id").mapInArrow(describe, _DESCRIBED_SCHEMA)
-        described = materialize(described)
-        postings = described.select("id", F.explode(self._lists_of(splits)).alias("group"))
+        index, splits, described = self._described(vectors)
+        postings = described.select("id", F.explode(index._lists_of(splits)).alias("group"))
         postings = postings.withColumns({"weight": F.lit(1), "settled": F.lit(False)})
-        search = partial(self._search_tile, splits=splits)
+        search = partial(index._search_tile, splits=splits)
         return compare_in_tiles(postings, vectors.join(described, "id"), self.piece_rows, search, _FOUND_SCHEMA)
 
-    def _describe(self, batches: Iterator[pa.RecordBatch], n_pivots: int) -> Iterator[pa.RecordBatch]:
-        pivots, block_rows = np.empty((0, 0)), _BLOCK_PRODUCTS // n_pivots + 1
+    def _described(self, vectors: DataFrame) -> tuple[PivotIndex, int, DataFrame]:
+        """The settings that reach the recall, into how many parts they split a list, and the vectors' descriptions."""
+        count, sample = vectors.count(), vectors.orderBy("id").limit(self.sample_rows).select("embedding").toArrow()
+        samples = {dimension: _unit_rows(alike["embedding"]) for dimension, alike in _by_dimension(sample)}
+        centres = {dimension: units.mean(axis=0) for dimension, units in samples.items()}
+        options = (self._grown(growth) for growth in _GROWTH if not self.exact)
+        index = next((one for one in options if one._reaches_recall(samples, count)), replace(self, exact=True))
+        n_pivots, splits = index._layout(count)
+        tasks = block_count(count, 100 * self.piece_rows, parallelism(vectors.sparkSession))
+        describe = partial(index._describe, n_pivots=n_pivots, centres=centres)
+        described = vectors.select("id", "embedding").repartition(tasks, "id").mapInArrow(describe, _DESCRIBED_SCHEMA)
+        return index, splits, materialize(described)
+
+    def _grown(self, growth: float) -> PivotIndex:
+        depth = min(int(self.depth * growth), _MIN_PIVOTS - 1, self.max_pivots)
+        return replace(self, depth=depth, posted=min(int(self.posted * growth), depth))
+
+    def _layout(self, count: int) -> tuple[int, int]:
+        """The pivots for so many vectors, and the parts into which each pivot's list is split."""
+        lists = block_count(count * self.posted * (not self.exact), self.list_rows, _MIN_PIVOTS)
+        n_pivots = min(lists, self.max_pivots)
+        return n_pivots, 1 if lists == n_pivots else min(block_count(lists * self.posted / 2, n_pivots), n_pivots)
+
+    def _pivots(self, dimension: int, n_pivots: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, dimension]).standard_normal((dimension, n_pivots))
+
+    def _reaches_recall(self, samples: Mapping[int, np.ndarray], count: int) -> bool:
+        rng, found = np.random.default_rng(self.seed), 0
+        for dimension, units in samples.items():
+            centred, pivots = units - units.mean(axis=0), self._pivots(dimension, self._layout(count)[0])
+            partners = _hardest_partners(centred, math.sqrt(2 - 2 * self.threshold), rng)
+            own, theirs = (_nearest_pivots(side, pivots, self.depth) for side in (centred, partners))
+            shared = own[:, :, None] == theirs[:, None, :]
+            meetings = shared[:, : self.posted, : self.posted].sum(axis=(1, 2))
+            found += np.count_nonzero((meetings >= 2) & (shared.sum(axis=(1, 2)) >= self.min_shared))
+        return found >= self.min_recall * sum(map(len, samples.values()))
+
+    def _describe(
+        self, batches: Iterator[pa.RecordBatch], n_pivots: int, centres: Mapping[int, np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        pivots = np.empty((0, 0))
         for dimension, alike in (part for batch in batches for part in _by_dimension(batch)):
             if len(pivots) != dimension:
-                pivots = np.random.default_rng([self.seed, dimension]).standard_normal((dimension, n_pivots))
-            for block in (alike.slice(low, block_rows) for low in range(0, alike.num_rows, block_rows)):
-                nearness = _unit_rows(block["embedding"]) @ pivots
-                nearest = np.argpartition(nearness, -self.depth, axis=1)[:, -self.depth :]
-                ordered = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(nearness, nearest, 1)), 1)
-                offsets = np.arange(len(ordered) + 1, dtype=np.int32) * self.depth
-                lists = pa.ListArray.from_arrays(offsets, ordered.astype(np.int32).ravel())
-                dimensions = np.full(len(ordered), dimension, dtype=np.int32)
-                yield pa.record_batch({"id": block["id"], "dimension": dimensions, "pivots": lists})
+                pivots = self._pivots(dimension, n_pivots)
+            ordered = _nearest_pivots(_unit_rows(alike["embedding"]) - centres.get(dimension, 0), pivots, self.depth)
+            offsets = np.arange(len(ordered) + 1, dtype=np.int32) * self.depth
+            lists = pa.ListArray.from_arrays(offsets, ordered.astype(np.int32).ravel())
+            dimensions = np.full(len(ordered), dimension, dtype=np.int32)
+            yield pa.record_batch({"id": alike["id"], "dimension": dimensions, "pivots": lists})
 
     def _lists_of(self, splits: int) -> Column:
         """The lists in which a vector can have its two lowest shared pivots with another."""
+        if self.exact:
+            return F.array(F.struct("dimension"))
         posted = F.sort_array(F.slice("pivots", 1, self.posted))
 
         def lists_under(pivot: Column, place: Column) -> Column:
@@ -159,6 +202,8 @@ class PivotIndex:
         self, pivots: np.ndarray, left: np.ndarray, right: np.ndarray, home: dict, splits: int
     ) -> np.ndarray:
         """Which pairs share enough pivots, and have the list ``home`` as that of their two lowest posted ones."""
+        if self.exact:
+            return np.less.outer(left, right) | (left[0] != right[0])
         names, pivots = np.unique(pivots, return_inverse=True)
         inverted = np.zeros((len(names), len(right)), dtype=bool)
         inverted[pivots[right, : self.posted].T, np.arange(len(right))] = True
@@ -185,22 +230,29 @@ class PivotIndex:
         return pa.table({"n_links": [n_links]})
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
-    """The rows that can link, with an ``id`` that is equal for equal vectors."""
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    rows = rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
-    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "embedding")), 16, "0") for half in (0, 1)]
-    return rows.withColumn("id", F.unhex(F.concat(*halves)))
-
-
 def _by_dimension(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
     dimensions = numbers(pc.list_value_length(rows["embedding"]))
     return ((dimension, rows.filter(dimensions == dimension)) for dimension in np.unique(dimensions).tolist())
 
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
-    """Vectors at length 1. They are first scaled by a power of two, so that no square overflows or vanishes."""
-    matrix = to_matrix(embeddings).astype(np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return unit_rows(to_matrix(embeddings))
+
+
+def _hardest_partners(centred: np.ndarray, distance: float, rng: np.random.Generator) -> np.ndarray:
+    """For each vector, the direction of a point within ``distance`` that lies at the widest angle from the centre."""
+    lengths, noise = np.linalg.norm(centred, axis=1, keepdims=True).clip(_TINY), rng.standard_normal(centred.shape)
+    along, sine = centred / lengths, np.minimum(distance / lengths, 1)
+    across = noise - along * (noise * along).sum(axis=1, keepdims=True)
+    across /= np.linalg.norm(across, axis=1, keepdims=True).clip(_TINY)
+    return np.where(sine < 1, np.sqrt(1 - sine**2) * along + sine * across, across - along)
+
+
+def _nearest_pivots(centred: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
+    """Each vector's nearest pivots, in order."""
+    descriptions = []
+    for block in np.array_split(centred, block_count(len(centred) * pivots.shape[1], _BLOCK_PRODUCTS)):
+        nearness = block @ pivots
+        nearest = np.argpartition(nearness, -depth, axis=1)[:, -depth:]
+        descriptions.append(np.take_along_axis(nearest, np.argsort(-np.take_along_axis(nearness, nearest, 1)), 1))
+    return np.concatenate(descriptions)

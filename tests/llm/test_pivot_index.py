@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.llm.jobs import near_duplicate_embeddings
 from tastegrid.llm.pivot_index import PivotIndex
+from tastegrid.llm.vectors import directed_vectors
 from tests.llm.corpus import components_of
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -26,7 +28,14 @@ def table(spark, vectors):
     return spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).coalesce(3)
 
 
-@pytest.mark.parametrize("index", [PivotIndex(piece_rows=60), PivotIndex(max_pivots=64, list_rows=4096)])
+def sharing_a_direction(rng, count, mean_cosine):
+    return at_cosine(rng, np.repeat(unit(np.ones((1, 64))), count, axis=0), math.sqrt(mean_cosine))
+
+
+@pytest.mark.parametrize(
+    "index",
+    [PivotIndex(piece_rows=60), PivotIndex(max_pivots=64, list_rows=4096), PivotIndex(piece_rows=200, exact=True)],
+)
 def test_counts_and_components_equal_brute_force(spark, index):
     rng = np.random.default_rng(11)
     singles = unit(rng.standard_normal((200, 48)))
@@ -45,6 +54,37 @@ def test_recall_at_the_threshold(spark):
     assert 0.98 <= PivotIndex().recall(table(spark, np.vstack([originals, at_cosine(rng, originals, 0.9501)]))) <= 1
 
 
+@pytest.mark.parametrize(("mean_cosine", "list_rows"), [(0.7, 1024), (0, 2), (0.7, 2)])
+def test_recall_with_the_fewest_and_the_most_pivots(spark, mean_cosine, list_rows, record_property):
+    rng = np.random.default_rng(13)
+    originals = sharing_a_direction(rng, 1640, mean_cosine)
+    vectors = table(spark, np.vstack([originals, at_cosine(rng, originals, 0.9501)]))
+    vectors = vectors.withColumn("id", F.lpad(F.col("vec_id").cast("string"), 4, "0").cast("binary"))
+    index, _, described = PivotIndex(list_rows=list_rows)._described(vectors)
+    assert not index.exact and index._layout(3280)[0] == (256 if list_rows > 2 else 16_384)
+
+    def shared(first, second, depth):
+        return len(set(first[:depth]) & set(second[:depth]))
+
+    pivots = [row.pivots for row in described.orderBy("id").collect()]
+    pairs = zip(pivots, pivots[len(originals) :])
+    recall = np.mean([shared(*two, index.posted) >= 2 and shared(*two, None) >= index.min_shared for two in pairs])
+    record_property("effort", (index.posted, recall))
+    assert recall >= 0.98
+
+
+def test_lists_stay_even_when_all_vectors_share_a_direction(spark):
+    vectors = directed_vectors(table(spark, sharing_a_direction(np.random.default_rng(14), 8000, 0.7)))
+    index, splits, described = PivotIndex()._described(vectors)
+    sizes = described.select(F.explode(index._lists_of(splits))).groupBy("col").count().toPandas()["count"]
+    assert sizes.mean() <= index.list_rows and sizes.max() <= 3 * index.list_rows
+
+
+def test_a_table_that_is_one_tight_cluster_loses_no_link(spark):
+    found = PivotIndex().group(table(spark, sharing_a_direction(np.random.default_rng(15), 300, 0.98)))
+    assert {(row.n_links, row.component_id) for row in found.collect()} == {(299, 0)}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1.0, 2.0, 0.0]), (None, [1.0, 2.0])]
@@ -60,3 +100,13 @@ def test_empty_table(spark):
 
 def test_job_reports_every_vector(spark, small_dir):
     assert sorted(row.vec_id for row in near_duplicate_embeddings(spark, small_dir).collect()) == list(range(500))
+
+
+def test_job_links_planted_copies(spark, tmp_path):
+    rng = np.random.default_rng(16)
+    originals = unit(rng.standard_normal((100, 64)))
+    vectors = np.vstack([originals, at_cosine(rng, originals[:20], 0.97), at_cosine(rng, originals[20:40], 0.94)])
+    table(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
+    firsts = [row - 100 if 100 <= row < 120 else row for row in range(140)]
+    expected = [(row, int(first < 20), first, first == row) for row, first in enumerate(firsts)]
+    assert sorted(map(tuple, near_duplicate_embeddings(spark, str(tmp_path)).collect())) == expected
