@@ -42,10 +42,10 @@ class Grams:
         self._grams = np.ndarray(offsets[-1], "<u4", padded, strides=(1,))
 
     def buckets(self, bits: int, part: slice = slice(None)) -> Iterator[np.ndarray]:
-        """For each order, the bucket of the n-gram at every position. Bucket 0 takes those that reach the padding."""
+        """For each order, the bucket of the n-gram at every position. Bucket 0 takes those that touch the padding."""
         for order in ORDERS:
             grams = self._grams[part] & np.uint32((1 << 8 * order) - 1)
-            grams *= grams >> 8 * (order - 1) != 0
+            grams *= (grams & 0xFF != 0) & (grams >> 8 * (order - 1) != 0)
             yield (grams * _GOLDEN_32 >> 32 - bits).astype(np.intp)
 
     def log_likelihoods(self, table: np.ndarray) -> np.ndarray:

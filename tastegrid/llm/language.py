@@ -6,7 +6,8 @@ how many languages it really has. Only the text decides a prediction.
 
 Odd rows: a text that is null or has no letter is ``und`` with score 0 and no languages, and so is every
 text if nothing could be learned. Rows with a null text or language teach nothing, and repeated rows
-count as often as they occur. Of equally likely languages the first by code point wins.
+count as often as they occur. Of equally likely languages the first by code point wins. Very long texts
+are read whole. The prediction is one column expression, so no other column is touched, whatever its name.
 """
 
 from __future__ import annotations
@@ -27,11 +28,6 @@ from tastegrid.llm.kernels.mixtures import SEGMENT_BYTES, Grams, infer_mixtures
 from tastegrid.llm.kernels.texts import Texts, slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2048
-
-# The model has at most this many cells, so that with many languages each gets fewer n-gram buckets.
-_MODEL_CELLS = 1 << 23
-_MAX_BUCKET_BITS = 18
 
 _RESULT_TYPE = "struct<lang: string, score: double, languages: array<struct<lang: string, share: double>>>"
 
@@ -42,20 +38,24 @@ class LanguageIdentifier:
 
     A document may have any number of languages, but each after the first must gain ``penalty`` in
     log-likelihood. A language's n-gram distribution is blended with ``smoothing`` parts of the average one.
+    N-grams are hashed to ``2 ** bucket_bits`` buckets however many languages there are. The model is broadcast
+    and takes four bytes per language and bucket; it is an error if that exceeds ``max_model_bytes``.
     """
 
     penalty: float = 6.0
     iterations: int = 10
     smoothing: float = 0.01
+    bucket_bits: int = 18
+    max_model_bytes: int = 256 << 20
 
     def fit(self, docs: DataFrame) -> LanguageModel:
         """Count the n-grams of every ``text`` that has a ``lang``."""
         labelled = docs.where(F.isnotnull("lang") & F.isnotnull("text"))
         labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
-        names = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        bits = min((_MODEL_CELLS // max(len(names), 1)).bit_length() - 1, _MAX_BUCKET_BITS)
+        bits, most = self.bucket_bits, self.max_model_bytes // 4 >> self.bucket_bits
+        names = sorted(row.lang for row in labelled.select("lang").distinct().limit(most + 1).collect())
+        if len(names) > most:
+            raise ValueError(f"lang has more than {most} values; lower bucket_bits or raise max_model_bytes")
         partial_counts = labelled.mapInArrow(partial(_count_grams, names=names, bits=bits), "cell bigint, count bigint")
         cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros((len(names), 1 << bits))

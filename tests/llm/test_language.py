@@ -1,12 +1,16 @@
 """Language identification is right on held-out documents and tells mixed ones apart."""
 
+import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from tastegrid.llm.jobs import document_languages, read_table
+from tastegrid.llm.kernels.mixtures import Grams
+from tastegrid.llm.kernels.texts import Texts
 from tastegrid.llm.language import LanguageIdentifier
-from tests.llm.corpus import SYLLABLES, documents, prose
+from tests.llm.corpus import SYLLABLES, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 SCHEMA = "text string, lang string"
 
@@ -15,6 +19,28 @@ def identify(spark, model, texts):
     return [row[0] for row in documents(spark, texts, 1).select(model.identify(spark)).collect()]
 
 
+def plain_mixture(segments: list[dict[str, float]]) -> tuple[dict[str, float], float]:
+    """The shares and the score of a text, from each segment's log-likelihood by language."""
+
+    def fitted(languages) -> tuple[dict[str, float], float]:
+        shares = dict.fromkeys(languages, 1 / len(languages))
+        for _ in range(11):
+            used, joint = shares, [{lang: shares[lang] * math.exp(logs[lang]) for lang in shares} for logs in segments]
+            shares = {lang: sum(one[lang] / sum(one.values()) for one in joint) / len(joint) for lang in shares}
+        return used, sum(math.log(sum(one.values())) for one in joint)
+
+    everything, _ = fitted(segments[0])
+    ranking = sorted(everything, key=everything.get, reverse=True)
+    shares, best = fitted(ranking[:1])
+    for more, reached in (fitted(ranking[:size]) for size in range(2, len(ranking) + 1)):
+        if reached <= best + 6 + math.log(len(segments)) / 2:
+            break
+        shares, best = more, reached
+    main = max(shares, key=shares.get)
+    rivals = sum(math.exp(fitted([lang])[1] - fitted([main])[1]) for lang in ranking if lang not in shares)
+    return shares, shares[main] / (1 + rivals)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(16)
@@ -34,6 +60,33 @@ def test_proportions_and_the_number_of_languages(spark, model):
         assert (result.lang, result.score) == tuple(result.languages[0])
 
 
+def test_shares_and_scores_equal_a_plain_expectation_maximisation(spark, model):
+    rng = random.Random(20)
+    mixes = [rng.sample(list(SYLLABLES), rng.randint(1, 3)) for _ in range(40)]
+    texts = [" ".join(prose(rng, rng.choice([1, 3, 10, 60]), lang) for lang in mix) for mix in mixes] + ["e", "zz q"]
+    found = identify(spark, model, texts)
+    assert {len(result.languages) for result in found} == {1, 2, 3}
+    for text, result in zip(texts, found):
+        logs = Grams(Texts.of(pa.array([text]))).log_likelihoods(model.table)
+        shares, score = plain_mixture([dict(zip(model.names, segment)) for segment in logs.T.tolist()])
+        assert dict(result.languages) == pytest.approx(shares, abs=2e-4)
+        assert result.score == pytest.approx(score, abs=2e-4)
+
+
+def test_the_resolution_does_not_depend_on_the_number_of_languages(spark, model):
+    many = spark.createDataFrame([("some words", f"l{number}") for number in range(40)], SCHEMA).coalesce(1)
+    assert LanguageIdentifier().fit(many).table.shape == (len(model.table), 40)
+    with pytest.raises(ValueError, match="bucket_bits"):
+        LanguageIdentifier(max_model_bytes=32 << 20).fit(many)
+
+
+def test_other_columns_neither_teach_nor_change(spark):
+    docs = with_clashing_columns(documents(spark, ["the thing", None]))
+    found = docs.withColumn("found", LanguageIdentifier().fit(docs).identify(spark))
+    assert_clashing_columns_kept(found, rows := found.collect())
+    assert [row.found.lang for row in rows] == ["en", "und"]
+
+
 def test_a_document_has_as_many_languages_as_its_text_supports(spark):
     rng = random.Random(19)
     # Made-up languages, each named after its letters.
