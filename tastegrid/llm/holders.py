@@ -1,6 +1,7 @@
 """Comparing each seed that no known passage covers with all its occurrences in earlier documents.
 
-Every run of ``seed_words`` is a seed. One that has a word outside the ``covered`` ranges of its text is a probe.
+Every run of ``seed_words`` is a seed. One that has a word outside the ``covered`` ranges of its text is a probe,
+and so is one near the border of such a range, since a passage that overlaps it may have no seed beyond.
 A match is examined where it begins, that is where the words before two occurrences differ. The seeds that can
 begin one are picked out first, and only those are shuffled with the words around them.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.hashing import block_of, every_block
 from tastegrid.kernels.arrow import flatten, numbers
 from tastegrid.kernels.segments import expand_ranges
-from tastegrid.llm.kernels.alignment import Alignment
+from tastegrid.llm.kernels.alignment import allowed_edits
 from tastegrid.llm.kernels.hashes import below, changes, mix, run_hashes, runs, sliding, stable_order
 from tastegrid.llm.kernels.records import Records
 from tastegrid.llm.kernels.spans import Spans
@@ -33,10 +34,9 @@ PIECE_SEEDS = 1 << 13
 
 _SEEDS = Layout(seed=np.uint32, before=np.uint32, doc_id=np.int64, x=np.int32, probe=bool, common=bool)
 _PLACES_SCHEMA = "doc_id bigint, places array<int>"
-_AROUND_SCHEMA = (
-    "seed bigint, doc_id bigint, text_hash bigint, offset bigint, x bigint, before bigint, probe boolean, words binary"
-)
-_FOUND = ("doc_id", "text_hash", "source_doc_id", *Alignment._fields, "x", "y", "length")
+_AROUND_SCHEMA = "seed bigint, doc_id bigint, x bigint, before bigint, probe boolean, border bigint, words binary"
+_MATCH = ("doc_id", "source_id", "x", "y", "length")
+_FOUND = (*_MATCH, "merit")
 _FOUND_SCHEMA = ", ".join(f"{name} bigint" for name in _FOUND)
 
 _BUCKET_SEEDS = 1 << 15
@@ -47,13 +47,13 @@ _LEAST_WAVE_BYTES = 1 << 28
 def search_all_holders(
     texts: DataFrame, text_bytes: int, n_words: float, around: Surroundings, piece_seeds: int, scratch: Scratch
 ) -> DataFrame:
-    """For each probe at which a match within a passage begins: the match, and a passage around it.
+    """For each probe at which a match within a passage begins, the earliest of those with the most merit.
 
-    The match has ``length`` words from word ``x``, and from word ``y`` of the source. Of a probe's matches it is
-    the longest, and then the earliest. Seeds are taken in waves, each of which shuffles about the size of the texts.
+    It has ``length`` words from word ``x`` of ``doc_id`` and from word ``y`` of ``source_id``. Seeds are taken in
+    waves, each of which shuffles about the size of the texts.
     """
     spark, buckets = texts.sparkSession, bucket_count(texts.sparkSession, n_words)
-    parcels = texts.mapInArrow(partial(_send_seeds, size=around.seed_words, buckets=buckets), _SEEDS.schema)
+    parcels = texts.mapInArrow(partial(_send_seeds, around=around, buckets=buckets), _SEEDS.schema)
     places = scratch.store(exchange(parcels, buckets, _shared_places, _PLACES_SCHEMA))
     n_places = places.agg(F.sum(F.array_size("places"))).first()[0] or 0
     places = places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
@@ -65,7 +65,7 @@ def search_all_holders(
         seeds = scratch.store(seeds, **{"parquet.block.size": str(16 << 20)})
         found.append(scratch.store(_compare_in_tiles(seeds, around, piece_seeds, scratch)))
         scratch.release(seeds)
-    best = F.min_by(F.struct(*_FOUND), F.struct(-F.col("length"), "source_doc_id", "y")).alias("best")
+    best = F.min_by(F.struct(*_MATCH), F.struct(-F.col("merit"), "source_id", "y")).alias("best")
     return union_all(found).groupBy("doc_id", "x").agg(best).select("best.*")
 
 
@@ -84,26 +84,35 @@ def _compare_in_tiles(seeds: DataFrame, around: Surroundings, piece_seeds: int,
     return exchange(dealt, buckets, partial(_compare, around=around), _FOUND_SCHEMA)
 
 
-def _all_seeds(words: Words, covered: pa.Array, size: int) -> Records:
+def _all_seeds(words: Words, covered: pa.Array, around: Surroundings) -> Records:
     """For each word, its hash and the seed that begins there. ``before`` is 0 where any match counts as beginning."""
-    hashes, spans = np.pad(words.hashes(), (0, size - 1)), Spans.of(covered).union()
+    size, spans = around.seed_words, Spans.of(covered).union()
+    hashes, origins = np.pad(words.hashes(), (0, size - 1)), words.offsets[spans.rows]
     uncovered = np.ones(len(hashes), dtype=bool)
-    uncovered[expand_ranges(words.offsets[spans.rows] + spans.starts, spans.ends - spans.starts)] = False
+    uncovered[expand_ranges(origins + spans.starts, spans.ends - spans.starts)] = False
     seeds = Records(seed=mix(run_hashes(hashes, size)), probe=sliding(np.maximum, uncovered, size))
-    seeds.word = np.maximum(hashes[: len(seeds.seed)].astype(np.uint32), LEAST_WORD)
-    seeds.before = np.roll(seeds.word, 1) * (~seeds.probe | np.roll(seeds.probe, 1))
+
+    # The edits of a passage can spoil the seeds next to a border, so as many further ones probe too.
+    depths = np.arange(min(allowed_edits(around.min_words, around.min_identity), around.min_words - size) + 1)
+    seeds.border = np.zeros(len(seeds.seed), dtype=np.int64)
+    seeds.border[(origins + spans.starts)[spans.starts >= size, None] + depths] = -1 - depths
+    has_sequel = spans.ends + size <= words.counts[spans.rows]
+    seeds.border[(origins + spans.ends - size)[has_sequel, None] - depths] = 1 + depths
+    kind = 2 * seeds.probe + np.sign(seeds.border)
+    seeds.probe, seeds.word = kind != 0, np.maximum(hashes[: len(seeds.seed)].astype(np.uint32), LEAST_WORD)
+    seeds.before = np.roll(seeds.word, 1) * (~seeds.probe | (kind == np.roll(kind, 1)))
     seeds.before[words.offsets[:-1][words.counts > 0]] = 0
     return seeds
 
 
-def _send_seeds(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_seeds(batches: Iterator[pa.RecordBatch], around: Surroundings, buckets: int) -> Iterator[pa.RecordBatch]:
     """Deal seeds by their hash. Of one that is common in its slice only the first goes there, to tell the others."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         words = Words.of(Texts.of(part["text"]), NON_SPACE)
-        seeds, rows = _all_seeds(words, part["covered"], size), words.rows()
+        seeds, rows = _all_seeds(words, part["covered"], around), words.rows()
         seeds.doc_id, seeds.x = numbers(part["doc_id"])[rows], np.arange(len(rows)) - words.offsets[rows]
         seeds.x += numbers(part["offset"])[rows]
-        seeds = seeds[words.remaining() >= size]
+        seeds = seeds[words.remaining() >= around.seed_words]
         order = stable_order(seeds.seed.astype(np.uint32))
         starts, counts = runs(seeds.seed[order])
         seeds.common = np.empty(len(order), dtype=bool)
@@ -142,7 +151,7 @@ def _surround(
     """A row for each of the ``places`` whose seed is in this wave, with the hashes of the words around it."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         words, (places, counts) = Words.of(Texts.of(part["text"]), NON_SPACE), flatten(part["places"])
-        seeds, rows = _all_seeds(words, part["covered"], around.seed_words), np.repeat(np.arange(len(part)), counts)
+        seeds, rows = _all_seeds(words, part["covered"], around), np.repeat(np.arange(len(part)), counts)
         spaced = np.zeros(len(seeds.word) + around.reach * len(part) + around.width, dtype=np.uint32)
         spaced[np.arange(len(seeds.word)) + around.reach * (words.rows() + 1)] = seeds.word
         windows = np.lib.stride_tricks.sliding_window_view(spaced, around.width)
@@ -155,10 +164,11 @@ def _surround(
             yield pa.record_batch(
                 {
                     "seed": seeds.seed[some.word].view(np.int64),
-                    **{name: part[name].take(some.row) for name in ("doc_id", "text_hash", "offset")},
+                    "doc_id": part["doc_id"].take(some.row),
                     "x": some.x,
                     "before": seeds.before[some.word].astype(np.int64),
                     "probe": seeds.probe[some.word],
+                    "border": seeds.border[some.word],
                     "words": Texts(data, np.arange(len(some.x) + 1) * 4 * around.width).to_arrow(),
                 }
             )
@@ -178,9 +188,6 @@ def _compare(tiles: pa.Table, around: Surroundings) -> pa.Table:
 
     results = [np.zeros((len(_FOUND), 0), dtype=np.int64)]
     for found in around.sources(seeds):
-        x, y = seeds.x[found.own], seeds.x[found.theirs]
-        holders = seeds.doc_id[found.own], seeds.text_hash[found.own], seeds.doc_id[found.theirs]
-        dx, dy = x - seeds.offset[found.own], y - seeds.offset[found.theirs]
-        place = dx + found.start, dx + found.end, dy + found.source_start, dy + found.source_end
-        results.append(np.array([*holders, *place, found.edits, x, y, found.run]))
+        sides = np.array([found.own, found.theirs])
+        results.append(np.vstack([seeds.doc_id[sides], seeds.x[sides], found.run, found.merit]))
     return pa.table(dict(zip(_FOUND, np.concatenate(results, axis=1))))

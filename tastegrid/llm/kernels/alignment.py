@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 from tastegrid.llm.kernels.chains import Anchor
 
-# A gap that takes more edits than this ends a passage.
-_MAX_GAP_EDITS = 20
-
-# An extension is given up once it is this many edits behind its best.
-_PATIENCE = 4
-
 
 class Alignment(NamedTuple):
     """Words ``start`` to ``end`` of a document, which ``edits`` changes turn into those of its source."""
@@ -25,10 +21,22 @@ class Alignment(NamedTuple):
     edits: int
 
     @property
-    def identity(self) -> float:
-        """1 less the edits per word of the longer side."""
-        longer = max(self.end - self.start, self.source_end - self.source_start)
-        return (longer - self.edits) / longer
+    def longer(self) -> int:
+        """The words of the longer side."""
+        return max(self.end - self.start, self.source_end - self.source_start)
+
+
+class Extension(NamedTuple):
+    """So many more ``words`` and ``source_words``, of which the last are equal, at so many ``edits``."""
+
+    words: int
+    source_words: int
+    edits: int
+
+
+def allowed_edits(words: int, min_identity: float) -> int:
+    """The most edits in a passage whose longer side has so many words."""
+    return math.floor(round(words * (1 - min_identity), 9))
 
 
 def align(
@@ -36,65 +44,102 @@ def align(
 ) -> Iterator[Alignment]:
     """The passages along a chain that are long and similar enough.
 
-    Gaps are aligned exactly and both ends are extended by up to ``reach`` words. A chain that falls short
-    of ``min_identity`` is split at its worst gap, so that a bad part cannot hide a good one.
+    Gaps of any size are aligned exactly, and both ends are extended by up to ``reach`` words: as far as gives the
+    most equal words less edits, among the extensions that make a passage. A chain that makes none is split at its
+    worst gap, so that a bad part cannot hide a good one.
     """
-    gaps = [
-        edit_distance(words[x + length : after.x], source[y + length : after.y], _MAX_GAP_EDITS)
-        for (x, y, length), after in pairwise(anchors)
-    ]
-    edit_cost, pending = round(1 / max(1 - min_identity, 1e-9), 9), [(0, len(anchors) - 1)]
+    gaps = [edit_distance(words[x + n : after.x], source[y + n : after.y]) for (x, y, n), after in pairwise(anchors)]
+
+    def extended(core: Alignment) -> Iterator[Alignment]:
+        spare = allowed_edits(core.longer + 2 * reach, min_identity) - core.edits
+        texts = (words, core.start, core.end), (source, core.source_start, core.source_end)
+        before = [text[max(start - reach, 0) : start][::-1] for text, start, _ in texts]
+        after = [text[end : end + reach] for text, _, end in texts]
+        for back, on in product(*(extensions(*sides, spare, only_gains=is_passage(core)) for sides in (before, after))):
+            own = core.start - back.words, core.end + on.words
+            theirs = core.source_start - back.source_words, core.source_end + on.source_words
+            yield Alignment(*own, *theirs, back.edits + core.edits + on.edits)
+
+    def is_passage(found: Alignment) -> bool:
+        return found.end - found.start >= min_words and found.edits <= allowed_edits(found.longer, min_identity)
+
+    pending = [(0, len(anchors) - 1)]
     while pending:
         first, last = pending.pop()
-        worst = max(range(first, last), key=gaps.__getitem__, default=None)
-        if worst is None or gaps[worst] <= _MAX_GAP_EDITS:
-            x, y, _ = anchors[first]
-            back = extend(words[max(x - reach, 0) : x][::-1], source[max(y - reach, 0) : y][::-1], edit_cost)
-            end, source_end = anchors[last].x + anchors[last].length, anchors[last].y + anchors[last].length
-            on = extend(words[end : end + reach], source[source_end : source_end + reach], edit_cost)
-            edits = back[2] + sum(gaps[first:last]) + on[2]
-            found = Alignment(x - back[0], end + on[0], y - back[1], source_end + on[1], edits)
-            if found.identity >= min_identity:
-                if found.end - found.start >= min_words:
-                    yield found
-                continue
-        if worst is not None:
+        (x, y, _), (last_x, last_y, length) = anchors[first], anchors[last]
+        core = Alignment(x, last_x + length, y, last_y + length, sum(gaps[first:last]))
+        passages = filter(is_passage, extended(core))
+        if best := max(passages, key=lambda found: (found.longer - 2 * found.edits, found.longer), default=None):
+            yield best
+        elif first < last:
+            worst = max(range(first, last), key=gaps.__getitem__)
             pending += [(worst + 1, last), (first, worst)]
 
 
-def edit_distance(left: Sequence[int], right: Sequence[int], limit: int) -> int:
+def edit_distance(left: Sequence[int], right: Sequence[int], limit: float = math.inf) -> int:
     """The fewest insertions, deletions and substitutions between two sequences, or ``limit`` + 1 if that is less."""
-    for edits, front in enumerate(islice(_wavefronts(left, right), limit + 1)):
-        if front.get(len(left) - len(right)) == len(left):
-            return edits
-    return limit + 1
-
-
-def extend(left: Sequence[int], right: Sequence[int], edit_cost: float) -> tuple[int, int, int]:
-    """The beginnings of two sequences that align best, as their lengths and edits. An edit costs so many words."""
-    best_score, best = 0.0, (0, 0, 0)
-    for edits, front in enumerate(_wavefronts(left, right)):
-        diagonal = max(front, key=lambda diagonal: (front[diagonal] - min(diagonal, 0), -abs(diagonal)))
-        score = front[diagonal] - min(diagonal, 0) - edit_cost * edits
-        if score >= best_score:
-            best_score, best = score, (front[diagonal], front[diagonal] - diagonal, edits)
-        elif score < best_score - _PATIENCE * edit_cost or best_score >= min(len(left), len(right)):
+    *_, (rises, falls) = _distance_rows(left, _places_of(right), len(right))
+    return min(len(left) + rises.bit_count() - falls.bit_count(), limit + 1)
+
+
+def extensions(left: Sequence[int], right: Sequence[int], max_edits: int, only_gains: bool) -> list[Extension]:
+    """For each number of edits, the alignments of two beginnings that get furthest in either sequence.
+
+    With ``only_gains``, those that must have more edits than equal words may be left out.
+    """
+    places = _places_of(right)
+    left, furthest = left[: _horizon(left, places, max_edits, only_gains)], defaultdict(list)
+    for length, (rises, falls) in enumerate(_distance_rows(left, places, len(right))):
+        # Only the last word of a run of equal ones can end the furthest alignment.
+        going_on = places.get(left[length], 0) >> 1 if length < len(left) else 0
+        ends = places.get(left[length - 1], 0) & ~going_on & _band(length, max_edits) if length else 0
+        while ends:
+            within, ends = ends ^ (ends - 1), ends & (ends - 1)
+            edits = length + (rises & within).bit_count() - (falls & within).bit_count()
+            if edits <= max_edits:
+                furthest[edits].append(Extension(length, within.bit_length(), edits))
+    by_source = (max(alike, key=lambda found: found.source_words) for alike in furthest.values())
+    return sorted({Extension(0, 0, 0), *map(max, furthest.values()), *by_source})
+
+
+def _horizon(left: Sequence[int], places: dict[int, int], max_edits: int, only_gains: bool) -> int:
+    """How many words are worth aligning. One that the other side lacks is an edit in any alignment.
+
+    Equal words outnumber edits by no more than equal pairs of neighbours outnumber edited pairs.
+    """
+    horizon, lacking, lead, expected = 0, 0, 0, 1
+    for length, word in enumerate(left, 1):
+        found = places.get(word, 0)
+        lacking, lead = lacking + (not found), lead + bool(found & expected) - (not found and not expected)
+        if lacking > max_edits:
             break
-    return best
-
-
-def _wavefronts(left: Sequence[int], right: Sequence[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2, ... edits, how far into ``left`` an alignment gets on each diagonal (Ukkonen, 1985)."""
-    front, n_left, n_right = {0: 0}, len(left), len(right)
-    while front:
-        for diagonal, place in front.items():
-            while place < n_left and place - diagonal < n_right and left[place] == right[place - diagonal]:
-                place += 1
-            front[diagonal] = place
-        yield front
-        edited: dict[int, int] = {}
-        for diagonal, place in front.items():
-            for target, reached in ((diagonal, place + 1), (diagonal + 1, place + 1), (diagonal - 1, place)):
-                if edited.get(target, -1) < reached <= n_left and reached - target <= n_right:
-                    edited[target] = reached
-        front = edited
+        horizon, expected = length if found and (lead >= 0 or not only_gains) else horizon, found << 1
+    return horizon
+
+
+def _places_of(words: Sequence[int]) -> dict[int, int]:
+    """For each word, a bit for every place that has it."""
+    places = {}
+    for place, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << place
+    return places
+
+
+def _band(length: int, width: int) -> int:
+    return (1 << length + width) - (1 << max(length - 1 - width, 0))
+
+
+def _distance_rows(left: Sequence[int], places: dict[int, int], width: int) -> Iterator[tuple[int, int]]:
+    """The rows of the edit table, from the empty beginning of ``left`` on, as bits where they rise and fall by 1.
+
+    This is the bit-parallel recurrence of Myers (1999).
+    """
+    everywhere = (1 << width) - 1
+    rises, falls = everywhere, 0
+    yield rises, falls
+    for word in left:
+        equal = places.get(word, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        up, down = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
+        rises, falls = (down | ~(level | up)) & everywhere, level & up & everywhere
+        yield rises, falls

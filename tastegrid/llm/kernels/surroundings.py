@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,6 +10,7 @@ from itertools import pairwise
 import numpy as np
 
 from tastegrid.kernels.segments import expand_ranges
+from tastegrid.llm.kernels.alignment import allowed_edits
 from tastegrid.llm.kernels.hashes import changes, runs
 from tastegrid.llm.kernels.records import Records
 
@@ -48,44 +48,72 @@ class Surroundings:
 
     @property
     def _worst_cases(self) -> list[tuple[int, int]]:
-        return [(length, _allowed_edits(length, self.min_identity)) for length in range(self.min_words, self.reach + 1)]
+        return [(length, allowed_edits(length, self.min_identity)) for length in range(self.min_words, self.reach + 1)]
 
     def sources(self, seeds: Records) -> Iterator[Records]:
-        """Passages through the seeds that are a ``probe``, from an earlier ``holder`` in the same ``group``.
+        """Matches within a passage for the seeds that are a ``probe``, with an earlier ``holder`` of their ``group``.
 
-        ``seeds`` are ordered by group, ``doc_id`` and place, and have their ``words`` and the one ``before``.
-        Among a probe's passages is the one whose ``run`` of equal words from the seed on is longest, earliest first.
+        ``seeds`` are ordered by group, ``doc_id`` and place, and have their ``words`` and the one ``before``. Among a
+        probe's matches is the earliest of those with the most ``merit``: the longest ``run`` of equal words from the
+        seed on. A probe within covered text has uncovered words from ``border`` places on, or back if that is
+        negative, and its merit is how far a source's equal words outnumber the edits there.
         """
-        for own, theirs in _gathered(self._promising(seeds)):
-            run = np.concatenate([self._run(seeds.words, own[part], theirs[part]) for part in _parts(len(own))])
-            pairs, tries = Records(own=own, theirs=theirs, run=run)[np.lexsort((theirs, -run, own))], 1
+        for own, theirs in _gathered(self._candidates(seeds)):
+            pairs = Records.concatenate([self._ranked(seeds, own[part], theirs[part]) for part in _parts(len(own))])
+            pairs, tries = pairs[np.lexsort((pairs.theirs, -pairs.merit, pairs.own))], 1
             while len(pairs.own):
                 starts, counts = runs(pairs.own)
                 due = np.arange(len(pairs.own)) - np.repeat(starts, counts) < tries
-                tried = pairs[due]
-                found = Records.concatenate([self._verify(seeds.words, tried[part]) for part in _parts(due.sum())])
+                found = pairs[due]
+                for test in (self._is_promising, self._is_in_passage):
+                    verdicts = [test(seeds.words, found[part]) for part in _parts(len(found.own))]
+                    found = found[np.concatenate([due[:0], *verdicts])]
                 yield found[changes(found.own)]
                 pairs, tries = pairs[~due & ~np.isin(pairs.own, found.own)], 4 * tries
 
-    def _promising(self, seeds: Records) -> Iterator[np.ndarray]:
-        """The candidates that would lie in a passage if every word that the source has nearby were unedited."""
-        hashes, band = seeds.words.astype(np.uint16), _allowed_edits(self.reach, self.min_identity)
-        earned = np.arange(self.reach + 1, dtype=np.float32)[:, None] * (1 - self.min_identity)
-        for batch in _gathered(self._candidates(seeds)):
-            for pairs in (batch[:, part] for part in _parts(batch.shape[1])):
-                own, theirs = (np.ascontiguousarray(hashes[side].T) for side in pairs)
-                theirs, absent = np.pad(theirs, ((band, band), (0, 0))), np.ones(own.shape, dtype=bool)
-                for shift in range(2 * band + 1):
-                    absent &= own != theirs[shift : shift + self.width]
-                edits = np.zeros((self.reach + 1, 2, pairs.shape[1]), dtype=np.min_scalar_type(self.reach))
-                edits[1:, 0], edits[1:, 1] = absent[self.reach - 1 :: -1], absent[self.reach + self.seed_words :]
-                spare = earned[:, None] - _running(np.add, edits)
-                yield pairs[:, self._totals(spare[:, 0], spare[:, 1]).max(axis=0) > -_ROUNDING]
+    def _ranked(self, seeds: Records, own: np.ndarray, theirs: np.ndarray) -> Records:
+        """The pairs whose seeds are truly equal and whose merit is at least that of a seed."""
+        ahead = seeds.words[own, self.reach :]
+        equal = (ahead == seeds.words[theirs, self.reach :]) & (ahead != 0)
+        run = np.where(equal.all(axis=1), equal.shape[1], equal.argmin(axis=1))
+        pairs, border = Records(own=own, theirs=theirs, run=run, merit=run.copy()), seeds.border[own]
+
+        edits, border = self._certain_edits(seeds.words, pairs[border != 0]), border[border != 0]
+        outwards = np.where(border > 0, edits[:, 1], edits[:, 0]).astype(np.int64)
+        lead, is_uncovered = (places := np.arange(len(edits))[:, None]) - 2 * outwards, places >= abs(border)
+        at_border = lead[abs(border) - 1, np.arange(len(border))]
+        pairs.merit[seeds.border[own] != 0] = ((lead - at_border) * is_uncovered).max(axis=0)
+        return pairs[np.minimum(pairs.run, pairs.merit) >= self.seed_words]
+
+    def _certain_edits(self, words: np.ndarray, pairs: Records) -> np.ndarray:
+        """By distance from the seed, side and pair: how many words the source does not have anywhere near."""
+        band = allowed_edits(self.reach, self.min_identity)
+        own, theirs = (np.ascontiguousarray(words[side].T, np.uint16) for side in (pairs.own, pairs.theirs))
+        theirs, absent = np.pad(theirs, ((band, band), (0, 0))), np.ones(own.shape, dtype=bool)
+        for shift in range(2 * band + 1):
+            absent &= own != theirs[shift : shift + self.width]
+        absent |= words[pairs.own].T == 0
+        edits = np.zeros((self.reach + 1, 2, len(pairs.own)), dtype=np.min_scalar_type(self.reach))
+        edits[1:, 0], edits[1:, 1] = absent[self.reach - 1 :: -1], absent[self.reach + self.seed_words :]
+        return _running(np.add, edits)
+
+    def _is_promising(self, words: np.ndarray, pairs: Records) -> np.ndarray:
+        """Whether pairs would lie in a passage if they had no edits but the certain ones."""
+        earned = np.arange(self.reach + 1, dtype=np.float32)[:, None, None] * (1 - self.min_identity)
+        spare = earned - self._certain_edits(words, pairs)
+        return self._has_edits_to_spare(spare[:, 0], spare[:, 1])
 
     def _candidates(self, seeds: Records) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs that begin a match and share as many word pairs as the edits of a passage must leave."""
-        needed = min(length - 1 - 2 * edits for length, edits in self._worst_cases)
+        """The pairs that begin a match and share as many word pairs as the edits of a passage must leave.
+
+        Beyond a border, where only uncovered word pairs count, it takes as many as the least merit.
+        """
+        in_passage = min(length - 1 - 2 * edits for length, edits in self._worst_cases)
+        needed = np.where(seeds.border, self.seed_words, in_passage)
         grams = np.concatenate([_word_pairs(seeds.words[part]) for part in _parts(len(seeds.words))])
+        sought, border = grams.copy(), seeds.border[seeds.border != 0, None]
+        offsets = np.arange(self.width - 1) - self.reach
+        sought[seeds.border != 0] *= np.where(border > 0, offsets + 2 - self.seed_words >= border, offsets <= border)
         table = np.zeros((1 << 16, _PROBES_AT_ONCE), dtype=np.min_scalar_type(self.width))
 
         def begins(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +121,9 @@ class Surroundings:
             kept = fresh & (seeds.doc_id[theirs] < seeds.doc_id[own])
             return own[kept], theirs[kept]
 
-        def entered(probes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-            for part in _parts(len(probes), _PROBES_AT_ONCE):
-                cells = grams[probes[part]], np.arange(len(probes[part]))[:, None]
+        def entered(listed: np.ndarray, word_pairs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+            for part in _parts(len(listed), _PROBES_AT_ONCE):
+                cells = word_pairs[listed[part]], np.arange(len(listed[part]))[:, None]
                 table[cells] = cells[0] != 0
                 yield part, cells[1]
                 table[cells] = 0
@@ -105,8 +133,8 @@ class Surroundings:
         firsts = np.repeat(starts, counts)[few]
         own, theirs = np.repeat(few, few - firsts), expand_ranges(firsts, few - firsts)
         own, theirs = begins(own[seeds.holder[theirs]], theirs[seeds.holder[theirs]])
-        for part, columns in entered(own):
-            similar = table[grams[theirs[part]], columns].sum(axis=1) >= needed
+        for part, columns in entered(own, sought):
+            similar = table[grams[theirs[part]], columns].sum(axis=1) >= needed[own[part]]
             yield own[part][similar], theirs[part][similar]
 
         for start, count in zip(starts[counts > _SMALL_GROUP], counts[counts > _SMALL_GROUP]):
@@ -119,24 +147,20 @@ class Surroundings:
                 probes = probes[probes > holders.min(initial=start + count)]
                 swapped = len(holders) < len(probes)
                 listed, scanned = (holders, probes) if swapped else (probes, holders)
-                for part, columns in entered(listed):
+                listed_grams, scanned_grams = (grams, sought) if swapped else (sought, grams)
+                for part, columns in entered(listed, listed_grams):
                     others = scanned[scanned > listed[part][0] if swapped else scanned < listed[part][-1]]
                     for some in (others[block] for block in _parts(len(others), _HOLDERS_AT_ONCE)):
                         shared = np.zeros((len(some), len(columns)), dtype=table.dtype)
-                        for places in np.array_split(grams[some].T, shared.size // 8192 + 1):
+                        for places in np.array_split(scanned_grams[some].T, shared.size // 8192 + 1):
                             shared += table[places, : len(columns)].sum(axis=0, dtype=table.dtype)
-                        one, other = np.nonzero(shared >= needed)
+                        one, other = np.nonzero(shared >= (needed[some, None] if swapped else needed[listed[part]]))
                         pair = some[one], listed[part][other]
                         yield begins(*(pair if swapped else pair[::-1]))
 
-    def _run(self, words: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        ahead = words[own, self.reach :]
-        equal = (ahead == words[theirs, self.reach :]) & (ahead != 0)
-        return np.where(equal.all(axis=1), equal.shape[1], equal.argmin(axis=1))
-
-    def _verify(self, words: np.ndarray, pairs: Records) -> Records:
-        """The pairs that lie in a passage, with the ends of one, counted from the seed, and its ``edits``."""
-        rate, band = 1 - self.min_identity, _allowed_edits(self.reach, self.min_identity)
+    def _is_in_passage(self, words: np.ndarray, pairs: Records) -> np.ndarray:
+        """Whether a passage runs through each pair's seeds, by a banded edit table on either side."""
+        rate, band = 1 - self.min_identity, allowed_edits(self.reach, self.min_identity)
         own, theirs = words[pairs.own].T, np.maximum(words[pairs.theirs], LEAST_WORD - 1).T
         outwards = slice(self.reach - 1, None, -1), slice(self.reach + self.seed_words, None)
         sides = [_edits_to_equal_words(own[side], theirs[side], band) for side in outwards]
@@ -145,46 +169,16 @@ class Surroundings:
             lengths = np.arange(len(edits), dtype=np.float32)[:, None, None]
             return np.where(edits > band, -np.inf, rate * (lengths + surplus) - edits)
 
-        # A source is longer than its passage by no more than the edits.
-        fewest = [side.min(axis=1, keepdims=True) for side in sides]
-        possible = self._totals(*(spare(edits, edits)[:, 0] for edits in fewest)).max(axis=0) > -_ROUNDING
-        pairs, sides = pairs[possible], [side[:, :, possible] for side in sides]
-        each, found = np.arange(possible.sum()), np.full((5, possible.sum()), -1)
         # Identity goes by the longer side, so the source's length is tried as well as the passage's.
-        for surplus in (np.arange(-band, band + 1, dtype=np.float32)[:, None], 0):
-            spares = [spare(side, surplus) for side in sides]
-            holds, back, on = self._best_ends(*(side.max(axis=1) for side in spares))
-            left, right = (side[length, :, each].argmax(axis=1) for side, length in zip(spares, (back, on)))
-            edits = sides[0][back, left, each].astype(np.int64) + sides[1][on, right, each]
-            end = self.seed_words + on
-            found[:, holds] = np.array([-back, end, band - left - back, end + right - band, edits])[:, holds]
-        pairs.start, pairs.end, pairs.source_start, pairs.source_end, pairs.edits = found
-        return pairs[(pairs.edits >= 0) & (pairs.run >= self.seed_words)]
-
-    def _best_ends(self, back: np.ndarray, on: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """From the edits to spare at each length of either side: whether there is a passage, and the best lengths.
-
-        The best passage has the most equal words less edits, so it takes in edited ends but no unrelated text.
-        """
-        holds, rate = self._totals(back, on).max(axis=0) > -_ROUNDING, 1 - self.min_identity
-        lengths = np.add.outer(np.arange(len(back)), np.arange(len(on))) + self.seed_words
-        credit = np.where(lengths >= self.min_words, lengths * (0.5 - rate + _ROUNDING), -np.inf)
-        best = np.zeros(len(holds), dtype=np.int64)
-        for pair in np.flatnonzero(holds):
-            totals = np.add.outer(back[:, pair], on[:, pair]) + rate * self.seed_words
-            best[pair] = np.where(totals > -_ROUNDING, totals + credit, -np.inf).argmax()
-        return holds, *np.divmod(best, len(on))
-
-    def _totals(self, back: np.ndarray, on: np.ndarray) -> np.ndarray:
-        """For each number of words before the seed, the most edits that a stretch of ``min_words`` has to spare."""
+        surpluses = np.arange(-band, band + 1, dtype=np.float32)[:, None], 0
+        spares = [[spare(side, surplus).max(axis=1) for side in sides] for surplus in surpluses]
+        return self._has_edits_to_spare(*spares[0]) | self._has_edits_to_spare(*spares[1])
+
+    def _has_edits_to_spare(self, back: np.ndarray, on: np.ndarray) -> np.ndarray:
+        """From the edits to spare at each length of either side, whether a stretch of ``min_words`` has enough."""
         shortest = np.clip(self.min_words - self.seed_words - np.arange(len(back)), 0, len(on))
         best_on = _running(np.maximum, np.pad(on, ((0, 1), (0, 0)), constant_values=-np.inf)[::-1])[::-1]
-        return back + best_on[shortest] + (1 - self.min_identity) * self.seed_words
-
-
-def _allowed_edits(words: int, min_identity: float) -> int:
-    """The most edits in a passage whose longer side has so many words."""
-    return math.floor(round(words * (1 - min_identity), 9))
+        return (back + best_on[shortest]).max(axis=0) + (1 - self.min_identity) * self.seed_words > -_ROUNDING
 
 
 def _edits_to_equal_words(own: np.ndarray, theirs: np.ndarray, band: int) -> np.ndarray:

@@ -13,18 +13,24 @@ of ``min_words`` that overhangs an end of a match, in either of its documents, b
 That settles verbatim repeats and most edited ones. For the words that it leaves uncovered, every run of a few
 words is compared with all its earlier occurrences (see ``holders``), and those matches are chained in turn.
 The runs are so short that ``min_identity`` leaves one intact in any passage, and a single match is enough.
+Every passage comes out of the chaining and its alignment, whose only limits are those two settings. A passage's
+ends take in no stretch with more edits than equal words, unless it would be too short without.
 
 Words lie between ASCII white space, with A-Z in lower case.
 
-Odd rows: null text has no words, and a row without ``doc_id`` takes no part. Of rows that share an id each
-distinct text is searched, and places count within that text. Repeats within one id stay.
+Odd rows: null and empty texts have no words, very long ones are searched whole, and a row without ``doc_id``
+takes no part. Of rows that share an id each distinct text is searched, and places count within that text.
+Repeats within one id stay, and of equally good sources the earliest is named. An empty table has no passages.
+``remove`` keeps all other columns, whatever their names.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -122,14 +128,14 @@ class PassageSearch:
     def _texts(self, docs: DataFrame) -> DataFrame:
         """Each distinct text of an id, and the ``offset`` from which its words are numbered in seeds and pages.
 
-        The texts of one id lie so far apart that neither a chain nor the pages around it reach into the next.
+        The texts of one id lie at least a page apart, so no match or page has words of two.
         """
         single, shared = split_by_shared_id(docs.select("doc_id", "text"))
         texts = identified_texts(single).withColumn("offset", F.lit(0).cast("long"))
         if shared is None:
             return texts
         shared = materialize_as_table(identified_texts(shared))
-        room = (F.ceil(word_count("text") / _PAGE_WORDS) + self._reach // _PAGE_WORDS + 1) * _PAGE_WORDS
+        room = (F.ceil(word_count("text") / _PAGE_WORDS) + 1) * _PAGE_WORDS
         end = F.sum("room").over(Window.partitionBy("doc_id").orderBy("text_hash"))
         too_many = F.raise_error(F.lit("The texts of one doc_id have too many words to number"))
         offset = F.when(end <= _MAX_PLACE, end - F.col("room")).otherwise(too_many).alias("offset")
@@ -141,19 +147,17 @@ class PassageSearch:
 
     def _completed(self, known: DataFrame, texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
         """The ``known`` passages, and those that a search among all occurrences adds to them."""
-        around = Surroundings(self.min_words, self.min_identity, self._reach)
+        around = self._around
         covered = known.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
         marked = texts.join(covered.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
         found = search_all_holders(marked, size, size / _BYTES_PER_WORD, around, self.piece_seeds, scratch)
         found = scratch.store(found)
 
         buckets = bucket_count(texts.sparkSession, found.count() + known.count())
-        anchors = found.withColumnRenamed("source_doc_id", "source_id").select(*_MATCHES.types)
-        parcels = anchors.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
+        parcels = found.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
         link = partial(self._chain_documents, seed_words=around.seed_words, min_span=around.seed_words)
         chained = self._aligned(exchange(parcels, buckets, link, _CHAINS_SCHEMA), texts, scratch)
-        ranked = enumerate([known, chained.union(found.select(*_PASSAGE_NUMBERS))])
-        offers = union_all(passages.withColumn("rank", F.lit(rank)) for rank, passages in ranked)
+        offers = union_all(passages.withColumn("rank", F.lit(rank)) for rank, passages in enumerate([known, chained]))
         return exchange(offers.withColumn("bucket", block_of(buckets, "doc_id")), buckets, _additions, _PASSAGES_SCHEMA)
 
     def _chains(self, texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
@@ -206,7 +210,9 @@ class PassageSearch:
         anchors = without_redundant(merge_on_diagonals(matches[matches.doc_id != matches.source_id]), self.min_words)
         overlap, bounds, packed = seed_words - 1, [], []
         for doc_id, source_id, group in anchor_groups(anchors, min_span, overlap):
-            for links in chain(group, self.gap_cost, max_gap=self.min_words):
+            # No passage can afford more edits than it earns with the words of all anchors and around them.
+            equal = sum(anchor.length + overlap + self.min_words for anchor in group)
+            for links in chain(group, self.gap_cost, max_gap=math.ceil(equal / self.min_identity) - equal):
                 first, last = links[0], links[-1]
                 if last.x + last.length + overlap - first.x >= min_span:
                     bounds.append((doc_id, source_id, first.x, first.y, last.x + last.length, last.y + last.length))
@@ -219,14 +225,24 @@ class PassageSearch:
         return self.min_words - self.seed_window + 1
 
     @property
-    def _reach(self) -> int:
-        return 2 * self.min_words
+    def _around(self) -> Surroundings:
+        """Wide enough for the longest passage with no shorter one in it: two runs of ``min_words`` - 1 and a gap."""
+        return Surroundings(self.min_words, self.min_identity, int(2 * (self.min_words - 1) / self.min_identity))
+
+    def _reach(self, span: int | Column) -> int | Column:
+        """How far beyond a chain over ``span`` words a passage can go before it has another seed.
+
+        Until then it has an edit for every seed's length, and so uses up the edits that the chain has to spare.
+        """
+        earned, around = 1 - self.min_identity, self._around
+        return around.reach + span * math.ceil(round(earned / (1 / around.seed_words - earned), 9))
 
     def _with_words(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
         """Give each chain the pages of words around it. Pages keep a much-quoted source from being copied whole."""
 
         def pages_around(holder: str, start: str, end: str) -> Column:
-            first, last = F.greatest(F.col(start) - self._reach, F.lit(0)), F.col(end) + self._reach
+            reach = self._reach(F.col("x_end") - F.col("x"))
+            first, last = F.greatest(F.col(start) - reach, F.lit(0)), F.col(end) + reach
             numbered = F.sequence(F.floor(first / _PAGE_WORDS), F.floor(last / _PAGE_WORDS))
             return F.transform(numbered, lambda page: F.struct(F.col(holder).alias("holder"), page.alias("page")))
 
@@ -246,14 +262,21 @@ class PassageSearch:
     def _align_chain(
         self, doc_id: int, source_doc_id: int, anchors: bytes, pages: list[dict], **_: int
     ) -> Iterator[tuple]:
-        own, theirs = ([page for page in pages if page["holder"] == holder] for holder in (doc_id, source_doc_id))
-        words, source = (memoryview(b"".join(page["words"] for page in side)).cast("I") for side in (own, theirs))
-        dx, dy = own[0]["page"] * _PAGE_WORDS, theirs[0]["page"] * _PAGE_WORDS
-        links = [Anchor(*row) for row in (np.frombuffer(anchors, np.int32).reshape(-1, 3) - (dx, dy, 0)).tolist()]
-        dx, dy = dx - own[0]["offset"], dy - theirs[0]["offset"]
-        for found in align(links, words, source, self.min_words, self.min_identity, self._reach):
-            place = found.start + dx, found.end + dx, found.source_start + dy, found.source_end + dy
-            yield doc_id, own[0]["text_hash"], source_doc_id, *place, found.edits
+        sides = [[page for page in pages if page["holder"] == holder] for holder in (doc_id, source_doc_id)]
+        offsets = [{page["page"]: page["offset"] for page in side} for side in sides]
+
+        def texts_of(link: list[int]) -> list[int]:
+            return [by_page[place // _PAGE_WORDS] for by_page, place in zip(offsets, link)]
+
+        for texts, links in groupby(np.frombuffer(anchors, np.int32).reshape(-1, 3).tolist(), texts_of):
+            own, theirs = ([page for page in side if page["offset"] == offset] for side, offset in zip(sides, texts))
+            words, source = (memoryview(b"".join(page["words"] for page in side)).cast("I") for side in (own, theirs))
+            dx, dy = own[0]["page"] * _PAGE_WORDS, theirs[0]["page"] * _PAGE_WORDS
+            links = [Anchor(x - dx, y - dy, length) for x, y, length in links]
+            reach, dx, dy = self._reach(links[-1].x + links[-1].length - links[0].x), dx - texts[0], dy - texts[1]
+            for found in align(links, words, source, self.min_words, self.min_identity, reach):
+                place = found.start + dx, found.end + dx, found.source_start + dy, found.source_end + dy
+                yield doc_id, own[0]["text_hash"], source_doc_id, *place, found.edits
 
 
 def _longest_per_end(passages: DataFrame) -> DataFrame:

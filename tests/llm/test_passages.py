@@ -1,13 +1,15 @@
 """Chaining and alignment find verbatim and edited passages, and leave other text alone."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastegrid.llm.jobs import read_table, repeated_passages
-from tastegrid.llm.kernels.alignment import edit_distance
+from tastegrid.llm.kernels.alignment import edit_distance, extensions
 from tastegrid.llm.kernels.chains import Anchor, chain
 from tastegrid.llm.passages import PassageSearch
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns, words
@@ -22,11 +24,30 @@ def plain_distance(left, right):
     return row[-1]
 
 
+def plain_covered(own: list[str], source: list[str]) -> set[int]:
+    """The words of ``own`` in any stretch of 50 that aligns with one of ``source`` at 0.8, between equal words."""
+    equal, covered = np.equal.outer(np.array(own), np.array(source)), set()
+    for start, source_start in np.argwhere(equal):
+        lengths = np.arange(len(source) - source_start + 1)
+        row = lengths
+        for length, matches in enumerate(equal[start:, source_start:], 1):
+            diagonal = row[:-1] + ~matches
+            row = np.append(length, np.minimum(diagonal, row[1:] + 1))
+            row = np.minimum.accumulate(row - lengths) + lengths
+            if length >= 50 and (matches & (5 * diagonal <= np.maximum(length, lengths[1:]))).any():
+                covered.update(range(start, start + length))
+    return covered
+
+
+def covered_words(rows, doc_id: int) -> set[int]:
+    return {place for row in rows if row.doc_id == doc_id for place in range(row.start, row.end)}
+
+
 def assert_covers_verbatim_repeats(texts, rows, size):
     first = {}
     for doc_id, text in sorted(texts.items()):
         tokens = (text or "").encode().lower().split()
-        covered = {place for row in rows if row.doc_id == doc_id for place in range(row.start, row.end)}
+        covered = covered_words(rows, doc_id)
         for start in range(len(tokens) - size + 1):
             if first.setdefault(hash(tuple(tokens[start : start + size])), doc_id) < doc_id:
                 assert covered.issuperset(range(start, start + size)), (doc_id, start)
@@ -38,6 +59,21 @@ def test_edit_distance(left, right, limit):
     assert edit_distance(left, right, limit) == min(plain_distance(left, right), limit + 1)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5), max_size=10), st.lists(st.integers(0, 3), max_size=10), st.integers(0, 8))
+def test_extensions_reach_as_far_as_the_plain_table(left, right, max_edits):
+    ends = [(i + 1, j + 1) for i, one in enumerate(left) for j, other in enumerate(right) if one == other]
+    plain = {(i, j, edits) for i, j in [(0, 0), *ends] if (edits := plain_distance(left[:i], right[:j])) <= max_edits}
+    found = extensions(left, right, max_edits, only_gains=False)
+    assert plain.issuperset(found)
+    assert all(any(one.words >= words and one.edits <= edits for one in found) for words, _, edits in plain)
+
+    def best_gain(options):
+        return max((max(lengths) - 2 * edits, max(lengths)) for *lengths, edits in options)
+
+    assert best_gain(extensions(left, right, max_edits, only_gains=True)) == best_gain(plain)
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.builds(Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=25))
 def test_best_chain_equals_the_quadratic_recurrence(anchors):
@@ -173,10 +209,45 @@ def test_passages_are_found_however_a_fifth_of_their_words_is_edited(spark):
         assert row.end - row.start >= 50 and row.identity >= 0.8
         assert row.edits >= plain_distance(own[row.start : row.end], source[row.source_start : row.source_end])
     for doc_id, size in expected.items():
-        covered = {place for row in rows if row.doc_id == doc_id for place in range(row.start, row.end)}
+        covered = covered_words(rows, doc_id)
         assert covered <= set(range(9, 9 + size)) and len(covered) >= max(size - 10, 50)
 
 
+def test_covered_words_equal_a_brute_force_search_despite_long_gaps_and_overlaps(spark):
+    rng, numbers, families = random.Random(18), itertools.count(), []
+
+    def fresh(count: int) -> list[str]:
+        return [f"w{next(numbers)}" for _ in range(count)]
+
+    def replaced(text: list[str], places) -> list[str]:
+        return [fresh(1)[0] if place in places else word for place, word in enumerate(text)]
+
+    # Made-up copies: two halves around a replaced, deleted or inserted block, which may be one word too long.
+    for half, gap in [(49, 20), (49, 21), (45, 22), (45, 23), (49, 24), (130, 60)]:
+        source = fresh(2 * half + gap)
+        for middle in (fresh(gap), [], source[half : half + gap] + fresh(gap)):
+            families.append([source, source[:half] + middle + source[half + gap :]])
+    # The first 40 words of a passage end another one, and no seed is left in the rest. Either source may be first.
+    for step, order in itertools.product((1, -1), repeat=2):
+        passage, lead = fresh(61), fresh(30)
+        copy = lead + replaced(passage, range(40, 61, 3))
+        families.append([text[::step] for text in [*[lead + passage[:40], passage][::order], copy]])
+    # The halves occur earlier on their own; a long match pays for a long tail without seeds; edits at random.
+    source, long = fresh(119), fresh(500)
+    families.append([source[:49], source[70:], source, replaced(source, range(49, 70))])
+    families.append([long, replaced(long, range(200, 500, 4))])
+    families += [[text, replaced(text, rng.sample(range(9, 61), 14))] for text in map(fresh, [70] * 6)]
+
+    texts, expected = [], []
+    for number, family in enumerate(families):
+        family = [[f"{word}-{number}" for word in fresh(7) + text + fresh(7)] for text in family]
+        for place, text in enumerate(family):
+            texts.append(" ".join(text))
+            expected.append(set().union(*[plain_covered(text, earlier) for earlier in family[:place]]))
+    rows = PassageSearch().find(documents(spark, texts)).collect()
+    assert [covered_words(rows, doc_id) for doc_id in range(len(texts))] == expected
+
+
 def test_removal_keeps_the_first_occurrence_and_other_columns(spark):
     passage = prose(random.Random(10), 70, "de")
     texts = [passage, f"Start {passage} end", passage, None]
