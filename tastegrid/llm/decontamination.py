@@ -8,6 +8,8 @@ Words are runs of letters, digits and non-ASCII characters, with A-Z in lower ca
 
 Odd rows: null text has no words. Every input row is judged on its own text, whatever its id. Items
 that share an id count as one item; the windows of an item without id hit words but name no item.
+Very long texts and items are scanned whole, and an empty one has no window. An empty benchmark hits nothing,
+and no documents give no rows. ``decontaminate`` keeps all other columns, whatever their names.
 """
 
 from __future__ import annotations

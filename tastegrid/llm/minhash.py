@@ -11,7 +11,9 @@ Words lie between ASCII white space, with A-Z in lower case. Sets hold 64-bit ha
 
 Odd rows: a text that is null or has no words links with nothing, and so does a row without ``doc_id``,
 whose component is null. ``group`` names components by id, so rows that share one are linked through any of its
-texts. ``deduplicate`` judges each of those texts on its own.
+texts. ``deduplicate`` judges each of those texts on its own and keeps one of several equal rows. Very long
+texts are shingled whole, and a similarity equal to the threshold links. An empty table gives no rows, and
+``deduplicate`` keeps all other columns, whatever their names.
 """
 
 from __future__ import annotations

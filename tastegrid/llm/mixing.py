@@ -7,7 +7,9 @@ words miss its target by less than its longest document. The line is cut into ra
 task, and all chance comes from hashes, so reruns and retried tasks agree.
 
 Odd rows: a null source is a source of its own. A document without words is never taken. Rows equal in
-id, source and size are drawn together, each getting the same number of copies.
+id, source and size are drawn together, each getting the same number of copies. A very long text is counted
+and taken whole, so its source may miss the target by that much. An empty table gives an empty mix. ``apply``
+keeps all other columns, except that it replaces one named ``copy_number``.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ the most similar are averaged with weights that rise with the cosine. Only the t
 Odd rows: null, empty and blank texts have no neighbours; they get the share of good labels among such
 examples, smoothed towards the overall share. Labels other than 0 and 1 are ignored, repeated labels are
 averaged, and examples tied with the last neighbour all vote. Without any example every score is 0.5.
+Very long texts are scored whole, repeated rows get the same score, and no documents give no rows. The score is
+one column expression, so no other column is touched, whatever its name.
 """
 
 from __future__ import annotations

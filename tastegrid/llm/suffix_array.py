@@ -11,6 +11,8 @@ a block sends each distinct pair once, so no passage is common enough to overloa
 
 Odd rows: null text is empty. Rows with the same ``doc_id`` never remove anything from each other. A row
 without ``doc_id`` is neither earlier nor later than any other, so it loses nothing and removes nothing.
+Very long texts are searched whole, and an empty table gives no rows. ``remove_repeats`` keeps all other
+columns, whatever their names.
 """
 
 from __future__ import annotations

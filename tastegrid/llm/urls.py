@@ -7,7 +7,9 @@ counts support. A logistic curve fitted to held-out addresses turns the differen
 
 Odd rows: a URL that is null or has no ``://`` has an empty host and path, and is judged by the models.
 An address counts once in training however often it occurs. If rules fit no URL, everything is allowed;
-if those that fit all agree, the rest gets their verdict too.
+if those that fit all agree, the rest gets their verdict too. Of equally long rules the first wins. Very long
+URLs are scored whole, and an empty table gives no rows. Input columns named ``host``, ``path``, ``rule``,
+``allow_probability`` or ``verdict`` are replaced, and all others stay.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 Odd rows: null ``html`` is the empty payload. A null ``url`` or ``page_id`` is left out of the headers and read
 back as null, and control characters in a URL are percent-encoded. Repeated rows become records of their
-own. A page without id holds a payload only if no page with an id has it.
+own. A page without id holds a payload only if no page with an id has it. Very long pages are written whole,
+and an empty table is read back empty. Other columns are not archived, so their names cannot clash.
 """
 
 from __future__ import annotations

@@ -89,3 +89,8 @@ def test_components_of_a_graph_larger_than_a_block(spark):
 def test_job_on_the_sample_tables(spark, medium_dir):
     texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
     assert sorted(map(tuple, near_duplicate_documents(spark, medium_dir).collect())) == expected_rows(texts, 2)
+
+
+def test_the_job_on_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert near_duplicate_documents(spark, str(tmp_path)).collect() == []

@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
+from tastegrid.functions.hashing import unit_hash
 from tastegrid.llm.jobs import read_table, source_mix
 from tastegrid.llm.mixing import Mix
 from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_kept, prose, with_clashing_columns
@@ -75,3 +77,15 @@ def test_job_on_the_sample_tables(spark, medium_dir):
     assert len(rows) == 1000
     assert all(row.size == len(row.text.encode().split()) and row.taken == row.size * row.copies for row in rows)
     assert_meets_targets(rows)
+
+
+def test_copies_are_the_whole_numbers_that_a_plain_running_sum_crosses(spark, docs):
+    mix, long = Mix((5, 2, 1)), [(9001, "word " * 300_000, None, "b", None)]
+    plan = mix.plan(docs.where("doc_id < 9000").union(spark.createDataFrame(long, DOCUMENTS)))
+    draws = {"ticket": unit_hash(mix.seed, "doc_id"), "offset": unit_hash(mix.seed, "source")}
+    rows, totals = plan.withColumns(draws).orderBy("size", "ticket").collect(), {}
+    for row in rows:
+        before = totals.get(row.source, Fraction(row.offset))
+        totals[row.source] = before + Fraction(row.target) / max(row.source_size, 1)
+        assert row.copies == (int(totals[row.source]) - int(before) if row.size else 0)
+    assert rows[-1].size == 300_000

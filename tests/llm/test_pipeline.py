@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline does its work on what the one before it kept."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -47,3 +49,19 @@ def test_odd_rows_and_empty_tables_pass_every_stage(spark, small_dir, tmp_path,
     assert bool(rows) != is_empty
     assert len({(row.doc_id, row.copy_number) for row in rows}) == len(rows)
     assert_clashing_columns_kept(docs, rows)
+
+
+def test_a_very_long_text_is_read_to_its_end_by_every_stage(spark, small_dir):
+    item = read_table(spark, small_dir, "benchmark").first().text
+    labels = read_table(spark, small_dir, "labels").where("quality = 1 AND toxic = 0")
+    good = read_table(spark, small_dir, "documents").join(labels, "doc_id").orderBy("doc_id").collect()
+    long = " ".join(random.Random(1).choices([word for row in good for word in row.text.split()], k=150_000))
+    docs = documents(spark, [long, f"{long} {item}"])
+    results = {name: stage(spark, docs, small_dir).sort("doc_id").collect() for name, stage in corpus_pipeline.STAGES}
+    assert {name: [len(row.text) for row in rows] for name, rows in results.items()} == {
+        "quality_classifier": [len(long), len(long) + 1 + len(item)],
+        "minhash_near_dedup": [len(long)],
+        "suffix_array_dedup": [len(long), 1 + len(item)],
+        "benchmark_decontamination": [len(long)],
+        "source_mixing": [len(long), len(long) + 1 + len(item)],
+    }

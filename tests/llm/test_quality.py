@@ -9,7 +9,7 @@ import pytest
 from tastegrid.llm.jobs import fit_quality_model, quality_scores, read_table
 from tastegrid.llm.kernels.terms import term_vectors
 from tastegrid.llm.kernels.texts import Texts
-from tastegrid.llm.quality import QualityClassifier, latent_vectors
+from tastegrid.llm.quality import QualityClassifier, QualityModel, latent_vectors
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
@@ -65,3 +65,11 @@ def test_without_examples_everything_scores_a_half(spark):
     model = QualityClassifier().fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert [row[0] for row in documents(spark, ["any text", None]).select(model.score(spark)).collect()] == [0.5, 0.5]
     assert model.keep_good(documents(spark, [])).collect() == []
+
+
+def test_examples_that_tie_with_the_last_neighbour_all_vote():
+    texts = Texts.of(pa.array(["some words"]))
+    projection = np.outer(term_vectors(texts)[0], [1.0, 0.0])
+    examples, labels = np.array([[1, 0], [0.8, 0.6], [0.8, -0.6], [0.6, 0.8]]), np.array([0.0, 1.0, 1.0, 1.0])
+    model = QualityModel(projection, examples, labels, blank_score=0.5, neighbours=2, sharpness=0.0)
+    assert model.score_texts(texts) == pytest.approx([2 / 3])

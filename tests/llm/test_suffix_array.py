@@ -71,3 +71,8 @@ def test_job_on_the_sample_tables(spark, medium_dir):
     pairs = sorted(map(tuple, read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()))
     expected = [(*head, len(spans), hashlib.sha256(kept).hexdigest()) for *head, spans, kept in expected_rows(pairs)]
     assert sorted(map(tuple, repeated_bytes(spark, medium_dir).collect())) == expected
+
+
+def test_the_job_on_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert repeated_bytes(spark, str(tmp_path)).collect() == []

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tastegrid.llm.jobs import URL_RULES, url_verdicts
-from tastegrid.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, fit_logistic, judge_urls
+from tastegrid.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, fit_logistic, host_and_path, judge_urls, longest_rule
 from tests.llm.corpus import prose
 
 # All URLs here are made up.
@@ -93,3 +93,10 @@ def test_job_on_the_sample_tables(spark, medium_dir):
     ruled = [row for row in rows if row.rule]
     assert len(rows) == 250 and {row.verdict for row in rows if not row.rule} == {ALLOW, BLOCK}
     assert sum((row.allow_probability >= 0.5) == (row.verdict == ALLOW) for row in ruled) >= 0.85 * len(ruled)
+
+
+def test_the_first_of_two_equally_long_rules_wins_and_outputs_replace_their_namesakes(spark):
+    rules = [UrlRule(BLOCK, "a.com"), UrlRule(ALLOW, "com", "/x/")]
+    pages = spark.createDataFrame([("http://a.com/x/", "old", "old")], "url string, host string, verdict string")
+    assert pages.select(longest_rule(*host_and_path("url"), rules[::-1])["verdict"]).first()[0] == ALLOW
+    assert judge_urls(pages, rules).select("host", "rule", "verdict").first() == ("a.com", "a.com/", BLOCK)
