@@ -1,8 +1,9 @@
 """From raw documents to a training mix: filter by quality, deduplicate, decontaminate and reweight.
 
 Every stage takes the session, the documents that the stage before it kept and the folder of the input
-tables. All but the last return the columns they were given; the last adds ``copy_number``. What a stage
-does with null, empty and repeated rows is stated by the operator it calls.
+tables. All but the last return the columns they were given; the last adds ``copy_number``. Every stage
+reads texts whole, however long, passes an empty table on empty, and keeps extra columns under any name but that
+one. Nulls in other columns than ``doc_id``, ``text`` and ``source`` are carried along.
 """
 
 from __future__ import annotations
@@ -17,27 +18,42 @@ from tastegrid.sources.workspace import Workspace
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, fitted to the labelled ones in ``sf_dir``, rejects."""
+    """Drop the documents that the classifier, fitted to the labelled ones in ``sf_dir``, rejects.
+
+    Null and empty texts share one score, learned from such examples. Repeated rows stay or go together.
+    """
     return fit_quality_model(spark, sf_dir).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Of repeated rows one stays. Rows without words or without an id are nobody's copy, and stay.
+    """
     return NearDuplicates(shingle_words=5, threshold=0.8).deduplicate(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the 50-byte strings that an earlier document has, and drop the documents that this empties."""
+    """Cut out the 50-byte strings that an earlier document has, and drop the documents that this empties.
+
+    Rows that share an id cut nothing from each other. Null and empty texts, and rows without an id, stay.
+    """
     return remove_repeats(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of a benchmark item."""
+    """Drop the documents that hold a window of a benchmark item.
+
+    Null and empty texts hold none and stay. Each row is judged by its text alone, whatever its id.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), remove="documents")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that each source has its weight's share of the words."""
+    """Repeat and leave out documents so that each source has its weight's share of the words.
+
+    Null is a source of its own, texts without words are left out, and repeated rows are drawn together.
+    """
     return SOURCE_MIX.apply(docs)
 
 
