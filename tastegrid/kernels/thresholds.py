@@ -179,28 +179,36 @@ class Shortlists:
 
     def __init__(self, depth: np.ndarray, bar: np.ndarray):
         self.depth, self.bar = depth, bar
-        self._lines = [(np.empty(0, dtype=np.intp),) * 2 + (np.empty(0),) * 2]
+        self._lines, self._offers = [np.empty(0, kind) for kind in (np.intp, np.int64, float, float)], []
 
     def offer(self, number: np.ndarray, other: np.ndarray, score: np.ndarray, detail: np.ndarray) -> None:
         """Consider some lines. No list may be offered the same row twice."""
         cost = ranking_costs(score, other)
         if len(good := np.flatnonzero(cost < self.bar.take(number))):
-            self._lines.append(tuple(part.take(good) for part in (number, cost, score, detail)))
+            self._offers.append([part.take(good) for part in (number, cost, score, detail)])
 
     def tighten(self) -> None:
         """Drop the lines that have been pushed off their lists, and raise the bars."""
-        if len(self._lines) > 1:
-            number, cost, *_ = lines = [np.concatenate(parts) for parts in zip(*self._lines)]
-            order, counts = grouping_order(number, len(self.bar)), np.bincount(number, minlength=len(self.bar))
-            lists, lengths, picks = cheapest_per_segment(cost.take(order), counts, self.depth)
-            picks, is_full = order.take(picks), lengths == self.depth[lists]
-            self.bar[lists[is_full]] = cost[picks[np.cumsum(lengths)[is_full] - 1]]
-            self._lines = [tuple(part.take(picks) for part in lines)]
+        if not self._offers:
+            return
+        is_contested = np.zeros(len(self.bar), dtype=bool)
+        for number, *_ in self._offers:
+            is_contested[number] = True
+        contested = is_contested.take(self._lines[0])
+        self._offers.append([part.compress(contested) for part in self._lines])
+        number, cost, *_ = lines = [np.concatenate(parts) for parts in zip(*self._offers)]
+
+        order, counts = grouping_order(number, len(self.bar)), np.bincount(number, minlength=len(self.bar))
+        lists, lengths, picks = cheapest_per_segment(cost.take(order), counts, self.depth)
+        picks, is_full = order.take(picks), lengths == self.depth[lists]
+        self.bar[lists[is_full]] = cost[picks[np.cumsum(lengths)[is_full] - 1]]
+        self._lines = [np.append(old.compress(~contested), new.take(picks)) for old, new in zip(self._lines, lines)]
+        self._offers = []
 
     def final(self) -> tuple[np.ndarray, ...]:
         """The lists that have lines, their lengths, and each line's row, score and detail, best first."""
         self.tighten()
-        number, cost, score, detail = self._lines[0]
+        number, cost, score, detail = self._lines
         starts = np.flatnonzero(np.diff(number, prepend=-1))
         return number[starts], np.diff(starts, append=len(number)), cost & 0xFFFFFFFF, score, detail
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.axes import MOVIES, PAIR
+from tastegrid.axes import MOVIES
 from tastegrid.functions.hashing import block_of
 from tastegrid.kernels.lookups import closest_rated
 from tastegrid.operators.joins import MAX_TASKS, look_up
@@ -34,7 +34,8 @@ BLOCK_ROWS = 4_000_000
 PIECE_LOOKUPS = 200_000_000
 _LOOKUPS_PER_RATING = 40
 
-_SCHEMA = "movie_id bigint, other_movie_id bigint, similarity double, support bigint, block bigint, bucket bigint"
+_RATING = ("movie_id", "rating")
+_SCHEMA = "movie_id bigint, other_movie_id bigint, similarity double, support bigint, bucket bigint"
 _LISTS = "user_id bigint, movie_id bigint, lines array<struct<cost bigint, other bigint, score double, value double>>"
 
 
@@ -69,7 +70,7 @@ class CosineTable:
 
     def rows(self) -> DataFrame:
         """The ``similarity`` and ``support`` of every two movies with a common rater, and their ``shelf``."""
-        return self.spark.read.schema(f"{_SCHEMA}, shelf int").parquet(self.location.path).drop("block", "bucket")
+        return self.spark.read.schema(f"{_SCHEMA}, shelf int").parquet(self.location.path).drop("bucket")
 
     def rows_of(self, movies: DataFrame) -> DataFrame:
         """The rows of some movies, from their shelves alone. One number for each of those is collected."""
@@ -80,15 +81,16 @@ class CosineTable:
     def closest_rated(
         self, pairs: DataFrame, history: DataFrame, limit: int, piece_lookups: int = PIECE_LOOKUPS
     ) -> DataFrame:
-        """For each distinct pair whose ids are in ``history``, the user's ``limit`` other movies most like its own.
+        """For each distinct pair whose user is in ``history``, that user's ``limit`` other movies most like its own.
 
         Its ``lines`` have their ``other`` id, ``score`` and rating ``value``, best first. A block gets one request
         per user. If those are too much for a task, as with a movie that everyone rated, they are cut into pieces:
         the first still goes to the block, and each further one gets a copy of it.
         """
-        requests = self._requests(restrict_to(pairs.select(*PAIR), history, MOVIES), history)
-        lookups = F.size("rated").cast("double") * (F.size("targets") + _LOOKUPS_PER_RATING)
-        loads = requests.groupBy("block").agg(F.ceil(F.sum(lookups) / piece_lookups).cast("int").alias("pieces"))
+        requests = self._requests(pairs, F.collect_set("movie_id"), history, F.collect_list(F.struct(*_RATING)))
+        sizes = self._requests(pairs, F.count("*"), history, F.count("*"))
+        lookups = F.col("rated").cast("double") * (F.col("targets") + _LOOKUPS_PER_RATING)
+        loads = sizes.groupBy("block").agg(F.ceil(F.sum(lookups) / piece_lookups).cast("int").alias("pieces"))
         crowded = loads.where("pieces > 1").toArrow()
 
         buckets = Buckets.for_blocks(self.spark, self.shelves * self.bands)
@@ -100,18 +102,17 @@ class CosineTable:
         tasks, crowded = min(sum(crowded["pieces"].to_pylist()), MAX_TASKS), self.spark.createDataFrame(crowded)
         piece = block_of(F.coalesce("pieces", F.lit(1)), "user_id")
         requests = look_up(requests, crowded, "block", at_most=tasks).withColumn("piece", piece)
-        copies = look_up(cosines, crowded, "block", "inner", at_most=tasks)
+        copies = look_up(_placed(cosines, self.shelves, self.bands), crowded, "block", "inner", at_most=tasks)
         copies = copies.withColumn("piece", F.explode(F.sequence(F.lit(1), F.col("pieces") - 1)))
         further = [side.repartition(tasks, "block", "piece") for side in (requests.where("piece > 0"), copies)]
         in_place = rank(["bucket"], buckets.deal(requests.where("piece = 0"), F.col("block")), cosines)
         return merge_lists(in_place.union(rank(["block", "piece"], *further)), self.bands, limit)
 
-    def _requests(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
-        """A user's ``targets`` on a shelf with what they have ``rated`` in a band. Neither outgrows a block."""
-        targets = pairs.groupBy("user_id", block_of(self.shelves, "movie_id").alias("shelf"))
-        rated = history.groupBy("user_id", block_of(self.bands, F.lit("band"), "movie_id").alias("band"))
-        rated = rated.agg(F.collect_list(F.struct("movie_id", "rating")).alias("rated"))
-        requests = targets.agg(F.collect_set("movie_id").alias("targets")).join(rated, "user_id")
+    def _requests(self, pairs: DataFrame, targets: Column, history: DataFrame, rated: Column) -> DataFrame:
+        """Aggregates of a user's ``targets`` on a shelf and of what they ``rated`` in a band, which bound them."""
+        asked = pairs.groupBy("user_id", block_of(self.shelves, "movie_id").alias("shelf"))
+        known = history.groupBy("user_id", _band(self.bands, "movie_id").alias("band"))
+        requests = asked.agg(targets.alias("targets")).join(known.agg(rated.alias("rated")), "user_id")
         return requests.select("user_id", "targets", "rated", _block(self.bands).alias("block"))
 
 
@@ -125,17 +126,25 @@ def _store(workspace: Workspace, name: str, recipe: str, cells: DataFrame, block
     )
     bands = block_count(movies, block_rows / 4)
     shelves = block_count(min(products, movies**2) / bands, block_rows, at_least=parallelism(spark) / bands)
-    place = {"shelf": block_of(shelves, "movie_id"), "band": block_of(bands, F.lit("band"), "other_movie_id")}
     buckets = Buckets.for_blocks(spark, shelves * bands)
-    dealt = buckets.deal(cosines.withColumns(place).withColumn("block", _block(bands)).drop("band"), F.col("block"))
+    dealt = buckets.deal(_placed(cosines, shelves, bands), F.col("block")).drop("band", "block")
 
     def write(path: str) -> None:
         buckets.write(dealt.write.partitionBy("shelf").sortBy("movie_id"), Location(spark, path).qualified())
 
-    schema = dealt.drop("shelf", "block", "bucket").schema.jsonValue()
+    schema = cosines.schema.jsonValue()
     workspace.commit(name, write, format="parquet", schema=schema, recipe=recipe, shelves=shelves, bands=bands)
 
 
+def _placed(cosines: DataFrame, shelves: int, bands: int) -> DataFrame:
+    place = {"shelf": block_of(shelves, "movie_id"), "band": _band(bands, "other_movie_id")}
+    return cosines.withColumns(place).withColumn("block", _block(bands))
+
+
+def _band(bands: int, movie: str) -> Column:
+    return block_of(bands, F.lit("band"), movie)
+
+
 def _block(bands: int) -> Column:
     return F.col("shelf").cast("long") * bands + F.col("band")
 
