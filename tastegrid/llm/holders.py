@@ -1,9 +1,12 @@
-"""Comparing each seed that no known passage covers with all its occurrences in earlier documents.
+"""Searching all earlier holders of the seeds that no known passage covers.
 
-Every run of ``seed_words`` is a seed. One that has a word outside the ``covered`` ranges of its text is a probe,
-and so is one near the border of such a range, since a passage that overlaps it may have no seed beyond.
-A match is examined where it begins, that is where the words before two occurrences differ. The seeds that can
-begin one are picked out first, and only those are shuffled with the words around them.
+All holders of a seed have an anchor to its first occurrence. Those places are divided into cells, and an anchor
+pays one *visit* to each cell that it touches, so the holders of a common line meet once and not once per seed.
+Visits are chosen from ids and places alone: a seed counts only among as many shared seeds as a passage leaves
+intact. Only those that meet a probe are then given their words.
+
+A seed with an uncovered word is a probe, and so is one just inside the border of a passage, since another passage
+that overlaps it may have no seed beyond.
 """
 
 from __future__ import annotations
@@ -17,177 +20,176 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import block_of, every_block
-from tastegrid.kernels.arrow import flatten, numbers
+from tastegrid.kernels.arrow import flatten, numbers, pack_rows, unpack_rows
 from tastegrid.kernels.segments import expand_ranges
-from tastegrid.llm.kernels.alignment import allowed_edits
-from tastegrid.llm.kernels.hashes import below, changes, mix, run_hashes, runs, sliding, stable_order
+from tastegrid.llm.kernels.chains import merge_on_diagonals
+from tastegrid.llm.kernels.hashes import changes, mix, runs
 from tastegrid.llm.kernels.records import Records
 from tastegrid.llm.kernels.spans import Spans
-from tastegrid.llm.kernels.surroundings import LEAST_WORD, Surroundings
+from tastegrid.llm.kernels.surroundings import CELL_SEEDS, LEAST_WORD, MAX_SLACK, CellSearch, Surroundings
 from tastegrid.llm.kernels.texts import NON_SPACE, Texts, Words, slices
-from tastegrid.llm.parcels import Layout, bucket_count, exchange
-from tastegrid.operators.joins import look_up, union_all
+from tastegrid.llm.parcels import bucket_count, exchange
+from tastegrid.llm.seeds import ANCHOR
+from tastegrid.operators.joins import MAX_TASKS, look_up, union_all
 from tastegrid.session import Scratch, block_count
 
-# The occurrences of a common seed are dealt to pieces of this size, and a tile is two pieces.
-PIECE_SEEDS = 1 << 13
+# The visits to a crowded cell are dealt to pieces of this size, and a tile is two pieces.
+PIECE_SEEDS = 1 << 14
 
-_SEEDS = Layout(seed=np.uint32, before=np.uint32, doc_id=np.int64, x=np.int32, probe=bool, common=bool)
-_PLACES_SCHEMA = "doc_id bigint, places array<int>"
-_AROUND_SCHEMA = "seed bigint, doc_id bigint, x bigint, before bigint, probe boolean, border bigint, words binary"
-_MATCH = ("doc_id", "source_id", "x", "y", "length")
-_FOUND = (*_MATCH, "merit")
+# Column 0 of a visit's words is word ``origin`` of its document, and its anchor has the columns ``low`` to ``high``.
+# ``holds`` and ``probes`` have a bit for each seed of the cell. Covered probes have the column of their ``border``,
+# negative for the beginning of a passage. Where one word is repeated, a seed stands for ``slack`` more that follow it.
+_VISIT = ("cell", "doc_id", "origin", "low", "high", "holds", "probes", "border", "slack")
+_VISITS_SCHEMA = ", ".join(f"{name} bigint" for name in _VISIT)
+_FOUND = (*ANCHOR, "source_origin", "seed")
 _FOUND_SCHEMA = ", ".join(f"{name} bigint" for name in _FOUND)
+_COVERED = ("doc_id", "start", "end", "has_prelude", "has_sequel")
 
-_BUCKET_SEEDS = 1 << 15
-_COMMON_IN_SLICE = 256
+# Cells with few visits share a call, which gets this many on average.
+_CALL_VISITS = 1 << 12
 _LEAST_WAVE_BYTES = 1 << 28
 
 
-def search_all_holders(
-    texts: DataFrame, text_bytes: int, n_words: float, around: Surroundings, piece_seeds: int, scratch: Scratch
-) -> DataFrame:
-    """For each probe at which a match within a passage begins, the earliest of those with the most merit.
-
-    It has ``length`` words from word ``x`` of ``doc_id`` and from word ``y`` of ``source_id``. Seeds are taken in
-    waves, each of which shuffles about the size of the texts.
-    """
-    spark, buckets = texts.sparkSession, bucket_count(texts.sparkSession, n_words)
-    parcels = texts.mapInArrow(partial(_send_seeds, around=around, buckets=buckets), _SEEDS.schema)
-    places = scratch.store(exchange(parcels, buckets, _shared_places, _PLACES_SCHEMA))
-    n_places = places.agg(F.sum(F.array_size("places"))).first()[0] or 0
-    places = places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-    marked = texts.join(places.hint("shuffle_hash"), "doc_id")
-
-    found, waves = [], block_count(4 * around.width * n_places, max(text_bytes, _LEAST_WAVE_BYTES))
-    for wave in range(waves):
-        seeds = marked.mapInArrow(partial(_surround, around=around, wave=wave, waves=waves), _AROUND_SCHEMA)
-        seeds = scratch.store(seeds, **{"parquet.block.size": str(16 << 20)})
-        found.append(scratch.store(_compare_in_tiles(seeds, around, piece_seeds, scratch)))
-        scratch.release(seeds)
-    best = F.min_by(F.struct(*_MATCH), F.struct(-F.col("merit"), "source_id", "y")).alias("best")
-    return union_all(found).groupBy("doc_id", "x").agg(best).select("best.*")
-
-
-def _compare_in_tiles(seeds: DataFrame, around: Surroundings, piece_seeds: int, scratch: Scratch) -> DataFrame:
-    """Bring every two occurrences of a seed together. Unlike groups of documents, many tiles share one call."""
-    sizes = seeds.groupBy("seed").count().where(F.col("count") > piece_seeds)
-    sizes = scratch.store(sizes.withColumn("pieces", F.ceil(F.col("count") / piece_seeds)))
-    n_common, copies = sizes.agg(F.count("*"), F.sum(F.col("count") * (F.col("pieces") - 1))).first()
-    buckets = bucket_count(seeds.sparkSession, seeds.count() + (copies or 0), _BUCKET_SEEDS)
-    pieces = F.coalesce("pieces", F.lit(1))
-    dealt = look_up(seeds, sizes, "seed", at_most=n_common).select(
-        *seeds.columns, block_of(pieces, "doc_id", "x").alias("piece"), every_block(pieces).alias("partner")
+class HolderSearch:
+    """A search among the ``anchors`` of all seeds of some ``texts``. Its results last as long as ``scratch``."""
+
+    def __init__(self, texts: DataFrame, anchors: DataFrame, around: Surroundings, buckets: int, scratch: Scratch):
+        self._texts, self._around, self._buckets, self._scratch = texts, around, buckets, scratch
+        firsts = anchors.where("doc_id != source_id").groupBy("source_id", "y").agg(F.max("length").alias("length"))
+        self._anchors = anchors.select(*ANCHOR).union(firsts.select("source_id", "source_id", "y", "y", "length"))
+
+    def visits(self, passages: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """The visits of all documents or ``only`` some, with the probes that the known ``passages`` leave."""
+        start, end, size = F.col("start"), F.col("end"), self._around.seed_words
+        covered = passages.select(
+            "doc_id", start + F.col("offset"), end + F.col("offset"), start >= size, end + size <= F.col("n_words")
+        )
+        rows = self._anchors.unionByName(covered.toDF(*_COVERED), allowMissingColumns=True)
+        rows = rows if only is None else rows.join(only.select("doc_id"), "doc_id", "left_semi")
+        rows = rows.withColumn("bucket", block_of(self._buckets, "doc_id"))
+        return self._scratch.store(exchange(rows, self._buckets, partial(_visits, around=self._around), _VISITS_SCHEMA))
+
+    def matches(self, visits: DataFrame, text_bytes: int, piece_seeds: int) -> DataFrame:
+        """For each probe, an anchor to the earliest holder with which it lies in a passage.
+
+        Cells are taken in waves, each of which shuffles about twice the size of the texts.
+        """
+        sought = visits.where("probes != 0").groupBy("cell").agg(F.bit_or("probes"), F.max("doc_id"))
+        met = look_up(visits, sought.toDF("cell", "sought", "last"), "cell", "inner")
+        met = self._scratch.store(met.where("(holds & sought) != 0 AND doc_id <= last").select(*_VISIT))
+        sizes = met.groupBy("cell").agg(F.count("*").alias("size"), (F.min("doc_id") < F.max("doc_id")).alias("shared"))
+        sizes = self._scratch.store(sizes.where("shared").drop("shared"))
+        pieces = F.ceil(F.col("size") / piece_seeds)
+        n_cells, copies = sizes.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size") * pieces))).first()
+        met = look_up(met, sizes, "cell", "inner", n_cells)
+
+        waves = block_count(4 * self._around.width * copies, max(2 * text_bytes, _LEAST_WAVE_BYTES))
+        tasks = min(bucket_count(visits.sparkSession, copies / waves, 4 * _CALL_VISITS), MAX_TASKS)
+        in_waves = (met.where(block_of(waves, "cell") == wave) for wave in range(waves))
+        found = union_all(self._scratch.store(self._compare(some, piece_seeds, tasks)) for some in in_waves)
+        earliest = F.min_by(F.struct(*ANCHOR), F.struct("source_id", "source_origin")).alias("earliest")
+        return found.groupBy("doc_id", "seed").agg(earliest).select("earliest.*")
+
+    def _compare(self, visits: DataFrame, piece_seeds: int, tasks: int) -> DataFrame:
+        """Fetch the visits' words and bring every two of a cell together in one call."""
+        wanted = visits.groupBy("doc_id").agg(F.collect_list(F.struct(*_VISIT, "size")).alias("visits"))
+        marked = self._texts.drop("text_hash").join(wanted.hint("shuffle_hash"), "doc_id")
+        schema = f"{_VISITS_SCHEMA}, size bigint, words binary"
+        rows = marked.mapInArrow(partial(_surround, width=self._around.width), schema)
+
+        pieces = F.ceil(F.col("size") / piece_seeds)
+        rows = rows.withColumn("piece", block_of(pieces, "doc_id", "origin")).withColumn("partner", every_block(pieces))
+        tile = F.xxhash64("cell", F.least("piece", "partner"), F.greatest("piece", "partner"))
+        is_crowded = F.col("size") > min(piece_seeds, _CALL_VISITS // 2)
+        rows = rows.withColumn("call", F.when(is_crowded, tile).otherwise(F.pmod(tile, F.lit(4 * tasks))))
+        around, calls = self._around, rows.repartition(tasks, "call").groupBy("call")
+        return calls.applyInArrow(lambda call: _search(call, around), _FOUND_SCHEMA)
+
+
+def _visits(rows: pa.Table, around: Surroundings) -> pa.Table:
+    """The visits of some documents, from their anchors and covered ranges."""
+    docs = np.unique(numbers(rows["doc_id"]))
+    anchors = Records.of(rows.filter(rows["source_id"].is_valid()).select(ANCHOR))
+    anchors.length = anchors.length - around.seed_words + 1
+    anchors = merge_on_diagonals(anchors)
+    anchors.place = (np.searchsorted(docs, anchors.doc_id) << 32) + anchors.x
+    anchors = anchors[np.argsort(anchors.place)]
+    seeds = Records(anchor=np.repeat(np.arange(len(anchors.x)), anchors.length))
+    seeds.place = expand_ranges(anchors.place, anchors.length)
+    seeds = seeds[around.are_dense(seeds.place)]
+
+    covered = Records.of(rows.filter(rows["source_id"].is_null()).select(_COVERED))
+    probes, side, border = _probes(seeds.place, np.searchsorted(docs, covered.doc_id), covered, around)
+    cells, seeds.bit = np.divmod(seeds.place + (anchors.y - anchors.place)[seeds.anchor], CELL_SEEDS)
+    seeds.cell = mix(anchors.source_id).view(np.int64)[seeds.anchor] ^ cells
+    seeds.probe = probes & (anchors.doc_id != anchors.source_id)[seeds.anchor]
+    seeds.border = seeds.probe * side * (border - seeds.place + seeds.bit + around.reach)
+
+    numbered, is_alone = np.arange(len(cells)), anchors.length[seeds.anchor] == 1
+    alike = runs(seeds.cell, seeds.bit, seeds.place - numbered, is_alone, seeds.probe, seeds.probe * side)
+    kept = np.flatnonzero(~is_alone | ((numbered - np.repeat(*alike)) % (MAX_SLACK + 1) == 0))
+    return _by_cell(Records(**vars(seeds[kept]), slack=np.diff(kept, append=len(cells)) - 1), anchors, around)
+
+
+def _by_cell(seeds: Records, anchors: Records, around: Surroundings) -> pa.Table:
+    """One visit for each anchor and cell, repeated for each run of like probes."""
+    opens = changes(seeds.anchor, seeds.cell)
+    firsts = np.flatnonzero(opens | changes(seeds.probe, seeds.border))
+    visit, first, anchor = np.cumsum(opens)[firsts] - 1, seeds[firsts], anchors[seeds.anchor[firsts]]
+    holds, probed = (np.bitwise_or.reduceat(of, np.flatnonzero(opens))[visit] for of in (1 << seeds.bit, seeds.probe))
+    low = around.reach + first.bit + anchor.place - first.place
+    visits = Records(
+        cell=mix(first.cell).view(np.int64),
+        doc_id=anchor.doc_id,
+        origin=anchor.x - low,
+        low=low.clip(0),
+        high=(low + anchor.length + first.slack + around.seed_words - 1).clip(max=around.width),
+        holds=holds,
+        probes=np.bitwise_or.reduceat(seeds.probe << seeds.bit, firsts),
+        border=first.border,
+        slack=first.slack,
     )
-    dealt = dealt.withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})
-    dealt = dealt.withColumn("bucket", block_of(buckets, "seed", "low", "high"))
-    return exchange(dealt, buckets, partial(_compare, around=around), _FOUND_SCHEMA)
-
-
-def _all_seeds(words: Words, covered: pa.Array, around: Surroundings) -> Records:
-    """For each word, its hash and the seed that begins there. ``before`` is 0 where any match counts as beginning."""
-    size, spans = around.seed_words, Spans.of(covered).union()
-    hashes, origins = np.pad(words.hashes(), (0, size - 1)), words.offsets[spans.rows]
-    uncovered = np.ones(len(hashes), dtype=bool)
-    uncovered[expand_ranges(origins + spans.starts, spans.ends - spans.starts)] = False
-    seeds = Records(seed=mix(run_hashes(hashes, size)), probe=sliding(np.maximum, uncovered, size))
-
-    # The edits of a passage can spoil the seeds next to a border, so as many further ones probe too.
-    depths = np.arange(min(allowed_edits(around.min_words, around.min_identity), around.min_words - size) + 1)
-    seeds.border = np.zeros(len(seeds.seed), dtype=np.int64)
-    seeds.border[(origins + spans.starts)[spans.starts >= size, None] + depths] = -1 - depths
-    has_sequel = spans.ends + size <= words.counts[spans.rows]
-    seeds.border[(origins + spans.ends - size)[has_sequel, None] - depths] = 1 + depths
-    kind = 2 * seeds.probe + np.sign(seeds.border)
-    seeds.probe, seeds.word = kind != 0, np.maximum(hashes[: len(seeds.seed)].astype(np.uint32), LEAST_WORD)
-    seeds.before = np.roll(seeds.word, 1) * (~seeds.probe | (kind == np.roll(kind, 1)))
-    seeds.before[words.offsets[:-1][words.counts > 0]] = 0
-    return seeds
-
-
-def _send_seeds(batches: Iterator[pa.RecordBatch], around: Surroundings, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal seeds by their hash. Of one that is common in its slice only the first goes there, to tell the others."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        words = Words.of(Texts.of(part["text"]), NON_SPACE)
-        seeds, rows = _all_seeds(words, part["covered"], around), words.rows()
-        seeds.doc_id, seeds.x = numbers(part["doc_id"])[rows], np.arange(len(rows)) - words.offsets[rows]
-        seeds.x += numbers(part["offset"])[rows]
-        seeds = seeds[words.remaining() >= around.seed_words]
-        order = stable_order(seeds.seed.astype(np.uint32))
-        starts, counts = runs(seeds.seed[order])
-        seeds.common = np.empty(len(order), dtype=bool)
-        seeds.common[order] = np.repeat(counts > _COMMON_IN_SLICE, counts)
-        scattered, keys = seeds.common.copy(), seeds.seed.copy()
-        scattered[order[starts]] = False
-        keys[scattered] = mix(seeds.doc_id[scattered])
-        yield from _SEEDS.pack(seeds, below(keys, buckets)).to_batches()
-
-
-def _shared_places(parcels: pa.Table) -> pa.Table:
-    """Per document, the places of the seeds that may be on either side of the beginning of a match."""
-    seeds = _SEEDS.unpack(parcels)
-    order = stable_order(seeds.seed)
-    _, counts = runs(seeds.seed[order])
-    seeds = seeds[order[np.repeat(counts > 1, counts) | seeds.common[order]]]
-    starts, counts = runs(seeds.seed)
-
-    def of_seed(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(extreme.reduceat(values, starts), counts)
-
-    first = of_seed(np.minimum, seeds.doc_id)
-    last_probe = of_seed(np.maximum, np.where(seeds.probe, seeds.doc_id, first))
-    begins = of_seed(np.maximum, (seeds.before == 0) | (seeds.before != of_seed(np.minimum, seeds.before)))
-    paired = (seeds.doc_id < last_probe) | (seeds.probe & (seeds.doc_id > first))
-    seeds = seeds[(begins & paired) | of_seed(np.maximum, seeds.common)]
-    seeds = seeds[np.argsort(seeds.doc_id)]
-    starts, _ = runs(seeds.doc_id)
-    places = pa.ListArray.from_arrays(np.append(starts, len(seeds.x)).astype(np.int32), seeds.x)
-    return pa.table({"doc_id": seeds.doc_id[starts], "places": places})
-
-
-def _surround(
-    batches: Iterator[pa.RecordBatch], around: Surroundings, wave: int, waves: int
-) -> Iterator[pa.RecordBatch]:
-    """A row for each of the ``places`` whose seed is in this wave, with the hashes of the words around it."""
+    return pa.table(vars(visits[first.probe | ~probed]))
+
+
+def _probes(places: np.ndarray, docs: np.ndarray, covered: Records, around: Surroundings) -> tuple[np.ndarray, ...]:
+    """Whether the seed at each place is a probe, on which side its border lies or 0, and the place of that."""
+    spans = Spans(docs, covered.start, covered.end).union()
+    starts, ends = (np.append(-1, (spans.rows << 32) + bound) for bound in (spans.starts, spans.ends))
+    has_prelude = np.isin(starts, ((docs << 32) + covered.start)[covered.has_prelude])
+    has_sequel = np.isin(ends, ((docs << 32) + covered.end)[covered.has_sequel])
+    span = np.searchsorted(starts, places, "right") - 1
+    behind, ahead = places - starts[span], ends[span] - around.seed_words - places
+    at_end = has_sequel[span] & (ahead <= around.border_depth)
+    at_start = has_prelude[span] & (behind <= around.border_depth) & ~(at_end & (ahead < behind))
+    side = np.where(at_start, -1, at_end) * (ahead >= 0)
+    return (ahead < 0) | (side != 0), side, np.where(at_start, starts[span], ends[span])
+
+
+def _surround(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """A row for each of the ``visits`` that belong to a text, with the hashes of its words."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        words, (places, counts) = Words.of(Texts.of(part["text"]), NON_SPACE), flatten(part["places"])
-        seeds, rows = _all_seeds(words, part["covered"], around), np.repeat(np.arange(len(part)), counts)
-        spaced = np.zeros(len(seeds.word) + around.reach * len(part) + around.width, dtype=np.uint32)
-        spaced[np.arange(len(seeds.word)) + around.reach * (words.rows() + 1)] = seeds.word
-        windows = np.lib.stride_tricks.sliding_window_view(spaced, around.width)
-        chosen = Records(row=rows, x=numbers(places).astype(np.int64))
-        chosen.word = words.offsets[rows] + chosen.x - numbers(part["offset"])[rows]
-        chosen = chosen[(chosen.word >= words.offsets[rows]) & (chosen.word < words.offsets[rows + 1])]
-        chosen = chosen[below(seeds.seed[chosen.word], waves) == wave]
-        for some in (chosen[low : low + 4096] for low in range(0, len(chosen.x), 4096)):
-            data = windows[some.word + around.reach * some.row].tobytes()
-            yield pa.record_batch(
-                {
-                    "seed": seeds.seed[some.word].view(np.int64),
-                    "doc_id": part["doc_id"].take(some.row),
-                    "x": some.x,
-                    "before": seeds.before[some.word].astype(np.int64),
-                    "probe": seeds.probe[some.word],
-                    "border": seeds.border[some.word],
-                    "words": Texts(data, np.arange(len(some.x) + 1) * 4 * around.width).to_arrow(),
-                }
-            )
-
-
-def _compare(tiles: pa.Table, around: Surroundings) -> pa.Table:
-    """Search each tile. In a tile of two pieces, each side probes the other."""
-    rows = Records(**{name: tiles[name].to_numpy() for name in tiles.column_names if name != "words"})
-    rows.index, rows.holder = np.arange(tiles.num_rows), np.ones(tiles.num_rows, dtype=bool)
-    visitors = rows[rows.probe & (rows.low != rows.high)]
-    visitors.piece, visitors.holder = visitors.partner, ~visitors.holder
-    rows.probe = rows.probe & (rows.low == rows.high)
-    seeds = Records.concatenate([rows, visitors])
-    seeds = seeds[np.lexsort((seeds.x, seeds.doc_id, seeds.piece, seeds.high, seeds.low, seeds.seed))]
-    seeds.group = np.cumsum(changes(seeds.seed, seeds.low, seeds.high, seeds.piece))
-    seeds.words = np.frombuffer(Texts.of(tiles["words"]).data, np.uint32).reshape(-1, around.width)[seeds.index]
-
-    results = [np.zeros((len(_FOUND), 0), dtype=np.int64)]
-    for found in around.sources(seeds):
-        sides = np.array([found.own, found.theirs])
-        results.append(np.vstack([seeds.doc_id[sides], seeds.x[sides], found.run, found.merit]))
-    return pa.table(dict(zip(_FOUND, np.concatenate(results, axis=1))))
+        words, (visits, counts) = Words.of(Texts.of(part["text"]), NON_SPACE), flatten(part["visits"])
+        hashes, rows = words.hashes().astype(np.uint32).clip(LEAST_WORD), np.repeat(np.arange(len(part)), counts)
+        spaced = np.zeros(len(hashes) + width * (len(part) + 1), dtype=np.uint32)
+        spaced[np.arange(len(hashes)) + width * (words.rows() + 1)] = hashes
+        origins = numbers(visits.field("origin")) - numbers(part["offset"])[rows]
+        anchored = origins + numbers(visits.field("low"))
+        chosen = np.flatnonzero((anchored >= 0) & (anchored < words.counts[rows]))
+        starts = origins + words.offsets[rows] + width * (rows + 1)
+        for some in (chosen[low : low + _CALL_VISITS] for low in range(0, len(chosen), _CALL_VISITS)):
+            windows = np.lib.stride_tricks.sliding_window_view(spaced, width)[starts[some]]
+            yield pa.RecordBatch.from_struct_array(visits.take(some)).append_column("words", pack_rows(windows))
+
+
+def _search(call: pa.Table, around: Surroundings) -> pa.Table:
+    """A row for each probe that has a source in this call. In a tile of two pieces, each probes the other."""
+    visits = Records.of(call.drop_columns("words"))
+    visits.row = np.arange(call.num_rows)
+    visits = visits[np.lexsort((visits.low, visits.origin, visits.doc_id, visits.cell))]
+    found, search = [], CellSearch(around, visits, unpack_rows(call["words"], np.uint32))
+    for piece in np.unique(visits.piece):
+        for own, theirs, run, seeds in search.sources(visits.piece == piece, visits.partner == piece):
+            ids, (x, y) = visits.doc_id[[own, theirs]].tolist(), visits.origin[[own, theirs]].tolist()
+            found += [(*ids, x + run.x, y + run.y, run.length, y, x + seed) for seed in seeds]
+    return pa.table(dict(zip(_FOUND, np.array(found, dtype=np.int64).reshape(-1, len(_FOUND)).T)))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
+import numpy as np
+
 from tastegrid.llm.kernels.chains import Anchor
 
 
@@ -34,7 +36,7 @@ class Extension(NamedTuple):
     edits: int
 
 
-def allowed_edits(words: int, min_identity: float) -> int:
+def allowed_edits(words: float, min_identity: float) -> int:
     """The most edits in a passage whose longer side has so many words."""
     return math.floor(round(words * (1 - min_identity), 9))
 
@@ -51,11 +53,15 @@ def align(
     gaps = [edit_distance(words[x + n : after.x], source[y + n : after.y]) for (x, y, n), after in pairwise(anchors)]
 
     def extended(core: Alignment) -> Iterator[Alignment]:
-        spare = allowed_edits(core.longer + 2 * reach, min_identity) - core.edits
         texts = (words, core.start, core.end), (source, core.source_start, core.source_end)
         before = [text[max(start - reach, 0) : start][::-1] for text, start, _ in texts]
         after = [text[end : end + reach] for text, _, end in texts]
-        for back, on in product(*(extensions(*sides, spare, only_gains=is_passage(core)) for sides in (before, after))):
+        lengths = _affordable(core, [_lacking(*sides) for sides in (before, after)], min_identity, is_passage(core))
+        spare = allowed_edits((core.longer + sum(lengths)) / min_identity, min_identity) - core.edits
+        sides = [(own[:length], theirs[: length + spare]) for (own, theirs), length in zip((before, after), lengths)]
+        options = (extensions(*side, spare, only_gains=is_passage(core)) for side in sides)
+        wanted, price = min_words - core.end + core.start, 1 / max(1 - min_identity, 0.5)
+        for back, on in product(*(_worthwhile(side, wanted, price) for side in options)):
             own = core.start - back.words, core.end + on.words
             theirs = core.source_start - back.source_words, core.source_end + on.source_words
             yield Alignment(*own, *theirs, back.edits + core.edits + on.edits)
@@ -102,6 +108,37 @@ def extensions(left: Sequence[int], right: Sequence[int], max_edits: int, only_g
     return sorted({Extension(0, 0, 0), *map(max, furthest.values()), *by_source})
 
 
+def _lacking(left: Sequence[int], right: Sequence[int]) -> np.ndarray:
+    """For each beginning of ``left``, how many of its words ``right`` has not, or not as often."""
+    unused, lacks = Counter(right), bytearray(len(left) + 1)
+    for length, word in enumerate(left, 1):
+        if count := unused.get(word):
+            unused[word] = count - 1
+        else:
+            lacks[length] = 1
+    return np.cumsum(lacks, dtype=np.int64)
+
+
+def _affordable(core: Alignment, lacking: list[np.ndarray], min_identity: float, only_gains: bool) -> list[int]:
+    """How many words a passage can have on either side of its core, if those that are ``lacking`` are edits."""
+    surpluses = [(1 - min_identity) * np.arange(len(side)) - side for side in lacking]
+    earned, lengths = (1 - min_identity) * core.longer - core.edits + 1e-6, []
+    for side, own, other in zip(lacking, surpluses, surpluses[::-1]):
+        gains = 2 * side <= np.arange(len(side)) if only_gains else True
+        lengths.append(int(np.flatnonzero(gains & (own + other.max() + earned >= 0)).max(initial=0)))
+    return lengths
+
+
+def _worthwhile(options: list[Extension], wanted: int, price: float) -> list[Extension]:
+    """Without the extensions that add fewer than ``price`` words for each further edit, and none that is ``wanted``."""
+    kept = []
+    for words, source_words, edits in sorted(options, key=lambda option: option.edits):
+        rivals = (rival for rival in reversed(kept) if rival.words >= min(words, wanted))
+        if all(max(words - own, source_words - theirs) >= price * (edits - fewer) for own, theirs, fewer in rivals):
+            kept.append(Extension(words, source_words, edits))
+    return kept
+
+
 def _horizon(left: Sequence[int], places: dict[int, int], max_edits: int, only_gains: bool) -> int:
     """How many words are worth aligning. One that the other side lacks is an edit in any alignment.
 

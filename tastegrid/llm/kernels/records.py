@@ -5,6 +5,9 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+
+from tastegrid.kernels.arrow import numbers
 
 
 class Records(SimpleNamespace):
@@ -13,6 +16,11 @@ class Records(SimpleNamespace):
     def __getitem__(self, rows: np.ndarray | slice) -> Records:
         return Records(**{name: values[rows] for name, values in vars(self).items()})
 
+    @classmethod
+    def of(cls, table: pa.Table) -> Records:
+        """The columns of a table of numbers."""
+        return cls(**{name: numbers(table[name]) for name in table.column_names})
+
     @classmethod
     def concatenate(cls, parts: list[Records]) -> Records:
         """The rows of one or more parts."""

@@ -1,40 +1,69 @@
-"""Deciding for many pairs of equal seeds at once whether a passage runs through them."""
+"""Finding, among the holders of a seed, the earliest with which it lies in a passage, without trying them all.
+
+A probe picks its *clues*: the words around it that the fewest holders have, and just so many that no passage can
+do without several of them. An index of the holders' words gives those that have several clues in about the right
+places. Only they are aligned, many at once.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from tastegrid.kernels.segments import expand_ranges
+from tastegrid.kernels.segments import expand_ranges, slices_of_weight
 from tastegrid.llm.kernels.alignment import allowed_edits
+from tastegrid.llm.kernels.chains import Anchor
 from tastegrid.llm.kernels.hashes import changes, runs
 from tastegrid.llm.kernels.records import Records
 
-# Words are hashed to this number or more. 0 stands for a place outside the text.
+# Words are hashed to this number or more. 0 stands for a place outside the text, and 1 for any holder.
 LEAST_WORD = 2
 
-_SMALL_GROUP = 16
-_PROBES_AT_ONCE = 256
-_HOLDERS_AT_ONCE = 1024
-_PAIRS_AT_ONCE = 1000
-_ROUNDING = 1e-4
+# A set of a cell's seeds fits into a long.
+CELL_SEEDS = 62
+
+# In a run of one repeated word, a seed stands for up to so many of the following ones.
+MAX_SLACK = 31
+
+_LEAST_CLUES = 3
+_SLOT_BITS = 22
+_ROWS_AT_ONCE = 1000
+_STEPS_AT_ONCE = 16
+_HITS_AT_ONCE = 1 << 19
+_WAVE_GROWTH = 8
+
+# Clues with more entries than this for each holder are dearer than trying the holders in turn.
+_ENTRIES_PER_HOLDER = 512
+_ROUNDING = 1e-3
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
 
+class Exposure(NamedTuple):
+    """For some visits, the ``words`` that can be part of a match, and the fewest lacking ones that any match has."""
+
+    words: np.ndarray
+    shortfall: np.ndarray
+
+
 @dataclass(frozen=True)
 class Surroundings:
-    """Compares the ``reach`` words on either side of two occurrences of a seed of ``seed_words``.
+    """What follows for the words around a seed if it lies in a passage of ``min_words`` and ``min_identity``.
 
-    A passage begins and ends with a word that its source has too, and has ``min_words`` and ``min_identity``.
+    A passage begins and ends with a word that its source has too.
     """
 
     min_words: int
     min_identity: float
-    reach: int
+
+    @property
+    def reach(self) -> int:
+        """The longest passage with no shorter one in it: two runs of ``min_words`` - 1 and a gap."""
+        return max(int(2 * (self.min_words - 1) / self.min_identity), self.min_words)
 
     @cached_property
     def seed_words(self) -> int:
@@ -43,191 +72,271 @@ class Surroundings:
 
     @property
     def width(self) -> int:
-        """The words of a seed and of both its sides."""
-        return 2 * self.reach + self.seed_words
+        """The words of a cell's seeds and of both their sides."""
+        return 2 * self.reach + CELL_SEEDS + MAX_SLACK + self.seed_words - 1
+
+    @property
+    def band(self) -> int:
+        """How far insertions can shift a word against the seed."""
+        return allowed_edits(self.reach, self.min_identity)
+
+    @property
+    def border_depth(self) -> int:
+        """The edits of a passage can spoil the seeds next to a border, so as many further ones probe too."""
+        return min(allowed_edits(self.min_words, self.min_identity), self.min_words - self.seed_words)
 
     @property
     def _worst_cases(self) -> list[tuple[int, int]]:
         return [(length, allowed_edits(length, self.min_identity)) for length in range(self.min_words, self.reach + 1)]
 
-    def sources(self, seeds: Records) -> Iterator[Records]:
-        """Matches within a passage for the seeds that are a ``probe``, with an earlier ``holder`` of their ``group``.
+    def are_dense(self, places: np.ndarray) -> np.ndarray:
+        """Which shared seeds, given by their ascending places, lie among as many as a passage leaves intact."""
+        size, spoilt = self.seed_words, self.seed_words * (1 - self.min_identity)
+        fewest = min(length + 1 - size * (edits + 1) for length, edits in self._worst_cases)
+        gaps, seeds = np.diff(places, prepend=places[:1]), np.arange(len(places))
+        surplus = np.cumsum(np.where(gaps > self.reach, -len(places) - size, 1 - (1 - spoilt) * gaps))
+        last = np.searchsorted(-_from_the_end(np.maximum, surplus), size * spoilt + 0.1 - surplus) - 1
+        return np.maximum.accumulate(np.where(last - seeds + 1 >= fewest, last, -1)) >= seeds
+
+    def in_passages(self, visits: Records, inside: np.ndarray, lacking: np.ndarray, forgiven: int) -> Exposure:
+        """The words of each visit that lie in a passage with one of its probes, if only the ``lacking`` are edits.
+
+        So many of those are ``forgiven``.
+        """
+        columns, earned = np.arange(self.width), np.float32(1 - self.min_identity) - lacking
+        first, last = _outer_bits(visits.probes)[..., None] + self.reach
+        last += visits.slack[:, None]
+        spare, equal = np.cumsum(earned, axis=1), inside if forgiven else inside & ~lacking
+        shortest = self.min_words - 1
+        before = np.where(equal & (columns <= last), spare - earned, np.inf)[:, : self.width - shortest]
+        after = np.where(equal & (columns >= first + self.seed_words - 1), spare, -np.inf)[:, shortest:]
+        after += forgiven + _ROUNDING
+        margins, ends = _from_the_end(np.maximum, after) - before, after >= np.minimum.accumulate(before, axis=1)
+        starts, stops = (margins >= 0).argmax(axis=1), (self.width - ends[:, ::-1].argmax(axis=1)) * ends.any(axis=1)
+        shortfall = np.ceil(forgiven - margins.max(axis=1, initial=-self.width))
+        return Exposure((columns >= starts[:, None]) & (columns < stops[:, None]), shortfall)
+
+    def in_sequels(self, visits: Records, inside: np.ndarray, lacking: np.ndarray, forgiven: int) -> Exposure:
+        """Likewise for the stretches beyond a border whose equal words outnumber their edits by a seed's length.
+
+        The shortest of those hold a seed, which is a probe of its own.
+        """
+
+        def outwards(rows: np.ndarray) -> np.ndarray:
+            return np.where(visits.border[:, None] < 0, rows[:, ::-1], rows)
+
+        lengths = np.arange(self.width) - visits.border[:, None] % self.width + 1
+        beyond = (lengths > 0) & outwards(inside)
+        lead = lengths - 2 * np.cumsum(beyond & outwards(lacking), axis=1)
+        short = np.where(beyond & (lengths >= self.seed_words + 2), (self.seed_words - lead + 1) >> 1, self.width)
+        return Exposure(outwards(beyond & _from_the_end(np.logical_or, short <= forgiven)), short.min(axis=1))
+
+    def are_matches(self, own: np.ndarray, theirs: np.ndarray, cores: np.ndarray, covered: np.ndarray) -> np.ndarray:
+        """Whether passages run through some ``cores`` of so many equal words, given the words outwards by side and pair.
 
-        ``seeds`` are ordered by group, ``doc_id`` and place, and have their ``words`` and the one ``before``. Among a
-        probe's matches is the earliest of those with the most ``merit``: the longest ``run`` of equal words from the
-        seed on. A probe within covered text has uncovered words from ``border`` places on, or back if that is
-        negative, and its merit is how far a source's equal words outnumber the edits there.
+        On a side with a ``covered`` length of 0 or more, the passage must also gain a seed's length beyond that.
         """
-        for own, theirs in _gathered(self._candidates(seeds)):
-            pairs = Records.concatenate([self._ranked(seeds, own[part], theirs[part]) for part in _parts(len(own))])
-            pairs, tries = pairs[np.lexsort((pairs.theirs, -pairs.merit, pairs.own))], 1
-            while len(pairs.own):
-                starts, counts = runs(pairs.own)
-                due = np.arange(len(pairs.own)) - np.repeat(starts, counts) < tries
-                found = pairs[due]
-                for test in (self._is_promising, self._is_in_passage):
-                    verdicts = [test(seeds.words, found[part]) for part in _parts(len(found.own))]
-                    found = found[np.concatenate([due[:0], *verdicts])]
-                yield found[changes(found.own)]
-                pairs, tries = pairs[~due & ~np.isin(pairs.own, found.own)], 4 * tries
-
-    def _ranked(self, seeds: Records, own: np.ndarray, theirs: np.ndarray) -> Records:
-        """The pairs whose seeds are truly equal and whose merit is at least that of a seed."""
-        ahead = seeds.words[own, self.reach :]
-        equal = (ahead == seeds.words[theirs, self.reach :]) & (ahead != 0)
-        run = np.where(equal.all(axis=1), equal.shape[1], equal.argmin(axis=1))
-        pairs, border = Records(own=own, theirs=theirs, run=run, merit=run.copy()), seeds.border[own]
-
-        edits, border = self._certain_edits(seeds.words, pairs[border != 0]), border[border != 0]
-        outwards = np.where(border > 0, edits[:, 1], edits[:, 0]).astype(np.int64)
-        lead, is_uncovered = (places := np.arange(len(edits))[:, None]) - 2 * outwards, places >= abs(border)
-        at_border = lead[abs(border) - 1, np.arange(len(border))]
-        pairs.merit[seeds.border[own] != 0] = ((lead - at_border) * is_uncovered).max(axis=0)
-        return pairs[np.minimum(pairs.run, pairs.merit) >= self.seed_words]
-
-    def _certain_edits(self, words: np.ndarray, pairs: Records) -> np.ndarray:
-        """By distance from the seed, side and pair: how many words the source does not have anywhere near."""
-        band = allowed_edits(self.reach, self.min_identity)
-        own, theirs = (np.ascontiguousarray(words[side].T, np.uint16) for side in (pairs.own, pairs.theirs))
-        theirs, absent = np.pad(theirs, ((band, band), (0, 0))), np.ones(own.shape, dtype=bool)
-        for shift in range(2 * band + 1):
-            absent &= own != theirs[shift : shift + self.width]
-        absent |= words[pairs.own].T == 0
-        edits = np.zeros((self.reach + 1, 2, len(pairs.own)), dtype=np.min_scalar_type(self.reach))
-        edits[1:, 0], edits[1:, 1] = absent[self.reach - 1 :: -1], absent[self.reach + self.seed_words :]
-        return _running(np.add, edits)
-
-    def _is_promising(self, words: np.ndarray, pairs: Records) -> np.ndarray:
-        """Whether pairs would lie in a passage if they had no edits but the certain ones."""
-        earned = np.arange(self.reach + 1, dtype=np.float32)[:, None, None] * (1 - self.min_identity)
-        spare = earned - self._certain_edits(words, pairs)
-        return self._has_edits_to_spare(spare[:, 0], spare[:, 1])
-
-    def _candidates(self, seeds: Records) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs that begin a match and share as many word pairs as the edits of a passage must leave.
-
-        Beyond a border, where only uncovered word pairs count, it takes as many as the least merit.
+        rate, lengths = np.float32(1 - self.min_identity), np.arange(self.reach + 1, dtype=np.float32)
+        edits = _fewest_edits(*(side.reshape(-1, self.reach) for side in (own, theirs)), self.band, rate)
+        edits = edits.reshape(2, 2, len(cores), -1)
+        back, on = np.moveaxis(rate * lengths - edits, 1, 0)
+        shortest = (self.min_words - cores[:, None] - lengths).clip(0).astype(np.intp)
+        spare = back + np.take_along_axis(_from_the_end(np.maximum, on), shortest[None], axis=-1)
+        lead = lengths - 2 * edits[0]
+        gains = lead.max(axis=-1) - lead.max(axis=-1, where=lengths <= covered[..., None], initial=-np.inf)
+        return (spare.max(axis=(0, -1)) + rate * cores > -_ROUNDING) & (gains >= self.seed_words).all(axis=0)
+
+
+class CellSearch:
+    """The ``visits`` to some cells, ordered by cell, document and place, and each one's ``row`` of ``words``."""
+
+    def __init__(self, around: Surroundings, visits: Records, words: np.ndarray):
+        self._around, self._visits, self._words, self._pending = around, visits, words, visits.probes.copy()
+        self._earlier = np.repeat(*runs(visits.cell)), np.repeat(*runs(visits.cell, visits.doc_id))
+        self._needed, self._settled = np.ones(len(visits.cell), dtype=np.int64), [0] * len(visits.cell)
+        starts, counts = runs(visits.cell)
+        self._bands = around.band + np.repeat(np.maximum.reduceat(visits.slack, starts), counts)
+        self._last_probe = np.repeat(np.maximum.reduceat(self._earlier[1] * (visits.probes != 0), starts), counts)
+
+    def sources(self, probing: np.ndarray, holding: np.ndarray) -> Iterator[tuple[int, int, Anchor, list[int]]]:
+        """Pairs of a ``probing`` and a ``holding`` visit, their run of equal words and the probes that it settles."""
+        visits, holders = self._visits, self._distinct(holding & (np.arange(len(holding)) < self._last_probe))
+        for own, theirs in self._candidates(np.flatnonzero(probing & (visits.probes != 0)), holders):
+            counts = visits.slack[own] + visits.slack[theirs] + 1
+            for part in slices_of_weight(counts, _ROWS_AT_ONCE):
+                rows = part.start + np.flatnonzero(self._pending[own[part]] & visits.holds[theirs[part]])
+                shifts, rows = expand_ranges(-visits.slack[own[rows]], counts[rows]), np.repeat(rows, counts[rows])
+                order = np.lexsort((abs(shifts), rows))
+                for pair in self._matching(own[rows[order]], theirs[rows[order]], shifts[order]) if len(rows) else []:
+                    yield from self._settle(*pair)
+
+    def _matching(self, own: np.ndarray, theirs: np.ndarray, shift: np.ndarray) -> list[list[int]]:
+        """The pairs that have a passage through their shared seeds, with the holder's words moved back by ``shift``."""
+        around, visits = self._around, self._visits
+        first, last = _outer_bits(visits.probes[own] & visits.holds[theirs]) + around.reach
+        start = first + np.maximum(-shift, 0)
+        end = last + np.minimum(visits.slack[own], visits.slack[theirs] - shift) + around.seed_words
+        windows, border = np.lib.stride_tricks.sliding_window_view(self._words, around.reach, 1), visits.border[own]
+
+        def sides(rows: np.ndarray, moved: np.ndarray | int) -> np.ndarray:
+            return np.array([windows[rows, start + moved - around.reach][:, ::-1], windows[rows, end + moved]])
+
+        covered = np.where([border < 0, border > 0], [start + border, border - end], -1)
+        verdicts = around.are_matches(sides(visits.row[own], 0), sides(visits.row[theirs], shift), end - start, covered)
+        return np.column_stack([own, theirs, shift])[verdicts].tolist()
+
+    def _settle(self, own: int, theirs: int, shift: int) -> Iterator[tuple[int, int, Anchor, list[int]]]:
+        """A matching pair, unless its probes have their sources already or its seeds only hash alike."""
+        visits, common = self._visits, int(self._pending[own] & self._visits.holds[theirs])
+        asked, held = (common * ((2 << int(visits.slack[side])) - 1) for side in (own, theirs))
+        if not (shared := asked & held << MAX_SLACK >> MAX_SLACK + shift & ~self._settled[own]):
+            return
+        seeds = [self._around.reach + bit for bit in range(shared.bit_length()) if shared >> bit & 1]
+        words, source = np.pad(self._words[visits.row[[own, theirs]]], ((0, 0), (0, MAX_SLACK + 1)))
+        breaks = np.append(-1, np.flatnonzero((words != np.roll(source, -shift)) | (words == 0)))
+        before, end = breaks[np.searchsorted(breaks, seeds[0]) - 1 :][:2].tolist()
+        if end - seeds[0] >= self._around.seed_words:
+            self._settled[own] |= shared
+            self._pending[own] ^= 0 if asked & ~self._settled[own] else common
+            yield own, theirs, Anchor(before + 1, before + 1 + shift, end - before - 1), seeds
+
+    def _distinct(self, holding: np.ndarray) -> np.ndarray:
+        """The earliest of each class of holders that have the same seeds and words."""
+        some, first = self._visits[holding], {}
+        keys = np.column_stack([np.flatnonzero(holding), some.row, some.cell, some.holds, some.low, some.high])
+        for holder, row, *key in keys.tolist():
+            first.setdefault((*key, self._words[row].tobytes()), holder)
+        return np.fromiter(first.values(), np.intp)
+
+    def _candidates(self, probes: np.ndarray, holders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs with enough clues. Holders come in growing waves, so a probe that is settled meets few."""
+        if not len(probes) or not len(holders):
+            return
+        slots, stride = self._slots(holders), self._around.width + self._bands.max() + 1
+        counts = np.bincount(slots.ravel(), minlength=1 << _SLOT_BITS).astype(np.int32)
+        earliest = np.full(len(counts), len(self._pending), dtype=np.int32)
+        np.minimum.at(earliest, slots.ravel(), holders.astype(np.int32).repeat(slots.shape[1]))
+        clues = Records.concatenate([self._clues(some, counts, earliest) for some in _parts(probes)])
+        is_clue = np.zeros(len(counts), dtype=bool)
+        is_clue[clues.slot] = True
+
+        ranks = np.arange(len(holders)) - np.repeat(*runs(self._visits.cell[holders]))
+        waves = (np.log1p(ranks) / math.log(_WAVE_GROWTH)).astype(np.int64)
+        rows, columns = np.nonzero(is_clue[slots])
+        entries = (((waves[rows] << _SLOT_BITS) + slots[rows, columns]) * stride + columns) * len(holders) + rows
+        keys, rows = np.divmod(np.sort(entries), len(holders))
+        entries = Records(theirs=holders[rows], column=keys % stride)
+        for wave in range(waves.max() + 1):
+            clues = clues[self._pending[clues.own] != 0]
+            centres = ((wave << _SLOT_BITS) + clues.slot) * stride + clues.column
+            clues.first = np.searchsorted(keys, centres - self._bands[clues.own])
+            clues.hits = np.searchsorted(keys, centres + self._bands[clues.own] + 1) - clues.first
+            bounds = np.append(runs(clues.own)[0], len(clues.own))
+            for part in slices_of_weight(np.add.reduceat(clues.hits, bounds[:-1]), _HITS_AT_ONCE):
+                yield self._with_enough(clues[bounds[part.start] : bounds[part.stop]], entries)
+
+    def _clues(self, probes: np.ndarray, counts: np.ndarray, earliest: np.ndarray) -> Records:
+        """The clues that earlier documents have, given the ``counts`` and the ``earliest`` holder of each slot.
+
+        Where several clues are too dear one must do, and failing that the cell itself.
         """
-        in_passage = min(length - 1 - 2 * edits for length, edits in self._worst_cases)
-        needed = np.where(seeds.border, self.seed_words, in_passage)
-        grams = np.concatenate([_word_pairs(seeds.words[part]) for part in _parts(len(seeds.words))])
-        sought, border = grams.copy(), seeds.border[seeds.border != 0, None]
-        offsets = np.arange(self.width - 1) - self.reach
-        sought[seeds.border != 0] *= np.where(border > 0, offsets + 2 - self.seed_words >= border, offsets <= border)
-        table = np.zeros((1 << 16, _PROBES_AT_ONCE), dtype=np.min_scalar_type(self.width))
-
-        def begins(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            fresh = (seeds.before[own] == 0) | (seeds.before[own] != seeds.before[theirs])
-            kept = fresh & (seeds.doc_id[theirs] < seeds.doc_id[own])
-            return own[kept], theirs[kept]
-
-        def entered(listed: np.ndarray, word_pairs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-            for part in _parts(len(listed), _PROBES_AT_ONCE):
-                cells = word_pairs[listed[part]], np.arange(len(listed[part]))[:, None]
-                table[cells] = cells[0] != 0
-                yield part, cells[1]
-                table[cells] = 0
-
-        starts, counts = runs(seeds.group)
-        few = np.flatnonzero(seeds.probe & np.repeat(counts <= _SMALL_GROUP, counts))
-        firsts = np.repeat(starts, counts)[few]
-        own, theirs = np.repeat(few, few - firsts), expand_ranges(firsts, few - firsts)
-        own, theirs = begins(own[seeds.holder[theirs]], theirs[seeds.holder[theirs]])
-        for part, columns in entered(own, sought):
-            similar = table[grams[theirs[part]], columns].sum(axis=1) >= needed[own[part]]
-            yield own[part][similar], theirs[part][similar]
-
-        for start, count in zip(starts[counts > _SMALL_GROUP], counts[counts > _SMALL_GROUP]):
-            # Within a common line nearly all occurrences follow the same word, and those need not meet.
-            rows = np.arange(start, start + count)
-            values, frequencies = np.unique(seeds.before[rows], return_counts=True)
-            usual = (seeds.before[rows] == values[frequencies.argmax()]) & (seeds.before[rows] != 0)
-            for probes, holders in ((rows[usual], rows[~usual]), (rows[~usual], rows)):
-                probes, holders = probes[seeds.probe[probes]], holders[seeds.holder[holders]]
-                probes = probes[probes > holders.min(initial=start + count)]
-                swapped = len(holders) < len(probes)
-                listed, scanned = (holders, probes) if swapped else (probes, holders)
-                listed_grams, scanned_grams = (grams, sought) if swapped else (sought, grams)
-                for part, columns in entered(listed, listed_grams):
-                    others = scanned[scanned > listed[part][0] if swapped else scanned < listed[part][-1]]
-                    for some in (others[block] for block in _parts(len(others), _HOLDERS_AT_ONCE)):
-                        shared = np.zeros((len(some), len(columns)), dtype=table.dtype)
-                        for places in np.array_split(scanned_grams[some].T, shared.size // 8192 + 1):
-                            shared += table[places, : len(columns)].sum(axis=0, dtype=table.dtype)
-                        one, other = np.nonzero(shared >= (needed[some, None] if swapped else needed[listed[part]]))
-                        pair = some[one], listed[part][other]
-                        yield begins(*(pair if swapped else pair[::-1]))
-
-    def _is_in_passage(self, words: np.ndarray, pairs: Records) -> np.ndarray:
-        """Whether a passage runs through each pair's seeds, by a banded edit table on either side."""
-        rate, band = 1 - self.min_identity, allowed_edits(self.reach, self.min_identity)
-        own, theirs = words[pairs.own].T, np.maximum(words[pairs.theirs], LEAST_WORD - 1).T
-        outwards = slice(self.reach - 1, None, -1), slice(self.reach + self.seed_words, None)
-        sides = [_edits_to_equal_words(own[side], theirs[side], band) for side in outwards]
-
-        def spare(edits: np.ndarray, surplus: np.ndarray | int) -> np.ndarray:
-            lengths = np.arange(len(edits), dtype=np.float32)[:, None, None]
-            return np.where(edits > band, -np.inf, rate * (lengths + surplus) - edits)
-
-        # Identity goes by the longer side, so the source's length is tried as well as the passage's.
-        surpluses = np.arange(-band, band + 1, dtype=np.float32)[:, None], 0
-        spares = [[spare(side, surplus).max(axis=1) for side in sides] for surplus in surpluses]
-        return self._has_edits_to_spare(*spares[0]) | self._has_edits_to_spare(*spares[1])
-
-    def _has_edits_to_spare(self, back: np.ndarray, on: np.ndarray) -> np.ndarray:
-        """From the edits to spare at each length of either side, whether a stretch of ``min_words`` has enough."""
-        shortest = np.clip(self.min_words - self.seed_words - np.arange(len(back)), 0, len(on))
-        best_on = _running(np.maximum, np.pad(on, ((0, 1), (0, 0)), constant_values=-np.inf)[::-1])[::-1]
-        return (back + best_on[shortest]).max(axis=0) + (1 - self.min_identity) * self.seed_words > -_ROUNDING
-
-
-def _edits_to_equal_words(own: np.ndarray, theirs: np.ndarray, band: int) -> np.ndarray:
-    """By length of ``own``, diagonal and pair: the edits of the best alignment that ends in two equal words.
-
-    The inputs have a column for each pair. A result above ``band`` means that there is no such alignment.
+        slots = self._slots(probes)
+        costs = counts.take(slots) * ((earliest.take(slots) < self._earlier[1][probes, None]) & (slots != 0))
+        chosen = np.zeros(costs.shape, dtype=bool)
+        rows = np.flatnonzero(self._exposure(probes, costs[:, :-1] == 0, forgiven=0).shortfall <= 0)
+        for least in (min(_LEAST_CLUES, self._around.seed_words), 1):
+            words, needed = self._rarest(probes[rows], costs[rows, :-1], least)
+            fits = (costs[rows, :-1] * words).sum(axis=1) / _ENTRIES_PER_HOLDER <= costs[rows, -1]
+            chosen[rows[fits], :-1], self._needed[probes[rows[fits]]], rows = words[fits], needed[fits], rows[~fits]
+        chosen[rows, -1] = True
+        rows, columns = np.nonzero(chosen & (costs > 0))
+        return Records(own=probes[rows], column=columns, slot=slots[rows, columns].astype(np.int64))
+
+    def _rarest(self, probes: np.ndarray, costs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take ever more common words until any match needs the ``least`` number of them, and say how many it needs."""
+        taken, rows, needed = costs == 0, np.arange(len(probes)), np.ones(len(probes), dtype=np.int64)
+        while len(rows):
+            exposed, shortfall = self._exposure(probes[rows], taken[rows], least - 1)
+            exposed, prices, needed[rows] = exposed & ~taken[rows], costs[rows], shortfall if least > 1 else 1
+            taken[rows] |= exposed & (prices <= 4 * np.where(exposed, prices, prices.max()).min(axis=1, keepdims=True))
+            rows = rows[exposed.any(axis=1)]
+        return taken, needed
+
+    def _with_enough(self, clues: Records, entries: Records) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a probe and an earlier holder that has enough of its clues, with the earliest holders first."""
+        hits, size, slack = entries[expand_ranges(clues.first, clues.hits)], len(self._pending), self._visits.slack
+        hits.own, hits.sought = np.repeat(clues.own, clues.hits), np.repeat(clues.column, clues.hits)
+        first, stop = (bound[hits.own] for bound in self._earlier)
+        hits = hits[np.flatnonzero((first <= hits.theirs) & (hits.theirs < stop))]
+        in_place = self._are_in_place(hits) | (slack[hits.own] + slack[hits.theirs] > 0)
+        pairs, stride, counts = (hits.theirs * size + hits.own)[in_place], self._around.width + 1, []
+        for columns in (hits.sought, hits.column):
+            # A word that one side repeats counts only as often as the other has it.
+            places = np.sort(pairs * stride + columns[in_place])
+            distinct, count = np.unique(places[changes(places)] // stride, return_counts=True)
+            counts.append(count)
+        return np.divmod(distinct[np.minimum(*counts) >= self._needed[distinct % size]], size)[::-1]
+
+    def _are_in_place(self, hits: Records) -> np.ndarray:
+        """Near the shared run a word counts only at a small shift: a greater one costs more than the words it saves."""
+        low = np.maximum(self._visits.low[hits.own], self._visits.low[hits.theirs])
+        high = np.minimum(self._visits.high[hits.own], self._visits.high[hits.theirs])
+        distance = np.maximum(low - hits.sought, hits.sought + 1 - high).clip(0)
+        return abs(hits.column - hits.sought) * self._around.min_identity <= distance + _ROUNDING
+
+    def _exposure(self, own: np.ndarray, lacking: np.ndarray, forgiven: int) -> Exposure:
+        around, visits = self._around, self._visits[own]
+        words, shortfall = self._words[visits.row] != 0, np.zeros(len(own), dtype=np.int64)
+        for rows, within in ((visits.border == 0, around.in_passages), (visits.border != 0, around.in_sequels)):
+            words[rows], shortfall[rows] = within(visits[rows], words[rows], lacking[rows], forgiven)
+        return Exposure(words, shortfall)
+
+    def _slots(self, chosen: np.ndarray) -> np.ndarray:
+        """For each word of some visits a hash of it and the cell, or 0 outside the text; and last one for the cell."""
+        words = np.pad(self._words[self._visits.row[chosen]], ((0, 0), (0, 1)), constant_values=LEAST_WORD - 1)
+        hashes = (words ^ self._visits.cell[chosen, None].astype(np.uint32)) * _GOLDEN_32
+        return np.maximum(hashes >> 32 - _SLOT_BITS, 1) * (words != 0)
+
+
+def _fewest_edits(own: np.ndarray, theirs: np.ndarray, band: int, rate: float) -> np.ndarray:
+    """By row and length of ``own``, the edits of the best alignment that ends in two equal words, up to ``band``.
+
+    Identity goes by the longer side, so a second table takes off ``rate`` for each word that ``theirs`` has more.
     """
-    kind = np.min_scalar_type(len(own) + 2 * band + 2).type
-    own, theirs = np.ascontiguousarray(own), np.pad(np.ascontiguousarray(theirs), ((band, band), (0, 0)))
-    theirs[:band] = theirs[len(theirs) - band :] = LEAST_WORD - 1
-    ends = np.full((len(own) + 1, 2 * band + 1, own.shape[1]), band + 1, dtype=kind)
-    costs = ends[0].copy()
-    ends[0, band], costs[band:] = 0, np.arange(band + 1)[:, None]
-    for place, word in enumerate(own):
-        differs = (theirs[place : place + 2 * band + 1] != word).view(np.uint8)
-        np.maximum(costs, differs * kind(band + 1), out=ends[place + 1])
-        skipped, costs = costs[1:] + 1, costs + differs
-        np.minimum(costs[:-1], skipped, out=costs[:-1])
-        for step in (1 << power for power in range(band.bit_length())):
-            np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
-        if costs.min() > band:
-            return ends[: place + 2]
-    return ends
-
-
-def _running(combine: np.ufunc, rows: np.ndarray) -> np.ndarray:
-    """Accumulate wide rows in place; several times faster than ``accumulate`` along the first axis."""
-    for before, row in pairwise(rows):
-        combine(before, row, out=row)
-    return rows
-
-
-def _word_pairs(words: np.ndarray) -> np.ndarray:
-    """A 16-bit hash of each two neighbouring words, and 0 outside the text."""
-    hashes = np.maximum((words[:, :-1] * _GOLDEN_32 + words[:, 1:]) >> 16, 1).astype(np.uint16)
-    return hashes * ((words[:, :-1] != 0) & (words[:, 1:] != 0))
-
-
-def _gathered(pairs: Iterator[tuple[np.ndarray, np.ndarray]], size: int = 1 << 18) -> Iterator[np.ndarray]:
-    """The same pairs in batches of about ``size``."""
-    held, count = [], 0
-    for pair in pairs:
-        held.append(np.array(pair))
-        if (count := count + len(pair[0])) >= size:
-            yield np.concatenate(held, axis=1)
-            held, count = [], 0
-    if count:
-        yield np.concatenate(held, axis=1)
-
-
-def _parts(count: int, size: int = _PAIRS_AT_ONCE) -> Iterator[slice]:
-    return (slice(low, low + size) for low in range(0, count, size))
+    kind, diagonals = np.min_scalar_type(own.shape[1] + 2 * band + 2).type, np.arange(-band, band + 1)[:, None]
+    theirs = np.maximum(np.pad(theirs, ((0, 0), (band, band))), LEAST_WORD - 1)
+    fewest, live = np.full((2, len(own), own.shape[1] + 1), np.inf, dtype=np.float32), np.arange(len(own))
+    fewest[..., 0], costs = 0, np.where(diagonals < 0, band + 1, diagonals).astype(kind).repeat(len(own), axis=1)
+    for low in range(0, own.shape[1], _STEPS_AT_ONCE):
+        words = np.ascontiguousarray(own[live, low : low + _STEPS_AT_ONCE].T)
+        source = np.ascontiguousarray(theirs[live, low : low + _STEPS_AT_ONCE + 2 * band].T)
+        ends = np.empty((len(words), *costs.shape), dtype=kind)
+        for place, word in enumerate(words):
+            differs = (source[place : place + len(costs)] != word).view(np.uint8)
+            np.maximum(costs, differs * kind(band + 1), out=ends[place])
+            skipped, costs = costs[1:] + 1, costs + differs
+            np.minimum(costs[:-1], skipped, out=costs[:-1])
+            for step in (1 << power for power in range(band.bit_length())):
+                np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
+        edits = np.where(ends > band, np.float32(np.inf), ends)
+        for table, discounted in zip(fewest, (edits, edits - (rate * diagonals).astype(np.float32))):
+            table[live, low + 1 : low + 1 + len(words)] = discounted.min(axis=1).T
+        is_live = costs.min(axis=0) <= band
+        live, costs = live[is_live], costs.compress(is_live, axis=1)
+        if not len(live):
+            break
+    return fewest
+
+
+def _outer_bits(sets: np.ndarray) -> np.ndarray:
+    """The lowest and the highest member of some sets of seeds, each of which is one run."""
+    lowest = np.bitwise_count((sets & -sets) - 1).astype(np.int64)
+    return np.array([lowest, lowest + np.bitwise_count(sets) - 1])
+
+
+def _from_the_end(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    return combine.accumulate(values[..., ::-1], axis=-1)[..., ::-1]
+
+
+def _parts(values: np.ndarray) -> list[np.ndarray]:
+    return [values[low : low + _ROWS_AT_ONCE] for low in range(0, len(values), _ROWS_AT_ONCE)]

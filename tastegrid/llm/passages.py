@@ -1,20 +1,15 @@
 """Fuzzy substring deduplication by seeding, collinear chaining and alignment.
 
-1. Seeds are the word k-mers that have the lowest hash in some window of k-mers, so copies pick the same.
-2. Each seed is joined to its first occurrence in the corpus. That is linear however common a passage is.
+1. Every run of a few words is a seed. The runs are so short that ``min_identity`` leaves some intact in any passage.
+2. Each seed is joined to its first occurrence in the corpus (``seeds``). That is linear however common a passage is.
 3. The matches of a document with each earlier source are chained in order, with a cost on gaps.
 4. The words around each chain are fetched and aligned, which gives the passage's ends and its edits.
 
-Seeds come in three lengths. Short ones survive edits. Every verbatim repeat of ``min_words`` shares one that
-is nearly as long, which leads to its source even if each of its phrases first occurred somewhere else. But
-that seed too may first occur in a mere piece of the repeat. So the long seeds are joined first, and every run
-of ``min_words`` that overhangs an end of a match, in either of its documents, becomes a seed as a whole.
-
-That settles verbatim repeats and most edited ones. For the words that it leaves uncovered, every run of a few
-words is compared with all its earlier occurrences (see ``holders``), and those matches are chained in turn.
-The runs are so short that ``min_identity`` leaves one intact in any passage, and a single match is enough.
-Every passage comes out of the chaining and its alignment, whose only limits are those two settings. A passage's
-ends take in no stretch with more edits than equal words, unless it would be too short without.
+The seeds of a passage may all have first occurred somewhere else. So those that stay uncovered look among all
+their earlier holders (``holders``), and what they find is chained and aligned in turn, until no passage adds a
+word. Nothing is capped: the only limits are the two settings. A passage's ends take in no stretch with more edits
+than equal words, unless it would be too short without. One that overlaps another and has no seed beyond it is listed
+if its equal words outnumber its edits there by the length of a seed.
 
 Words lie between ASCII white space, with A-Z in lower case.
 
@@ -27,9 +22,9 @@ Repeats within one id stay, and of equally good sources the earliest is named. A
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 
 import numpy as np
@@ -49,59 +44,45 @@ from tastegrid.llm.columns import (
     total_bytes,
     word_count,
 )
-from tastegrid.llm.holders import PIECE_SEEDS, search_all_holders
+from tastegrid.llm.holders import PIECE_SEEDS, HolderSearch
 from tastegrid.llm.kernels.alignment import Alignment, align
 from tastegrid.llm.kernels.chains import Anchor, anchor_groups, chain, merge_on_diagonals, without_redundant
-from tastegrid.llm.kernels.hashes import below, mix, run_hashes, runs, sliding, stable_order
+from tastegrid.llm.kernels.hashes import changes, runs
 from tastegrid.llm.kernels.records import Records
 from tastegrid.llm.kernels.surroundings import Surroundings
 from tastegrid.llm.kernels.texts import NON_SPACE, Texts, Words, slices
-from tastegrid.llm.parcels import Layout, bucket_count, exchange
+from tastegrid.llm.parcels import bucket_count, exchange
+from tastegrid.llm.seeds import ANCHOR, PLACES, first_occurrences
 from tastegrid.operators.joins import look_up, union_all
 from tastegrid.session import Scratch, materialize_as_table
 
-# A seed at word ``x`` of a document, and the earliest occurrence known so far: ``age`` ids and ``shift``
-# words before. The lowest bit of ``seed`` says which of two lengths it has.
-_SEEDS = Layout(seed=np.uint64, doc_id=np.int64, x=np.int32, age=np.int64, shift=np.int32)
-_MATCHES = Layout(doc_id=np.int64, source_id=np.int64, x=np.int32, y=np.int32, length=np.int32)
-_ANCHORS_SCHEMA = ", ".join(f"{name} bigint" for name in _MATCHES.types)
-
 _CHAIN_KEY = ("doc_id", "source_doc_id", "x", "y")
 _CHAIN_NUMBERS = (*_CHAIN_KEY, "x_end", "y_end")
 _CHAINS_SCHEMA = ", ".join([*(f"{name} bigint" for name in _CHAIN_NUMBERS), "anchors binary"])
-_PAGES_SCHEMA = "holder bigint, page bigint, text_hash bigint, offset bigint, words binary"
-_PASSAGE_NUMBERS = ("doc_id", "text_hash", "source_doc_id", *Alignment._fields)
+_TEXT_NUMBERS = ("text_hash", "offset", "n_words")
+_PAGES_SCHEMA = "holder bigint, page bigint, text_hash bigint, offset bigint, n_words bigint, words binary"
+_PASSAGE_NUMBERS = ("doc_id", *_TEXT_NUMBERS, "source_doc_id", *Alignment._fields)
 _PASSAGES_SCHEMA = ", ".join(f"{name} bigint" for name in _PASSAGE_NUMBERS)
 
 _PAGE_WORDS = 256
 _BYTES_PER_WORD = 6
-_MAX_PLACE = (1 << 31) - 1
-_COMBINED_BYTES = 2 << 20
-
-# From the words and the rows of a slice of texts to the ``seed`` and place ``x`` of each kind of seed.
-_SeedChoice = Callable[[Words, pa.RecordBatch], list[Records]]
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """Finds passages of ``min_words`` that a document with a smaller ``doc_id`` has with ``min_identity`` of the words.
 
-    One of every ``seed_window`` consecutive runs of ``seed_words`` is a seed. Skipping a word costs a chain
-    ``gap_cost``, and a chain is aligned if it spans ``min_chain_words``. Those limits hold for the search by first
-    occurrences. The search among all occurrences compares a common seed in pieces of ``piece_seeds``.
+    Skipping a word costs a chain ``gap_cost``. The holders of a common seed are compared in pieces of ``piece_seeds``.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    seed_window: int = 6
     gap_cost: float = 0.1
-    min_chain_words: int = 10
     piece_seeds: int = PIECE_SEEDS
 
     def __post_init__(self) -> None:
-        if not (0 < self.seed_words <= self.min_chain_words <= self._long_words and self.seed_window > 0):
-            raise ValueError("Needs a window and 0 < seed_words <= min_chain_words <= min_words - seed_window + 1")
+        if self.min_words < 2 or not 0 < self.min_identity <= 1:
+            raise ValueError("Needs passages of two words or more, and an identity in (0, 1]")
 
     def find(self, docs: DataFrame) -> DataFrame:
         """A row for each passage: words ``start`` to ``end`` of ``doc_id``, counted from 0, and where they come from.
@@ -110,7 +91,8 @@ class PassageSearch:
         Of passages that end at the same word only the longest is listed, with the earliest source it was traced to.
         """
         longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
-        return self._passages(docs).drop("text_hash").withColumn("identity", (longer - F.col("edits")) / longer)
+        passages = self._passages(docs).drop(*_TEXT_NUMBERS)
+        return passages.withColumn("identity", (longer - F.col("edits")) / longer)
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """The documents, with all their columns, without those passages. One that loses all its text is dropped."""
@@ -119,11 +101,30 @@ class PassageSearch:
         return cut_spans(*attach(docs, text_key(), decisions), alphabet=NON_SPACE)
 
     def _passages(self, docs: DataFrame) -> DataFrame:
-        texts = self._texts(docs)
+        texts, around = self._texts(docs), self._around
         size = total_bytes(texts)
+        buckets = bucket_count(docs.sparkSession, size / _BYTES_PER_WORD)
         with Scratch() as scratch:
-            known = scratch.store(_longest_per_end(self._aligned(self._chains(texts, size, scratch), texts, scratch)))
-            return materialize_as_table(_longest_per_end(self._completed(known, texts, size, scratch)))
+
+            def chained(anchors: DataFrame, min_span: int) -> DataFrame:
+                rows = anchors.where("doc_id != source_id").select(*ANCHOR, block_of(buckets, "doc_id").alias("bucket"))
+                return scratch.store(exchange(rows, buckets, partial(self._chains, min_span=min_span), _CHAINS_SCHEMA))
+
+            # Shorter chains are mostly common lines. They are left to the search among all holders.
+            anchors = scratch.store(first_occurrences(texts, around.seed_words, self.min_words, buckets))
+            chains = chained(anchors, math.ceil(self.min_words * self.min_identity))
+            known = scratch.store(_longest_per_end(self._aligned(chains, texts)))
+
+            holders = HolderSearch(texts, anchors.where("NOT is_long"), around, buckets, scratch)
+            visits = holders.visits(known)
+            held = visits.withColumn("probes", F.lit(0))
+            while not (chains := chained(holders.matches(visits, size, self.piece_seeds), around.seed_words)).isEmpty():
+                added = scratch.store(_additions(known, self._aligned(chains, texts), buckets))
+                if added.isEmpty():
+                    break
+                known = known.union(added)
+                visits = held.union(holders.visits(known, only=added).where("border != 0"))
+            return materialize_as_table(_longest_per_end(known))
 
     def _texts(self, docs: DataFrame) -> DataFrame:
         """Each distinct text of an id, and the ``offset`` from which its words are numbered in seeds and pages.
@@ -138,77 +139,19 @@ class PassageSearch:
         room = (F.ceil(word_count("text") / _PAGE_WORDS) + 1) * _PAGE_WORDS
         end = F.sum("room").over(Window.partitionBy("doc_id").orderBy("text_hash"))
         too_many = F.raise_error(F.lit("The texts of one doc_id have too many words to number"))
-        offset = F.when(end <= _MAX_PLACE, end - F.col("room")).otherwise(too_many).alias("offset")
+        offset = F.when(end < PLACES, end - F.col("room")).otherwise(too_many).alias("offset")
         offsets = shared.select("doc_id", "text_hash", room.alias("room")).select("doc_id", "text_hash", offset)
         return texts.unionByName(materialize_as_table(shared.join(offsets, ["doc_id", "text_hash"])))
 
-    def _aligned(self, chains: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        return self._with_words(scratch.store(chains), texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
-
-    def _completed(self, known: DataFrame, texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-        """The ``known`` passages, and those that a search among all occurrences adds to them."""
-        around = self._around
-        covered = known.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-        marked = texts.join(covered.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
-        found = search_all_holders(marked, size, size / _BYTES_PER_WORD, around, self.piece_seeds, scratch)
-        found = scratch.store(found)
-
-        buckets = bucket_count(texts.sparkSession, found.count() + known.count())
-        parcels = found.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
-        link = partial(self._chain_documents, seed_words=around.seed_words, min_span=around.seed_words)
-        chained = self._aligned(exchange(parcels, buckets, link, _CHAINS_SCHEMA), texts, scratch)
-        offers = union_all(passages.withColumn("rank", F.lit(rank)) for rank, passages in enumerate([known, chained]))
-        return exchange(offers.withColumn("bucket", block_of(buckets, "doc_id")), buckets, _additions, _PASSAGES_SCHEMA)
-
-    def _chains(self, texts: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-        """Match the long seeds, then the short ones and the overhanging runs, and chain each document's matches."""
-        expected_seeds = size / _BYTES_PER_WORD * 4 / (self.seed_window + 1)
-        buckets = bucket_count(texts.sparkSession, expected_seeds)
-        long = _matches(texts, self._long_seeds, (self._long_words,), buckets)
-        anchors = scratch.store(exchange(long, buckets, _anchor_rows, _ANCHORS_SCHEMA))
-
-        marked = texts.join(self._overhangs(anchors).hint("shuffle_hash"), "doc_id", "left")
-        others = _matches(marked, self._other_seeds, (self.seed_words, self.min_words), buckets)
-        known = anchors.mapInArrow(partial(_send_anchors, buckets=buckets), _MATCHES.schema)
-        link = partial(self._chain_documents, seed_words=self.seed_words, min_span=self.min_chain_words)
-        return exchange(others.union(known), buckets, link, _CHAINS_SCHEMA)
-
-    def _overhangs(self, anchors: DataFrame) -> DataFrame:
-        """Per document, where the runs of ``min_words`` begin that hold the first or last seed of an anchor."""
-        offsets = 1 - self.seed_window, F.col("length") - self.min_words + 1
-        places = [
-            F.struct(F.col(holder).alias("doc_id"), (F.col(start) + offset).alias("first"))
-            for holder, start in (("doc_id", "x"), ("source_id", "y"))
-            for offset in offsets
-        ]
-        distinct = anchors.select(F.inline(F.array(*places))).distinct()
-        return distinct.groupBy("doc_id").agg(F.collect_list("first").alias("overhangs"))
-
-    def _long_seeds(self, words: Words, _: pa.RecordBatch) -> list[Records]:
-        return [self._minimizers(words.hashes(), words.remaining(), self._long_words)]
-
-    def _other_seeds(self, words: Words, part: pa.RecordBatch) -> list[Records]:
-        """The short seeds, and the runs of ``min_words`` at each of the ``overhangs`` that fit into their text."""
-        hashes, remaining, (firsts, counts) = words.hashes(), words.remaining(), flatten(part["overhangs"])
-        rows = np.repeat(np.arange(len(part)), counts)[:, None]
-        starts = numbers(firsts)[:, None] - numbers(part["offset"])[rows] + np.arange(self.seed_window - 1)
-        starts = np.unique((starts + words.offsets[rows])[(starts >= 0) & (starts < words.counts[rows])])
-        starts = starts[remaining[starts] >= self.min_words]
-        overhanging = Records(seed=mix(run_hashes(hashes, self.min_words)[starts]), x=starts)
-        return [self._minimizers(hashes, remaining, self.seed_words), overhanging]
-
-    def _minimizers(self, word_hashes: np.ndarray, remaining: np.ndarray, size: int) -> Records:
-        """The runs of ``size`` words whose hash is the lowest of some window that lies within their text."""
-        hashes, margin = run_hashes(word_hashes, size), np.zeros(self.seed_window - 1, dtype=np.uint64)
-        lowest = sliding(np.minimum, np.concatenate([hashes, margin]), self.seed_window)
-        lowest = lowest * (remaining[: len(lowest)] >= size + self.seed_window - 1)
-        chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([margin, lowest]), self.seed_window) == hashes)
-        return Records(seed=mix(hashes[chosen]), x=chosen)
-
-    def _chain_documents(self, parcels: pa.Table, seed_words: int, min_span: int) -> pa.Table:
-        matches = _unpack_matches(parcels)
-        anchors = without_redundant(merge_on_diagonals(matches[matches.doc_id != matches.source_id]), self.min_words)
-        overlap, bounds, packed = seed_words - 1, [], []
+    def _aligned(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
+        return self._with_words(chains, texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
+
+    def _chains(self, matches: pa.Table, min_span: int) -> pa.Table:
+        anchors = without_redundant(merge_on_diagonals(Records.of(matches.select(ANCHOR))), self.min_words)
+        overlap, bounds, packed = self._around.seed_words - 1, [], []
+        # All seeds in a run of one word have the same first occurrence, so a chain can use only one of them.
+        differs = changes(anchors.doc_id, anchors.source_id, anchors.y, anchors.x - np.arange(len(anchors.x)))
+        anchors = anchors[differs | (anchors.length > overlap + 1) | (anchors.length >= min_span)]
         for doc_id, source_id, group in anchor_groups(anchors, min_span, overlap):
             # No passage can afford more edits than it earns with the words of all anchors and around them.
             equal = sum(anchor.length + overlap + self.min_words for anchor in group)
@@ -219,15 +162,9 @@ class PassageSearch:
                     packed.append(np.array(links, dtype=np.int32).tobytes())
         return pa.table({**_columns(bounds, _CHAIN_NUMBERS), "anchors": pa.array(packed, pa.binary())})
 
-    @property
-    def _long_words(self) -> int:
-        """The longest seeds of which a whole window fits into the shortest passage."""
-        return self.min_words - self.seed_window + 1
-
-    @property
+    @cached_property
     def _around(self) -> Surroundings:
-        """Wide enough for the longest passage with no shorter one in it: two runs of ``min_words`` - 1 and a gap."""
-        return Surroundings(self.min_words, self.min_identity, int(2 * (self.min_words - 1) / self.min_identity))
+        return Surroundings(self.min_words, self.min_identity)
 
     def _reach(self, span: int | Column) -> int | Column:
         """How far beyond a chain over ``span`` words a passage can go before it has another seed.
@@ -250,8 +187,9 @@ class PassageSearch:
         requests = chains.select(*_CHAIN_KEY, "anchors", F.inline(wanted))
         begins = (F.col("holder") == F.col("doc_id")) & (F.col("page") == F.floor(F.col("x") / _PAGE_WORDS))
         requests = requests.withColumn("anchors", F.when(begins, F.col("anchors")))
+        texts = texts.join(chains.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct(), "doc_id")
         served = look_up(requests, texts.mapInArrow(_pages, _PAGES_SCHEMA), ["holder", "page"], "inner")
-        pages = F.sort_array(F.collect_list(F.struct("holder", "page", "text_hash", "offset", "words")))
+        pages = F.sort_array(F.collect_list(F.struct("holder", "page", *_TEXT_NUMBERS, "words")))
         return served.groupBy(*_CHAIN_KEY).agg(F.collect_list("anchors")[0].alias("anchors"), pages.alias("pages"))
 
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,21 +211,28 @@ class PassageSearch:
             words, source = (memoryview(b"".join(page["words"] for page in side)).cast("I") for side in (own, theirs))
             dx, dy = own[0]["page"] * _PAGE_WORDS, theirs[0]["page"] * _PAGE_WORDS
             links = [Anchor(x - dx, y - dy, length) for x, y, length in links]
+            if not (links := [Anchor(x, y, n) for x, y, n in links if words[x : x + n] == source[y : y + n]]):
+                continue
             reach, dx, dy = self._reach(links[-1].x + links[-1].length - links[0].x), dx - texts[0], dy - texts[1]
             for found in align(links, words, source, self.min_words, self.min_identity, reach):
                 place = found.start + dx, found.end + dx, found.source_start + dy, found.source_end + dy
-                yield doc_id, own[0]["text_hash"], source_doc_id, *place, found.edits
+                yield doc_id, *map(own[0].get, _TEXT_NUMBERS), source_doc_id, *place, found.edits
 
 
 def _longest_per_end(passages: DataFrame) -> DataFrame:
     origin = F.min(F.struct("start", "source_doc_id", "edits", "source_start", "source_end")).alias("origin")
-    longest = passages.groupBy("doc_id", "text_hash", "end").agg(origin).select("*", "origin.*")
+    longest = passages.groupBy("doc_id", *_TEXT_NUMBERS, "end").agg(origin).select("*", "origin.*")
     return longest.select(*_PASSAGE_NUMBERS)
 
 
-def _additions(offers: pa.Table) -> pa.Table:
-    """All passages of ``rank`` 0, and then, longest first, each other one that covers a word more of its text."""
-    rows = Records(**{name: numbers(offers[name]) for name in (*_PASSAGE_NUMBERS, "rank")})
+def _additions(known: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
+    """Longest first, each passage ``found`` that covers a word more of its text."""
+    offers = union_all(passages.withColumn("rank", F.lit(rank)) for rank, passages in enumerate([known, found]))
+    return exchange(offers.withColumn("bucket", block_of(buckets, "doc_id")), buckets, _covering_more, _PASSAGES_SCHEMA)
+
+
+def _covering_more(offers: pa.Table) -> pa.Table:
+    rows = Records.of(offers)
     ties = rows.source_end, rows.source_start, rows.edits, rows.source_doc_id, rows.start
     order = np.lexsort((*ties, rows.start - rows.end, rows.rank, rows.text_hash, rows.doc_id))
     rows, kept = rows[order], np.zeros(len(order), dtype=bool)
@@ -295,91 +240,11 @@ def _additions(offers: pa.Table) -> pa.Table:
         covered = np.zeros(rows.end[first : first + count].max(), dtype=bool)
         for row in range(first, first + count):
             words = covered[rows.start[row] : rows.end[row]]
-            kept[row] = rows.rank[row] == 0 or not words.all()
+            kept[row] = rows.rank[row] and not words.all()
             words[:] = True
     return offers.select(_PASSAGE_NUMBERS).take(order[kept])
 
 
-def _matches(texts: DataFrame, choose: _SeedChoice, lengths: tuple[int, ...], buckets: int) -> DataFrame:
-    """Join seeds of one or two ``lengths`` to their first occurrence, in steps that no common seed can overload.
-
-    Within a slice of text, the first occurrence of a seed leads the others. The leaders of all slices
-    meet and learn the very first occurrence; then each passes it on to its own followers.
-    """
-
-    def meet_leaders(parcels: pa.Table) -> pa.Table:
-        seeds = _SEEDS.unpack(parcels)
-        home, seeds = _with_leader(seeds), _adopt_earliest(seeds)
-        follows = (seeds.age != 0) | (seeds.shift != 0)
-        return _SEEDS.pack(seeds[follows], below(home[follows], buckets))
-
-    def tell_followers(parcels: pa.Table) -> pa.Table:
-        seeds = _adopt_earliest(_SEEDS.unpack(parcels))
-        seeds = seeds[(seeds.age != 0) | (seeds.shift != 0)]
-        matches = Records(doc_id=seeds.doc_id, source_id=seeds.doc_id - seeds.age, x=seeds.x)
-        matches.y, matches.length = seeds.x - seeds.shift, np.array(lengths)[seeds.seed & 1]
-        return _to_documents(matches, buckets)
-
-    # The sort makes a retried task choose the same leaders as the lost one did.
-    ordered = texts.sortWithinPartitions("doc_id")
-    seeds = ordered.mapInArrow(partial(_send_seeds, choose=choose, buckets=buckets), _SEEDS.schema)
-    return exchange(exchange(seeds, buckets, meet_leaders, _SEEDS.schema), buckets, tell_followers, _MATCHES.schema)
-
-
-def _send_seeds(batches: Iterator[pa.RecordBatch], choose: _SeedChoice, buckets: int) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _COMBINED_BYTES, len(batch))):
-        words = Words.of(Texts.of(part["text"]), NON_SPACE)
-        kinds = choose(words, part)
-        for kind, seeds in enumerate(kinds):
-            seeds.seed = seeds.seed >> 1 << 1 | kind
-        seeds = Records.concatenate(kinds)
-        rows = words.rows()[seeds.x]
-        seeds.doc_id, seeds.x = numbers(part["doc_id"])[rows], seeds.x - words.offsets[rows]
-        seeds.x += numbers(part["offset"])[rows]
-        seeds.age = seeds.shift = np.zeros_like(rows)
-        seeds = _adopt_earliest(seeds)
-        leads = (seeds.age == 0) & (seeds.shift == 0)
-        yield from _SEEDS.pack(seeds, below(np.where(leads, seeds.seed, _with_leader(seeds)), buckets)).to_batches()
-
-
-def _send_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        anchors = Records(**{name: numbers(batch[name]) for name in _MATCHES.types})
-        yield from _to_documents(anchors, buckets).to_batches()
-
-
-def _to_documents(matches: Records, buckets: int) -> pa.Table:
-    return _MATCHES.pack(matches, below(mix(matches.doc_id), buckets))
-
-
-def _unpack_matches(parcels: pa.Table) -> Records:
-    return Records(**{name: values.astype(np.int64) for name, values in vars(_MATCHES.unpack(parcels)).items()})
-
-
-def _anchor_rows(parcels: pa.Table) -> pa.Table:
-    return pa.table(vars(merge_on_diagonals(_unpack_matches(parcels))))
-
-
-def _adopt_earliest(seeds: Records) -> Records:
-    """Tell all records of a seed the earliest occurrence that any of them knows."""
-    order = stable_order(seeds.seed.astype(np.uint32))
-    _, counts = runs(seeds.seed[order].astype(np.uint32))
-    repeated = order[np.repeat(counts > 1, counts)]
-    some = seeds[repeated]
-    source_id, y = some.doc_id - some.age, some.x - some.shift
-    order = np.lexsort((y, source_id, some.seed))
-    starts, counts = runs(some.seed[order])
-    earliest, rows = np.repeat(order[starts], counts), repeated[order]
-    age, shift = seeds.age.copy(), seeds.shift.copy()
-    age[rows], shift[rows] = seeds.doc_id[rows] - source_id[earliest], seeds.x[rows] - y[earliest]
-    return Records(**{**vars(seeds), "age": age, "shift": shift})
-
-
-def _with_leader(seeds: Records) -> np.ndarray:
-    """A hash that a leader shares with its followers."""
-    return mix(mix(seeds.doc_id - seeds.age) ^ seeds.seed)
-
-
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's words as 32-bit hashes, page by page."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -390,8 +255,8 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.append(words.offsets[rows] + pages * _PAGE_WORDS, len(hashes)) * hashes.itemsize
         pages = pages + numbers(part["offset"])[rows] // _PAGE_WORDS
         holders = {"holder": part["doc_id"].take(rows), "page": pages, "text_hash": part["text_hash"].take(rows)}
-        packed = Texts(hashes.tobytes(), offsets).to_arrow()
-        yield pa.record_batch({**holders, "offset": part["offset"].take(rows), "words": packed})
+        holders |= {"offset": part["offset"].take(rows), "n_words": words.counts[rows].astype(np.int64)}
+        yield pa.record_batch({**holders, "words": Texts(hashes.tobytes(), offsets).to_arrow()})
 
 
 def _columns(rows: list[tuple], names: tuple[str, ...]) -> dict[str, np.ndarray]:
