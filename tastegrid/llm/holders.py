@@ -65,9 +65,12 @@ class HolderSearch:
             "doc_id", start + F.col("offset"), end + F.col("offset"), start >= size, end + size <= F.col("n_words")
         )
         rows = self._anchors.unionByName(covered.toDF(*_COVERED), allowMissingColumns=True)
-        rows = rows if only is None else rows.join(only.select("doc_id"), "doc_id", "left_semi")
-        rows = rows.withColumn("bucket", block_of(self._buckets, "doc_id"))
-        return self._scratch.store(exchange(rows, self._buckets, partial(_visits, around=self._around), _VISITS_SCHEMA))
+        buckets = self._buckets
+        if only is not None:
+            rows = rows.join(only.select("doc_id"), "doc_id", "left_semi")
+            buckets = min(buckets, bucket_count(rows.sparkSession, only.agg(F.sum("n_words")).first()[0]))
+        rows = rows.withColumn("bucket", block_of(buckets, "doc_id"))
+        return self._scratch.store(exchange(rows, buckets, partial(_visits, around=self._around), _VISITS_SCHEMA))
 
     def matches(self, visits: DataFrame, text_bytes: int, piece_seeds: int) -> DataFrame:
         """For each probe, an anchor to the earliest holder with which it lies in a passage.
@@ -88,7 +91,7 @@ class HolderSearch:
         in_waves = (met.where(block_of(waves, "cell") == wave) for wave in range(waves))
         found = union_all(self._scratch.store(self._compare(some, piece_seeds, tasks)) for some in in_waves)
         earliest = F.min_by(F.struct(*ANCHOR), F.struct("source_id", "source_origin")).alias("earliest")
-        return found.groupBy("doc_id", "seed").agg(earliest).select("earliest.*")
+        return self._scratch.store(found.groupBy("doc_id", "seed").agg(earliest).select("earliest.*"))
 
     def _compare(self, visits: DataFrame, piece_seeds: int, tasks: int) -> DataFrame:
         """Fetch the visits' words and bring every two of a cell together in one call."""

@@ -8,7 +8,7 @@ places. Only they are aligned, many at once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -30,15 +30,19 @@ CELL_SEEDS = 62
 # In a run of one repeated word, a seed stands for up to so many of the following ones.
 MAX_SLACK = 31
 
-_LEAST_CLUES = 3
 _SLOT_BITS = 22
 _ROWS_AT_ONCE = 1000
 _STEPS_AT_ONCE = 16
 _HITS_AT_ONCE = 1 << 19
 _WAVE_GROWTH = 8
 
-# Clues with more entries than this for each holder are dearer than trying the holders in turn.
-_ENTRIES_PER_HOLDER = 512
+# Prices are in alignments for each holder.
+_CHEAP = 0.002
+_ENTRY_PRICE = 0.0005
+
+# About this share of a word's entries lies where it counts as a clue.
+_IN_PLACE = 0.07
+
 _ROUNDING = 1e-3
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
@@ -132,7 +136,7 @@ class Surroundings:
         return Exposure(outwards(beyond & _from_the_end(np.logical_or, short <= forgiven)), short.min(axis=1))
 
     def are_matches(self, own: np.ndarray, theirs: np.ndarray, cores: np.ndarray, covered: np.ndarray) -> np.ndarray:
-        """Whether passages run through some ``cores`` of so many equal words, given the words outwards by side and pair.
+        """Whether passages run through ``cores`` of so many equal words, given the words outwards by side and pair.
 
         On a side with a ``covered`` length of 0 or more, the passage must also gain a seed's length beyond that.
         """
@@ -213,8 +217,8 @@ class CellSearch:
         if not len(probes) or not len(holders):
             return
         slots, stride = self._slots(holders), self._around.width + self._bands.max() + 1
-        counts = np.bincount(slots.ravel(), minlength=1 << _SLOT_BITS).astype(np.int32)
-        earliest = np.full(len(counts), len(self._pending), dtype=np.int32)
+        counts, earliest = (np.full(1 << _SLOT_BITS, value, dtype=np.int32) for value in (0, len(self._pending)))
+        np.add.at(counts, slots.ravel(), np.int32(1))
         np.minimum.at(earliest, slots.ravel(), holders.astype(np.int32).repeat(slots.shape[1]))
         clues = Records.concatenate([self._clues(some, counts, earliest) for some in _parts(probes)])
         is_clue = np.zeros(len(counts), dtype=bool)
@@ -238,27 +242,31 @@ class CellSearch:
     def _clues(self, probes: np.ndarray, counts: np.ndarray, earliest: np.ndarray) -> Records:
         """The clues that earlier documents have, given the ``counts`` and the ``earliest`` holder of each slot.
 
-        Where several clues are too dear one must do, and failing that the cell itself.
+        Where they are not cheap, other ways to choose them are tried. If all are too dear, the cell is the clue.
         """
         slots = self._slots(probes)
         costs = counts.take(slots) * ((earliest.take(slots) < self._earlier[1][probes, None]) & (slots != 0))
-        chosen = np.zeros(costs.shape, dtype=bool)
-        rows = np.flatnonzero(self._exposure(probes, costs[:, :-1] == 0, forgiven=0).shortfall <= 0)
-        for least in (min(_LEAST_CLUES, self._around.seed_words), 1):
-            words, needed = self._rarest(probes[rows], costs[rows, :-1], least)
-            fits = (costs[rows, :-1] * words).sum(axis=1) / _ENTRIES_PER_HOLDER <= costs[rows, -1]
-            chosen[rows[fits], :-1], self._needed[probes[rows[fits]]], rows = words[fits], needed[fits], rows[~fits]
-        chosen[rows, -1] = True
+        around, chosen = self._around, np.zeros(costs.shape, dtype=bool)
+        hopeful = self._exposure(around.in_passages, probes, costs[:, :-1] == 0, forgiven=0).shortfall <= 0
+        chosen[:, -1], prices, crowd = hopeful, hopeful.astype(float), costs[:, -1].clip(1)
+        ways = [(around.in_sequels, min(3, around.seed_words), self._visits.border[probes] != 0)]
+        for within, least, applies in ways + [(around.in_passages, least, True) for least in (3, 6, 1)]:
+            rows = np.flatnonzero(applies & (prices > _CHEAP) & (prices * crowd > 2))
+            words, needed = self._rarest(within, probes[rows], costs[rows, :-1], least)
+            price = _price((costs[rows, :-1] * words).sum(axis=1) / crowd[rows], needed)
+            rows = rows[cheaper := price < prices[rows]]
+            chosen[rows], prices[rows] = np.pad(words[cheaper], ((0, 0), (0, 1))), price[cheaper]
+            self._needed[probes[rows]] = needed[cheaper]
         rows, columns = np.nonzero(chosen & (costs > 0))
         return Records(own=probes[rows], column=columns, slot=slots[rows, columns].astype(np.int64))
 
-    def _rarest(self, probes: np.ndarray, costs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def _rarest(self, within: Callable, probes: np.ndarray, costs: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
         """Take ever more common words until any match needs the ``least`` number of them, and say how many it needs."""
         taken, rows, needed = costs == 0, np.arange(len(probes)), np.ones(len(probes), dtype=np.int64)
         while len(rows):
-            exposed, shortfall = self._exposure(probes[rows], taken[rows], least - 1)
+            exposed, shortfall = self._exposure(within, probes[rows], taken[rows], least - 1)
             exposed, prices, needed[rows] = exposed & ~taken[rows], costs[rows], shortfall if least > 1 else 1
-            taken[rows] |= exposed & (prices <= 4 * np.where(exposed, prices, prices.max()).min(axis=1, keepdims=True))
+            taken[rows] |= exposed & (prices <= 2 * np.where(exposed, prices, prices.max()).min(axis=1, keepdims=True))
             rows = rows[exposed.any(axis=1)]
         return taken, needed
 
@@ -284,12 +292,8 @@ class CellSearch:
         distance = np.maximum(low - hits.sought, hits.sought + 1 - high).clip(0)
         return abs(hits.column - hits.sought) * self._around.min_identity <= distance + _ROUNDING
 
-    def _exposure(self, own: np.ndarray, lacking: np.ndarray, forgiven: int) -> Exposure:
-        around, visits = self._around, self._visits[own]
-        words, shortfall = self._words[visits.row] != 0, np.zeros(len(own), dtype=np.int64)
-        for rows, within in ((visits.border == 0, around.in_passages), (visits.border != 0, around.in_sequels)):
-            words[rows], shortfall[rows] = within(visits[rows], words[rows], lacking[rows], forgiven)
-        return Exposure(words, shortfall)
+    def _exposure(self, within: Callable, own: np.ndarray, lacking: np.ndarray, forgiven: int) -> Exposure:
+        return within(self._visits[own], self._words[self._visits.row[own]] != 0, lacking, forgiven)
 
     def _slots(self, chosen: np.ndarray) -> np.ndarray:
         """For each word of some visits a hash of it and the cell, or 0 outside the text; and last one for the cell."""
@@ -298,6 +302,13 @@ class CellSearch:
         return np.maximum(hashes >> 32 - _SLOT_BITS, 1) * (words != 0)
 
 
+def _price(entries: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Roughly what a holder costs: its ``entries``, and by a Poisson tail the chance that it has the ``needed``."""
+    share = np.minimum(entries * _IN_PLACE / needed, 1)
+    chance = (share * np.exp(1 - share)) ** needed / np.sqrt(np.pi * np.where(share < 1, needed, 1))
+    return entries * _ENTRY_PRICE + chance
+
+
 def _fewest_edits(own: np.ndarray, theirs: np.ndarray, band: int, rate: float) -> np.ndarray:
     """By row and length of ``own``, the edits of the best alignment that ends in two equal words, up to ``band``.
 
@@ -318,9 +329,9 @@ def _fewest_edits(own: np.ndarray, theirs: np.ndarray, band: int, rate: float) -
             np.minimum(costs[:-1], skipped, out=costs[:-1])
             for step in (1 << power for power in range(band.bit_length())):
                 np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
-        edits = np.where(ends > band, np.float32(np.inf), ends)
-        for table, discounted in zip(fewest, (edits, edits - (rate * diagonals).astype(np.float32))):
-            table[live, low + 1 : low + 1 + len(words)] = discounted.min(axis=1).T
+        ends |= np.negative(ends > band, dtype=kind)
+        least, discounted = ends.min(axis=1), (ends - (rate * diagonals).astype(np.float32)).min(axis=1)
+        fewest[:, live, low + 1 : low + 1 + len(words)] = np.where(least.T > band, np.inf, [least.T, discounted.T])
         is_live = costs.min(axis=0) <= band
         live, costs = live[is_live], costs.compress(is_live, axis=1)
         if not len(live):

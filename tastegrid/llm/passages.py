@@ -22,10 +22,10 @@ Repeats within one id stay, and of equally good sources the earliest is named. A
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,7 @@ _PASSAGES_SCHEMA = ", ".join(f"{name} bigint" for name in _PASSAGE_NUMBERS)
 
 _PAGE_WORDS = 256
 _BYTES_PER_WORD = 6
+_BUCKET_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -105,21 +106,18 @@ class PassageSearch:
         size = total_bytes(texts)
         buckets = bucket_count(docs.sparkSession, size / _BYTES_PER_WORD)
         with Scratch() as scratch:
-
-            def chained(anchors: DataFrame, min_span: int) -> DataFrame:
-                rows = anchors.where("doc_id != source_id").select(*ANCHOR, block_of(buckets, "doc_id").alias("bucket"))
-                return scratch.store(exchange(rows, buckets, partial(self._chains, min_span=min_span), _CHAINS_SCHEMA))
-
-            # Shorter chains are mostly common lines. They are left to the search among all holders.
             anchors = scratch.store(first_occurrences(texts, around.seed_words, self.min_words, buckets))
-            chains = chained(anchors, math.ceil(self.min_words * self.min_identity))
-            known = scratch.store(_longest_per_end(self._aligned(chains, texts)))
+            # Shorter chains are mostly common lines. They are left to the search among all holders.
+            found = self._aligned(anchors, math.ceil(self.min_words * self.min_identity), texts, scratch)
+            known = scratch.store(_longest_per_end(found))
 
             holders = HolderSearch(texts, anchors.where("NOT is_long"), around, buckets, scratch)
             visits = holders.visits(known)
             held = visits.withColumn("probes", F.lit(0))
-            while not (chains := chained(holders.matches(visits, size, self.piece_seeds), around.seed_words)).isEmpty():
-                added = scratch.store(_additions(known, self._aligned(chains, texts), buckets))
+            while not (matches := holders.matches(visits, size, self.piece_seeds)).isEmpty():
+                found = scratch.store(self._aligned(matches, around.seed_words, texts, scratch))
+                offers = union_all(some.withColumn("rank", F.lit(rank)) for rank, some in enumerate([known, found]))
+                added = scratch.store(_by_document(offers, _covering_more, _PASSAGES_SCHEMA))
                 if added.isEmpty():
                     break
                 known = known.union(added)
@@ -143,7 +141,10 @@ class PassageSearch:
         offsets = shared.select("doc_id", "text_hash", room.alias("room")).select("doc_id", "text_hash", offset)
         return texts.unionByName(materialize_as_table(shared.join(offsets, ["doc_id", "text_hash"])))
 
-    def _aligned(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
+    def _aligned(self, anchors: DataFrame, min_span: int, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The passages along the chains of ``min_span`` words that stored anchors form."""
+        anchors = anchors.where("doc_id != source_id").select(*ANCHOR)
+        chains = scratch.store(_by_document(anchors, partial(self._chains, min_span=min_span), _CHAINS_SCHEMA))
         return self._with_words(chains, texts).mapInArrow(self._align, _PASSAGES_SCHEMA)
 
     def _chains(self, matches: pa.Table, min_span: int) -> pa.Table:
@@ -194,12 +195,14 @@ class PassageSearch:
 
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(low, 256) for batch in batches for low in range(0, len(batch), 256)):
-            passages = [passage for row in part.to_pylist() for passage in self._align_chain(**row)]
-            yield pa.record_batch(_columns(passages, _PASSAGE_NUMBERS))
-
-    def _align_chain(
-        self, doc_id: int, source_doc_id: int, anchors: bytes, pages: list[dict], **_: int
-    ) -> Iterator[tuple]:
+            flat, counts = flatten(part["pages"])
+            names, fields = flat.type.names, [numbers(field).tolist() for field in flat.flatten()]
+            pages = (dict(zip(names, values)) for values in zip(*fields))
+            chains = zip(*(numbers(part[name]).tolist() for name in ("doc_id", "source_doc_id", "anchors")))
+            aligned = (self._align_chain(*one, list(islice(pages, count))) for one, count in zip(chains, counts))
+            yield pa.record_batch(_columns([passage for passages in aligned for passage in passages], _PASSAGE_NUMBERS))
+
+    def _align_chain(self, doc_id: int, source_doc_id: int, anchors: bytes, pages: list[dict]) -> Iterator[tuple]:
         sides = [[page for page in pages if page["holder"] == holder] for holder in (doc_id, source_doc_id)]
         offsets = [{page["page"]: page["offset"] for page in side} for side in sides]
 
@@ -225,13 +228,14 @@ def _longest_per_end(passages: DataFrame) -> DataFrame:
     return longest.select(*_PASSAGE_NUMBERS)
 
 
-def _additions(known: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
-    """Longest first, each passage ``found`` that covers a word more of its text."""
-    offers = union_all(passages.withColumn("rank", F.lit(rank)) for rank, passages in enumerate([known, found]))
-    return exchange(offers.withColumn("bucket", block_of(buckets, "doc_id")), buckets, _covering_more, _PASSAGES_SCHEMA)
+def _by_document(rows: DataFrame, receive: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``receive`` with all stored rows of a few documents at a time."""
+    buckets = bucket_count(rows.sparkSession, rows.count(), _BUCKET_ROWS)
+    return exchange(rows.withColumn("bucket", block_of(buckets, "doc_id")), buckets, receive, schema)
 
 
 def _covering_more(offers: pa.Table) -> pa.Table:
+    """Longest first, each passage of ``rank`` 1 that covers a word more of its text than those of ``rank`` 0."""
     rows = Records.of(offers)
     ties = rows.source_end, rows.source_start, rows.edits, rows.source_doc_id, rows.start
     order = np.lexsort((*ties, rows.start - rows.end, rows.rank, rows.text_hash, rows.doc_id))

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from tastegrid.llm.jobs import read_table, repeated_passages
 from tastegrid.llm.kernels.alignment import edit_distance, extensions
 from tastegrid.llm.kernels.chains import Anchor, chain
+from tastegrid.llm.kernels.records import Records
+from tastegrid.llm.kernels.surroundings import LEAST_WORD, CellSearch, Surroundings
 from tastegrid.llm.passages import PassageSearch
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns, words
 
@@ -248,6 +250,41 @@ def test_covered_words_equal_a_brute_force_search_despite_long_gaps_and_overlaps
     assert [covered_words(rows, doc_id) for doc_id in range(len(texts))] == expected
 
 
+def test_runs_of_one_word_are_matched_at_any_shift(spark):
+    # Made-up junk. Each repeated word first occurs in a text that is too short to be a source.
+    families = [
+        ("x " * 44 + "p q r s t end", "a " + "x " * 45 + "b c d e end f", range(1, 51)),
+        ("x " * 48, "a " + "x " * 20 + "b " + "x " * 20 + "c " + "x " * 10 + "d", range(1, 53)),
+        ("top p q " + "x " * 90, "top a b " + "x " * 47 + "c", range(50)),
+        ("x " * 90 + "p", "a b c " + "x " * 45 + "d e f", ()),
+        ("p " + "x " * 39, "x " * 70, ()),
+    ]
+    texts, expected = [], []
+    for number, (source, copy, covered) in enumerate(families):
+        texts += [" ".join(f"{word}{number}" for word in text.split()) for text in ("x " * 4, source, copy)]
+        expected += [set(), set(), set(covered)]
+    rows = PassageSearch().find(documents(spark, texts)).collect()
+    assert [covered_words(rows, doc_id) for doc_id in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize(("line", "step", "share"), [(12, 4, 0.001), (20, 3, 0.02), (30, 2, 0.5)])
+def test_clues_spare_the_holders_of_a_common_line_most_alignments(monkeypatch, line, step, share):
+    # Made-up words of Zipf's frequencies around one line. The last text goes on like text 7, with ten words replaced.
+    around, holders, aligned = Surroundings(50, 0.8), 400, []
+    hashes = np.exp(np.random.default_rng(19).uniform(0, 12, (holders, around.width))).astype(np.uint32) + LEAST_WORD
+    low, high, seeds = around.reach, around.reach + line, 2 ** (line - 3) - 1
+    hashes[:, low:high], hashes[-1, high : low + 50] = hashes[0, low:high], hashes[7, high : low + 50]
+    hashes[-1, high : low + 50 : step] = 2**30
+    alike = dict(cell=1, low=low, high=high, holds=seeds, probes=seeds, border=0, slack=0)
+    visits = Records(**{name: np.full(holders, value) for name, value in alike.items()})
+    visits.doc_id = visits.row = np.arange(holders)
+    search, everyone = CellSearch(around, visits, hashes), np.ones(holders, dtype=bool)
+    matching = search._matching
+    monkeypatch.setattr(search, "_matching", lambda own, *others: aligned.extend(own) or matching(own, *others))
+    assert [found[:2] for found in search.sources(everyone, everyone)] == [(holders - 1, 7)]
+    assert len(aligned) < share * holders * (holders - 1) / 2
+
+
 def test_removal_keeps_the_first_occurrence_and_other_columns(spark):
     passage = prose(random.Random(10), 70, "de")
     texts = [passage, f"Start {passage} end", passage, None]
