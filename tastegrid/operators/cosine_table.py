@@ -81,13 +81,14 @@ class CosineTable:
     def closest_rated(
         self, pairs: DataFrame, history: DataFrame, limit: int, piece_lookups: int = PIECE_LOOKUPS
     ) -> DataFrame:
-        """For each distinct pair whose user is in ``history``, that user's ``limit`` other movies most like its own.
+        """For each distinct pair of a user and a movie in ``history``, the user's ``limit`` other movies most like it.
 
         Its ``lines`` have their ``other`` id, ``score`` and rating ``value``, best first. A block gets one request
         per user. If those are too much for a task, as with a movie that everyone rated, they are cut into pieces:
         the first still goes to the block, and each further one gets a copy of it.
         """
-        requests = self._requests(pairs, F.collect_set("movie_id"), history, F.collect_list(F.struct(*_RATING)))
+        known = restrict_to(pairs, history, MOVIES)
+        requests = self._requests(known, F.collect_set("movie_id"), history, F.collect_list(F.struct(*_RATING)))
         sizes = self._requests(pairs, F.count("*"), history, F.count("*"))
         lookups = F.col("rated").cast("double") * (F.col("targets") + _LOOKUPS_PER_RATING)
         loads = sizes.groupBy("block").agg(F.ceil(F.sum(lookups) / piece_lookups).cast("int").alias("pieces"))
