@@ -69,8 +69,8 @@ class Routes(NamedTuple):
 class PopularPart:
     """The entries that one side of a tile has in the popular columns, row by row and rarest first.
 
-    The columns are dealt to the bits of a ``signature``, and a row's ``peak`` is the greatest length that it has
-    within the columns of one bit. Each bit that two rows share thus adds at most the product of their peaks.
+    The columns are dealt to the bits of a ``signature``. The bits that two rows share add at most the product of
+    the greatest lengths that each row has within so many bits.
     """
 
     def __init__(self, side: Entries, first_popular: int):
@@ -81,17 +81,22 @@ class PopularPart:
         self.count, self._lists_per_column = np.bincount(self.row, minlength=n_rows), _WITH_SECOND + n_columns
         self.start = segment_starts(self.count)
 
-        # Unsigned sums wrap around, so their differences are exact however many rows come before.
-        squares = np.cumulative_sum(np.ceil(self.weight**2 / _SQUARE_UNIT).astype(np.uint64), include_initial=True)
+        squares = _running_units(self.weight**2)
         self.tail = np.sqrt((squares[(self.start + self.count)[self.row]] - squares[:-1]) * _SQUARE_UNIT)
-        self.length = np.append(self.tail, 0)[self.start] * (self.count > 0)
 
         words = min(n_columns // 64 + 1, _SIGNATURE_WORDS)
         held, of_entry = np.unique(self.column % (64 * words) * n_rows + self.row, return_inverse=True)
-        (bit, row), lengths = np.divmod(held, n_rows), np.sqrt(np.bincount(of_entry, self.weight**2))
-        self.signature, self.peak = np.zeros((words, n_rows), dtype=np.uint64), np.zeros(n_rows)
-        np.bitwise_or.at(self.signature, (bit // 64, row), (lengths > 0) << (bit % 64).astype(np.uint64))
-        np.maximum.at(self.peak, row, lengths)
+        (bit, row), squared = np.divmod(held, n_rows), np.bincount(of_entry, self.weight**2)
+        self.signature = np.zeros((words, n_rows), dtype=np.uint64)
+        np.bitwise_or.at(self.signature, (bit // 64, row), (squared > 0) << (bit % 64).astype(np.uint64))
+
+        order, self._first_bit = np.lexsort((-squared, row)), segment_starts(np.bincount(row, minlength=n_rows))
+        squares = _running_units(squared[order])
+        self._longest = np.append(0, np.sqrt((squares[1:] - squares[self._first_bit[row[order]]]) * _SQUARE_UNIT))
+
+    def longest_within(self, rows: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """The greatest length that some rows have within so many of their bits, one at least."""
+        return self._longest.take(self._first_bit.take(rows) + bits)
 
     def postings(self, id_columns: np.ndarray) -> Routes:
         """Where the entries are kept. Only the ``id_columns`` get a list by id."""
@@ -245,11 +250,11 @@ class Search(ABC):
         settling = self.settle(*self._meet_in_rare_columns())
         longest = min(int(self.lists.depth.max(initial=0)), _STEP_ENTRIES)
         reader = self.tile.own.row[self.readings.entry] - self.rows.start
-        steps = longest // np.bincount(reader)[reader] * 2 + 2
+        steps = 2 * longest // np.bincount(reader)[reader] + 1
         self._read(steps)
         next(settling)
         while len(self._unfinished):
-            self._read(steps := np.minimum(3 * steps, _STEP_ENTRIES))
+            self._read(steps := np.minimum(2 * steps, _STEP_ENTRIES))
         next(settling, None)
         self.tile.has_met[np.concatenate(self._met)] = False
         return self.lists.final()
@@ -277,8 +282,7 @@ class Search(ABC):
         own, theirs, shared = self.tile.own, self.tile.theirs, np.zeros(len(probe), dtype=np.uint16)
         for own_word, their_word in zip(own.signature[:, self.rows], theirs.signature):
             shared += np.bitwise_count(own_word.take(probe) & their_word.take(other))
-        by_peaks = shared * own.peak[self.rows].take(probe) * theirs.peak.take(other)
-        return np.minimum(by_peaks, own.length[self.rows].take(probe) * theirs.length.take(other))
+        return own.longest_within(probe + self.rows.start, shared) * theirs.longest_within(other, shared) * (shared > 0)
 
     def complete(self, pairs: Pairs) -> np.ndarray:
         """Add the popular columns to some pairs, offer them to the lists and return their scores."""
@@ -325,7 +329,6 @@ class Search(ABC):
         hopeful = np.flatnonzero(hopeful & ~tile.has_met.take(probe * len(tile.candidates.ids) + other))
         new = hopeful.take(self._number(probe.take(hopeful), other.take(hopeful))[0])
         self.complete(Pairs(probe.take(new), other.take(new), np.zeros(len(new)), np.zeros_like(new)))
-        return True
 
     def _number(self, probe: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slots = probe * len(self.tile.candidates.ids) + other
@@ -443,6 +446,11 @@ def _by_promise(number: np.ndarray, ceiling: np.ndarray, lists: Shortlists) -> I
     yield hopeful.compress(ceiling >= _floor(lists.bar).take(number))
 
 
+def _running_units(squares: np.ndarray) -> np.ndarray:
+    """Running sums from 0. They are unsigned and wrap around, so their differences are exact however long they run."""
+    return np.cumulative_sum(np.ceil(squares / _SQUARE_UNIT).astype(np.uint64), include_initial=True)
+
+
 def _floor(bar: np.ndarray) -> np.ndarray:
     """A little less than the lowest score that is rounded to that of a bar."""
     return (-(bar >> 32) - 0.501) / RANK_RESOLUTION
