@@ -349,7 +349,9 @@ class RowSearch(Search):
         return self.lists.bar[self.popular_row[entry]]
 
     def settle(self, pairs: Pairs, pair_of_match: np.ndarray, matched: np.ndarray) -> Iterator[None]:
-        chosen = _by_promise(pairs.probe, pairs.score + self.most_added(pairs.probe, pairs.other), self.lists)
+        ceiling = pairs.score + self.most_added(pairs.probe, pairs.other)
+        ceiling[pairs.other == self._excluded.take(pairs.probe)] = -np.inf
+        chosen = _by_promise(pairs.probe, ceiling, self.lists)
         self.complete(pairs[next(chosen)])
         yield
         self.complete(pairs[next(chosen)])
