@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, product
+from itertools import compress, count, pairwise, product
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +57,11 @@ def align(
         texts = (words, core.start, core.end), (source, core.source_start, core.source_end)
         before = [text[max(start - reach, 0) : start][::-1] for text, start, _ in texts]
         after = [text[end : end + reach] for text, _, end in texts]
+        left, right = _equal_beginning(*before), _equal_beginning(*after)
+        grown = Alignment(*(bound for _, start, end in texts for bound in (start - left, end + right)), core.edits)
+        # A core that stays too short may have to spread the equal words next to it out, so it cannot just take them.
+        if is_passage(grown):
+            core, before, after = grown, [side[left:] for side in before], [side[right:] for side in after]
         lengths = _affordable(core, [_lacking(*sides) for sides in (before, after)], min_identity, is_passage(core))
         spare = allowed_edits((core.longer + sum(lengths)) / min_identity, min_identity) - core.edits
         sides = [(own[:length], theirs[: length + spare]) for (own, theirs), length in zip((before, after), lengths)]
@@ -91,29 +97,36 @@ def edit_distance(left: Sequence[int], right: Sequence[int], limit: float = math
 def extensions(left: Sequence[int], right: Sequence[int], max_edits: int, only_gains: bool) -> list[Extension]:
     """For each number of edits, the alignments of two beginnings that get furthest in either sequence.
 
-    With ``only_gains``, those that must have more edits than equal words may be left out.
+    With ``only_gains``, those whose last stretch has more edits than equal words may be left out.
     """
     places = _places_of(right)
     left, furthest = left[: _horizon(left, places, max_edits, only_gains)], defaultdict(list)
+    lead = 0 if only_gains else -2 * max_edits
     for length, (rises, falls) in enumerate(_distance_rows(left, places, len(right))):
         # Only the last word of a run of equal ones can end the furthest alignment.
         going_on = places.get(left[length], 0) >> 1 if length < len(left) else 0
-        ends = places.get(left[length - 1], 0) & ~going_on & _band(length, max_edits) if length else 0
+        ends = places.get(left[length - 1], 0) & ~going_on if length else 0
+        ends = ends and ends & _band(length, min(max_edits, length - lead))
         while ends:
             within, ends = ends ^ (ends - 1), ends & (ends - 1)
             edits = length + (rises & within).bit_count() - (falls & within).bit_count()
-            if edits <= max_edits:
-                furthest[edits].append(Extension(length, within.bit_length(), edits))
+            if edits <= max_edits and max(length, theirs := within.bit_length()) - 2 * edits >= lead:
+                furthest[edits].append(Extension(length, theirs, edits))
+                lead = max(lead, min(length, theirs) - 2 * edits) if only_gains else lead
     by_source = (max(alike, key=lambda found: found.source_words) for alike in furthest.values())
     return sorted({Extension(0, 0, 0), *map(max, furthest.values()), *by_source})
 
 
+def _equal_beginning(left: Sequence[int], right: Sequence[int]) -> int:
+    return next(compress(count(), map(ne, left, right)), min(len(left), len(right)))
+
+
 def _lacking(left: Sequence[int], right: Sequence[int]) -> np.ndarray:
     """For each beginning of ``left``, how many of its words ``right`` has not, or not as often."""
     unused, lacks = Counter(right), bytearray(len(left) + 1)
     for length, word in enumerate(left, 1):
-        if count := unused.get(word):
-            unused[word] = count - 1
+        if copies := unused.get(word):
+            unused[word] = copies - 1
         else:
             lacks[length] = 1
     return np.cumsum(lacks, dtype=np.int64)

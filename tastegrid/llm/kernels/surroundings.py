@@ -2,7 +2,7 @@
 
 A probe picks its *clues*: the words around it that the fewest holders have, and just so many that no passage can
 do without several of them. An index of the holders' words gives those that have several clues in about the right
-places. Only they are aligned, many at once.
+places. Of those, only the ones with a long enough common subsequence are aligned, many at once.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import numpy as np
 from tastegrid.kernels.segments import expand_ranges, slices_of_weight
 from tastegrid.llm.kernels.alignment import allowed_edits
 from tastegrid.llm.kernels.chains import Anchor
-from tastegrid.llm.kernels.hashes import changes, runs
+from tastegrid.llm.kernels.hashes import changes, runs, stable_order
 from tastegrid.llm.kernels.records import Records
+from tastegrid.llm.kernels.subsequences import MAX_BAND, most_spare_edits
 
 # Words are hashed to this number or more. 0 stands for a place outside the text, and 1 for any holder.
 LEAST_WORD = 2
@@ -33,9 +34,13 @@ MAX_SLACK = 31
 _SLOT_BITS = 22
 _ROWS_AT_ONCE = 1000
 _STEPS_AT_ONCE = 16
-_HITS_AT_ONCE = 1 << 19
+_HITS_AT_ONCE = 1 << 16
 _WAVE_GROWTH = 8
 
+# Pairs are hashed to so many tallies. Those that share one can only seem to have more hits.
+_TALLIES = 4 * _HITS_AT_ONCE
+_TALLY_STRIDE = 40_503
+
 # Prices are in alignments for each holder.
 _CHEAP = 0.002
 _ENTRY_PRICE = 0.0005
@@ -140,6 +145,31 @@ class Surroundings:
 
         On a side with a ``covered`` length of 0 or more, the passage must also gain a seed's length beyond that.
         """
+        verdicts = self.may_match(own, theirs, cores, covered)
+        if len(rows := np.flatnonzero(verdicts)):
+            verdicts[rows] = self.aligned_verdicts(own[:, rows], theirs[:, rows], cores[rows], covered[:, rows])
+        return verdicts
+
+    def may_match(self, own: np.ndarray, theirs: np.ndarray, cores: np.ndarray, covered: np.ndarray) -> np.ndarray:
+        """A quick test that every match passes, from bounds on the edits of each side."""
+        if self.band > MAX_BAND:
+            return np.ones(len(cores), dtype=bool)
+        rate, sides = np.float32(1 - self.min_identity), (side.reshape(-1, self.reach) for side in (own, theirs))
+        spare = most_spare_edits(*sides, self.band, self.min_identity)
+        lengths, (back, on) = np.arange(len(spare), dtype=np.int16)[:, None], np.hsplit(spare, 2)
+        on = np.vstack([np.maximum.accumulate(on[::-1])[::-1], np.full_like(on[0], -np.inf)])
+        in_all = back + np.take_along_axis(on, (self.min_words - cores - lengths).clip(0, len(spare)), axis=0)
+
+        lead = (2 * spare + (1 - 2 * rate) * lengths).max(axis=0).reshape(covered.shape)
+        near, theirs_near = (side[..., : max(covered.max(), 0)] for side in (own, theirs))
+        intact = np.logical_and.accumulate((near == theirs_near) & (near != 0), axis=-1).sum(axis=-1)
+        gains = (covered < 0) | (lead - np.minimum(intact, covered) > self.seed_words - 2 * _ROUNDING)
+        return (in_all.max(axis=0) + rate * cores > -2 * _ROUNDING) & gains.all(axis=0)
+
+    def aligned_verdicts(
+        self, own: np.ndarray, theirs: np.ndarray, cores: np.ndarray, covered: np.ndarray
+    ) -> np.ndarray:
+        """The same as :meth:`are_matches`, from an alignment of every pair."""
         rate, lengths = np.float32(1 - self.min_identity), np.arange(self.reach + 1, dtype=np.float32)
         edits = _fewest_edits(*(side.reshape(-1, self.reach) for side in (own, theirs)), self.band, rate)
         edits = edits.reshape(2, 2, len(cores), -1)
@@ -223,6 +253,8 @@ class CellSearch:
         clues = Records.concatenate([self._clues(some, counts, earliest) for some in _parts(probes)])
         is_clue = np.zeros(len(counts), dtype=bool)
         is_clue[clues.slot] = True
+        clues = Records(own=clues.own, column=clues.column, place=clues.slot * stride + clues.column)
+        clues = clues[np.argsort(clues.place)]
 
         ranks = np.arange(len(holders)) - np.repeat(*runs(self._visits.cell[holders]))
         waves = (np.log1p(ranks) / math.log(_WAVE_GROWTH)).astype(np.int64)
@@ -232,12 +264,22 @@ class CellSearch:
         entries = Records(theirs=holders[rows], column=keys % stride)
         for wave in range(waves.max() + 1):
             clues = clues[self._pending[clues.own] != 0]
-            centres = ((wave << _SLOT_BITS) + clues.slot) * stride + clues.column
-            clues.first = np.searchsorted(keys, centres - self._bands[clues.own])
-            clues.hits = np.searchsorted(keys, centres + self._bands[clues.own] + 1) - clues.first
-            bounds = np.append(runs(clues.own)[0], len(clues.own))
-            for part in slices_of_weight(np.add.reduceat(clues.hits, bounds[:-1]), _HITS_AT_ONCE):
-                yield self._with_enough(clues[bounds[part.start] : bounds[part.stop]], entries)
+            centres, bands = (wave << _SLOT_BITS) * stride + clues.place, self._bands[clues.own]
+            clues.first = np.searchsorted(keys, centres - bands)
+            clues.hits = np.searchsorted(keys, centres + bands + 1) - clues.first
+            if len(met := np.flatnonzero(clues.hits)):
+                yield from self._wave_pairs(clues[met[stable_order(clues.own[met])]], entries)
+
+    def _wave_pairs(self, clues: Records, entries: Records) -> Iterator[np.ndarray]:
+        """Hits are counted in steps that stay in the cache, and their few pairs are gathered to be aligned together."""
+        bounds, gathered = np.append(runs(clues.own)[0], len(clues.own)), np.empty((2, 0), dtype=np.int64)
+        for part in slices_of_weight(np.add.reduceat(clues.hits, bounds[:-1]), _HITS_AT_ONCE):
+            gathered = np.hstack([gathered, self._with_enough(clues[bounds[part.start] : bounds[part.stop]], entries)])
+            if gathered.shape[1] >= 4 * _ROWS_AT_ONCE:
+                yield gathered
+                gathered = gathered[:, :0]
+        if gathered.size:
+            yield gathered
 
     def _clues(self, probes: np.ndarray, counts: np.ndarray, earliest: np.ndarray) -> Records:
         """The clues that earlier documents have, given the ``counts`` and the ``earliest`` holder of each slot.
@@ -272,10 +314,7 @@ class CellSearch:
 
     def _with_enough(self, clues: Records, entries: Records) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a probe and an earlier holder that has enough of its clues, with the earliest holders first."""
-        hits, size, slack = entries[expand_ranges(clues.first, clues.hits)], len(self._pending), self._visits.slack
-        hits.own, hits.sought = np.repeat(clues.own, clues.hits), np.repeat(clues.column, clues.hits)
-        first, stop = (bound[hits.own] for bound in self._earlier)
-        hits = hits[np.flatnonzero((first <= hits.theirs) & (hits.theirs < stop))]
+        hits, size, slack = self._promising_hits(clues, entries), len(self._pending), self._visits.slack
         in_place = self._are_in_place(hits) | (slack[hits.own] + slack[hits.theirs] > 0)
         pairs, stride, counts = (hits.theirs * size + hits.own)[in_place], self._around.width + 1, []
         for columns in (hits.sought, hits.column):
@@ -285,6 +324,16 @@ class CellSearch:
             counts.append(count)
         return np.divmod(distinct[np.minimum(*counts) >= self._needed[distinct % size]], size)[::-1]
 
+    def _promising_hits(self, clues: Records, entries: Records) -> Records:
+        """The clues' hits on earlier holders, without most of those whose pair has fewer hits than it needs clues."""
+        rows, own = expand_ranges(clues.first, clues.hits), np.repeat(clues.own, clues.hits)
+        tallies = (entries.theirs.take(rows) + own * _TALLY_STRIDE) & _TALLIES - 1
+        kept = np.flatnonzero(np.bincount(tallies).take(tallies) >= np.repeat(self._needed[clues.own], clues.hits))
+        hits = entries[rows[kept]]
+        hits.own, hits.sought = own[kept], np.repeat(clues.column, clues.hits)[kept]
+        first, stop = (bound[hits.own] for bound in self._earlier)
+        return hits[np.flatnonzero((first <= hits.theirs) & (hits.theirs < stop))]
+
     def _are_in_place(self, hits: Records) -> np.ndarray:
         """Near the shared run a word counts only at a small shift: a greater one costs more than the words it saves."""
         low = np.maximum(self._visits.low[hits.own], self._visits.low[hits.theirs])

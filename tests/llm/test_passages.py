@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastegrid.llm.jobs import read_table, repeated_passages
-from tastegrid.llm.kernels.alignment import edit_distance, extensions
+from tastegrid.llm.kernels.alignment import Alignment, align, edit_distance, extensions
 from tastegrid.llm.kernels.chains import Anchor, chain
 from tastegrid.llm.kernels.records import Records
 from tastegrid.llm.kernels.surroundings import LEAST_WORD, CellSearch, Surroundings
@@ -285,6 +285,40 @@ def test_clues_spare_the_holders_of_a_common_line_most_alignments(monkeypatch, l
     assert len(aligned) < share * holders * (holders - 1) / 2
 
 
+def edited_sides(around: Surroundings, pairs: int, vocabulary: int) -> tuple[np.ndarray, ...]:
+    """Made-up pairs for ``are_matches``: each side is a copy with its own share of edits, and may end early."""
+    rng = np.random.default_rng(23)
+    own, noise = rng.integers(LEAST_WORD, LEAST_WORD + vocabulary, (2, 2, pairs, around.reach), dtype=np.uint32)
+    shares = rng.uniform(0, 1 - around.min_identity, (2, pairs, 1))
+    replaced, skipped, repeated = rng.random((3, *own.shape)) < shares
+    places = (np.cumsum(1 + skipped.astype(int) - repeated, axis=-1) - 1).clip(0, around.reach - 1)
+    theirs = np.where(replaced, noise, np.take_along_axis(own, places, axis=-1))
+    inside = np.arange(around.reach) < rng.integers(0, 2 * around.reach, (2, 2, pairs, 1))
+    cores = rng.integers(around.seed_words, around.min_words, pairs)
+    return own * inside[0], theirs * inside[1], cores, rng.integers(-30, 12, (2, pairs)).clip(-1)
+
+
+@pytest.mark.parametrize("vocabulary", [3, 2**31])
+@pytest.mark.parametrize("around", [Surroundings(50, 0.8), Surroundings(20, 0.55), Surroundings(12, 0.9)], ids=str)
+def test_subsequence_bound_rejects_no_pair_that_aligns(around, vocabulary):
+    pairs = edited_sides(around, 3000, vocabulary)
+    aligned = around.aligned_verdicts(*pairs)
+    assert 0.1 < aligned.mean() < 0.99
+    assert around.are_matches(*pairs).tolist() == aligned.tolist()
+
+
+def test_subsequence_bound_rejects_nearly_all_pairs_that_share_only_a_line():
+    around, pairs = Surroundings(50, 0.8), 2000
+    ranks = np.exp(np.random.default_rng(29).uniform(0, 12, (2, 2, pairs, around.reach)))
+    own, theirs = ranks.astype(np.uint32) + LEAST_WORD
+    assert around.may_match(own, theirs, np.full(pairs, 30), np.full((2, pairs), -1)).mean() < 0.01
+
+
+def test_short_run_of_one_word_is_spread_out_to_make_a_passage():
+    own, source = [7] * 50 + [8] * 10, [7] * 45 + [9] * 10
+    assert list(align([Anchor(0, 0, 4)], own, source, 50, 0.8, reach=120)) == [Alignment(0, 50, 0, 45, 5)]
+
+
 def test_removal_keeps_the_first_occurrence_and_other_columns(spark):
     passage = prose(random.Random(10), 70, "de")
     texts = [passage, f"Start {passage} end", passage, None]
