@@ -34,6 +34,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Java's own lower-casing spares each executor the seconds that building the ICU case tables takes.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
