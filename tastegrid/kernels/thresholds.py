@@ -12,6 +12,7 @@ popular columns, where the crowds are much smaller, and meet in a single column
 
 Rare columns are read whole, which gives each pair that meets there a partial sum. What the popular columns
 can add to any pair is bounded by a few words of bits per row, and is worked out only if that reaches the bar.
+A search for all pairs above a given cosine works alike, with one bar for everyone that never moves.
 Nothing is approximate: a row that is passed over could not have been listed, not even on a tie.
 """
 
@@ -160,7 +161,7 @@ class Tile:
         self.column_ids, self.effort = numbers(table["column"]), effort
         self.probes, self.candidates = Entries(table["probes"]), Entries(table["candidates"])
         self.itself = self.candidates.rows_of(self.probes.ids)
-        sizes = self.candidates.per_column
+        self.is_off_diagonal, sizes = bool((self.itself < 0).all()), self.candidates.per_column
         self.first_popular = np.searchsorted(sizes, popular_cells)
         self.n_popular = len(sizes) - self.first_popular
         self.own, self.theirs = (PopularPart(side, self.first_popular) for side in (self.probes, self.candidates))
@@ -412,6 +413,41 @@ class EntrySearch(Search):
         self.lists.offer(number.take(competing), pairs.other.take(pair), pairs.score.take(pair), values)
 
 
+class PairSearch(Search):
+    """All pairs that score a positive ``min_score`` or more, which are gathered in ``found`` and never ranked."""
+
+    def __init__(self, tile: Tile, rows: slice, entries: np.ndarray, min_score: float):
+        bars = ranking_costs(np.full(rows.stop - rows.start, min(min_score, 1.0)), len(tile.candidates.ids))
+        super().__init__(tile, rows, entries, Shortlists(np.full(len(bars), _STEP_ENTRIES), bars))
+        self._min_score, self.found = min_score, []
+
+    def reading_bars(self, entry: np.ndarray, onward: np.ndarray) -> np.ndarray:
+        return self.lists.bar[self.popular_row[entry]]
+
+    def settle(self, pairs: Pairs, pair_of_match: np.ndarray, matched: np.ndarray) -> Iterator[None]:
+        self.complete(pairs[pairs.score + self.most_added(pairs.probe, pairs.other) >= _floor(self.lists.bar[0])])
+        yield
+
+    def offer(self, pairs: Pairs, pair: np.ndarray, entry: np.ndarray, cell: np.ndarray) -> None:
+        self.found.append(pairs[pairs.score >= self._min_score])
+
+
+def list_pairs(tile: Tile, ascending: bool, min_score: float, one_triangle: bool) -> Iterator[dict]:
+    """Every pair with a positive ``min_score`` or more; with ``ascending`` only from the lower id to the higher.
+
+    With ``one_triangle``, a tile of two different blocks stands for its mirror image too and turns its pairs round.
+    """
+    for rows, entries in tile.runs():
+        search = PairSearch(tile, rows, entries, min_score)
+        search.run()
+        for pairs in search.found:
+            row, other = tile.probes.ids[rows][pairs.probe], tile.candidates.ids[pairs.other]
+            if one_triangle and tile.is_off_diagonal:
+                row, other = np.minimum(row, other), np.maximum(row, other)
+            kept, support = row < other if ascending else slice(None), pairs.support.astype(np.int64)
+            yield {"row": row[kept], "other": other[kept], "support": support[kept], "score": pairs.score[kept]}
+
+
 def list_nearest(tile: Tile, include_self: bool) -> Iterator[dict]:
     """Each probe row's best candidates among those with a positive score that beat its earlier bar."""
     depth = tile.probes.row_field("depth")

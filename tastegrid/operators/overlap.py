@@ -12,8 +12,9 @@ Hot keys get their own treatment, which never changes the result:
 
 * A *popular* column would cost the square of its entries. For lists of the highest cosines, a tile reads it
   only as far as its rows can still beat the end of a list (see ``kernels.thresholds``). The candidate blocks
-  are then searched in growing waves, and each wave starts from the ends of the lists so far. For a measure that
-  needs two shared entries, each row's most popular column makes no pairs (see ``kernels.overlap``).
+  are then searched in growing waves, and each wave starts from the ends of the lists so far. A least cosine for
+  pairs prunes in the same way. For a measure that needs two shared entries, each row's most popular column makes
+  no pairs (see ``kernels.overlap``).
 * A *hub* is one of the few columns that link a large share of all pairs of rows. For the join and for mean
   differences, the hubs' values travel with each row instead, and are added to the pairs that other columns
   bring together. Of the pairs that share nothing else, only those with one of a few leading rows can reach a
@@ -87,14 +88,14 @@ class Tiling:
 class _Output:
     """What a comparison hands on: its ``schema``, and how a tile and the join each arrive at it.
 
-    Lists of up to ``limit`` lines can also come from a threshold ``search``, if they rank cosines.
+    Cosines can also come from a threshold ``search``: as pairs, or as lists of up to ``limit`` lines.
     """
 
     schema: str
     of_tile: Callable[[kernel.Run], Iterator[dict]]
     of_join: Callable[[OverlapJoin], DataFrame]
     search: Callable[[thresholds.Tile], Iterator[dict]] | None = None
-    limit: int = 0
+    limit: int | None = None
 
 
 class Overlap:
@@ -132,10 +133,12 @@ class Overlap:
         hub_depth = self._hub_depth(0) if self._measure.min_support > 1 else None
         # Among all rows, a tile has the same pairs as its mirror image, so only one of the two is computed.
         one_triangle = ascending and probes is None
+        wanted = {"ascending": ascending, "min_score": min_score}
         output = _Output(
             _PAIRS,
-            partial(kernel.list_pairs, ascending=ascending, min_score=min_score, one_triangle=one_triangle),
-            partial(OverlapJoin.list_pairs, ascending=ascending, min_score=min_score),
+            partial(kernel.list_pairs, **wanted, one_triangle=one_triangle),
+            partial(OverlapJoin.list_pairs, **wanted),
+            partial(thresholds.list_pairs, **wanted, one_triangle=one_triangle) if min_score > 0 else None,
         )
         entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": F.lit(0)})
         return self._named(self._compare(entries, self._rows, hub_depth, output, probes is not None, one_triangle))
@@ -227,8 +230,11 @@ class Overlap:
             for run in kernel.Tile(table, measure, hubs, effort).runs():
                 yield from output.of_tile(run)
 
-        if searches:
+        if searches and output.limit is not None:
             found = self._search_in_waves(probes, candidates, *blocks, output)
+        elif searches:
+            routed = self._route(_with_bars(probes, None, 0), candidates, *blocks, one_triangle=one_triangle)
+            found = self._search_tiles(routed, output)
         else:
             routed = self._route(probes, candidates, *blocks, hubs=hubs, one_triangle=one_triangle)
             found = self._in_tiles(routed, add_up, output.schema)
@@ -241,20 +247,23 @@ class Overlap:
         self, probes: DataFrame, candidates: DataFrame, probe_blocks: int, candidate_blocks: int, output: _Output
     ) -> DataFrame:
         """Partial lists, in which a wave's tiles have only the lines that beat those of all earlier waves."""
-        popular_cells, found = self._tiling.popular_cells, None
-
-        def search(table: pa.Table, effort: Counter) -> Iterator[dict]:
-            return output.search(thresholds.Tile(table, popular_cells, effort))
-
+        found = None
         for wave in waves(candidate_blocks):
             if found is not None:
                 found = materialize(merge_lists(found, wave.start + self._shape.heavy_rows, output.limit))
             barred = _with_bars(probes, found, output.limit)
-            routed = self._route(barred, candidates, probe_blocks, candidate_blocks, wave)
-            lists = self._in_tiles(routed, search, output.schema)
+            lists = self._search_tiles(self._route(barred, candidates, probe_blocks, candidate_blocks, wave), output)
             found = lists if found is None else found.unionByName(lists)
         return found
 
+    def _search_tiles(self, routed: DataFrame, output: _Output) -> DataFrame:
+        popular_cells = self._tiling.popular_cells
+
+        def search(table: pa.Table, effort: Counter) -> Iterator[dict]:
+            return output.search(thresholds.Tile(table, popular_cells, effort))
+
+        return self._in_tiles(routed, search, output.schema)
+
     def _in_tiles(
         self, routed: DataFrame, compare: Callable[[pa.Table, Counter], Iterator[dict]], schema: str
     ) -> DataFrame:

@@ -31,7 +31,7 @@ def requested_neighbours(requests: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def strong_pairs(cells: DataFrame, axis: Axis, threshold: float) -> DataFrame:
-    """The pairs, lower id first, whose cosine reaches ``threshold``. Weaker ones never leave their task."""
+    """The pairs, lower id first, whose cosine reaches ``threshold``. Bounds spare most weaker ones their score."""
     pairs = Overlap(cells, axis, Cosine()).pairs(ascending=True, min_score=threshold)
     return pairs.select(axis.key, axis.other_key, F.col("score").alias("similarity"))
 

@@ -120,6 +120,29 @@ def test_the_threshold_search_of_a_tile_equals_brute_force(matrix, limit, popula
     assert_same_lists(thresholds.list_nearest_in_column(tile, limit), column_lists(scores, stars, wanted, limit))
 
 
+@given(small_matrices([-1.3, 1.0, 3.0]), st.sampled_from([0.0123, 0.3719, 0.8123, 1.5]), st.sampled_from([1, 6, 1000]))
+@settings(max_examples=100, deadline=None, database=None)
+def test_the_pair_search_of_a_tile_equals_brute_force(matrix, min_score, popular_cells):
+    stars, scores = matrix[0], cosines(matrix[0])
+    tile = thresholds.Tile(tile_of(stars, np.zeros_like(matrix[1]), 0, unit_length=True), popular_cells, Counter())
+    batches = thresholds.list_pairs(tile, ascending=False, min_score=min_score, one_triangle=False)
+    found = [[row, other] for batch in batches for row, other in zip(batch["row"], batch["other"])]
+    assert sorted(found) == np.argwhere(scores >= min_score).tolist()
+
+
+@pytest.mark.parametrize(
+    "tiling", [Tiling(popular_cells=20), Tiling(block_cells=3000, heavy_row_cells=9, popular_cells=20)]
+)
+def test_strong_pairs_take_far_fewer_products_than_all_pairs(spark, tiling):
+    stars = with_hot_movies(users=3000, hot=50, per_user=6, rare=1500)
+    scores, support = cosines(stars), correlations(stars, 1)[1].astype(np.int64)
+    user, other = strong = np.nonzero(np.triu(scores >= 0.8123, 1))
+    expected = {"user_id": user, "other_user_id": other, "support": support[strong], "score": scores[strong]}
+    overlap = Overlap(cells_of(spark, stars), USERS, Cosine(), tiling=tiling)
+    assert_same_rows(overlap.pairs(ascending=True, min_score=0.8123), pd.DataFrame(expected))
+    assert 0 < overlap.effort["products"] < squared_raters(stars) / 10
+
+
 @given(small_matrices([-1.3, 0.7, 2.9]), st.sampled_from([1, 6]))
 @settings(max_examples=50, deadline=None, database=None)
 def test_negative_cosines_rank_below_those_without_overlap(matrix, popular_cells):
