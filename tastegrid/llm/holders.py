@@ -49,6 +49,9 @@ _COVERED = ("doc_id", "start", "end", "has_prelude", "has_sequel")
 _CALL_VISITS = 1 << 12
 _LEAST_WAVE_BYTES = 1 << 28
 
+# The ids of up to so many visits are broadcast, so that the texts without any are not shuffled.
+_FEW_VISITS = 100_000
+
 
 class HolderSearch:
     """A search among the ``anchors`` of all seeds of some ``texts``. Its results last as long as ``scratch``."""
@@ -84,19 +87,21 @@ class HolderSearch:
         sizes = self._scratch.store(sizes.where("shared").drop("shared"))
         pieces = F.ceil(F.col("size") / piece_seeds)
         n_cells, copies = sizes.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size") * pieces))).first()
-        met = look_up(met, sizes, "cell", "inner", n_cells)
+        met, texts = look_up(met, sizes, "cell", "inner", n_cells), self._texts.drop("text_hash")
+        if copies <= _FEW_VISITS:
+            texts = look_up(texts, met.select("doc_id"), "doc_id", "left_semi", copies)
 
         waves = block_count(4 * self._around.width * copies, max(2 * text_bytes, _LEAST_WAVE_BYTES))
         tasks = min(bucket_count(visits.sparkSession, copies / waves, 4 * _CALL_VISITS), MAX_TASKS)
         in_waves = (met.where(block_of(waves, "cell") == wave) for wave in range(waves))
-        found = union_all(self._scratch.store(self._compare(some, piece_seeds, tasks)) for some in in_waves)
+        found = union_all(self._scratch.store(self._compare(some, texts, piece_seeds, tasks)) for some in in_waves)
         earliest = F.min_by(F.struct(*ANCHOR), F.struct("source_id", "source_origin")).alias("earliest")
         return self._scratch.store(found.groupBy("doc_id", "seed").agg(earliest).select("earliest.*"))
 
-    def _compare(self, visits: DataFrame, piece_seeds: int, tasks: int) -> DataFrame:
+    def _compare(self, visits: DataFrame, texts: DataFrame, piece_seeds: int, tasks: int) -> DataFrame:
         """Fetch the visits' words and bring every two of a cell together in one call."""
         wanted = visits.groupBy("doc_id").agg(F.collect_list(F.struct(*_VISIT, "size")).alias("visits"))
-        marked = self._texts.drop("text_hash").join(wanted.hint("shuffle_hash"), "doc_id")
+        marked = texts.join(wanted.hint("shuffle_hash"), "doc_id")
         schema = f"{_VISITS_SCHEMA}, size bigint, words binary"
         rows = marked.mapInArrow(partial(_surround, width=self._around.width), schema)
 
