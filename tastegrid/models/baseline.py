@@ -4,52 +4,52 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.axes import MOVIES, USERS, Axis
+from tastegrid.axes import MOVIES, USERS
 from tastegrid.functions.scores import PREDICTION_RANGE, clip
+from tastegrid.kernels import biases as kernel
 from tastegrid.models.base import Model
-from tastegrid.operators.joins import look_up, union_all
-from tastegrid.operators.matrix import on_both_axes
-from tastegrid.session import materialize
+from tastegrid.operators.blocks import BLOCK_CELLS, BlockPasses, UserBlocks
+from tastegrid.operators.joins import union_all
+from tastegrid.session import intermediates, materialize
 
-# Sweeps in one plan share a single shuffle of the cells, should a side be too large to broadcast.
-_SWEEPS_PER_PLAN = 3
+# The most sweeps that the loss of an executor can undo.
+_SWEEPS_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
 class BiasBaseline:
-    """Fits the biases by alternating least squares, which does not depend on the order of the rows."""
+    """Fits the biases by alternating least squares, which does not depend on the order of the rows.
+
+    The cells are shuffled once, into blocks of users. A sweep then moves two numbers per movie and block.
+    """
 
     sweeps: int = 10
     movie_regularisation: float = 10
     user_regularisation: float = 15
     prediction_range: tuple[float, float] = PREDICTION_RANGE
 
-    def fit(self, cells: DataFrame) -> BaselineModel:
-        """Fit to ``cells``, which are read twice per sweep and should be stored."""
-        totals = [F.sum("rating").alias("stars"), F.count("*").alias("cells")]
-        ids = on_both_axes(cells, "rating").groupBy("axis", "id").agg(*totals)
-        sizes = [F.count_if(F.col("axis") == axis.name) for axis in (USERS, MOVIES)]
-        mean, user_count, movie_count = ids.agg(F.sum("stars") / F.sum("cells"), *sizes).first()
-        centred = cells.select("user_id", "movie_id", (F.col("rating") - F.lit(mean).cast("double")).alias("excess"))
-
-        def solve(axis: Axis, regularisation: float, other_side: DataFrame | None, other_count: int) -> DataFrame:
-            if other_side is None:
-                rows = centred.withColumn("bias", F.lit(0.0))
-            else:
-                rows = look_up(centred, other_side.select(axis.across, "bias"), axis.across, at_most=other_count)
-            bias = F.sum(F.col("excess") - F.col("bias")) / (regularisation + F.count("*"))
-            return rows.groupBy(axis.key).agg(F.count("*").alias("cell_count"), bias.alias("bias"))
-
-        users = movies = None
-        for sweeps_left in reversed(range(self.sweeps)):
-            movies = solve(MOVIES, self.movie_regularisation, users, user_count)
-            if sweeps_left % _SWEEPS_PER_PLAN == 0:
-                movies = materialize(movies)
-            users = solve(USERS, self.user_regularisation, movies, movie_count)
-        return BaselineModel(self, mean, materialize(users), movies)
+    def __post_init__(self):
+        if self.sweeps < 1 or min(self.movie_regularisation, self.user_regularisation) < 0:
+            raise ValueError(f"Needs at least one sweep and no negative penalty: {self}")
+
+    @intermediates()
+    def fit(self, cells: DataFrame, block_cells: int = BLOCK_CELLS) -> BaselineModel:
+        """Fit to ``cells``. The biases are the same for any size of block."""
+        blocks = UserBlocks.pack(cells.select("user_id", "movie_id", "rating"), block_cells)
+        fit = kernel.Fit(blocks.mean_rating, self.movie_regularisation, self.user_regularisation)
+        passes, totals = BlockPasses(blocks, [fit], np.float64, kernel.share_split_users), None
+        for done in range(1, self.sweeps + 1):
+            totals = passes.exchange(kernel.sweep, totals)
+            if done % _SWEEPS_PER_CHECKPOINT == 0:
+                totals = materialize(totals)
+        fitted = materialize(passes.apply(kernel.export, totals, kernel.BIAS_COLUMNS))
+        users = fitted.where("is_user").selectExpr("id AS user_id", "cell_count", "bias")
+        movies = fitted.where("NOT is_user").selectExpr("id AS movie_id", "cell_count", "bias")
+        return BaselineModel(self, blocks.mean_rating, users, movies)
 
 
 @dataclass(frozen=True)
