@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from tastegrid.operators.joins import MAX_TASKS, look_up
 from tastegrid.operators.matrix import restrict_to
 from tastegrid.operators.ordering import merge_lists
 from tastegrid.operators.similarity import cosine_matrix
-from tastegrid.session import block_count, parallelism, run_together
+from tastegrid.session import block_count, intermediates, materialize, parallelism, run_together
 from tastegrid.sources.buckets import Buckets
 from tastegrid.sources.files import Location
 from tastegrid.sources.workspace import Workspace
@@ -43,30 +43,49 @@ _LISTS = "user_id bigint, movie_id bigint, lines array<struct<cost bigint, other
 class CosineTable:
     """A stored matrix. Its folder is ordinary partitioned Parquet, and a *block* is one band of one shelf."""
 
-    location: Location
+    spark: SparkSession
     shelves: int
     bands: int
+    _open: Callable[[], Location]
 
     @classmethod
     def load(cls, workspace: Workspace, name: str) -> CosineTable:
         """Open a stored matrix."""
         version = workspace.require(name)
-        return cls(version.location, version.details["shelves"], version.details["bands"])
+        return cls(workspace.spark, version.details["shelves"], version.details["bands"], lambda: version.location)
 
     @classmethod
     def reuse_or_store(
         cls, workspace: Workspace, name: str, recipe: str, cells: Callable[[], DataFrame], block_rows: int = BLOCK_ROWS
     ) -> CosineTable:
         """Open a matrix that is complete and was made by the same ``recipe``, or else store that of the ``cells``."""
-        version = workspace.current(name)
-        if not (version and version.details.get("recipe") == recipe and "shelves" in version.details):
-            _store(workspace, name, recipe, cells(), block_rows)
+        with intermediates():
+            cls.on_demand(workspace, name, recipe, cells, block_rows)._open()
         return cls.load(workspace, name)
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that reads the table."""
-        return self.location.spark
+    @classmethod
+    def on_demand(
+        cls, workspace: Workspace, name: str, recipe: str, cells: Callable[[], DataFrame], block_rows: int = BLOCK_ROWS
+    ) -> CosineTable:
+        """Like :meth:`reuse_or_store`, but a missing matrix is only laid out. It is stored when it is first used."""
+        spark, version = workspace.spark, workspace.current(name)
+        if version and version.details.get("recipe") == recipe and "shelves" in version.details:
+            return cls.load(workspace, name)
+        rated = cells()
+        movies, products, cosines = run_together(
+            spark,
+            rated.select("movie_id").distinct().count,
+            lambda: rated.groupBy("user_id").count().agg(F.zeroifnull(F.sum(F.col("count") ** 2))).first()[0],
+            partial(cosine_matrix, rated, MOVIES),
+        )
+        bands = block_count(movies, block_rows / 4)
+        shelves = block_count(min(products, movies**2) / bands, block_rows, at_least=parallelism(spark) / bands)
+        return cls(spark, shelves, bands, partial(_store, workspace, name, recipe, cosines, shelves, bands))
+
+    @cached_property
+    def location(self) -> Location:
+        """The folder of the complete matrix."""
+        return self._open()
 
     def rows(self) -> DataFrame:
         """The ``similarity`` and ``support`` of every two movies with a common rater, and their ``shelf``."""
@@ -87,15 +106,10 @@ class CosineTable:
         per user. If those are too much for a task, as with a movie that everyone rated, they are cut into pieces:
         the first still goes to the block, and each further one gets a copy of it.
         """
-        known = restrict_to(pairs, history, MOVIES)
-        requests = self._requests(known, F.collect_set("movie_id"), history, F.collect_list(F.struct(*_RATING)))
-        sizes = self._requests(pairs, F.count("*"), history, F.count("*"))
-        lookups = F.col("rated").cast("double") * (F.col("targets") + _LOOKUPS_PER_RATING)
-        loads = sizes.groupBy("block").agg(F.ceil(F.sum(lookups) / piece_lookups).cast("int").alias("pieces"))
-        crowded = loads.where("pieces > 1").toArrow()
-
         buckets = Buckets.for_blocks(self.spark, self.shelves * self.bands)
-        cosines = buckets.read(self.location.qualified(), _SCHEMA).drop("support")
+        gather = partial(self._requests, pairs, history, piece_lookups)
+        location, (requests, crowded) = run_together(self.spark, lambda: self.location, gather)
+        cosines = buckets.read(location.qualified(), _SCHEMA).drop("support")
         rank = partial(_rank_by, limit=limit)
         if not crowded.num_rows:
             return merge_lists(rank(["bucket"], buckets.deal(requests, F.col("block")), cosines), self.bands, limit)
@@ -109,32 +123,36 @@ class CosineTable:
         in_place = rank(["bucket"], buckets.deal(requests.where("piece = 0"), F.col("block")), cosines)
         return merge_lists(in_place.union(rank(["block", "piece"], *further)), self.bands, limit)
 
-    def _requests(self, pairs: DataFrame, targets: Column, history: DataFrame, rated: Column) -> DataFrame:
-        """Aggregates of a user's ``targets`` on a shelf and of what they ``rated`` in a band, which bound them."""
-        asked = pairs.groupBy("user_id", block_of(self.shelves, "movie_id").alias("shelf"))
-        known = history.groupBy("user_id", _band(self.bands, "movie_id").alias("band"))
-        requests = asked.agg(targets.alias("targets")).join(known.agg(rated.alias("rated")), "user_id")
-        return requests.select("user_id", "targets", "rated", _block(self.bands).alias("block"))
+    def _requests(self, pairs: DataFrame, history: DataFrame, piece_lookups: int) -> tuple[DataFrame, pa.Table]:
+        """Each user's ``targets`` on a shelf with what they ``rated`` in a band, and the crowded blocks' ``pieces``.
+
+        This needs only the layout, so it runs while the matrix is being stored.
+        """
+        shelf, band = block_of(self.shelves, "movie_id").alias("shelf"), _band(self.bands, "movie_id").alias("band")
+        asked = restrict_to(pairs, history, MOVIES).groupBy("user_id", shelf)
+        asked = asked.agg(F.collect_set("movie_id").alias("targets"))
+        known = history.groupBy("user_id", band).agg(F.collect_list(F.struct(*_RATING)).alias("rated"))
+        asked, known = run_together(self.spark, partial(materialize, asked), partial(materialize, known))
+
+        block = _block(self.bands).alias("block")
+        lengths = known.withColumn("rated", F.size("rated"))
+        sizes = asked.withColumn("targets", F.size("targets")).join(lengths, "user_id")
+        lookups = F.col("rated").cast("double") * (F.col("targets") + _LOOKUPS_PER_RATING)
+        loads = sizes.groupBy(block).agg(F.ceil(F.sum(lookups) / piece_lookups).cast("int").alias("pieces"))
+        requests = asked.join(known, "user_id").select("user_id", "targets", "rated", block)
+        return requests, loads.where("pieces > 1").toArrow()
 
 
-def _store(workspace: Workspace, name: str, recipe: str, cells: DataFrame, block_rows: int) -> None:
+def _store(workspace: Workspace, name: str, recipe: str, cosines: DataFrame, shelves: int, bands: int) -> Location:
     spark = workspace.spark
-    movies, products, cosines = run_together(
-        spark,
-        cells.select("movie_id").distinct().count,
-        lambda: cells.groupBy("user_id").count().agg(F.zeroifnull(F.sum(F.col("count") ** 2))).first()[0],
-        partial(cosine_matrix, cells, MOVIES),
-    )
-    bands = block_count(movies, block_rows / 4)
-    shelves = block_count(min(products, movies**2) / bands, block_rows, at_least=parallelism(spark) / bands)
     buckets = Buckets.for_blocks(spark, shelves * bands)
     dealt = buckets.deal(_placed(cosines, shelves, bands), F.col("block")).drop("band", "block")
 
     def write(path: str) -> None:
         buckets.write(dealt.write.partitionBy("shelf").sortBy("movie_id"), Location(spark, path).qualified())
 
-    schema = cosines.schema.jsonValue()
-    workspace.commit(name, write, format="parquet", schema=schema, recipe=recipe, shelves=shelves, bands=bands)
+    details = {"schema": cosines.schema.jsonValue(), "recipe": recipe, "shelves": shelves, "bands": bands}
+    return workspace.commit(name, write, format="parquet", **details).location
 
 
 def _placed(cosines: DataFrame, shelves: int, bands: int) -> DataFrame:

@@ -56,6 +56,15 @@ def test_bands_and_crowded_blocks_give_the_same_lists(spark, cells, computed_lis
     assert_same_rows(banded.closest_rated(cells, train, 5, piece_lookups=30_000).selectExpr(*LINES), computed_lists)
 
 
+def test_a_matrix_on_demand_is_stored_once_by_its_first_use(spark, cells, computed_lists, tmp_path):
+    train, workspace = only(cells, TRAIN), Workspace(spark, str(tmp_path))
+    pending = CosineTable.on_demand(workspace, "cosines", "recipe", lambda: train)
+    assert workspace.current("cosines") is None
+    assert_same_rows(pending.closest_rated(cells, train, 5).selectExpr(*LINES), computed_lists)
+    reused = CosineTable.on_demand(workspace, "cosines", "recipe", lambda: pytest.fail("The cells were read again"))
+    assert reused.rows().count() == pending.rows().count() > 0 and len(list(tmp_path.glob("cosines/v*"))) == 1
+
+
 def test_one_movie_is_read_from_one_partition(spark, cosines, small_dir):
     expected = run_sql(MOVIE_SIMILARITY, small_dir).to_pandas()
     assert_same_rows(cosines.rows().drop("shelf"), expected)
