@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -37,6 +37,7 @@ from tastegrid.llm.vectors import directed_vectors, usual_dimension
 from tastegrid.operators.joins import in_tiles, look_up
 from tastegrid.operators.ordering import top_per_group, with_row_index
 from tastegrid.session import Scratch, block_count, materialize_as_table, parallelism, waves
+from tastegrid.sources.workspace import Workspace
 
 _LINES_SCHEMA = "id binary, vec_id bigint, other_id binary, score double"
 
@@ -98,6 +99,20 @@ class HashIndex:
     rows: DataFrame
     longest: list[float]
 
+    def save(self, workspace: Workspace, name: str = "index") -> None:
+        """Store the rows and the learned rotation as one version, so that codes and rotation always agree."""
+        coder = {"rotation": self.coder.rotation.tolist(), "margin": float(self.coder.margin)}
+        workspace.store(name, self.rows, search=asdict(self.settings), longest=self.longest, **coder)
+
+    @classmethod
+    def load(cls, workspace: Workspace, name: str = "index") -> HashIndex:
+        """Open a saved index. Searching it needs neither the embeddings nor the application that built it."""
+        version = workspace.require(name)
+        if "search" not in (saved := version.details):
+            raise TypeError(f"{version.location.path} does not hold a {cls.__name__}")
+        coder = Coder(np.array(saved["rotation"]), saved["margin"])
+        return cls(NeighbourSearch(**saved["search"]), coder, version.read(), saved["longest"])
+
     def search(self, queries: DataFrame) -> DataFrame:
         """For each ``query_id``, the ``rank``, ``vec_id`` and exact ``score`` of the nearest rows but its own."""
         return self._lists(queries, partial(_probe_tile, coder=self.coder, count=self.settings.neighbours + 1))

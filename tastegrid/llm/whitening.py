@@ -19,8 +19,9 @@ eigenvalues get a repeatable orthonormal basis. ``transform`` keeps all columns
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -33,9 +34,12 @@ from tastegrid.kernels.arrow import ArrowColumn, from_matrix, numbers, to_matrix
 from tastegrid.llm.kernels import spectrum
 from tastegrid.llm.vectors import lies_within, usual_dimension
 from tastegrid.session import parallelism
+from tastegrid.sources.files import Location
+from tastegrid.sources.workspace import Workspace
 
 _GRID_LIMIT = 1 << 61
 _LONG_LIMIT = 1 << 63
+_MODEL_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -111,6 +115,19 @@ class WhiteningModel:
         """Each component's share of the total variance."""
         return [variance / self.total_variance for variance in self.variances.tolist()]
 
+    def save(self, workspace: Workspace, name: str = "whitening") -> None:
+        """Store the model as JSON, which keeps every digit of its integers and doubles."""
+        text = json.dumps(asdict(self), default=np.ndarray.tolist)
+        workspace.commit(name, lambda folder: (Location(workspace.spark, folder) / _MODEL_FILE).write_text(text))
+
+    @classmethod
+    def load(cls, workspace: Workspace, name: str = "whitening") -> WhiteningModel:
+        """Open a saved model, to whiten later vectors exactly like the fitted ones."""
+        saved = json.loads((workspace.require(name).location / _MODEL_FILE).read_text())
+        sums, variances = np.array(saved["sums"], dtype=object), np.array(saved["variances"])
+        directions = np.reshape(saved["directions"], (len(sums), len(variances)))
+        return cls(Whitening(**saved["settings"]), saved["count"], sums, saved["total_variance"], variances, directions)
+
     def transform(self, embeddings: DataFrame) -> DataFrame:
         """The usable rows with ``whitened``, their centred projections in standard deviations, and ``deviation``.
 

@@ -5,7 +5,9 @@ import pytest
 
 from tastegrid.llm.jobs import nearest_embeddings, read_table
 from tastegrid.llm.kernels import hamming
-from tastegrid.llm.neighbours import NeighbourSearch
+from tastegrid.llm.neighbours import HashIndex, NeighbourSearch
+from tastegrid.session import intermediates
+from tastegrid.sources.workspace import Workspace
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -78,6 +80,17 @@ def test_uneven_lengths_or_a_shared_direction_over_many_shards(spark, shared_dir
     assert recall >= 0.95
 
 
+def test_a_saved_index_outlives_the_tables_it_was_built_from(spark, tmp_path):
+    vectors, workspace = clustered(np.random.default_rng(4), 400, 16, 10, 0.5), Workspace(spark, str(tmp_path))
+    rows = table(spark, enumerate(vectors.tolist()))
+    with intermediates():
+        (built := NeighbourSearch(neighbours=5).index(rows)).save(workspace)
+    loaded = HashIndex.load(workspace)
+    assert (loaded.settings, loaded.longest, loaded.coder.margin) == (built.settings, built.longest, built.coder.margin)
+    np.testing.assert_array_equal(loaded.coder.rotation, built.coder.rotation)
+    assert recall_of(loaded.search(rows.where("vec_id % 20 = 0")), vectors, limit=5) >= 0.95
+
+
 def test_copies_tie_to_the_smaller_ids_and_only_a_list_of_them_is_indexed(spark):
     rows = table(spark, [*[(number, [1.0, 2.0]) for number in range(3000)], (-1, [0.1, 0.1])])
     index = NeighbourSearch(neighbours=3).index(rows)

@@ -10,7 +10,8 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from tastegrid.llm.jobs import read_table, whitened_embeddings
 from tastegrid.llm.kernels import spectrum
-from tastegrid.llm.whitening import Whitening
+from tastegrid.llm.whitening import Whitening, WhiteningModel
+from tastegrid.sources.workspace import Workspace
 from tests.checks import physical_plan
 from tests.llm.corpus import CLASHING, with_clashing_columns
 
@@ -109,3 +110,14 @@ def test_odd_vectors_are_left_out_and_other_columns_stay(spark):
 def test_without_variance_the_job_has_no_rows(spark, tmp_path, vectors):
     table(spark, enumerate(vectors)).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_model_whitens_later_vectors_bit_for_bit(spark, tmp_path, count):
+    # The zero point makes the sums too large for 64 bits.
+    vectors, workspace = np.random.default_rng(5).standard_normal((40, 4)), Workspace(spark, str(tmp_path))
+    fitted = Whitening(components=3, zero_point=1 << 60).fit(table(spark, enumerate(vectors[:count])))
+    fitted.save(workspace)
+    loaded, later = WhiteningModel.load(workspace), table(spark, enumerate(vectors[30:]))
+    assert loaded.sums.tolist() == fitted.sums.tolist() and loaded.explained == fitted.explained
+    assert loaded.transform(later).collect() == fitted.transform(later).collect()
