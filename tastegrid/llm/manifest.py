@@ -99,6 +99,27 @@ class MerkleManifest:
         )
         return leaves.groupBy(F.col("key").alias(self.key)).agg(status.alias("status"))
 
+    def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The keys whose rows differ between two stored manifests, with their group, from digests alone.
+
+        Their ``change`` is ``added``, ``removed`` or ``changed``; a key that moved is removed from one group and
+        added to the other. A group whose subroot is the same in both is left out before its leaves are compared.
+        """
+        group, key = F.struct(self.group).alias("group"), F.col(self.key).alias("key")
+        sides = [manifest.select(group, key, "leaf", "subroot") for manifest in (old, new)]
+        leaves = sides[0].withColumn("sign", F.lit(-1)).union(sides[1].withColumn("sign", F.lit(1)))
+        trees = leaves.groupBy("group", "subroot").agg((F.min("sign") == F.max("sign")).alias("is_lone"))
+        touched = trees.where("is_lone").select("group").distinct()
+        counted = look_up(leaves, touched, "group", "left_semi").groupBy("group", "key", "leaf")
+        counted = counted.agg(F.count_if(F.col("sign") < 0).alias("old"), F.count_if(F.col("sign") > 0).alias("new"))
+        change = (
+            F.when(F.sum("old") == 0, "added")
+            .when(F.sum("new") == 0, "removed")
+            .when(F.bool_or(F.col("old") != F.col("new")), "changed")
+        )
+        keys = counted.groupBy("group", "key").agg(change.alias("change")).where(F.isnotnull("change"))
+        return keys.select(F.col("key").alias(self.key), "group.*", "change")
+
     def _prove_subroots(self, subroots: DataFrame, count: int) -> DataFrame:
         """Treat the tops of all trees as the leaves of one more."""
 

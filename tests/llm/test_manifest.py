@@ -60,6 +60,22 @@ def test_an_audit_finds_changed_missing_added_and_forged_rows(spark):
     }
 
 
+def test_two_manifests_differ_in_exactly_the_edited_rows(spark):
+    kept = [(n, f"text {n}", "en", source, n) for source in ("a", "b", None) for n in range(4)]
+    twice = (5, "twice", "en", "b", 5)
+    before = [(None, "x", "en", None, 1), (6, "gone", "en", "c", 4), (7, "moves", "en", "b", 5), twice]
+    after = [(None, "y", "en", None, 1), (8, None, None, "b", None), (7, "moves", "en", "d", 5), twice, twice]
+    tree = MerkleManifest()
+    old, new = (tree.build(spark.createDataFrame(kept + rows, DOCUMENTS)).checkpoint() for rows in (before, after))
+    assert {(key, source): change for key, source, change in tree.changes(old, new).collect()} == {
+        **dict.fromkeys([(None, None), (5, "b")], "changed"),
+        **dict.fromkeys([(6, "c"), (7, "b")], "removed"),
+        **dict.fromkeys([(7, "d"), (8, "b")], "added"),
+    }
+    assert tree.changes(new, new).isEmpty()
+    assert [row.change for row in tree.changes(old, old.limit(0)).collect()] == ["removed"] * len(kept + before)
+
+
 def test_unbounded_blocks_are_refused():
     with pytest.raises(ValueError):
         MerkleManifest(arity=16, block_levels=6)
