@@ -92,10 +92,11 @@ class CosineTable:
         return self.spark.read.schema(f"{_SCHEMA}, shelf int").parquet(self.location.path).drop("bucket")
 
     def rows_of(self, movies: DataFrame) -> DataFrame:
-        """The rows of some movies, from their shelves alone. One number for each of those is collected."""
-        shelves = dict(movies.groupBy(block_of(self.shelves, "movie_id")).count().collect())
-        rows = self.rows().where(F.col("shelf").isin(list(shelves))).drop("shelf")
-        return restrict_to(rows, movies, MOVIES, at_most=sum(shelves.values()))
+        """The rows of some movies. While those are few enough to broadcast, Spark prunes all other shelves."""
+        keys = materialize(movies.select(block_of(self.shelves, "movie_id").alias("shelf"), "movie_id").distinct())
+        # Spark prunes partitions dynamically only by a side that has a filter, even one that every row passes.
+        found = look_up(self.rows(), keys.where("shelf >= 0"), keys.columns, "left_semi", at_most=keys.count())
+        return found.drop("shelf")
 
     def closest_rated(
         self, pairs: DataFrame, history: DataFrame, limit: int, piece_lookups: int = PIECE_LOOKUPS

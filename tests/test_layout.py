@@ -72,8 +72,9 @@ def test_one_movie_is_read_from_one_partition(spark, cosines, small_dir):
     rows = cosines.rows_of(spark.createDataFrame([(movie,)], "movie_id bigint"))
     assert_same_rows(rows, expected[expected.movie_id == movie])
 
-    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    assert "shelf" in scan.partitionFilters().toString() and scan.selectedPartitions().partitionCount() == 1
+    scan = rows._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert "dynamicpruningexpression(shelf" in scan.partitionFilters().toString()
+    assert scan.metrics().apply("numPartitions").value() == 1
     assert len(list(Path(cosines.location.path).glob("shelf=*"))) > 1 and not spark.catalog.listTables()
 
 
