@@ -39,7 +39,7 @@ class BiasBaseline:
     @intermediates()
     def fit(self, cells: DataFrame, block_cells: int = BLOCK_CELLS) -> BaselineModel:
         """Fit to ``cells``. The biases are the same for any size of block."""
-        blocks = UserBlocks.pack(cells.select("user_id", "movie_id", "rating"), block_cells)
+        blocks = UserBlocks.pack(cells.select("user_id", "movie_id", "rating"), block_cells, spread=False)
         fit = kernel.Fit(blocks.mean_rating, self.movie_regularisation, self.user_regularisation)
         passes, totals = BlockPasses(blocks, [fit], np.float64, kernel.share_split_users), None
         for done in range(1, self.sweeps + 1):

@@ -52,14 +52,19 @@ class UserBlocks:
     has_split_users: bool
 
     @classmethod
-    def pack(cls, cells: DataFrame, block_cells: int = BLOCK_CELLS, computations: int = 1) -> UserBlocks:
-        """Pack ``cells``, with their ``fold`` if they have one, into enough blocks to keep the cluster busy."""
+    def pack(
+        cls, cells: DataFrame, block_cells: int = BLOCK_CELLS, computations: int = 1, spread: bool = True
+    ) -> UserBlocks:
+        """Pack ``cells``, with their ``fold`` if they have one, into enough blocks to keep the cluster busy.
+
+        Without ``spread`` the blocks are filled up instead, which suits passes that cost less than starting a task.
+        """
         sizes = cells.groupBy("user_id").agg(F.count("*").alias("size"), F.sum("rating").alias("stars"))
         users, total, longest, mean = sizes.agg(
             F.count("*"), F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size")), F.sum("stars") / F.sum("size")
         ).first()
         spark = cells.sparkSession
-        count = block_count(total, block_cells, at_least=max(parallelism(spark) / computations, 2))
+        count = block_count(total, block_cells, at_least=max(parallelism(spark) / computations if spread else 0, 2))
         lanes = min(computations, block_count(parallelism(spark), count))
 
         pieces = F.lit(1)
