@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -285,6 +286,27 @@ def test_clues_spare_the_holders_of_a_common_line_most_alignments(monkeypatch, l
     assert len(aligned) < share * holders * (holders - 1) / 2
 
 
+def test_the_many_holders_of_a_common_line_are_searched_in_little_memory():
+    # Made-up words of Zipf's frequencies around one line. The last text is a copy of text 7.
+    around, holders = Surroundings(50, 0.8), 12_000
+    hashes = np.exp(np.random.default_rng(19).uniform(0, 12, (holders, around.width))).astype(np.uint32) + LEAST_WORD
+    low, high = around.reach, around.reach + 12
+    hashes[:, low:high] = hashes[0, low:high]
+    hashes[-1] = hashes[7]
+    alike = dict(cell=1, low=low, high=high, holds=2**9 - 1, probes=2**9 - 1, border=0, slack=0)
+    visits = Records(**{name: np.full(holders, value) for name, value in alike.items()})
+    visits.doc_id = visits.row = np.arange(holders)
+    everyone = np.ones(holders, dtype=bool)
+    tracemalloc.start()
+    try:
+        found = sorted(pair[:2] for pair in CellSearch(around, visits, hashes).sources(everyone, everyone))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [(holders - 1, 7)]
+    assert peak < 12 * hashes.nbytes
+
+
 def edited_sides(around: Surroundings, pairs: int, vocabulary: int) -> tuple[np.ndarray, ...]:
     """Made-up pairs for ``are_matches``: each side is a copy with its own share of edits, and may end early."""
     rng = np.random.default_rng(23)
