@@ -5,13 +5,15 @@ import math
 import random
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tastegrid.axes import USERS
 from tastegrid.functions.measures import Cosine, MeanDifference, ShrunkCorrelation
+from tastegrid.kernels import bundles
 from tastegrid.operators.overlap import Overlap, Tiling
 from tastegrid.session import materialize
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, physical_plan
 from tests.tables import CELL_COLUMNS
 
 HUB = 100
@@ -183,3 +185,45 @@ def test_totals_in_hubs_take_no_pairs(spark):
     totals = Overlap(cells, USERS, MeanDifference()).totals_in_column(cells).where("movie_id < 0")
     found = totals.selectExpr("user_id % 5", "round(score_sum)", "score_count").distinct().collect()
     assert sorted(map(tuple, found)) == [(rest, (rest - 2.0) * size, size) for rest in range(5)]
+
+
+def _in_two_batches(whole_blocks: int) -> Tiling:
+    half = sum(map(len, RATINGS.values())) // 2 + 1
+    return Tiling(half, heavy_row_cells=9, hub_cells=10, record_products=0, whole_blocks=whole_blocks, batch_cells=half)
+
+
+@pytest.mark.parametrize("whole_blocks", [0, 1000], ids=["shared columns", "whole blocks"])
+def test_nearest_rows_are_merged_and_stored_batch_by_batch(spark, whole_blocks):
+    found = _overlap(spark, RATINGS, Cosine(), _in_two_batches(whole_blocks)).nearest(7, include_self=True)
+    columns = ["user_id", "other_user_id", "score", "rank"]
+    expected = [(user, *line) for user in RATINGS for line in ranked(RATINGS, user, RATINGS, cosine, 7)]
+    assert "Exchange" not in physical_plan(found)
+    assert_same_rows(found.select(columns), pd.DataFrame(expected, columns=columns))
+
+
+def test_totals_are_the_same_in_batches(spark, targets):
+    whole, batched = (
+        _overlap(spark, RATINGS, MeanDifference(), tiling).totals_in_column(targets)
+        for tiling in (Tiling(), _in_two_batches(1000))
+    )
+    assert "Exchange" not in physical_plan(batched)
+    assert_same_rows(batched, whole)
+
+
+def test_slices_of_a_bundled_tile_have_whole_rows_and_every_shared_entry():
+    cells = [(user, movie) for user, row in RATINGS.items() for movie in row]
+    probes, candidates = cells[:150], [cell for cell in cells[100:] if cell[1] != 3]
+
+    def bundled(entries: list[tuple], is_probe: bool) -> pd.DataFrame:
+        rows = pd.DataFrame(entries, columns=["row", "column"]).assign(heavy=False, block=0)
+        packed = pa.Table.from_batches(bundles.bundle(iter([pa.record_batch(rows)]))).to_pandas()
+        blocks = {f"{side}_{part}": 0 for side in ("probe", "candidate") for part in ("heavy", "block")}
+        return packed.assign(is_probe=is_probe, **blocks)
+
+    tile = pa.table(pd.concat([bundled(probes, True), bundled(candidates, False)]))
+    slices = [part.to_pylist() for part in bundles.shared_columns(tile, slice_entries=50)]
+    records = itertools.chain(*slices)
+    met = [(a["row"], b["row"], one["column"]) for one in records for a in one["probes"] for b in one["candidates"]]
+    assert sorted(met) == sorted((a, b, own) for a, own in probes for b, theirs in candidates if own == theirs)
+    rows = [{entry["row"] for one in part for entry in one["probes"]} for part in slices]
+    assert len(rows) == 3 and sum(map(len, rows)) == len(set().union(*rows))
