@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 
-from tastegrid.models.factorization import SVDPP
+from tastegrid.functions.hashing import fold_of
+from tastegrid.models import factorization
+from tastegrid.models.factorization import SVDPP, Factorization, held_out_errors
 from tastegrid.operators import blocks
 from tests.checks import assert_same_rows
 from tests.test_blocks import dense_cells, kinds_stored_since, stored_folders
@@ -15,3 +17,13 @@ def test_a_fit_that_stores_every_sweep_is_the_same_and_leaves_only_its_model(spa
     model = settings.fit(cells, block_cells=200)
     assert kinds_stored_since(spark, earlier) == ["table"]
     assert_same_rows(model.transform(cells), expected.transform(cells))
+
+
+def test_a_grid_with_large_messages_is_fitted_in_batches_with_the_same_errors(spark, monkeypatch):
+    cells, means = dense_cells(spark).withColumn("fold", fold_of(2)), {0: 3.0, 1: 3.1}
+    grid = [Factorization(size, sweeps=2) for size in range(1, spark.sparkContext.defaultParallelism // 2 + 2)]
+    together, passes, batches = held_out_errors(cells, grid, means), factorization._passes, []
+    monkeypatch.setattr(factorization, "MESSAGE_BYTES", 1)
+    monkeypatch.setattr(factorization, "_passes", lambda packed, fits: batches.append(fits) or passes(packed, fits))
+    assert_same_rows(held_out_errors(cells, grid, means, block_cells=1000), together)
+    assert len(batches) > 1
