@@ -104,7 +104,10 @@ class _Shelves:
         return aisles.select("user_id", "base", "taste", "top_n", F.explode("aisle").alias("shelf"))
 
     def visit(self, visits: DataFrame, shelves: range, seen: DataFrame, blocks: int) -> DataFrame:
-        """The best movies of each visit. A user's seen movies are gathered per shelf, never all at once."""
+        """The best movies of each visit. A user's seen movies are gathered per shelf, never all at once.
+
+        Few users reach the later shelves. So those get only as many of the ``blocks``, and of tasks, as they fill.
+        """
         movies = self.movies.where(F.col("shelf").between(shelves[0], shelves[-1]))
         locations = movies.select("movie_id", "shelf")
         seen_on_shelf = (
@@ -112,12 +115,19 @@ class _Shelves:
             .groupBy("user_id", "shelf")
             .agg(F.collect_set("movie_id").alias("seen"))
         )
-        visits = visits.withColumn("tile", F.col("shelf") * blocks + block_of(blocks, "user_id"))
+        filled, tasks = F.lit(blocks), None
+        if shelves.start:
+            n_visits = visits.count()
+            tasks = min(block_count(n_visits, BLOCK_USERS, 2 * parallelism(seen.sparkSession)), MAX_TASKS)
+            crowds = visits.groupBy("shelf").agg(F.ceil(F.count("*") / max(n_visits / tasks, 1)).alias("filled"))
+            visits = look_up(visits, crowds, "shelf", "inner", at_most=len(shelves))
+            filled = F.least("filled", filled)
+        visits = visits.withColumn("tile", F.col("shelf") * blocks + block_of(filled, "user_id"))
         tiles = visits.select("tile").distinct().withColumn("shelf", F.floor(F.col("tile") / blocks))
         contents = movies.groupBy("shelf").agg(F.collect_list(F.struct("movie_id", "bias", "factors")).alias("movies"))
         # Both sides are tiny and the join is not, so its tasks are laid out by hand: a shelf goes to every lane.
         lanes = block_count(blocks, _TILES_PER_LANE)
-        partitions = min(len(shelves) * lanes, MAX_TASKS)
+        partitions = min(len(shelves) * lanes, tasks or MAX_TASKS)
         tiles = tiles.withColumn("lane", (F.col("tile") % lanes).cast("int")).repartition(partitions, "shelf", "lane")
         contents = contents.withColumn("lane", every_block(lanes)).repartition(partitions, "shelf", "lane")
         return in_tiles(
@@ -126,6 +136,7 @@ class _Shelves:
             shelves.stop * blocks,
             kernel.best_by_factors,
             kernel.LIST_COLUMNS,
+            tasks,
         )
 
 
