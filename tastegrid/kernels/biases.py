@@ -15,6 +15,9 @@ from tastegrid.kernels.blocks import Block, Inbox, message
 
 BIAS_COLUMNS = "is_user boolean, id bigint, cell_count bigint, bias double"
 
+#: How many numbers a block reports about each movie.
+WIDTH = 2
+
 
 @dataclass(frozen=True)
 class Fit:

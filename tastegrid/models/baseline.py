@@ -14,17 +14,14 @@ from tastegrid.kernels import biases as kernel
 from tastegrid.models.base import Model
 from tastegrid.operators.blocks import BLOCK_CELLS, BlockPasses, UserBlocks
 from tastegrid.operators.joins import union_all
-from tastegrid.session import intermediates, materialize
-
-# The most sweeps that the loss of an executor can undo.
-_SWEEPS_PER_CHECKPOINT = 4
+from tastegrid.session import leaving_one_table
 
 
 @dataclass(frozen=True)
 class BiasBaseline:
     """Fits the biases by alternating least squares, which does not depend on the order of the rows.
 
-    The cells are shuffled once, into blocks of users. A sweep then moves two numbers per movie and block.
+    The cells are shuffled once, into blocks of users. A sweep then moves two numbers per movie and team of blocks.
     """
 
     sweeps: int = 10
@@ -36,17 +33,15 @@ class BiasBaseline:
         if self.sweeps < 1 or min(self.movie_regularisation, self.user_regularisation) < 0:
             raise ValueError(f"Needs at least one sweep and no negative penalty: {self}")
 
-    @intermediates()
     def fit(self, cells: DataFrame, block_cells: int = BLOCK_CELLS) -> BaselineModel:
         """Fit to ``cells``. The biases are the same for any size of block."""
-        blocks = UserBlocks.pack(cells.select("user_id", "movie_id", "rating"), block_cells, spread=False)
-        fit = kernel.Fit(blocks.mean_rating, self.movie_regularisation, self.user_regularisation)
-        passes, totals = BlockPasses(blocks, [fit], np.float64, kernel.share_split_users), None
-        for done in range(1, self.sweeps + 1):
-            totals = passes.exchange(kernel.sweep, totals)
-            if done % _SWEEPS_PER_CHECKPOINT == 0:
-                totals = materialize(totals)
-        fitted = materialize(passes.apply(kernel.export, totals, kernel.BIAS_COLUMNS))
+        cells = cells.select("user_id", "movie_id", "rating")
+        with leaving_one_table(cells.sparkSession) as keep:
+            blocks = UserBlocks.pack(cells, block_cells, spread=False, width=kernel.WIDTH)
+            fit = kernel.Fit(blocks.mean_rating, self.movie_regularisation, self.user_regularisation)
+            passes = BlockPasses(blocks, [fit], np.float64, kernel.share_split_users)
+            totals = passes.repeat(kernel.sweep, self.sweeps, [kernel.WIDTH])
+            fitted = keep(passes.apply(kernel.export, totals, kernel.BIAS_COLUMNS))
         users = fitted.where("is_user").selectExpr("id AS user_id", "cell_count", "bias")
         movies = fitted.where("NOT is_user").selectExpr("id AS movie_id", "cell_count", "bias")
         return BaselineModel(self, blocks.mean_rating, users, movies)

@@ -6,6 +6,7 @@ import pytest
 from tastegrid.models.baseline import BiasBaseline
 from tests.checks import assert_same_rows
 from tests.tables import planted_cells
+from tests.test_blocks import dense_cells, kinds_stored_since, stored_folders
 
 
 def plain_sweeps(cells: pd.DataFrame, settings: BiasBaseline) -> dict[str, pd.DataFrame]:
@@ -32,3 +33,11 @@ def test_the_biases_equal_plain_sweeps(spark, block_cells):
 def test_senseless_settings_are_refused(settings):
     with pytest.raises(ValueError, match="at least one sweep"):
         BiasBaseline(**settings)
+
+
+def test_teams_of_blocks_give_the_same_biases_and_leave_only_those(spark):
+    cells, settings, earlier = dense_cells(spark), BiasBaseline(sweeps=5), stored_folders(spark)
+    model, expected = settings.fit(cells, block_cells=200), plain_sweeps(cells.toPandas(), settings)
+    assert kinds_stored_since(spark, earlier) == ["table"]
+    assert_same_rows(model.users, expected["user_id"])
+    assert_same_rows(model.movies, expected["movie_id"])
