@@ -1,12 +1,13 @@
 """Fitting needs little disk, whatever the number of sweeps and settings."""
 
+import re
 from dataclasses import replace
 
 from tastegrid.functions.hashing import fold_of
 from tastegrid.models import factorization
-from tastegrid.models.factorization import SVDPP, Factorization, held_out_errors
+from tastegrid.models.factorization import SVDPP, Factorization, FactorModel, held_out_errors
 from tastegrid.operators import blocks
-from tests.checks import assert_same_rows
+from tests.checks import assert_same_rows, physical_plan
 from tests.test_blocks import dense_cells, kinds_stored_since, stored_folders
 
 
@@ -27,3 +28,12 @@ def test_a_grid_with_large_messages_is_fitted_in_batches_with_the_same_errors(sp
     monkeypatch.setattr(factorization, "_passes", lambda packed, fits: batches.append(fits) or passes(packed, fits))
     assert_same_rows(held_out_errors(cells, grid, means, block_cells=1000), together)
     assert len(batches) > 1
+
+
+def test_tastes_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "_TASK_FACTORS", 40)
+    users = spark.range(400).selectExpr("id AS user_id", "0D AS bias", "array(1D) AS factors")
+    movies = spark.range(9).selectExpr("id AS movie_id", "array(1D) AS factors", "array(2D) AS implicit_factors")
+    tastes = FactorModel.from_tables(users, movies, dense_cells(spark), 3.0).users
+    assert len(re.findall(r"hashpartitioning\(user_id[^)]*, 100\), REPARTITION_BY_NUM", physical_plan(tastes))) == 2
+    assert [user.taste for user in tastes.collect()] == [[7.0]] * 400
