@@ -7,8 +7,11 @@ presents the unfinished batch again, and each sink ends up as if it had come onl
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastegrid.operators.joins import look_up
@@ -58,7 +61,7 @@ def revise_by_key(
         # The union moves the batch from the stream's own session, which plans nothing adaptively, to the caller's.
         batch, table = no_rows(changes).union(materialize(batch)), workspace.load(TABLE)
         if size := batch.count():
-            kept, stale = (look_up(table, batch.select(*key), key, how, size) for how in ("left_anti", "left_semi"))
+            kept, stale = _split_by_keys(table, batch.select(*key), size)
             rows = kept.unionByName(revise(batch, stale)).select(*table.columns)
             workspace.store(TABLE, rows)
 
@@ -71,6 +74,17 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
+def _split_by_keys(table: DataFrame, keys: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that none of ``size`` keys mentions, and the others.
+
+    Spark drops null keys ahead of a semi join only. With those set aside for both joins, they share one shuffle.
+    """
+    has_key = reduce(and_, map(F.isnotnull, keys.columns))
+    keyed, keys = table.where(has_key), keys.where(has_key)
+    kept, stale = (look_up(keyed, keys, keys.columns, how, size) for how in ("left_anti", "left_semi"))
+    return kept.unionByName(table.where(~has_key)), stale
+
+
 def _drain(writer: DataStreamWriter, workspace: Workspace) -> None:
     writer = writer.option("checkpointLocation", (workspace.root / "progress").path)
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tastegrid.operators.joins import BROADCAST_ROWS
 from tastegrid.plans import streams, streams_sql
 from tastegrid.sources.tables import CATALOG, RATING_FEED, RATINGS
 from tastegrid.sources.workspace import Workspace
 from tastegrid.streaming import jobs
-from tastegrid.streaming.sinks import TABLE
+from tastegrid.streaming.sinks import TABLE, _split_by_keys
 from tastegrid.streaming.source import landing_stream
-from tests.checks import assert_same_rows, run_sql
+from tests.checks import assert_same_rows, physical_plan, run_sql
 from tests.tables import write_tables
 
 MAINTAINED = [name for name in vars(streams) if name.startswith("stream_") and name != "stream_ingest_feed"]
@@ -77,3 +78,12 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     found = streams.stream_genre_month_counts(spark, str(tmp_path), str(tmp_path / "work"))
     assert_same_rows(found, run_sql(streams_sql.STREAM_GENRE_MONTH_COUNTS, awkward_dir))
     assert not list(tmp_path.glob("work/*/landing")) and len(list(tmp_path.glob("work/*/progress/commits/[0-9]"))) >= 3
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_the_table_once(spark):
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "user_id bigint, value string")
+    keys = spark.createDataFrame([(2,), (2,), (None,)], "user_id bigint").hint("merge")
+    kept, stale = _split_by_keys(table.hint("merge"), keys, BROADCAST_ROWS + 1)
+    both = kept.selectExpr("value", "'kept'").union(stale.selectExpr("value", "'stale'"))
+    assert sorted(map(tuple, both.collect())) == [("a", "kept"), ("b", "stale"), ("c", "stale"), ("d", "kept")]
+    assert physical_plan(both).count("ReusedExchange") == 2
