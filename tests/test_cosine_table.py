@@ -23,3 +23,16 @@ def test_many_shelves_are_filled_batch_by_batch(spark, small_dir, tmp_path, monk
     assert_same_rows(cosines.rows().drop("shelf"), expected)
     assert len(shuffled) == min(cosines.shelves, 2) and sum(shuffled) == expected.num_rows
     assert not spark.catalog.listTables()
+
+
+def test_the_shelves_are_smaller_than_their_cosines(spark, medium_dir, tmp_path):
+    cosines, workspace = stored_cosines(spark, medium_dir, tmp_path), Workspace(spark, str(tmp_path))
+    workspace.store("plain", cosines.rows().drop("shelf"))
+    assert cosines.location.size() < 0.6 * workspace.require("plain").location.size()
+
+
+def test_shelves_that_hold_the_cosines_themselves_are_still_read(spark, tmp_path):
+    pair = spark.sql("SELECT 1L AS movie_id, 2L AS other_movie_id, .5D AS similarity, 3L AS support")
+    details, workspace = {"schema": pair.schema.jsonValue(), "shelves": 1, "bands": 1}, Workspace(spark, str(tmp_path))
+    workspace.commit("cosines", lambda path: pair.write.parquet(f"{path}/shelf=0"), format="parquet", **details)
+    assert_same_rows(CosineTable.load(workspace, "cosines").rows().drop("shelf"), pair)
