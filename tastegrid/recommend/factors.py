@@ -2,7 +2,8 @@
 
 Movies are put on shelves of fixed size, the most promising first. Every user is scored against the
 first shelf. A movie can add no more than its bias plus the product of the two vector lengths, so a user
-goes on only to those later shelves that could still beat the last movie on their list.
+goes on only to those later shelves that could still beat the last movie on their list. Where that leaves many
+visits, the users make them in batches, and only a batch's finished lists stay on the disk.
 """
 
 from __future__ import annotations
@@ -18,15 +19,18 @@ from tastegrid.functions.hashing import block_of, every_block
 from tastegrid.functions.scores import RANK_RESOLUTION, clip, dot
 from tastegrid.kernels import shelves as kernel
 from tastegrid.models.factorization import FactorModel
-from tastegrid.operators.joins import MAX_TASKS, in_tiles, look_up
+from tastegrid.operators.joins import MAX_TASKS, in_tiles, look_up, union_all
 from tastegrid.operators.matrix import restrict_to
 from tastegrid.operators.ordering import with_row_index
 from tastegrid.recommend.lists import best_of_shelves
-from tastegrid.session import block_count, materialize, parallelism
+from tastegrid.session import block_count, materialize, materialize_as_table, parallelism
 
 SHELF_MOVIES = 8192
 BLOCK_USERS = 50_000
 
+#: The lists of one batch's visits to the later shelves have about so many lines.
+BATCH_LINES = 100_000_000
+
 _TILES_PER_LANE = 128
 
 
@@ -53,9 +57,7 @@ def best_unseen(
         lists = materialize(lists)
         bar = F.col("score") - 2 / RANK_RESOLUTION
         bars = lists.where("rank = top_n").select("user_id", bar.alias("bar"))
-        visits = materialize(shelves.worth_a_visit(users.join(bars, "user_id", "left")))
-        further = shelves.visit(visits, range(1, shelves.aisles[-1].last_shelf + 1), seen, blocks)
-        lists = best_of_shelves(lists.union(further), limit)
+        lists = shelves.improve(lists, materialize(users.join(bars, "user_id", "left")), seen, blocks, limit)
     predicted = clip(F.col("score"), model.settings.prediction_range)
     return lists.select("user_id", "rank", "movie_id", "score", predicted.alias("predicted_rating"))
 
@@ -91,6 +93,20 @@ class _Shelves:
         )
         return cls(movies, shelf_movies, usual_reach, sorted(aisles.collect()))
 
+    def improve(self, lists: DataFrame, users: DataFrame, seen: DataFrame, blocks: int, limit: int) -> DataFrame:
+        """Merge what the later shelves offer into the ``lists`` of ``users``, who are stored with their ``bar``."""
+        visits, later = self.worth_a_visit(users), range(1, self.aisles[-1].last_shelf + 1)
+        batches = block_count(visits.agg(F.zeroifnull(F.sum("top_n"))).first()[0], BATCH_LINES)
+
+        def merged(chosen: Column) -> DataFrame:
+            further = self.visit(visits.where(chosen), later, seen.where(chosen), blocks)
+            return best_of_shelves(lists.where(chosen).union(further), limit)
+
+        if batches == 1:
+            return merged(F.lit(True))
+        batch = block_of(batches, F.lit("batch"), F.col("user_id").cast("long"))
+        return union_all(materialize_as_table(merged(batch == number)) for number in range(batches))
+
     def worth_a_visit(self, users: DataFrame) -> DataFrame:
         """Each user once per later ``shelf`` that could reach their ``bar``; without a bar, all of them could."""
         extra_reach = F.col("reach") - self.usual_reach
