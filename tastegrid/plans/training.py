@@ -86,10 +86,10 @@ def train_production_model(
     n_factors: int = SVDPP.n_factors,
     learning_rate: float = SVDPP.learning_rate,
 ) -> DataFrame:
-    """Fit SVD++, save it with its held-out cells, and predict every cell with the reloaded model."""
-    cells, estimator = split_cells(spark, data_dir), Factorization(n_factors, learning_rate)
-    saved = stages.train(only(cells, TRAIN), only(cells, TEST), estimator, Workspace(spark, work_dir))
-    return materialize(saved.transform(cells))
+    """Fit SVD++, save it with its held-out cells, and store the reloaded model's prediction of every cell."""
+    cells, workspace = split_cells(spark, data_dir), Workspace(spark, work_dir)
+    saved = stages.train(only(cells, TRAIN), only(cells, TEST), Factorization(n_factors, learning_rate), workspace)
+    return workspace.store("model_predictions", saved.transform(cells))
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
