@@ -6,7 +6,7 @@ from tastegrid.plans.inputs import train_cells
 from tastegrid.plans.similarity_sql import MOVIE_SIMILARITY
 from tastegrid.sources.buckets import Buckets
 from tastegrid.sources.workspace import Workspace
-from tests.checks import assert_same_rows, run_sql
+from tests.checks import assert_same_rows, physical_plan, run_sql
 
 
 def stored_cosines(spark, data_dir, folder) -> CosineTable:
@@ -36,3 +36,15 @@ def test_shelves_that_hold_the_cosines_themselves_are_still_read(spark, tmp_path
     details, workspace = {"schema": pair.schema.jsonValue(), "shelves": 1, "bands": 1}, Workspace(spark, str(tmp_path))
     workspace.commit("cosines", lambda path: pair.write.parquet(f"{path}/shelf=0"), format="parquet", **details)
     assert_same_rows(CosineTable.load(workspace, "cosines").rows().drop("shelf"), pair)
+
+
+def test_histories_visit_many_shelves_batch_by_batch(spark, small_dir, tmp_path, monkeypatch):
+    cells, lines = train_cells(spark, small_dir), ("user_id", "movie_id", "inline(lines)")
+    monkeypatch.setattr(cosine_table, "_MAX_BATCHES", 1)
+    cosines = CosineTable.reuse_or_store(Workspace(spark, str(tmp_path)), "cosines", "", lambda: cells, block_rows=130)
+    expected = cosines.closest_rated(cells, cells, 5).selectExpr(*lines)
+    monkeypatch.setattr(cosine_table, "_BATCH_BLOCKS", 1)
+    monkeypatch.setattr(cosine_table, "_MAX_BATCHES", 2)
+    found = cosines.closest_rated(cells, cells, 5, piece_lookups=30_000)
+    assert physical_plan(found).count("FileScan parquet") == 2 and "Exchange" not in physical_plan(found)
+    assert_same_rows(found.selectExpr(*lines), expected)
