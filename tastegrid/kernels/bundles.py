@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tastegrid.kernels.segments import expand_ranges
 
 BUNDLE_COLUMNS = "heavy boolean, block bigint, size bigint, bundle binary"
 
-#: A tile compares about so many probe entries at a time.
+#: A tile compares about so many entries of a sliced side at a time.
 SLICE_ENTRIES = 2_200_000
 
 _BUNDLED_AT_ONCE = 500_000
@@ -36,15 +37,21 @@ def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"heavy": heavy[starts], "block": block[starts], "size": sizes, "bundle": packed})
 
 
-def shared_columns(bundles: pa.Table, slice_entries: int = SLICE_ENTRIES) -> Iterator[pa.Table]:
-    """For some of a tile's probe rows at a time, one record per shared column with both sides' entries in it."""
+def shared_columns(
+    bundles: pa.Table, slice_entries: int = SLICE_ENTRIES, both_sides: bool = False
+) -> Iterator[pa.Table]:
+    """For some of a tile's probe rows at a time, one record per shared column with both sides' entries in it.
+
+    With ``both_sides``, the candidate rows are taken a few at a time too.
+    """
     is_probe = numbers(bundles["is_probe"])
     if is_probe.all() or not is_probe.any():
         return
     own, theirs = ([bundles["bundle"][row] for row in np.flatnonzero(side)] for side in (is_probe, ~is_probe))
     slices = math.ceil(numbers(bundles["size"])[is_probe].sum() / slice_entries)
-    for part in range(slices):
-        if records := _paired(_unpacked(own, part, slices), _unpacked(theirs)):
+    their_slices = math.ceil(numbers(bundles["size"])[~is_probe].sum() / slice_entries) if both_sides else 1
+    for part, their_part in product(range(slices), range(their_slices)):
+        if records := _paired(_unpacked(own, part, slices), _unpacked(theirs, their_part, their_slices)):
             blocks = {name: pa.repeat(bundles[name][0], len(records["column"])) for name in _BLOCK_NAMES}
             # Arrow would keep the room of the unpacked blocks, which NumPy cannot use.
             pa.default_memory_pool().release_unused()
@@ -88,13 +95,17 @@ def _packed(entries: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(bundles: list[pa.BinaryScalar], part: int = 0, slices: int = 1) -> pa.Table:
+def _unpacked(bundles: list[pa.BinaryScalar], part: int, slices: int) -> pa.Table:
     """The entries of the rows that hash to one ``part`` of so many ``slices``."""
 
     def opened(packed: pa.BinaryScalar) -> pa.Table:
         entries = pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
         if slices == 1:
             return entries
-        return entries.filter((numbers(entries["row"]).astype(np.uint64) * _GOLDEN >> 32) % slices == part)
+        return entries.filter(_slice_of(numbers(entries["row"]), slices) == part)
 
     return pa.concat_tables(map(opened, bundles))
+
+
+def _slice_of(rows: np.ndarray, slices: int) -> np.ndarray:
+    return (rows.astype(np.uint64) * _GOLDEN >> 32) % slices

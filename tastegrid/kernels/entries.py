@@ -77,6 +77,11 @@ def by_rarity(tile: pa.Table) -> pa.Table:
     return tile.take(np.lexsort((numbers(tile["column"]), numbers(pc.list_value_length(tile["candidates"])))))
 
 
+def is_off_diagonal(tile: pa.Table) -> bool:
+    """Whether the two sides are different blocks. Two slices of one block share no row either, but are not."""
+    return len({(tile[f"{side}_heavy"][0], tile[f"{side}_block"][0]) for side in ("probe", "candidate")}) > 1
+
+
 def scratch_slots(width: int) -> np.ndarray:
     """Room for a number for each pair of a run, given so many candidate rows."""
     return np.empty(max(_SCRATCH_SLOTS, width), dtype=np.int32)

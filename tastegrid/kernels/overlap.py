@@ -17,7 +17,15 @@ import pyarrow as pa
 
 from tastegrid.functions.measures import Measure
 from tastegrid.kernels.arrow import numbers
-from tastegrid.kernels.entries import Entries, by_rarity, number_slots, ranked_lines, row_runs, scratch_slots
+from tastegrid.kernels.entries import (
+    Entries,
+    by_rarity,
+    is_off_diagonal,
+    number_slots,
+    ranked_lines,
+    row_runs,
+    scratch_slots,
+)
 from tastegrid.kernels.segments import (
     cheapest_per_segment,
     expand_ranges,
@@ -34,8 +42,7 @@ class Tile:
         self.measure, self.hubs, self.effort, self.holds_back = measure, hubs, effort, measure.min_support > 1
         # A fixed column order makes every sum repeatable, and that by id makes it equal in both directions too.
         table = by_rarity(table) if self.holds_back else table.sort_by("column")
-        sides = {(table[f"{side}_heavy"][0], table[f"{side}_block"][0]) for side in ("probe", "candidate")}
-        self.is_off_diagonal = len(sides) > 1
+        self.is_off_diagonal = is_off_diagonal(table)
         self.probes = probes = Entries(table["probes"], len(hubs))
         self.candidates = candidates = Entries(table["candidates"], len(hubs))
         self.itself = candidates.rows_of(probes.ids)

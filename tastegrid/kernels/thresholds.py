@@ -29,7 +29,15 @@ import pyarrow as pa
 
 from tastegrid.functions.scores import RANK_RESOLUTION
 from tastegrid.kernels.arrow import numbers
-from tastegrid.kernels.entries import Entries, by_rarity, number_slots, ranked_lines, row_runs, scratch_slots
+from tastegrid.kernels.entries import (
+    Entries,
+    by_rarity,
+    is_off_diagonal,
+    number_slots,
+    ranked_lines,
+    row_runs,
+    scratch_slots,
+)
 from tastegrid.kernels.segments import (
     cheapest_per_segment,
     expand_ranges,
@@ -161,7 +169,7 @@ class Tile:
         self.column_ids, self.effort = numbers(table["column"]), effort
         self.probes, self.candidates = Entries(table["probes"]), Entries(table["candidates"])
         self.itself = self.candidates.rows_of(self.probes.ids)
-        self.is_off_diagonal, sizes = bool((self.itself < 0).all()), self.candidates.per_column
+        self.is_off_diagonal, sizes = is_off_diagonal(table), self.candidates.per_column
         self.first_popular = np.searchsorted(sizes, popular_cells)
         self.n_popular = len(sizes) - self.first_popular
         self.own, self.theirs = (PopularPart(side, self.first_popular) for side in (self.probes, self.candidates))

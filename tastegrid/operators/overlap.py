@@ -95,6 +95,8 @@ class Tiling:
     #: Probe entries per batch, and lines in its lists of nearest rows.
     batch_cells: int = 8_000_000
     batch_lines: int = 25_000_000
+    #: Entries that a tile of full blocks compares at a time, on each side that can be sliced.
+    slice_cells: int = bundles.SLICE_ENTRIES
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,7 @@ class _Output:
 
     Cosines can also come from a threshold ``search``: as pairs, or as lists of up to ``limit`` lines.
     ``finish`` makes the result of some probe entries from its parts, and the rows are worth so many ``batches``.
+    Pairs have no parts to merge, so a tile may slice ``both_sides`` for them.
     """
 
     schema: str
@@ -112,6 +115,7 @@ class _Output:
     limit: int | None = None
     finish: Callable[[DataFrame, DataFrame], DataFrame] = lambda parts, _: parts
     batches: int = 1
+    both_sides: bool = False
 
 
 class Overlap:
@@ -156,6 +160,7 @@ class Overlap:
             partial(kernel.list_pairs, **wanted, one_triangle=one_triangle),
             partial(OverlapJoin.list_pairs, **wanted),
             partial(thresholds.list_pairs, **wanted, one_triangle=one_triangle) if min_score > 0 else None,
+            both_sides=self._candidate_blocks > 1,
         )
         entries = self._entries(probe_rows).withColumns({"wanted": F.lit(False), "depth": F.lit(0)})
         return self._named(self._compare(entries, self._rows, hub_depth, output, probes is not None, one_triangle))
@@ -305,7 +310,7 @@ class Overlap:
             found = self._search_tiles(routed, output)
         else:
             routed = self._route(probes, candidates, *blocks, hubs=hubs, one_triangle=one_triangle)
-            found = self._in_tiles(routed, add_up, output.schema)
+            found = self._in_tiles(routed, add_up, output)
         if heavy_rows := self._shape.heavy_rows:
             heavy = OverlapJoin(probes.where("heavy"), candidates.where("heavy"), measure, hubs, heavy_rows**2)
             found = found.unionByName(output.of_join(heavy))
@@ -331,23 +336,24 @@ class Overlap:
         def search(table: pa.Table, effort: Counter) -> Iterator[dict]:
             return of_tile(thresholds.Tile(table, popular_cells, effort))
 
-        return self._in_tiles(routed, search, output.schema)
+        return self._in_tiles(routed, search, output)
 
     def _in_tiles(
-        self, routed: DataFrame, compare: Callable[[pa.Table, Counter], Iterator[dict]], schema: str
+        self, routed: DataFrame, compare: Callable[[pa.Table, Counter], Iterator[dict]], output: _Output
     ) -> DataFrame:
         total_effort, is_bundled = self._effort, "bundle" in routed.columns
+        slice_cells, both_sides = self._tiling.slice_cells, output.both_sides
 
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # No name holds on to a table, so it is freed as soon as its tile has made a sorted copy.
             tables = map(pa.Table.from_batches, [batches])
-            tables = bundles.shared_columns(next(tables)) if is_bundled else tables
+            tables = bundles.shared_columns(next(tables), slice_cells, both_sides) if is_bundled else tables
             results = map(partial(compare, effort=(effort := Counter())), tables)
             yield from map(pa.record_batch, chain.from_iterable(results))
             total_effort.add(effort)
 
         tile = ["task", "probe_heavy", "probe_block", "candidate_heavy", "candidate_block"]
-        return routed.groupBy(*tile).applyInArrow(compare_tile, schema)
+        return routed.groupBy(*tile).applyInArrow(compare_tile, output.schema)
 
     def _block_counts(
         self, probes: DataFrame | None, hubs: list[int], one_triangle: bool, searches: bool
