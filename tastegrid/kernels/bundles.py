@@ -13,7 +13,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.kernels.arrow import contiguous, numbers
+from tastegrid.kernels.arrow import contiguous, flatten, numbers
 from tastegrid.kernels.segments import expand_ranges
 
 BUNDLE_COLUMNS = "heavy boolean, block bigint, size bigint, bundle binary"
@@ -23,6 +23,7 @@ SLICE_ENTRIES = 2_200_000
 
 _BUNDLED_AT_ONCE = 500_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_SIDES = ("probes", "candidates")
 _BLOCK_NAMES = ("probe_heavy", "probe_block", "candidate_heavy", "candidate_block")
 
 
@@ -58,6 +59,28 @@ def shared_columns(
             yield pa.table({name: records.pop(name) for name in list(records)} | blocks)
 
 
+def in_slices(records: pa.Table, slice_entries: int = SLICE_ENTRIES) -> Iterator[pa.Table]:
+    """The same as :func:`shared_columns` with both sides sliced, for a tile that came as records already."""
+    batches = records.to_batches()
+    slices = [math.ceil(sum(len(batch[side].flatten()) for batch in batches) / slice_entries) for side in _SIDES]
+    for parts in product(*map(range, slices)):
+        if chosen := [some for batch in batches if len(some := _narrowed(batch, parts, slices))]:
+            pa.default_memory_pool().release_unused()
+            yield pa.Table.from_batches(chosen.pop(0) for _ in range(len(chosen)))
+
+
+def _narrowed(records: pa.RecordBatch, parts: tuple[int, ...], slices: list[int]) -> pa.RecordBatch:
+    """The records that still have entries on both sides when each side keeps one part of its rows."""
+    for side, part, count in zip(_SIDES, parts, slices):
+        entries, sizes = flatten(records[side])
+        kept = _slice_of(numbers(entries.field("row")), count) == part
+        ends = np.cumulative_sum(sizes, include_initial=True)
+        offsets = np.cumulative_sum(kept, dtype=np.int32, include_initial=True)[ends]
+        lists = pa.ListArray.from_arrays(offsets, entries.filter(kept))
+        records = records.set_column(records.schema.get_field_index(side), side, lists).filter(np.diff(offsets) > 0)
+    return records
+
+
 def _paired(probes: pa.Table, candidates: pa.Table) -> dict:
     """The columns that both sides use, and each side's list of entries for them; nothing if there are none."""
     sides = {"probes": probes, "candidates": candidates}

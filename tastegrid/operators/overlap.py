@@ -347,7 +347,10 @@ class Overlap:
         def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # No name holds on to a table, so it is freed as soon as its tile has made a sorted copy.
             tables = map(pa.Table.from_batches, [batches])
-            tables = bundles.shared_columns(next(tables), slice_cells, both_sides) if is_bundled else tables
+            if is_bundled:
+                tables = bundles.shared_columns(next(tables), slice_cells, both_sides)
+            elif both_sides:
+                tables = bundles.in_slices(next(tables), slice_cells)
             results = map(partial(compare, effort=(effort := Counter())), tables)
             yield from map(pa.record_batch, chain.from_iterable(results))
             total_effort.add(effort)

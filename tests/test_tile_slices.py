@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from tastegrid.functions.measures import Cosine
+from tastegrid.functions.measures import Cosine, MeanDifference
 from tastegrid.kernels import bundles
 from tastegrid.operators.overlap import Tiling
 from tests.checks import assert_same_rows
@@ -41,3 +41,12 @@ def test_both_sides_of_a_bundled_tile_are_sliced():
 
 def test_sliced_bundles_list_the_same_strong_pairs(spark):
     _assert_same_pairs(spark, Cosine(), 0.3, whole_blocks=1000)
+
+
+def test_both_sides_of_a_tile_of_records_are_sliced():
+    (records,) = bundles.shared_columns(_bundled_tile())
+    _assert_small_and_complete(bundles.in_slices(pa.Table.from_batches(records.to_batches(3)), 50))
+
+
+def test_sliced_records_list_the_same_deviations(spark):
+    _assert_same_pairs(spark, MeanDifference(), -9, whole_blocks=0)
