@@ -1,10 +1,11 @@
-"""A tile that lists pairs compares slices of both its blocks, so its memory is that of two slices."""
+"""A tile with few parts to merge compares slices of both its blocks, so its memory is that of two slices."""
 
 import pyarrow as pa
+import pytest
 
 from tastegrid.functions.measures import Cosine, MeanDifference
 from tastegrid.kernels import bundles
-from tastegrid.operators.overlap import Tiling
+from tastegrid.operators.overlap import Overlap, Tiling
 from tests.checks import assert_same_rows
 from tests.test_overlap import RATINGS, _overlap
 
@@ -50,3 +51,13 @@ def test_both_sides_of_a_tile_of_records_are_sliced():
 
 def test_sliced_records_list_the_same_deviations(spark):
     _assert_same_pairs(spark, MeanDifference(), -9, whole_blocks=0)
+
+
+@pytest.mark.parametrize("whole_blocks", [0, 1000], ids=["shared columns", "whole blocks"])
+def test_the_lists_of_chosen_rows_are_merged_from_slices(spark, monkeypatch, whole_blocks):
+    chosen, half = spark.range(0, 62, 2).toDF("user_id"), sum(map(len, RATINGS.values())) // 2 + 1
+    expected, in_tiles, sliced = _overlap(spark, RATINGS, Cosine(), Tiling()).nearest(4, chosen), Overlap._in_tiles, []
+    monkeypatch.setattr(Overlap, "_in_tiles", lambda *given: sliced.append(given[-1].both_sides) or in_tiles(*given))
+    tiling = Tiling(half, popular_cells=3, record_products=0, whole_blocks=whole_blocks, slice_cells=20)
+    assert_same_rows(_overlap(spark, RATINGS, Cosine(), tiling).nearest(4, chosen), expected)
+    assert sliced == [True, True]
