@@ -74,8 +74,9 @@ def biased_mf_predictions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, n_factors: int = BIASED_MF.n_factors
 ) -> DataFrame:
     """Predict every cell with a ten-factor biased matrix factorisation, and report both splits' errors."""
-    predictions = materialize(_predict(spark, data_dir, Factorization(n_factors)))
-    return _reported(predictions, "biased_mf", Workspace(spark, work_dir))
+    workspace = Workspace(spark, work_dir)
+    predictions = workspace.store("biased_mf_predictions", _predict(spark, data_dir, Factorization(n_factors)))
+    return _reported(predictions, "biased_mf", workspace)
 
 
 @intermediates()
