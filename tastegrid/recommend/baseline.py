@@ -1,7 +1,7 @@
 """Every user's best unseen movies under the bias baseline.
 
 A user's bias shifts all their estimates alike, so everyone shares one ranking of the movies. Each user
-is offered only as much of that ranking as their own seen movies make necessary.
+is offered only as much of that ranking as their own seen movies make necessary, and most need only its head.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from tastegrid.functions.scores import clip, rank_value
 from tastegrid.models.baseline import BaselineModel
 from tastegrid.operators.joins import look_up
 from tastegrid.operators.ordering import count_off, top_per_group, with_row_index
+from tastegrid.session import materialize_as_table
 
 
 def best_by_baseline(model: BaselineModel, users: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
@@ -23,17 +24,23 @@ def best_by_baseline(model: BaselineModel, users: DataFrame, seen: DataFrame, li
     """
     by_bias = [rank_value(F.col("bias")).desc(), "movie_id"]
     ranking = with_row_index(model.movies.select("movie_id", "bias"), by_bias, "place", start=1)
-    movie_count = ranking.count()
-    taken = look_up(seen.select(*PAIR), ranking, "movie_id", "inner", at_most=movie_count).select("user_id", "place")
+    # No list reaches beyond this place, even if its user has seen all the best movies.
+    depth = limit + seen.groupBy("user_id").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    ranking = ranking.where(F.col("place") <= depth)
+    taken = look_up(seen.select(*PAIR), ranking, "movie_id", "inner", at_most=depth).select("user_id", "place")
+    taken = materialize_as_table(taken)
 
     base = F.lit(model.global_mean).cast("double") + F.zeroifnull("bias")
-    reaches = (
+    reaches = materialize_as_table(
         users.join(model.users, "user_id", "left")
         .join(_places_in_the_way(taken, limit), "user_id", "left")
         .select("user_id", base.alias("base"), (limit + F.zeroifnull("in_the_way")).alias("reach"))
     )
-    free = count_off(reaches, F.col("reach"), "place").join(taken, ["user_id", "place"], "left_anti")
-    lists = look_up(top_per_group(free, ["user_id"], ["place"], limit), ranking, "place", "inner", at_most=movie_count)
+    offers, is_clear = count_off(reaches, F.col("reach"), "place"), F.col("reach") == limit
+    free = offers.where(~is_clear).join(taken, ["user_id", "place"], "left_anti")
+    heads = offers.where(is_clear).withColumn("rank", F.col("place").cast("int"))
+    places = heads.unionByName(top_per_group(free, ["user_id"], ["place"], limit))
+    lists = look_up(places, ranking, "place", "inner", at_most=depth)
     predicted = clip(F.col("base") + F.col("bias"), model.settings.prediction_range)
     return lists.select("user_id", "rank", "movie_id", predicted.alias("predicted_rating"))
 
