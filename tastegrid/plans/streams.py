@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.requests import DEFAULT_LIST_LENGTH
 from tastegrid.plans.inputs import stored_model
-from tastegrid.session import materialize
+from tastegrid.session import materialize_as_table
 from tastegrid.sources.tables import CATALOG, PREDICTION_LOG, RATING_FEED, RATINGS
 from tastegrid.sources.workspace import Workspace
 from tastegrid.streaming import jobs
@@ -42,7 +42,8 @@ def stream_running_means(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_model_errors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Monitor the stored factor model by keeping its daily RMSE and MAPE on arriving ratings."""
     workspace, model = Workspace(spark, work_dir) / "model_errors", stored_model(spark, data_dir)
-    model = replace(model, users=materialize(model.users))
+    # Every batch reads the users again, and scoring needs only their tastes and biases.
+    model = replace(model, users=materialize_as_table(model.users.drop("factors")))
     return jobs.monitor_errors(replay(RATING_FEED, data_dir, workspace), model, workspace)
 
 
