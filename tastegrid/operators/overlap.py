@@ -112,7 +112,8 @@ class _Output:
 
     Cosines can also come from a threshold ``search``: as pairs, or as lists of up to ``limit`` lines.
     ``finish`` makes the result of some probe entries from its parts, and the rows are worth so many ``batches``.
-    Pairs have no parts to merge, and the lists of chosen rows have few, so a tile may slice ``both_sides`` for them.
+    Pairs have no parts to merge, the lists of chosen rows have few, and a threshold keeps those of entries short.
+    So a tile may slice ``both_sides`` for them.
     A batch has up to so many ``lots`` of rows, and fewer if their lines would be too many.
     """
 
@@ -230,9 +231,10 @@ class Overlap:
 
         A ``summary`` of the lines takes their place before anything is stored.
         """
+        both_sides = not positive_only and self._candidate_blocks > 1
 
         def merged(lists: DataFrame, _: DataFrame) -> DataFrame:
-            lists = merge_lists(lists, self._parts_per_list, limit)
+            lists = merge_lists(lists, self._parts_per_list * self._slices(both_sides), limit)
             return lists if summary is None else lists.select(*lists.drop("lines").columns, summary)
 
         min_score = self._measure.zero if positive_only else -math.inf
@@ -244,7 +246,8 @@ class Overlap:
             limit,
             merged,
             self._batches(),
-            lots=self._lots(limit) if positive_only else 1,
+            both_sides,
+            self._lots(limit) if positive_only else 1,
         )
         return self._named(self._compare(self._target_entries(targets), self._rows, self._hub_depth(limit), output))
 
