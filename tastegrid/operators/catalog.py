@@ -7,11 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.axes import MOVIES
 from tastegrid.functions.dates import epoch_day, utc_date
 from tastegrid.functions.scores import nan_to_null
 from tastegrid.operators.joins import look_up
+from tastegrid.operators.matrix import restrict_to
 from tastegrid.operators.ordering import with_row_index
 
+# A movie's title and genres take about the room of so many narrow rows.
+_DETAILS_WIDTH = 4
+
 
 @dataclass(frozen=True)
 class PreparedTables:
@@ -31,6 +36,18 @@ def with_movie_details(frame: DataFrame, catalog: DataFrame, key: str = "movie_i
     return frame.join(details, key, how).select(*frame.columns, "title", "genres")
 
 
+def with_listed_details(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Like :func:`with_movie_details`, for stored lists on which the same few movies come again and again.
+
+    Only those movies' details are broadcast, so the lines of a movie that is on every list never meet in one task.
+    """
+    listed = lists.select("movie_id").distinct()
+    n_listed = listed.count()
+    details = restrict_to(catalog.select("movie_id", "title", "genres"), listed, MOVIES, n_listed)
+    lists_with_details = look_up(lists, details, "movie_id", at_most=n_listed * _DETAILS_WIDTH)
+    return lists_with_details.select(*lists.columns, "title", "genres")
+
+
 def with_id_records(catalog: DataFrame) -> DataFrame:
     """Add ``id_records``, the number of catalog rows that carry the row's movie id."""
     counts = catalog.groupBy("movie_id").agg(F.count("*").alias("id_records"))

@@ -19,7 +19,7 @@ from tastegrid.functions.hashing import block_of, every_block
 from tastegrid.functions.scores import RANK_RESOLUTION, clip, dot
 from tastegrid.kernels import shelves as kernel
 from tastegrid.models.factorization import FactorModel
-from tastegrid.operators.joins import MAX_TASKS, in_tiles, look_up, union_all
+from tastegrid.operators.joins import MAX_TASKS, in_bounded_tasks, in_tiles, look_up, union_all
 from tastegrid.operators.matrix import restrict_to
 from tastegrid.operators.ordering import with_row_index
 from tastegrid.recommend.lists import best_of_shelves
@@ -96,11 +96,13 @@ class _Shelves:
     def improve(self, lists: DataFrame, users: DataFrame, seen: DataFrame, blocks: int, limit: int) -> DataFrame:
         """Merge what the later shelves offer into the ``lists`` of ``users``, who are stored with their ``bar``."""
         visits, later = self.worth_a_visit(users), range(1, self.aisles[-1].last_shelf + 1)
-        batches = block_count(visits.agg(F.zeroifnull(F.sum("top_n"))).first()[0], BATCH_LINES)
+        lines = visits.agg(F.zeroifnull(F.sum("top_n"))).first()[0]
+        batches = block_count(lines, BATCH_LINES)
+        batch_lines = (lines + lists.count()) / batches
 
         def merged(chosen: Column) -> DataFrame:
             further = self.visit(visits.where(chosen), later, seen.where(chosen), blocks)
-            return best_of_shelves(lists.where(chosen).union(further), limit)
+            return best_of_shelves(in_bounded_tasks(lists.where(chosen).union(further), batch_lines, "user_id"), limit)
 
         if batches == 1:
             return merged(F.lit(True))

@@ -18,13 +18,13 @@ from tastegrid.functions.dates import SECONDS_PER_DAY, epoch_seconds, utc_date,
 from tastegrid.models.base import Model
 from tastegrid.models.factorization import FactorModel
 from tastegrid.operators import activity
-from tastegrid.operators.catalog import with_movie_details
+from tastegrid.operators.catalog import with_listed_details, with_movie_details
 from tastegrid.operators.cleaning import is_usable_rating, usable_events, usable_ratings
 from tastegrid.operators.matrix import on_both_axes, restrict_to
 from tastegrid.operators.metrics import measure_errors
 from tastegrid.recommend.factors import best_unseen
 from tastegrid.recommend.lists import best_across_models
-from tastegrid.session import materialize, run_together
+from tastegrid.session import materialize, materialize_as_table, run_together
 from tastegrid.sources.workspace import Workspace
 from tastegrid.streaming.sinks import append_rows, no_rows, replace_with_totals, revise_by_key
 
@@ -125,7 +125,8 @@ def keep_recommendations(
     arrived = (workspace.root / "rated_pairs").path
 
     def ranked(ranker: FactorModel, seen: DataFrame) -> DataFrame:
-        lists = with_movie_details(best_unseen(ranker, seen, catalog, limit), catalog)
+        lists = materialize_as_table(best_unseen(ranker, seen, catalog, limit).drop("score"))
+        lists = with_listed_details(lists, catalog)
         return lists.select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
 
     def revise(pairs: DataFrame, _: DataFrame) -> DataFrame:
