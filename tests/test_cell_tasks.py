@@ -17,3 +17,7 @@ def _assert_bounded_and_the_same(cells_of, spark, data_dir: str, monkeypatch) ->
 
 def test_the_train_cells_are_summed_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
     _assert_bounded_and_the_same(inputs.train_cells, spark, small_dir, monkeypatch)
+
+
+def test_the_cells_of_both_splits_are_summed_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    _assert_bounded_and_the_same(inputs.split_cells, spark, small_dir, monkeypatch)
